@@ -12,24 +12,28 @@ from html.entities import html5
 from xml.etree.ElementTree import Element, SubElement
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
-_TEXT_THEN_MARKUP = re.compile(
+_TEXT_ONLY = "script|style|title|textarea|xmp|iframe|noembed|noframes"
+_MARKUP = re.compile(
     rf"""
-    ((?:[^<]++|<(?![a-z/!?]))*+)
-    (?: <(script|style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}>
-            (.*?)(?:</\2[\s/][^>]*>?|</\2>|\Z)      # an element that holds only text
-      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>       # a start or end tag
-      | </?[a-z].*                                  # a tag cut off by the end of the page
-      | (<!--(?:-?>|.*?(?:--!?>|\Z))|<[^>]*>?)      # a comment or declaration
-      | \Z )
+    <(?: (/[a-z]++|td|tr)>                              # the commonest tags, tried first
+       | (?i:({_TEXT_ONLY})(?=[\s/>]){_ATTRIBUTES}>     # an element that holds only text
+             (.*?)(?:</\2[\s/][^>]*>?|</\2>|\Z))
+       | (/?[a-zA-Z][^\s/>]*+{_ATTRIBUTES})>            # any other start or end tag
+       | /?[a-zA-Z].*                                   # a tag cut off by the end of the page
+       | !--(?:-?>|.*?(?:--!?>|\Z)) | [!?/][^>]*>?      # a comment or declaration
+    )
     """,
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_TAG = re.compile(r"(/?)([^\s/]+)(.*)", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&#\w+;?|&([a-zA-Z0-9]++(?:;|(?!=)))")
 
 _CELLS = {"td", "th", "caption"}
 _SECTIONS = {"tbody", "thead", "tfoot", "colgroup", "col"}
-_TABLE_PARTS = {"table", "tr"} | _CELLS | _SECTIONS
+_BETWEEN_CELLS = {"table", "tr"}
+_TABLE_PARTS = _BETWEEN_CELLS | _CELLS | _SECTIONS
+_WITH_ENTITIES = {"title", "textarea"}
 _IGNORED = {"html", "head", "body"}
 _EMPTY = set("area base br embed hr img input link meta param source track wbr".split())
 _BLOCKS = set(
@@ -42,30 +46,38 @@ _LIST_LIMITS = _TABLE_PARTS | {"dl", "ol", "ul"}
 def parse(page: str) -> Element:
     """The page as a tree with lower-case tag names and decoded entities."""
     tree = _OpenElements()
-    for text, raw_tag, raw_text, slash, tag, attributes, comment in _TEXT_THEN_MARKUP.findall(
-        page.replace("\r\n", "\n").replace("\r", "\n")
-    ):
-        if text:
-            tree.add_text(html.unescape(text))
-        if slash:
-            tree.end(tag.lower())
-        elif tag:
-            tree.start(tag.lower(), _read_attributes(attributes) if attributes else {})
-        elif raw_tag:
-            element = tree.add(Element(raw_tag.lower()))
-            has_entities = element.tag in ("title", "textarea")
-            element.text = html.unescape(raw_text) if has_entities else raw_text
-        elif comment:
+    tags: dict[str, tuple] = {}
+    pieces = iter(_MARKUP.split(page.replace("\r\n", "\n").replace("\r", "\n")))
+    tree.add_text(next(pieces))
+    for common, text_only, content, other, text in zip(*[pieces] * 5):
+        if source := common or other:
+            if source not in tags:
+                tags[source] = _read_tag(source)
+            is_end, tag, attributes = tags[source]
+            if is_end:
+                tree.end(tag)
+            elif tag in _TABLE_PARTS:
+                tree.start_table_part(tag, attributes)
+            else:
+                tree.start(tag, attributes)
+        elif text_only:
+            element = tree.add(Element(text_only.lower()))
+            element.text = html.unescape(content) if element.tag in _WITH_ENTITIES else content
+        else:
             tree.add(Element("#comment"))
+        if text:
+            tree.add_text(text)
     return tree.stack[0]
 
 
-def _read_attributes(text: str) -> dict[str, str]:
-    """Attribute values by name. The first of a repeated name counts."""
-    return {
-        name.lower(): _ENTITY.sub(_decode_entity, double or single or bare)
-        for name, double, single, bare in reversed(_ATTRIBUTE.findall(text))
-    }
+def _read_tag(source: str) -> tuple[bool, str, dict[str, str]]:
+    """Whether it is an end tag, its name, and its attributes. The first of a repeated one counts."""
+    slash, tag, rest = _TAG.match(source).groups()
+    attributes = {}
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(rest):
+        value = double_quoted or single_quoted or bare
+        attributes.setdefault(name.lower(), _ENTITY.sub(_decode_entity, value))
+    return bool(slash), tag.lower(), attributes
 
 
 def _decode_entity(match: re.Match) -> str:
@@ -81,16 +93,34 @@ class _OpenElements:
         self.tables: list[int] = []  # where in the stack each open table stands
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
-        if tag in _TABLE_PARTS:
-            self._start_table_part(tag, attributes)
-        elif tag not in _IGNORED:
-            if tag in ("a", "li", "dd", "dt"):
-                self._close(tag, _LIST_LIMITS)
-            if tag in _BLOCKS:
-                self._close("p", _TABLE_PARTS)
-            element = self.add(Element(tag, attributes))
-            if tag not in _EMPTY:
-                self.stack.append(element)
+        if tag in _IGNORED:
+            return
+        if tag in ("a", "li", "dd", "dt"):
+            self._close(tag, _LIST_LIMITS)
+        if tag in _BLOCKS:
+            self._close("p", _TABLE_PARTS)
+        element = self.add(Element(tag, attributes))
+        if tag not in _EMPTY:
+            self.stack.append(element)
+
+    def start_table_part(self, tag: str, attributes: dict[str, str]) -> None:
+        stack, tables = self.stack, self.tables
+        if tag == "table":
+            if tables and not any(element.tag in _CELLS for element in stack[tables[-1] :]):
+                self.end("table")
+            self._close("p", _TABLE_PARTS)
+            tables.append(len(stack))
+        elif not tables:
+            return
+        elif tag in ("td", "th"):
+            row = tables[-1] + 1
+            del stack[row + 1 :]
+            if stack[-1].tag != "tr":
+                stack[row:] = [SubElement(stack[row - 1], "tr")]
+        else:
+            del stack[tables[-1] + 1 :]
+        if tag not in _SECTIONS:
+            stack.append(SubElement(stack[-1], tag, attributes))
 
     def end(self, tag: str) -> None:
         if tag == "table":
@@ -104,45 +134,30 @@ class _OpenElements:
             self.add(Element(tag))
 
     def add(self, element: Element) -> Element:
-        parent, place = self._insertion_point()
-        parent.insert(place, element)
+        if self.stack[-1].tag in _BETWEEN_CELLS:
+            self._table_holder().insert(-1, element)
+        else:
+            self.stack[-1].append(element)
         return element
 
     def add_text(self, text: str) -> None:
-        if self.stack[-1].tag in ("table", "tr") and not text.strip(" \t\n\f"):
-            return
-        parent, place = self._insertion_point()
+        parent = self.stack[-1]
+        place = len(parent)
+        if parent.tag in _BETWEEN_CELLS:
+            if not text.strip(" \t\n\f"):
+                return
+            parent = self._table_holder()
+            place = len(parent) - 1
+        if "&" in text:
+            text = html.unescape(text.replace("&nbsp;", "\N{NO-BREAK SPACE}"))
         if place:
             parent[place - 1].tail = (parent[place - 1].tail or "") + text
         else:
             parent.text = (parent.text or "") + text
 
-    def _insertion_point(self) -> tuple[Element, int]:
-        """Content that stands in a table but outside its cells moves in front of the table."""
-        current = self.stack[-1]
-        if current.tag not in ("table", "tr"):
-            return current, len(current)
-        holder = self.stack[self.tables[-1] - 1]
-        return holder, len(holder) - 1
-
-    def _start_table_part(self, tag: str, attributes: dict[str, str]) -> None:
-        stack, tables = self.stack, self.tables
-        if tag == "table":
-            if tables and not any(element.tag in _CELLS for element in stack[tables[-1] :]):
-                self.end("table")
-            self._close("p", _TABLE_PARTS)
-            tables.append(len(stack))
-        elif not tables:
-            return
-        elif tag in ("td", "th"):
-            row = tables[-1] + 1
-            del stack[row + 1 :]
-            if stack[-1].tag != "tr":
-                stack[row:] = [SubElement(stack[row - 1], "tr")]
-        else:
-            del stack[tables[-1] + 1 :]
-        if tag not in _SECTIONS:
-            stack.append(SubElement(stack[-1], tag, attributes))
+    def _table_holder(self) -> Element:
+        """Content that stands in a table but outside its cells goes here, in front of the table."""
+        return self.stack[self.tables[-1] - 1]
 
     def _close(self, tag: str, limits: set[str]) -> bool:
         """Close the innermost open ``tag``, unless one of ``limits`` was opened after it."""

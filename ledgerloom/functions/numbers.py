@@ -4,9 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts are more lenient than these patterns: they trim, and accept "12d" and "NaN".
-_DIGITS = r"(?:\d++\.?\d*+|\.\d++)"
-_PLAIN_DECIMAL = rf"\A[+-]?{_DIGITS}(?:[eE][+-]?\d++)?\z"
-_WHOLE_NUMBER = r"\A[+-]?\d++\z"
+_DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
+DECIMAL_PATTERN = rf"[+-]?+{_DIGITS}(?:[eE][+-]?\d++)?+"
+INTEGER_PATTERN = r"[+-]?+\d++"
+_SURELY_FINITE = r"\A-?+\d{1,300}+\.?+\d{0,8}+\z"
 _BRACKETED = rf"(?s)\A.*?\(({_DIGITS})\).*"
 
 # How a statement page announces its unit, as in "values in 000's".
@@ -16,32 +17,31 @@ _UNIT_NOTE = r"values in (\d*)'s"
 _QUARTER_NAMES = ["1st", "2nd", "3rd", "4th"]
 
 
+def is_finite(number: Column) -> Column:
+    """Whether the number is neither infinite nor NaN."""
+    return F.abs(number) < float("inf")
+
+
 def plain_decimal(text: Column) -> Column:
     """A finite double written as an optional sign, digits and an optional exponent."""
     number = text.try_cast("double")
-    return F.when((F.abs(number) < float("inf")) & text.rlike(_PLAIN_DECIMAL), number)
-
-
-def whole_number(text: Column) -> Column:
-    """An optionally signed run of digits that fits a bigint."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
-
+    # The first case only spares ordinary figures a second cast.
+    return F.when(text.rlike(_SURELY_FINITE), number).when(
+        text.rlike(rf"\A{DECIMAL_PATTERN}\z") & is_finite(number), number
+    )
 
-def dollars(text: Column) -> Column:
-    """An amount such as ``$1,200``. Brackets make it negative wherever they stand: ``($50)*``."""
-    return plain_decimal(_without_dollar_format(text))
 
+def dollars(texts: Column) -> Column:
+    """An array of amounts such as ``$1,200``. Brackets negate wherever they stand: ``($50)*``."""
 
-def dollar_list(texts: Column, multiplier: Column) -> Column:
-    """``dollars`` times ``multiplier`` for each text of an array."""
-    # Two steps, because Spark shares no sub-expressions within one lambda.
-    bare = F.transform(texts, _without_dollar_format)
-    return F.transform(bare, lambda text: plain_decimal(text) * multiplier)
+    def without_symbols(text: Column) -> Column:
+        return F.replace(F.replace(text, F.lit(",")), F.lit("$"))
 
+    def signed(text: Column) -> Column:
+        return F.when(text.contains("("), F.regexp_replace(text, _BRACKETED, "-$1")).otherwise(text)
 
-def _without_dollar_format(text: Column) -> Column:
-    bare = F.replace(F.replace(text, F.lit(",")), F.lit("$"))
-    return F.regexp_replace(bare, _BRACKETED, "-$1")
+    # One pass per step, because Spark shares no sub-expressions within a lambda.
+    return F.transform(F.transform(F.transform(texts, without_symbols), signed), plain_decimal)
 
 
 def unit_multiplier(notes: Column) -> Column:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.literals import text_array
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import with_row_number
 from ledgerloom.operators.projection import with_computed
@@ -59,7 +60,7 @@ def score_statement_anomalies(wide: DataFrame, companies: DataFrame) -> DataFram
         "company_id",
         *WIDE_DATES,
         F.abs(deviation).alias("score"),
-        F.get(F.lit(list(FEATURES)), F.col("worst.place")).alias("line"),
+        F.get(text_array(FEATURES), F.col("worst.place")).alias("line"),
         F.when(deviation > 0, "high").when(deviation < 0, "low").alias("direction"),
     )
     worst_first = scored.withColumn("_order", F.coalesce(-F.col("score"), F.lit(1.0)))

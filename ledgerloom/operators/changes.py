@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.literals import text_array
 from ledgerloom.operators import feed
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merge import ARRIVAL
@@ -58,5 +59,5 @@ def directory_change_log(sectors: DataFrame, companies: DataFrame, records: Data
 
 
 def _pack(rows: DataFrame, kept: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    packed = F.map_from_arrays(F.lit(list(fields)), F.array(*fields))
+    packed = F.map_from_arrays(text_array(fields), F.array(*fields))
     return rows.select(*kept, packed.alias("fields"))

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.literals import text_array
 from ledgerloom.schemas import AMOUNT_COLUMNS
 
 MAX_LABELS = 2000
@@ -51,15 +52,15 @@ def suggest_label_mappings(
     raw: DataFrame, dictionary: LabelDictionary, max_distance: int = 6
 ) -> DataFrame:
     """The labels that the dictionary lacks, each with the known label nearest by edit distance."""
-    known = list(dictionary.display_names)
+    known = text_array(dictionary.display_names)
     unknown = (
         raw.select("stock_symbol", F.explode(F.map_keys("data")).alias("label"))
-        .where(~F.col("label").isin(known))
+        .where(~F.array_contains(known, F.col("label")))
         .groupBy("label")
         .agg(F.count("*").alias("n_documents"), F.count_distinct("stock_symbol").alias("n_symbols"))
     )
     scored = F.transform(
-        F.lit(known),
+        known,
         lambda label: F.struct(
             F.levenshtein(F.lower("label"), F.lower(label)).alias("distance"), label.alias("label")
         ),

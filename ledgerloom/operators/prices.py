@@ -1,21 +1,22 @@
 """Lines of downloaded price files, typed and judged."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import trading_day
-from ledgerloom.functions.numbers import plain_decimal, whole_number
+from ledgerloom.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, is_finite
 from ledgerloom.operators.merge import latest, replace_rows
 from ledgerloom.operators.projection import with_computed
 from ledgerloom.operators.quarantine import as_rejects
-from ledgerloom.schemas import PRICE_FILE, PRICE_KEY, PRICE_VALUES
+from ledgerloom.schemas import PRICE_FILE, PRICE_KEY, PRICE_TYPES, PRICE_VALUES
 
 LINE_ORDER = ("seq", "line_no")
 
+# After the date: four prices and a volume, any of which may be "-" or empty.
+_WELL_WRITTEN_VALUES = rf"\A[^,]*+(?:,(?:{DECIMAL_PATTERN}|-?)){{4}},(?:{INTEGER_PATTERN}|-?)\z"
+
 
 def without_byte_order_marks(text: Column) -> Column:
     """Files are joined after download, so the marks stand anywhere and not only at the start."""
@@ -27,23 +28,29 @@ def clean_prices(lines: DataFrame) -> DataFrame:
 
     A value printed as ``-`` or left empty is null. Date and values are null unless the line is ok.
     """
-    fields = F.col("_fields")
+    bare, fields = F.col("_bare"), F.col("_fields")
     text = {name: F.get(fields, place) for place, name in enumerate(PRICE_FILE.names)}
-    readers = {"date": trading_day, "volume": whole_number}
+    split = with_computed(
+        lines.withColumn("_bare", without_byte_order_marks(F.col("line"))), _fields=F.split(bare, ",")
+    )
     typed = with_computed(
-        with_computed(lines, _fields=F.split(without_byte_order_marks(F.col("line")), ",")),
-        **{name: readers.get(name, plain_decimal)(text[name]) for name in PRICE_FILE.names},
+        split,
+        date=trading_day(text["date"]),
+        **{name: text[name].try_cast(kind) for name, kind in PRICE_TYPES.items()},
+    )
+    largest_price = F.greatest(*(F.abs(name) for name in PRICE_VALUES if name != "volume"))
+    out_of_range = ~is_finite(largest_price) | (
+        F.col("volume").isNull() & ~text["volume"].isin("-", "")
     )
-    unreadable = [F.col(name).isNull() & ~text[name].isin("-", "") for name in PRICE_VALUES]
     status = (
         F.when(~F.array_size(fields).eqNullSafe(len(PRICE_FILE)), "bad_shape")
         .when(text["date"] == "Date", "header")
         .when(F.col("stock_symbol").isNull(), "no_symbol")
         .when(F.col("date").isNull(), "bad_date")
-        .when(reduce(or_, unreadable), "bad_price")
+        .when(~bare.rlike(_WELL_WRITTEN_VALUES) | out_of_range, "bad_price")
         .otherwise("ok")
     )
-    return typed.withColumn("status", status).select(
+    return with_computed(typed, status=status).select(
         *LINE_ORDER,
         "stock_symbol",
         "status",

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import us_date
-from ledgerloom.functions.numbers import dollar_list, dollars
+from ledgerloom.functions.literals import text_array, text_map
+from ledgerloom.functions.numbers import dollars
 from ledgerloom.operators.labels import LabelDictionary
 from ledgerloom.operators.merge import first_rows
 from ledgerloom.operators.ordering import with_row_number
@@ -109,15 +110,12 @@ def clean_cells(raw: DataFrame) -> DataFrame:
         .when(label == QUARTER_LABEL, "text")
         .otherwise("money")
     )
-    cells = lines.withColumn("value_kind", value_kind).select(
-        "*", F.posexplode(_figures(label, F.col("tokens"))).alias("idx", "token")
-    )
-    typed = cells.withColumns(
-        {
-            "_dollars": dollars(F.when(kind == "money", token)),
-            "date_value": us_date(F.when(kind == "date", token)),
-        }
+    lines = lines.withColumns({"value_kind": value_kind, "token": _figures(label, F.col("tokens"))})
+    lists = with_computed(lines, _dollars=dollars(F.when(kind == "money", token).otherwise(F.array())))
+    cells = lists.select(
+        "seq", "mult", label, kind, F.posexplode(F.arrays_zip(token, "_dollars")).alias("idx", "cell")
     )
+    typed = cells.select("*", "cell.*").withColumn("date_value", F.when(kind == "date", us_date(token)))
     error = F.when((kind == "date") & F.col("date_value").isNull(), "bad_date").when(
         (kind == "money") & F.col("_dollars").isNull(), "bad_amount"
     )
@@ -133,14 +131,18 @@ def validate_statements(raw: DataFrame, dictionary: LabelDictionary) -> DataFram
     """
     lines = F.col("_lines")
     money = F.map_filter(lines, lambda label, _: ~label.isin(*DATE_LABELS, QUARTER_LABEL))
-    known = list(dictionary.display_names)
+    known = text_array(dictionary.display_names)
+
+    def in_dollars(_: Column, texts: Column) -> Column:
+        return F.transform(dollars(texts), lambda printed: printed * F.col("mult"))
+
     typed = with_computed(
         with_computed(with_roles(raw), _lines=F.transform_values("data", _figures)),
         period_endings=F.transform(lines[PERIOD_ENDING_LABEL], us_date),
         quarter_endings=F.transform(lines[QUARTER_ENDING_LABEL], us_date),
         quarter_labels=lines[QUARTER_LABEL],
-        amounts=F.transform_values(money, lambda _, texts: dollar_list(texts, F.col("mult"))),
-        unknown_labels=F.filter(F.map_keys(lines), lambda label: ~label.isin(known)),
+        amounts=F.transform_values(money, in_dollars),
+        unknown_labels=F.filter(F.map_keys(lines), lambda label: ~F.array_contains(known, label)),
         _lengths=F.array_distinct(F.transform(F.map_values(lines), lambda texts: F.size(texts))),
     )
 
@@ -176,8 +178,7 @@ def validate_statements(raw: DataFrame, dictionary: LabelDictionary) -> DataFram
 
 def rename_labels(validated: DataFrame, dictionary: LabelDictionary) -> DataFrame:
     """The ``ok`` documents, with their amounts keyed by display name instead of printed label."""
-    names = dictionary.display_names
-    display_name = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    display_name = text_map(dictionary.display_names)
     renamed = F.transform_keys("amounts", lambda label, _: display_name[label])
     return validated.where(F.col("status") == "ok").withColumn("amounts", renamed)
 

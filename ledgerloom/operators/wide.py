@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.literals import text_map
 from ledgerloom.functions.numbers import quarter_number
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.labels import LabelDictionary
@@ -104,8 +105,7 @@ def flatten_amounts(wide: DataFrame) -> DataFrame:
 
 def to_vertical(wide: DataFrame, dictionary: LabelDictionary) -> DataFrame:
     """One row per non-null amount with its display name, so a new line item needs no new column."""
-    columns = dictionary.amount_columns
-    display_name = F.map_from_arrays(F.lit(list(columns.values())), F.lit(list(columns)))
+    display_name = text_map({column: name for name, column in dictionary.amount_columns.items()})
     long = melt(wide, AMOUNT_COLUMNS, "column_name", "amount")
     return long.withColumn("display_name", display_name[F.col("column_name")])
 

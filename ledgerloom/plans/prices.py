@@ -8,13 +8,14 @@ from ledgerloom.jobs.common import quarantine, stored
 from ledgerloom.jobs.prices import load_price_lines
 from ledgerloom.operators import market, prices, sketches
 from ledgerloom.operators.joins import lookup
+from ledgerloom.scratch import materialize
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
 
 
 def clean_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every downloaded line once, typed or with its fault. Bad lines also go to quarantine."""
-    cleaned = prices.clean_prices(Inputs(spark, data_dir).spread("price_lines"))
+    cleaned = materialize(prices.clean_prices(Inputs(spark, data_dir).spread("price_lines")))
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
         quarantine(transaction, prices.price_rejects(cleaned))
     return cleaned.drop("bad_line").distinct()

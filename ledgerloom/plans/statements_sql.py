@@ -118,6 +118,21 @@ JOIN ({CLASSIFY_BY_POSITION}) USING (seq) JOIN (SELECT seq, mult FROM raw_statem
 WHERE value_kind = 'money' AND seq IN (SELECT seq FROM ({VALIDATE_STATEMENTS}) WHERE status = 'ok')
 """
 
+REBUILD_STATEMENT_SETS = f"""
+WITH delivered AS (
+    SELECT duration, doc_type, stock_symbol FROM period_statements
+), processed AS (
+    SELECT duration, doc_type, stock_symbol FROM (
+        SELECT c.*, unnest(range(IF(status = 'eps', 1, n_periods)))
+        FROM ({CLASSIFY_BY_POSITION}) c JOIN ({VALIDATE_STATEMENTS}) USING (seq))
+)
+SELECT phase, duration, doc_type, count(*) AS n_rows, count(DISTINCT stock_symbol) AS n_symbols
+FROM (
+    SELECT unnest(['before', 'appended']) AS phase, * FROM delivered
+    UNION ALL SELECT unnest(['appended', 'rebuilt']), * FROM processed
+) GROUP BY ALL
+"""
+
 RESOLVE_COMPANIES = """
 SELECT seq, idx, s.stock_symbol, count(company_id) AS n_matches,
        CASE n_matches WHEN 0 THEN 'unknown_company' WHEN 1 THEN 'ok'

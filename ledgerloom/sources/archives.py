@@ -10,7 +10,7 @@ from ledgerloom.schemas import BIGINT, INPUT_SCHEMAS, PRICE_FILE, STRING, record
 # Spark's own JSON format would cut timestamps to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_PRICE_FOLDERS = record(stock_symbol=STRING, seq=BIGINT)
+_PRICE_FILE_LINES = record(value=STRING, stock_symbol=STRING, seq=BIGINT)
 
 
 def append_documents(documents: DataFrame, path: str, file_format: str = "json") -> None:
@@ -35,14 +35,14 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     Fields stay untrimmed text, and an empty one is null. Quotes mean nothing. Folder names are
     percent-escaped the way Spark writes them, as in ``stock_symbol=XCHG%3AACME``.
     """
-    reader = spark.read.schema(StructType([*PRICE_FILE, *_PRICE_FOLDERS]))
-    # With column pruning, a line's field count would be checked only if all fields are selected.
-    lines = reader.options(mode="DROPMALFORMED", quote="", columnPruning=False).csv(path)
-    fields = [
-        F.nullif(without_byte_order_marks(F.col(name)), F.lit("")).alias(name)
-        for name in PRICE_FILE.names
-    ]
-    return lines.select(*_PRICE_FOLDERS.names, *fields)
+    # Spark's CSV source checks a line's field count only if all fields are selected, and fails
+    # the job on a line with very many commas. So the lines are counted first and parsed after.
+    lines = spark.read.schema(_PRICE_FILE_LINES).text(path)
+    line = without_byte_order_marks(F.col("value"))
+    n_commas = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit(",")))
+    fields = F.from_csv(line, PRICE_FILE.simpleString(), {"quote": ""})
+    whole = lines.where(n_commas == len(PRICE_FILE) - 1)
+    return whole.select("stock_symbol", "seq", F.inline(F.array(fields)))
 
 
 def _read_archive(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:

@@ -35,13 +35,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole or not at all. It must not exist yet."""
-        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._locate(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name, which must not be taken."""
+        target = self._locate(name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._locate(draft), target):
             raise FileExistsError(self.path(name))
 
     def _locate(self, name: str):

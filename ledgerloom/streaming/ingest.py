@@ -18,17 +18,9 @@ from ledgerloom.streaming.runner import into_warehouse
 FEED_TARGETS = (*tables.DIRECTORY, tables.CORE_FINANCIALS, tables.DAILY_PRICES)
 
 
-def seed_feed_targets(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Import those of the feed's relational tables that the warehouse does not have yet."""
-    snapshot = warehouse.snapshot()
-    if missing := [table for table in FEED_TARGETS if not snapshot.has(table)]:
-        with warehouse.transaction() as transaction:
-            for table in missing:
-                transaction.replace(table, imported(table, inputs))
-
-
-def ingest_feed(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def ingest_feed(records: DataFrame, inputs: Inputs, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the directory, compact statements, prices and filed documents current from the feed."""
+    _seed_feed_targets(inputs, warehouse)
 
     def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
         upsert_records(transaction, tables.DAILY_PRICES, feed.records(batch, "price"))
@@ -42,7 +34,7 @@ def ingest_feed(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return into_warehouse(records, warehouse, "feed", apply_batch)
 
 
-def ingest_price_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def ingest_price_lines(lines: DataFrame, _: Inputs, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the table of downloaded prices current, and quarantine bad lines."""
 
     def apply_batch(cleaned: DataFrame, _: int, transaction: Transaction) -> None:
@@ -52,7 +44,9 @@ def ingest_price_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     return into_warehouse(prices.clean_prices(lines), warehouse, "price_lines", apply_batch)
 
 
-def ingest_statements(statements: DataFrame, warehouse: Warehouse, inputs: Inputs) -> DataStreamWriter:
+def ingest_statements(
+    statements: DataFrame, inputs: Inputs, warehouse: Warehouse
+) -> DataStreamWriter:
     """Merge statements into the wide table. Their type outranks their arrival across batches too."""
     dictionary = inputs.dictionary
 
@@ -63,3 +57,12 @@ def ingest_statements(statements: DataFrame, warehouse: Warehouse, inputs: Input
 
     resolved = wide.resolve_companies(statements, inputs["companies"])
     return into_warehouse(resolved, warehouse, "statements", apply_batch)
+
+
+def _seed_feed_targets(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Import those of the feed's relational tables that the warehouse does not have yet."""
+    snapshot = warehouse.snapshot()
+    if missing := [table for table in FEED_TARGETS if not snapshot.has(table)]:
+        with warehouse.transaction() as transaction:
+            for table in missing:
+                transaction.replace(table, imported(table, inputs))
