@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import tables
 from ledgerloom.operators import rekey, wide
-from ledgerloom.operators.directory import Directory, update_directory
-from ledgerloom.operators.merge import ensure_keys
+from ledgerloom.operators.directory import Directory
+from ledgerloom.operators.merge import ensure_keys, missing_keys
 from ledgerloom.schemas import CORE_KEY, PRICE_KEY, WIDE_DATES
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Snapshot, Table, Transaction, Warehouse
@@ -51,27 +51,40 @@ def stored(table: Table, inputs: Inputs, snapshot: Snapshot) -> DataFrame:
     return imported(table, inputs).drop("row_id")
 
 
+def known_companies(inputs: Inputs, snapshot: Snapshot) -> DataFrame:
+    """The warehouse's companies or, before it has any, the input table's."""
+    return snapshot.read(tables.COMPANIES) if snapshot.has(tables.COMPANIES) else inputs["companies"]
+
+
 def stored_directory(inputs: Inputs, snapshot: Snapshot) -> Directory:
     """The three directory tables that a load starts from."""
     return Directory(*(stored(table, inputs, snapshot) for table in tables.DIRECTORY))
 
 
-def write_directory_updates(inputs: Inputs, transaction: Transaction, updates: Directory) -> None:
-    """Merge updates into the three directory tables."""
-    updated = update_directory(stored_directory(inputs, transaction), updates)
-    for table, rows in zip(tables.DIRECTORY, updated):
-        transaction.replace(table, rows)
+def upsert_records(transaction: Transaction, table: Table, updates: DataFrame) -> None:
+    """Upsert updates among which a key may repeat."""
+    transaction.upsert(table, table.rule.fold(updates))
+
+
+def merge_into(inputs: Inputs, transaction: Transaction, table: Table, updates: DataFrame) -> None:
+    """Merge updates into a keyed table.
+
+    The first load writes the whole table, merged with the imported one. Later loads write only the
+    keys that they touch.
+    """
+    if transaction.has(table):
+        upsert_records(transaction, table, updates)
+    else:
+        transaction.replace(table, table.rule.apply(imported(table, inputs), updates))
 
 
 def create_unknown_companies(inputs: Inputs, transaction: Transaction, rows: DataFrame) -> None:
     """Add a key-only company for each symbol of ``rows`` that the directory lacks."""
     known = stored(tables.COMPANIES, inputs, transaction)
-    transaction.replace(tables.COMPANIES, ensure_keys(known, rows, "stock_symbol"))
-
-
-def upsert_records(transaction: Transaction, table: Table, records: DataFrame) -> None:
-    """Upsert records among which a key may repeat."""
-    transaction.upsert(table, table.rule.fold(records))
+    if transaction.has(tables.COMPANIES):
+        transaction.upsert(tables.COMPANIES, missing_keys(known, rows, "stock_symbol"))
+    else:
+        transaction.replace(tables.COMPANIES, ensure_keys(known, rows, "stock_symbol"))
 
 
 def quarantine(transaction: Transaction, *rejects: DataFrame) -> None:

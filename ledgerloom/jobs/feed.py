@@ -1,16 +1,9 @@
 """Batch loads of the mixed record feed. ``streaming.ingest`` does the same as records arrive."""
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import (
-    create_unknown_companies,
-    quarantine,
-    stored,
-    upsert_records,
-    write_directory_updates,
-)
-from ledgerloom.operators import directory, feed
-from ledgerloom.operators.merge import ARRIVAL
-from ledgerloom.operators.prices import upsert_prices
+from ledgerloom.jobs.common import create_unknown_companies, merge_into, quarantine, upsert_records
+from ledgerloom.jobs.prices import upsert_prices
+from ledgerloom.operators import feed
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Transaction
 
@@ -25,41 +18,37 @@ def file_records(inputs: Inputs, transaction: Transaction) -> None:
 
 def apply_to_sectors(inputs: Inputs, transaction: Transaction) -> None:
     """Rename sectors, and create those that records mention."""
-    updates = feed.directory_updates(inputs["feed_records"]).sectors
-    before = stored(tables.SECTORS, inputs, transaction)
-    transaction.replace(tables.SECTORS, directory.upsert_sectors(before, updates))
+    updates = feed.directory_updates(inputs["feed_records"])
+    merge_into(inputs, transaction, tables.SECTORS, updates.sectors)
 
 
 def apply_to_edges(inputs: Inputs, transaction: Transaction) -> None:
     """Add the parent-child edges that the sector graph lacks."""
-    updates = feed.directory_updates(inputs["feed_records"]).edges
-    before = stored(tables.SECTOR_EDGES, inputs, transaction)
-    transaction.replace(tables.SECTOR_EDGES, directory.union_sector_edges(before, updates))
+    updates = feed.directory_updates(inputs["feed_records"])
+    merge_into(inputs, transaction, tables.SECTOR_EDGES, updates.edges)
 
 
 def apply_to_companies(inputs: Inputs, transaction: Transaction) -> None:
     """Rename and move companies, and create those that records mention."""
-    updates = feed.directory_updates(inputs["feed_records"]).companies
-    before = stored(tables.COMPANIES, inputs, transaction)
-    transaction.replace(tables.COMPANIES, directory.upsert_companies(before, updates))
+    updates = feed.directory_updates(inputs["feed_records"])
+    merge_into(inputs, transaction, tables.COMPANIES, updates.companies)
 
 
 def apply_to_directory(inputs: Inputs, transaction: Transaction) -> None:
     """Update sectors, edges and companies together."""
-    write_directory_updates(inputs, transaction, feed.directory_updates(inputs["feed_records"]))
+    for table, updates in zip(tables.DIRECTORY, feed.directory_updates(inputs["feed_records"])):
+        merge_into(inputs, transaction, table, updates)
 
 
 def apply_to_core_financials(inputs: Inputs, transaction: Transaction) -> None:
     """Merge partial compact statements field by field, and create their unknown companies."""
     records = inputs["feed_records"]
-    before = stored(tables.CORE_FINANCIALS, inputs, transaction)
-    transaction.replace(tables.CORE_FINANCIALS, feed.upsert_core_financials(before, records))
+    merge_into(inputs, transaction, tables.CORE_FINANCIALS, feed.core_updates(records))
     create_unknown_companies(inputs, transaction, feed.records(records, "core"))
 
 
 def apply_to_prices(inputs: Inputs, transaction: Transaction) -> None:
     """Replace or add trading days, and create their unknown companies."""
-    updates = feed.records(inputs["feed_records"], "price")
-    before = stored(tables.DAILY_PRICES, inputs, transaction)
-    transaction.replace(tables.DAILY_PRICES, upsert_prices(before, updates, ARRIVAL))
-    create_unknown_companies(inputs, transaction, updates)
+    records = feed.records(inputs["feed_records"], "price")
+    upsert_prices(inputs, transaction, records)
+    create_unknown_companies(inputs, transaction, records)

@@ -3,9 +3,9 @@
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import quarantine, write_directory_updates
+from ledgerloom.jobs.common import quarantine, stored_directory
 from ledgerloom.operators import pages
-from ledgerloom.operators.directory import as_directory_updates
+from ledgerloom.operators.directory import as_directory_updates, update_directory
 from ledgerloom.operators.quarantine import as_rejects
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.inputs import Inputs
@@ -29,4 +29,6 @@ def load_listings(inputs: Inputs, transaction: Transaction) -> None:
     updates = as_directory_updates(
         names.where(~no_catid), links.where(~no_catid), companies.where(~no_symbol)
     )
-    write_directory_updates(inputs, transaction, updates)
+    updated = update_directory(stored_directory(inputs, transaction), updates)
+    for table, rows in zip(tables.DIRECTORY, updated):
+        transaction.replace(table, rows)

@@ -1,18 +1,41 @@
-"""The load of downloaded price files."""
+"""The load of downloaded price files, and the upsert that it shares with the feed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import create_unknown_companies, quarantine, stored
-from ledgerloom.operators import prices
-from ledgerloom.scratch import materialize
+from ledgerloom.jobs.common import create_unknown_companies, quarantine, upsert_records
+from ledgerloom.operators import prices, rekey
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Transaction
 
+_EPOCH = "daily_prices/epoch"
+
 
 def load_price_lines(inputs: Inputs, transaction: Transaction) -> None:
     """Upsert the good lines into the price table, quarantine the bad, create unknown companies."""
-    cleaned = materialize(prices.clean_prices(inputs.spread("price_lines")))
-    accepted = prices.accepted_prices(cleaned)
-    before = stored(tables.DAILY_PRICES, inputs, transaction)
-    transaction.replace(tables.DAILY_PRICES, prices.upsert_prices(before, accepted, prices.LINE_ORDER))
-    create_unknown_companies(inputs, transaction, accepted)
-    quarantine(transaction, prices.price_rejects(cleaned))
+    accepted = prices.accepted_prices(inputs.spread("price_lines"))
+    # The load gets an epoch to itself: it beats all that is stored, and later records beat it.
+    _start_epoch(transaction)
+    upsert_prices(inputs, transaction, accepted.withColumnRenamed("line_no", "pos"))
+    _start_epoch(transaction)
+    quarantine(transaction, prices.price_rejects(inputs["price_lines"]))
+    create_unknown_companies(inputs, transaction, transaction.last_written(tables.DAILY_PRICES))
+
+
+def upsert_prices(inputs: Inputs, transaction: Transaction, records: DataFrame) -> None:
+    """Let each day's latest record, by ``seq`` and ``pos``, replace all five values or add the day.
+
+    The first load merges the imported history in the same shuffle and writes the whole table. Later
+    loads write only the days that they touch.
+    """
+    epoch = transaction.progress.get(_EPOCH, 0)
+    versions = records.withColumns({"epoch": F.lit(epoch), "row_id": F.lit(None).cast("bigint")})
+    if not transaction.has(tables.DAILY_PRICES):
+        history = rekey.under_symbols(inputs["daily_prices"], inputs["companies"])
+        versions = versions.unionByName(history, allowMissingColumns=True)
+    upsert_records(transaction, tables.DAILY_PRICES, versions)
+
+
+def _start_epoch(transaction: Transaction) -> None:
+    transaction.progress[_EPOCH] = transaction.progress.get(_EPOCH, 0) + 1

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import quarantine, stored
+from ledgerloom.jobs.common import known_companies, quarantine, stored
 from ledgerloom.operators import pages, statements, wide
 from ledgerloom.operators.fundamentals import add_ranker_stats
 from ledgerloom.operators.labels import LabelDictionary
@@ -78,8 +78,7 @@ def build_page_financials(inputs: Inputs, transaction: Transaction) -> None:
         tables.PAGE_STATEMENTS, _to_statements(documents, dictionary, transaction, "page_documents")
     )
 
-    has_directory = transaction.has(tables.COMPANIES)
-    companies = transaction.read(tables.COMPANIES) if has_directory else inputs["companies"]
+    companies = known_companies(inputs, transaction)
     resolved = wide.resolve_companies(transaction.read(tables.PAGE_STATEMENTS), companies)
     accepted, rejects = wide.split_resolved(resolved, "resolve_page_statements")
     quarantine(transaction, rejects)

@@ -22,12 +22,17 @@ from ledgerloom.scratch import checkpoint
 
 FEATURES = (*AMOUNT_COLUMNS, "statement_size")
 
+_IDENTITY = ("row_id", "company_id", *WIDE_DATES)
+
 # Statements that score above this many standard deviations are left out of the next fit.
 _REFIT_BELOW = 5.0
 _FITS = 3
 
-# Shares closer than this count as equal, which keeps an exact identity from having no spread.
-_NOISE = 1e-4
+# The least spread of each feature, without which an exact identity would have none.
+_NOISE = np.array([*[1e-4] * len(AMOUNT_COLUMNS), 0.05])
+
+# Growth, or a missing statement type, changes the size by up to this factor without being a fault.
+_ORDINARY_SIZE_FACTOR = 5.0
 
 Residuals = Callable[[np.ndarray], np.ndarray]
 
@@ -55,10 +60,9 @@ def score_statement_anomalies(wide: DataFrame, companies: DataFrame) -> DataFram
         return pa.StructArray.from_arrays([place, deviation], ["place", "deviation"])
 
     deviation = F.col("worst.deviation")
-    scored = statements.withColumn("worst", F.when(F.col("has_amounts"), worst_line("vector"))).select(
-        "row_id",
-        "company_id",
-        *WIDE_DATES,
+    worst = F.when(F.col("has_amounts"), worst_line("vector"))
+    scored = statements.withColumn("worst", worst).select(
+        *_IDENTITY,
         F.abs(deviation).alias("score"),
         F.get(text_array(FEATURES), F.col("worst.place")).alias("line"),
         F.when(deviation > 0, "high").when(deviation < 0, "low").alias("direction"),
@@ -75,21 +79,18 @@ def _vectors(wide: DataFrame) -> DataFrame:
     amounts = F.expr(f"array({', '.join(f'coalesce({name}, 0D)' for name in AMOUNT_COLUMNS)})")
     size = F.aggregate("amounts", F.lit(0.0), lambda total, amount: total + F.abs(amount))
     is_quarter = F.col("quarter_ending").isNotNull().alias("is_quarter")
-    sized = with_computed(
-        wide.select("row_id", "company_id", *WIDE_DATES, is_quarter, amounts.alias("amounts")),
-        size=size,
-    )
+    sized = with_computed(wide.select(*_IDENTITY, is_quarter, amounts.alias("amounts")), size=size)
     history = ["company_id", "is_quarter"]
     usual = sized.groupBy(*history).agg(F.percentile_approx(F.log("size"), 0.5, 100).alias("usual"))
     shares = F.transform("amounts", lambda amount: F.try_divide(amount, F.col("size")))
-    vector = F.array_append(shares, F.log("size") - F.col("usual"))
+    change = F.log("size") - F.col("usual")
+    excess = F.greatest(F.abs(change) - F.log(F.lit(_ORDINARY_SIZE_FACTOR)), F.lit(0.0))
     has_amounts = F.col("size") > 0
+    vector = F.when(has_amounts, F.array_append(shares, F.signum(change) * excess)).otherwise(
+        F.array_repeat(F.lit(0.0), len(FEATURES))
+    )
     return lookup(sized, usual, history).select(
-        "row_id",
-        "company_id",
-        *WIDE_DATES,
-        has_amounts.alias("has_amounts"),
-        F.when(has_amounts, vector).otherwise(F.array_repeat(F.lit(0.0), len(FEATURES))).alias("vector"),
+        *_IDENTITY, has_amounts.alias("has_amounts"), vector.alias("vector")
     )
 
 
@@ -116,6 +117,6 @@ def _fit(vectors: DataFrame, earlier: Residuals | None) -> Residuals | None:
         return None
     moments = totals / totals[0, 0]
     mean = moments[0, 1:]
-    precision = np.linalg.inv(moments[1:, 1:] - np.outer(mean, mean) + _NOISE**2 * np.eye(width))
+    precision = np.linalg.inv(moments[1:, 1:] - np.outer(mean, mean) + np.diag(_NOISE**2))
     weights = precision / np.sqrt(np.diag(precision))
     return lambda matrix: (matrix - mean) @ weights

@@ -52,7 +52,7 @@ def as_directory_updates(
 
 def upsert_sectors(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per sector, renamed only by updates that carry a name."""
-    return MERGE_SECTORS.apply(stored, updates)
+    return MERGE_SECTORS.apply(stored, updates).drop("stamps")
 
 
 def union_sector_edges(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def union_sector_edges(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def upsert_companies(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per symbol, with the name and sector of its latest listing. The industry stays."""
-    return MERGE_COMPANIES.apply(stored, updates)
+    return MERGE_COMPANIES.apply(stored, updates).drop("stamps")
 
 
 def update_directory(stored: Directory, updates: Directory) -> Directory:

@@ -71,11 +71,6 @@ def core_updates(feed: DataFrame) -> DataFrame:
     return with_carried_amounts(records(feed, "core"), "fields", dict(zip(CORE_VALUES, CORE_VALUES)))
 
 
-def upsert_core_financials(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """The compact table after the feed. A field that a record does not carry keeps its value."""
-    return MERGE_CORE.apply(stored, core_updates(feed))
-
-
 def _is_storable(kind: str) -> Column:
     filled = (F.col(kind)[field].isNotNull() for field in KEY_FIELDS[kind])
     return reduce(and_, filled, F.col("kind") == kind)

@@ -17,9 +17,10 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merge import latest
 from ledgerloom.operators.ordering import medians, value_positions
 from ledgerloom.operators.projection import melt
-from ledgerloom.schemas import ANNUAL, DURATIONS, QUARTERLY
+from ledgerloom.schemas import ANNUAL, CORE_VALUES, DURATIONS, QUARTERLY
 from ledgerloom.scratch import checkpoint
 
+PERIOD_KEY = ["company_id", "period_ending", "duration"]
 DEFAULT_SCREEN = {"gross_margin": 0.5, "net_margin": 0.1, "cash_king_margin": 0.1}
 TRAILING_MEASURES = ("sales", "net_income", "operating_cash_flow", "eps")
 GROWTH_MEASURES = ("sales", "net_income", "eps")
@@ -31,8 +32,7 @@ YEAR_DAYS = (350, 380)
 
 def periods(core: DataFrame, *durations: int) -> DataFrame:
     """The newest row of each company's dated periods of the given durations."""
-    key = ["company_id", "duration", "period_ending"]
-    return latest(_dated(core, *durations), key, ["row_id"])
+    return latest(_dated(core, *durations), PERIOD_KEY, ["row_id"])
 
 
 def latest_years(core: DataFrame) -> DataFrame:
@@ -45,6 +45,18 @@ def add_ranker_stats(statements: DataFrame, names: Mapping[str, str] | None = No
     return statements.withColumns(ranker_stats(names))
 
 
+def fill_gaps(core: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Compact statements with missing values and periods taken from ``fallback``.
+
+    A value that ``core`` has is never changed. ``n_filled`` counts the values that were added.
+    """
+    spare = periods(fallback, *DURATIONS).select(*PERIOD_KEY, F.struct(*CORE_VALUES).alias("spare"))
+    n_filled = " + ".join(f"int({name} IS NULL AND spare.{name} IS NOT NULL)" for name in CORE_VALUES)
+    values = [f"coalesce({name}, spare.{name}) AS {name}" for name in CORE_VALUES]
+    both = periods(core, *DURATIONS).join(spare, PERIOD_KEY, "full")
+    return both.selectExpr(*PERIOD_KEY, f"{n_filled} AS n_filled", *values)
+
+
 def margin_profiles(core: DataFrame) -> DataFrame:
     """Each company's three latest margins, clipped to between -1 and 1, if it has all of them."""
     complete = add_ranker_stats(latest_years(core)).dropna(subset=MARGINS)

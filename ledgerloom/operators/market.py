@@ -90,6 +90,43 @@ def price_indicators(prices: DataFrame) -> DataFrame:
     )
 
 
+def split_adjusted_prices(prices: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Closes and volumes restated in today's shares, with ``split_ratio`` on the day of a split.
+
+    A split is a move to within ``tolerance`` of a whole fraction of the last close, or a whole
+    multiple for a reverse split. The days on either side must agree, so one bad tick is no split.
+    """
+    by_date = Window.partitionBy("company_id").orderBy("date")
+    drop = F.lag("close").over(by_date) / F.col("close")
+    lasting_drop = F.lag("close", 2).over(by_date) / F.lead("close").over(by_date)
+    is_recent = F.datediff("date", F.lag("date").over(by_date)) <= MAX_RETURN_GAP_DAYS
+    ratio = F.when(drop >= 1, F.floor(drop + 0.5)).otherwise(1 / F.floor(1 / drop + 0.5))
+    is_split = (
+        is_recent
+        & (ratio != 1)
+        & (F.abs(drop / ratio - 1) < tolerance)
+        & (F.abs(lasting_drop / ratio - 1) < 2 * tolerance)
+    )
+    later_days = (
+        Window.partitionBy("company_id")
+        .orderBy(F.desc("date"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    shares_now = F.coalesce(F.product("split_ratio").over(later_days), F.lit(1.0))
+    return (
+        closes(prices)
+        .withColumn("split_ratio", F.when(is_split, ratio))
+        .select(
+            "company_id",
+            "date",
+            "close",
+            "split_ratio",
+            (F.col("close") / shares_now).alias("adjusted_close"),
+            (F.col("volume") * shares_now).alias("adjusted_volume"),
+        )
+    )
+
+
 def sector_price_index(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """An equal-weighted index per sector that starts from 100."""
     members = companies.select("company_id", "sector_id").where(F.col("sector_id").isNotNull())

@@ -35,18 +35,14 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
 
 
 def missing_keys(table: DataFrame, mentions: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null values of ``key`` in ``mentions`` that the table lacks."""
-    return mentions.select(key).dropna().distinct().join(table.select(key), key, "left_anti")
+    """A key-only row of the table for each non-null ``key`` in ``mentions`` that it lacks."""
+    unknown = mentions.select(key).dropna().distinct().join(table.select(key), key, "left_anti")
+    return table.limit(0).unionByName(unknown, allowMissingColumns=True)
 
 
 def ensure_keys(table: DataFrame, mentions: DataFrame, key: str) -> DataFrame:
     """The table plus a key-only row for each key that is mentioned but unknown."""
-    return table.unionByName(missing_keys(table, mentions, key), allowMissingColumns=True)
-
-
-def replace_rows(stored: DataFrame, replacements: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Swap in or add whole rows, one per non-null key. A few do not make ``stored`` shuffle."""
-    return stored.join(replacements, list(key), "left_anti").unionByName(replacements)
+    return table.unionByName(missing_keys(table, mentions, key))
 
 
 @dataclass(frozen=True)
@@ -62,7 +58,13 @@ class LatestRow:
             return rows.dropDuplicates(list(self.key))
         return latest(rows, self.key, self.order)
 
-    fold = merge
+    def fold(self, updates: DataFrame) -> DataFrame:
+        """One row per key of the ``updates``, which are whole rows."""
+        return self.merge(updates)
+
+    def apply(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        """The table after ``updates``. Order columns that one side lacks count as oldest."""
+        return self.merge(stored.unionByName(updates, allowMissingColumns=True))
 
 
 @dataclass(frozen=True)
@@ -80,9 +82,7 @@ class LatestFields:
 
     def fold(self, updates: DataFrame) -> DataFrame:
         """One merged row per key of the ``updates``."""
-        stamp = ", ".join(self.order)
-        cells = [f"IF({f} IS NULL, NULL, struct({stamp}, {f}.value)) AS {f}" for f in self.fields]
-        return self._greatest(updates.selectExpr(*self.key, *cells))
+        return self._unpack(self._greatest(self._update_cells(updates)))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """One merged row per key from merged rows. A value without a stamp is the oldest."""
@@ -91,32 +91,39 @@ class LatestFields:
             stamp = ", ".join(f"stamps[{place}].{column}" for column in self.order)
             unset = f"stamps[{place}] IS NULL AND {field} IS NULL"
             cells.append(f"IF({unset}, NULL, struct({stamp}, {field} AS value)) AS {field}")
-        return self._greatest(rows.selectExpr(*self.key, *cells))
+        return self._unpack(self._greatest(rows.selectExpr(*self.key, *cells)))
 
     def apply(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """The plain table after ``updates``, given one ``stored`` row per key."""
-        old, new = stored.alias("old"), self.fold(updates).alias("new")
+        """Merged rows from one plain ``stored`` row per key and the ``updates``, which beat it."""
+        old, new = stored.alias("old"), self._greatest(self._update_cells(updates)).alias("new")
         same_key = F.expr(" AND ".join(f"old.{column} <=> new.{column}" for column in self.key))
         return old.join(new, same_key, "full").selectExpr(
             *(f"coalesce(old.{column}, new.{column}) AS {column}" for column in self.key),
-            *(
-                f"IF(new.stamps[{place}] IS NULL, old.{field}, new.{field}) AS {field}"
-                for place, field in enumerate(self.fields)
-            ),
+            *(f"IF(new.{f} IS NULL, old.{f}, new.{f}.value) AS {f}" for f in self.fields),
+            self._stamps("new."),
         )
 
+    # Internally a field is a cell: a struct of the order columns and then the value, so that the
+    # greatest cell is the latest. The SQL is built as text because tables have up to 73 fields.
+
+    def _update_cells(self, updates: DataFrame) -> DataFrame:
+        stamp = ", ".join(self.order)
+        cells = [f"IF({f} IS NULL, NULL, struct({stamp}, {f}.value)) AS {f}" for f in self.fields]
+        return updates.selectExpr(*self.key, *cells)
+
     def _greatest(self, cells: DataFrame) -> DataFrame:
-        """Keep each field's greatest (order..., value) struct, and split it into value and stamp."""
-        winners = cells.groupBy(*self.key).agg(*(F.expr(f"max({f}) AS {f}") for f in self.fields))
+        return cells.groupBy(*self.key).agg(*(F.expr(f"max({f}) AS {f}") for f in self.fields))
+
+    def _unpack(self, cells: DataFrame) -> DataFrame:
+        values = [f"{field}.value AS {field}" for field in self.fields]
+        return cells.selectExpr(*self.key, *values, self._stamps())
+
+    def _stamps(self, qualifier: str = "") -> str:
         stamps = []
         for field in self.fields:
-            stamp = ", ".join(f"{field}.{column}" for column in self.order)
+            stamp = ", ".join(f"{qualifier}{field}.{column}" for column in self.order)
             stamps.append(f"IF(coalesce({stamp}) IS NULL, NULL, struct({stamp}))")
-        return winners.selectExpr(
-            *self.key,
-            *(f"{field}.value AS {field}" for field in self.fields),
-            f"array({', '.join(stamps)}) AS stamps",
-        )
+        return f"array({', '.join(stamps)}) AS stamps"
 
 
 MergeRule = LatestRow | LatestFields

@@ -27,7 +27,8 @@ def with_running_total(
     sliced = with_slices(rows, [*key, *order])
     earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
-        sliced.groupBy(*key, "_slice")
+        _near_boundaries(sliced, key)
+        .groupBy(*key, "_slice")
         .agg(F.sum(weight).alias("_total"))
         .select(*key, "_slice", F.sum("_total").over(earlier).alias("_carry"))
     )
@@ -54,7 +55,8 @@ def with_previous(
     sliced = with_slices(rows, [*key, *order])
     slices = Window.partitionBy(*key).orderBy("_slice")
     carries = (
-        sliced.groupBy(*key, "_slice")
+        _near_boundaries(sliced, key)
+        .groupBy(*key, "_slice")
         .agg(F.max_by(value, F.struct(*order)).alias("_last"))
         .select(*key, "_slice", F.lag("_last").over(slices).alias("_carry"))
     )
@@ -87,6 +89,14 @@ def medians(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataF
     )
 
 
+def _near_boundaries(sliced: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of the groups that can span slices: those that end one. That is a key per slice."""
+    if not key:
+        return sliced
+    last_keys = sliced.groupBy("_slice").agg(F.max(F.struct(*key)).alias("last")).select("last.*")
+    return lookup(sliced, F.broadcast(last_keys), key, "left_semi")
+
+
 def _with_carry(sliced: DataFrame, carries: DataFrame, key: Sequence[str]) -> DataFrame:
     crossing = F.broadcast(carries.where(F.col("_carry").isNotNull()))
     return lookup(sliced, crossing, [*key, "_slice"])

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import trading_day
 from ledgerloom.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, is_finite
-from ledgerloom.operators.merge import latest, replace_rows
 from ledgerloom.operators.projection import with_computed
 from ledgerloom.operators.quarantine import as_rejects
 from ledgerloom.schemas import PRICE_FILE, PRICE_KEY, PRICE_TYPES, PRICE_VALUES
@@ -17,6 +16,12 @@ LINE_ORDER = ("seq", "line_no")
 # After the date: four prices and a volume, any of which may be "-" or empty.
 _WELL_WRITTEN_VALUES = rf"\A[^,]*+(?:,(?:{DECIMAL_PATTERN}|-?)){{4}},(?:{INTEGER_PATTERN}|-?)\z"
 
+# Nine lines in ten look like this, and the search for bad lines need not type them.
+_SURELY_FINE = (
+    r"\A(?:1\d|2[0-8]|[1-9])-(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-\d\d"
+    r"(?:,\d{1,9}+\.\d++){4},\d{1,18}+\z"
+)
+
 
 def without_byte_order_marks(text: Column) -> Column:
     """Files are joined after download, so the marks stand anywhere and not only at the start."""
@@ -55,45 +60,42 @@ def clean_prices(lines: DataFrame) -> DataFrame:
         "stock_symbol",
         "status",
         *(F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in PRICE_FILE.names),
-        F.when(~F.col("status").isin("ok", "header"), F.col("line")).alias("bad_line"),
+        "line",
     )
 
 
-def accepted_prices(cleaned: DataFrame) -> DataFrame:
+def accepted_prices(lines: DataFrame) -> DataFrame:
     """The typed prices of the lines that are ok, with their place in the downloads."""
-    return cleaned.where(F.col("status") == "ok").select(*PRICE_KEY, *PRICE_VALUES, *LINE_ORDER)
+    accepted = clean_prices(lines).where(F.col("status") == "ok")
+    return accepted.select(*PRICE_KEY, *PRICE_VALUES, *LINE_ORDER)
 
 
-def price_rejects(cleaned: DataFrame) -> DataFrame:
+def price_rejects(lines: DataFrame) -> DataFrame:
     """The bad lines with their text. Headers are expected, and are not reported."""
-    bad = cleaned.where(~F.col("status").isin("ok", "header"))
+    is_fine = F.col("line").rlike(_SURELY_FINE) & F.col("stock_symbol").isNotNull()
+    doubtful = clean_prices(lines.where(~is_fine.eqNullSafe(True)))
+    bad = doubtful.where(~F.col("status").isin("ok", "header"))
     return as_rejects(
-        bad, "clean_prices", F.col("status"), pos=F.col("line_no"), detail=F.col("bad_line")
+        bad, "clean_prices", F.col("status"), pos=F.col("line_no"), detail=F.col("line")
     )
 
 
-def upsert_prices(stored: DataFrame, updates: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The price table after each day's latest update has replaced all five values or been added."""
-    newest = latest(updates, PRICE_KEY, order).select(*PRICE_KEY, *PRICE_VALUES)
-    return replace_rows(stored, newest, PRICE_KEY)
-
-
-def price_revisions(accepted: DataFrame) -> DataFrame:
+def price_revisions(lines: DataFrame) -> DataFrame:
     """The trading days that were downloaded with more than one set of values."""
-    line = F.struct(*LINE_ORDER, "close", "volume")
-    days = (
-        accepted.distinct()
-        .groupBy(*PRICE_KEY)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_distinct(F.struct(*PRICE_VALUES)).alias("n_versions"),
-            F.min(line).alias("first"),
-            F.max(line).alias("last"),
-        )
+    # As one number, a line's place fits a hash aggregate; a struct would force a sort.
+    place = F.col("seq").cast("decimal(19, 0)") * 2**32 + F.col("line_no")
+    versions = (
+        accepted_prices(lines)
+        .distinct()
+        .groupBy(*PRICE_KEY, *PRICE_VALUES)
+        .agg(F.count("*").alias("n_lines"), F.min(place).alias("first"), F.max(place).alias("last"))
+    )
+    days = versions.groupBy(*PRICE_KEY).agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.count("*").alias("n_versions"),
+        F.min_by("close", "first").alias("first_close"),
+        F.min_by("volume", "first").alias("first_volume"),
+        F.max_by("close", "last").alias("last_close"),
+        F.max_by("volume", "last").alias("last_volume"),
     )
-    ends = [
-        F.col(end)[name].alias(f"{end}_{name}")
-        for end in ("first", "last")
-        for name in ("close", "volume")
-    ]
-    return days.where(F.col("n_versions") > 1).select(*PRICE_KEY, "n_lines", "n_versions", *ends)
+    return days.where(F.col("n_versions") > 1)

@@ -28,7 +28,7 @@ def spread_map(
     as a struct visits each entry once.
     """
     layout = record(**dict.fromkeys(columns, value_type))
-    packed = with_computed(rows, _entries=F.from_json(F.to_json(entries), layout))
+    packed = rows.withColumn("_entries", F.from_json(F.to_json(entries), layout))
     return packed.select(*rows.columns, "_entries.*").toDF(*rows.columns, *columns.values())
 
 

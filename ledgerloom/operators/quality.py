@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.fundamentals import periods
+from ledgerloom.operators.fundamentals import PERIOD_KEY, periods
 from ledgerloom.operators.joins import join_date_ranges, lookup
 from ledgerloom.operators.ordering import medians
-from ledgerloom.schemas import ANNUAL, DURATIONS, QUARTERLY
+from ledgerloom.operators.wide import as_compact
+from ledgerloom.schemas import ANNUAL, CORE_VALUES, DURATIONS, QUARTERLY
 from ledgerloom.scratch import checkpoint
 
 # Reported total -> SQL expression of the lines that it must equal.
@@ -82,6 +83,18 @@ def reconcile_quarters_to_years(core: DataFrame, tolerance: float = 0.001) -> Da
     return compared.withColumn("status", status)
 
 
+def compare_core_to_wide(core: DataFrame, wide: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """The figures that the compact and the wide table both hold, over ``tolerance`` dollars apart."""
+    compact = periods(as_compact(wide), *DURATIONS)
+    shared = [name for name in CORE_VALUES if name in compact.columns]
+    both = periods(core, *DURATIONS).alias("core").join(compact.alias("wide"), PERIOD_KEY)
+    pairs = ", ".join(f"'{name}', core.{name}, wide.{name}" for name in shared)
+    figures = both.selectExpr(
+        *PERIOD_KEY, f"stack({len(shared)}, {pairs}) AS (field, core_value, wide_value)"
+    )
+    return figures.where(F.abs(F.col("core_value") - F.col("wide_value")) > tolerance)
+
+
 def detect_restatements(statements: DataFrame) -> DataFrame:
     """The figures that were reported with different values for one company, type and period."""
     period = ["stock_symbol", "duration", "doc_type", "period_end"]

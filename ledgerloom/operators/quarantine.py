@@ -22,6 +22,19 @@ def as_rejects(rows: DataFrame, stage: str, reason: Column | str, **columns: Col
         "stage": F.lit(stage),
         "reason": F.lit(reason),
     }
-    return rows.select(
-        *(sources.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in REJECT)
+    values = (sources.get(name, F.lit(None)).cast(REJECT[name].dataType) for name in REJECT.names)
+    return rows.select(*values).toDF(*REJECT.names)
+
+
+def summarize_rejects(rejects: DataFrame) -> DataFrame:
+    """Per stage and reason: how many rejects, how many symbols, and the first one to look at."""
+    return (
+        rejects.drop("detail")
+        .distinct()
+        .groupBy("stage", "reason")
+        .agg(
+            F.count("*").alias("n_rejects"),
+            F.count_distinct("stock_symbol").alias("n_symbols"),
+            F.min("seq").alias("first_seq"),
+        )
     )

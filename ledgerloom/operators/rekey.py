@@ -54,10 +54,14 @@ def natural_companies(companies: DataFrame, sectors: DataFrame) -> DataFrame:
     )
 
 
+def under_symbols(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """The rows whose company has a symbol, with that symbol in place of ``company_id``."""
+    return with_symbols(rows, companies).where(F.col("stock_symbol").isNotNull()).drop("company_id")
+
+
 def natural_history(rows: DataFrame, companies: DataFrame, key: Sequence[str]) -> DataFrame:
     """Financial or price rows under their company's symbol, one per natural ``key``."""
-    keyed = with_symbols(rows, companies).where(F.col("stock_symbol").isNotNull())
-    return latest(keyed.drop("company_id"), key, ["row_id"])
+    return latest(under_symbols(rows, companies), key, ["row_id"])
 
 
 def assign_ids(rows: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:

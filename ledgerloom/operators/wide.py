@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.literals import text_map
@@ -27,8 +27,9 @@ from ledgerloom.schemas import (
 # On a line that several statements print, cash flow beats balance sheet beats income.
 PRECEDENCE = ("duration", "doc_type", "seq", "idx")
 
-MERGE_BY_COMPANY = LatestFields(("company_id", *WIDE_DATES), ("quarter", *AMOUNT_COLUMNS), PRECEDENCE)
-MERGE_BY_SYMBOL = LatestFields(("stock_symbol", *WIDE_DATES), ("quarter", *AMOUNT_COLUMNS), PRECEDENCE)
+_MERGED_FIELDS = ("quarter", *AMOUNT_COLUMNS)
+MERGE_BY_COMPANY = LatestFields(("company_id", *WIDE_DATES), _MERGED_FIELDS, PRECEDENCE)
+MERGE_BY_SYMBOL = LatestFields(("stock_symbol", *WIDE_DATES), _MERGED_FIELDS, PRECEDENCE)
 
 # Columns of the compact table that go by another name in the wide one.
 WIDE_NAMES = {
@@ -90,7 +91,7 @@ def merge_statements(
     stored: DataFrame, statements: DataFrame, dictionary: LabelDictionary
 ) -> DataFrame:
     """The wide table after the statements, which must have a ``company_id``, are merged in."""
-    return MERGE_BY_COMPANY.apply(stored, as_updates(statements, dictionary))
+    return MERGE_BY_COMPANY.apply(stored, as_updates(statements, dictionary)).drop("stamps")
 
 
 def newest_wide_rows(full_financials: DataFrame) -> DataFrame:
@@ -121,24 +122,28 @@ def attach_eps(wide: DataFrame, eps: DataFrame, order: Sequence[str] = ("seq",))
     return lookup(wide, newest, key)
 
 
-def to_core_financials(wide: DataFrame, statements: DataFrame) -> DataFrame:
-    """Dated wide rows in the compact layout, with the unit of each type's latest statement."""
-    key = ["stock_symbol", *WIDE_DATES]
-    multipliers = (
-        statements.dropna(subset="stock_symbol")
-        .groupBy(*key)
-        .agg(
-            *(
-                F.max_by("mult", F.when(F.col("doc_type") == doc_type, F.struct("seq", "idx"))).alias(name)
-                for doc_type, name in MULTIPLIER_COLUMNS.items()
-            )
-        )
-    )
+def as_compact(wide: DataFrame) -> DataFrame:
+    """Dated wide rows under the compact table's key and names, with the values that they have."""
     duration = F.when(F.col("quarter_ending").isNotNull(), QUARTERLY).otherwise(ANNUAL)
-    return lookup(wide.dropna(how="all", subset=WIDE_DATES), multipliers, key).select(
+    sources = {name: WIDE_NAMES.get(name, name) for name in CORE_VALUES}
+    return wide.dropna(how="all", subset=WIDE_DATES).select(
         "row_id",
         "company_id",
         F.coalesce("quarter_ending", "period_ending").alias("period_ending"),
         duration.alias("duration"),
-        *(F.col(WIDE_NAMES.get(name, name)).alias(name) for name in CORE_VALUES if name != "eps"),
+        *(F.col(source).alias(name) for name, source in sources.items() if source in wide.columns),
+    )
+
+
+def to_core_financials(wide: DataFrame, statements: DataFrame) -> DataFrame:
+    """Dated wide rows in the compact layout, with the unit of each type's latest statement."""
+
+    def latest_unit(doc_type: int) -> Column:
+        return F.max_by("mult", F.when(F.col("doc_type") == doc_type, F.struct("seq", "idx")))
+
+    multipliers = (
+        statements.dropna(subset="stock_symbol")
+        .groupBy(*MERGE_BY_SYMBOL.key)
+        .agg(*(latest_unit(doc_type).alias(name) for doc_type, name in MULTIPLIER_COLUMNS.items()))
     )
+    return as_compact(lookup(wide, multipliers, MERGE_BY_SYMBOL.key))

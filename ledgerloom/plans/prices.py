@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import quarantine, stored
+from ledgerloom.jobs.common import known_companies, quarantine
 from ledgerloom.jobs.prices import load_price_lines
 from ledgerloom.operators import market, prices, sketches
 from ledgerloom.operators.joins import lookup
-from ledgerloom.scratch import materialize
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
 
 
 def clean_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every downloaded line once, typed or with its fault. Bad lines also go to quarantine."""
-    cleaned = materialize(prices.clean_prices(Inputs(spark, data_dir).spread("price_lines")))
+    inputs = Inputs(spark, data_dir)
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
-        quarantine(transaction, prices.price_rejects(cleaned))
-    return cleaned.drop("bad_line").distinct()
+        quarantine(transaction, prices.price_rejects(inputs["price_lines"]))
+    return prices.clean_prices(inputs.spread("price_lines")).drop("line").distinct()
 
 
 def load_price_history(
@@ -27,17 +26,16 @@ def load_price_history(
     """Load the downloads, and return the price table with the companies that they created marked."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as transaction:
-        known = stored(tables.COMPANIES, inputs, transaction)
+        known = known_companies(inputs, transaction)
         load_price_lines(inputs, transaction)
-    marks = known.select("stock_symbol", F.lit(False).alias("new_company"))
+    marks = known.select("stock_symbol", F.lit(False).alias("new_company")).distinct()
     marked = lookup(warehouse.read(tables.DAILY_PRICES), marks, ["stock_symbol"])
     return marked.fillna({"new_company": True})
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading days whose values differ between or within downloads."""
-    cleaned = prices.clean_prices(Inputs(spark, data_dir).spread("price_lines"))
-    return prices.price_revisions(prices.accepted_prices(cleaned))
+    return prices.price_revisions(Inputs(spark, data_dir).spread("price_lines"))
 
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +58,11 @@ def price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_indicators(Inputs(spark, data_dir)["daily_prices"])
 
 
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes and volumes made comparable across stock splits, which are found from the prices."""
+    return market.split_adjusted_prices(Inputs(spark, data_dir)["daily_prices"])
+
+
 def sector_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weighted daily price index per sector."""
     inputs = Inputs(spark, data_dir)

@@ -78,6 +78,26 @@ SELECT company_id, date, close, (close - lag(close) OVER days) / lag(close) OVER
 FROM {_CLOSES} WINDOW days AS (PARTITION BY company_id ORDER BY date)
 """
 
+SPLIT_ADJUSTED_PRICES = f"""
+WITH moves AS (
+    SELECT *, lag(close) OVER days / close AS fall,
+           lag(close, 2) OVER days / lead(close) OVER days AS lasting_fall,
+           date - lag(date) OVER days AS pause
+    FROM {_CLOSES} WINDOW days AS (PARTITION BY company_id ORDER BY date)
+), splits AS (
+    SELECT company_id, date, IF(fall >= 1, round(fall), 1 / round(1 / fall)) AS split_ratio
+    FROM moves WHERE pause <= 7 AND split_ratio <> 1 AND abs(fall / split_ratio - 1) < 0.1
+        AND abs(lasting_fall / split_ratio - 1) < 0.2
+)
+SELECT company_id, date, close, split_ratio, close / factor AS adjusted_close,
+       volume * factor AS adjusted_volume
+FROM (
+    SELECT *, (SELECT coalesce(product(split_ratio), 1) FROM splits
+               WHERE company_id = m.company_id AND date > m.date) AS factor
+    FROM moves m
+) LEFT JOIN splits USING (company_id, date)
+"""
+
 SECTOR_PRICE_INDEX = f"""
 SELECT sector_id, date, count(*) AS n_companies, count(*) FILTER (change > 0) AS n_advancing,
        1 + avg(change) AS growth_factor,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import coverage, quality
+from ledgerloom.operators import coverage, feed, prices, quality, quarantine, statements, wide
 from ledgerloom.sources.inputs import Inputs
 
 
@@ -16,6 +16,26 @@ def reconcile_quarters_to_years(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.reconcile_quarters_to_years(Inputs(spark, data_dir)["core_financials"])
 
 
+def compare_core_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures on which the compact and the wide table disagree."""
+    inputs = Inputs(spark, data_dir)
+    return quality.compare_core_to_wide(inputs["core_financials"], inputs["full_financials"])
+
+
+def summarize_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the document, statement, price and feed loads would quarantine, without running them."""
+    inputs = Inputs(spark, data_dir)
+    validated = statements.validate_statements(inputs.spread("raw_statements"), inputs.dictionary)
+    resolved = wide.resolve_companies(inputs["period_statements"], inputs["companies"])
+    _, unresolved = wide.split_resolved(resolved, "transfer_statements")
+    return quarantine.summarize_rejects(
+        statements.statement_rejects(validated, "validate_raw_statements")
+        .union(unresolved)
+        .union(prices.price_rejects(inputs["price_lines"]))
+        .union(feed.feed_rejects(inputs["feed_records"]))
+    )
+
+
 def detect_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that were reported more than once, with different values."""
     return quality.detect_restatements(Inputs(spark, data_dir)["period_statements"])

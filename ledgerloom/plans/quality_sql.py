@@ -1,6 +1,14 @@
 """DuckDB SQL for the results of ``plans.quality``."""
 
-from ledgerloom.plans.common_sql import PERIODS
+from ledgerloom.plans.common_sql import PERIODS, newest
+from ledgerloom.plans.feed_sql import ROUTE_ITEMS
+from ledgerloom.plans.prices_sql import CLEAN_PRICES
+from ledgerloom.plans.statements_sql import (
+    RESOLVE_COMPANIES,
+    TO_CORE_FINANCIALS,
+    VALIDATE_STATEMENTS,
+)
+from ledgerloom.schemas import CORE_VALUES
 
 CHECK_ACCOUNTING_IDENTITIES = """
 FROM (
@@ -34,6 +42,30 @@ FROM flows y LEFT JOIN flows q ON q.company_id = y.company_id AND q.measure = y.
 WHERE y.duration = 2 GROUP BY y.company_id, y.period_ending, y.measure, y.value
 """
 
+_SHARED_VALUES = ", ".join(name for name in CORE_VALUES if not name.endswith(("multiplier", "eps")))
+
+COMPARE_CORE_TO_WIDE = f"""
+SELECT company_id, period_ending, duration, field, core_value, wide_value
+FROM (FROM {PERIODS} UNPIVOT (core_value FOR field IN ({_SHARED_VALUES})))
+JOIN (
+    FROM {newest(f"({TO_CORE_FINANCIALS})", "company_id, period_ending, duration")}
+    UNPIVOT (wide_value FOR field IN ({_SHARED_VALUES}))
+) USING (company_id, period_ending, duration, field)
+WHERE abs(core_value - wide_value) > 1
+"""
+
+SUMMARIZE_REJECTS = f"""
+SELECT stage, reason, count(*) AS n_rejects, count(DISTINCT stock_symbol) AS n_symbols,
+       min(seq) AS first_seq
+FROM (
+    SELECT 'validate_raw_statements' AS stage, status AS reason, seq, stock_symbol
+    FROM ({VALIDATE_STATEMENTS})
+    UNION ALL SELECT 'transfer_statements', status, seq, stock_symbol FROM ({RESOLVE_COMPANIES})
+    UNION ALL SELECT 'clean_prices', status, seq, stock_symbol FROM ({CLEAN_PRICES})
+    UNION ALL SELECT 'route_items', route, seq, NULL FROM ({ROUTE_ITEMS}) WHERE entity_key IS NULL
+) WHERE reason NOT IN ('ok', 'eps', 'header') GROUP BY stage, reason
+"""
+
 DETECT_RESTATEMENTS = """
 WITH reports AS (
     SELECT seq, idx, stock_symbol, duration, doc_type,

@@ -9,7 +9,7 @@ from ledgerloom import tables
 from ledgerloom.functions.ratios import DERIVED_COLUMNS
 from ledgerloom.jobs import statements as jobs
 from ledgerloom.jobs.common import run_job
-from ledgerloom.operators import labels, rekey, statements, wide
+from ledgerloom.operators import fundamentals, labels, rekey, statements, wide
 from ledgerloom.schemas import WIDE_DATES
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
@@ -158,6 +158,20 @@ def to_core_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.to_core_financials(rows, inputs["period_statements"])
 
 
+def complete_core_financials(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fill the compact table's gaps from wide rows and EPS figures, and store it with statistics."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    rows = rekey.with_symbols(inputs["full_financials"], inputs["companies"])
+    with_eps = wide.attach_eps(rows, inputs["raw_statements"])
+    compact = wide.to_core_financials(with_eps, inputs["period_statements"])
+    completed = fundamentals.fill_gaps(inputs["core_financials"], compact)
+    with warehouse.transaction() as transaction:
+        transaction.replace(tables.COMPLETED_FINANCIALS, fundamentals.add_ranker_stats(completed))
+    return warehouse.read(tables.COMPLETED_FINANCIALS)
+
+
 def vertical_financials(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

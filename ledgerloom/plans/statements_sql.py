@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of ``plans.statements``."""
 
-from ledgerloom.plans.common_sql import WIDE_AMOUNTS, newest, plain_decimal
+from ledgerloom.plans.common_sql import PERIODS, RATIOS, WIDE_AMOUNTS, newest, plain_decimal
+from ledgerloom.schemas import CORE_VALUES
 
 _LINES = """(
     SELECT seq, stock_symbol, mult, unnest(map_keys(data)) AS label,
@@ -233,6 +234,19 @@ LEFT JOIN units u ON u.stock_symbol = c.stock_symbol
 WHERE coalesce(f.quarter_ending, f.period_ending) IS NOT NULL
 """
 
+_FROM_WIDE = f"(FROM ({TO_CORE_FINANCIALS}) JOIN (SELECT row_id, eps FROM ({ATTACH_EPS})) USING (row_id))"
+
+COMPLETE_CORE_FINANCIALS = f"""
+SELECT *, {RATIOS} FROM (
+    SELECT company_id, period_ending, duration,
+           ({" + ".join(f"(c.{name} IS NULL AND w.{name} NOTNULL)::INT" for name in CORE_VALUES)})
+               AS n_filled,
+           {", ".join(f"coalesce(c.{name}, w.{name}) AS {name}" for name in CORE_VALUES)}
+    FROM {PERIODS} c FULL JOIN {newest(_FROM_WIDE, "company_id, period_ending, duration")} w
+    USING (company_id, period_ending, duration)
+)
+"""
+
 VERTICAL_FINANCIALS = f"""
 SELECT {_WIDE_KEY}, column_name, display_name, amount
 FROM {newest("full_financials", _WIDE_KEY)} JOIN {WIDE_AMOUNTS} USING (row_id)

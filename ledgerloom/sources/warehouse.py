@@ -127,6 +127,10 @@ class Transaction(Snapshot):
             folders, rows = folders[:kept], table.rule.merge(newer)
         self._write(table, rows, after=folders)
 
+    def last_written(self, table: Table) -> DataFrame:
+        """The rows of the table's latest write, read back instead of computed again."""
+        return self._scan(table, self.folders(table)[-1:])
+
     def folders(self, table: Table) -> list[str]:
         folders = super().folders(table)
         for folder in self._writes.keys() & folders:

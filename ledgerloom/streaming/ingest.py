@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom import tables
 from ledgerloom.jobs.common import imported, quarantine, upsert_records
+from ledgerloom.jobs.prices import upsert_prices
 from ledgerloom.operators import feed, prices, wide
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Transaction, Warehouse
@@ -23,7 +24,7 @@ def ingest_feed(records: DataFrame, inputs: Inputs, warehouse: Warehouse) -> Dat
     _seed_feed_targets(inputs, warehouse)
 
     def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
-        upsert_records(transaction, tables.DAILY_PRICES, feed.records(batch, "price"))
+        upsert_prices(inputs, transaction, feed.records(batch, "price"))
         upsert_records(transaction, tables.CORE_FINANCIALS, feed.core_updates(batch))
         for table, updates in zip(tables.DIRECTORY, feed.directory_updates(batch)):
             upsert_records(transaction, table, updates)
@@ -37,11 +38,11 @@ def ingest_feed(records: DataFrame, inputs: Inputs, warehouse: Warehouse) -> Dat
 def ingest_price_lines(lines: DataFrame, _: Inputs, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the table of downloaded prices current, and quarantine bad lines."""
 
-    def apply_batch(cleaned: DataFrame, _: int, transaction: Transaction) -> None:
-        upsert_records(transaction, tables.DOWNLOADED_PRICES, prices.accepted_prices(cleaned))
-        quarantine(transaction, prices.price_rejects(cleaned))
+    def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
+        upsert_records(transaction, tables.DOWNLOADED_PRICES, prices.accepted_prices(batch))
+        quarantine(transaction, prices.price_rejects(batch))
 
-    return into_warehouse(prices.clean_prices(lines), warehouse, "price_lines", apply_batch)
+    return into_warehouse(lines, warehouse, "price_lines", apply_batch)
 
 
 def ingest_statements(

@@ -27,6 +27,7 @@ from ledgerloom.sources.warehouse import Table
 
 _FEED_STAMPS = ArrayType(record(seq=BIGINT, pos=INT))
 _STATEMENT_STAMPS = ArrayType(record(duration=INT, doc_type=INT, seq=BIGINT, idx=INT))
+_DERIVED_TYPES = dict.fromkeys(DERIVED_COLUMNS, DOUBLE)
 _STATEMENT_SETS = ("duration", "doc_type")
 
 # What any job set aside. A reject that is met again is kept once.
@@ -59,11 +60,13 @@ CORE_FINANCIALS = Table(
 FULL_FINANCIALS = Table(
     "full_financials", record(stock_symbol=STRING, **WIDE_TYPES), lineage=record(row_id=BIGINT)
 )
+# A seq orders rows only within one source, so the epoch comes first: it rises around each load of
+# downloaded files. Imported rows have only a row_id, and are the oldest.
 DAILY_PRICES = Table(
     "daily_prices",
     record(stock_symbol=STRING, date=DATE, **PRICE_TYPES),
-    LatestRow(PRICE_KEY),
-    lineage=record(row_id=BIGINT, seq=BIGINT, pos=INT),
+    LatestRow(PRICE_KEY, order=("epoch", *ARRIVAL, "row_id")),
+    lineage=record(epoch=INT, seq=BIGINT, pos=INT, row_id=BIGINT),
 )
 HISTORIES = (CORE_FINANCIALS, FULL_FINANCIALS, DAILY_PRICES)
 
@@ -86,6 +89,17 @@ COMPANY_FINANCIALS = Table(
     wide.MERGE_BY_COMPANY,
     lineage=record(stamps=_STATEMENT_STAMPS),
 )
+COMPLETED_FINANCIALS = Table(
+    "completed_financials",
+    record(
+        company_id=BIGINT,
+        period_ending=DATE,
+        duration=INT,
+        n_filled=INT,
+        **CORE_TYPES,
+        **_DERIVED_TYPES,
+    ),
+)
 VERTICAL_FINANCIALS = Table(
     "vertical_financials",
     record(
@@ -98,14 +112,13 @@ VERTICAL_FINANCIALS = Table(
     ),
 )
 
-# From the page archive to a wide table of its own: a seq orders rows only within one source.
+# From the page archive to a wide table of its own.
 LATEST_PAGES = Table("latest_pages", INPUT_SCHEMAS["landed_pages"])
 PAGE_DOCUMENTS = Table("page_documents", record(seq=BIGINT, **DOCUMENT_TYPES))
 PAGE_EPS = Table("page_eps", record(seq=BIGINT, pos=INT, idx=INT, **EPS_TYPES))
 PAGE_STATEMENTS = Table("page_statements", STATEMENTS.schema, partition_by=_STATEMENT_SETS)
 PAGE_FINANCIALS = Table(
-    "page_financials",
-    record(stock_symbol=STRING, **WIDE_TYPES, eps=DOUBLE, **dict.fromkeys(DERIVED_COLUMNS, DOUBLE)),
+    "page_financials", record(stock_symbol=STRING, **WIDE_TYPES, eps=DOUBLE, **_DERIVED_TYPES)
 )
 
 # The feed's records by kind, each (seq, pos) once.

@@ -88,6 +88,19 @@ def test_price_loads_build_on_one_another(inputs, warehouse):
     assert quarantined(warehouse, "reason", "detail") == [("bad_shape", "cut off")]
 
 
+def test_between_price_sources_the_later_load_wins_whatever_its_seq(inputs, warehouse):
+    def from_feed(seq: int) -> tuple:
+        record = feed_record(seq, "price", stock_symbol="X:A", date=JUNE, close=float(seq))
+        return feed.apply_to_prices, inputs(feed_records=[record])
+
+    def from_download(seq: int) -> tuple:
+        return load_price_lines, inputs(price_lines=[price_line(seq, 1, f"30-Jun-13,,,,{seq},")])
+
+    for source, seq in [(from_feed, 9), (from_download, 5), (from_feed, 1)]:
+        run(*source(seq), warehouse)
+        assert rows(warehouse.read(tables.DAILY_PRICES), "close") == [(seq,)]
+
+
 def test_page_collections_keep_what_they_hold(inputs, warehouse):
     earnings = page(3, "eps", data_table(["EPS", "1&nbsp;(6/30/2013)", "x&nbsp;(6/30/2013)"]))
     run(statements.load_statement_pages, inputs(landed_pages=[income_page(1), earnings]), warehouse)

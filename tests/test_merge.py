@@ -44,7 +44,7 @@ def test_any_split_into_batches_merges_like_one_by_one(table):
 def test_null_overwrites_but_an_absent_field_does_not(table):
     stored = _stored_core(table, {"sales": 1.0, "eps": 2.0, "net_income": 3.0})
     records = [core_record(1, {"sales": None, "EPS": 9.0}), core_record(2, None, "X:NEW")]
-    merged = feed.upsert_core_financials(stored, table("feed_records", records))
+    merged = feed.MERGE_CORE.apply(stored, feed.core_updates(table("feed_records", records)))
     assert rows(merged, "stock_symbol", *FIELDS) == [
         ("X:A", None, 2.0, 3.0),
         ("X:NEW", None, None, None),

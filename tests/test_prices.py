@@ -17,6 +17,7 @@ def test_each_line_is_typed_or_gets_its_first_fault(table):
         "8-Nov-13,1,1,1,1": "bad_shape",
         '8-Nov-13,"1,5",1,1,1,1': "bad_shape",
         None: "bad_shape",
+        "29-Feb-13,1.0,1.0,1.0,1.0,1": "bad_date",
         "31-Nov-13,abc,1,1,1,1": "bad_date",
         "6-Nov-13,1d,1,1,1,1": "bad_price",
         "6-Nov-13,1, 1,1,1,1": "bad_price",
@@ -24,29 +25,39 @@ def test_each_line_is_typed_or_gets_its_first_fault(table):
         "6-Nov-13,1,1,1,1,1.0": "bad_price",
         "6-Nov-13,-,-,-,-,9223372036854775808": "bad_price",
     }
-    cleaned = prices.clean_prices(table("price_lines", [price_line(1, *n) for n in enumerate(lines)]))
-    assert rows(cleaned, "line_no", "status") == list(enumerate(lines.values()))
-    assert rows(prices.accepted_prices(cleaned)) == [
+    landed = table("price_lines", [price_line(1, *numbered) for numbered in enumerate(lines)])
+    assert rows(prices.clean_prices(landed), "line_no", "status") == list(enumerate(lines.values()))
+    assert rows(prices.accepted_prices(landed)) == [
         ("X:A", date(1970, 1, 2), None, None, None, 10.0, None, 1, 2),
         ("X:A", date(2013, 11, 8), 10.5, 11.0, 10.1, 10.9, 5_000_000_000, 1, 1),
     ]
-    assert dict(rows(prices.price_rejects(cleaned), "detail", "reason")) == {
+    assert dict(rows(prices.price_rejects(landed), "detail", "reason")) == {
         line: status for line, status in lines.items() if status not in ("ok", "header")
     }
 
 
 def test_a_huge_close_leaves_no_trace_in_later_means(table):
-    closes = [1e18, *[0.1] * 200]
-    days = [
-        {"row_id": n, "company_id": 1, "date": date(2012, 1, 1) + timedelta(n), "close": close}
-        for n, close in enumerate(closes)
-    ]
+    days = _history([1e18, *[0.1] * 200])
     found = rows(market.price_indicators(table("daily_prices", days)), "date", "mean_20", "mean_200")
     assert [row[1] is None for row in found].count(True) == 19
     assert [row[2] is None for row in found].count(True) == 199
     assert found[-1][1:] == pytest.approx((0.1, 0.1), rel=1e-12)
 
 
+def test_splits_are_adjusted_but_a_bad_tick_is_not(table):
+    closes = [60.0, 60.0, 30.0, 30.0, 30.0, 15.0, 30.0, 30.0, 30.0, 300.0, 300.0]
+    found = market.split_adjusted_prices(table("daily_prices", _history(closes)))
+    assert [row[1:] for row in rows(found, "date", "split_ratio", "adjusted_close")] == [
+        *[(None, 300.0)] * 2,
+        (2.0, 300.0),
+        *[(None, 300.0)] * 2,
+        (None, 150.0),
+        *[(None, 300.0)] * 3,
+        (0.1, 300.0),
+        (None, 300.0),
+    ]
+
+
 def test_a_quarter_counts_from_45_to_400_days_after_its_end(table):
     end = date(2012, 3, 31)
     figures = {"shareholder_net_income": 100.0, "eps": 2.0}
@@ -57,3 +68,10 @@ def test_a_quarter_counts_from_45_to_400_days_after_its_end(table):
     ]
     valued = market.daily_valuation(table("daily_prices", days), table("core_financials", core))
     assert [row[1] for row in rows(valued, "date", "market_value")] == [None, 150.0, 150.0, None]
+
+
+def _history(closes: list[float]) -> list[dict]:
+    return [
+        {"row_id": n, "company_id": 1, "date": date(2012, 1, 1) + timedelta(n), "close": close}
+        for n, close in enumerate(closes)
+    ]
