@@ -24,9 +24,11 @@ from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.catalog import STREAMS
 
+_MODULES = (pages, statements, prices, feed, warehouse, companies, fundamentals, quality, models)
+
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan
-    for module in (pages, statements, prices, feed, warehouse, companies, fundamentals, quality, models)
+    for module in _MODULES
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -49,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__)
         options.set_defaults(command=command)
         options.add_argument("--data", required=True, help="folder of the input tables")
-        options.add_argument("--warehouse", required=needs_warehouse, help="folder of the warehouse")
+        options.add_argument("--warehouse", required=needs_warehouse, help="warehouse folder")
         return options
 
     run = add_command("run", _run_plan, needs_warehouse=False)

@@ -71,7 +71,7 @@ def parse(page: str) -> Element:
 
 
 def _read_tag(source: str) -> tuple[bool, str, dict[str, str]]:
-    """Whether it is an end tag, its name, and its attributes. The first of a repeated one counts."""
+    """Whether it is an end tag, its name and its attributes. A repeated attribute is ignored."""
     slash, tag, rest = _TAG.match(source).groups()
     attributes = {}
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(rest):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def query_parameter(url: Column, name: str) -> Column:
-    """The first non-empty value of a query parameter, decoded. Malformed escapes stay as written."""
+    """The first non-empty value of a query parameter, decoded. Malformed escapes stay."""
     pattern = rf"\A[^#?]*\?(?:[^#]*?&)??{re.escape(name)}=([^&#]+)"
     value = F.regexp_extract(url, pattern, 1)
     return F.when(value != "", F.url_decode(F.regexp_replace(value, r"%(?!\p{XDigit}{2})", "%25")))

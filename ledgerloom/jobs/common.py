@@ -53,7 +53,9 @@ def stored(table: Table, inputs: Inputs, snapshot: Snapshot) -> DataFrame:
 
 def known_companies(inputs: Inputs, snapshot: Snapshot) -> DataFrame:
     """The warehouse's companies or, before it has any, the input table's."""
-    return snapshot.read(tables.COMPANIES) if snapshot.has(tables.COMPANIES) else inputs["companies"]
+    if snapshot.has(tables.COMPANIES):
+        return snapshot.read(tables.COMPANIES)
+    return inputs["companies"]
 
 
 def stored_directory(inputs: Inputs, snapshot: Snapshot) -> Directory:

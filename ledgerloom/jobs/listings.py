@@ -24,7 +24,9 @@ def load_listings(inputs: Inputs, transaction: Transaction) -> None:
         transaction,
         as_rejects(links.where(no_catid), "extract_sector_links", "null_key", detail=F.col("href")),
         as_rejects(names.where(no_catid), "extract_sector_names", "null_key", detail=F.col("name")),
-        as_rejects(companies.where(no_symbol), "extract_companies", "null_key", detail=F.col("name")),
+        as_rejects(
+            companies.where(no_symbol), "extract_companies", "null_key", detail=F.col("name")
+        ),
     )
     updates = as_directory_updates(
         names.where(~no_catid), links.where(~no_catid), companies.where(~no_symbol)

@@ -1,7 +1,5 @@
 """Moves between the relational layout and the warehouse."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,12 +70,8 @@ def _keyless(rows: DataFrame, source: str, id_column: str, key: str) -> DataFram
 
 def _require_known_sectors(sectors: DataFrame, edges: DataFrame, companies: DataFrame) -> None:
     """An unknown catid would silently become a null id, which for a parent means top level."""
-    used = reduce(
-        DataFrame.union,
-        (
-            rows.select(F.explode(F.array(*columns)).alias("catid"))
-            for rows, columns in ((edges, EDGE_KEY), (companies, ("sector_catid", "industry_catid")))
-        ),
-    )
+    in_edges = edges.select(F.explode(F.array(*EDGE_KEY)))
+    in_companies = companies.select(F.explode(F.array("sector_catid", "industry_catid")))
+    used = in_edges.union(in_companies).toDF("catid").distinct()
     if example := used.dropna().join(sectors, "catid", "left_anti").first():
         raise ValueError(f"The directory points to sectors that it lacks, such as {example.catid}.")

@@ -43,7 +43,7 @@ def company_holdings(snapshot: Snapshot) -> DataFrame:
 
 
 def feed_totals(snapshot: Snapshot) -> DataFrame:
-    """Per table that the feed keeps current and per sector or company: rows, name and a checksum."""
+    """Per target of the feed and per sector or company: its rows, its name and a checksum."""
     listings = []
     for target, (table, owner, measure) in _FEED_TOTALS.items():
         name = F.col("name") if "name" in table.schema.names else F.lit(None)

@@ -20,7 +20,8 @@ def load_statement_pages(inputs: Inputs, transaction: Transaction) -> None:
     landed = inputs.spread("landed_pages")
     for table in (tables.PAGE_DOCUMENTS, tables.PAGE_EPS):
         if transaction.has(table):
-            landed = landed.join(transaction.read(table).select("seq").distinct(), "seq", "left_anti")
+            loaded = transaction.read(table).select("seq").distinct()
+            landed = landed.join(loaded, "seq", "left_anti")
     filings = materialize(pages.scrape_filings(landed))
     transaction.append(tables.PAGE_DOCUMENTS, pages.extract_raw_statements(filings))
     transaction.append(tables.PAGE_EPS, pages.extract_eps(filings))

@@ -37,8 +37,9 @@ def predict_company_sector(companies: DataFrame, core: DataFrame) -> DataFrame:
     )
 
     def evidence(value: Column, usual: Column) -> Column:
-        log_density = -(F.pow(value - usual["mean"], 2) / usual["variance"] + F.log(usual["variance"]))
-        return F.coalesce(log_density / 2, F.lit(0.0))
+        mean, variance = usual["mean"], usual["variance"]
+        log_density = -(F.pow(value - mean, 2) / variance + F.log(variance)) / 2
+        return F.coalesce(log_density, F.lit(0.0))
 
     def score(sector: Column) -> Column:
         terms = F.zip_with("profile", sector["ratios"], evidence)
@@ -47,7 +48,8 @@ def predict_company_sector(companies: DataFrame, core: DataFrame) -> DataFrame:
 
     model = _fit(examples.where(F.col("split") == "train"))
     best = F.array_max(F.transform("model", score))["sector_id"].alias("predicted_sector_id")
-    return examples.withColumn("model", model.scalar()).select("company_id", "sector_id", "split", best)
+    with_model = examples.withColumn("model", model.scalar())
+    return with_model.select("company_id", "sector_id", "split", best)
 
 
 def _ratios() -> list[Column]:

@@ -28,7 +28,8 @@ def learn_statement_type(raw: DataFrame) -> DataFrame:
     hashed = HashingTF(inputCol="labels", outputCol="features", numFeatures=_HASH_BUCKETS)
     features = hashed.transform(documents)
     class_index = F.array_position(F.lit(types), F.col("doc_type")) - 1
-    model = NaiveBayes(smoothing=0.01).fit(features.where(is_training).withColumn("label", class_index))
+    training = features.where(is_training).withColumn("label", class_index)
+    model = NaiveBayes(smoothing=0.01).fit(training)
     predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
     return model.transform(features).select(
         "seq", "doc_type", "split", predicted.alias("predicted_type")

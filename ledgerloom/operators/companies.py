@@ -27,7 +27,8 @@ def company_sectors(companies: DataFrame, sectors: DataFrame) -> DataFrame:
 
 def company_rows(companies: DataFrame, rows: DataFrame) -> DataFrame:
     """Each company with each of its statements or prices, or once with nulls if it has none."""
-    return _keep_owners(companies.select("company_id", "stock_symbol", "name"), rows, ["company_id"])
+    owners = companies.select("company_id", "stock_symbol", "name")
+    return _keep_owners(owners, rows, ["company_id"])
 
 
 def financial_history(companies: DataFrame, core: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def company_coverage(
     wide: DataFrame,
     prices: DataFrame,
 ) -> DataFrame:
-    """Per company, how much each table holds and how fresh it is. Tables are counted, then joined."""
+    """Per company, how much each table holds and how fresh it is. Only counts are joined."""
 
     def n_periods(duration: int) -> Column:
         return F.count(F.when(F.col("duration") == duration, F.col("period_ending")))

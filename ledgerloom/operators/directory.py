@@ -1,5 +1,6 @@
 """The sector graph and the company list under natural keys, and how updates are merged in."""
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -43,8 +44,9 @@ def as_directory_updates(
         carried(F.lit(None).cast("string"), False).alias("industry_catid"),
     )
     linked = links.select(F.explode(F.array("parent_catid", "catid")))
+    listed_under = listings.select("sector_catid")
     return Directory(
-        sectors=_with_mentions(named, "catid", linked, listings.select("sector_catid"), other_catids),
+        sectors=_with_mentions(named, "catid", linked, listed_under, other_catids),
         edges=links.select("parent_catid", F.col("catid").alias("child_catid")),
         companies=_with_mentions(listed, "stock_symbol", other_symbols),
     )
@@ -57,9 +59,7 @@ def upsert_sectors(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def union_sector_edges(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Each stored or added edge once, with ``is_new``. Edges are never removed."""
-    old = stored.select(*EDGE_KEY, F.lit(False).alias("is_new"))
-    new = updates.select(*EDGE_KEY, F.lit(True).alias("is_new"))
-    return old.unionByName(new).groupBy(*EDGE_KEY).agg(F.bool_and("is_new").alias("is_new"))
+    return _mark_new(stored, updates, EDGE_KEY)
 
 
 def upsert_companies(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -88,6 +88,18 @@ def list_entities(directory: Directory) -> DataFrame:
     return reduce(DataFrame.union, (layout.toDF(*names) for layout in layouts))
 
 
+def list_keys(entity: str, stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Each stored or mentioned key of an ``entity`` once, with ``is_new``."""
+    keys = _mark_new(stored, updates, [key]).dropna()
+    return keys.select(F.lit(entity).alias("entity"), F.col(key).alias("entity_key"), "is_new")
+
+
+def _mark_new(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    old = stored.select(*key, F.lit(False).alias("is_new"))
+    new = updates.select(*key, F.lit(True).alias("is_new"))
+    return old.unionByName(new).groupBy(*key).agg(F.bool_and("is_new").alias("is_new"))
+
+
 def _with_mentions(updates: DataFrame, key: str, *mentions: DataFrame | None) -> DataFrame:
     columns = [rows.toDF(key) for rows in mentions if rows is not None]
     if not columns:

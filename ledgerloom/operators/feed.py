@@ -28,7 +28,7 @@ MERGE_CORE = LatestFields(CORE_KEY, CORE_VALUES)
 
 
 def route_items(feed: DataFrame) -> DataFrame:
-    """Add each record's ``route`` (its kind, ``unknown_kind`` or ``null_key``) and ``entity_key``."""
+    """Add ``route`` (its kind, ``unknown_kind`` or ``null_key``) and ``entity_key``."""
     entity_key = F.coalesce(*map(_entity_key, KEY_FIELDS))
     route = (
         F.when(F.col("entity_key").isNotNull(), F.col("kind"))
@@ -68,7 +68,8 @@ def directory_updates(feed: DataFrame) -> Directory:
 
 def core_updates(feed: DataFrame) -> DataFrame:
     """Partial compact statements as updates for ``MERGE_CORE``. Unknown field names are ignored."""
-    return with_carried_amounts(records(feed, "core"), "fields", dict(zip(CORE_VALUES, CORE_VALUES)))
+    columns = {name: name for name in CORE_VALUES}
+    return with_carried_amounts(records(feed, "core"), "fields", columns)
 
 
 def _is_storable(kind: str) -> Column:

@@ -41,7 +41,7 @@ def latest_years(core: DataFrame) -> DataFrame:
 
 
 def add_ranker_stats(statements: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
-    """Add the share count and the six ranker statistics to compact or, with ``names``, wide rows."""
+    """Add the share count and the ranker statistics to compact or, with ``names``, wide rows."""
     return statements.withColumns(ranker_stats(names))
 
 
@@ -51,7 +51,9 @@ def fill_gaps(core: DataFrame, fallback: DataFrame) -> DataFrame:
     A value that ``core`` has is never changed. ``n_filled`` counts the values that were added.
     """
     spare = periods(fallback, *DURATIONS).select(*PERIOD_KEY, F.struct(*CORE_VALUES).alias("spare"))
-    n_filled = " + ".join(f"int({name} IS NULL AND spare.{name} IS NOT NULL)" for name in CORE_VALUES)
+    n_filled = " + ".join(
+        f"int({name} IS NULL AND spare.{name} IS NOT NULL)" for name in CORE_VALUES
+    )
     values = [f"coalesce({name}, spare.{name}) AS {name}" for name in CORE_VALUES]
     both = periods(core, *DURATIONS).join(spare, PERIOD_KEY, "full")
     return both.selectExpr(*PERIOD_KEY, f"{n_filled} AS n_filled", *values)
@@ -154,9 +156,8 @@ def with_trailing_sums(quarters: DataFrame) -> DataFrame:
     unbroken = reduce(and_, (step.between(*QUARTER_DAYS) for step in steps))
     sums = {f"ttm_{name}": reduce(add, last_four(name)) for name in TRAILING_MEASURES}
     sums["ttm_eps"] = F.round(sums["ttm_eps"], 4)
-    return quarters.withColumns(
-        {"has_full_year": unbroken, **{name: F.when(unbroken, total) for name, total in sums.items()}}
-    )
+    whole_years = {name: F.when(unbroken, total) for name, total in sums.items()}
+    return quarters.withColumns({"has_full_year": unbroken, **whole_years})
 
 
 def trailing_twelve_months(core: DataFrame) -> DataFrame:

@@ -167,10 +167,12 @@ def market_beta(prices: DataFrame, min_returns: int = 30) -> DataFrame:
 
 
 def daily_valuation(prices: DataFrame, core: DataFrame) -> DataFrame:
-    """Market value and trailing price-earnings ratio per day, from figures that were public then."""
+    """Market value and trailing price-earnings ratio per day, from the figures public by then."""
     end = F.col("period_ending")
     next_end = F.lead(end).over(Window.partitionBy("company_id").orderBy(end))
-    last_day = F.least(F.date_add(end, STALE_AFTER_DAYS), F.date_add(next_end, PUBLIC_AFTER_DAYS - 1))
+    last_day = F.least(
+        F.date_add(end, STALE_AFTER_DAYS), F.date_add(next_end, PUBLIC_AFTER_DAYS - 1)
+    )
     quarters = add_ranker_stats(with_trailing_sums(periods(core, QUARTERLY))).select(
         "company_id", end, "shares_outstanding", "ttm_eps", last_day.alias("last_day")
     )

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.projection import spread_map
 from ledgerloom.schemas import DOUBLE, record
 

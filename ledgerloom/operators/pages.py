@@ -39,7 +39,7 @@ DEFAULT_LAYOUT = SiteLayout()
 
 
 def fingerprint_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by its size and SHA-256 digest, by which copies of an archive are compared."""
+    """Replace ``html`` by its size and SHA-256 digest, for comparing copies of an archive."""
     size = F.octet_length("html").cast("bigint")
     return pages.withColumns({"html_bytes": size, "html_sha256": F.sha2("html", 256)}).drop("html")
 
@@ -110,7 +110,7 @@ def scrape_filings(
     """Per statement or EPS page: its request metadata, its unit and its labelled table ``rows``.
 
     A row's tokens are its text nodes, so a blank cell vanishes and a ``<br>`` splits a cell. The
-    first token, without full stops, is the label. Rows without a value are headings and are dropped.
+    first token, without full stops, is the label. Headings, which have no value, are dropped.
     """
     found = markup.scrape(
         F.col("html"),

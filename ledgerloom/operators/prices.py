@@ -1,7 +1,5 @@
 """Lines of downloaded price files, typed and judged."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +33,9 @@ def clean_prices(lines: DataFrame) -> DataFrame:
     """
     bare, fields = F.col("_bare"), F.col("_fields")
     text = {name: F.get(fields, place) for place, name in enumerate(PRICE_FILE.names)}
-    split = with_computed(
-        lines.withColumn("_bare", without_byte_order_marks(F.col("line"))), _fields=F.split(bare, ",")
-    )
+    unmarked = lines.withColumn("_bare", without_byte_order_marks(F.col("line")))
     typed = with_computed(
-        split,
+        with_computed(unmarked, _fields=F.split(bare, ",")),
         date=trading_day(text["date"]),
         **{name: text[name].try_cast(kind) for name, kind in PRICE_TYPES.items()},
     )

@@ -84,7 +84,7 @@ def reconcile_quarters_to_years(core: DataFrame, tolerance: float = 0.001) -> Da
 
 
 def compare_core_to_wide(core: DataFrame, wide: DataFrame, tolerance: float = 1.0) -> DataFrame:
-    """The figures that the compact and the wide table both hold, over ``tolerance`` dollars apart."""
+    """The figures that the compact and the wide table give over ``tolerance`` dollars apart."""
     compact = periods(as_compact(wide), *DURATIONS)
     shared = [name for name in CORE_VALUES if name in compact.columns]
     both = periods(core, *DURATIONS).alias("core").join(compact.alias("wide"), PERIOD_KEY)

@@ -27,7 +27,7 @@ def sector_relatives(sectors: DataFrame, edges: DataFrame) -> DataFrame:
 def reachable_sectors(
     sectors: DataFrame, edges: DataFrame, roots: DataFrame | None = None
 ) -> DataFrame:
-    """The sectors below ``roots`` (by default the top level), with the fewest edges as ``depth``."""
+    """The sectors below ``roots`` (by default the top level), each with its least ``depth``."""
     if roots is None:
         roots = edges.where(F.col("parent_id").isNull()).select("child_id")
     depths = shortest_hops(edges.select("parent_id", "child_id"), roots).toDF("sector_id", "depth")

@@ -2,18 +2,21 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2**14 registers give a relative standard error of about 0.8 percent.
 _HLL_PRECISION = 14
 
+# The scan tasks' sketches are first merged in this many groups, so no one task receives them all.
+_MERGE_GROUPS = 256
+
 
 def traded_companies(prices: DataFrame) -> DataFrame:
     """The estimated number of distinct companies that traded, per month, per year and overall."""
     months = (
         prices.where(F.col("volume") > 0)
-        .groupBy(F.trunc("date", "month").alias("month"))
+        .groupBy(F.trunc("date", "month").alias("month"), _merge_group())
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("company_id", _HLL_PRECISION).alias("companies"),
@@ -36,14 +39,23 @@ def heavy_symbols(lines: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch that tracks ``20 / share`` symbols is off by less than a quarter of
     ``share``, so a cut at three quarters of it separates the two cases.
     """
-    top = F.call_function(
-        "approx_top_k",
-        F.col("stock_symbol"),
-        F.lit(math.ceil(2 / share)),
-        F.lit(math.ceil(20 / share)),
+    tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
+    partial = (
+        lines.where(F.col("stock_symbol").isNotNull())
+        .groupBy(_merge_group())
+        .agg(
+            F.expr(f"approx_top_k_accumulate(stock_symbol, {tracked})").alias("sketch"),
+            F.count("*").alias("n_lines"),
+        )
     )
-    summary = lines.where(F.col("stock_symbol").isNotNull()).agg(
-        top.alias("top"), F.count("*").alias("total_lines")
+    merged = partial.agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        F.sum("n_lines").alias("total_lines"),
     )
-    symbols = summary.select(F.inline("top").alias("stock_symbol", "est_lines"), "total_lines")
+    top = F.expr(f"approx_top_k_estimate(sketch, {reported})")
+    symbols = merged.select(F.inline(top).alias("stock_symbol", "est_lines"), "total_lines")
     return symbols.where(F.col("est_lines") >= 0.75 * share * F.col("total_lines"))
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

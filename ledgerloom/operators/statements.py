@@ -1,7 +1,7 @@
 """Raw statement documents cleaned, judged and turned into one statement per period.
 
-A raw document maps each printed row label to its values, one per period. All steps work inside
-that one row, so the values are never shuffled.
+A raw document maps each printed row label to its values, one per period. Typing, validating and
+transposing all work inside that one row, without a shuffle.
 """
 
 from collections.abc import Mapping
@@ -65,9 +65,14 @@ def with_roles(raw: DataFrame) -> DataFrame:
     order, and the rest are EPS figures. Only those six are looked up, and they join back on the
     unique ``seq``, so a symbol with very many documents is no hot key.
     """
-    leading = first_rows(_untyped(raw), ["stock_symbol"], ["seq"], len(SLOTS), "_slot")
+    leading = first_rows(_untyped_keys(raw), ["stock_symbol"], ["seq"], len(SLOTS), "_slot")
     is_complete = F.count("*").over(Window.partitionBy("stock_symbol")) == len(SLOTS)
-    slotted = raw.join(leading.select("seq", "_slot", is_complete.alias("_complete")), "seq", "left")
+    slots = leading.select("seq", "_slot", is_complete.alias("_complete"))
+    slotted = (
+        raw.where(_is_untyped())
+        .join(slots, "seq", "left")
+        .unionByName(raw.where(~_is_untyped()), allowMissingColumns=True)
+    )
     role = (
         F.when(F.col("stock_symbol").isNull(), "no_symbol")
         .when(F.col("doc_type").isNotNull() | F.col("_complete"), "statement")
@@ -85,7 +90,7 @@ def with_roles(raw: DataFrame) -> DataFrame:
 
 def classify_by_position(raw: DataFrame) -> DataFrame:
     """Each document's role and type, with its ``position`` among its symbol's untyped documents."""
-    positions = with_row_number(_untyped(raw), ["stock_symbol"], ["seq"], "position")
+    positions = with_row_number(_untyped_keys(raw), ["stock_symbol"], ["seq"], "position")
     is_statement = F.col("role") == "statement"
     return (
         with_roles(raw)
@@ -103,24 +108,35 @@ def classify_by_position(raw: DataFrame) -> DataFrame:
 
 def clean_cells(raw: DataFrame) -> DataFrame:
     """One row per printed value, typed by its label, with an ``error`` where it cannot be read."""
-    label, token, kind = F.col("label"), F.col("token"), F.col("value_kind")
-    lines = raw.select("seq", "mult", F.explode("data").alias("label", "tokens"))
+    label, kind = F.col("label"), F.col("value_kind")
     value_kind = (
         F.when(label.isin(*DATE_LABELS), "date")
         .when(label == QUARTER_LABEL, "text")
         .otherwise("money")
     )
-    lines = lines.withColumns({"value_kind": value_kind, "token": _figures(label, F.col("tokens"))})
-    lists = with_computed(lines, _dollars=dollars(F.when(kind == "money", token).otherwise(F.array())))
-    cells = lists.select(
-        "seq", "mult", label, kind, F.posexplode(F.arrays_zip(token, "_dollars")).alias("idx", "cell")
+    lines = raw.select("seq", "mult", F.explode("data").alias("label", "tokens")).withColumns(
+        {"value_kind": value_kind, "tokens": _figures(label, F.col("tokens"))}
+    )
+    money = F.when(kind == "money", F.col("tokens")).otherwise(F.array())
+    token, printed = F.col("cell.tokens"), F.col("cell.printed")
+    cells = (
+        with_computed(lines, printed=dollars(money))
+        .select("*", F.posexplode(F.arrays_zip("tokens", "printed")).alias("idx", "cell"))
+        .withColumn("date_value", F.when(kind == "date", us_date(token)))
     )
-    typed = cells.select("*", "cell.*").withColumn("date_value", F.when(kind == "date", us_date(token)))
     error = F.when((kind == "date") & F.col("date_value").isNull(), "bad_date").when(
-        (kind == "money") & F.col("_dollars").isNull(), "bad_amount"
+        (kind == "money") & printed.isNull(), "bad_amount"
+    )
+    return cells.select(
+        "seq",
+        label,
+        "idx",
+        token.alias("token"),
+        kind,
+        (printed * F.col("mult")).alias("amount"),
+        "date_value",
+        error.alias("error"),
     )
-    amount = (F.col("_dollars") * F.col("mult")).alias("amount")
-    return typed.select("seq", label, "idx", token, kind, amount, "date_value", error.alias("error"))
 
 
 def validate_statements(raw: DataFrame, dictionary: LabelDictionary) -> DataFrame:
@@ -215,9 +231,12 @@ def statement_rejects(validated: DataFrame, stage: str) -> DataFrame:
     return as_rejects(rejected, stage, F.col("status"), detail=detail)
 
 
-def _untyped(raw: DataFrame) -> DataFrame:
-    untyped = F.col("stock_symbol").isNotNull() & F.col("doc_type").isNull()
-    return raw.where(untyped).select("seq", "stock_symbol")
+def _is_untyped() -> Column:
+    return F.col("stock_symbol").isNotNull() & F.col("doc_type").isNull()
+
+
+def _untyped_keys(raw: DataFrame) -> DataFrame:
+    return raw.where(_is_untyped()).select("seq", "stock_symbol")
 
 
 def _figures(label: Column, tokens: Column) -> Column:

@@ -1,9 +1,6 @@
 """Plans that apply the mixed record feed to the stored tables, or show what it would change."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.jobs import feed as jobs
@@ -25,23 +22,16 @@ def ensure_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sector and company key, marked as new if only the feed knows it."""
     inputs = Inputs(spark, data_dir)
     updates = feed.directory_updates(inputs["feed_records"])
-    sources = [
-        ("sector", "catid", inputs["sectors"], False),
-        ("sector", "catid", updates.sectors, True),
-        ("company", "stock_symbol", inputs["companies"], False),
-        ("company", "stock_symbol", updates.companies, True),
-    ]
-    keys = (rows.select(F.lit(entity), key, F.lit(is_new)) for entity, key, rows, is_new in sources)
-    return (
-        reduce(DataFrame.union, keys)
-        .toDF("entity", "entity_key", "is_new")
-        .dropna()
-        .groupBy("entity", "entity_key")
-        .agg(F.bool_and("is_new").alias("is_new"))
+    sectors = directory.list_keys("sector", inputs["sectors"], updates.sectors, "catid")
+    companies = directory.list_keys(
+        "company", inputs["companies"], updates.companies, "stock_symbol"
     )
+    return sectors.union(companies)
 
 
-def upsert_sectors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_sectors(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Apply the feed to the sector table, and return it."""
     return run_job(jobs.apply_to_sectors, spark, data_dir, warehouse_dir).read(tables.SECTORS)
 
@@ -72,7 +62,9 @@ def upsert_core_financials(
     return warehouse.read(tables.CORE_FINANCIALS)
 
 
-def upsert_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_prices(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Apply the feed's price records to the price history, and return it."""
     return run_job(jobs.apply_to_prices, spark, data_dir, warehouse_dir).read(tables.DAILY_PRICES)
 

@@ -84,7 +84,8 @@ UPSERT_COMPANIES = f"""
 SELECT entity_key AS stock_symbol, IF(n.seq IS NULL, s.name, n.name) AS name,
        IF(n.seq IS NULL, s.sector_catid, n.sector_catid) AS sector_catid, industry_catid
 FROM ({ENSURE_KEYS}) LEFT JOIN {STORED_COMPANIES} s ON s.stock_symbol = entity_key
-LEFT JOIN {newest(routed("company"), "stock_symbol", _LATEST_FIRST)} n ON n.stock_symbol = entity_key
+LEFT JOIN {newest(routed("company"), "stock_symbol", _LATEST_FIRST)} n
+    ON n.stock_symbol = entity_key
 WHERE entity = 'company'
 """
 

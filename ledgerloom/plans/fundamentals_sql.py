@@ -24,7 +24,8 @@ FROM scores
 SCREEN_COMPANIES = f"""
 WITH judged AS (
     SELECT company_id, period_ending,
-           (gross_margin >= 0.5 AND net_margin >= 0.1 AND cash_king_margin >= 0.1) IS TRUE AS passes,
+           (gross_margin >= 0.5 AND net_margin >= 0.1 AND cash_king_margin >= 0.1) IS TRUE
+               AS passes,
            row_number() OVER (PARTITION BY company_id ORDER BY period_ending DESC) AS age
     FROM {YEARS}
 )

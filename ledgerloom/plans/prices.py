@@ -23,7 +23,7 @@ def clean_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def load_price_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the downloads, and return the price table with the companies that they created marked."""
+    """Load the downloads, and return the price table with newly created companies marked."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as transaction:
         known = known_companies(inputs, transaction)

@@ -13,7 +13,8 @@ _RETURNS = f"""(
 
 CLEAN_PRICES = rf"""
 WITH split AS (
-    SELECT DISTINCT seq, line_no, stock_symbol, string_split(replace(line, chr(65279), ''), ',') AS f
+    SELECT DISTINCT seq, line_no, stock_symbol,
+           string_split(replace(line, chr(65279), ''), ',') AS f
     FROM price_lines
 ), typed AS (
     SELECT *,
@@ -70,7 +71,8 @@ FROM {_DAYS} GROUP BY company_id, month_start
 """
 
 PRICE_INDICATORS = f"""
-SELECT company_id, date, close, (close - lag(close) OVER days) / lag(close) OVER days AS daily_return,
+SELECT company_id, date, close,
+       (close - lag(close) OVER days) / lag(close) OVER days AS daily_return,
        IF(row_number() OVER days >= 20, avg(close) OVER (days ROWS 19 PRECEDING), NULL) AS mean_20,
        IF(row_number() OVER days >= 200, avg(close) OVER (days ROWS 199 PRECEDING), NULL)
            AS mean_200,

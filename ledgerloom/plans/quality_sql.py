@@ -30,7 +30,8 @@ FROM (
 RECONCILE_QUARTERS_TO_YEARS = f"""
 WITH flows AS (
     SELECT company_id, period_ending, duration, measure, value
-    FROM {PERIODS} UNPIVOT INCLUDE NULLS (value FOR measure IN (sales, net_income, operating_cash_flow))
+    FROM {PERIODS}
+    UNPIVOT INCLUDE NULLS (value FOR measure IN (sales, net_income, operating_cash_flow))
 )
 SELECT y.company_id, y.period_ending, y.measure, y.value AS annual_value,
        count(q.value) AS n_quarters, sum(q.value) AS quarter_sum,
@@ -106,14 +107,16 @@ FROM dates QUALIFY gap_days > usual
 COMPANY_COVERAGE = """
 SELECT company_id, stock_symbol,
        (SELECT count(*) FROM landed_pages WHERE stock_symbol = c.stock_symbol) AS n_pages,
-       (SELECT max(fetched_at) FROM landed_pages WHERE stock_symbol = c.stock_symbol) AS last_fetched,
+       (SELECT max(fetched_at) FROM landed_pages WHERE stock_symbol = c.stock_symbol)
+           AS last_fetched,
        (SELECT count(*) FROM raw_statements WHERE stock_symbol = c.stock_symbol) AS n_documents,
        (SELECT count(DISTINCT period_ending) FROM core_financials
         WHERE company_id = c.company_id AND duration = 1) AS n_quarters,
        (SELECT count(DISTINCT period_ending) FROM core_financials
         WHERE company_id = c.company_id AND duration = 2) AS n_years,
        (SELECT count(*) FROM full_financials WHERE company_id = c.company_id) AS n_wide_rows,
-       (SELECT count(DISTINCT date) FROM daily_prices WHERE company_id = c.company_id) AS n_price_days,
+       (SELECT count(DISTINCT date) FROM daily_prices WHERE company_id = c.company_id)
+           AS n_price_days,
        (SELECT max(date) FROM daily_prices WHERE company_id = c.company_id) AS last_price_date
 FROM companies c
 """

@@ -18,7 +18,7 @@ from ledgerloom.sources.warehouse import Warehouse
 def filter_statements(
     spark: SparkSession, data_dir: str, symbol: str = "ALDX:ZORBIQ", pattern: str = "X:[A-M]"
 ) -> DataFrame:
-    """The raw documents of one symbol, those whose symbol matches a pattern, and those with data."""
+    """Raw documents selected three ways: by symbol, by symbol pattern and by having data."""
     selections = {
         "symbol": F.col("stock_symbol") == symbol,
         "pattern": F.col("stock_symbol").rlike(pattern),
@@ -87,17 +87,17 @@ def process_statements(
 def rebuild_statement_sets(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Fill the statement store, append to it, then rebuild it, and count its sets after each phase.
+    """Append to the statement store, then rebuild it, and count its sets before and after each.
 
-    The store first holds the delivered ``period_statements``. The counts show what a rebuild from
+    A new store starts with the delivered ``period_statements``. The counts show what a rebuild from
     the raw documents drops: statements whose documents are no longer held.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    counts = []
     with warehouse.transaction() as transaction:
-        transaction.replace(tables.STATEMENTS, inputs["period_statements"])
+        if not transaction.has(tables.STATEMENTS):
+            transaction.replace(tables.STATEMENTS, inputs["period_statements"])
         processed = jobs.statement_sets(inputs, transaction)
-    counts.append(_count_sets(warehouse, "before"))
+    counts = [_count_sets(warehouse, "before")]
     for phase, rebuild in (("appended", False), ("rebuilt", True)):
         with warehouse.transaction() as transaction:
             jobs.write_statement_sets(transaction, processed, rebuild)
@@ -161,7 +161,7 @@ def to_core_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_core_financials(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Fill the compact table's gaps from wide rows and EPS figures, and store it with statistics."""
+    """Fill the compact table's gaps from wide rows and EPS, and store it with its statistics."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     rows = rekey.with_symbols(inputs["full_financials"], inputs["companies"])
     with_eps = wide.attach_eps(rows, inputs["raw_statements"])

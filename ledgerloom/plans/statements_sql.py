@@ -234,7 +234,9 @@ LEFT JOIN units u ON u.stock_symbol = c.stock_symbol
 WHERE coalesce(f.quarter_ending, f.period_ending) IS NOT NULL
 """
 
-_FROM_WIDE = f"(FROM ({TO_CORE_FINANCIALS}) JOIN (SELECT row_id, eps FROM ({ATTACH_EPS})) USING (row_id))"
+_FROM_WIDE = f"""(
+    FROM ({TO_CORE_FINANCIALS}) JOIN (SELECT row_id, eps FROM ({ATTACH_EPS})) USING (row_id)
+)"""
 
 COMPLETE_CORE_FINANCIALS = f"""
 SELECT *, {RATIOS} FROM (

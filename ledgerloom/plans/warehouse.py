@@ -26,7 +26,7 @@ def import_directory_tables(
 def import_history_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the financial and price tables under stock symbols, and list the rows that were kept."""
+    """Store the financial and price tables under stock symbols, and list the rows kept."""
     warehouse = run_job(relational.import_histories, spark, data_dir, warehouse_dir)
     key_dates = {
         tables.CORE_FINANCIALS: F.col("period_ending"),

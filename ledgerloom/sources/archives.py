@@ -45,6 +45,8 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     return whole.select("stock_symbol", "seq", F.inline(F.array(fields)))
 
 
-def _read_archive(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
+def _read_archive(
+    spark: SparkSession, path: str, file_format: str, schema: StructType
+) -> DataFrame:
     """A damaged line fails the read; by default Spark would turn it into a row of nulls."""
     return spark.read.format(file_format).schema(schema).option("mode", "FAILFAST").load(path)

@@ -14,22 +14,23 @@ _LEGACY_COLUMNS = {"capital_surpolus": "capital_surplus"}
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with its connection properties. The JDBC jar must be on the class path."""
+    """A JDBC address with its connection properties. The JDBC jar must be on the class path.
+
+    ``tables`` maps the input tables that the database holds to its own names for them. Set
+    ``id_column`` if it calls all their primary keys the same, such as ``id``.
+    """
 
     url: str
+    tables: Mapping[str, str]
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    id_column: str | None = None
     connections: int = 16
     batch_size: int = 10_000
 
-    def read_table(
-        self, spark: SparkSession, name: str, table: str | None = None, id_column: str | None = None
-    ) -> DataFrame:
-        """Read input table ``name`` under its declared schema, one range of ids per connection.
-
-        ``table`` and ``id_column`` give the database's own names, where they differ.
-        """
+    def read_table(self, spark: SparkSession, name: str) -> DataFrame:
+        """Read input table ``name`` under its declared schema, one range of ids per connection."""
         schema = INPUT_SCHEMAS[name]
-        table, id_column = table or name, id_column or schema.names[0]
+        table, id_column = self.tables[name], self.id_column or schema.names[0]
         properties = dict(self.properties)
         bounds = f"(SELECT min({id_column}) AS low, max({id_column}) AS high FROM {table}) bounds"
         low, high = spark.read.jdbc(self.url, bounds, properties=properties).first()

@@ -47,8 +47,9 @@ class Folder:
         """Give a finished file or folder its final name, which must not be taken."""
         target = self._locate(name)
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._locate(draft), target):
-            raise FileExistsError(self.path(name))
+        if self.exists(name) or not self._files.rename(self._locate(draft), target):
+            problem = FileExistsError if self.exists(name) else OSError
+            raise problem(f"Could not publish {self.path(name)}.")
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

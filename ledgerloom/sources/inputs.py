@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.labels import LabelDictionary
 from ledgerloom.schemas import INPUT_SCHEMAS
+from ledgerloom.sources.database import Database
 from ledgerloom.sources.filesystem import Folder
 
 # Spark cuts files no finer than this, whereas parsing repays a task for far fewer bytes.
@@ -14,18 +15,24 @@ _PARSING_TASK_BYTES = 96 << 10
 
 
 class Inputs:
-    """A folder of input tables. ``inputs["companies"]`` scans one."""
+    """A folder of input tables. ``inputs["companies"]`` scans one.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    Tables that a given ``database`` holds are read from there instead.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, database: Database | None = None):
         self.spark = spark
+        self._database = database
         self._folder = Folder(spark, str(data_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self._database and name in self._database.tables:
+            return self._database.read_table(self.spark, name)
         path = self._folder.path(f"{name}.parquet")
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
     def spread(self, name: str) -> DataFrame:
-        """The table for costly per-row work, repartitioned only if it is too small for all cores."""
+        """A landed table for costly parsing, repartitioned only if too small to fill the cores."""
         cores = self.spark.sparkContext.defaultParallelism
         size = self._folder.size(f"{name}.parquet")
         tasks = min(cores, size // _PARSING_TASK_BYTES)

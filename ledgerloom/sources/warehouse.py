@@ -3,14 +3,16 @@
 Every write goes to a new folder under ``tables/``. A transaction ends by adding a numbered file to
 ``commits/``, which lists the folders that make up each table and how far each job has got. Readers
 follow the last commit, so a failed run leaves the previous tables readable. Nothing is overwritten
-or deleted. A warehouse takes one writer at a time; a second one fails when it commits.
+or deleted. Jobs may append and upsert side by side, given a file system with atomic renames. One
+that rewrites a table which another has changed meanwhile fails, and can be run again.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +31,10 @@ MAX_FOLDERS = 16
 _CONCURRENT_WRITES = 8
 
 
+class ConflictingCommit(RuntimeError):
+    """Another writer committed a change that this transaction would undo or repeat."""
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A warehouse table. With a merge ``rule`` it takes upserts and has one row per key.
@@ -101,12 +107,15 @@ class Transaction(Snapshot):
     """Writes that become visible together. They run side by side; a read waits for its table's."""
 
     def __init__(self, spark: SparkSession, root: Folder, state: dict, pool: ThreadPoolExecutor):
-        super().__init__(spark, root, state)
+        super().__init__(spark, root, copy.deepcopy(state))
+        self._start = state
         self._pool = pool
+        self._rewritten: set[str] = set()
         self._writes: dict[str, Future] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. A keyed table needs them one per key."""
+        self._rewritten.add(table.name)
         self._write(table, rows, after=[])
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -114,7 +123,7 @@ class Transaction(Snapshot):
         self._write(table, rows, after=self._folders.get(table.name, []))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Merge ``rows``, one per key, by the table's rule. Only they are written, as a rule.
+        """Merge ``rows``, one per key, by the table's rule. Normally nothing else is written.
 
         When folders pile up, those that no longer outweigh all newer ones are rewritten as one. A
         large table is thus rewritten only once its upserts have grown as large as it is.
@@ -125,6 +134,7 @@ class Transaction(Snapshot):
             kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -1)
             newer = self._scan(table, folders[kept:]).unionByName(rows, allowMissingColumns=True)
             folders, rows = folders[:kept], table.rule.merge(newer)
+            self._rewritten.add(table.name)
         self._write(table, rows, after=folders)
 
     def last_written(self, table: Table) -> DataFrame:
@@ -142,6 +152,22 @@ class Transaction(Snapshot):
         for write in self._writes.values():
             write.result()
 
+    def applied_to(self, latest: dict) -> dict:
+        """The ``latest`` committed state with this transaction's changes on top of it."""
+        folders, progress = dict(latest["folders"]), dict(latest["progress"])
+        for name, own in self._folders.items():
+            if name not in self._rewritten:
+                folders[name] = folders.get(name, []) + [f for f in own if f in self._writes]
+            elif folders.get(name) == self._start["folders"].get(name):
+                folders[name] = own
+            else:
+                raise ConflictingCommit(f"Table {name} was changed by another writer.")
+        for step, position in self.progress.items() - self._start["progress"].items():
+            if progress.get(step) != self._start["progress"].get(step):
+                raise ConflictingCommit(f"Step {step} was also run by another writer.")
+            progress[step] = position
+        return {"folders": folders, "progress": progress}
+
     def _write(self, table: Table, rows: DataFrame, after: list[str]) -> None:
         given = set(rows.columns)
         if missing := [name for name in table.schema.names if name not in given]:
@@ -174,12 +200,16 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the writes and the progress made in the block, unless any of it fails."""
-        number, state = self._load()
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            transaction = Transaction(self.spark, self.root, state, pool)
+            transaction = Transaction(self.spark, self.root, self._load()[1], pool)
             yield transaction
             transaction.wait()
-        self.root.create_text(_commit_file(number + 1), json.dumps(state, indent=1))
+        while True:
+            number, latest = self._load()
+            state = json.dumps(transaction.applied_to(latest), indent=1)
+            with suppress(FileExistsError):  # another writer took the number first
+                self.root.create_text(_commit_file(number + 1), state)
+                return
 
     def _load(self) -> tuple[int, dict]:
         number = self._last_commit

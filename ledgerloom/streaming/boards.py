@@ -33,13 +33,15 @@ def latest_eps(landed_pages: DataFrame) -> DataFrame:
     return (
         figures.dropna(subset="stock_symbol")
         .groupBy(*key)
-        .agg(F.max(F.struct(*pages.EPS_ORDER, "eps")).alias("last"), F.count("*").alias("n_records"))
+        .agg(
+            F.max(F.struct(*pages.EPS_ORDER, "eps")).alias("last"), F.count("*").alias("n_records")
+        )
         .select(*key, "last.eps", "last.seq", "n_records")
     )
 
 
 def statement_completeness(raw: DataFrame) -> DataFrame:
-    """Per symbol, how many of its six statements have come, and by which ``seq`` all of them had."""
+    """Per symbol, how many of its six statements have come, and by which ``seq`` all had."""
     duration, doc_type = F.col("duration"), F.col("doc_type")
     usable = raw.dropna(subset="stock_symbol").where(
         (F.size("data") > 0) & duration.isin(*DURATIONS) & doc_type.isin(*DOC_TYPES)

@@ -27,7 +27,7 @@ class StreamJob:
         every: str | None = None,
         max_files_per_batch: int | None = None,
     ) -> None:
-        """Go on from the saved progress. Stop once ``inbox`` is worked off, unless ``every`` is set."""
+        """Resume from the saved progress. Without ``every``, stop once ``inbox`` is worked off."""
         stream = runner.read_inbox(warehouse.spark, inbox, self.source, max_files_per_batch)
         runner.run(self.writer(stream, inputs, warehouse), every)
 

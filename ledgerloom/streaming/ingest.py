@@ -39,7 +39,7 @@ def ingest_price_lines(lines: DataFrame, _: Inputs, warehouse: Warehouse) -> Dat
     """Keep the table of downloaded prices current, and quarantine bad lines."""
 
     def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
-        upsert_records(transaction, tables.DOWNLOADED_PRICES, prices.accepted_prices(batch))
+        upsert_records(transaction, tables.STREAMED_PRICES, prices.accepted_prices(batch))
         quarantine(transaction, prices.price_rejects(batch))
 
     return into_warehouse(lines, warehouse, "price_lines", apply_batch)
@@ -48,13 +48,14 @@ def ingest_price_lines(lines: DataFrame, _: Inputs, warehouse: Warehouse) -> Dat
 def ingest_statements(
     statements: DataFrame, inputs: Inputs, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Merge statements into the wide table. Their type outranks their arrival across batches too."""
+    """Merge statements into the wide table. Type outranks arrival, across batches too."""
     dictionary = inputs.dictionary
 
     def apply_batch(resolved: DataFrame, _: int, transaction: Transaction) -> None:
         accepted, rejects = wide.split_resolved(resolved, "transfer_statements")
         quarantine(transaction, rejects)
-        upsert_records(transaction, tables.COMPANY_FINANCIALS, wide.as_updates(accepted, dictionary))
+        updates = wide.as_updates(accepted, dictionary)
+        upsert_records(transaction, tables.STREAMED_FINANCIALS, updates)
 
     resolved = wide.resolve_companies(statements, inputs["companies"])
     return into_warehouse(resolved, warehouse, "statements", apply_batch)

@@ -83,12 +83,7 @@ WIDENED_STATEMENTS = Table(
     "widened_statements",
     record(seq=BIGINT, idx=INT, stock_symbol=STRING, duration=INT, doc_type=INT, **WIDE_TYPES),
 )
-COMPANY_FINANCIALS = Table(
-    "company_financials",
-    record(company_id=BIGINT, **WIDE_TYPES),
-    wide.MERGE_BY_COMPANY,
-    lineage=record(stamps=_STATEMENT_STAMPS),
-)
+COMPANY_FINANCIALS = Table("company_financials", record(company_id=BIGINT, **WIDE_TYPES))
 COMPLETED_FINANCIALS = Table(
     "completed_financials",
     record(
@@ -135,8 +130,15 @@ FEED_RECORDS = {
     for kind in feed.KEY_FIELDS
 }
 
-DOWNLOADED_PRICES = Table(
-    "downloaded_prices",
+# Tables that one stream builds up from nothing.
+STREAMED_FINANCIALS = Table(
+    "streamed_financials",
+    COMPANY_FINANCIALS.schema,
+    wide.MERGE_BY_COMPANY,
+    lineage=record(stamps=_STATEMENT_STAMPS),
+)
+STREAMED_PRICES = Table(
+    "streamed_prices",
     record(stock_symbol=STRING, date=DATE, **PRICE_TYPES, seq=BIGINT, line_no=INT),
     LatestRow(PRICE_KEY, LINE_ORDER),
 )

@@ -14,7 +14,14 @@ QUARTER_ENDS = [date(2010, 12, 31) + timedelta(days=91 * n) for n in range(12)]
 TRADING_DAYS = [date(2012, 10, 1) + timedelta(days=n) for n in range(260) if not 100 < n < 112]
 MONEY = ["$1,200", "($50)", "7"] * 12 + ["($1.5)*", "-$3", "1e3", "$", "12d", "1 2", "1e999", None]
 DATES = ["6/30/2013", "03/31/2013", "12/1/2012"] * 6 + ["2/30/2013", "6/30/13", None]
-LINE_NAMES = ["Net income", "Inventory", "Total revenue", "Cost of Revenue", "net income", "Quarter"]
+LINE_NAMES = [
+    "Net income",
+    "Inventory",
+    "Total revenue",
+    "Cost of Revenue",
+    "net income",
+    "Quarter",
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -89,7 +96,11 @@ class _Maker(random.Random):
         return {"period_ending": self.choice(ends), "quarter_ending": self.choice(ends)}
 
     def wide_row(self, number: int) -> dict:
-        header = {"row_id": number, "company_id": self.company_id(), "quarter": self.one(1, 4, None)}
+        header = {
+            "row_id": number,
+            "company_id": self.company_id(),
+            "quarter": self.one(1, 4, None),
+        }
         return {**header, **self.wide_dates(), **self.some(self.one(AMOUNT_COLUMNS, ()), AMOUNTS)}
 
     def quote(self) -> dict:
@@ -147,8 +158,8 @@ class _Maker(random.Random):
 
     def price_line(self, number: int) -> dict:
         days = ["8-Nov-12", "08-nov-12", "2-JAN-70", "29-Feb-00", "31-Dec-68"] * 3
-        day = self.one(*days, "29-Feb-13", "8-Nov-2012", "8-Xyz-12", "﻿Date", "")
-        figures = ["1.5", "1.50", "-", "", "2", ".5", "+3.", "1e2", "﻿7"] * 6
+        day = self.one(*days, "29-Feb-13", "8-Nov-2012", "8-Xyz-12", "\N{BOM}Date", "")
+        figures = ["1.5", "1.50", "-", "", "2", ".5", "+3.", "1e2", "\N{BOM}7"] * 6
         prices = self.choices([*figures, "NaN", " 1", '"1"', "1e999", "0x1p3", "."], k=4)
         volume = self.one(*["10", "+10", "-", "", "-4"] * 3, "1.0", "9" * 19)
         line = ",".join([day, *prices, volume])
@@ -162,7 +173,10 @@ class _Maker(random.Random):
 
     def feed_record(self, number: int) -> dict:
         symbol, catid = {"stock_symbol": self.choice(SYMBOLS)}, self.one(*CATIDS, "K:NEW")
-        period = {"duration": self.one(1, 1, 2, None), "period_ending": self.one(None, *QUARTER_ENDS[:2])}
+        period = {
+            "duration": self.one(1, 1, 2, None),
+            "period_ending": self.one(None, *QUARTER_ENDS[:2]),
+        }
         sector_fields = self.some(["name"], NAMES) | self.some(["parent_catid"], CATIDS)
         core_fields = self.some(["sales", "eps", "Sales", "net_income"], AMOUNTS)
         structs = {
@@ -188,7 +202,10 @@ class _Maker(random.Random):
             rows = [[label, *(value or "" for value in values or [])] for label, values in lines]
             html = data_table(*rows, *rows[-1:], unit=self.one(*["values in 000's"] * 8, None))
         elif kind == "eps":
-            cells = [f"{self.one('0.5', '-1', '2', 'n/a')}&nbsp;({day})" for day in self.choices(DATES, k=3)]
+            cells = [
+                f"{self.one('0.5', '-1', '2', 'n/a')}&nbsp;({day})"
+                for day in self.choices(DATES, k=3)
+            ]
             html = data_table(["EPS", *cells, "1.5"], ["Revenue", *cells], unit=None)
         else:
             html = self.listing()
@@ -197,7 +214,8 @@ class _Maker(random.Random):
         return page(number, kind, html, url, page=self.one(1, 2, None), **self.request())
 
     def sector_href(self) -> str:
-        return f"/f?catid={self.one('us-K%3A1', 'us-K:2', 'K:3', 'us-us-K:7', 'a+b%zz', '', *'pqrstu')}"
+        catid = self.one("us-K%3A1", "us-K:2", "K:3", "us-us-K:7", "a+b%zz", "", *"pqrstu")
+        return f"/f?catid={catid}"
 
     def listing(self) -> str:
         title = self.one("<title>Oil - Gas - Site</title>", "<title>Plain</title>", "")
@@ -207,5 +225,6 @@ class _Maker(random.Random):
         return (
             f'{title}<div {section}><a href="{self.sector_href()}">x</a><a name="n">y</a></div>'
             f'<table id="main"><tr><td align="right"><a href="/f?q={symbol}">{name}</a>'
-            f'<td class="nav_b"><a href="https://market.example{self.sector_href()}">Next</a></table>'
+            f'<td class="nav_b"><a href="https://market.example{self.sector_href()}">Next</a>'
+            "</table>"
         )

@@ -106,7 +106,9 @@ def sector_links(data_dir: str) -> Iterator[tuple]:
 
 def sector_names(data_dir: str) -> Iterator[tuple]:
     for page in of_kind(data_dir, "sector"):
-        titles = [text for node in page["nodes"] if node.tag == "title" for text in node.own_texts()]
+        titles = [
+            text for node in page["nodes"] if node.tag == "title" for text in node.own_texts()
+        ]
         if titles:
             yield page["seq"], catid(page["url"]), titles[0].rpartition(" - ")[0]
 

@@ -22,8 +22,28 @@ def check(spark):
 
 
 def test_plain_decimal(check):
-    good = {"12": 12.0, "-0.5": -0.5, "+3.": 3.0, ".25": 0.25, "1E-2": 0.01, "1.123456789": 1.123456789}
-    bad = ["12d", "NaN", "Infinity", "1 200", " 1", "1\n", "0x1p3", "1e999", "9" * 400, "١٢", ".", ""]
+    good = {
+        "12": 12.0,
+        "-0.5": -0.5,
+        "+3.": 3.0,
+        ".25": 0.25,
+        "1E-2": 0.01,
+        "1.123456789": 1.123456789,
+    }
+    bad = [
+        "12d",
+        "NaN",
+        "Infinity",
+        "1 200",
+        " 1",
+        "1\n",
+        "0x1p3",
+        "1e999",
+        "9" * 400,
+        "١٢",
+        ".",
+        "",
+    ]
     check(numbers.plain_decimal, good | dict.fromkeys([*bad, None]))
 
 

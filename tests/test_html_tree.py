@@ -65,7 +65,12 @@ def test_scripts_comments_and_titles_hold_no_markup():
 
 @pytest.mark.parametrize(
     ("page", "expected"),
-    [("a<!-- x -->b", "a|b"), ("a<!-- <b> cut", "a|"), ('a<a href="x>cut', "a|"), ("1 < 2", "1 &lt; 2")],
+    [
+        ("a<!-- x -->b", "a|b"),
+        ("a<!-- <b> cut", "a|"),
+        ('a<a href="x>cut', "a|"),
+        ("1 < 2", "1 &lt; 2"),
+    ],
 )
 def test_comments_split_text_and_cut_off_markup_is_dropped(page, expected):
     assert repaired(page) == expected

@@ -15,7 +15,8 @@ COMPANY = {"company_id": 7, "stock_symbol": "X:A", "name": "Acme", "sector_id":
 SECTORS = [{"sector_id": 1, "catid": "K"}, {"sector_id": 4, "catid": "K"}, {"sector_id": 5}]
 LISTING = """
 <div class="sfe-section"><a href="/help">Help</a></div>
-<table id="main"><td align="right"><a href="?q=X:LISTED">Listed</a><a href="?q=">Nameless</a></table>
+<table id="main"><td align="right">
+<a href="?q=X:LISTED">Listed</a><a href="?q=">Nameless</a></table>
 """
 INCOME = {"Quarter Ending:": ["6/30/2013"], "Net Income": ["$2"]}
 INCOME_PAGE = data_table(*([label, *values] for label, values in INCOME.items()))
@@ -39,7 +40,9 @@ def test_imports_quarantine_rows_without_a_natural_key(inputs, warehouse):
         sectors=SECTORS,
         sector_edges=[{"edge_id": 2, "child_id": 5}, {"edge_id": 3, "parent_id": 5, "child_id": 1}],
         companies=[COMPANY, {"company_id": 8}],
-        daily_prices=[{"row_id": n, "company_id": n, "date": JUNE, "close": 1.5} for n in (7, 8, 9)],
+        daily_prices=[
+            {"row_id": n, "company_id": n, "date": JUNE, "close": 1.5} for n in (7, 8, 9)
+        ],
     )
     run(relational.import_directory, given, warehouse)
     run(relational.import_histories, given, warehouse)
@@ -67,24 +70,36 @@ def test_loading_listings_twice_changes_nothing(inputs, warehouse):
 
 
 def test_price_loads_build_on_one_another(inputs, warehouse):
-    stored = [{"row_id": day, "company_id": 7, "date": date(2013, 11, day), "close": 1.0} for day in (1, 2)]
+    stored = [
+        {"row_id": day, "company_id": 7, "date": date(2013, 11, day), "close": 1.0}
+        for day in (1, 2)
+    ]
     lines = [
         price_line(5, 1, "Date,Open,High,Low,Close,Volume"),
         price_line(5, 2, "2-Nov-13,-,-,-,2,0"),
         price_line(5, 3, "3-Nov-13,-,-,-,3,0"),
         price_line(6, 1, "cut off", "X:BAD"),
     ]
-    later = [*lines, price_line(7, 1, "3-Nov-13,-,-,-,-,0"), price_line(8, 1, "3-Nov-13,,,,4,", "X:NEW")]
+    later = [
+        *lines,
+        price_line(7, 1, "3-Nov-13,-,-,-,-,0"),
+        price_line(8, 1, "3-Nov-13,,,,4,", "X:NEW"),
+    ]
     for downloaded in (lines, later):
         given = inputs(companies=[COMPANY], daily_prices=stored, price_lines=downloaded)
         run(load_price_lines, given, warehouse)
-    assert rows(warehouse.read(tables.DAILY_PRICES).selectExpr("stock_symbol", "day(date)", "close")) == [
+    assert rows(
+        warehouse.read(tables.DAILY_PRICES).selectExpr("stock_symbol", "day(date)", "close")
+    ) == [
         ("X:A", 1, 1.0),
         ("X:A", 2, 2.0),
         ("X:A", 3, None),
         ("X:NEW", 3, 4.0),
     ]
-    assert rows(warehouse.read(tables.COMPANIES), "stock_symbol", "name") == [("X:A", "Acme"), ("X:NEW", None)]
+    assert rows(warehouse.read(tables.COMPANIES), "stock_symbol", "name") == [
+        ("X:A", "Acme"),
+        ("X:NEW", None),
+    ]
     assert quarantined(warehouse, "reason", "detail") == [("bad_shape", "cut off")]
 
 
@@ -111,13 +126,18 @@ def test_page_collections_keep_what_they_hold(inputs, warehouse):
 
 
 def test_every_document_ends_in_one_place_and_reaches_the_wide_table(inputs, warehouse):
-    raw = [document(1, INCOME, doc_type=None), *(document(n, None, doc_type=None) for n in range(2, 8))]
+    raw = [
+        document(1, INCOME, doc_type=None),
+        *(document(n, None, doc_type=None) for n in range(2, 8)),
+    ]
     waiting = [statement(0, 2, {"Goodwill": 5.0}), statement(9, 1, {}, stock_symbol="X:UNKNOWN")]
     given = inputs(raw_statements=raw, period_statements=waiting, companies=[COMPANY])
     run(statements.process_documents, given, warehouse)
     run(statements.transfer_statements, given, warehouse)
     assert rows(warehouse.read(tables.STATEMENTS), "seq", "duration", "doc_type") == [(1, 1, 1)]
-    assert rows(warehouse.read(tables.EPS_DOCUMENTS)) == rows(given["raw_statements"].where("seq = 7"))
+    assert rows(warehouse.read(tables.EPS_DOCUMENTS)) == rows(
+        given["raw_statements"].where("seq = 7")
+    )
     assert quarantined(warehouse, "seq", "reason") == [
         *((seq, "no_data") for seq in range(2, 7)),
         (9, "unknown_company"),
@@ -156,12 +176,16 @@ def test_published_ids_never_change(inputs, warehouse):
             feed_record(2, "sector", catid="NEW", fields={"parent_catid": "K"}),
         ]
         edges = [{"edge_id": 3, "child_id": 1}]
-        given = inputs(sectors=SECTORS, sector_edges=edges, companies=[COMPANY], feed_records=records)
+        given = inputs(
+            sectors=SECTORS, sector_edges=edges, companies=[COMPANY], feed_records=records
+        )
         run(feed.apply_to_directory, given, warehouse)
         run(relational.publish_directory, given, warehouse)
     assert rows(warehouse.read(tables.PUBLISHED_SECTORS)) == [(4, "K", None), (6, "NEW", None)]
     assert rows(warehouse.read(tables.PUBLISHED_SECTOR_EDGES)) == [(3, None, 4), (4, 4, 6)]
-    assert rows(warehouse.read(tables.PUBLISHED_COMPANIES), "company_id", "stock_symbol", "sector_id") == [
+    assert rows(
+        warehouse.read(tables.PUBLISHED_COMPANIES), "company_id", "stock_symbol", "sector_id"
+    ) == [
         (7, "X:A", 4),
         (8, "X:Z", 6),
         (9, "X:B", 6),
@@ -170,7 +194,9 @@ def test_published_ids_never_change(inputs, warehouse):
 
 def test_a_directory_with_an_unknown_sector_is_not_published(spark, inputs, warehouse):
     with warehouse.transaction() as transaction:
-        transaction.replace(tables.SECTOR_EDGES, spark.sql("SELECT 'GONE' parent_catid, 'K' child_catid"))
+        transaction.replace(
+            tables.SECTOR_EDGES, spark.sql("SELECT 'GONE' parent_catid, 'K' child_catid")
+        )
     with pytest.raises(ValueError, match="GONE"):
         run(relational.publish_directory, inputs(sectors=SECTORS), warehouse)
     assert not warehouse.snapshot().has(tables.PUBLISHED_SECTORS)
@@ -178,7 +204,11 @@ def test_a_directory_with_an_unknown_sector_is_not_published(spark, inputs, ware
 
 def test_a_refresh_resumes_after_the_last_finished_stage(inputs, warehouse, monkeypatch):
     given = inputs(
-        landed_pages=[page(1, "sector", LISTING), income_page(2, "X:LISTED"), income_page(3, "X:A")],
+        landed_pages=[
+            page(1, "sector", LISTING),
+            income_page(2, "X:LISTED"),
+            income_page(3, "X:A"),
+        ],
         price_lines=[price_line(1, 1, "8-Nov-13,1,1,1,1,1")],
     )
 
@@ -194,7 +224,9 @@ def test_a_refresh_resumes_after_the_last_finished_stage(inputs, warehouse, monk
     assert refresh.refresh(given, warehouse) == ["statements", "prices"]
     assert refresh.refresh(given, warehouse) == []
     assert rows(warehouse.read(tables.PAGE_DOCUMENTS), "seq") == [(2,), (3,)]
-    assert rows(warehouse.read(tables.PAGE_FINANCIALS), "stock_symbol", "net_income") == [("X:LISTED", 2000.0)]
+    assert rows(warehouse.read(tables.PAGE_FINANCIALS), "stock_symbol", "net_income") == [
+        ("X:LISTED", 2000.0),
+    ]
     assert rows(warehouse.read(tables.COMPANIES), "stock_symbol") == [("X:A",), ("X:LISTED",)]
 
     assert refresh.refresh(given, warehouse, ["prices"], run_number=2) == ["prices"]

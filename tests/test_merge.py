@@ -12,7 +12,9 @@ FIELDS = ("sales", "eps", "net_income")
 
 
 def core_record(seq: int, fields: dict | None, symbol: str = "X:A") -> dict:
-    return feed_record(seq, "core", stock_symbol=symbol, duration=1, period_ending=JUNE, fields=fields)
+    return feed_record(
+        seq, "core", stock_symbol=symbol, duration=1, period_ending=JUNE, fields=fields
+    )
 
 
 def test_any_split_into_batches_merges_like_one_by_one(table):
@@ -52,7 +54,13 @@ def test_null_overwrites_but_an_absent_field_does_not(table):
 
 
 def test_only_real_changes_are_logged(table):
-    values = [{"sales": 10.0, "eps": 2.0}, {"sales": 10.0}, {"sales": 11.0}, {"eps": None}, {"eps": None}]
+    values = [
+        {"sales": 10.0, "eps": 2.0},
+        {"sales": 10.0},
+        {"sales": 11.0},
+        {"eps": None},
+        {"eps": None},
+    ]
     records = [core_record(seq, fields) for seq, fields in enumerate(values)] * 2
     log = changes.core_change_log(_stored_core(table, {"eps": 2.0}), table("feed_records", records))
     assert rows(log.drop("pos", *CORE_KEY)) == [
@@ -65,7 +73,10 @@ def test_only_real_changes_are_logged(table):
 def test_unknown_keys_get_one_bare_row(table):
     known = table("sectors", [{"catid": "A", "name": "Energy"}])
     mentions = table("sectors", [{"catid": catid, "name": "x"} for catid in ("A", "a", "a", None)])
-    assert rows(ensure_keys(known, mentions, "catid"), "catid", "name") == [("A", "Energy"), ("a", None)]
+    assert rows(ensure_keys(known, mentions, "catid"), "catid", "name") == [
+        ("A", "Energy"),
+        ("a", None),
+    ]
 
 
 def _stored_core(table, fields: dict):

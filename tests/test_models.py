@@ -23,7 +23,10 @@ def test_statement_types_are_learned(spark, small_dir):
 
 def test_statement_types_come_from_training_rows_only(table):
     training = [document(1, {"Cash": []}, doc_type=3), document(2, {"Stock": []}, doc_type=2)]
-    others = [document(5, {"Cash": [], "New": []}, doc_type=1), document(6, {"Stock": []}, doc_type=9)]
+    others = [
+        document(5, {"Cash": [], "New": []}, doc_type=1),
+        document(6, {"Stock": []}, doc_type=9),
+    ]
 
     def predictions(documents: list[dict]) -> list[tuple]:
         learned = statement_type.learn_statement_type(table("raw_statements", documents))
@@ -43,7 +46,9 @@ def test_sectors_are_predicted_far_better_than_by_guessing(spark, large_dir):
 
 @pytest.mark.parametrize("known_sector", [4, None])
 def test_companies_with_sales_alone_still_get_a_sector_if_any_is_known(table, known_sector):
-    companies = table("companies", [{"company_id": 1, "sector_id": known_sector}, {"company_id": 2}])
+    companies = table(
+        "companies", [{"company_id": 1, "sector_id": known_sector}, {"company_id": 2}]
+    )
     years = [{"company_id": n, "duration": 2, "period_ending": JUNE, "sales": 5.0} for n in (1, 2)]
     found = company_sector.predict_company_sector(companies, table("core_financials", years))
     assert rows(found, "predicted_sector_id") == [(known_sector,)] * 2
@@ -96,7 +101,9 @@ def test_peer_groups_are_tight(spark, large_dir):
     squared = ((points[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == list(range(6))
     assert (squared.argmin(axis=1) == own).mean() >= 0.98
-    assert squared[np.arange(len(own)), own].sum() <= 0.2 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert squared[np.arange(len(own)), own].sum() <= 0.2 * (
+        (points - points.mean(axis=0)) ** 2
+    ).sum()
 
 
 def test_planted_faults_lead_the_anomaly_ranking(table):
@@ -122,7 +129,9 @@ def test_planted_faults_lead_the_anomaly_ranking(table):
     statements[20] |= {name: 1000 * v for name, v in statements[20].items() if isinstance(v, float)}
     statements[30] = {"row_id": 30, "company_id": 30}
 
-    scored = anomalies.score_statement_anomalies(table("full_financials", statements), table("companies", []))
+    scored = anomalies.score_statement_anomalies(
+        table("full_financials", statements), table("companies", [])
+    )
     ranking = rows(scored, "review_rank", "row_id", "line")
     assert [row[0] for row in ranking] == list(range(1, 601))
     worst = {row_id: line for _, row_id, line in ranking[:2]}

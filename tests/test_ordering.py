@@ -47,7 +47,9 @@ def test_a_hot_group_is_cut_into_even_slices(frame):
 
 def test_row_numbers(frame):
     expected = [(row["step"], n) for group in GROUPS.values() for n, row in enumerate(group, 1)]
-    assert_same_rows(rows(ordering.with_row_number(frame, ["key"], ["step"], "n"), "step", "n"), expected)
+    assert_same_rows(
+        rows(ordering.with_row_number(frame, ["key"], ["step"], "n"), "step", "n"), expected
+    )
 
 
 def test_row_numbers_without_a_key(frame):
@@ -76,7 +78,9 @@ def test_tied_values_share_their_positions(frame):
 
 def test_medians(frame):
     steps = frame.withColumn("value", F.col("step").cast("double"))
-    expected = [(key, float(statistics.median(r["step"] for r in group))) for key, group in GROUPS.items()]
+    expected = [
+        (key, float(statistics.median(r["step"] for r in group))) for key, group in GROUPS.items()
+    ]
     assert_same_rows(rows(ordering.medians(steps, ["key"], "value", "median")), expected)
     tied = [(key, statistics.median(values)) for key, values in VALUES.items() if values]
     assert_same_rows(rows(ordering.medians(frame, ["key"], "value", "median")), tied)

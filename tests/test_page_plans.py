@@ -124,7 +124,10 @@ def _directory(data_dir: str) -> list[tuple]:
             companies[symbol] = (sector, name, companies.get(symbol, [None] * 3)[2])
             sectors.setdefault(sector)
     return [
-        *(("sector", catid, None, name, None) for catid, name in sectors.items() if catid is not None),
+        *(
+            ("sector", catid, None, name, None)
+            for catid, name in sectors.items() if catid is not None
+        ),
         *(("edge", *edge, None, None) for edge in edges),
         *(("company", symbol, *fields) for symbol, fields in companies.items()),
     ]

@@ -22,10 +22,14 @@ SECTOR_PAGE = """
 
 
 def test_a_sector_page_gives_its_name_links_and_companies(table):
-    landed = table("landed_pages", [page(1, "sector", SECTOR_PAGE, SECTOR_URL), page(2, "sector", None)])
+    landed = table(
+        "landed_pages", [page(1, "sector", SECTOR_PAGE, SECTOR_URL), page(2, "sector", None)]
+    )
     listings = pages.scrape_listings(landed)
     assert rows(pages.extract_sector_names(listings)) == [(1, "T:57", "Oil - Gas")]
-    assert rows(pages.extract_sector_links(listings), "parent_catid", "catid") == [("T:57", "T:5710")]
+    assert rows(pages.extract_sector_links(listings), "parent_catid", "catid") == [
+        ("T:57", "T:5710"),
+    ]
     assert rows(pages.extract_companies(listings)) == [
         (1, 0, "X:LOGO", None, "T:57"),
         (1, 1, "X:ACME", " Acme & Co", "T:57"),

@@ -11,8 +11,8 @@ from tests.comparison import rows
 
 def test_each_line_is_typed_or_gets_its_first_fault(table):
     lines = {
-        "﻿Date,Open,High,Low,Close,Volume": "header",
-        "8-Nov-13,10.5,1﻿1.0,10.1,10.9,5000000000": "ok",
+        "\N{BOM}Date,Open,High,Low,Close,Volume": "header",
+        "8-Nov-13,10.5,1\N{BOM}1.0,10.1,10.9,5000000000": "ok",
         "2-JAN-70,-,,-,1e1,-": "ok",
         "8-Nov-13,1,1,1,1": "bad_shape",
         '8-Nov-13,"1,5",1,1,1,1': "bad_shape",
@@ -38,7 +38,9 @@ def test_each_line_is_typed_or_gets_its_first_fault(table):
 
 def test_a_huge_close_leaves_no_trace_in_later_means(table):
     days = _history([1e18, *[0.1] * 200])
-    found = rows(market.price_indicators(table("daily_prices", days)), "date", "mean_20", "mean_200")
+    found = rows(
+        market.price_indicators(table("daily_prices", days)), "date", "mean_20", "mean_200"
+    )
     assert [row[1] is None for row in found].count(True) == 19
     assert [row[2] is None for row in found].count(True) == 199
     assert found[-1][1:] == pytest.approx((0.1, 0.1), rel=1e-12)

@@ -39,20 +39,22 @@ def plan_of(capsys):
 def test_a_key_with_a_third_of_the_rows_is_split(spark, plan_of, join):
     keys = ["owner AS company_id", "string(owner) AS stock_symbol"]
     owners = spark.range(500).toDF("owner").selectExpr(*keys, "'name' AS name")
-    facts = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id % 500) AS owner", "md5(string(id)) AS text")
+    facts = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, 0, id % 500) AS owner", "md5(string(id)) AS text"
+    )
     with changed_settings(spark, NO_BROADCAST_AND_TINY_PARTITIONS):
         joined = join(facts.selectExpr(*keys, "text"), owners)
         joined.toArrow()
         assert "skew=true" in plan_of(joined)
 
 
-def test_repeats_collapse_before_the_shuffle_and_unused_columns_are_not_read(spark, small_dir, plan_of):
+def test_repeats_collapse_before_the_shuffle_and_columns_are_pruned(spark, small_dir, plan_of):
     plan = plan_of(prices.price_indicators(spark, small_dir))
     assert "row_number(), 1, Partial" in plan
     assert "ReadSchema: struct<row_id:bigint,company_id:bigint,date:date,close:double>" in plan
 
 
-def test_pages_are_filtered_in_the_scan_and_parsed_once_without_a_shuffle(spark, small_dir, plan_of):
+def test_pages_are_filtered_early_and_parsed_once_without_a_shuffle(spark, small_dir, plan_of):
     plan = plan_of(pages.extract_raw_statements(spark, small_dir))
     assert "EqualTo(kind,statement)" in plan
     assert plan.count("ArrowEvalPython") == 1

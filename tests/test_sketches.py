@@ -33,7 +33,9 @@ def test_traded_companies(spark, large_dir):
         GROUP BY period ORDER BY period
     """)
     found = rows(prices.approx_traded_companies(spark, large_dir))
-    for (*counts, estimate), (*exact_counts, true_count) in zip(found, exact.fetchall(), strict=True):
+    for (*counts, estimate), (*exact_counts, true_count) in zip(
+        found, exact.fetchall(), strict=True
+    ):
         assert counts == exact_counts
         assert abs(estimate - true_count) <= max(2, 0.03 * true_count)
 
@@ -43,14 +45,16 @@ def test_heavy_symbols(spark, large_dir):
     exact = dict(connect(large_dir).sql(query).fetchall())
     total = sum(exact.values())
     found = rows(prices.approx_heavy_symbols(spark, large_dir))
-    assert {symbol for symbol, n in exact.items() if n >= 0.002 * total} <= {row[0] for row in found}
+    assert {symbol for symbol, n in exact.items() if n >= 0.002 * total} <= {
+        row[0] for row in found
+    }
     for symbol, estimate, total_lines in found:
         assert total_lines == total and exact[symbol] >= 0.001 * total
         assert abs(estimate - exact[symbol]) <= 0.0005 * total
 
 
 def test_heavy_symbols_among_more_symbols_than_the_sketch_holds(spark):
-    symbol = "CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id % 1001 = 1 THEN 'light' ELSE string(id) END"
+    symbol = "IF(id % 500 = 0, 'heavy', IF(id % 1001 = 1, 'light', string(id)))"
     lines = spark.range(300_000).selectExpr(f"{symbol} AS stock_symbol")
     [(found, estimate, _)] = rows(sketches.heavy_symbols(lines))
     assert found == "heavy" and abs(estimate - 600) <= 150

@@ -1,14 +1,15 @@
 """File archives and the JDBC source. The odd texts and the password are made up."""
 
 from datetime import datetime
-from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from ledgerloom.schemas import INPUT_SCHEMAS
 from ledgerloom.sources import archives
 from ledgerloom.sources.database import Database
+from ledgerloom.sources.inputs import Inputs
 from tests.builders import JUNE, document, page
 from tests.comparison import rows
 
@@ -17,7 +18,9 @@ from tests.comparison import rows
 def test_pages_survive_an_archive_unchanged(spark, table, tmp_path, file_format):
     texts = [None, "", 'a\r\n"b"\\ \x00 é😀', "long " * 100_000]
     moment = {"fetched_at": datetime(2013, 3, 10, 2, 30, 0, 123456)}
-    pages = table("landed_pages", [page(seq, "eps", html) | moment for seq, html in enumerate(texts)])
+    pages = table(
+        "landed_pages", [page(seq, "eps", html) | moment for seq, html in enumerate(texts)]
+    )
     archives.append_documents(pages, str(tmp_path), file_format)
     assert rows(archives.read_pages(spark, str(tmp_path), file_format)) == rows(pages)
 
@@ -29,7 +32,9 @@ def test_documents_of_every_shape_are_appended_and_read_back(spark, table, tmp_p
     others = table("raw_statements", [{"seq": 3, "period_ending": JUNE, "eps": 0.1}, {"seq": 4}])
     for documents in (statements, others):
         archives.append_documents(documents, str(tmp_path))
-    assert rows(archives.read_raw_statements(spark, str(tmp_path))) == rows(statements.union(others))
+    assert rows(archives.read_raw_statements(spark, str(tmp_path))) == rows(
+        statements.union(others)
+    )
 
 
 def test_a_damaged_archive_fails_loudly(spark, tmp_path):
@@ -40,8 +45,8 @@ def test_a_damaged_archive_fails_loudly(spark, tmp_path):
 
 def test_price_files_give_their_six_field_lines(spark, tmp_path):
     lines = [
-        "﻿Date,Open,High,Low,Close,Volume",
-        '#1, 2 ,"3,4",﻿,5﻿5\\',
+        "\N{BOM}Date,Open,High,Low,Close,Volume",
+        '#1, 2 ,"3,4",\N{BOM},5\N{BOM}5\\',
         ",,,,,",
         "1,2,3,4,5",
         "1,2,3,4,5,6,",
@@ -61,16 +66,22 @@ def test_price_files_give_their_six_field_lines(spark, tmp_path):
     assert found.count() == 3
 
 
-DATABASE = Database("jdbc:example://host/finance", {"password": "made-up"}, connections=4)
+DATABASE = Database(
+    "jdbc:example://host/finance",
+    tables={"full_financials": "wide"},
+    properties={"password": "made-up"},
+    id_column="id",
+    connections=4,
+)
 
 
-def test_a_database_table_is_read_in_id_ranges_under_the_declared_schema(spark, table):
+def test_a_database_table_is_read_in_ranges_of_ids(spark, table, monkeypatch):
     legacy = table("full_financials", [{"row_id": 3, "capital_surplus": 1.5}]).withColumnsRenamed(
         {"row_id": "id", "capital_surplus": "capital_surpolus"}
     )
     jdbc = MagicMock(side_effect=[spark.sql("SELECT 3, 90"), legacy])
-    stand_in = SimpleNamespace(read=SimpleNamespace(jdbc=jdbc))
-    found = DATABASE.read_table(stand_in, "full_financials", table="wide", id_column="id")
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    found = Inputs(spark, "no-such-folder", DATABASE)["full_financials"]
     assert found.columns == INPUT_SCHEMAS["full_financials"].names
     assert rows(found, "row_id", "capital_surplus") == [(3, 1.5)]
     ranges = {"column": "id", "lowerBound": 3, "upperBound": 91, "numPartitions": 4}

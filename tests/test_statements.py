@@ -48,7 +48,9 @@ def test_each_document_is_rejected_for_its_first_fault(table, dictionary):
 def test_untyped_documents_are_told_apart_by_position(table):
     untyped = [document(seq, None, doc_type=None, duration=9) for seq in range(10, 90, 10)]
     raw = table("raw_statements", [*reversed(untyped), document(15, None, duration=2, doc_type=3)])
-    assert rows(statements.classify_by_position(raw), "position", "role", "duration", "doc_type") == [
+    assert rows(
+        statements.classify_by_position(raw), "position", "role", "duration", "doc_type"
+    ) == [
         (None, "statement", 2, 3),
         *((n, "statement", *slot) for n, slot in enumerate(statements.SLOTS, 1)),
         (7, "eps", None, None),
@@ -57,7 +59,13 @@ def test_untyped_documents_are_told_apart_by_position(table):
 
 
 def test_statement_type_outranks_arrival_and_absent_lines_stay(table, dictionary):
-    stored = {"row_id": 1, "company_id": 7, "quarter_ending": JUNE, "goodwill": 9.0, "inventory": 3.0}
+    stored = {
+        "row_id": 1,
+        "company_id": 7,
+        "quarter_ending": JUNE,
+        "goodwill": 9.0,
+        "inventory": 3.0,
+    }
     arriving = [
         statement(1, 3, {"Net income": 5.0}),
         statement(2, 1, {"Net income": 4.0, "Total revenue": 1.0}, quarter_label="2nd"),
@@ -70,7 +78,9 @@ def test_statement_type_outranks_arrival_and_absent_lines_stay(table, dictionary
         {"company_id": company_id, "stock_symbol": symbol}
         for company_id, symbol in [(7, "X:A"), (8, "X:TWICE"), (9, "X:TWICE")]
     ]
-    resolved = wide.resolve_companies(table("period_statements", arriving), table("companies", companies))
+    resolved = wide.resolve_companies(
+        table("period_statements", arriving), table("companies", companies)
+    )
     accepted, rejects = wide.split_resolved(resolved, "test")
     before = wide.newest_wide_rows(table("full_financials", [stored]))
     merged = wide.merge_statements(before, accepted, dictionary)
@@ -84,7 +94,9 @@ def test_statement_type_outranks_arrival_and_absent_lines_stay(table, dictionary
 
 def test_widening_keeps_every_digit(table, dictionary):
     amounts = {"Net income": 0.1 + 0.2, "Goodwill": 5e-324, "Inventory": 1.7976931348623157e308}
-    widened = wide.widen_statements(table("period_statements", [statement(1, 1, amounts)]), dictionary)
+    widened = wide.widen_statements(
+        table("period_statements", [statement(1, 1, amounts)]), dictionary
+    )
     assert rows(widened, "net_income", "goodwill", "inventory") == [tuple(amounts.values())]
 
 

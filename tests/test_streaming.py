@@ -31,7 +31,9 @@ COMPANY = {"company_id": 7, "stock_symbol": "X:A", "name": "Stored", "industry_i
 def deliver(inputs, warehouse, tmp_path):
     """Land one file per list of rows, then run the stream until it has worked them off."""
     core = {"row_id": 1, "company_id": 7, "duration": 1, "period_ending": JUNE, "net_income": 3.0}
-    given = inputs(companies=[COMPANY], sectors=[{"sector_id": 1, "catid": "K"}], core_financials=[core])
+    given = inputs(
+        companies=[COMPANY], sectors=[{"sector_id": 1, "catid": "K"}], core_financials=[core]
+    )
     inbox, numbers = tmp_path / "inbox", count()
     inbox.mkdir()
 
@@ -84,8 +86,13 @@ def test_the_feed_merges_late_repeated_and_replayed_records(deliver, crash_after
     deliver("feed")
     assert warehouse.snapshot().folders(tables.FEED_RECORDS["eps"]) == written
 
-    assert rows(warehouse.read(tables.CORE_FINANCIALS), "sales", "eps", "net_income") == [(None, 2.0, 3.0)]
-    assert rows(warehouse.read(tables.COMPANIES)) == [("X:A", "New", "S", "K"), ("X:P", None, None, None)]
+    assert rows(warehouse.read(tables.CORE_FINANCIALS), "sales", "eps", "net_income") == [
+        (None, 2.0, 3.0),
+    ]
+    assert rows(warehouse.read(tables.COMPANIES)) == [
+        ("X:A", "New", "S", "K"),
+        ("X:P", None, None, None),
+    ]
     assert rows(warehouse.read(tables.SECTORS), "catid") == [("K",), ("S",)]
     assert rows(warehouse.read(tables.SECTOR_EDGES)) == [("K", "S")]
     assert rows(warehouse.read(tables.DAILY_PRICES), "close") == [(7.0,)]
@@ -96,10 +103,10 @@ def test_the_feed_merges_late_repeated_and_replayed_records(deliver, crash_after
 def test_prices_are_current_after_each_batch_and_no_file_is_too_old(deliver, warehouse):
     bad = price_line(1, 9, "made-up bad line")
     deliver("price_lines", [price_line(2, 1, "8-Nov-13,,,,2,"), bad])
-    assert rows(warehouse.read(tables.DOWNLOADED_PRICES), "close") == [(2.0,)]
+    assert rows(warehouse.read(tables.STREAMED_PRICES), "close") == [(2.0,)]
     late = [price_line(1, 1, "8-Nov-13,,,,1,"), price_line(1, 2, "2-Jan-70,,,,0.5,"), bad]
     deliver("price_lines", late, age_days=30)
-    assert rows(warehouse.read(tables.DOWNLOADED_PRICES), "date", "close", "seq") == [
+    assert rows(warehouse.read(tables.STREAMED_PRICES), "date", "close", "seq") == [
         (date(1970, 1, 2), 0.5, 1),
         (date(2013, 11, 8), 2.0, 2),
     ]
@@ -110,14 +117,16 @@ def test_a_later_income_statement_never_overwrites_cash_flow(deliver, warehouse)
     income = statement(2, 1, {"Net income": 4.0, "Total revenue": 9.0}, quarter_label="2nd")
     deliver("statements", [statement(1, 3, {"Net income": 5.0})])
     deliver("statements", [income, statement(3, 1, {}, stock_symbol="X:UNKNOWN")])
-    wide = warehouse.read(tables.COMPANY_FINANCIALS)
+    wide = warehouse.read(tables.STREAMED_FINANCIALS)
     assert rows(wide, "company_id", "quarter", "net_income", "total_revenue") == [(7, 2, 5.0, 9.0)]
     assert rows(warehouse.read(tables.QUARANTINE), "seq", "reason") == [(3, "unknown_company")]
 
 
 def test_a_replayed_batch_of_pages_counts_once(deliver, crash_after_commit, warehouse):
     def earnings(seq: int) -> list[dict]:
-        return [page(seq, "eps", data_table(["EPS", f"{seq}&nbsp;(6/30/2013)"]), stock_symbol="X:A")]
+        return [
+            page(seq, "eps", data_table(["EPS", f"{seq}&nbsp;(6/30/2013)"]), stock_symbol="X:A"),
+        ]
 
     crash_after_commit("latest_eps", earnings(5))
     deliver("latest_eps", earnings(1))
