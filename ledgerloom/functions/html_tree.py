@@ -9,6 +9,7 @@ browser, it does not re-open a formatting tag such as ``<b>`` after its parent h
 import html
 import re
 from html.entities import html5
+from itertools import batched
 from xml.etree.ElementTree import Element, SubElement
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
@@ -47,9 +48,9 @@ def parse(page: str) -> Element:
     """The page as a tree with lower-case tag names and decoded entities."""
     tree = _OpenElements()
     tags: dict[str, tuple] = {}
-    pieces = iter(_MARKUP.split(page.replace("\r\n", "\n").replace("\r", "\n")))
-    tree.add_text(next(pieces))
-    for common, text_only, content, other, text in zip(*[pieces] * 5):
+    leading_text, *pieces = _MARKUP.split(page.replace("\r\n", "\n").replace("\r", "\n"))
+    tree.add_text(leading_text)
+    for common, text_only, content, other, text in batched(pieces, _MARKUP.groups + 1):
         if source := common or other:
             if source not in tags:
                 tags[source] = _read_tag(source)

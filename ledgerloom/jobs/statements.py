@@ -37,7 +37,7 @@ def statement_sets(inputs: Inputs, transaction: Transaction) -> dict[Table, Data
     }
 
 
-def write_statement_sets(
+def write_statements(
     transaction: Transaction, sets: dict[Table, DataFrame], rebuild: bool = False
 ) -> None:
     """Append to the six statement sets and the EPS set, or ``rebuild`` all seven from nothing."""
@@ -48,7 +48,7 @@ def write_statement_sets(
 
 def process_documents(inputs: Inputs, transaction: Transaction, rebuild: bool = False) -> None:
     """Store every raw document as statements, as an EPS document or in quarantine."""
-    write_statement_sets(transaction, statement_sets(inputs, transaction), rebuild)
+    write_statements(transaction, statement_sets(inputs, transaction), rebuild)
 
 
 def transfer_statements(inputs: Inputs, transaction: Transaction) -> None:

@@ -36,25 +36,20 @@ def traded_companies(prices: DataFrame) -> DataFrame:
 def heavy_symbols(lines: DataFrame, share: float = 0.002) -> DataFrame:
     """Every symbol with at least ``share`` of the lines, and none with less than half of that.
 
-    A frequent-items sketch that tracks ``20 / share`` symbols is off by less than a quarter of
-    ``share``, so a cut at three quarters of it separates the two cases.
+    Frequent-items sketches that track ``40 / share`` symbols are together off by less than a
+    quarter of ``share``, so a cut at three quarters of it separates the two cases.
     """
-    tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
-    partial = (
-        lines.where(F.col("stock_symbol").isNotNull())
-        .groupBy(_merge_group())
-        .agg(
-            F.expr(f"approx_top_k_accumulate(stock_symbol, {tracked})").alias("sketch"),
-            F.count("*").alias("n_lines"),
-        )
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        F.sum("n_lines").alias("total_lines"),
+    tracked = math.ceil(40 / share)
+    named = lines.where(F.col("stock_symbol").isNotNull())
+    estimates = (
+        named.groupBy(_merge_group())
+        .agg(F.expr(f"approx_top_k(stock_symbol, {tracked}, {tracked})").alias("frequent"))
+        .select(F.inline("frequent").alias("stock_symbol", "n_lines"))
+        .groupBy("stock_symbol")
+        .agg(F.sum("n_lines").alias("est_lines"))
+        .withColumn("total_lines", named.agg(F.count("*")).scalar())
     )
-    top = F.expr(f"approx_top_k_estimate(sketch, {reported})")
-    symbols = merged.select(F.inline(top).alias("stock_symbol", "est_lines"), "total_lines")
-    return symbols.where(F.col("est_lines") >= 0.75 * share * F.col("total_lines"))
+    return estimates.where(F.col("est_lines") >= 0.75 * share * F.col("total_lines"))
 
 
 def _merge_group() -> Column:

@@ -100,7 +100,7 @@ def rebuild_statement_sets(
     counts = [_count_sets(warehouse, "before")]
     for phase, rebuild in (("appended", False), ("rebuilt", True)):
         with warehouse.transaction() as transaction:
-            jobs.write_statement_sets(transaction, processed, rebuild)
+            jobs.write_statements(transaction, processed, rebuild)
         counts.append(_count_sets(warehouse, phase))
     return reduce(DataFrame.union, counts)
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.operators.prices import without_byte_order_marks
 from ledgerloom.schemas import BIGINT, INPUT_SCHEMAS, PRICE_FILE, STRING, record
+from ledgerloom.sources.filesystem import Folder
 
 # Spark's own JSON format would cut timestamps to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -35,9 +36,13 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     Fields stay untrimmed text, and an empty one is null. Quotes mean nothing. Folder names are
     percent-escaped the way Spark writes them, as in ``stock_symbol=XCHG%3AACME``.
     """
+    folder = Folder(spark, path)
+    if folder.exists("") and not folder.has_match("[^_.]*"):
+        lines = spark.createDataFrame([], _PRICE_FILE_LINES)
+    else:
+        lines = spark.read.schema(_PRICE_FILE_LINES).text(path)
     # Spark's CSV source checks a line's field count only if all fields are selected, and fails
-    # the job on a line with very many commas. So the lines are counted first and parsed after.
-    lines = spark.read.schema(_PRICE_FILE_LINES).text(path)
+    # the job on a line with very many commas. So the commas are counted before parsing.
     line = without_byte_order_marks(F.col("value"))
     n_commas = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit(",")))
     fields = F.from_csv(line, PRICE_FILE.simpleString(), {"quote": ""})

@@ -21,6 +21,10 @@ class Folder:
         """Whether the file or folder exists."""
         return self._files.exists(self._locate(name))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any name in the folder matches the glob pattern."""
+        return len(self._files.globStatus(self._locate(pattern)) or ()) > 0
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._locate(name)).getLength()

@@ -3,15 +3,16 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.labels import LabelDictionary
 from ledgerloom.schemas import INPUT_SCHEMAS
 from ledgerloom.sources.database import Database
 from ledgerloom.sources.filesystem import Folder
 
-# Spark cuts files no finer than this, whereas parsing repays a task for far fewer bytes.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Parsing repays a task of its own for far fewer bytes than Spark puts into one split.
 _PARSING_TASK_BYTES = 96 << 10
+_SMALLEST_SPLIT_BYTES, _FULL_SPLIT_BYTES = 4 << 20, 128 << 20
 
 
 class Inputs:
@@ -33,14 +34,22 @@ class Inputs:
 
     def spread(self, name: str) -> DataFrame:
         """A landed table for costly parsing, repartitioned only if too small to fill the cores."""
+        table = self[name]
         cores = self.spark.sparkContext.defaultParallelism
         size = self._folder.size(f"{name}.parquet")
         tasks = min(cores, size // _PARSING_TASK_BYTES)
-        if tasks < 2 * max(1, size // _SMALLEST_SPLIT_BYTES):
-            return self[name]
-        return self[name].repartition(tasks)
+        if tasks < 2 or size >= cores * _FULL_SPLIT_BYTES:
+            return table
+        if size >= tasks * _SMALLEST_SPLIT_BYTES / 2 and _busy_splits(table) > tasks / 2:
+            return table
+        return table.repartition(tasks)
 
     @cached_property
     def dictionary(self) -> LabelDictionary:
         """The known statement lines."""
         return LabelDictionary.load(self["label_dictionary"])
+
+
+def _busy_splits(table: DataFrame) -> int:
+    """The splits that hold rows; a row group is never divided. This reads no column."""
+    return table.select(F.spark_partition_id()).distinct().count()

@@ -29,6 +29,7 @@ from ledgerloom.sources.filesystem import Folder
 MAX_FOLDERS = 16
 
 _CONCURRENT_WRITES = 8
+_SMALL_SHARE = 1 / 8
 
 
 class ConflictingCommit(RuntimeError):
@@ -83,14 +84,15 @@ class Snapshot:
 
     def _merge(self, table: Table, folders: list[str]) -> DataFrame:
         """Where the upserts are small, only the keys that they touch are shuffled."""
-        base_size, *upsert_sizes = map(self._root.size, folders)
-        if base_size < 8 * sum(upsert_sizes):
-            return table.rule.merge(self._scan(table, folders)).to(table.stored_schema)
-        key = table.rule.key
         base, upserts = self._scan(table, folders[:1]), self._scan(table, folders[1:])
-        touched = lookup(base, upserts.select(*key), key, "left_semi").unionByName(upserts)
-        untouched = lookup(base, upserts.select(*key), key, "left_anti")
-        return untouched.unionByName(table.rule.merge(touched), allowMissingColumns=True)
+        base_size, *upsert_sizes = map(self._root.size, folders)
+        untouched, touched = base.limit(0), base
+        if sum(upsert_sizes) < _SMALL_SHARE * base_size:
+            keys = upserts.select(*table.rule.key)
+            untouched = lookup(base, keys, keys.columns, "left_anti")
+            touched = lookup(base, keys, keys.columns, "left_semi")
+        merged = table.rule.merge(touched.unionByName(upserts))
+        return untouched.unionByName(merged, allowMissingColumns=True)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         schema = table.stored_schema

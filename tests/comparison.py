@@ -43,18 +43,13 @@ def assert_same_rows(found, expected) -> None:
     assert len(found) == len(expected)
 
 
-def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
-    """The same column names, column types and rows."""
-    found = frame.toArrow()
+def assert_matches_sql(found: pa.Table, data_dir: str | Path, sql: str) -> None:
+    """The same column names, column types and rows as the SQL gives over the input tables."""
+    expected = connect(data_dir).sql(sql).to_arrow_table()
     assert _columns(found) == _columns(expected)
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (found, expected)))
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> None:
-    """The frame equals what the SQL gives over the input tables."""
-    assert_same_table(frame, connect(data_dir).sql(sql).to_arrow_table())
-
-
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             # The tables are tiny, so the JVM's optimising compiler would only slow the tests down.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                " -XX:+UseParallelGC -XX:+UseTransparentHugePages"
             ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,6 +22,20 @@ EXPECTED = {name: sql for name in PLANS if (sql := _sql_beside(name))}
 EXPECTED["transpose_statements"] = statements_sql.PROCESS_STATEMENTS
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected plans' results. They run side by side, as most of their time is planning."""
+
+    def compute(name: str, data_dir: str):
+        return PLANS[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [(case["name"], request.getfixturevalue(case["data_dir"])) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_plan_matches_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, EXPECTED[name])
+def test_plan_matches_sql(results, data_dir, name):
+    assert_matches_sql(results[name, data_dir].result(), data_dir, EXPECTED[name])

@@ -58,3 +58,7 @@ def test_heavy_symbols_among_more_symbols_than_the_sketch_holds(spark):
     lines = spark.range(300_000).selectExpr(f"{symbol} AS stock_symbol")
     [(found, estimate, _)] = rows(sketches.heavy_symbols(lines))
     assert found == "heavy" and abs(estimate - 600) <= 150
+
+
+def test_no_lines_have_no_heavy_symbol(table):
+    assert rows(sketches.heavy_symbols(table("price_lines", []))) == []

@@ -66,6 +66,11 @@ def test_price_files_give_their_six_field_lines(spark, tmp_path):
     assert found.count() == 3
 
 
+def test_a_folder_without_downloads_has_no_prices(spark, tmp_path):
+    (tmp_path / "_SUCCESS").touch()
+    assert rows(archives.read_price_csv(spark, str(tmp_path))) == []
+
+
 DATABASE = Database(
     "jdbc:example://host/finance",
     tables={"full_financials": "wide"},
