@@ -17,7 +17,7 @@ class LabelDictionary:
     """The known statement lines. They become literals in the plan, so no join is needed."""
 
     display_names: dict[str, str]  # printed label -> display name
-    amount_columns: dict[str, str]  # display name -> column of the wide table
+    amount_names: dict[str, str | None]  # column of the wide table -> display name, if it has one
 
     @classmethod
     def load(cls, table: DataFrame) -> Self:
@@ -26,11 +26,9 @@ class LabelDictionary:
         if len(lines) > MAX_LABELS:
             raise ValueError(f"A label dictionary may hold at most {MAX_LABELS} lines.")
         by_column = {line.column_name: line.display_name for line in lines}
-        if missing := [column for column in AMOUNT_COLUMNS if column not in by_column]:
-            raise ValueError(f"The label dictionary has no line for {', '.join(missing)}.")
         return cls(
             display_names={line.label: line.display_name for line in lines},
-            amount_columns={by_column[column]: column for column in AMOUNT_COLUMNS},
+            amount_names={column: by_column.get(column) for column in AMOUNT_COLUMNS},
         )
 
 

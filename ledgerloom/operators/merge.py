@@ -133,7 +133,9 @@ def carried(value: Column, condition: Column | bool = True) -> Column:
     return F.when(F.lit(condition), F.struct(value.alias("value")))
 
 
-def with_carried_amounts(rows: DataFrame, amounts: str, columns: Mapping[str, str]) -> DataFrame:
-    """Turn the entries of the map ``amounts`` into fields of an update (map key to field name)."""
+def with_carried_amounts(
+    rows: DataFrame, amounts: str, keys: Mapping[str, str | None]
+) -> DataFrame:
+    """Turn the entries of the map ``amounts`` into fields of an update (field name to map key)."""
     entries = F.transform_values(amounts, lambda _, value: F.struct(value.alias("value")))
-    return spread_map(rows, entries, columns, record(value=DOUBLE)).drop(amounts)
+    return spread_map(rows, entries, keys, record(value=DOUBLE)).drop(amounts)

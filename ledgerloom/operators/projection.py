@@ -20,16 +20,20 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread_map(
-    rows: DataFrame, entries: Column, columns: Mapping[str, str], value_type: DataType
+    rows: DataFrame, entries: Column, keys: Mapping[str, str | None], value_type: DataType
 ) -> DataFrame:
-    """Add a column for each map key in ``columns`` (key to column name); null where it is absent.
+    """Add a column per item of ``keys`` (column name to map key); null where the key is absent.
 
     A Spark map is searched entry by entry, so dozens of lookups per row are slow. Reading the map
     as a struct visits each entry once.
     """
-    layout = record(**dict.fromkeys(columns, value_type))
-    packed = rows.withColumn("_entries", F.from_json(F.to_json(entries), layout))
-    return packed.select(*rows.columns, "_entries.*").toDF(*rows.columns, *columns.values())
+    filled = {column: key for column, key in keys.items() if key is not None}
+    if filled:
+        layout = record(**dict.fromkeys(filled.values(), value_type))
+        packed = rows.withColumn("_entries", F.from_json(F.to_json(entries), layout))
+        rows = packed.select(*rows.columns, "_entries.*").toDF(*rows.columns, *filled)
+    nothing = F.lit(None).cast(value_type)
+    return rows.withColumns({column: nothing for column in keys if column not in filled})
 
 
 def melt(

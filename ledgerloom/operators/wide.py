@@ -76,7 +76,7 @@ def split_resolved(resolved: DataFrame, stage: str) -> tuple[DataFrame, DataFram
 def widen_statements(statements: DataFrame, dictionary: LabelDictionary) -> DataFrame:
     """Give each statement a ``quarter`` number and one column per line item, without merging."""
     numbered = statements.withColumn("quarter", quarter_number(F.col("quarter_label")))
-    wide = spread_map(numbered, F.col("amounts"), dictionary.amount_columns, DOUBLE)
+    wide = spread_map(numbered, F.col("amounts"), dictionary.amount_names, DOUBLE)
     return wide.drop("quarter_label", "amounts")
 
 
@@ -84,7 +84,7 @@ def as_updates(statements: DataFrame, dictionary: LabelDictionary) -> DataFrame:
     """Statements as updates of the wide table, which carry only the lines that they print."""
     label = F.col("quarter_label")
     numbered = statements.withColumn("quarter", carried(quarter_number(label), label.isNotNull()))
-    return with_carried_amounts(numbered, "amounts", dictionary.amount_columns)
+    return with_carried_amounts(numbered, "amounts", dictionary.amount_names)
 
 
 def merge_statements(
@@ -106,7 +106,7 @@ def flatten_amounts(wide: DataFrame) -> DataFrame:
 
 def to_vertical(wide: DataFrame, dictionary: LabelDictionary) -> DataFrame:
     """One row per non-null amount with its display name, so a new line item needs no new column."""
-    display_name = text_map({column: name for name, column in dictionary.amount_columns.items()})
+    display_name = text_map(dictionary.amount_names)
     long = melt(wide, AMOUNT_COLUMNS, "column_name", "amount")
     return long.withColumn("display_name", display_name[F.col("column_name")])
 

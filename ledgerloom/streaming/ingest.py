@@ -32,7 +32,7 @@ def ingest_feed(records: DataFrame, inputs: Inputs, warehouse: Warehouse) -> Dat
             upsert_records(transaction, tables.FEED_RECORDS[kind], feed.records(batch, kind))
         quarantine(transaction, feed.feed_rejects(batch))
 
-    return into_warehouse(records, warehouse, "feed", apply_batch)
+    return into_warehouse(records, warehouse, "feed", apply_batch, cache=True)
 
 
 def ingest_price_lines(lines: DataFrame, _: Inputs, warehouse: Warehouse) -> DataStreamWriter:

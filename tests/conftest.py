@@ -18,7 +18,7 @@ pytest.register_assert_rewrite("tests.comparison")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*, 2]",  # a failed task is tried again, as on a cluster
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

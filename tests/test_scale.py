@@ -3,11 +3,17 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ledgerloom import scratch
 from ledgerloom.operators import companies, wide
+from ledgerloom.operators.ordering import with_row_number
 from ledgerloom.plans import pages, prices, statements
+from ledgerloom.schemas import BIGINT, record
+from ledgerloom.sources.inputs import Inputs
+from ledgerloom.sources.warehouse import Table
+from tests.comparison import rows
 from tests.settings import changed_settings
 
 NO_BROADCAST_AND_TINY_PARTITIONS = {
@@ -66,6 +72,28 @@ def test_statements_are_cleaned_without_python(spark, small_dir, plan_of):
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_tasks_that_die_halfway_leave_no_trace(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    def unreliable(frame: DataFrame) -> DataFrame:
+        return frame.mapInArrow(die_on_first_attempt, frame.schema)
+
+    numbered = with_row_number(unreliable(spark.range(100, numPartitions=2)), [], ["id"], "n")
+    table = Table("numbered", record(id=BIGINT, n=BIGINT))
+    with warehouse.transaction() as transaction:
+        transaction.replace(table, unreliable(numbered))
+    assert rows(warehouse.read(table)) == [(n, n + 1) for n in range(100)]
+
+
+def test_only_inputs_that_would_leave_cores_idle_are_spread(spark, small_dir, large_dir, plan_of):
+    assert "Exchange" not in plan_of(Inputs(spark, small_dir).spread("raw_statements"))
+    spread = Inputs(spark, large_dir).spread("landed_pages")
+    assert spread.rdd.getNumPartitions() >= min(8, spark.sparkContext.defaultParallelism)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())

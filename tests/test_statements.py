@@ -134,9 +134,16 @@ def test_unknown_labels_get_the_nearest_known_one(table, dictionary):
     ]
 
 
-def test_a_dictionary_must_be_complete_and_small(spark, small_dir, table):
-    lines = Inputs(spark, small_dir)["label_dictionary"]
-    with pytest.raises(ValueError, match="no line for goodwill"):
-        labels.LabelDictionary.load(lines.where("column_name != 'goodwill'"))
+@pytest.mark.parametrize(
+    ("kept", "inventory"), [("column_name != 'goodwill'", 2.0), ("false", None)]
+)
+def test_a_column_without_a_dictionary_line_stays_null(spark, small_dir, table, kept, inventory):
+    partial = labels.LabelDictionary.load(Inputs(spark, small_dir)["label_dictionary"].where(kept))
+    given = table("period_statements", [statement(1, 2, {"Goodwill": 1.0, "Inventory": 2.0})])
+    merged = wide.MERGE_BY_SYMBOL.fold(wide.as_updates(given, partial))
+    assert rows(merged, "goodwill", "inventory") == [(None, inventory)]
+
+
+def test_a_dictionary_must_be_small_enough_to_inline(table):
     with pytest.raises(ValueError, match="at most"):
         labels.LabelDictionary.load(table("label_dictionary", [{}] * (labels.MAX_LABELS + 1)))
