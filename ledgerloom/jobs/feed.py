@@ -52,3 +52,11 @@ def apply_to_prices(inputs: Inputs, transaction: Transaction) -> None:
     records = feed.records(inputs["feed_records"], "price")
     upsert_prices(inputs, transaction, records)
     create_unknown_companies(inputs, transaction, records)
+
+
+def apply_to_all_tables(inputs: Inputs, transaction: Transaction) -> None:
+    """Update the directory, the compact statements and the prices together."""
+    records = inputs["feed_records"]
+    upsert_prices(inputs, transaction, feed.records(records, "price"))
+    merge_into(inputs, transaction, tables.CORE_FINANCIALS, feed.core_updates(records))
+    apply_to_directory(inputs, transaction)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import imported, quarantine, stored_directory
+from ledgerloom.jobs.common import imported, quarantine, stored, stored_directory
 from ledgerloom.operators import rekey
 from ledgerloom.operators.directory import EDGE_KEY
 from ledgerloom.operators.quarantine import as_rejects
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.warehouse import Transaction
+from ledgerloom.sources.warehouse import Table, Transaction
 
 
 def import_directory(inputs: Inputs, transaction: Transaction) -> None:
@@ -39,14 +39,9 @@ def publish_directory(inputs: Inputs, transaction: Transaction) -> None:
     """Write the directory in the relational layout. Ids that were given out before never change."""
     sectors, edges, companies = stored_directory(inputs, transaction)
     _require_known_sectors(sectors, edges, companies)
-    old_sectors, old_edges, old_companies = (
-        transaction.read(table) if transaction.has(table) else inputs[name]
-        for name, table in (
-            ("sectors", tables.PUBLISHED_SECTORS),
-            ("sector_edges", tables.PUBLISHED_SECTOR_EDGES),
-            ("companies", tables.PUBLISHED_COMPANIES),
-        )
-    )
+    old_sectors = _last_published(tables.PUBLISHED_SECTORS, inputs, transaction)
+    old_edges = _last_published(tables.PUBLISHED_SECTOR_EDGES, inputs, transaction)
+    old_companies = _last_published(tables.PUBLISHED_COMPANIES, inputs, transaction)
     transaction.replace(
         tables.PUBLISHED_SECTORS, rekey.assign_ids(sectors, old_sectors, ["catid"], "sector_id")
     )
@@ -63,6 +58,27 @@ def publish_directory(inputs: Inputs, transaction: Transaction) -> None:
     )
 
 
+def publish_histories(inputs: Inputs, transaction: Transaction) -> None:
+    """Write compact statements and prices in the relational layout, with the directory they use.
+
+    A period or day that was stored before keeps its ``row_id``.
+    """
+    old_companies = _last_published(tables.PUBLISHED_COMPANIES, inputs, transaction)
+    publish_directory(inputs, transaction)
+    owners = transaction.read(tables.PUBLISHED_COMPANIES).select("stock_symbol", "company_id")
+    for table, published in tables.PUBLISHED_HISTORIES.items():
+        old = rekey.with_symbols(_last_published(published, inputs, transaction), old_companies)
+        rows = rekey.assign_ids(stored(table, inputs, transaction), old, table.rule.key, "row_id")
+        transaction.replace(published, rows.join(owners, "stock_symbol"))
+
+
+def _last_published(table: Table, inputs: Inputs, transaction: Transaction) -> DataFrame:
+    """The rows whose ids are in use: those published before or, at first, the input table's."""
+    if transaction.has(table):
+        return transaction.read(table)
+    return inputs[table.name.removeprefix("published_")]
+
+
 def _keyless(rows: DataFrame, source: str, id_column: str, key: str) -> DataFrame:
     without_key = rows.where(F.col(key).isNull())
     return as_rejects(without_key, f"import_{source}", "null_key", seq=F.col(id_column))

@@ -70,8 +70,7 @@ def assign_ids(rows: DataFrame, stored: DataFrame, key: Sequence[str], id_column
     New ids follow the order of the keys, so a repeated run assigns the same ones.
     """
     kept = stored.groupBy(*key).agg(F.max(id_column).alias(id_column))
-    last_id = stored.agg(F.max(id_column)).first()[0] or 0
-    unknown = lookup(rows.select(*key), kept.select(*key), key, "left_anti")
-    numbered = with_row_number(unknown, [], key, id_column)
+    last_id = stored.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
+    numbered = with_row_number(lookup(rows, kept, key, "left_anti"), [], key, id_column)
     fresh = numbered.withColumn(id_column, F.col(id_column) + last_id)
-    return lookup(rows, kept.unionByName(fresh), key)
+    return lookup(rows, kept, key, "inner").unionByName(fresh)

@@ -4,7 +4,7 @@ A raw document maps each printed row label to its values, one per period. Typing
 transposing all work inside that one row, without a shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -106,7 +106,7 @@ def classify_by_position(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_cells(raw: DataFrame) -> DataFrame:
+def clean_cells(raw: DataFrame, captioned: Sequence[str] = CAPTIONED_LABELS) -> DataFrame:
     """One row per printed value, typed by its label, with an ``error`` where it cannot be read."""
     label, kind = F.col("label"), F.col("value_kind")
     value_kind = (
@@ -115,7 +115,7 @@ def clean_cells(raw: DataFrame) -> DataFrame:
         .otherwise("money")
     )
     lines = raw.select("seq", "mult", F.explode("data").alias("label", "tokens")).withColumns(
-        {"value_kind": value_kind, "tokens": _figures(label, F.col("tokens"))}
+        {"value_kind": value_kind, "tokens": _figures(label, F.col("tokens"), captioned)}
     )
     money = F.when(kind == "money", F.col("tokens")).otherwise(F.array())
     token, printed = F.col("cell.tokens"), F.col("cell.printed")
@@ -139,7 +139,9 @@ def clean_cells(raw: DataFrame) -> DataFrame:
     )
 
 
-def validate_statements(raw: DataFrame, dictionary: LabelDictionary) -> DataFrame:
+def validate_statements(
+    raw: DataFrame, dictionary: LabelDictionary, captioned: Sequence[str] = CAPTIONED_LABELS
+) -> DataFrame:
     """Type every document and give it a ``status``: ``ok``, ``eps`` or its first fault.
 
     The typed lists come along as ``period_endings``, ``quarter_endings``, ``quarter_labels`` and
@@ -152,8 +154,9 @@ def validate_statements(raw: DataFrame, dictionary: LabelDictionary) -> DataFram
     def in_dollars(_: Column, texts: Column) -> Column:
         return F.transform(dollars(texts), lambda printed: printed * F.col("mult"))
 
+    figures = F.transform_values("data", lambda label, tokens: _figures(label, tokens, captioned))
     typed = with_computed(
-        with_computed(with_roles(raw), _lines=F.transform_values("data", _figures)),
+        with_computed(with_roles(raw), _lines=figures),
         period_endings=F.transform(lines[PERIOD_ENDING_LABEL], us_date),
         quarter_endings=F.transform(lines[QUARTER_ENDING_LABEL], us_date),
         quarter_labels=lines[QUARTER_LABEL],
@@ -201,21 +204,20 @@ def rename_labels(validated: DataFrame, dictionary: LabelDictionary) -> DataFram
 
 def transpose_statements(documents: DataFrame) -> DataFrame:
     """One statement per position ``idx`` in the lists of each validated document."""
-    idx = F.col("idx")
-    periods = documents.where(F.col("n_periods") > 0).withColumn(
-        "idx", F.explode(F.sequence(F.lit(0), F.col("n_periods") - 1))
-    )
-    return periods.select(
-        "seq",
-        "idx",
-        "stock_symbol",
-        "duration",
-        "doc_type",
-        "mult",
-        F.get("period_endings", idx).alias("period_ending"),
-        F.get("quarter_endings", idx).alias("quarter_ending"),
-        F.get("quarter_labels", idx).alias("quarter_label"),
-        F.transform_values("amounts", lambda _, values: F.get(values, idx)).alias("amounts"),
+
+    def period(idx: Column) -> Column:
+        return F.struct(
+            F.get("period_endings", idx).alias("period_ending"),
+            F.get("quarter_endings", idx).alias("quarter_ending"),
+            F.get("quarter_labels", idx).alias("quarter_label"),
+            F.transform_values("amounts", lambda _, values: F.get(values, idx)).alias("amounts"),
+        )
+
+    periods = F.transform(F.sequence(F.lit(0), F.col("n_periods") - 1), period)
+    return (
+        documents.where(F.col("n_periods") > 0)
+        .select("*", F.posexplode(periods).alias("idx", "period"))
+        .select("seq", "idx", "stock_symbol", "duration", "doc_type", "mult", "period.*")
     )
 
 
@@ -239,7 +241,7 @@ def _untyped_keys(raw: DataFrame) -> DataFrame:
     return raw.where(_is_untyped()).select("seq", "stock_symbol")
 
 
-def _figures(label: Column, tokens: Column) -> Column:
+def _figures(label: Column, tokens: Column, captioned: Sequence[str]) -> Column:
     """A row's values without its caption. A null list counts as empty."""
-    figures = F.when(label.isin(*CAPTIONED_LABELS), F.slice(tokens, 2, F.size(tokens)))
+    figures = F.when(label.isin(*captioned), F.slice(tokens, 2, F.size(tokens)))
     return F.coalesce(figures, tokens, F.array())

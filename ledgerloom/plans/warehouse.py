@@ -62,6 +62,23 @@ def publish_directory_tables(
     )
 
 
+def publish_history_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Apply the feed, save compact statements and prices with surrogate ids, and list the ids."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    with warehouse.transaction() as transaction:
+        feed.apply_to_all_tables(inputs, transaction)
+        relational.publish_histories(inputs, transaction)
+    core = warehouse.read(tables.PUBLISHED_CORE_FINANCIALS).select(
+        F.lit("core_financials"), "row_id", "company_id", "period_ending"
+    )
+    prices = warehouse.read(tables.PUBLISHED_DAILY_PRICES).select(
+        F.lit("daily_prices"), "row_id", "company_id", "date"
+    )
+    return core.union(prices).toDF("target_table", "row_id", "company_id", "key_date")
+
+
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from ledgerloom.plans.common_sql import (
     STORED_SECTORS,
     by_symbol,
 )
-from ledgerloom.plans.feed_sql import UPSERT_COMPANIES
+from ledgerloom.plans.feed_sql import UPSERT_COMPANIES, UPSERT_CORE_FINANCIALS, UPSERT_PRICES
+from ledgerloom.schemas import CORE_KEY, PRICE_KEY
 
 IMPORT_DIRECTORY_TABLES = f"""
 SELECT 'sector' AS entity, catid AS entity_key, NULL AS parent_catid, name, NULL AS industry_catid
@@ -35,3 +36,23 @@ FROM ({UPSERT_COMPANIES})
 LEFT JOIN (SELECT stock_symbol, max(company_id) AS kept_id FROM companies GROUP BY stock_symbol)
     USING (stock_symbol)
 """
+
+
+def _published_history(table: str, merged: str, stored: str, key: tuple[str, ...]) -> str:
+    same_key = " AND ".join(f"n.{column} IS NOT DISTINCT FROM s.{column}" for column in key)
+    key_order = ", ".join(f"n.{column} NULLS FIRST" for column in key)
+    return f"""
+    SELECT '{table}' AS target_table,
+           coalesce(s.row_id, (SELECT coalesce(max(row_id), 0) FROM {table})
+               + row_number() OVER (PARTITION BY s.row_id ORDER BY {key_order})) AS row_id,
+           c.company_id, n.{key[1]} AS key_date
+    FROM ({merged}) n LEFT JOIN {stored} s ON {same_key}
+    LEFT JOIN ({PUBLISH_DIRECTORY_TABLES}) c ON c.stock_symbol = n.stock_symbol
+    """
+
+
+PUBLISH_HISTORY_TABLES = f"""
+{_published_history("core_financials", UPSERT_CORE_FINANCIALS, STORED_CORE, CORE_KEY)}
+UNION ALL
+{_published_history("daily_prices", UPSERT_PRICES, STORED_PRICES, PRICE_KEY)}
+"""

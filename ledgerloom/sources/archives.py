@@ -38,6 +38,7 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     folder = Folder(spark, path)
     if folder.exists("") and not folder.has_match("[^_.]*"):
+        # Without a single download, Spark would look for the symbol inside the files and fail.
         lines = spark.createDataFrame([], _PRICE_FILE_LINES)
     else:
         lines = spark.read.schema(_PRICE_FILE_LINES).text(path)

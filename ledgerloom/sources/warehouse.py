@@ -4,7 +4,7 @@ Every write goes to a new folder under ``tables/``. A transaction ends by adding
 ``commits/``, which lists the folders that make up each table and how far each job has got. Readers
 follow the last commit, so a failed run leaves the previous tables readable. Nothing is overwritten
 or deleted. Jobs may append and upsert side by side, given a file system with atomic renames. One
-that rewrites a table which another has changed meanwhile fails, and can be run again.
+that replaces a table which another has changed meanwhile fails, and can be run again.
 """
 
 import copy
@@ -112,13 +112,13 @@ class Transaction(Snapshot):
         super().__init__(spark, root, copy.deepcopy(state))
         self._start = state
         self._pool = pool
-        self._rewritten: set[str] = set()
+        self._origins: dict[str, str] = dict(state["origins"])  # folder of the last replacement
         self._writes: dict[str, Future] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. A keyed table needs them one per key."""
-        self._rewritten.add(table.name)
         self._write(table, rows, after=[])
+        self._origins[table.name] = self._folders[table.name][0]
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` without touching the stored ones."""
@@ -136,7 +136,6 @@ class Transaction(Snapshot):
             kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -1)
             newer = self._scan(table, folders[kept:]).unionByName(rows, allowMissingColumns=True)
             folders, rows = folders[:kept], table.rule.merge(newer)
-            self._rewritten.add(table.name)
         self._write(table, rows, after=folders)
 
     def last_written(self, table: Table) -> DataFrame:
@@ -156,19 +155,26 @@ class Transaction(Snapshot):
 
     def applied_to(self, latest: dict) -> dict:
         """The ``latest`` committed state with this transaction's changes on top of it."""
-        folders, progress = dict(latest["folders"]), dict(latest["progress"])
+        folders, origins, progress = latest["folders"], latest["origins"], latest["progress"]
         for name, own in self._folders.items():
-            if name not in self._rewritten:
-                folders[name] = folders.get(name, []) + [f for f in own if f in self._writes]
-            elif folders.get(name) == self._start["folders"].get(name):
-                folders[name] = own
+            before, now = self._start["folders"].get(name, []), folders.get(name, [])
+            origin = self._start["origins"].get(name)
+            dropped = set(before) - set(own)
+            if self._origins.get(name) != origin:
+                clashes = now != before
+                origins[name] = self._origins[name]
             else:
+                # Merging folders changes no row, unless their table has been replaced meanwhile.
+                clashes = bool(dropped) and origins.get(name) != origin
+            if clashes:
                 raise ConflictingCommit(f"Table {name} was changed by another writer.")
+            added = [folder for folder in own if folder not in before]
+            folders[name] = [folder for folder in now if folder not in dropped] + added
         for step, position in self.progress.items() - self._start["progress"].items():
             if progress.get(step) != self._start["progress"].get(step):
                 raise ConflictingCommit(f"Step {step} was also run by another writer.")
             progress[step] = position
-        return {"folders": folders, "progress": progress}
+        return {"folders": folders, "origins": origins, "progress": progress}
 
     def _write(self, table: Table, rows: DataFrame, after: list[str]) -> None:
         given = set(rows.columns)
@@ -219,7 +225,7 @@ class Warehouse:
             number += 1
         self._last_commit = number
         if number == 0:
-            return number, {"folders": {}, "progress": {}}
+            return number, {"folders": {}, "origins": {}, "progress": {}}
         return number, json.loads(self.root.read_text(_commit_file(number)))
 
 

@@ -70,10 +70,16 @@ DAILY_PRICES = Table(
 )
 HISTORIES = (CORE_FINANCIALS, FULL_FINANCIALS, DAILY_PRICES)
 
-# The directory in the relational layout, with surrogate ids.
+# The same in the relational layout, with surrogate ids.
 PUBLISHED_SECTORS = Table("published_sectors", INPUT_SCHEMAS["sectors"])
 PUBLISHED_SECTOR_EDGES = Table("published_sector_edges", INPUT_SCHEMAS["sector_edges"])
 PUBLISHED_COMPANIES = Table("published_companies", INPUT_SCHEMAS["companies"])
+PUBLISHED_CORE_FINANCIALS = Table("published_core_financials", INPUT_SCHEMAS["core_financials"])
+PUBLISHED_DAILY_PRICES = Table("published_daily_prices", INPUT_SCHEMAS["daily_prices"])
+PUBLISHED_HISTORIES = {
+    CORE_FINANCIALS: PUBLISHED_CORE_FINANCIALS,
+    DAILY_PRICES: PUBLISHED_DAILY_PRICES,
+}
 
 # From the collection of raw documents to the wide table.
 STOCK_SYMBOLS = Table("stock_symbols", record(stock_symbol=STRING))
