@@ -8,6 +8,7 @@ browser, it does not re-open a formatting tag such as ``<b>`` after its parent h
 
 import html
 import re
+from collections import defaultdict
 from html.entities import html5
 from itertools import batched
 from xml.etree.ElementTree import Element, SubElement
@@ -63,7 +64,7 @@ def parse(page: str) -> Element:
                 tree.start(tag, attributes)
         elif text_only:
             element = tree.add(Element(text_only.lower()))
-            element.text = html.unescape(content) if element.tag in _WITH_ENTITIES else content
+            element.text = _unescape(content) if element.tag in _WITH_ENTITIES else content
         else:
             tree.add(Element("#comment"))
         if text:
@@ -83,7 +84,14 @@ def _read_tag(source: str) -> tuple[bool, str, dict[str, str]]:
 
 def _decode_entity(match: re.Match) -> str:
     """In an attribute only a whole name is an entity, so ``&copy=1&regions`` stays a query."""
-    return html.unescape(match[0]) if match[1] is None else html5.get(match[1], match[0])
+    return _unescape(match[0]) if match[1] is None else html5.get(match[1], match[0])
+
+
+def _unescape(text: str) -> str:
+    try:
+        return html.unescape(text.replace("&nbsp;", "\N{NO-BREAK SPACE}"))
+    except ValueError:  # a character number with thousands of digits
+        return text
 
 
 class _OpenElements:
@@ -92,6 +100,7 @@ class _OpenElements:
     def __init__(self) -> None:
         self.stack = [Element("html")]
         self.tables: list[int] = []  # where in the stack each open table stands
+        self.opened_at: dict[str, list[int]] = defaultdict(list)  # where other tags were opened
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _IGNORED:
@@ -102,7 +111,7 @@ class _OpenElements:
             self._close("p", _TABLE_PARTS)
         element = self.add(Element(tag, attributes))
         if tag not in _EMPTY:
-            self.stack.append(element)
+            self._open(element)
 
     def start_table_part(self, tag: str, attributes: dict[str, str]) -> None:
         stack, tables = self.stack, self.tables
@@ -150,7 +159,7 @@ class _OpenElements:
             parent = self._table_holder()
             place = len(parent) - 1
         if "&" in text:
-            text = html.unescape(text.replace("&nbsp;", "\N{NO-BREAK SPACE}"))
+            text = _unescape(text)
         if place:
             parent[place - 1].tail = (parent[place - 1].tail or "") + text
         else:
@@ -160,15 +169,31 @@ class _OpenElements:
         """Content that stands in a table but outside its cells goes here, in front of the table."""
         return self.stack[self.tables[-1] - 1]
 
+    def _open(self, element: Element) -> None:
+        self.opened_at[element.tag].append(len(self.stack))
+        self.stack.append(element)
+
+    def _is_open(self, tag: str) -> bool:
+        """Answers without a search of the stack, which unclosed tags can make very deep."""
+        depths, stack = self.opened_at[tag], self.stack
+        while depths and (depths[-1] >= len(stack) or stack[depths[-1]].tag != tag):
+            depths.pop()
+        return bool(depths)
+
     def _close(self, tag: str, limits: set[str]) -> bool:
         """Close the innermost open ``tag``, unless one of ``limits`` was opened after it."""
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth].tag == tag:
-                # An inline tag that ends too early leaves the blocks inside it open.
-                inline = tag not in _BLOCKS and tag not in _TABLE_PARTS
-                inside = self.stack[depth + 1 :] if inline else ()
-                self.stack[depth:] = [element for element in inside if element.tag in _BLOCKS]
-                return True
-            if self.stack[depth].tag in limits:
-                break
-        return False
+        if tag not in _TABLE_PARTS and not self._is_open(tag):
+            return False
+        depth = len(self.stack) - 1
+        while self.stack[depth].tag != tag:
+            if depth == 0 or self.stack[depth].tag in limits:
+                return False
+            depth -= 1
+        inside = self.stack[depth + 1 :]
+        del self.stack[depth:]
+        if tag not in _BLOCKS and tag not in _TABLE_PARTS:
+            # An inline tag that ends too early leaves the blocks inside it open.
+            for element in inside:
+                if element.tag in _BLOCKS:
+                    self._open(element)
+        return True

@@ -56,11 +56,9 @@ def nearest_neighbours(
         .groupBy(*axes)
         .agg(F.sort_array(F.collect_list(F.struct("distance", "peer_id"))).alias("_nearest"))
     )
-    others = F.slice(
-        F.filter("_nearest", lambda peer: peer["peer_id"] != F.col(point_id)), 1, count
-    )
+    others = F.filter("_nearest", lambda peer: peer["peer_id"] != F.col(point_id))
     ranked = lookup(points, nearest, axes).select(
-        point_id, F.posexplode(others).alias("_n", "peer")
+        point_id, F.posexplode(F.slice(others, 1, count)).alias("_n", "peer")
     )
     return ranked.select(
         point_id, "peer.peer_id", "peer.distance", (F.col("_n") + 1).alias("peer_rank")

@@ -30,12 +30,11 @@ def latest_eps(landed_pages: DataFrame) -> DataFrame:
     """The latest EPS figure of each symbol and quarter, and how often that quarter was seen."""
     figures = pages.extract_eps(pages.scrape_filings(landed_pages, ["eps"]))
     key = ["stock_symbol", "period_ending"]
+    in_order = F.struct(*pages.EPS_ORDER, "eps")
     return (
         figures.dropna(subset="stock_symbol")
         .groupBy(*key)
-        .agg(
-            F.max(F.struct(*pages.EPS_ORDER, "eps")).alias("last"), F.count("*").alias("n_records")
-        )
+        .agg(F.max(in_order).alias("last"), F.count("*").alias("n_records"))
         .select(*key, "last.eps", "last.seq", "n_records")
     )
 

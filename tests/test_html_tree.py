@@ -88,6 +88,11 @@ def test_entities_are_decoded_once_and_query_strings_survive():
     assert link.text == "é\xa0&nbsp;©"
 
 
+def test_huge_nesting_and_absurd_entities_lose_no_text():
+    page = "<font>x<div></i>" * 30_000 + f"&#{'1' * 5000};x"
+    assert "".join(parse(page).itertext()).count("x") == 30_001
+
+
 TAGS = "table tr td th tbody caption div p a b li br html".split()
 
 
