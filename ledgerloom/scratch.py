@@ -6,6 +6,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -31,9 +33,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage. Meant for narrow rows and steps of a loop."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now and cut their lineage. Meant for narrow rows and steps of a loop.
+
+    The shuffles that led to them are not needed again, so their files are released at once.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        released = rows.select("*")  # a DataFrame takes the setting when it is made
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+    return released.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
