@@ -1,9 +1,12 @@
 """Document fingerprints that follow edit distance: Order MinHash.
 
 Each k-mer of a text, here eight bytes, is numbered by how often it has occurred before. For each of
-64 hash functions, the two numbered k-mers with the least hashes are put back in text order and hashed
-together (Marçais et al., "Locality-sensitive hashing for the edit distance", 2019). Unlike with plain
-MinHash, both moving and repeating passages lowers the likeness of two fingerprints.
+128 hash functions, the two numbered k-mers with the least hashes are put back in text order and
+hashed together (Marçais et al., "Locality-sensitive hashing for the edit distance", 2019). Unlike
+with plain MinHash, both moving and repeating passages lowers the likeness of two fingerprints.
+
+The hash functions are rotations of one, ``(h - c) mod 2³²`` for evenly spaced ``c``. One sort thus
+gives the minima of all, and they are different k-mers wherever the text has enough.
 """
 
 from itertools import pairwise
@@ -15,67 +18,67 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
 
-N_TUPLES = 64
+N_TUPLES = 128
 TUPLE_DIGITS = 4
 
 _KMER_BYTES = 8
-_KMERS_AT_ONCE = 2048
+_PLACE = np.uint64(0xFFFFFFFF)
 
 
 def fingerprint(text: Column, tuple_size: int = 2) -> Column:
-    """256 hexadecimal digits for the whole text. Equal texts have equal fingerprints.
+    """512 hexadecimal digits for the whole text. Equal texts have equal fingerprints.
 
     Null is the empty text. A text shorter than a k-mer is its own only k-mer, and one with fewer
-    k-mers than ``tuple_size`` has all of them in every tuple.
+    k-mers than ``tuple_size`` has all of them in every tuple. Of equal hashes the earlier is less.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         data, offsets = arrays.flat_bytes(texts)
-        kmers = (_numbered_kmers(data[start:end]) for start, end in pairwise(offsets.tolist()))
-        multipliers = (arrays.mix(np.arange(N_TUPLES)) | 1).astype(np.uint32)[:, None]
-        return pa.array([_signature(one, multipliers, tuple_size) for one in kmers])
+        kmers = (numbered_kmers(data[start:end]) for start, end in pairwise(offsets.tolist()))
+        return pa.array([_hexadecimal(one[least_in_order(one, tuple_size)]) for one in kmers])
 
     return arrays.block_udf(fingerprints, pa.string())(text.cast("string"))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of tuples, from 0 to 1, that two fingerprints have in common; null if one is null."""
+    """The share of tuples, from 0 to 1, that two fingerprints have in common; null if one is."""
 
     def agree(start: Column) -> Column:
-        return F.substring(one, start, TUPLE_DIGITS) == F.substring(other, start, TUPLE_DIGITS)
+        left, right = (F.substring(c.cast("binary"), start, TUPLE_DIGITS) for c in (one, other))
+        return left == right
 
     starts = F.sequence(F.lit(1), F.lit(N_TUPLES * TUPLE_DIGITS), F.lit(TUPLE_DIGITS))
     return F.when(one.isNotNull() & other.isNotNull(), F.size(F.filter(starts, agree)) / N_TUPLES)
 
 
-def _numbered_kmers(text: np.ndarray) -> np.ndarray:
+def numbered_kmers(text: np.ndarray) -> np.ndarray:
     """In text order, a hash of each k-mer together with the number of its earlier occurrences."""
     if len(text) < _KMER_BYTES:
         return arrays.mix(np.array([int.from_bytes(b"\x01" + text.tobytes())], np.uint64))
     kmers = arrays.mix(arrays.eight_bytes(text)[: 1 - _KMER_BYTES])
-    places = np.arange(len(kmers), dtype=np.uint64)
-    # With the place in its low bits, a plain sort groups equal k-mers and keeps them in text order.
-    place_bits = len(kmers).bit_length()
-    ordered = np.sort(kmers >> place_bits << place_bits | places)
-    earlier = places - np.maximum.accumulate(arrays.run_starts(ordered >> place_bits) * places)
-    again = np.flatnonzero(earlier)
-    repeats = ordered[again] & (1 << place_bits) - 1
-    kmers[repeats] = arrays.mix(kmers[repeats] + earlier[again])
+    ordered, turns = _by_hash_and_place(kmers), np.arange(len(kmers), dtype=np.uint64)
+    earlier = turns - np.maximum.accumulate(arrays.run_starts(ordered >> 32) * turns)
+    again = np.flatnonzero(earlier > 0)
+    places = ordered[again] & _PLACE
+    kmers[places] = arrays.mix(kmers[places] + earlier[again])
     return kmers
 
 
-def _signature(kmers: np.ndarray, multipliers: np.ndarray, tuple_size: int) -> str:
-    short, functions = kmers.astype(np.uint32), np.arange(N_TUPLES)
-    contenders = []
-    for first in range(0, len(kmers), _KMERS_AT_ONCE):
-        hashes = short[first : first + _KMERS_AT_ONCE] * multipliers
-        for _ in range(min(tuple_size, hashes.shape[1])):
-            least = hashes.argmin(axis=1)
-            hashes[functions, least] = np.iinfo(np.uint32).max
-            contenders.append(first + least)
-    places = np.array(contenders).T
-    least = np.argsort(short[places] * multipliers, axis=1, kind="stable")[:, :tuple_size]
-    tuples = np.zeros(N_TUPLES, np.uint64)
-    for place in np.sort(places[functions[:, None], least], axis=1).T:
-        tuples = (tuples ^ kmers[place]) * arrays.ODD_MULTIPLIER
-    return (tuples >> 64 - 4 * TUPLE_DIGITS).astype(">u2").tobytes().hex()
+def least_in_order(kmers: np.ndarray, tuple_size: int) -> np.ndarray:
+    """Per hash function, the places of the k-mers with the least hashes, in text order."""
+    ordered = _by_hash_and_place(kmers)
+    rotations = np.arange(N_TUPLES, dtype=np.uint64) * np.uint64(2**64 // N_TUPLES)
+    ranks = np.searchsorted(ordered, rotations)[:, None] + np.arange(min(tuple_size, len(kmers)))
+    return np.sort(ordered[ranks % len(kmers)] & _PLACE, axis=1)
+
+
+def _by_hash_and_place(kmers: np.ndarray) -> np.ndarray:
+    """The upper half of each hash with the k-mer's place as its lower half, in ascending order."""
+    return np.sort(kmers & ~_PLACE | np.arange(len(kmers), dtype=np.uint64))
+
+
+def _hexadecimal(tuples: np.ndarray) -> str:
+    hashes = np.zeros(N_TUPLES, np.uint64)
+    for kmers in tuples.T:
+        hashes = (hashes ^ kmers) * arrays.ODD_MULTIPLIER
+    return (hashes >> 64 - 4 * TUPLE_DIGITS).astype(">u2").tobytes().hex()
