@@ -11,14 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerloom.llm import arrays
 from ledgerloom.llm.bin_plan import Bins, plan_bins
-from ledgerloom.llm.word_cache import BLOCK_BYTES, TOKEN_IDS, WordCache
+from ledgerloom.llm.token_encoder import TokenEncoder
+from ledgerloom.llm.word_cache import BLOCK_BYTES, per_worker
 from ledgerloom.operators.ordering import with_row_number
 from ledgerloom.scratch import materialize
 
@@ -26,8 +25,6 @@ SEQUENCE_TOKENS = 4096
 
 _ID_BYTES = 4
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "start")
-# Words with every kind of ASCII white space between them, to see whether a tokenizer ignores it.
-_SPACING_PROBE = "One word,  two's\t3\nfour\r\n5 (six)\x0bé\x0c. the"
 
 
 def cut_pieces(
@@ -39,12 +36,12 @@ def cut_pieces(
     ``ids`` (little-endian unsigned 32-bit numbers). All pieces but a document's last are full. A null
     or empty text is just ``end_id``. Every row is cut, whatever its id; other columns are ignored.
     """
+    encoder = per_worker(lambda: TokenEncoder(tokenizer_json))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(tokenizer_json)
         for batch in batches:
             for rows in arrays.text_blocks(batch["text"], BLOCK_BYTES):
-                ids, offsets = arrays.flat_lists(encoder.encode(batch["text"][rows]))
+                ids, offsets = arrays.flat_lists(encoder().encode(batch["text"][rows]))
                 ids = np.insert(ids.to_numpy().astype("<u4"), offsets[1:], end_id)
                 sizes = np.diff(offsets) + 1
                 n_pieces = -(-sizes // capacity)
@@ -123,23 +120,3 @@ def _slots(spark: SparkSession, plan: list[Bins]) -> DataFrame:
         first_sequence += count
     values = np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS))
     return spark.createDataFrame(pa.table(list(values.T), names=_SLOT_COLUMNS))
-
-
-class _Encoder:
-    """Encodes word by word through a cache if the tokenizer drops white space, else text by text."""
-
-    def __init__(self, tokenizer_json: str) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, *words = self._encode_all([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._cache = WordCache(self._encode_all) if whole == sum(words, []) else None
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._cache:
-            return pa.array(self._encode_all(arrays.strings(texts)), TOKEN_IDS)
-        words, offsets = arrays.flat_lists(pc.ascii_split_whitespace(texts))
-        return self._cache.encode(words.cast(pa.large_binary()), offsets)
-
-    def _encode_all(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

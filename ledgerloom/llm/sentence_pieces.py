@@ -12,11 +12,9 @@ Tokenization", 2023). The search forbids all other transitions, and so gives the
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from os.path import commonprefix
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +24,14 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from ledgerloom.llm import arrays
-from ledgerloom.llm.word_cache import BLOCK_BYTES, TOKEN_IDS, WordCache
+from ledgerloom.llm.word_cache import BLOCK_BYTES, TOKEN_IDS, WordCache, per_worker
 
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _UNKNOWN_PENALTY = 10.0
-_MAX_CACHED_PAIRS = 500_000
+_MAX_CACHED_PAIRS = 400_000
+# The best segmentation of a prefix: its score, its last piece, and the path before that piece.
+_Path = tuple[float, str, "_Path | None"]
 
 
 @dataclass(frozen=True)
@@ -85,16 +85,12 @@ def encode_pieces(model: PieceModel, text: Column) -> Column:
 
     A character outside the vocabulary becomes its bytes, or the unknown id if the model has none.
     """
+    cache = per_worker(lambda: WordCache(Lattice(model).segment))
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = WordCache(Lattice(model).segment)
-        for texts in batches:
-            blocks = (texts[rows] for rows in arrays.text_blocks(texts, BLOCK_BYTES))
-            ids = [cache.encode(*_marked_words(block)) for block in blocks]
-            yield pa.chunked_array(ids, TOKEN_IDS).combine_chunks()
+    def encode(texts: pa.Array) -> pa.Array:
+        return cache().encode(*_marked_words(texts))
 
-    return encode(F.make_valid_utf8(text.cast("string")))
+    return arrays.block_udf(encode, TOKEN_IDS, BLOCK_BYTES)(F.make_valid_utf8(text.cast("string")))
 
 
 def decode_pieces(model: PieceModel, ids: Column) -> Column:
@@ -129,14 +125,6 @@ def decode_pieces(model: PieceModel, ids: Column) -> Column:
     return decode(ids.cast("array<int>"))
 
 
-class _Path(NamedTuple):
-    """The best segmentation of a prefix: its score, last piece, and the path before that piece."""
-
-    score: float
-    piece: str
-    before: "_Path | None"
-
-
 class Lattice:
     """Segments words with one model."""
 
@@ -149,32 +137,35 @@ class Lattice:
     def segment(self, words: list[str]) -> list[list[int]]:
         """The ids of each word, in which spaces stand for word marks."""
         found: list[list[int]] = [[]] * len(words)
-        columns, previous = [_Path(0.0, "", None)], ""
+        columns, previous = [(0.0, "", None)], ""
+        best_path = self._only_allowed_path if self._model.by_merges else self._highest_path
         for place in sorted(range(len(words)), key=words.__getitem__):
             word = words[place].replace(" ", WORD_MARK)
             del columns[len(commonprefix((previous, word))) + 1 :]
             for end in range(len(columns), len(word) + 1):
-                columns.append(self._best_path(word, end, columns))
+                columns.append(best_path(word, end, columns))
             found[place], previous = self._ids(columns[-1]), word
         return found
 
-    def _best_path(self, word: str, end: int, columns: list[_Path]) -> _Path:
-        scores, by_merges = self._model.scores, self._model.by_merges
-        start, piece = end - 1, word[end - 1]
-        best_start, best_score = start, -math.inf
-        if piece not in scores:
-            best_score = columns[start].score + self._unknown_score
-        while start >= 0 and (piece := word[start:end]) in self._endings:
-            if piece in scores:
-                before = columns[start]
-                score = before.score + scores[piece]
-                if by_merges:
-                    if self._may_follow(before.piece, piece):
-                        return _Path(score, piece, before)
-                elif score >= best_score:
-                    best_start, best_score = start, score
-            start -= 1
-        return _Path(best_score, word[best_start:end], columns[best_start])
+    def _highest_path(self, word: str, end: int, columns: list[_Path]) -> _Path:
+        scores, letter = self._model.scores, word[end - 1]
+        best = columns[-1][0] + scores.get(letter, self._unknown_score), letter, columns[-1]
+        for start in range(end - 2, -1, -1):
+            if (piece := word[start:end]) not in self._endings:
+                break
+            if piece in scores and (score := columns[start][0] + scores[piece]) >= best[0]:
+                best = score, piece, columns[start]
+        return best
+
+    def _only_allowed_path(self, word: str, end: int, columns: list[_Path]) -> _Path:
+        """Exactly one path is allowed, so if no longer piece may end here, the last letter does."""
+        scores = self._model.scores
+        for start in range(end - 2, -1, -1):
+            if (piece := word[start:end]) not in self._endings:
+                break
+            if piece in scores and self._may_follow(columns[start][1], piece):
+                return 0.0, piece, columns[start]
+        return 0.0, word[end - 1], columns[-1]
 
     def _may_follow(self, left: str, right: str) -> bool:
         allowed = self._allowed.get((left, right))
@@ -199,14 +190,14 @@ class Lattice:
 
     def _ids(self, path: _Path) -> list[int]:
         model, backwards = self._model, []
-        while path.before:
-            if path.piece in model.ids:
-                backwards.append(model.ids[path.piece])
+        while path[2]:
+            _, piece, path = path
+            if piece in model.ids:
+                backwards.append(model.ids[piece])
             elif model.byte_ids:
-                backwards.extend(model.byte_ids[byte] for byte in reversed(path.piece.encode()))
+                backwards.extend(model.byte_ids[byte] for byte in reversed(piece.encode()))
             elif backwards[-1:] != [model.unknown_id]:
                 backwards.append(model.unknown_id)
-            path = path.before
         return backwards[::-1]
 
 

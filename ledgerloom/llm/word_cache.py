@@ -5,6 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from ledgerloom.llm.arrays import flat_lists
 
@@ -12,11 +13,23 @@ TOKEN_IDS = pa.list_(pa.int32())
 BLOCK_BYTES = 1 << 22
 
 
+def per_worker[T](create: Callable[[], T]) -> Callable[[], T]:
+    """A getter for a value that each Python worker creates once and keeps from task to task."""
+    holder = SparkSession.active().sparkContext.broadcast([])
+
+    def get():
+        if not holder.value:
+            holder.value.append(create())
+        return holder.value[0]
+
+    return get
+
+
 class WordCache:
-    """Encodes a word only when a task first meets it. A full cache starts afresh."""
+    """Encodes a word only when it is first met. A full cache starts afresh."""
 
     def __init__(
-        self, encode: Callable[[list[str]], list[list[int]]], max_bytes: int = 1 << 25
+        self, encode: Callable[[list[str]], list[list[int]]], max_bytes: int = 1 << 26
     ) -> None:
         self._encode = encode
         self._max_bytes = max_bytes
