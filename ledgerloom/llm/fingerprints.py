@@ -42,13 +42,9 @@ def fingerprint(text: Column, tuple_size: int = 2) -> Column:
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of tuples, from 0 to 1, that two fingerprints have in common; null if one is."""
-
-    def agree(start: Column) -> Column:
-        left, right = (F.substring(c.cast("binary"), start, TUPLE_DIGITS) for c in (one, other))
-        return left == right
-
-    starts = F.sequence(F.lit(1), F.lit(N_TUPLES * TUPLE_DIGITS), F.lit(TUPLE_DIGITS))
-    return F.when(one.isNotNull() & other.isNotNull(), F.size(F.filter(starts, agree)) / N_TUPLES)
+    left, right = (F.regexp_extract_all(c, F.lit("." * TUPLE_DIGITS), 0) for c in (one, other))
+    agreements = F.zip_with(left, right, lambda a, b: (a == b).cast("int"))
+    return F.aggregate(agreements, F.lit(0), lambda total, agrees: total + agrees) / N_TUPLES
 
 
 def numbered_kmers(text: np.ndarray) -> np.ndarray:
