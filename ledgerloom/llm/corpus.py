@@ -12,5 +12,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_vocabulary(name: str, tokenizer_dir: str | None = None) -> bytes:
-    """A file in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``. Executors do not need the file."""
+    """A file in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``. Executors do not need it."""
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name).read_bytes()

@@ -81,7 +81,8 @@ def keep_identified(
     """The rows whose ``text`` is in one of ``languages``, by default any that the model knows.
 
     Unrelated profiles have cosines of about ``dimensions ** -0.5``. The default ``min_score`` lies
-    well above that, and rejects unknown scripts and scraps too short to tell. Columns are unchanged.
+    well above that, and rejects unknown scripts and scraps too short to tell. Columns are
+    unchanged.
     """
     wanted = set(model.languages if languages is None else languages)
 

@@ -2,9 +2,9 @@
 
 Content and clutter lie on different tag paths. A content path has much text, long blocks and much
 punctuation; menus and teasers have little of each. These features are summed per path, fused into
-one score, smoothed, and held against a threshold (after Wu et al., "Web News Extraction via Tag Path
-Feature Fusion", 2016). Smoothing is what keeps headings, lists and short paragraphs: paths that
-differ only in such tags share their scores.
+one score, smoothed, and held against a threshold (after Wu et al., "Web News Extraction via Tag
+Path Feature Fusion", 2016). Smoothing is what keeps headings, lists and short paragraphs: paths
+that differ only in such tags share their scores.
 
 Each page is judged on its own, so nothing is shuffled and no site is a hot key.
 """

@@ -1,13 +1,13 @@
 """Near-duplicate documents, by a multi-index Hamming join of b-bit MinHash signatures.
 
 Documents with equal shingle sets are reduced to one first. The rest are indexed by the keys of
-``signatures.Scheme``, so that any two within the Hamming radius meet in some bucket. A pair is a link
-only if the similarity of its full shingle sets confirms it.
+``signatures.Scheme``, so that any two within the Hamming radius meet in some bucket. A pair is a
+link only if the similarity of its full shingle sets confirms it.
 
-A bucket of n near copies has n² pairs, but n links already connect it. So each bucket is first tried
-as a star around its most central member. Then, wherever a bucket still spans several components, its
-members are compared across components, in tiles of bounded size. No link that could join two
-components is skipped.
+A bucket of n near copies has n² pairs, but n links already connect it. So each bucket is first
+tried as a star around its most central member. Then, wherever a bucket still spans several
+components, its members are compared across components, in tiles of bounded size. No link that could
+join two components is skipped.
 """
 
 from collections.abc import Iterator
@@ -144,7 +144,9 @@ def _pairs_across(
         .join(suspects, "id")
         .withColumn("slot", slot)
         .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
-        .groupBy("key", F.least("slot", "met").alias("low"), F.greatest("slot", "met").alias("high"))
+        .groupBy(
+            "key", F.least("slot", "met").alias("low"), F.greatest("slot", "met").alias("high")
+        )
         .agg(F.collect_list(F.struct("slot", "id", "component", "sketch")).alias("members"))
     )
     return tiles.mapInArrow(partial(_compare_tiles, scheme), "id long, other long").distinct()

@@ -33,8 +33,9 @@ def cut_pieces(
     """Each ``text`` as token ids followed by ``end_id``, in pieces of at most ``capacity`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
-    ``ids`` (little-endian unsigned 32-bit numbers). All pieces but a document's last are full. A null
-    or empty text is just ``end_id``. Every row is cut, whatever its id; other columns are ignored.
+    ``ids`` (little-endian unsigned 32-bit numbers). All pieces but a document's last are full. A
+    null or empty text is just ``end_id``. Every row is cut, whatever its id; other columns are
+    ignored.
     """
     encoder = per_worker(lambda: TokenEncoder(tokenizer_json))
 
@@ -65,9 +66,10 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add the ``sequence_id`` of each piece and its ``offset`` there, gapless from 0.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns are
-    carried along, except that the two new ones replace any of their names. Among pieces of one
-    length, the order of ``doc_id`` and ``piece`` decides; repeated rows each get a place of their own.
+    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns
+    are carried along, except that the two new ones replace any of their names. Among pieces of one
+    length, the order of ``doc_id`` and ``piece`` decides; repeated rows each get a place of their
+    own.
     """
     columns = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     stored = materialize(
@@ -92,7 +94,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order."""
+    """Per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets`` in order."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
@@ -108,13 +110,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _slots(spark: SparkSession, plan: list[Bins]) -> DataFrame:
-    """Which ranks of each length go into which sequences. The capacity bounds the number of rows."""
+    """Which ranks of each length go into which sequences. The capacity bounds their number."""
     rows, placed, first_sequence = [], Counter(), 0
     for count, contents in plan:
         start = 0
         for length, each in contents:
             first_rank = placed[length] + 1
-            rows.append((length, first_rank, first_rank + count * each, each, first_sequence, start))
+            rows.append(
+                (length, first_rank, first_rank + count * each, each, first_sequence, start)
+            )
             placed[length] += count * each
             start += length * each
         first_sequence += count

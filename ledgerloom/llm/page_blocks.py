@@ -18,7 +18,9 @@ _PROSE = HEADINGS | frozenset(
     "address blockquote caption dd details dl dt figcaption figure header hgroup hr li ol p pre "
     "summary table td th tr ul".split()
 )
-_LAYOUT = frozenset("article aside center dialog div fieldset footer form main menu nav section".split())
+_LAYOUT = frozenset(
+    "article aside center dialog div fieldset footer form main menu nav section".split()
+)
 # Elements whose content a reader does not see as text.
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg "

@@ -56,7 +56,9 @@ def encode_documents(
     encoded = docs.select("doc_id", "text", encode_pieces(model, F.col("text")).alias("ids"))
     round_trip = decode_pieces(model, F.col("ids")) == F.coalesce("text", F.lit(""))
     return encoded.select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip")
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias(
+            "round_trip"
+        )
     )
 
 
@@ -70,7 +72,7 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the training sequences, and a checksum of its ids."""
     tokenizer = read_vocabulary(PACKING_TOKENIZER, tokenizer_dir).decode()
     pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -2,14 +2,14 @@
 
 One suffix array of a large corpus cannot be built or shuffled, and is not needed:
 
-1. Each window of ``min_bytes`` belongs to the bucket of its least q-gram. Equal windows thus share a
-   bucket, and neighbouring windows mostly do, so they travel together as one segment.
+1. Each window of ``min_bytes`` belongs to the bucket of its least q-gram. Equal windows thus share
+   a bucket, and neighbouring windows mostly do, so they travel together as one segment.
 2. Buckets are counted by their keys alone. One with a single segment that holds its q-gram once has
    no repeat, and most text never moves in this form.
 3. A task refines the suffixes of many buckets at once (``suffix_sort``), and marks each window that
    has an equal one before it.
-4. A bucket too large for that is dealt into parts. The windows that come first in their part go round
-   again with a longer q-gram, which tells them apart, until every bucket has been seen whole.
+4. A bucket too large for that is dealt into parts. The windows that come first in their part go
+   round again with a longer q-gram, which tells them apart, until every bucket has been seen whole.
 
 Hashes only decide where windows meet. Whether they are equal is decided on their bytes.
 """
@@ -31,7 +31,9 @@ _SCAN_BYTES = 1 << 16
 _SORT_BYTES = 1 << 18
 _MAX_SEGMENT_WINDOWS = 256
 _DOCUMENT = ["doc", "variant"]
-_SEGMENTS = "bucket long, part long, is_split boolean, doc long, variant int, start long, data binary"
+_SEGMENTS = (
+    "bucket long, part long, is_split boolean, doc long, variant int, start long, data binary"
+)
 _FINDINGS = "doc long, variant int, start long, end long, data binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -41,11 +43,13 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_rows: int = 4096)
 
     A byte of a text's UTF-8 is removed if it lies in a string of ``min_bytes`` that also starts
     earlier: in a document with a smaller id, or in the same one. Strings may overlap, never cross
-    documents, and are judged on the input. ``spans`` lists the longest removed runs in order, each as
-    ``start`` and exclusive ``end``. A task sorts about ``bucket_rows`` segments of a bucket at most.
+    documents, and are judged on the input. ``spans`` lists the longest removed runs in order, each
+    as ``start`` and exclusive ``end``. A task sorts about ``bucket_rows`` segments of a bucket at
+    most.
 
-    A null text is empty, and a null id comes last. Rows that repeat id and text are one document and
-    get the same result; different texts under one id are ordered by hash. Other columns are ignored.
+    A null text is empty, and a null id comes last. Rows that repeat id and text are one document
+    and get the same result; different texts under one id are ordered by hash. Other columns are
+    ignored.
     """
     result = pa.struct({"spans": _SPANS, "kept": pa.binary()})
     cut = arrays.block_udf(_cut_bytes, result)(_utf8("row.text"), "hits")
@@ -93,7 +97,8 @@ def _with_hits(docs: DataFrame, min_bytes: int, bucket_rows: int) -> DataFrame:
         stretches = findings.where(F.col("data").isNotNull()).drop("end")
         gram_bytes = min(2 * gram_bytes, min_bytes)
     hits = F.collect_list(F.struct("start", "end")).alias("hits")
-    return rows.join(reduce(DataFrame.union, found).groupBy(*_DOCUMENT).agg(hits), _DOCUMENT, "left")
+    per_document = reduce(DataFrame.union, found).groupBy(*_DOCUMENT).agg(hits)
+    return rows.join(per_document, _DOCUMENT, "left")
 
 
 def _refine(stretches: DataFrame, min_bytes: int, gram_bytes: int, bucket_rows: int) -> DataFrame:
@@ -209,7 +214,7 @@ def _cut_segments(
 def _scan(
     function: Callable[[pa.RecordBatch], pa.RecordBatch], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Apply ``function`` to blocks that fit in the cache, and pass its results on in larger ones."""
+    """Apply ``function`` to blocks that fit in the cache, and pass results on in larger ones."""
     for batch in batches:
         for rows in arrays.text_blocks(batch["data"], 16 * _SCAN_BYTES):
             large = batch[rows]
@@ -287,7 +292,9 @@ def _kept_parts(texts: pa.Array, hits: pa.Array) -> tuple[pa.Array, list[list[me
     data, offsets = arrays.flat_bytes(texts)
     row, starts, ends = _merged_spans(offsets, hits)
     span_offsets = np.searchsorted(row, np.arange(len(texts) + 1))
-    spans = pa.StructArray.from_arrays([starts - offsets[row], ends - offsets[row]], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [starts - offsets[row], ends - offsets[row]], ["start", "end"]
+    )
     parts = []
     for number in range(len(texts)):
         own = slice(span_offsets[number], span_offsets[number + 1])

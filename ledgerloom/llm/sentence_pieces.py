@@ -5,9 +5,9 @@ The distinct words of a block are sorted, which lists the nodes of their trie de
 lattice column of a prefix depends on nothing after it, so a word keeps the columns that it shares
 with the word before it and computes only the rest.
 
-For a unigram model the best path has the greatest sum of scores. The scores of a byte-pair model are
-merge ranks instead, and its segmentation is the only one in which every two neighbours would also
-be merged into just these two pieces on their own (Berglund and van der Merwe, "Formalizing BPE
+For a unigram model the best path has the greatest sum of scores. The scores of a byte-pair model
+are merge ranks instead, and its segmentation is the only one in which every two neighbours would
+also be merged into just these two pieces on their own (Berglund and van der Merwe, "Formalizing BPE
 Tokenization", 2023). The search forbids all other transitions, and so gives the model's own ids.
 """
 

@@ -2,8 +2,8 @@
 
 The distance of two signatures is the number of positions in which they differ. Cut into m chunks,
 two signatures at a distance below 2m must have a chunk with at most one error (Norouzi, Punjani and
-Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012). Each chunk is therefore indexed
-once for every position in which that error may lie, with that position left out.
+Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012). Each chunk is therefore
+indexed once for every position in which that error may lie, with that position left out.
 """
 
 import math
@@ -58,7 +58,7 @@ class Scheme:
 
     @cached_property
     def layout(self) -> np.dtype:
-        """A sketch: the set's size, its signature, and whether each hash range holds an odd count."""
+        """A sketch: the set's size, its signature, and the parity of each hash class's count."""
         return np.dtype(
             [
                 ("size", np.int64),
@@ -99,7 +99,9 @@ class Scheme:
         sketches["size"] = sizes = [len(shingles) for shingles in sets]
         sketches["signature"] = arrays.mix(minima).astype(_SYMBOL)
         sketches["parity"] = np.packbits(parity, axis=1).view(np.uint64)
-        packed = arrays.binary_array(sketches.view(np.uint8), sketches.itemsize * np.r_[: len(sets) + 1])
+        packed = arrays.binary_array(
+            sketches.view(np.uint8), sketches.itemsize * np.r_[: len(sets) + 1]
+        )
         digests = [blake2b(shingles, digest_size=16).digest() for shingles in sets]
         return pa.StructArray.from_arrays([sizes, digests, packed], SKETCHED.names)
 
@@ -119,7 +121,8 @@ class Scheme:
         """Whether pairs of sketches lie within the radius, and are not proven to be too different.
 
         Each parity bit that differs takes a shingle that only one set has, as does each unit by
-        which the sizes differ. That bound loses no link, and spares most short texts the full check.
+        which the sizes differ. That bound loses no link, and spares most short texts the full
+        check.
         """
         distance = (left["signature"] != right["signature"]).sum(axis=1)
         flipped = np.bitwise_count(left["parity"] ^ right["parity"]).sum(axis=1, dtype=np.int64)

@@ -44,9 +44,9 @@ def similar_vector_groups(
     ``threshold`` or more. No other pair ever is; of these, each shard finds ``min_recall`` in its
     audit. ``component_id`` is the least id that links reach, and that row is kept.
 
-    A row has no link if its id, label or vector is null, or if the vector is empty, zero, or holds a
-    null or a value that is not finite. Vectors of different lengths are not compared. A repeated row
-    is a copy like any other. Other columns are ignored.
+    A row has no link if its id, label or vector is null, or if the vector is empty, zero, or holds
+    a null or a value that is not finite. Vectors of different lengths are not compared. A repeated
+    row is a copy like any other. Other columns are ignored.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1.")
@@ -58,7 +58,9 @@ def similar_vector_groups(
         & F.exists(vector, lambda x: x != 0)
     )
     space = F.concat_ws(":", F.size(vector), F.col("label").cast("string")).cast("binary")
-    digest = F.struct(space.alias("space"), F.xxhash64(vector), F.xxhash64(F.reverse(vector), space))
+    digest = F.struct(
+        space.alias("space"), F.xxhash64(vector), F.xxhash64(F.reverse(vector), space)
+    )
     rows = vectors.select(
         F.col("vec_id").cast("long"), F.when(usable, digest).alias("digest"), vector.alias("vector")
     )
@@ -128,11 +130,13 @@ class _Shard(NamedTuple):
     def restore(cls, row: dict) -> "_Shard":
         ids, copies = (np.frombuffer(row[name], np.int64) for name in ("ids", "copies"))
         vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
-        graph = SmallWorld.restore(vectors.astype(np.float32), np.frombuffer(row["links"], np.int32))
+        graph = SmallWorld.restore(
+            vectors.astype(np.float32), np.frombuffer(row["links"], np.int32)
+        )
         return cls(ids, copies, vectors, graph, row["beam"])
 
     def matches(self, queries: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-        """Blocks of verified pairs of query and node. A beam that holds the shard is a full scan."""
+        """Blocks of verified pairs of query and node. The widest beam is a full scan."""
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             block = queries[first : first + _QUERIES_AT_ONCE]
             if self.beam >= len(self.ids):

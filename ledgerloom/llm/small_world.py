@@ -25,7 +25,8 @@ _EXPANDED_AT_ONCE = 4
 class SmallWorld:
     """``layers[0]`` lists each node's neighbours. A higher layer does so for the first few nodes.
 
-    The vectors must be in random order, which makes the first ones a fair sample. Node 0 is the entry.
+    The vectors must be in random order, which makes the first ones a fair sample. Node 0 is the
+    entry.
     """
 
     vectors: np.ndarray
@@ -50,8 +51,10 @@ class SmallWorld:
         """All layers as one flat array."""
         return np.concatenate(self.layers).ravel()
 
-    def within(self, queries: np.ndarray, cosine: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and node that reach ``cosine``, as far as a search with ``beam`` finds them.
+    def within(
+        self, queries: np.ndarray, cosine: float, beam: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of query and node that reach ``cosine``, as far as ``beam`` finds them.
 
         From the matches in the beam, the search spreads along links in both directions for as long
         as it meets further matches. The beam thus limits the effort, but not the number of results.
@@ -121,7 +124,7 @@ class SmallWorld:
         return nodes, cosines
 
     def _insert(self, new: np.ndarray) -> None:
-        """Link new nodes, on each of their layers, to near ones in the graph and among themselves."""
+        """Link new nodes, on each of their layers, to near ones, old or new."""
         entries = np.full((len(new), 1), NO_NODE if new[0] == 0 else 0, np.int32)
         for layer in self.layers[::-1]:
             own = new[new < len(layer)]
@@ -180,7 +183,9 @@ def _layer_sizes(size: int) -> list[int]:
     return [size, *_layer_sizes(size // _NEW_LINKS)] if size >= 2 * _NEW_LINKS else [size]
 
 
-def _best(count: int, nodes: np.ndarray, cosines: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
+def _best(
+    count: int, nodes: np.ndarray, cosines: np.ndarray, *more: np.ndarray
+) -> list[np.ndarray]:
     """The ``count`` columns of each row with the greatest cosines, in that order."""
     order = np.argsort(-cosines, axis=1)[:, :count]
     return [np.take_along_axis(values, order, axis=1) for values in (nodes, cosines, *more)]

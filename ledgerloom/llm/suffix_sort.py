@@ -1,9 +1,10 @@
 """Suffix sorting to a bounded depth, by bucket-pointer refinement.
 
-Suffixes start in buckets by their first eight bytes, and each position points to its bucket. A bucket
-whose suffixes agree in d bytes is refined by sorting them on the pointers d bytes further on. Pointers
-are updated as soon as a bucket is split, so the buckets after it already sort on the finer order
-(Schürmann and Stoye, "An incomplex algorithm for fast suffix array construction", 2007).
+Suffixes start in buckets by their first eight bytes, and each position points to its bucket. A
+bucket whose suffixes agree in d bytes is refined by sorting them on the pointers d bytes further
+on. Pointers are updated as soon as a bucket is split, so the buckets after it already sort on the
+finer order (Schürmann and Stoye, "An incomplex algorithm for fast suffix array construction",
+2007).
 """
 
 import numpy as np
@@ -14,7 +15,7 @@ _SUFFIXES_PER_UPDATE = 1 << 15
 
 
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """The positions of ``text`` in the order of their suffixes, exact in the first ``depth`` bytes."""
+    """The positions of ``text`` in the order of their suffixes' first ``depth`` bytes, or more."""
     size = len(text)
     grams = arrays.eight_bytes(text).byteswap()
     order = np.argsort(grams)
@@ -41,7 +42,7 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def number_windows(text: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
-    """Per position, a number that two ``wanted`` ones share if their next ``length`` bytes are equal.
+    """Per position, a number that ``wanted`` ones share if their next ``length`` bytes are equal.
 
     Equal windows are neighbours in the suffix array, where their bytes are compared.
     """

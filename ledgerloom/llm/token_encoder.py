@@ -1,4 +1,4 @@
-"""A ``tokenizers`` tokenizer that encodes each distinct word once, where that gives the same ids."""
+"""A ``tokenizers`` tokenizer that encodes each distinct word once, if that changes no id."""
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ class TokenEncoder:
         self._cache = WordCache(self._encode_each)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = [_PROBE, *added, *map(str.upper, added), *map(str.capitalize, added)]
-        self._by_words = self._encode_words(pa.array(probes)).to_pylist() == self._encode_each(probes)
+        by_words = self._encode_words(pa.array(probes)).to_pylist()
+        self._by_words = by_words == self._encode_each(probes)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""

@@ -4,11 +4,11 @@
    no fixed list knows the abuse of every language.
 2. A generative label model learns the voters' accuracies and correlations from the votes of the
    whole corpus, and turns each document's votes into a posterior label.
-3. A sparse logistic regression on words and stems is trained on those labels. It also picks up terms
-   that no voter knows, and it alone is needed for scoring.
+3. A sparse logistic regression on words and stems is trained on those labels. It also picks up
+   terms that no voter knows, and it alone is needed for scoring.
 
-Copies and near copies count once in each step, or one much-copied rant would make all its words look
-toxic. Texts are only scanned, never shuffled.
+Copies and near copies count once in each step, or one much-copied rant would make all its words
+look toxic. Texts are only scanned, never shuffled.
 """
 
 from dataclasses import dataclass
@@ -156,7 +156,7 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
 
 
 def _fit_logistic(training: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
-    """Weights of zero or more and a bias, by accelerated proximal gradient steps with an L1 penalty.
+    """Weights of zero or more and a bias, by accelerated gradient steps with an L1 penalty.
 
     One imagined clean text without any term keeps the bias finite and low when examples are few.
     """

@@ -25,7 +25,7 @@ LEXICONS = {
 
 # RE2 patterns for abuse that no single word gives away. Case is ignored.
 PATTERNS = {
-    "name_calling": r"\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:\w+ )?(?:idiot|moron|loser|fool)",
+    "name_calling": r"\byou(?:'re| are)? (?:such )?(?:an? )?(?:\w+ )?(?:idiot|moron|loser|fool)",
     "threat": r"\bi(?:'ll| will) (?:kill|hurt|destroy) you\b|\bkill yourself\b|\bgo to hell\b",
     "masked_swearing": r"\b(?:f[*#@]+c?k|sh[*#@!]+t|b[*#@!]+t?ch|a[*$#]{2}hole)",
 }

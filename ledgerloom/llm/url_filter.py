@@ -1,8 +1,9 @@
 """Allow and block lists for addresses, as a sort-merge range join in plain DataFrame operations.
 
-Written with its labels reversed, ``com.example.``, a host is a prefix of all its subdomains, and the
-keys that start with a prefix form one interval of the sort order. Such intervals never overlap in
-part, so those that contain a key form a stack. Rules and addresses are sorted together and swept.
+Written with its labels reversed, ``com.example.``, a host is a prefix of all its subdomains, and
+the keys that start with a prefix form one interval of the sort order. Such intervals never overlap
+in part, so those that contain a key form a stack. Rules and addresses are sorted together and
+swept.
 
 A rule constrains both host and path, so there are two sweeps: one finds the ruled domains of each
 host, the other the rules of each such domain that fit the path. Neither side needs to be small, and
@@ -25,10 +26,11 @@ _AFTER_ALL_TEXT = b"\xff"  # no UTF-8 text holds this byte
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, id_column: str = "page_id"
 ) -> DataFrame:
-    """Per row of ``pages``: its id, and the ``host``, ``path``, ``rule`` and ``verdict`` of its url.
+    """Per row of ``pages``: its id, and its url's ``host``, ``path``, ``rule`` and ``verdict``.
 
-    The host follows the first ``://``, ends before ``/``, ``?`` or ``#``, and has A-Z in lower case.
-    The path follows it, up to ``?`` or ``#``. Both are empty if the url is null or has no ``://``.
+    The host follows the first ``://``, ends before ``/``, ``?`` or ``#``, and has A-Z in lower
+    case. The path follows it, up to ``?`` or ``#``. Both are empty if the url is null or has no
+    ``://``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     address's path starts with the rule's. The longest rule wins, and is named by its host and path;
@@ -72,13 +74,14 @@ def judge_urls(
 
 
 def enclosing_prefixes(points: DataFrame, key: Column, prefixes: DataFrame) -> DataFrame:
-    """Each row of ``points`` once for every ``prefix`` that its ``key`` starts with, plus ``value``.
+    """Each row of ``points`` with the ``value`` of every ``prefix`` that its ``key`` starts with.
 
     A prefix that is listed several times has the greatest of its values.
 
     In sort order, each point takes the stack that the last prefix before it left behind, and pops
-    the intervals that have ended since. The order is cut into even slices. Each starts from the stack
-    that the slices before it leave, which is one row per slice and therefore safe to broadcast.
+    the intervals that have ended since. The order is cut into even slices. Each starts from the
+    stack that the slices before it leave, which is one row per slice and therefore safe to
+    broadcast.
     """
     probes = points.select(key.alias("key"), F.struct(*points.columns).alias("point"))
     events = _stacks(prefixes).unionByName(probes, allowMissingColumns=True)
@@ -105,7 +108,7 @@ def enclosing_prefixes(points: DataFrame, key: Column, prefixes: DataFrame) -> D
 
 
 def _stacks(prefixes: DataFrame) -> DataFrame:
-    """Per prefix, as ``key``, the ``stack`` just after it is pushed: at most one entry per character."""
+    """Per prefix, as ``key``, the ``stack`` just after it is pushed, which its length bounds."""
     intervals = prefixes.groupBy("prefix").agg(F.max("value").alias("value"))
     lengths = F.sequence(F.lit(0), F.length("prefix"))
     beginnings = intervals.select(

@@ -1,4 +1,4 @@
-"""Property tests draw the same examples in every run, and may take as long as a busy machine needs."""
+"""Property tests draw the same examples in every run, and have no time limit."""
 
 from hypothesis import HealthCheck, settings
 

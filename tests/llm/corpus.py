@@ -15,7 +15,9 @@ CLASHING = (
 ).split()
 
 
-def frame(spark: SparkSession, columns: Mapping[str, pa.DataType], rows: Iterable[tuple]) -> DataFrame:
+def frame(
+    spark: SparkSession, columns: Mapping[str, pa.DataType], rows: Iterable[tuple]
+) -> DataFrame:
     """The rows in two partitions, with extra columns whose names could clash."""
     table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
     extra = {name: F.lit("extra") for name in CLASHING if name not in columns}

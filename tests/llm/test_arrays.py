@@ -29,7 +29,9 @@ def test_blocks_cover_all_rows_and_respect_the_limit(weights):
 def test_a_word_is_encoded_once_until_the_cache_is_full():
     for max_bytes, expected in ((10_000, ["a", "bb", "ccc"]), (1, ["a", "bb", "bb", "ccc"])):
         asked = []
-        cache = WordCache(lambda new, log=asked: log.extend(new) or [[len(w)] for w in new], max_bytes)
+        cache = WordCache(
+            lambda new, log=asked: log.extend(new) or [[len(w)] for w in new], max_bytes
+        )
         for words in (["a", "bb", "a"], ["bb", "ccc", "ccc"]):
             ids = cache.encode(pa.array(words, pa.large_binary()), np.array([0, 0, 3]))
             assert ids.to_pylist() == [[], [len(word) for word in words]]

@@ -22,7 +22,9 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist(labels, LABELS), tmp_path / "labels.parquet")
 
     given = [(n, text, None if n in unreadable else "xx") for n, text in texts.items()]
-    docs = first = documents(spark, given + given[:1]).selectExpr("*", "bigint(length(text)) n_chars")
+    docs = first = documents(spark, given + given[:1]).selectExpr(
+        "*", "bigint(length(text)) n_chars"
+    )
     lost = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before = set(rows(docs, "doc_id"))

@@ -17,13 +17,17 @@ RUSSIAN = "съешь же ещё этих мягких французских 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    taught = [(1, ENGLISH, "en"), (None, RUSSIAN, "ru"), (2, "qqq", None), (3, None, "x"), (4, "1", "y")]
+    taught = [
+        (1, ENGLISH, "en"), (None, RUSSIAN, "ru"), (2, "qqq", None), (3, None, "x"), (4, "1", "y")
+    ]
     return fit_languages(documents(spark, taught))
 
 
 def guesses(spark, model, texts: list) -> list[tuple]:
     guess = identify_language(model, F.col("text"))
-    return [tuple(row[1]) for row in rows(documents(spark, enumerate(texts)).select("doc_id", guess))]
+    return [
+        tuple(row[1]) for row in rows(documents(spark, enumerate(texts)).select("doc_id", guess))
+    ]
 
 
 def test_held_out_documents_get_their_language(spark, small_dir):
@@ -46,7 +50,9 @@ def test_the_score_is_the_cosine_of_the_trigram_weights(spark, model):
         return {trigram: (count / counts.total()) ** 0.5 for trigram, count in counts.items()}
 
     texts = [ENGLISH, "the lazy brown cat", ENGLISH.replace(",", "")[::-1] + " the fox"]
-    exact = [sum(w * weights(ENGLISH).get(t, 0) for t, w in weights(text).items()) for text in texts]
+    exact = [
+        sum(w * weights(ENGLISH).get(t, 0) for t, w in weights(text).items()) for text in texts
+    ]
     found = guesses(spark, model, [text.upper() for text in texts])
     assert found == [("en", pytest.approx(cosine, abs=0.07)) for cosine in exact]
 

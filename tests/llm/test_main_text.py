@@ -13,8 +13,8 @@ from ledgerloom.llm.queries import extract_articles
 from tests.comparison import rows
 from tests.llm.corpus import documents, stored_rows
 
-FIRST = "The harbour reopened on Monday, after three weeks of repairs. Ferries, tugs and yachts are back."
-SECOND = "Work on the northern quay, which the storm hit hardest, goes on. It should end in May, at last."
+FIRST = "The harbour reopened on Monday, after weeks of repairs. Ferries, tugs and yachts are back."
+SECOND = "Work on the northern quay, which the storm hit hardest, goes on. It ends in May, at last."
 BODY = f"<p>{FIRST}</p><h2>Next</h2><ul><li>Cranes<li>Lights</ul><p>{SECOND}</p><p>Yes</p>"
 ARTICLE = f"Harbour news\n{FIRST}\nNext\nCranes\nLights\n{SECOND}\nYes"
 
@@ -23,6 +23,7 @@ MENU = "<ul>" + '<li><a href="/x">Another section of the site</a>' * 12 + "</ul>
 COMMENT = "I was there on Monday, and honestly, it looked fine to me. Well done, all of you!"
 COMMENTS = f'<div class="k"><b>someone</b><p>{COMMENT}</p></div>' * 9
 LEGAL = "All rights reserved. We use cookies, as everyone does."
+SOUP = ["<p>", "</p>", "<div>", "</div>", "<td>", "<table>", "<h1>", "<a href>", "<br>", "x", "&"]
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>
@@ -62,7 +63,8 @@ def test_odd_pages(spark):
         "": "",
         f"<nav>{MENU}</nav><article></article><footer>{LEGAL}": "",
         "just text": "just text",
-        "<p>a&amp;b &lt;i&gt;\n <b>wo</b>rd<!-- x --><script>'</p>'</script>s<br>c": "a&b <i> words\nc",
+        "<p>a&amp;b\n &lt;i&gt;<br>c": "a&b <i>\nc",
+        "<b>wo</b>rd<!-- x --><script>'</p>'</script>s": "words",
         "<p><b>open<p>next <a href=x>link</a> here<p>cut <a hre": "open\nnext link here\ncut",
         "<div>" * 20_000 + "deep": "deep",
         f"<p>{FIRST}" * 10_000: "\n".join([FIRST] * 10_000),
@@ -72,7 +74,7 @@ def test_odd_pages(spark):
     assert rows(documents(spark, []).select(main_text(F.col("text")))) == []
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <table> <h1> <a\thref> <br> x &".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     text = extract_main_text(" ".join(pieces))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

@@ -38,7 +38,9 @@ def test_all_documents_are_grouped_as_by_brute_force(spark, small_dir):
 
 def test_thresholds_chains_hot_groups_and_odd_texts(spark):
     chain, base, long = words(1, 400), words(2, 60), words(3, 30_000)
-    texts = [None, "", " \t\n", "One two", "one\x0bTWO ", "one\xa0two", "É", "é", "a " * 9, "a " * 5]
+    texts = [
+        None, "", " \t\n", "One two", "one\x0bTWO ", "one\xa0two", "É", "é", "a " * 9, "a " * 5
+    ]
     texts += [" ".join(words(4, 104)[:length]) for length in (104, 84)]  # exactly 80%
     texts += [" ".join(words(5, 104)[:length]) for length in (104, 83)]
     texts += [" ".join(chain[start : start + 104]) for start in range(0, 290, 10)]

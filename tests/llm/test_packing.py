@@ -21,7 +21,9 @@ from tests.llm.corpus import documents, stored_rows
 
 CAPACITY = 20
 SIZES = st.lists(st.integers(1, CAPACITY) | st.integers(4, 9), max_size=9)
-FRAGMENTS = ["Word", "J", "\u030c", "É", "'S", "'", "1", " ", "\n", "\xa0", ".", "!!", "<|endoftext|>"]
+FRAGMENTS = [
+    "Word", "J", "\u030c", "É", "'S", "'", "1", " ", "\n", "\xa0", ".", "!!", "<|endoftext|>"
+]
 
 
 @cache
@@ -103,7 +105,9 @@ def test_all_documents_are_packed_whole_gapless_and_tightly(spark, small_dir):
 
 def test_odd_and_repeated_documents_end_up_in_whole_sequences(spark):
     tokenizer = read_vocabulary(PACKING_TOKENIZER).decode()
-    given_rows = [(1, None), (2, ""), (None, "a b"), (3, "a " * 7), (4, "b " * 16), *[(5, "c d")] * 3]
+    given_rows = [
+        (1, None), (2, ""), (None, "a b"), (3, "a " * 7), (4, "b " * 16), *[(5, "c d")] * 3
+    ]
     packed = pack_pieces(cut_pieces(documents(spark, given_rows), tokenizer, 1, capacity=8), 8)
     sequences = assemble_sequences(packed).collect()
     ids = [np.frombuffer(row.ids, "<u4").tolist() for row in sequences]

@@ -54,7 +54,9 @@ def test_all_documents_lose_what_brute_force_removes(spark, small_dir):
 def test_hot_passages_periodic_texts_and_boundaries(spark, length, bucket_rows):
     pick, passage, line = random.Random(8), prose(1, 60), prose(2, 9)
     unique = prose(3, 80)
-    texts = [None, "", unique[:length], unique[: length - 1], f"#{unique[:length]}#", unique[200:260]]
+    texts = [
+        None, "", unique[:length], unique[: length - 1], f"#{unique[:length]}#", unique[200:260]
+    ]
     texts += [unique[260:330], unique[200:330], "a" * length, "a" * 5000, "ab" * 51, "é€" * 400]
     texts += [f"{prose(seed, 9)}{passage}{prose(-seed, 5)}" for seed in range(10, 110)]
     texts += [f"{prose(seed % 170, 12)}{line}{prose(seed % 7, 12)}" for seed in range(200, 400)]
@@ -67,7 +69,9 @@ def test_hot_passages_periodic_texts_and_boundaries(spark, length, bucket_rows):
 
 def test_texts_stay_valid_and_rows_stay_whole(spark):
     passage = prose(1, 30)
-    given = [(1, f"é{passage}é"), (1, f"é{passage}é"), (2, f"x©{passage}èy"), (3, None), (None, passage)]
+    given = [
+        (1, f"é{passage}é"), (1, f"é{passage}é"), (2, f"x©{passage}èy"), (3, None), (None, passage)
+    ]
     expected = [*given[:2], (2, "xy"), (3, None), (None, "")]
     assert rows(remove_repeats(documents(spark, given))) == rows(documents(spark, expected))
     assert rows(find_repeats(documents(spark, []))) == []

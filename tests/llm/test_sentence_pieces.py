@@ -48,7 +48,9 @@ def test_words_that_share_prefixes_are_segmented_as_if_alone(lattice, library, s
 def test_odd_texts_are_encoded_and_decoded_like_the_library_does(spark, model, library):
     texts = [None, "", " ", "  two  spaces ", "a\n\tb", "😀\0𓀀", "a▁b", "<s>", "x" * 50_000, ""]
     ids = encode_pieces(model, F.col("text"))
-    found = rows(documents(spark, enumerate(texts)).select("doc_id", ids, decode_pieces(model, ids)))
+    found = rows(
+        documents(spark, enumerate(texts)).select("doc_id", ids, decode_pieces(model, ids))
+    )
     expected = [library.encode(text or "") for text in texts]
     assert [row[1] for row in found] == expected
     assert [row[2] for row in found] == [(text or "").replace("▁", " ") for text in texts]

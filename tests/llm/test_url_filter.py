@@ -43,7 +43,9 @@ def test_nested_rules_hot_hosts_and_odd_addresses(spark):
         return "".join(pick.choices(["/", "/a", "/ab", "/\U0010ffff"], k=pick.randint(0, 3)))
 
     rules = [(pick.choice(["allow", "block"]), host(), path()) for _ in range(300)]
-    odd = [None, "", "a.b/a", "://", "x://A.B", "x://É.a/A", "x://a?/a", "x://b/a#/a", "x://u@a:1/a"]
+    odd = [
+        None, "", "a.b/a", "://", "x://A.B", "x://É.a/A", "x://a?/a", "x://b/a#/a", "x://u@a:1/a"
+    ]
     urls = [*odd, "x://a./", "x://a/?u=y://b/", *["x://a.b/a"] * 300]
     urls += [f"https://{host()}{path()}" for _ in range(700)]
     pages = [*enumerate(urls), (None, urls[-1]), (0, None)]
