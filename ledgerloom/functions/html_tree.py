@@ -14,7 +14,7 @@ from itertools import batched
 from xml.etree.ElementTree import Element, SubElement
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
-_TEXT_ONLY = "script|style|title|textarea|xmp|iframe|noembed|noframes"
+_TEXT_ONLY = "script|style|title|textarea|xmp|iframe|noembed|noframes|template"
 _MARKUP = re.compile(
     rf"""
     <(?: (/[a-z]++|td|tr)>                              # the commonest tags, tried first
@@ -64,7 +64,8 @@ def parse(page: str) -> Element:
                 tree.start(tag, attributes)
         elif text_only:
             element = tree.add(Element(text_only.lower()))
-            element.text = _unescape(content) if element.tag in _WITH_ENTITIES else content
+            if element.tag != "template":
+                element.text = _unescape(content) if element.tag in _WITH_ENTITIES else content
         else:
             tree.add(Element("#comment"))
         if text:

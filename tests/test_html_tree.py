@@ -56,6 +56,10 @@ def test_a_nested_table_stays_inside_its_cell():
     assert ["".join(cell.itertext()) for cell in outer_row] == ["abc", "d"]
 
 
+def test_a_template_is_not_part_of_the_page():
+    assert repaired("<template><a href=x>one</a></template>two") == "<template></template>two"
+
+
 def test_scripts_comments_and_titles_hold_no_markup():
     tree = parse("<SCRIPT>'<a href=x>&amp;'</Script ><!-- <a> --><title>a <b> &amp; c</title>")
     assert tree.find(".//a") is None
