@@ -1,14 +1,16 @@
 """Next quarter's sales, from one regression that is fitted across all companies.
 
-The model predicts the log change since a company's last quarter. It looks at the same change in
-earlier years (the season), at the long-run trend, and at how far the last quarter strayed from it.
+The model predicts the log change since a company's last quarter. It starts from the same change in
+earlier years (the season), and learns a correction from that season, the long-run trend, and how
+far the last quarter strayed from it. The fit is a ridge regression with a Huber loss, so every
+training row counts, none can dominate, and few rows simply give a small correction.
 """
 
 import math
 from datetime import date
+from itertools import product
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,41 +21,61 @@ from ledgerloom.scratch import checkpoint
 
 MIN_HISTORY = 5
 
-_HISTORY_QUARTERS = 13
 _DAYS_PER_QUARTER = 365.25 / 4
 _UNIT_STEP = math.log(1000)
-_LARGEST_CHANGE = 1.0
-_MIN_TRAINING_ROWS = 30
+_INPUTS = ("1", "season", "trend", "stray")
+_FIT_STEPS = 6
+_MAX_LOG = 700.0  # beyond this a double overflows
 
 
-def forecast_quarterly_sales(core: DataFrame, test_from: date = date(2013, 1, 1)) -> DataFrame:
+def forecast_quarterly_sales(
+    core: DataFrame, test_from: date = date(2013, 1, 1), huber: float = 0.05, ridge: float = 0.1
+) -> DataFrame:
     """Fit on the quarters that end before ``test_from``, and forecast each later one from its past.
 
-    With too few quarters to fit on, the forecast repeats the change of earlier years.
+    Log errors beyond ``huber`` count linearly, and ``ridge`` pulls the correction towards none.
     """
     examples = checkpoint(_examples(core))
     is_test = F.col("period_ending") >= test_from
-    training = examples.where(~is_test & (F.abs("label") < _LARGEST_CHANGE))
-
-    change = F.col("inputs")[0]
-    if len(training.take(_MIN_TRAINING_ROWS)) == _MIN_TRAINING_ROWS:
-        ridge = LinearRegression(solver="normal", regParam=1e-3, fitIntercept=True)
-        model = ridge.fit(training.withColumn("features", array_to_vector("inputs")))
-        terms = (float(w) * F.col("inputs")[place] for place, w in enumerate(model.coefficients))
-        change = sum(terms, F.lit(model.intercept))
+    level = F.col("last_level") + _change(_fit(examples.where(~is_test), huber, ridge))
     return examples.where(is_test).select(
         "company_id",
         "period_ending",
         F.col("sales").alias("actual_sales"),
         "naive_sales",
-        F.exp(F.col("last_level") + _limited(change)).alias("forecast_sales"),
+        F.exp(
+            F.greatest(F.lit(-_MAX_LOG), F.least(F.lit(_MAX_LOG), level))
+        ).alias("forecast_sales"),
     )
 
 
+def _fit(training: DataFrame, huber: float, ridge: float) -> np.ndarray:
+    """Iteratively reweighted least squares. A step is one aggregation to a row of twenty sums.
+
+    A row with extreme inputs has leverage even if its error is small, so it also weighs less.
+    """
+    size = len(_INPUTS)
+    pairs = product(_INPUTS, (*_INPUTS, "(label - season)"))
+    sums = [f"coalesce(sum(weight * {one} * {other}), 0)" for one, other in pairs]
+    leverage = F.expr(" + ".join(f"{name} * {name}" for name in _INPUTS))
+    weights = np.zeros(size)
+    for _ in range(_FIT_STEPS):
+        error = F.greatest(F.abs(F.col("label") - _change(weights)), F.lit(huber))
+        totals = training.withColumn("weight", huber / error / leverage).selectExpr(*sums).first()
+        system = np.reshape(totals, (size, size + 1))
+        weights = np.linalg.solve(system[:, :-1] + ridge * np.eye(size), system[:, -1])
+    return weights
+
+
+def _change(weights: np.ndarray) -> Column:
+    terms = (weight * F.expr(name) for weight, name in zip(weights.tolist(), _INPUTS))
+    return sum(terms, F.col("season"))
+
+
 def _examples(core: DataFrame) -> DataFrame:
-    """Each quarter that has enough history: the ``inputs`` from its past, and its change."""
+    """Each quarter that has enough history: the inputs from its whole past, and its change."""
     by_date = Window.partitionBy("company_id").orderBy("period_ending")
-    history = by_date.rowsBetween(-_HISTORY_QUARTERS, -1)
+    history = by_date.rowsBetween(Window.unboundedPreceding, -1)
     quarters = (
         periods(core, QUARTERLY)
         .where(F.col("sales") > 0)
@@ -85,7 +107,8 @@ def _examples(core: DataFrame) -> DataFrame:
     )
     last_level, gap = F.col("levels")[0], F.col("ages")[0]
     slope = F.try_divide(last_level - F.element_at("levels", -1), F.element_at("ages", -1) - gap)
-    same_change = F.transform(F.lit([4, 8, 12]), lambda age: level_at(age) - level_at(age + gap))
+    years_ago = F.sequence(F.lit(4), F.greatest(F.lit(4), F.element_at("ages", -1)), F.lit(4))
+    same_change = F.transform(years_ago, lambda age: level_at(age) - level_at(age + gap))
     past = with_computed(past, slope=slope, seasons=F.array_compact(same_change))
 
     season = F.try_divide(F.aggregate("seasons", F.lit(0.0), lambda a, b: a + b), F.size("seasons"))
@@ -97,12 +120,8 @@ def _examples(core: DataFrame) -> DataFrame:
         "sales",
         "naive_sales",
         last_level.alias("last_level"),
-        F.array(*map(_limited, (F.coalesce(season, trend), trend, stray))).alias("inputs"),
+        F.coalesce(season, trend, F.lit(0.0)).alias("season"),
+        F.coalesce(trend, F.lit(0.0)).alias("trend"),
+        F.coalesce(stray, F.lit(0.0)).alias("stray"),
         (in_usual_unit(F.log("sales")) - last_level).alias("label"),
     )
-
-
-def _limited(change: Column) -> Column:
-    """The change within plausible bounds; an unknown one counts as none."""
-    known = F.coalesce(change, F.lit(0.0))
-    return F.greatest(F.lit(-_LARGEST_CHANGE), F.least(F.lit(_LARGEST_CHANGE), known))

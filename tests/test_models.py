@@ -94,6 +94,19 @@ def test_a_short_history_with_a_wrong_unit_is_forecast_by_season(table):
     assert rows(found, "forecast_sales") == [(pytest.approx(165.0),)]
 
 
+@pytest.mark.parametrize("n_companies", [1, 1000])
+def test_a_tenfold_season_is_forecast_alike_from_few_and_many_quarters(table, n_companies):
+    ends = [date(year, month, 28) for year in range(2010, 2014) for month in (3, 6, 9, 12)][2:13]
+    quarters = [
+        {"company_id": company, "duration": 1, "period_ending": end}
+        | {"sales": 1000.0 if end.month == 3 else 100.0}
+        for company in range(n_companies)
+        for end in ends
+    ]
+    found = sales_forecast.forecast_quarterly_sales(table("core_financials", quarters))
+    assert rows(found.select("forecast_sales").distinct()) == [(pytest.approx(1000.0),)]
+
+
 def test_peer_groups_are_tight(spark, large_dir):
     found = models.cluster_company_profiles(spark, large_dir).toPandas().set_index("company_id")
     centres = found.groupby("cluster_id").mean()
