@@ -69,10 +69,7 @@ def margin_profiles(core: DataFrame) -> DataFrame:
 def rank_companies(core: DataFrame, companies: DataFrame) -> DataFrame:
     """Each company's rank on each statistic of its latest year, overall and within its sector."""
     years = _with_sector(add_ranker_stats(latest_years(core)), companies)
-    value = F.col("stat_value")
-    best_first = F.when(F.col("stat").isin(*LOWER_IS_BETTER), value).otherwise(-value)
-    stats = checkpoint(years.select("company_id", "sector_id", *RANKER_STATS))
-    scores = melt(stats, RANKER_STATS, "stat", "stat_value").withColumn("score", best_first)
+    scores = _scores(checkpoint(years.select("company_id", "sector_id", *RANKER_STATS)))
 
     ranks = value_positions(_in_both_scopes(scores), ["stat", "sector_id"], "score")
     overall = ranks.where(F.col("sector_id").isNull()).select(
@@ -87,6 +84,13 @@ def rank_companies(core: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def rank_stats(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per non-null ranker statistic, with its ``rank`` in ``scope``. Ties share a rank."""
+    scores, contest = _scores(rows), ["stat", *scope]
+    ranks = value_positions(scores, contest, "score").withColumnRenamed("first", "rank")
+    return lookup(scores, ranks.drop("last"), [*contest, "score"]).drop("score")
+
+
 def screen_companies(core: DataFrame, minimums: Mapping[str, float] = DEFAULT_SCREEN) -> DataFrame:
     """The companies whose latest year meets all ``minimums``, and for how many years in a row."""
     meets_all = reduce(and_, (F.col(stat) >= least for stat, least in minimums.items()))
@@ -194,6 +198,13 @@ def _dated(core: DataFrame, *durations: int) -> DataFrame:
     return core.where(F.col("period_ending").isNotNull() & F.col("duration").isin(*durations))
 
 
+def _scores(rows: DataFrame) -> DataFrame:
+    """One row per non-null statistic, with a ``score`` that is lowest for the best."""
+    value = F.col("stat_value")
+    best_first = F.when(F.col("stat").isin(*LOWER_IS_BETTER), value).otherwise(-value)
+    return melt(rows, RANKER_STATS, "stat", "stat_value").withColumn("score", best_first)
+
+
 def _with_sector(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return rows.join(companies.select("company_id", "sector_id"), "company_id", "left")
 

@@ -26,6 +26,10 @@ PUBLIC_AFTER_DAYS, STALE_AFTER_DAYS = 45, 400
 
 QUARTER_LOOKBACK_DAYS = 90
 
+# New shares per old one in the splits that companies really make; below 1 for a reverse split.
+SPLIT_RATIOS = (1.5, 2.0, 3.0, 4.0, 5.0, 10.0, 20.0, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10, 1 / 20)
+SPLIT_VOLUME_DAYS = 5
+
 
 def trading_days(prices: DataFrame) -> DataFrame:
     """The newest row of each company and date."""
@@ -68,10 +72,15 @@ def monthly_price_bars(prices: DataFrame) -> DataFrame:
 
 def price_indicators(prices: DataFrame) -> DataFrame:
     """Return, 20- and 200-day mean and drawdown from the peak, along each company's closes."""
+    return indicators(closes(prices), "company_id")
+
+
+def indicators(days: DataFrame, owner: str) -> DataFrame:
+    """``price_indicators`` for rows that are already one positive close per ``owner`` and date."""
     close = F.col("close")
-    by_date = Window.partitionBy("company_id").orderBy("date")
+    by_date = Window.partitionBy(owner).orderBy("date")
     short_sum = F.sum(close).over(by_date.rowsBetween(1 - SHORT_MEAN, 0))
-    days = closes(prices).withColumn(
+    days = days.withColumn(
         "_sum", F.when(F.row_number().over(by_date) >= SHORT_MEAN, short_sum)
     )
     # Spark adds up a sliding frame anew for every row, so the long sum is built from short ones.
@@ -80,7 +89,7 @@ def price_indicators(prices: DataFrame) -> DataFrame:
     )
     peak = F.max(close).over(by_date.rowsBetween(Window.unboundedPreceding, 0))
     return days.select(
-        "company_id",
+        owner,
         "date",
         close,
         relative_change(close, F.lag(close).over(by_date)).alias("daily_return"),
@@ -90,37 +99,49 @@ def price_indicators(prices: DataFrame) -> DataFrame:
     )
 
 
-def split_adjusted_prices(prices: DataFrame, tolerance: float = 0.1) -> DataFrame:
+def split_adjusted_prices(prices: DataFrame, tolerance: float = 0.04) -> DataFrame:
     """Closes and volumes restated in today's shares, with ``split_ratio`` on the day of a split.
 
-    A split is a move to within ``tolerance`` of a whole fraction of the last close, or a whole
-    multiple for a reverse split. The days on either side must agree, so one bad tick is no split.
+    A candidate is a lasting move by one of ``SPLIT_RATIOS``, give or take ``tolerance``; one bad
+    tick is none. Its ``split_status`` is ``confirmed``, or else ``unconfirmed``, and then nothing
+    is adjusted. That is so on a history's second and latest day, where a neighbour is missing, and
+    for a 3-for-2 split, which bad news can mimic, unless the volume rose in step.
     """
     by_date = Window.partitionBy("company_id").orderBy("date")
-    drop = F.lag("close").over(by_date) / F.col("close")
-    lasting_drop = F.lag("close", 2).over(by_date) / F.lead("close").over(by_date)
-    is_recent = F.datediff("date", F.lag("date").over(by_date)) <= MAX_RETURN_GAP_DAYS
-    ratio = F.when(drop >= 1, F.floor(drop + 0.5)).otherwise(1 / F.floor(1 / drop + 0.5))
-    is_split = (
-        is_recent
-        & (ratio != 1)
-        & (F.abs(drop / ratio - 1) < tolerance)
-        & (F.abs(lasting_drop / ratio - 1) < 2 * tolerance)
+    close, ratio = F.col("close"), F.col("_ratio")
+    two_before, before, after = (F.lag(close, back).over(by_date) for back in (2, 1, -1))
+    volume_before, volume_since = (
+        F.avg("volume").over(by_date.rowsBetween(first, first + SPLIT_VOLUME_DAYS - 1))
+        for first in (-SPLIT_VOLUME_DAYS, 0)
+    )
+    nearest = F.coalesce(
+        *(F.when(F.abs(F.col("_drop") / one - 1) <= tolerance, one) for one in SPLIT_RATIOS)
+    )
+    lasting_drop = F.coalesce(two_before, before) / F.coalesce(after, close)
+    is_candidate = (F.datediff("date", F.lag("date").over(by_date)) <= MAX_RETURN_GAP_DAYS) & (
+        F.abs(lasting_drop / ratio - 1) <= 3 * tolerance
     )
+    volume_agrees = (ratio != 1.5) | F.try_divide(volume_since, volume_before).between(1.2, 2)
+    is_confirmed = two_before.isNotNull() & after.isNotNull() & volume_agrees
+    status = F.when(is_candidate, F.when(is_confirmed, "confirmed").otherwise("unconfirmed"))
+    applied = F.when(F.col("split_status") == "confirmed", ratio)
     later_days = (
         Window.partitionBy("company_id")
         .orderBy(F.desc("date"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    shares_now = F.coalesce(F.product("split_ratio").over(later_days), F.lit(1.0))
+    shares_now = F.coalesce(F.product(applied).over(later_days), F.lit(1.0))
     return (
         closes(prices)
-        .withColumn("split_ratio", F.when(is_split, ratio))
+        .withColumn("_drop", before / close)
+        .withColumn("_ratio", nearest)
+        .withColumn("split_status", status)
         .select(
             "company_id",
             "date",
             "close",
-            "split_ratio",
+            F.when(F.col("split_status").isNotNull(), ratio).alias("split_ratio"),
+            "split_status",
             (F.col("close") / shares_now).alias("adjusted_close"),
             (F.col("volume") * shares_now).alias("adjusted_volume"),
         )

@@ -1,6 +1,7 @@
 """DuckDB SQL for the exact results of ``plans.prices``."""
 
-from ledgerloom.plans.common_sql import QUARTERS, STORED_PRICES, newest, plain_decimal
+from ledgerloom.functions.ratios import RANKER_STATS
+from ledgerloom.plans.common_sql import QUARTERS, STORED_PRICES, YEARS, newest, plain_decimal
 from ledgerloom.plans.fundamentals_sql import TRAILING_TWELVE_MONTHS
 
 _DAYS = newest("daily_prices", "company_id, date")
@@ -82,20 +83,27 @@ FROM {_CLOSES} WINDOW days AS (PARTITION BY company_id ORDER BY date)
 
 SPLIT_ADJUSTED_PRICES = f"""
 WITH moves AS (
-    SELECT *, lag(close) OVER days / close AS fall,
-           lag(close, 2) OVER days / lead(close) OVER days AS lasting_fall,
-           date - lag(date) OVER days AS pause
+    SELECT *, lag(close, 2) OVER days AS earlier, lag(close) OVER days AS previous,
+           lead(close) OVER days AS next, date - lag(date) OVER days AS pause,
+           avg(volume) OVER (days ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+           / nullif(avg(volume) OVER (days ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), 0) AS surge
     FROM {_CLOSES} WINDOW days AS (PARTITION BY company_id ORDER BY date)
 ), splits AS (
-    SELECT company_id, date, IF(fall >= 1, round(fall), 1 / round(1 / fall)) AS split_ratio
-    FROM moves WHERE pause <= 7 AND split_ratio <> 1 AND abs(fall / split_ratio - 1) < 0.1
-        AND abs(lasting_fall / split_ratio - 1) < 0.2
+    SELECT company_id, date, split_ratio,
+           IF(earlier + next > 0 AND (split_ratio <> 1.5 OR surge BETWEEN 1.2 AND 2),
+              'confirmed', 'unconfirmed') AS split_status
+    FROM moves
+    JOIN unnest([3 / 2, 2, 3, 4, 5, 10, 20, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10, 1 / 20])
+        AS ratios (split_ratio) ON abs(previous / close / split_ratio - 1) <= 0.04
+    WHERE pause <= 7
+        AND abs(coalesce(earlier, previous) / coalesce(next, close) / split_ratio - 1) <= 0.12
 )
-SELECT company_id, date, close, split_ratio, close / factor AS adjusted_close,
+SELECT company_id, date, close, split_ratio, split_status, close / factor AS adjusted_close,
        volume * factor AS adjusted_volume
 FROM (
     SELECT *, (SELECT coalesce(product(split_ratio), 1) FROM splits
-               WHERE company_id = m.company_id AND date > m.date) AS factor
+               WHERE company_id = m.company_id AND date > m.date AND split_status = 'confirmed'
+    ) AS factor
     FROM moves m
 ) LEFT JOIN splits USING (company_id, date)
 """
@@ -137,3 +145,31 @@ FROM {QUARTERS} q
 LEFT JOIN {_CLOSES} d ON d.company_id = q.company_id AND period_ending - date BETWEEN 0 AND 90
 GROUP BY q.company_id, period_ending, eps
 """
+
+BACKTEST_RANKER_STATS = f"""
+WITH months AS (
+    SELECT company_id, date_trunc('month', date)::DATE AS month_start, arg_max(close, date) AS close
+    FROM {_CLOSES} GROUP BY ALL
+), holdings AS (
+    SELECT m.month_start, m.close / p.close AS factor, y.*
+    FROM months m
+    JOIN months p
+        ON p.company_id = m.company_id AND p.month_start + INTERVAL 1 MONTH = m.month_start
+    JOIN {YEARS} y
+        ON y.company_id = m.company_id AND m.month_start - period_ending BETWEEN 90 AND 500
+    QUALIFY period_ending = max(period_ending) OVER (PARTITION BY m.company_id, m.month_start)
+), placed AS (
+    SELECT stat, month_start, factor,
+           1 + 5 * (rank() OVER (contest ORDER BY IF(stat = 'foolish_flow_ratio', x, -x)) - 1)
+               // count(*) OVER contest AS quintile
+    FROM holdings UNPIVOT (x FOR stat IN ({", ".join(RANKER_STATS)}))
+    WINDOW contest AS (PARTITION BY stat, month_start)
+)
+SELECT *, 100 * product(growth_factor) OVER (PARTITION BY stat, quintile ORDER BY month_start)
+       AS index_level
+FROM (
+    SELECT stat, month_start, quintile::INT AS quintile, count(*) AS n_companies,
+           avg(factor) AS growth_factor
+    FROM placed GROUP BY ALL
+)
+"""

@@ -120,3 +120,37 @@ SELECT company_id, stock_symbol,
        (SELECT max(date) FROM daily_prices WHERE company_id = c.company_id) AS last_price_date
 FROM companies c
 """
+
+CHECK_RELATIONAL_CONSTRAINTS = """
+WITH records (source_table, record_id, natural_key, keyless, links, texts) AS (
+    SELECT 'sectors', sector_id, [catid], IF(catid IS NULL, 'catid', NULL),
+           MAP {}, MAP {'catid': catid, 'name': name} FROM sectors
+    UNION ALL SELECT 'sector_edges', edge_id, [parent_id::TEXT, child_id::TEXT],
+           IF(child_id IS NULL, 'child_id', NULL),
+           MAP {'parent_id': parent_id, 'child_id': child_id}, NULL FROM sector_edges
+    UNION ALL SELECT 'companies', company_id, [stock_symbol],
+           IF(stock_symbol IS NULL, 'stock_symbol', NULL),
+           MAP {'sector_id': sector_id, 'industry_id': industry_id},
+           MAP {'stock_symbol': stock_symbol, 'name': name} FROM companies
+    UNION ALL SELECT 'core_financials', row_id,
+           [company_id::TEXT, period_ending::TEXT, duration::TEXT], NULL,
+           MAP {'company_id': company_id}, NULL FROM core_financials
+    UNION ALL SELECT 'full_financials', row_id,
+           [company_id::TEXT, period_ending::TEXT, quarter_ending::TEXT], NULL,
+           MAP {'company_id': company_id}, NULL FROM full_financials
+    UNION ALL SELECT 'daily_prices', row_id, [company_id::TEXT, date::TEXT], NULL,
+           MAP {'company_id': company_id}, NULL FROM daily_prices
+)
+SELECT source_table, record_id, 'repeated_key' AS rule, NULL::TEXT AS column_name,
+       max(record_id) OVER (PARTITION BY source_table, natural_key) AS kept_id
+FROM records WHERE keyless IS NULL QUALIFY record_id < kept_id
+UNION ALL SELECT source_table, record_id, 'null_key', keyless, NULL
+FROM records WHERE keyless IS NOT NULL
+UNION ALL SELECT source_table, record_id, 'too_long', key, NULL
+FROM (SELECT *, unnest(map_entries(texts), recursive := true) FROM records)
+WHERE length(value) > IF(key = 'name', 512, 64)
+UNION ALL SELECT source_table, record_id, 'missing_reference', key, NULL
+FROM (SELECT *, unnest(map_entries(links), recursive := true) FROM records)
+WHERE value IS NOT NULL AND IF(key = 'company_id', value NOT IN (SELECT company_id FROM companies),
+                               value NOT IN (SELECT sector_id FROM sectors))
+"""

@@ -60,6 +60,29 @@ def test_splits_are_adjusted_but_a_bad_tick_is_not(table):
     ]
 
 
+def test_only_real_ratios_with_enough_evidence_are_splits(table):
+    histories = {
+        "crash": ([100.0, 100.0, 13.7, 13.7], [10, 10, 70, 70]),
+        "three for two": ([60.0, 60.0, 40.0, 40.0], [10, 10, 15, 15]),
+        "bad news": ([60.0, 60.0, 40.0, 40.0], [10, 10, 90, 90]),
+        "second day": ([60.0, 30.0, 30.0, 30.0], [10] * 4),
+        "latest day": ([60.0, 60.0, 60.0, 30.0], [10] * 4),
+    }
+    days = [
+        day | {"company_id": number, "volume": volume}
+        for number, (closes, volumes) in enumerate(histories.values())
+        for day, volume in zip(_history(closes), volumes)
+    ]
+    found = market.split_adjusted_prices(table("daily_prices", days))
+    assert rows(found.dropna(), "company_id", "split_ratio", "split_status") == [
+        (1, 1.5, "confirmed"),
+        (2, 1.5, "unconfirmed"),
+        (3, 2.0, "unconfirmed"),
+        (4, 2.0, "unconfirmed"),
+    ]
+    assert rows(found.where("adjusted_close != close"), "company_id") == [(1,), (1,)]
+
+
 def test_a_quarter_counts_from_45_to_400_days_after_its_end(table):
     end = date(2012, 3, 31)
     figures = {"shareholder_net_income": 100.0, "eps": 2.0}
