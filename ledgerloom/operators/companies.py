@@ -33,14 +33,17 @@ def company_rows(companies: DataFrame, rows: DataFrame) -> DataFrame:
 
 def financial_history(companies: DataFrame, core: DataFrame) -> DataFrame:
     """Each company's quarterly and annual statements, numbered by date. Position 0 means none."""
-    key = ["company_id", "duration"]
+    key, order = ["company_id", "duration"], ["period_ending", "row_id"]
     statements = core.where(F.col("duration").isin(*DURATIONS))
-    numbered = with_row_number(statements, key, ["period_ending", "row_id"], "position")
     histories = companies.select(
         "company_id", "stock_symbol", F.explode(F.lit(list(DURATIONS))).alias("duration")
     )
+    # Only the keys are sorted and numbered; the figures move once, in the join on row_id.
+    numbered = with_row_number(statements.select(*key, *order), key, order, "position")
+    filled = numbered.join(histories, key).join(statements.select("row_id", *CORE_VALUES), "row_id")
+    empty = histories.join(statements.select(*key).distinct(), key, "left_anti")
     position = F.coalesce(F.col("position").cast("int"), F.lit(0)).alias("position")
-    return _keep_owners(histories, numbered, key).select(
+    return filled.unionByName(empty, allowMissingColumns=True).select(
         *histories.columns, position, "row_id", "period_ending", *CORE_VALUES
     )
 
