@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.jobs.arrivals import load_delivery
 from ledgerloom.jobs.refresh import STAGES, refresh
 from ledgerloom.plans import (
     companies,
+    consolidation,
     feed,
     fundamentals,
     models,
@@ -24,7 +26,8 @@ from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.catalog import STREAMS
 
-_MODULES = (pages, statements, prices, feed, warehouse, companies, fundamentals, quality, models)
+_LOADS = (pages, statements, prices, feed, warehouse, consolidation)
+_MODULES = (*_LOADS, companies, fundamentals, quality, models)
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan
@@ -57,10 +60,11 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", _run_plan, needs_warehouse=False)
     run.add_argument("plan", choices=PLANS, metavar="PLAN")
     run.add_argument("--output", help="new folder for the result; without it, some rows are shown")
+    run.add_argument("--no-refresh", action="store_true", help="use the warehouse as it is")
 
     load = add_command("refresh", _refresh, needs_warehouse=True)
     load.add_argument("--stage", action="append", choices=STAGES, help="default: all stages")
-    load.add_argument("--run-number", type=int, default=1, help="repeat a number to resume its run")
+    add_command("deliver", _deliver, needs_warehouse=True)
 
     stream = add_command("stream", _follow_stream, needs_warehouse=True)
     stream.add_argument("stream", choices=STREAMS)
@@ -78,10 +82,12 @@ def _list_plans(_: argparse.Namespace) -> None:
 def _run_plan(options: argparse.Namespace) -> None:
     """run one plan"""
     plan = PLANS[options.plan]
-    if options.warehouse and "warehouse_dir" not in inspect.signature(plan).parameters:
-        raise SystemExit(f"{options.plan} writes no tables, so it takes no --warehouse.")
-    location = {"warehouse_dir": options.warehouse} if options.warehouse else {}
-    result = plan(build_session(), options.data, **location)
+    parameters = inspect.signature(plan).parameters
+    if options.warehouse and "warehouse_dir" not in parameters:
+        raise SystemExit(f"{options.plan} reads only its input, so it takes no --warehouse.")
+    given = {"warehouse_dir": options.warehouse, "refresh_first": not options.no_refresh}
+    settings = {name: value for name, value in given.items() if name in parameters}
+    result = plan(build_session(), options.data, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -92,7 +98,13 @@ def _refresh(options: argparse.Namespace) -> None:
     """run or resume the directory, statement and price loads"""
     spark = build_session()
     inputs, target = Inputs(spark, options.data), Warehouse(spark, options.warehouse)
-    refresh(inputs, target, options.stage or STAGES, options.run_number)
+    refresh(inputs, target, options.stage or STAGES)
+
+
+def _deliver(options: argparse.Namespace) -> None:
+    """load the pages and price lines that are new, and log what changed"""
+    spark = build_session()
+    load_delivery(Inputs(spark, options.data), Warehouse(spark, options.warehouse))
 
 
 def _follow_stream(options: argparse.Namespace) -> None:

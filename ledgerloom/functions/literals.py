@@ -7,8 +7,9 @@ folds into a constant.
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def text_array(values: Iterable[str]) -> Column:
@@ -19,3 +20,11 @@ def text_array(values: Iterable[str]) -> Column:
 def text_map(entries: Mapping[str, str]) -> Column:
     """A constant map from string to string."""
     return F.from_json(F.lit(json.dumps(dict(entries))), "map<string, string>")
+
+
+def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few rows written in the code. The planner knows that they are few, and runs no Python."""
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(text), ArrayType(schema)))
+    )

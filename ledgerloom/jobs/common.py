@@ -3,24 +3,20 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.operators import rekey, wide
 from ledgerloom.operators.directory import Directory
-from ledgerloom.operators.merge import ensure_keys, missing_keys
-from ledgerloom.schemas import CORE_KEY, PRICE_KEY, WIDE_DATES
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.labels import LabelDictionary
+from ledgerloom.operators.merge import LatestFields, missing_keys
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 Job = Callable[[Inputs, Transaction], None]
 
-_HISTORY_KEYS = {
-    tables.CORE_FINANCIALS: CORE_KEY,
-    tables.FULL_FINANCIALS: ("stock_symbol", *WIDE_DATES),
-    tables.DAILY_PRICES: PRICE_KEY,
-}
-
 
 def run_job(job: Job, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     """Run one load in one transaction, and return the warehouse that it changed."""
@@ -38,24 +34,30 @@ def imported(table: Table, inputs: Inputs) -> DataFrame:
         case tables.SECTOR_EDGES:
             return rekey.natural_edges(inputs["sector_edges"], inputs["sectors"])
         case tables.COMPANIES:
-            return rekey.natural_companies(inputs["companies"], inputs["sectors"])
+            companies = rekey.natural_companies(inputs["companies"], inputs["sectors"])
+            return companies.withColumn("is_listed", F.lit(True))
         case tables.COMPANY_FINANCIALS:
             return wide.newest_wide_rows(inputs["full_financials"])
-    return rekey.natural_history(inputs[table.name], inputs["companies"], _HISTORY_KEYS[table])
+    return rekey.natural_history(inputs[table.name], inputs["companies"], table.rule.key)
 
 
-def stored(table: Table, inputs: Inputs, snapshot: Snapshot) -> DataFrame:
-    """The state that a load starts from: the warehouse's table or, at first, the imported one."""
-    if snapshot.has(table):
-        return snapshot.read(table)
-    return imported(table, inputs).drop("row_id")
+def is_imported(table: Table, snapshot: Snapshot) -> bool:
+    """Whether the table already holds the rows of its relational input."""
+    return f"imports/{table.name}" in snapshot.progress
 
 
-def known_companies(inputs: Inputs, snapshot: Snapshot) -> DataFrame:
-    """The warehouse's companies or, before it has any, the input table's."""
-    if snapshot.has(tables.COMPANIES):
-        return snapshot.read(tables.COMPANIES)
-    return inputs["companies"]
+def stored(table: Table, inputs: Inputs, snapshot: Snapshot, with_lineage=False) -> DataFrame:
+    """The state that a load starts from: the imported rows, with all that was loaded on top."""
+    rows = snapshot.read(table, with_lineage=True)
+    if not is_imported(table, snapshot):
+        history = imported(table, inputs)
+        if not snapshot.has(table):
+            rows = rows.unionByName(history, allowMissingColumns=True)
+        elif isinstance(table.rule, LatestFields):
+            rows = table.rule.apply(rows, table.rule.as_oldest_updates(history))
+        else:
+            rows = table.rule.apply(rows, history)
+    return rows if with_lineage else rows.select(*table.schema.names)
 
 
 def stored_directory(inputs: Inputs, snapshot: Snapshot) -> Directory:
@@ -63,32 +65,93 @@ def stored_directory(inputs: Inputs, snapshot: Snapshot) -> Directory:
     return Directory(*(stored(table, inputs, snapshot) for table in tables.DIRECTORY))
 
 
-def upsert_records(transaction: Transaction, table: Table, updates: DataFrame) -> None:
-    """Upsert updates among which a key may repeat."""
-    transaction.upsert(table, table.rule.fold(updates))
+def known_companies(inputs: Inputs, snapshot: Snapshot, only_listed: bool = False) -> DataFrame:
+    """The warehouse's companies or, before it has a directory, the input table's."""
+    if not is_imported(tables.COMPANIES, snapshot):
+        return inputs["companies"]
+    companies = snapshot.read(tables.COMPANIES, with_lineage=True)
+    return companies.where("is_listed") if only_listed else companies
+
+
+def current_dictionary(inputs: Inputs, snapshot: Snapshot) -> LabelDictionary:
+    """The input dictionary, and the aliases that were accepted into the warehouse."""
+    lines, rules = snapshot.read(tables.LABEL_DICTIONARY), snapshot.read(tables.LABEL_RULES)
+    return inputs.dictionary.extended(LabelDictionary(lines.where("is_alias"), rules))
+
+
+def import_table(inputs: Inputs, transaction: Transaction, table: Table) -> None:
+    """Put the relational input beneath whatever the table holds. Only the first call does work."""
+    if not is_imported(table, transaction):
+        transaction.replace(table, stored(table, inputs, transaction, with_lineage=True))
+        transaction.progress[f"imports/{table.name}"] = 1
 
 
 def merge_into(inputs: Inputs, transaction: Transaction, table: Table, updates: DataFrame) -> None:
     """Merge updates into a keyed table.
 
-    The first load writes the whole table, merged with the imported one. Later loads write only the
-    keys that they touch.
+    The first load imports the relational input in the same write. Later loads rewrite only the
+    partitions that they touch.
     """
-    if transaction.has(table):
-        upsert_records(transaction, table, updates)
+    if is_imported(table, transaction):
+        transaction.upsert(table, updates)
     else:
-        transaction.replace(table, table.rule.apply(imported(table, inputs), updates))
+        before = stored(table, inputs, transaction, with_lineage=True)
+        transaction.replace(table, table.rule.apply(before, updates))
+        transaction.progress[f"imports/{table.name}"] = 1
 
 
 def create_unknown_companies(inputs: Inputs, transaction: Transaction, rows: DataFrame) -> None:
-    """Add a key-only company for each symbol of ``rows`` that the directory lacks."""
-    known = stored(tables.COMPANIES, inputs, transaction)
-    if transaction.has(tables.COMPANIES):
-        transaction.upsert(tables.COMPANIES, missing_keys(known, rows, "stock_symbol"))
-    else:
-        transaction.replace(tables.COMPANIES, ensure_keys(known, rows, "stock_symbol"))
+    """Add a key-only company, which is not listed, for each symbol that the directory lacks."""
+    unknown = missing_keys(transaction.read(tables.COMPANIES), rows, "stock_symbol")
+    merge_into(inputs, transaction, tables.COMPANIES, unknown.withColumn("is_listed", F.lit(False)))
+
+
+def new_rows(
+    transaction: Transaction, name: str, rows: DataFrame, position: str | None = None
+) -> DataFrame:
+    """The rows that the ledger ``name`` has not seen, by ``seq`` and ``position``; it now has.
+
+    Keys are recorded one by one, since rows can come late and a high-water mark would lose them.
+    What is new is worked out from the key columns alone, before any other column is read.
+    """
+    ledger, place = tables.ledger(name), position or "0"
+    block, bit = F.expr(f"shiftright({place}, 6)"), F.expr(f"shiftleft(1L, {place})")
+    marks = rows.groupBy("seq", block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    if not transaction.has(ledger):
+        transaction.replace(ledger, marks)
+        return rows
+
+    seen = transaction.read(ledger, partitions=transaction.partitions_of(ledger, rows))
+    fresh = transaction.keep(
+        marks.join(seen.withColumnRenamed("bits", "seen"), ["seq", "block"], "left")
+        .selectExpr("seq", "block", "bits & ~coalesce(seen, 0) AS bits")
+        .where(F.col("bits") != 0)
+    )
+    first, last = fresh.agg(F.min("seq"), F.max("seq")).first()
+    if first is None:
+        return rows.limit(0)
+    transaction.upsert(ledger, fresh)
+    candidates = rows.where(F.col("seq").between(first, last)).withColumn("block", block)
+    is_fresh = F.col("bits").bitwiseAND(bit) != 0
+    return candidates.join(fresh, ["seq", "block"]).where(is_fresh).select(*rows.columns)
 
 
 def quarantine(transaction: Transaction, *rejects: DataFrame) -> None:
     """Set rejects aside in the quarantine table."""
-    upsert_records(transaction, tables.QUARANTINE, reduce(DataFrame.union, rejects))
+    transaction.upsert(tables.QUARANTINE, reduce(DataFrame.union, rejects))
+
+
+def quarantined(snapshot: Snapshot, stage: str | Column) -> DataFrame:
+    """The rejects of the stage with that name, or that meet a condition."""
+    condition = F.col("stage") == stage if isinstance(stage, str) else stage
+    return snapshot.read(tables.QUARANTINE).where(condition)
+
+
+def release(transaction: Transaction, rejects: DataFrame) -> None:
+    """Take rejects out of quarantine."""
+    key = ["stage", "seq", "pos", "idx"]
+    transaction.rewrite(
+        tables.QUARANTINE, rejects, lambda held: lookup(
+            held, rejects.select(*key), key, "left_anti"
+        )
+    )

@@ -1,8 +1,10 @@
 """Batch loads of the mixed record feed. ``streaming.ingest`` does the same as records arrive."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from ledgerloom import tables
-from ledgerloom.jobs.common import create_unknown_companies, merge_into, quarantine, upsert_records
-from ledgerloom.jobs.prices import upsert_prices
+from ledgerloom.jobs.common import merge_into, quarantine
 from ledgerloom.operators import feed
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Transaction
@@ -12,7 +14,7 @@ def file_records(inputs: Inputs, transaction: Transaction) -> None:
     """Write each record kind to a table of its own, and quarantine what cannot be stored."""
     records = inputs["feed_records"]
     for kind, table in tables.FEED_RECORDS.items():
-        upsert_records(transaction, table, feed.records(records, kind))
+        transaction.upsert(table, feed.records(records, kind))
     quarantine(transaction, feed.feed_rejects(records))
 
 
@@ -44,19 +46,26 @@ def apply_to_core_financials(inputs: Inputs, transaction: Transaction) -> None:
     """Merge partial compact statements field by field, and create their unknown companies."""
     records = inputs["feed_records"]
     merge_into(inputs, transaction, tables.CORE_FINANCIALS, feed.core_updates(records))
-    create_unknown_companies(inputs, transaction, feed.records(records, "core"))
+    _list_companies(inputs, transaction, feed.records(records, "core"))
 
 
 def apply_to_prices(inputs: Inputs, transaction: Transaction) -> None:
     """Replace or add trading days, and create their unknown companies."""
-    records = feed.records(inputs["feed_records"], "price")
-    upsert_prices(inputs, transaction, records)
-    create_unknown_companies(inputs, transaction, records)
+    updates = feed.price_updates(inputs["feed_records"])
+    merge_into(inputs, transaction, tables.DAILY_PRICES, updates)
+    _list_companies(inputs, transaction, updates)
 
 
 def apply_to_all_tables(inputs: Inputs, transaction: Transaction) -> None:
     """Update the directory, the compact statements and the prices together."""
     records = inputs["feed_records"]
-    upsert_prices(inputs, transaction, feed.records(records, "price"))
+    merge_into(inputs, transaction, tables.DAILY_PRICES, feed.price_updates(records))
     merge_into(inputs, transaction, tables.CORE_FINANCIALS, feed.core_updates(records))
     apply_to_directory(inputs, transaction)
+
+
+def _list_companies(inputs: Inputs, transaction: Transaction, records: DataFrame) -> None:
+    """Make sure that each symbol has a company, and that it counts as listed."""
+    listed = transaction.read(tables.COMPANIES, with_lineage=True).where("is_listed")
+    others = records.select("stock_symbol").distinct().join(listed, "stock_symbol", "left_anti")
+    merge_into(inputs, transaction, tables.COMPANIES, others.withColumn("is_listed", F.lit(True)))

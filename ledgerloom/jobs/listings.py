@@ -3,21 +3,24 @@
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import quarantine, stored_directory
+from ledgerloom.jobs.common import merge_into, new_rows, quarantine
 from ledgerloom.operators import pages
-from ledgerloom.operators.directory import as_directory_updates, update_directory
+from ledgerloom.operators.directory import LISTING, as_directory_updates
 from ledgerloom.operators.quarantine import as_rejects
-from ledgerloom.scratch import materialize
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Transaction
 
 
 def load_listings(inputs: Inputs, transaction: Transaction) -> None:
-    """Merge the sector links, sector names and companies on listing pages into the directory."""
-    scraped = materialize(pages.scrape_listings(inputs.spread("landed_pages")))
+    """Merge the sector links, sector names and companies on listing pages into the directory.
+
+    A page that was loaded before is not parsed again, and a late one never overwrites a newer.
+    """
+    landed = inputs["landed_pages"].where(F.col("kind").isin(*pages.LISTING_KINDS))
+    scraped = transaction.keep(pages.scrape_listings(new_rows(transaction, "listings", landed)))
     links = pages.extract_sector_links(scraped)
-    names = pages.extract_sector_names(scraped).withColumn("pos", F.lit(0))
-    companies = pages.extract_companies(scraped)
+    names = pages.extract_sector_names(scraped, "fetched_at").withColumn("pos", F.lit(0))
+    companies = pages.extract_companies(scraped, "fetched_at")
 
     no_catid, no_symbol = F.col("catid").isNull(), F.col("stock_symbol").isNull()
     quarantine(
@@ -29,8 +32,7 @@ def load_listings(inputs: Inputs, transaction: Transaction) -> None:
         ),
     )
     updates = as_directory_updates(
-        names.where(~no_catid), links.where(~no_catid), companies.where(~no_symbol)
+        LISTING, names.where(~no_catid), links.where(~no_catid), companies.where(~no_symbol)
     )
-    updated = update_directory(stored_directory(inputs, transaction), updates)
-    for table, rows in zip(tables.DIRECTORY, updated):
-        transaction.replace(table, rows)
+    for table, rows in zip(tables.DIRECTORY, updates):
+        merge_into(inputs, transaction, table, rows)

@@ -1,41 +1,33 @@
-"""The load of downloaded price files, and the upsert that it shares with the feed."""
+"""The load of downloaded price files."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import create_unknown_companies, quarantine, upsert_records
-from ledgerloom.operators import prices, rekey
+from ledgerloom.jobs.common import create_unknown_companies, merge_into, new_rows, quarantine
+from ledgerloom.operators import prices
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.warehouse import Transaction
-
-_EPOCH = "daily_prices/epoch"
+from ledgerloom.sources.warehouse import Transaction, Warehouse
 
 
 def load_price_lines(inputs: Inputs, transaction: Transaction) -> None:
-    """Upsert the good lines into the price table, quarantine the bad, create unknown companies."""
-    accepted = prices.accepted_prices(inputs.spread("price_lines"))
-    # The load gets an epoch to itself: it beats all that is stored, and later records beat it.
-    _start_epoch(transaction)
-    upsert_prices(inputs, transaction, accepted.withColumnRenamed("line_no", "pos"))
-    _start_epoch(transaction)
-    quarantine(transaction, prices.price_rejects(inputs["price_lines"]))
-    create_unknown_companies(inputs, transaction, transaction.last_written(tables.DAILY_PRICES))
-
-
-def upsert_prices(inputs: Inputs, transaction: Transaction, records: DataFrame) -> None:
-    """Let each day's latest record, by ``seq`` and ``pos``, replace all five values or add the day.
+    """Upsert the good lines into the price table, quarantine the bad, create unknown companies.
 
-    The first load merges the imported history in the same shuffle and writes the whole table. Later
-    loads write only the days that they touch.
+    A line that was loaded before is not parsed again, and every other is parsed once.
     """
-    epoch = transaction.progress.get(_EPOCH, 0)
-    versions = records.withColumns({"epoch": F.lit(epoch), "row_id": F.lit(None).cast("bigint")})
-    if not transaction.has(tables.DAILY_PRICES):
-        history = rekey.under_symbols(inputs["daily_prices"], inputs["companies"])
-        versions = versions.unionByName(history, allowMissingColumns=True)
-    upsert_records(transaction, tables.DAILY_PRICES, versions)
-
-
-def _start_epoch(transaction: Transaction) -> None:
-    transaction.progress[_EPOCH] = transaction.progress.get(_EPOCH, 0) + 1
+    lines = new_rows(transaction, "price_lines", inputs["price_lines"], "line_no")
+    cleaned = transaction.keep(prices.without_good_text(prices.clean_prices(lines)))
+    updates = prices.price_updates(cleaned)
+    merge_into(inputs, transaction, tables.DAILY_PRICES, updates)
+    quarantine(transaction, prices.bad_lines(cleaned))
+    create_unknown_companies(inputs, transaction, updates)
+
+
+def backfill_price_lines(inputs: Inputs, warehouse: Warehouse, n_batches: int) -> None:
+    """Load a large archive in ranges of ``seq``, a transaction each, so a failure costs one."""
+    lines = inputs["price_lines"]
+    first, last = lines.agg(F.min("seq"), F.max("seq")).fillna(0).first()
+    size = (last - first) // n_batches + 1
+    for start in range(first, last + 1, size):
+        batch = lines.where(F.col("seq").between(start, min(start + size - 1, last)))
+        with warehouse.transaction() as transaction:
+            load_price_lines(inputs.replacing(price_lines=lambda batch=batch: batch), transaction)

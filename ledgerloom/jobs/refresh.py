@@ -2,17 +2,17 @@
 
 import logging
 from collections.abc import Iterable
+from itertools import dropwhile
 
 from ledgerloom.jobs.common import Job
+from ledgerloom.jobs.financials import build_page_financials
 from ledgerloom.jobs.listings import load_listings
 from ledgerloom.jobs.prices import load_price_lines
-from ledgerloom.jobs.statements import build_page_financials
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Statements resolve against the refreshed directory, before prices add key-only companies to it.
 STAGES: dict[str, Job] = {
     "directory": load_listings,
     "statements": build_page_financials,
@@ -20,26 +20,25 @@ STAGES: dict[str, Job] = {
 }
 
 
-def refresh(
-    inputs: Inputs, warehouse: Warehouse, stages: Iterable[str] = STAGES, run_number: int = 1
-) -> list[str]:
-    """Run the named stages in their proper order, and return those that had work to do.
+def refresh(inputs: Inputs, warehouse: Warehouse, stages: Iterable[str] = STAGES) -> list[str]:
+    """Run the named stages in their proper order, and return those that ran.
 
-    A stage commits its tables together with the note that it finished ``run_number``. Calling again
-    with that number resumes after the last finished stage; a greater number starts a new refresh.
+    A stage commits its tables together with the number of its run. If the last run stopped before
+    all these stages were finished, it is resumed from the first that was not. Otherwise the next
+    run starts, and picks up whatever has arrived since.
     """
-    wanted = set(stages)
-    if unknown := wanted - STAGES.keys():
+    named = set(stages)
+    if unknown := named - STAGES.keys():
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {list(STAGES)}.")
-    done = []
-    for name in (name for name in STAGES if name in wanted):
-        step = f"refresh/{name}"
-        if warehouse.snapshot().progress.get(step, 0) >= run_number:
-            logger.info("Stage %s of run %d is already finished.", name, run_number)
-            continue
+    progress = warehouse.snapshot().progress
+    finished = {name: progress.get(f"refresh/{name}", 0) for name in STAGES}
+    wanted, run = [name for name in STAGES if name in named], max(finished.values())
+    pending = list(dropwhile(lambda name: finished[name] == run, wanted))
+    if not pending:
+        pending, run = wanted, run + 1
+    for name in pending:
         with warehouse.transaction() as transaction:
             STAGES[name](inputs, transaction)
-            transaction.progress[step] = run_number
-        logger.info("Finished stage %s of run %d.", name, run_number)
-        done.append(name)
-    return done
+            transaction.progress[f"refresh/{name}"] = run
+        logger.info("Finished stage %s of run %d.", name, run)
+    return pending

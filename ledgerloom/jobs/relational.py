@@ -1,21 +1,45 @@
 """Moves between the relational layout and the warehouse."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from functools import cache, partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import imported, quarantine, stored, stored_directory
+from ledgerloom.jobs.common import import_table, is_imported, quarantine, stored, stored_directory
+from ledgerloom.jobs.reports import with_eps_and_stats
 from ledgerloom.operators import rekey
 from ledgerloom.operators.directory import EDGE_KEY
 from ledgerloom.operators.quarantine import as_rejects
+from ledgerloom.schemas import INPUT_SCHEMAS
+from ledgerloom.sources.database import Database
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.warehouse import Table, Transaction
+from ledgerloom.sources.warehouse import Snapshot, Table, Transaction, Warehouse
+
+
+def current_inputs(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Inputs:
+    """The input tables; with a warehouse, the six relational ones as the loads have left them.
+
+    A row keeps the id that it was imported or last published with. Others get the ids that
+    publishing would give them now.
+    """
+    inputs = Inputs(spark, data_dir)
+    if warehouse_dir is None:
+        return inputs
+    snapshot = Warehouse(spark, warehouse_dir).snapshot()
+
+    @cache
+    def current(table: Table) -> DataFrame:
+        return _with_ids(table, inputs, snapshot, snapshot, current).to(INPUT_SCHEMAS[table.name])
+
+    return inputs.replacing(**{table.name: partial(current, table) for table in tables.PUBLISHED})
 
 
 def import_directory(inputs: Inputs, transaction: Transaction) -> None:
     """Write sectors, edges and companies under natural keys; quarantine rows that have none."""
     for table in tables.DIRECTORY:
-        transaction.replace(table, imported(table, inputs))
+        import_table(inputs, transaction, table)
     edges = rekey.with_catids(inputs["sector_edges"], inputs["sectors"], "child")
     quarantine(
         transaction,
@@ -29,7 +53,7 @@ def import_histories(inputs: Inputs, transaction: Transaction) -> None:
     """Write the financial and price tables under stock symbols; quarantine rows that have none."""
     rejects = []
     for table in tables.HISTORIES:
-        transaction.replace(table, imported(table, inputs))
+        import_table(inputs, transaction, table)
         rows = rekey.with_symbols(inputs[table.name], inputs["companies"])
         rejects.append(_keyless(rows, table.name, "row_id", "stock_symbol"))
     quarantine(transaction, *rejects)
@@ -37,46 +61,81 @@ def import_histories(inputs: Inputs, transaction: Transaction) -> None:
 
 def publish_directory(inputs: Inputs, transaction: Transaction) -> None:
     """Write the directory in the relational layout. Ids that were given out before never change."""
-    sectors, edges, companies = stored_directory(inputs, transaction)
-    _require_known_sectors(sectors, edges, companies)
-    old_sectors = _last_published(tables.PUBLISHED_SECTORS, inputs, transaction)
-    old_edges = _last_published(tables.PUBLISHED_SECTOR_EDGES, inputs, transaction)
-    old_companies = _last_published(tables.PUBLISHED_COMPANIES, inputs, transaction)
-    transaction.replace(
-        tables.PUBLISHED_SECTORS, rekey.assign_ids(sectors, old_sectors, ["catid"], "sector_id")
-    )
-    old_pairs = rekey.with_catids(old_edges, old_sectors, "parent", "child")
-    edges = rekey.assign_ids(edges, old_pairs, EDGE_KEY, "edge_id")
-    companies = rekey.assign_ids(companies, old_companies, ["stock_symbol"], "company_id")
-
-    ids = transaction.read(tables.PUBLISHED_SECTORS)
-    transaction.replace(
-        tables.PUBLISHED_SECTOR_EDGES, rekey.with_sector_ids(edges, ids, "parent", "child")
-    )
-    transaction.replace(
-        tables.PUBLISHED_COMPANIES, rekey.with_sector_ids(companies, ids, "sector", "industry")
-    )
+    _require_known_sectors(*stored_directory(inputs, transaction))
+    for table in tables.DIRECTORY:
+        _publish(table, inputs, transaction)
 
 
-def publish_histories(inputs: Inputs, transaction: Transaction) -> None:
-    """Write compact statements and prices in the relational layout, with the directory they use.
+def publish_histories(
+    inputs: Inputs, transaction: Transaction, histories: Sequence[Table] = tables.HISTORIES
+) -> None:
+    """Write statements and prices in the relational layout, with the directory that they refer to.
 
-    A period or day that was stored before keeps its ``row_id``.
+    A period or day that was stored before keeps its ``row_id``. The wide table also gets EPS and
+    the ranker statistics. If any row finds no company, nothing is published.
     """
-    old_companies = _last_published(tables.PUBLISHED_COMPANIES, inputs, transaction)
     publish_directory(inputs, transaction)
-    owners = transaction.read(tables.PUBLISHED_COMPANIES).select("stock_symbol", "company_id")
-    for table, published in tables.PUBLISHED_HISTORIES.items():
-        old = rekey.with_symbols(_last_published(published, inputs, transaction), old_companies)
-        rows = rekey.assign_ids(stored(table, inputs, transaction), old, table.rule.key, "row_id")
-        transaction.replace(published, rows.join(owners, "stock_symbol"))
-
-
-def _last_published(table: Table, inputs: Inputs, transaction: Transaction) -> DataFrame:
-    """The rows whose ids are in use: those published before or, at first, the input table's."""
-    if transaction.has(table):
-        return transaction.read(table)
-    return inputs[table.name.removeprefix("published_")]
+    for table in histories:
+        _publish(table, inputs, transaction)
+    companies = transaction.read(tables.PUBLISHED_COMPANIES)
+    for table in histories:
+        owners = transaction.read(tables.PUBLISHED[table]).select("company_id").distinct()
+        if not owners.join(companies, "company_id", "left_anti").isEmpty():
+            raise ValueError(f"Table {table.name} has rows whose company the directory lacks.")
+
+
+def companies_with_ids(inputs: Inputs, transaction: Transaction) -> DataFrame:
+    """The input companies or, once the warehouse has a directory, that one with lasting ids."""
+    if not is_imported(tables.COMPANIES, transaction):
+        return inputs["companies"]
+    for table in tables.DIRECTORY:
+        _publish(table, inputs, transaction)
+    return transaction.read(tables.PUBLISHED_COMPANIES)
+
+
+def export_published(snapshot: Snapshot, database: Database, suffix: str) -> None:
+    """Copy each published table that the database holds to a new one, named with ``suffix``."""
+    for table, published in tables.PUBLISHED.items():
+        if snapshot.has(published) and table.name in database.tables:
+            database.write_table(snapshot.read(published), database.tables[table.name] + suffix)
+
+
+def _publish(table: Table, inputs: Inputs, transaction: Transaction) -> None:
+    def published(other: Table) -> DataFrame:
+        return transaction.read(tables.PUBLISHED[other])
+
+    rows = _with_ids(table, inputs, transaction, transaction.start, published)
+    transaction.replace(tables.PUBLISHED[table], rows)
+
+
+def _with_ids(
+    table: Table,
+    inputs: Inputs,
+    now: Snapshot,
+    earlier: Snapshot,
+    referred: Callable[[Table], DataFrame],
+) -> DataFrame:
+    """The table as of ``now`` with the ids in use ``earlier`` and those of ``referred`` ones."""
+
+    def in_use(one: Table) -> DataFrame:
+        published = earlier.read(tables.PUBLISHED[one])
+        return inputs[one.name].unionByName(published, allowMissingColumns=True)
+
+    rows, old = stored(table, inputs, now), in_use(table)
+    if table is tables.SECTOR_EDGES:
+        catids = in_use(tables.SECTORS).select("sector_id", "catid").distinct()
+        old = rekey.with_catids(old, catids, "parent", "child")
+        rows = rekey.with_sector_ids(rows, referred(tables.SECTORS), "parent", "child")
+    elif table is tables.COMPANIES:
+        rows = rekey.with_sector_ids(rows, referred(tables.SECTORS), "sector", "industry")
+    elif table in tables.HISTORIES:
+        symbols = in_use(tables.COMPANIES).select("company_id", "stock_symbol").distinct()
+        old = rekey.with_symbols(old, symbols)
+        owners = referred(tables.COMPANIES).select("stock_symbol", "company_id")
+        rows = rows.join(owners, "stock_symbol", "left")
+    if table is tables.FULL_FINANCIALS:
+        rows = with_eps_and_stats(rows, now)
+    return rekey.assign_ids(rows, old, table.rule.key, INPUT_SCHEMAS[table.name].names[0])
 
 
 def _keyless(rows: DataFrame, source: str, id_column: str, key: str) -> DataFrame:

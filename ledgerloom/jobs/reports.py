@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
+from ledgerloom.operators.fundamentals import add_ranker_stats
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.wide import EPS_KEY, WIDE_NAMES
 from ledgerloom.schemas import WIDE_DATES
 from ledgerloom.sources.warehouse import Snapshot
 
@@ -21,10 +24,15 @@ _FEED_TOTALS = {
 }
 
 
+def with_eps_and_stats(wide: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Wide rows with their quarter's latest EPS, the share count and the ranker statistics."""
+    return add_ranker_stats(lookup(wide, snapshot.read(tables.QUARTERLY_EPS), EPS_KEY), WIDE_NAMES)
+
+
 def company_holdings(snapshot: Snapshot) -> DataFrame:
     """Per company, the number and the latest date of its financial periods and of its prices."""
     periods = (
-        snapshot.read(tables.PAGE_FINANCIALS)
+        snapshot.read(tables.FULL_FINANCIALS)
         .groupBy("stock_symbol")
         .agg(F.count("*").alias("n_periods"), F.max(F.greatest(*WIDE_DATES)).alias("last_period"))
     )

@@ -1,98 +1,115 @@
-"""The loads on the way from statement pages and raw documents to the wide tables."""
+"""The loads from statement pages to raw documents, and from raw documents to statement sets."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import known_companies, quarantine, stored
-from ledgerloom.operators import pages, statements, wide
-from ledgerloom.operators.fundamentals import add_ranker_stats
+from ledgerloom.jobs.common import (
+    current_dictionary,
+    merge_into,
+    new_rows,
+    quarantine,
+    quarantined,
+    release,
+)
+from ledgerloom.jobs.relational import companies_with_ids
+from ledgerloom.operators import labels, pages, statements, wide
 from ledgerloom.operators.labels import LabelDictionary
-from ledgerloom.scratch import materialize
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.warehouse import Table, Transaction
+from ledgerloom.sources.warehouse import Transaction
+
+VALIDATE_DOCUMENTS = "validate_raw_statements"
+TRANSFER = "transfer_statements"
 
 
 def load_statement_pages(inputs: Inputs, transaction: Transaction) -> None:
     """Append a raw document per statement page, and the figures on EPS pages, to their collections.
 
-    A page whose ``seq`` the collections already hold was loaded before, and is not parsed again.
+    A page that was loaded before is not parsed again, even if it gave nothing.
     """
-    landed = inputs.spread("landed_pages")
-    for table in (tables.PAGE_DOCUMENTS, tables.PAGE_EPS):
-        if transaction.has(table):
-            loaded = transaction.read(table).select("seq").distinct()
-            landed = landed.join(loaded, "seq", "left_anti")
-    filings = materialize(pages.scrape_filings(landed))
+    landed = inputs["landed_pages"].where(F.col("kind").isin(*pages.FILING_KINDS))
+    filings = transaction.keep(pages.scrape_filings(new_rows(transaction, "filings", landed)))
     transaction.append(tables.PAGE_DOCUMENTS, pages.extract_raw_statements(filings))
     transaction.append(tables.PAGE_EPS, pages.extract_eps(filings))
     quarantine(transaction, pages.eps_rejects(filings))
 
 
-def statement_sets(inputs: Inputs, transaction: Transaction) -> dict[Table, DataFrame]:
-    """The statements and EPS documents in the raw collection. Faulty documents are quarantined."""
-    raw = inputs.spread("raw_statements")
-    return {
-        tables.STATEMENTS: _to_statements(raw, inputs.dictionary, transaction, "raw_statements"),
-        tables.EPS_DOCUMENTS: statements.eps_documents(inputs["raw_statements"]),
-    }
-
+def process_documents(inputs: Inputs, transaction: Transaction) -> None:
+    """Store each raw document that is not stored yet as statements, as EPS or in quarantine.
 
-def write_statements(
-    transaction: Transaction, sets: dict[Table, DataFrame], rebuild: bool = False
-) -> None:
-    """Append to the six statement sets and the EPS set, or ``rebuild`` all seven from nothing."""
+    A quarantined document is judged again, since the dictionary or its symbol may have grown.
+    """
+    raw = inputs["raw_statements"]
+    done = transaction.read(tables.STATEMENTS).select("seq")
+    done = done.union(transaction.read(tables.EPS_DOCUMENTS).select("seq")).distinct()
+    pending = statements.with_roles(raw).join(done, "seq", "left_anti")
+    validated = _judge(transaction, pending, current_dictionary(inputs, transaction))
+    transaction.append(tables.STATEMENTS, statements.to_statements(validated))
+    transaction.append(tables.EPS_DOCUMENTS, statements.eps_documents(raw, validated))
+
+
+def write_statements(inputs: Inputs, transaction: Transaction, rebuild: bool = False) -> None:
+    """Process all documents, stored or not, and append to the seven sets or ``rebuild`` them."""
+    raw, dictionary = inputs["raw_statements"], current_dictionary(inputs, transaction)
+    validated = _judge(transaction, statements.with_roles(raw), dictionary)
     write = transaction.replace if rebuild else transaction.append
-    for table, rows in sets.items():
-        write(table, rows)
+    write(tables.STATEMENTS, statements.to_statements(validated))
+    write(tables.EPS_DOCUMENTS, statements.eps_documents(raw, validated))
 
 
-def process_documents(inputs: Inputs, transaction: Transaction, rebuild: bool = False) -> None:
-    """Store every raw document as statements, as an EPS document or in quarantine."""
-    write_statements(transaction, statement_sets(inputs, transaction), rebuild)
+def accept_suggestions(
+    inputs: Inputs, transaction: Transaction, accepted: DataFrame | None = None
+) -> None:
+    """Store the dictionary with each ``label`` as an alias of its ``suggested_label``.
 
+    By default every suggestion for the raw documents is accepted.
+    """
+    if accepted is None:
+        accepted = labels.suggest_label_mappings(inputs["raw_statements"], inputs.dictionary)
+    extended = current_dictionary(inputs, transaction).with_aliases(transaction.keep(accepted))
+    transaction.replace(tables.LABEL_DICTIONARY, extended.lines)
+    transaction.replace(tables.LABEL_RULES, extended.rules)
 
-def transfer_statements(inputs: Inputs, transaction: Transaction) -> None:
-    """Merge all six statement sets, delivered or processed here, into the wide table.
 
-    A statement whose symbol has no company, or several, is quarantined; no company is created.
-    """
-    waiting = inputs.spread("period_statements").unionByName(transaction.read(tables.STATEMENTS))
-    accepted, rejects = wide.split_resolved(
-        wide.resolve_companies(waiting, inputs["companies"]), "transfer_statements"
-    )
-    quarantine(transaction, rejects)
-    before = stored(tables.COMPANY_FINANCIALS, inputs, transaction)
-    transaction.replace(
-        tables.COMPANY_FINANCIALS, wide.merge_statements(before, accepted, inputs.dictionary)
-    )
+def reprocess_quarantined(inputs: Inputs, transaction: Transaction) -> None:
+    """Judge again only the documents that were rejected for unknown labels, and store the good."""
+    held = quarantined(transaction, VALIDATE_DOCUMENTS).where(F.col("reason") == "unknown_label")
+    retried = statements.with_roles(inputs["raw_statements"]).join(held, "seq", "left_semi")
+    validated = _judge(transaction, retried, current_dictionary(inputs, transaction))
+    transaction.append(tables.STATEMENTS, statements.to_statements(validated))
+    transaction.append(tables.RECOVERED_DOCUMENTS, validated.where(F.col("status") == "ok"))
 
 
-def build_page_financials(inputs: Inputs, transaction: Transaction) -> None:
-    """Load new pages, then rebuild from all page documents the wide rows with EPS and statistics.
+def transfer_statements(inputs: Inputs, transaction: Transaction) -> None:
+    """Merge the statement sets, delivered or processed here, into the wide table by company id.
 
-    Symbols resolve against the warehouse's directory, or against the input companies without one.
+    A statement whose symbol has no company, or several, is quarantined and tried again in the next
+    run; no company is created. Statements that were merged before are left out.
     """
-    dictionary = inputs.dictionary
-    load_statement_pages(inputs, transaction)
-    documents = transaction.read(tables.PAGE_DOCUMENTS)
-    transaction.replace(
-        tables.PAGE_STATEMENTS, _to_statements(documents, dictionary, transaction, "page_documents")
-    )
-
-    companies = known_companies(inputs, transaction)
-    resolved = wide.resolve_companies(transaction.read(tables.PAGE_STATEMENTS), companies)
-    accepted, rejects = wide.split_resolved(resolved, "resolve_page_statements")
-    quarantine(transaction, rejects)
-
-    merged = wide.MERGE_BY_SYMBOL.fold(wide.as_updates(accepted, dictionary))
-    with_eps = wide.attach_eps(merged, transaction.read(tables.PAGE_EPS), pages.EPS_ORDER)
-    transaction.replace(tables.PAGE_FINANCIALS, add_ranker_stats(with_eps, wide.WIDE_NAMES))
-
-
-def _to_statements(
-    raw: DataFrame, dictionary: LabelDictionary, transaction: Transaction, source: str
-) -> DataFrame:
-    """The statements of the valid documents. The faulty documents go to quarantine."""
-    validated = materialize(statements.validate_statements(raw, dictionary))
-    quarantine(transaction, statements.statement_rejects(validated, f"validate_{source}"))
-    return statements.transpose_statements(statements.rename_labels(validated, dictionary))
+    sets = {
+        wide.DELIVERED: inputs["period_statements"],
+        wide.DOCUMENTS: transaction.read(tables.STATEMENTS),
+    }
+    companies, accepted, rejects = companies_with_ids(inputs, transaction), [], []
+    for source, rows in sets.items():
+        found, lost = wide.split_resolved(wide.resolve_companies(rows, companies), TRANSFER)
+        unmerged = new_rows(transaction, f"transferred_{source}", found, "idx")
+        accepted.append(wide.from_source(unmerged, source))
+        rejects.append(lost)
+    merged = DataFrame.unionByName(*accepted)
+    updates = wide.as_updates(merged, current_dictionary(inputs, transaction))
+    merge_into(inputs, transaction, tables.COMPANY_FINANCIALS, updates)
+    if transaction.has(tables.QUARANTINE):
+        held = wide.resolve_companies(quarantined(transaction, TRANSFER), companies)
+        release(transaction, held.where(F.col("status") == "ok"))
+    quarantine(transaction, *rejects)
+
+
+def _judge(transaction: Transaction, documents: DataFrame, dictionary: LabelDictionary):
+    """Validate documents, and let their verdicts replace any earlier ones in quarantine."""
+    validated = transaction.keep(statements.validate_documents(documents, dictionary))
+    if transaction.has(tables.QUARANTINE):
+        earlier = quarantined(transaction, VALIDATE_DOCUMENTS)
+        release(transaction, earlier.join(validated.select("seq"), "seq", "left_semi"))
+    quarantine(transaction, statements.statement_rejects(validated, VALIDATE_DOCUMENTS))
+    return validated

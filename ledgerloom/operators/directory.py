@@ -7,13 +7,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.merge import ARRIVAL, LatestFields, LatestRow, carried
+from ledgerloom.operators.merge import ARRIVAL, LatestOfSources, LatestRow
 
 EDGE_KEY = ("parent_catid", "child_catid")
 
-MERGE_SECTORS = LatestFields(("catid",), ("name",))
+LISTING, FEED = SOURCES = ("listing", "feed")
+
+MERGE_SECTORS = LatestOfSources(("catid",), ("name",), SOURCES)
 MERGE_EDGES = LatestRow(EDGE_KEY, order=())
-MERGE_COMPANIES = LatestFields(("stock_symbol",), ("name", "sector_catid", "industry_catid"))
+MERGE_COMPANIES = LatestOfSources(
+    ("stock_symbol",), ("name", "sector_catid"), SOURCES, kept=("industry_catid", "is_listed")
+)
 
 
 class Directory(NamedTuple):
@@ -25,57 +29,35 @@ class Directory(NamedTuple):
 
 
 def as_directory_updates(
+    source: str,
     names: DataFrame,
     links: DataFrame,
     listings: DataFrame,
     other_catids: DataFrame | None = None,
     other_symbols: DataFrame | None = None,
 ) -> Directory:
-    """Updates from sector names, parent-child links and company listings.
+    """Updates from one source's sector names, parent-child links and company listings.
 
-    Every key that is merely mentioned gets an update without fields, so that merging creates it.
+    Every key that is merely mentioned gets an update without a source, so that merging creates it.
     """
-    named = names.select(*ARRIVAL, "catid", carried(F.col("name")).alias("name"))
-    listed = listings.select(
-        *ARRIVAL,
-        "stock_symbol",
-        carried(F.col("name")).alias("name"),
-        carried(F.col("sector_catid")).alias("sector_catid"),
-        carried(F.lit(None).cast("string"), False).alias("industry_catid"),
-    )
+    origin = [F.lit(source).alias("source"), *ARRIVAL, "fetched_at"]
+    named = names.select(*origin, "catid", "name")
+    listed = listings.select(*origin, "stock_symbol", "name", "sector_catid")
     linked = links.select(F.explode(F.array("parent_catid", "catid")))
     listed_under = listings.select("sector_catid")
+    companies = _with_mentions(listed, "stock_symbol", other_symbols)
     return Directory(
         sectors=_with_mentions(named, "catid", linked, listed_under, other_catids),
         edges=links.select("parent_catid", F.col("catid").alias("child_catid")),
-        companies=_with_mentions(listed, "stock_symbol", other_symbols),
+        companies=companies.withColumn("is_listed", F.lit(True)),
     )
 
 
-def upsert_sectors(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per sector, renamed only by updates that carry a name."""
-    return MERGE_SECTORS.apply(stored, updates).drop("stamps")
-
-
 def union_sector_edges(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Each stored or added edge once, with ``is_new``. Edges are never removed."""
     return _mark_new(stored, updates, EDGE_KEY)
 
 
-def upsert_companies(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per symbol, with the name and sector of its latest listing. The industry stays."""
-    return MERGE_COMPANIES.apply(stored, updates).drop("stamps")
-
-
-def update_directory(stored: Directory, updates: Directory) -> Directory:
-    """All three tables after the updates."""
-    return Directory(
-        upsert_sectors(stored.sectors, updates.sectors),
-        union_sector_edges(stored.edges, updates.edges).drop("is_new"),
-        upsert_companies(stored.companies, updates.companies),
-    )
-
-
 def list_entities(directory: Directory) -> DataFrame:
     """The three tables as one listing. A company's parent is its sector."""
     sectors, edges, companies = directory

@@ -6,8 +6,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.directory import Directory, as_directory_updates
-from ledgerloom.operators.merge import ARRIVAL, LatestFields, with_carried_amounts
+from ledgerloom.functions.dates import hour_start
+from ledgerloom.operators.directory import FEED, Directory, as_directory_updates
+from ledgerloom.operators.merge import ARRIVAL, LatestFields
 from ledgerloom.operators.quarantine import as_rejects
 from ledgerloom.schemas import CORE_KEY, CORE_VALUES, PRICE_KEY
 
@@ -40,7 +41,7 @@ def route_items(feed: DataFrame) -> DataFrame:
 
 def records(feed: DataFrame, kind: str) -> DataFrame:
     """The storable records of one kind, with that kind's own columns."""
-    return feed.where(_is_storable(kind)).select(*ARRIVAL, f"{kind}.*")
+    return feed.where(_is_storable(kind)).select(*ARRIVAL, "fetched_at", f"{kind}.*")
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:
@@ -49,6 +50,16 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
     return as_rejects(unroutable, "route_items", F.col("route"), detail=F.col("kind"))
 
 
+def hourly_activity(routed: DataFrame) -> DataFrame:
+    """Routed records per clock hour and route, rejects included. A repeated one counts once."""
+    return (
+        routed.select(*ARRIVAL, hour_start(F.col("fetched_at")).alias("hour_start"), "route")
+        .distinct()
+        .groupBy("hour_start", "route")
+        .agg(F.count("*").alias("n_records"), F.max("seq").alias("last_seq"))
+    )
+
+
 def sector_names(feed: DataFrame) -> DataFrame:
     """The sector records that carry a name, which may be null."""
     return _sector_field(feed, "name")
@@ -58,6 +69,7 @@ def directory_updates(feed: DataFrame) -> Directory:
     """What the feed says about sectors, edges and companies, including keys that it only uses."""
     symbol = F.coalesce(*map(_entity_key, KINDS_THAT_CREATE_COMPANIES))
     return as_directory_updates(
+        FEED,
         names=sector_names(feed),
         links=_sector_field(feed, "parent_catid"),
         listings=records(feed, "company"),
@@ -68,8 +80,14 @@ def directory_updates(feed: DataFrame) -> Directory:
 
 def core_updates(feed: DataFrame) -> DataFrame:
     """Partial compact statements as updates for ``MERGE_CORE``. Unknown field names are ignored."""
-    columns = {name: name for name in CORE_VALUES}
-    return with_carried_amounts(records(feed, "core"), "fields", columns)
+    entries = F.explode_outer("fields").alias("field", "value")
+    cells = records(feed, "core").select(*CORE_KEY, *ARRIVAL, entries)
+    return cells.withColumn("field", MERGE_CORE.number(F.col("field")))
+
+
+def price_updates(feed: DataFrame) -> DataFrame:
+    """The price records as updates of the price table."""
+    return records(feed, "price").withColumn("source", F.lit(FEED))
 
 
 def _is_storable(kind: str) -> Column:
@@ -83,4 +101,4 @@ def _entity_key(kind: str) -> Column:
 
 def _sector_field(feed: DataFrame, field: str) -> DataFrame:
     carrying = records(feed, "sector").where(F.map_contains_key("fields", field))
-    return carrying.select(*ARRIVAL, "catid", F.col("fields")[field].alias(field))
+    return carrying.select(*ARRIVAL, "fetched_at", "catid", F.col("fields")[field].alias(field))

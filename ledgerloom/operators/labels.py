@@ -3,34 +3,66 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.literals import text_array
-from ledgerloom.schemas import AMOUNT_COLUMNS
+from ledgerloom.functions.literals import constant_table
+from ledgerloom.schemas import LABEL_RULE, PERIOD_ENDING_LABEL, QUARTER_ENDING_LABEL, QUARTER_LABEL
 
-MAX_LABELS = 2000
+# Label, kind of its values, and how many of them are a caption or the wrapped end of the label.
+# Any other label holds money from its first value on.
+STANDARD_RULES = (
+    (PERIOD_ENDING_LABEL, "date", 1),
+    (QUARTER_ENDING_LABEL, "date", 0),
+    (QUARTER_LABEL, "text", 1),
+    ("Net Income Applicable to", "money", 1),
+)
+
+_LABELS_PER_BLOCK = 500
 
 
 @dataclass(frozen=True)
 class LabelDictionary:
-    """The known statement lines. They become literals in the plan, so no join is needed."""
+    """The known statement ``lines``, and the ``rules`` for reading labels. Both may be of any size.
+
+    A line has ``label``, ``display_name``, ``column_name`` and ``is_alias``. An alias is another
+    spelling of a line, and shares its display name and column.
+    """
 
-    display_names: dict[str, str]  # printed label -> display name
-    amount_names: dict[str, str | None]  # column of the wide table -> display name, if it has one
+    lines: DataFrame
+    rules: DataFrame
 
     @classmethod
-    def load(cls, table: DataFrame) -> Self:
-        """Read a table of ``label``, ``display_name`` and ``column_name``."""
-        lines = table.take(MAX_LABELS + 1)
-        if len(lines) > MAX_LABELS:
-            raise ValueError(f"A label dictionary may hold at most {MAX_LABELS} lines.")
-        by_column = {line.column_name: line.display_name for line in lines}
-        return cls(
-            display_names={line.label: line.display_name for line in lines},
-            amount_names={column: by_column.get(column) for column in AMOUNT_COLUMNS},
+    def load(cls, table: DataFrame, rules: DataFrame | None = None) -> Self:
+        """From a table of lines without aliases and, by default, the standard rules."""
+        rules = standard_rules(table.sparkSession) if rules is None else rules
+        return cls(table.withColumn("is_alias", F.lit(False)), rules)
+
+    def with_aliases(self, accepted: DataFrame) -> Self:
+        """With each new ``label`` as an alias of its ``suggested_label``, line and rule alike."""
+        pairs = accepted.select(
+            F.col("label").alias("alias"), F.col("suggested_label").alias("label")
         )
 
+        def for_aliases(table: DataFrame) -> DataFrame:
+            return table.join(pairs, "label").drop("label").withColumnRenamed("alias", "label")
+
+        lines = for_aliases(self.lines).withColumn("is_alias", F.lit(True))
+        return self.extended(type(self)(lines, for_aliases(self.rules)))
+
+    def extended(self, other: Self) -> Self:
+        """With the lines and rules of ``other`` for the labels that have none here."""
+
+        def combined(own: DataFrame, more: DataFrame) -> DataFrame:
+            return own.unionByName(more.join(own.select("label"), "label", "left_anti"))
+
+        return type(self)(combined(self.lines, other.lines), combined(self.rules, other.rules))
+
+
+def standard_rules(spark: SparkSession) -> DataFrame:
+    """``STANDARD_RULES`` as a table."""
+    return constant_table(spark, STANDARD_RULES, LABEL_RULE)
+
 
 def field_catalog(raw: DataFrame) -> DataFrame:
     """Every printed label, with its document count and the latest document's values as a sample."""
@@ -50,20 +82,29 @@ def suggest_label_mappings(
     raw: DataFrame, dictionary: LabelDictionary, max_distance: int = 6
 ) -> DataFrame:
     """The labels that the dictionary lacks, each with the known label nearest by edit distance."""
-    known = text_array(dictionary.display_names)
+    known = dictionary.lines.select("label")
     unknown = (
         raw.select("stock_symbol", F.explode(F.map_keys("data")).alias("label"))
-        .where(~F.array_contains(known, F.col("label")))
+        .join(known, "label", "left_anti")
         .groupBy("label")
         .agg(F.count("*").alias("n_documents"), F.count_distinct("stock_symbol").alias("n_symbols"))
     )
+    # The nearest label may be any distance away, so each distinct unknown one meets every block.
+    n_blocks = 1 + known.count() // _LABELS_PER_BLOCK
+    blocks = known.groupBy(F.pmod(F.hash("label"), n_blocks).alias("block")).agg(
+        F.collect_list("label").alias("known")
+    )
     scored = F.transform(
-        known,
+        "known",
         lambda label: F.struct(
             F.levenshtein(F.lower("label"), F.lower(label)).alias("distance"), label.alias("label")
         ),
     )
     close_enough = F.when(F.col("nearest.distance") <= max_distance, F.col("nearest.label"))
-    return unknown.withColumn("nearest", F.array_min(scored)).select(
-        *unknown.columns, "nearest.distance", close_enough.alias("suggested_label")
+    return (
+        unknown.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .join(blocks, "block", "left")
+        .groupBy(*unknown.columns)
+        .agg(F.min(F.array_min(scored)).alias("nearest"))
+        .select(*unknown.columns, "nearest.distance", close_enough.alias("suggested_label"))
     )

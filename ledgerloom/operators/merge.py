@@ -1,18 +1,19 @@
 """Rules that reduce many versions of a key to one row.
 
-DataFrames have no order, so "latest" always means the greatest value of given order columns. Both
-rules reduce on the map side before they shuffle, and both can be applied again to their own output.
-Repeats, row order and the way rows are split into batches therefore never change a result.
+DataFrames have no order, so "latest" always means the greatest value of given order columns. All
+rules reduce on the map side before they shuffle, and a merged row remembers what set it. Row order
+and the way rows are split into batches therefore never change a result.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.projection import spread_map
-from ledgerloom.schemas import DOUBLE, record
+from ledgerloom.functions.literals import text_array
+from ledgerloom.operators.projection import with_computed
 
 ARRIVAL = ("seq", "pos")
 
@@ -39,9 +40,13 @@ def missing_keys(table: DataFrame, mentions: DataFrame, key: str) -> DataFrame:
     return table.limit(0).unionByName(unknown, allowMissingColumns=True)
 
 
-def ensure_keys(table: DataFrame, mentions: DataFrame, key: str) -> DataFrame:
-    """The table plus a key-only row for each key that is mentioned but unknown."""
-    return table.unionByName(missing_keys(table, mentions, key))
+class MergeRule(Protocol):
+    """How updates change a table that has one row per ``key``."""
+
+    key: tuple[str, ...]
+
+    def apply(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        """The ``stored`` rows, with their lineage, after ``updates`` in which keys may repeat."""
 
 
 @dataclass(frozen=True)
@@ -51,91 +56,116 @@ class LatestRow:
     key: tuple[str, ...]
     order: tuple[str, ...] = ARRIVAL
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """One row per key."""
+    def apply(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        rows = stored.unionByName(updates, allowMissingColumns=True)
         if not self.order:
             return rows.dropDuplicates(list(self.key))
         return latest(rows, self.key, self.order)
 
-    def fold(self, updates: DataFrame) -> DataFrame:
-        """One row per key of the ``updates``, which are whole rows."""
-        return self.merge(updates)
+
+@dataclass(frozen=True)
+class Combined:
+    """Each of the ``measures`` is combined over a key's rows by the SQL aggregate that it names."""
+
+    key: tuple[str, ...]
+    measures: Mapping[str, str]
 
     def apply(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """The table after ``updates``. Order columns that one side lacks count as oldest."""
-        return self.merge(stored.unionByName(updates, allowMissingColumns=True))
+        combined = (F.expr(f"{function}({n}) AS {n}") for n, function in self.measures.items())
+        return stored.unionByName(updates).groupBy(*self.key).agg(*combined)
 
 
 @dataclass(frozen=True)
-class LatestFields:
-    """Each field of a key comes from the latest update that carries it, even if its value is null.
-
-    In an update, a field is a struct with one member, ``value``, or null if it is not carried. A
-    merged row has plain fields and ``stamps``: per field, the order of the update that set it, or
-    null if none did. With these, a late update can be merged without the earlier ones at hand.
+class LatestOfSources:
+    """The ``values`` of a key come together from one of two ``sources``, whose seqs do not compare.
+
+    Each source's candidate is its row with the greatest ``seq`` and ``pos``. Of two candidates the
+    one with the later ``fetched_at`` wins, that of the second source on a tie. The other is stored
+    as ``rival``, because it may win against the winner's successor. A row without a ``source`` was
+    imported, or only mentions the key, and loses to any candidate. ``kept`` columns take their
+    greatest value, whoever wins.
     """
 
     key: tuple[str, ...]
-    fields: tuple[str, ...]
-    order: tuple[str, ...] = ARRIVAL
-
-    def fold(self, updates: DataFrame) -> DataFrame:
-        """One merged row per key of the ``updates``."""
-        return self._unpack(self._greatest(self._update_cells(updates)))
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """One merged row per key from merged rows. A value without a stamp is the oldest."""
-        cells = []
-        for place, field in enumerate(self.fields):
-            stamp = ", ".join(f"stamps[{place}].{column}" for column in self.order)
-            unset = f"stamps[{place}] IS NULL AND {field} IS NULL"
-            cells.append(f"IF({unset}, NULL, struct({stamp}, {field} AS value)) AS {field}")
-        return self._unpack(self._greatest(rows.selectExpr(*self.key, *cells)))
+    values: tuple[str, ...]
+    sources: tuple[str, str]
+    kept: tuple[str, ...] = ()
 
     def apply(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """Merged rows from one plain ``stored`` row per key and the ``updates``, which beat it."""
-        old, new = stored.alias("old"), self._greatest(self._update_cells(updates)).alias("new")
-        same_key = F.expr(" AND ".join(f"old.{column} <=> new.{column}" for column in self.key))
-        return old.join(new, same_key, "full").selectExpr(
-            *(f"coalesce(old.{column}, new.{column}) AS {column}" for column in self.key),
-            *(f"IF(new.{f} IS NULL, old.{f}, new.{f}.value) AS {f}" for f in self.fields),
-            self._stamps("new."),
+        source, own = F.col("source"), F.struct(*ARRIVAL, "fetched_at", *self.values)
+
+        def candidate(name: str, other: str) -> Column:
+            return F.max(F.when(source == name, own).when(source == other, F.col("rival")))
+
+        oldest = F.max(F.when(source.isNull(), F.struct(*self.kept, own.alias("own"))))["own"]
+        candidates = (
+            stored.unionByName(updates, allowMissingColumns=True)
+            .groupBy(*self.key)
+            .agg(
+                oldest.alias("oldest"),
+                candidate(*self.sources).alias("first"),
+                candidate(*reversed(self.sources)).alias("second"),
+                *(F.max(name).alias(name) for name in self.kept),
+            )
         )
+        first, second = F.col("first"), F.col("second")
+        first_wins = second.isNull() | (first["fetched_at"] > second["fetched_at"])
+        first_name = F.when(first.isNotNull(), self.sources[0])
+        return candidates.select(
+            *self.key,
+            *self.kept,
+            F.when(first_wins, first_name).otherwise(self.sources[1]).alias("source"),
+            F.when(first_wins, F.coalesce(first, "oldest")).otherwise(second).alias("winner"),
+            F.when(first_wins, second).otherwise(first).alias("rival"),
+        ).select(*self.key, *self.kept, "source", "winner.*", "rival")
 
-    # Internally a field is a cell: a struct of the order columns and then the value, so that the
-    # greatest cell is the latest. The SQL is built as text because tables have up to 73 fields.
-
-    def _update_cells(self, updates: DataFrame) -> DataFrame:
-        stamp = ", ".join(self.order)
-        cells = [f"IF({f} IS NULL, NULL, struct({stamp}, {f}.value)) AS {f}" for f in self.fields]
-        return updates.selectExpr(*self.key, *cells)
-
-    def _greatest(self, cells: DataFrame) -> DataFrame:
-        return cells.groupBy(*self.key).agg(*(F.expr(f"max({f}) AS {f}") for f in self.fields))
-
-    def _unpack(self, cells: DataFrame) -> DataFrame:
-        values = [f"{field}.value AS {field}" for field in self.fields]
-        return cells.selectExpr(*self.key, *values, self._stamps())
-
-    def _stamps(self, qualifier: str = "") -> str:
-        stamps = []
-        for field in self.fields:
-            stamp = ", ".join(f"{qualifier}{field}.{column}" for column in self.order)
-            stamps.append(f"IF(coalesce({stamp}) IS NULL, NULL, struct({stamp}))")
-        return f"array({', '.join(stamps)}) AS stamps"
 
+@dataclass(frozen=True)
+class LatestFields:
+    """Each field of a key comes from the latest update that carries it, even if its value is null.
 
-MergeRule = LatestRow | LatestFields
+    An update has one row per ``field``, given by its ``number``, with its numeric ``value``. A row
+    with a null field only makes sure that the key exists. Merged rows have ``stamps``: for each
+    field, the order of the update that set it. A late update can thus be merged on its own.
+    """
 
+    key: tuple[str, ...]
+    fields: tuple[str, ...]
+    order: tuple[str, ...] = ARRIVAL
 
-def carried(value: Column, condition: Column | bool = True) -> Column:
-    """A field of an update, which counts only where ``condition`` holds."""
-    return F.when(F.lit(condition), F.struct(value.alias("value")))
+    def number(self, name: Column) -> Column:
+        """The number of the field with that name, or null if there is none."""
+        return F.nullif(F.array_position(text_array(self.fields), name), F.lit(0)).cast("int")
 
+    def as_oldest_updates(self, rows: DataFrame) -> DataFrame:
+        """Plain rows as updates that any other beats."""
+        values = F.array(*(F.col(name).cast("double") for name in self.fields))
+        cells = rows.select(*self.key, F.posexplode(values).alias("field", "value"))
+        unordered = dict.fromkeys(self.order, F.lit(None).cast("int"))
+        return cells.withColumns({"field": F.col("field") + 1, **unordered})
 
-def with_carried_amounts(
-    rows: DataFrame, amounts: str, keys: Mapping[str, str | None]
-) -> DataFrame:
-    """Turn the entries of the map ``amounts`` into fields of an update (field name to map key)."""
-    entries = F.transform_values(amounts, lambda _, value: F.struct(value.alias("value")))
-    return spread_map(rows, entries, keys, record(value=DOUBLE)).drop(amounts)
+    def apply(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        types = dict(stored.dtypes)
+        stamp = F.struct(*self.order).cast(stored.schema["stamps"].dataType.valueType)
+        cell = F.when(F.col("field").isNotNull(), F.struct("field", stamp.alias("stamp"), "value"))
+        arriving = (
+            latest(updates, [*self.key, "field"], self.order)
+            .groupBy(*(F.col(name).alias(f"_{name}") for name in self.key))
+            .agg(F.collect_list(cell).alias("_cells"))
+        )
+        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
+        newer = F.expr("filter(_cells, cell -> (cell.stamp < stamps[cell.field]) IS NOT TRUE)")
+        merged = with_computed(stored.join(arriving, same_key, "full"), _newer=newer)
+        merged = with_computed(merged, _set=F.col("_newer.field"), _to=F.col("_newer.value"))
+
+        # The SQL is built as text because a table has up to 73 fields.
+        changed = {name: f"coalesce({name}, _{name})" for name in self.key}
+        for number, name in enumerate(self.fields, 1):
+            value = f"CAST(get(_to, int(array_position(_set, {number})) - 1) AS {types[name]})"
+            changed[name] = f"IF(array_contains(_set, {number}), {value}, {name})"
+        changed["stamps"] = """coalesce(
+            map_zip_with(map_from_arrays(_set, _newer.stamp), stamps, (_, a, b) -> coalesce(a, b)),
+            map_from_arrays(_set, _newer.stamp),
+            stamps
+        )"""
+        return merged.selectExpr(*(f"{changed.get(name, name)} AS {name}" for name in types))

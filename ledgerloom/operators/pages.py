@@ -57,7 +57,7 @@ def scrape_listings(
         next_pages=markup.links(layout.next_page_links),
     )
     kind = F.col("kind")
-    parsed = pages.where(kind.isin(*kinds)).select("seq", "kind", "url", found.alias("found"))
+    parsed = pages.where(kind.isin(*kinds)).withColumn("found", found)
     sector_hrefs = F.when(kind == "home", F.col("found.top_sectors.href")).when(
         kind == "sector", F.col("found.child_sectors.href")
     )
@@ -65,6 +65,7 @@ def scrape_listings(
         "seq",
         "kind",
         "url",
+        "fetched_at",
         F.when(kind == "sector", F.get(F.flatten("found.titles"), 0)).alias("title"),
         sector_hrefs.alias("sector_hrefs"),
         F.when(kind != "home", F.col("found.companies")).alias("company_links"),
@@ -83,24 +84,26 @@ def extract_sector_links(listings: DataFrame) -> DataFrame:
     return links.select("seq", "pos", "parent_catid", catid.alias("catid"), "href")
 
 
-def extract_sector_names(listings: DataFrame) -> DataFrame:
+def extract_sector_names(listings: DataFrame, *carried: str) -> DataFrame:
     """Each sector page's title without the site name, which follows the last ``" - "``."""
     return listings.where(F.col("title").isNotNull()).select(
         "seq",
         category_id(F.col("url")).alias("catid"),
         F.regexp_extract("title", r"(?s)\A(.*) - ", 1).alias("name"),
+        *carried,
     )
 
 
-def extract_companies(listings: DataFrame) -> DataFrame:
+def extract_companies(listings: DataFrame, *carried: str) -> DataFrame:
     """One row per company link, with the sector of the page that lists it."""
-    links = listings.select("seq", "url", F.posexplode("company_links").alias("pos", "link"))
+    links = listings.select("*", F.posexplode("company_links").alias("pos", "link"))
     return links.select(
         "seq",
         "pos",
         query_parameter(F.col("link.href"), "q").alias("stock_symbol"),
         F.col("link.text").alias("name"),
         category_id(F.col("url")).alias("sector_catid"),
+        *carried,
     )
 
 

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import trading_day
 from ledgerloom.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, is_finite
+from ledgerloom.operators.directory import FEED
+from ledgerloom.operators.merge import LatestOfSources
 from ledgerloom.operators.projection import with_computed
 from ledgerloom.operators.quarantine import as_rejects
 from ledgerloom.schemas import PRICE_FILE, PRICE_KEY, PRICE_TYPES, PRICE_VALUES
 
 LINE_ORDER = ("seq", "line_no")
 
+DOWNLOAD = "download"
+MERGE_PRICES = LatestOfSources(PRICE_KEY, PRICE_VALUES, (DOWNLOAD, FEED), kept=("row_id",))
+
 # After the date: four prices and a volume, any of which may be "-" or empty.
 _WELL_WRITTEN_VALUES = rf"\A[^,]*+(?:,(?:{DECIMAL_PATTERN}|-?)){{4}},(?:{INTEGER_PATTERN}|-?)\z"
 
@@ -57,6 +62,7 @@ def clean_prices(lines: DataFrame) -> DataFrame:
         "status",
         *(F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in PRICE_FILE.names),
         "line",
+        "fetched_at",
     )
 
 
@@ -69,8 +75,23 @@ def accepted_prices(lines: DataFrame) -> DataFrame:
 def price_rejects(lines: DataFrame) -> DataFrame:
     """The bad lines with their text. Headers are expected, and are not reported."""
     is_fine = F.col("line").rlike(_SURELY_FINE) & F.col("stock_symbol").isNotNull()
-    doubtful = clean_prices(lines.where(~is_fine.eqNullSafe(True)))
-    bad = doubtful.where(~F.col("status").isin("ok", "header"))
+    return bad_lines(clean_prices(lines.where(~is_fine.eqNullSafe(True))))
+
+
+def without_good_text(cleaned: DataFrame) -> DataFrame:
+    """The lines of ``clean_prices``, with their text only where a reject will need it."""
+    return cleaned.withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
+
+
+def price_updates(cleaned: DataFrame) -> DataFrame:
+    """The lines of ``clean_prices`` that are ok, as updates of the price table."""
+    origin = [F.lit(DOWNLOAD).alias("source"), "seq", F.col("line_no").alias("pos"), "fetched_at"]
+    return cleaned.where(F.col("status") == "ok").select(*PRICE_KEY, *PRICE_VALUES, *origin)
+
+
+def bad_lines(cleaned: DataFrame) -> DataFrame:
+    """The faulty lines of ``clean_prices`` as rejects."""
+    bad = cleaned.where(~F.col("status").isin("ok", "header"))
     return as_rejects(
         bad, "clean_prices", F.col("status"), pos=F.col("line_no"), detail=F.col("line")
     )

@@ -11,7 +11,9 @@ REJECT = record(
 )
 
 
-def as_rejects(rows: DataFrame, stage: str, reason: Column | str, **columns: Column) -> DataFrame:
+def as_rejects(
+    rows: DataFrame, stage: Column | str, reason: Column | str, **columns: Column
+) -> DataFrame:
     """Describe ``rows`` as rejects.
 
     The other columns of a reject come from ``columns``, else from ``rows``, else they are null.

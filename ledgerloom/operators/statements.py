@@ -1,35 +1,25 @@
 """Raw statement documents cleaned, judged and turned into one statement per period.
 
-A raw document maps each printed row label to its values, one per period. Typing, validating and
-transposing all work inside that one row, without a shuffle.
+A raw document maps each printed row label to its values, one per period. Its lines are joined to
+the dictionary, typed, and gathered again under the document's unique key; the rest works inside one
+row.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import us_date
-from ledgerloom.functions.literals import text_array, text_map
 from ledgerloom.functions.numbers import dollars
-from ledgerloom.operators.labels import LabelDictionary
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.labels import LabelDictionary, standard_rules
 from ledgerloom.operators.merge import first_rows
 from ledgerloom.operators.ordering import with_row_number
 from ledgerloom.operators.projection import with_computed
 from ledgerloom.operators.quarantine import as_rejects
-from ledgerloom.schemas import (
-    DOC_TYPES,
-    DURATIONS,
-    PERIOD_ENDING_LABEL,
-    QUARTER_ENDING_LABEL,
-    QUARTER_LABEL,
-)
-
-DATE_LABELS = (PERIOD_ENDING_LABEL, QUARTER_ENDING_LABEL)
-
-# Rows whose first value is a column caption or the wrapped end of the label, and not a figure.
-CAPTIONED_LABELS = (PERIOD_ENDING_LABEL, QUARTER_LABEL, "Net Income Applicable to")
+from ledgerloom.schemas import DOC_TYPES, DURATIONS
 
 # (duration, doc_type) of a company's statements, in the order in which they are fetched.
 SLOTS = tuple(product(DURATIONS, DOC_TYPES))
@@ -65,57 +55,38 @@ def with_roles(raw: DataFrame) -> DataFrame:
     order, and the rest are EPS figures. Only those six are looked up, and they join back on the
     unique ``seq``, so a symbol with very many documents is no hot key.
     """
-    leading = first_rows(_untyped_keys(raw), ["stock_symbol"], ["seq"], len(SLOTS), "_slot")
+    leading = first_rows(_untyped_keys(raw), ["stock_symbol"], ["seq"], len(SLOTS), "position")
     is_complete = F.count("*").over(Window.partitionBy("stock_symbol")) == len(SLOTS)
-    slots = leading.select("seq", "_slot", is_complete.alias("_complete"))
-    slotted = (
-        raw.where(_is_untyped())
-        .join(slots, "seq", "left")
-        .unionByName(raw.where(~_is_untyped()), allowMissingColumns=True)
-    )
-    role = (
-        F.when(F.col("stock_symbol").isNull(), "no_symbol")
-        .when(F.col("doc_type").isNotNull() | F.col("_complete"), "statement")
-        .when(F.col("_slot").isNotNull(), "too_few_documents")
-        .otherwise("eps")
-    )
-    recovered = {
-        name: F.when(F.col("_complete"), F.element_at(F.lit(values), F.col("_slot"))).otherwise(
-            F.col(name)
-        )
-        for name, *values in zip(("duration", "doc_type"), *SLOTS)
-    }
-    return slotted.withColumns({**recovered, "role": role}).drop("_slot", "_complete")
+    slots = leading.select("seq", "position", is_complete.alias("_complete"))
+    return _with_role(raw.join(slots, "seq", "left")).drop("position")
 
 
 def classify_by_position(raw: DataFrame) -> DataFrame:
     """Each document's role and type, with its ``position`` among its symbol's untyped documents."""
-    positions = with_row_number(_untyped_keys(raw), ["stock_symbol"], ["seq"], "position")
+    numbered = with_row_number(_untyped_keys(raw), ["stock_symbol"], ["seq"], "position")
+    is_complete = (F.count("*") >= len(SLOTS)).alias("_complete")
+    symbols = _untyped_keys(raw).groupBy("stock_symbol").agg(is_complete)
+    others = raw.where(~is_untyped()).select("seq", "stock_symbol", "duration", "doc_type")
+    documents = others.unionByName(
+        lookup(numbered, symbols, ["stock_symbol"]), allowMissingColumns=True
+    )
     is_statement = F.col("role") == "statement"
-    return (
-        with_roles(raw)
-        .join(positions.drop("stock_symbol"), "seq", "left")
-        .select(
-            "seq",
-            "stock_symbol",
-            F.col("position").cast("int"),
-            "role",
-            F.when(is_statement, F.col("duration")).alias("duration"),
-            F.when(is_statement, F.col("doc_type")).alias("doc_type"),
-        )
+    return _with_role(documents.withColumn("position", F.col("position").cast("int"))).select(
+        "seq",
+        "stock_symbol",
+        "position",
+        "role",
+        F.when(is_statement, F.col("duration")).alias("duration"),
+        F.when(is_statement, F.col("doc_type")).alias("doc_type"),
     )
 
 
-def clean_cells(raw: DataFrame, captioned: Sequence[str] = CAPTIONED_LABELS) -> DataFrame:
-    """One row per printed value, typed by its label, with an ``error`` where it cannot be read."""
-    label, kind = F.col("label"), F.col("value_kind")
-    value_kind = (
-        F.when(label.isin(*DATE_LABELS), "date")
-        .when(label == QUARTER_LABEL, "text")
-        .otherwise("money")
-    )
-    lines = raw.select("seq", "mult", F.explode("data").alias("label", "tokens")).withColumns(
-        {"value_kind": value_kind, "tokens": _figures(label, F.col("tokens"), captioned)}
+def clean_cells(raw: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """One row per printed value, typed by its label's rule, with an ``error`` if unreadable."""
+    kind = F.col("value_kind")
+    lines = _with_rules(
+        raw.select("seq", "mult", F.explode("data").alias("label", "tokens")),
+        standard_rules(raw.sparkSession) if rules is None else rules,
     )
     money = F.when(kind == "money", F.col("tokens")).otherwise(F.array())
     token, printed = F.col("cell.tokens"), F.col("cell.printed")
@@ -129,7 +100,7 @@ def clean_cells(raw: DataFrame, captioned: Sequence[str] = CAPTIONED_LABELS) ->
     )
     return cells.select(
         "seq",
-        label,
+        "label",
         "idx",
         token.alias("token"),
         kind,
@@ -139,67 +110,82 @@ def clean_cells(raw: DataFrame, captioned: Sequence[str] = CAPTIONED_LABELS) ->
     )
 
 
-def validate_statements(
-    raw: DataFrame, dictionary: LabelDictionary, captioned: Sequence[str] = CAPTIONED_LABELS
-) -> DataFrame:
-    """Type every document and give it a ``status``: ``ok``, ``eps`` or its first fault.
+def validate_statements(raw: DataFrame, dictionary: LabelDictionary) -> DataFrame:
+    """``validate_documents`` for a whole collection, whose untyped documents go by position."""
+    return validate_documents(with_roles(raw), dictionary)
 
-    The typed lists come along as ``period_endings``, ``quarter_endings``, ``quarter_labels`` and
-    ``amounts`` (label to dollars), ready for ``transpose_statements``.
-    """
-    lines = F.col("_lines")
-    money = F.map_filter(lines, lambda label, _: ~label.isin(*DATE_LABELS, QUARTER_LABEL))
-    known = text_array(dictionary.display_names)
 
-    def in_dollars(_: Column, texts: Column) -> Column:
-        return F.transform(dollars(texts), lambda printed: printed * F.col("mult"))
+def validate_documents(documents: DataFrame, dictionary: LabelDictionary) -> DataFrame:
+    """Type documents that have a ``role``, and give each a ``status``: ok, eps or its first fault.
 
-    figures = F.transform_values("data", lambda label, tokens: _figures(label, tokens, captioned))
-    typed = with_computed(
-        with_computed(with_roles(raw), _lines=figures),
-        period_endings=F.transform(lines[PERIOD_ENDING_LABEL], us_date),
-        quarter_endings=F.transform(lines[QUARTER_ENDING_LABEL], us_date),
-        quarter_labels=lines[QUARTER_LABEL],
-        amounts=F.transform_values(money, in_dollars),
-        unknown_labels=F.filter(F.map_keys(lines), lambda label: ~F.array_contains(known, label)),
-        _lengths=F.array_distinct(F.transform(F.map_values(lines), lambda texts: F.size(texts))),
+    A document's key is ``seq``, with ``pos`` if there is one. Its typed ``lines`` come along, ready
+    for ``rename_labels``. Of labels with one display name, only the dictionary's own counts, or
+    else the first alias.
+    """
+    header = ["seq", "pos", "stock_symbol", "role", "duration", "doc_type", "mult"]
+    header = [name for name in header if name in documents.columns]
+    data = F.when(F.col("role") == "statement", F.col("data"))
+    printed = documents.select(*header, F.explode_outer(data).alias("label", "tokens"))
+    named = _with_rules(printed, dictionary.rules).join(dictionary.lines, "label", "left")
+
+    kind, tokens = F.col("value_kind"), F.col("tokens")
+    amounts = F.transform(dollars(tokens), lambda figure: figure * F.col("mult"))
+    line = F.struct(
+        "display_name",
+        "is_alias",
+        "label",
+        "column_name",
+        F.size(tokens).alias("length"),
+        F.when(kind == "date", F.transform(tokens, us_date)).alias("dates"),
+        F.when(kind == "text", tokens).alias("texts"),
+        F.when(kind == "money", amounts).alias("amounts"),
+    )
+    gathered = named.groupBy(*header).agg(
+        F.sort_array(F.collect_list(F.when(F.col("label").isNotNull(), line))).alias("all_lines")
     )
 
-    def has_null(values: Column | str) -> Column:
-        return F.exists(values, lambda value: value.isNull())
+    def counts(one: Column, place: Column) -> Column:
+        repeats = one["display_name"] == F.get("all_lines", place - 1)["display_name"]
+        return ~repeats.eqNullSafe(True)
 
+    def has_null(values: str) -> Column:
+        return F.exists(F.col("lines")[values], lambda own: F.exists(own, lambda x: x.isNull()))
+
+    unknown = F.filter("all_lines", lambda one: one["display_name"].isNull())["label"]
+    typed = with_computed(
+        gathered, lines=F.filter("all_lines", counts), unknown_labels=F.array_distinct(unknown)
+    )
     has_type = F.col("duration").isin(*DURATIONS) & F.col("doc_type").isin(*DOC_TYPES)
     status = (
         F.when(F.col("role") != "statement", F.col("role"))
         .when(~has_type.eqNullSafe(True), "bad_type")
-        .when(lines.isNull() | (F.size(lines) == 0) | F.col("mult").isNull(), "no_data")
-        .when(has_null("period_endings") | has_null("quarter_endings"), "bad_date")
-        .when(has_null(F.flatten(F.map_values("amounts"))), "bad_amount")
+        .when((F.size("lines") == 0) | F.col("mult").isNull(), "no_data")
+        .when(has_null("dates"), "bad_date")
+        .when(has_null("amounts"), "bad_amount")
         .when(F.size("unknown_labels") > 0, "unknown_label")
-        .when(F.size("_lengths") > 1, "ragged")
+        .when(F.array_min("lines.length") != F.array_max("lines.length"), "ragged")
         .otherwise("ok")
     )
-    return with_computed(typed, status=status).select(
-        "seq",
-        "stock_symbol",
-        "status",
-        F.when(F.col("status") == "ok", F.get("_lengths", 0)).alias("n_periods"),
-        "duration",
-        "doc_type",
-        "mult",
-        "period_endings",
-        "quarter_endings",
-        "quarter_labels",
-        "amounts",
-        "unknown_labels",
-    )
+    n_periods = F.when(F.col("status") == "ok", F.array_max("lines.length"))
+    judged = with_computed(typed, status=status).withColumn("n_periods", n_periods)
+    return judged.drop("role", "all_lines")
 
 
-def rename_labels(validated: DataFrame, dictionary: LabelDictionary) -> DataFrame:
-    """The ``ok`` documents, with their amounts keyed by display name instead of printed label."""
-    display_name = text_map(dictionary.display_names)
-    renamed = F.transform_keys("amounts", lambda label, _: display_name[label])
-    return validated.where(F.col("status") == "ok").withColumn("amounts", renamed)
+def rename_labels(validated: DataFrame) -> DataFrame:
+    """The ``ok`` documents, with lists of dates and quarters, and ``amounts`` by display name."""
+
+    def line_for(column: str) -> Column:
+        return F.get("lines", F.array_position("lines.column_name", column).cast("int") - 1)
+
+    money = F.filter("lines", lambda line: line["amounts"].isNotNull())
+    usable = with_computed(validated.where(F.col("status") == "ok"), money=money)
+    lists = {
+        "period_endings": line_for("period_ending")["dates"],
+        "quarter_endings": line_for("quarter_ending")["dates"],
+        "quarter_labels": line_for("quarter")["texts"],
+        "amounts": F.map_from_arrays("money.display_name", "money.amounts"),
+    }
+    return with_computed(usable, **lists).drop("lines", "money")
 
 
 def transpose_statements(documents: DataFrame) -> DataFrame:
@@ -214,16 +200,23 @@ def transpose_statements(documents: DataFrame) -> DataFrame:
         )
 
     periods = F.transform(F.sequence(F.lit(0), F.col("n_periods") - 1), period)
+    key = [name for name in ("seq", "pos") if name in documents.columns]
     return (
         documents.where(F.col("n_periods") > 0)
         .select("*", F.posexplode(periods).alias("idx", "period"))
-        .select("seq", "idx", "stock_symbol", "duration", "doc_type", "mult", "period.*")
+        .select(*key, "idx", "stock_symbol", "duration", "doc_type", "mult", "period.*")
     )
 
 
-def eps_documents(raw: DataFrame) -> DataFrame:
+def to_statements(validated: DataFrame) -> DataFrame:
+    """The per-period statements of the documents that are ok."""
+    return transpose_statements(rename_labels(validated))
+
+
+def eps_documents(raw: DataFrame, validated: DataFrame) -> DataFrame:
     """The documents that follow a symbol's six untyped statements, unchanged."""
-    return with_roles(raw).where(F.col("role") == "eps").drop("role")
+    passed_on = validated.where(F.col("status") == "eps").select("seq")
+    return raw.where(is_untyped()).join(passed_on, "seq", "left_semi")
 
 
 def statement_rejects(validated: DataFrame, stage: str) -> DataFrame:
@@ -233,15 +226,35 @@ def statement_rejects(validated: DataFrame, stage: str) -> DataFrame:
     return as_rejects(rejected, stage, F.col("status"), detail=detail)
 
 
-def _is_untyped() -> Column:
+def is_untyped() -> Column:
+    """Whether a document must be told by its position among those of its symbol."""
     return F.col("stock_symbol").isNotNull() & F.col("doc_type").isNull()
 
 
 def _untyped_keys(raw: DataFrame) -> DataFrame:
-    return raw.where(_is_untyped()).select("seq", "stock_symbol")
+    return raw.where(is_untyped()).select("seq", "stock_symbol")
 
 
-def _figures(label: Column, tokens: Column, captioned: Sequence[str]) -> Column:
-    """A row's values without its caption. A null list counts as empty."""
-    figures = F.when(label.isin(*captioned), F.slice(tokens, 2, F.size(tokens)))
-    return F.coalesce(figures, tokens, F.array())
+def _with_role(documents: DataFrame) -> DataFrame:
+    """From each untyped document's ``position``, and whether its symbol has ``_complete`` slots."""
+    has_slot = F.col("_complete") & (F.col("position") <= len(SLOTS))
+    role = (
+        F.when(F.col("stock_symbol").isNull(), "no_symbol")
+        .when(F.col("doc_type").isNotNull() | has_slot, "statement")
+        .when(~F.col("_complete"), "too_few_documents")
+        .otherwise("eps")
+    )
+    recovered = {
+        name: F.when(has_slot, F.get(F.lit(values), F.col("position") - 1)).otherwise(F.col(name))
+        for name, *values in zip(("duration", "doc_type"), *SLOTS)
+    }
+    return documents.withColumns({**recovered, "role": role}).drop("_complete")
+
+
+def _with_rules(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add each line's ``value_kind``, and drop its leading ``tokens``. A null list is empty."""
+    tokens = F.col("tokens")
+    figures = F.coalesce(F.slice(tokens, F.col("n_dropped") + 1, F.size(tokens)), tokens, F.array())
+    return lines.join(rules, "label", "left").withColumns(
+        {"value_kind": F.coalesce("value_kind", F.lit("money")), "tokens": figures}
+    )

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.literals import text_map
+from ledgerloom.functions.literals import text_array
 from ledgerloom.functions.numbers import quarter_number
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.labels import LabelDictionary
-from ledgerloom.operators.merge import LatestFields, carried, latest, with_carried_amounts
-from ledgerloom.operators.projection import melt, spread_map
+from ledgerloom.operators.merge import LatestFields, latest
+from ledgerloom.operators.projection import melt, with_computed
 from ledgerloom.operators.quarantine import as_rejects
 from ledgerloom.schemas import (
     AMOUNT_COLUMNS,
@@ -18,14 +18,19 @@ from ledgerloom.schemas import (
     BALANCE_SHEET,
     CASH_FLOW,
     CORE_VALUES,
-    DOUBLE,
     INCOME,
     QUARTERLY,
     WIDE_DATES,
 )
 
+# Where statements and EPS figures come from. A seq counts only within one, so the later one wins.
+DELIVERED, DOCUMENTS, PAGES, FEED = SOURCES = ("delivered", "documents", "pages", "feed")
+SOURCE_ORDER = ("source_rank", "seq", "pos", "idx")
+
 # On a line that several statements print, cash flow beats balance sheet beats income.
-PRECEDENCE = ("duration", "doc_type", "seq", "idx")
+PRECEDENCE = ("duration", "doc_type", *SOURCE_ORDER)
+
+EPS_KEY = ("stock_symbol", "quarter_ending")
 
 _MERGED_FIELDS = ("quarter", *AMOUNT_COLUMNS)
 MERGE_BY_COMPANY = LatestFields(("company_id", *WIDE_DATES), _MERGED_FIELDS, PRECEDENCE)
@@ -66,32 +71,38 @@ def resolve_companies(statements: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def split_resolved(resolved: DataFrame, stage: str) -> tuple[DataFrame, DataFrame]:
+def split_resolved(resolved: DataFrame, stage: Column | str) -> tuple[DataFrame, DataFrame]:
     """The statements that found their company, and the others as rejects."""
     found = F.col("status") == "ok"
     accepted = resolved.where(found).drop("n_matches", "status")
     return accepted, as_rejects(resolved.where(~found), stage, F.col("status"))
 
 
+def from_source(rows: DataFrame, source: str) -> DataFrame:
+    """Mark statements or EPS figures with their ``source``. Places that it lacks are null."""
+    lacking = {name: F.lit(None).cast("int") for name in ("pos", "idx") if name not in rows.columns}
+    return rows.withColumns({"source": F.lit(source), **lacking})
+
+
 def widen_statements(statements: DataFrame, dictionary: LabelDictionary) -> DataFrame:
-    """Give each statement a ``quarter`` number and one column per line item, without merging."""
-    numbered = statements.withColumn("quarter", quarter_number(F.col("quarter_label")))
-    wide = spread_map(numbered, F.col("amounts"), dictionary.amount_names, DOUBLE)
-    return wide.drop("quarter_label", "amounts")
+    """Each statement once, with a ``quarter`` number and one column per line item, unmerged."""
+    header = [name for name in statements.columns if name not in ("quarter_label", "amounts")]
+    entry = F.when(F.col("field").isNotNull(), F.struct("field", "value"))
+    cells = _cells(statements, dictionary).groupBy(*header).agg(F.collect_set(entry).alias("cells"))
+    fields = (f"figures[{number}] AS {name}" for number, name in enumerate(_MERGED_FIELDS, 1))
+    widened = with_computed(cells, figures=F.map_from_entries("cells")).selectExpr(*header, *fields)
+    return widened.withColumn("quarter", F.col("quarter").cast("int"))
 
 
 def as_updates(statements: DataFrame, dictionary: LabelDictionary) -> DataFrame:
-    """Statements as updates of the wide table, which carry only the lines that they print."""
-    label = F.col("quarter_label")
-    numbered = statements.withColumn("quarter", carried(quarter_number(label), label.isNotNull()))
-    return with_carried_amounts(numbered, "amounts", dictionary.amount_names)
+    """Statements that have a source, as updates of a wide table: a row per line that they print."""
+    return _cells(_with_source_rank(statements), dictionary)
 
 
-def merge_statements(
-    stored: DataFrame, statements: DataFrame, dictionary: LabelDictionary
-) -> DataFrame:
-    """The wide table after the statements, which must have a ``company_id``, are merged in."""
-    return MERGE_BY_COMPANY.apply(stored, as_updates(statements, dictionary)).drop("stamps")
+def eps_updates(figures: DataFrame) -> DataFrame:
+    """The dated ones of EPS figures that have a source, under the key of their quarter."""
+    dated = figures.withColumnRenamed("period_ending", "quarter_ending").dropna(subset=EPS_KEY)
+    return _with_source_rank(dated).select(*EPS_KEY, "eps", *SOURCE_ORDER)
 
 
 def newest_wide_rows(full_financials: DataFrame) -> DataFrame:
@@ -106,9 +117,8 @@ def flatten_amounts(wide: DataFrame) -> DataFrame:
 
 def to_vertical(wide: DataFrame, dictionary: LabelDictionary) -> DataFrame:
     """One row per non-null amount with its display name, so a new line item needs no new column."""
-    display_name = text_map(dictionary.amount_names)
-    long = melt(wide, AMOUNT_COLUMNS, "column_name", "amount")
-    return long.withColumn("display_name", display_name[F.col("column_name")])
+    names = dictionary.lines.where(~F.col("is_alias")).select("column_name", "display_name")
+    return melt(wide, AMOUNT_COLUMNS, "column_name", "amount").join(names, "column_name", "left")
 
 
 def attach_eps(wide: DataFrame, eps: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
@@ -116,10 +126,9 @@ def attach_eps(wide: DataFrame, eps: DataFrame, order: Sequence[str] = ("seq",))
 
     Only quarterly figures are published, so annual rows get none.
     """
-    key = ["stock_symbol", "quarter_ending"]
-    figures = eps.withColumnRenamed("period_ending", "quarter_ending").dropna(subset=key)
-    newest = latest(figures, key, order).select(*key, "eps", F.col("seq").alias("eps_seq"))
-    return lookup(wide, newest, key)
+    figures = eps.withColumnRenamed("period_ending", "quarter_ending").dropna(subset=EPS_KEY)
+    newest = latest(figures, EPS_KEY, order).select(*EPS_KEY, "eps", F.col("seq").alias("eps_seq"))
+    return lookup(wide, newest, EPS_KEY)
 
 
 def as_compact(wide: DataFrame) -> DataFrame:
@@ -147,3 +156,33 @@ def to_core_financials(wide: DataFrame, statements: DataFrame) -> DataFrame:
         .agg(*(latest_unit(doc_type).alias(name) for doc_type, name in MULTIPLIER_COLUMNS.items()))
     )
     return as_compact(lookup(wide, multipliers, MERGE_BY_SYMBOL.key))
+
+
+def _with_source_rank(rows: DataFrame) -> DataFrame:
+    rank = F.array_position(text_array(SOURCES), F.col("source"))
+    return rows.withColumn("source_rank", rank.cast("int"))
+
+
+def _cells(statements: DataFrame, dictionary: LabelDictionary) -> DataFrame:
+    """``field`` and ``value`` for each statement's quarter, and for each of its known amounts.
+
+    The quarter's row has a null field if none is printed, so that no statement is without a row.
+    """
+    is_amount = F.col("column_name").isin(*AMOUNT_COLUMNS) & ~F.col("is_alias")
+    fields = dictionary.lines.where(is_amount).select(
+        F.col("display_name").alias("key"),
+        MERGE_BY_SYMBOL.number(F.col("column_name")).alias("field"),
+    )
+    label, is_quarter = F.col("quarter_label"), F.col("key").isNull()
+    quarter = F.struct(
+        F.lit(None).cast("string").alias("key"), quarter_number(label).cast("double").alias("value")
+    )
+    quarter_field = F.when(is_quarter & label.isNotNull(), MERGE_BY_SYMBOL.number(F.lit("quarter")))
+    entries = F.concat(F.array(quarter), F.coalesce(F.map_entries("amounts"), F.array()))
+    return (
+        statements.select("*", F.inline_outer(entries))
+        .join(fields, "key", "left")
+        .where(is_quarter | F.col("field").isNotNull())
+        .withColumn("field", F.coalesce("field", quarter_field))
+        .drop("key", "amounts")
+    )

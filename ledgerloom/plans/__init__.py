@@ -1,6 +1,7 @@
 """Named entry points: each takes ``(spark, data_dir)`` and returns its result as a DataFrame.
 
 Plans that write tables also take ``warehouse_dir``; without it they use a new warehouse in the
-shared checkpoint folder. Beside each module, ``*_sql.py`` states the same results in plain DuckDB
+shared checkpoint folder. Given one, a report reads the directory, statements and prices as the
+loads have left them there. Beside each module, ``*_sql.py`` states the same results in plain DuckDB
 SQL, which the tests compare the plans with.
 """

@@ -2,72 +2,97 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.jobs.relational import current_inputs
 from ledgerloom.operators import companies, sectors
 from ledgerloom.operators.fundamentals import latest_years
 from ledgerloom.operators.wide import flatten_amounts
-from ledgerloom.sources.inputs import Inputs
 
 
-def company_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_sectors(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each company with its sector and its industry."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return companies.company_sectors(inputs["companies"], inputs["sectors"])
 
 
-def company_core_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_core_financials(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each company with all its compact statements."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return companies.company_rows(inputs["companies"], inputs["core_financials"])
 
 
-def company_full_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_full_financials(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each company with all its wide statements, one row per amount."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return flatten_amounts(companies.company_rows(inputs["companies"], inputs["full_financials"]))
 
 
-def company_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_prices(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each company with all its daily prices."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return companies.company_rows(inputs["companies"], inputs["daily_prices"])
 
 
-def financial_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def financial_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each company's quarterly and annual statements, numbered in date order."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return companies.financial_history(inputs["companies"], inputs["core_financials"])
 
 
-def ticker_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_collisions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The symbols that share a bare ticker, and would be given the same fetched statements."""
-    return companies.ticker_collisions(Inputs(spark, data_dir)["companies"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return companies.ticker_collisions(inputs["companies"])
 
 
-def link_duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_duplicate_companies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Company rows grouped into probable firms, through shared symbols and names."""
-    return companies.link_duplicate_companies(Inputs(spark, data_dir)["companies"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return companies.link_duplicate_companies(inputs["companies"])
 
 
-def sector_relatives(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_relatives(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each sector's direct children and direct parents."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return sectors.sector_relatives(inputs["sectors"], inputs["sector_edges"])
 
 
-def reachable_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def reachable_sectors(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every sector that can be reached from the top level, with its depth."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return sectors.reachable_sectors(inputs["sectors"], inputs["sector_edges"])
 
 
-def sector_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_closure(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """All ancestor-descendant pairs of the sector graph, with its cycles marked."""
-    return sectors.sector_closure(Inputs(spark, data_dir)["sector_edges"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return sectors.sector_closure(inputs["sector_edges"])
 
 
-def sector_financial_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_financial_rollup(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Company counts and latest annual figures rolled up the graph, each company counted once."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     years = latest_years(inputs["core_financials"])
     return sectors.sector_financial_rollup(
         inputs["sectors"], inputs["sector_edges"], inputs["companies"], years

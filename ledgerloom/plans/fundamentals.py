@@ -2,44 +2,63 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.jobs.relational import current_inputs
 from ledgerloom.operators import fundamentals
 from ledgerloom.schemas import CORE_VALUES
-from ledgerloom.sources.inputs import Inputs
 
 
-def add_ranker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_ranker_stats(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The share count and the six ranker statistics of every compact statement."""
-    core = Inputs(spark, data_dir)["core_financials"]
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    core = inputs["core_financials"]
     return fundamentals.add_ranker_stats(core).drop(*CORE_VALUES)
 
 
-def rank_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_companies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """All companies ranked on each statistic of their latest year, overall and by sector."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return fundamentals.rank_companies(inputs["core_financials"], inputs["companies"])
 
 
-def screen_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_companies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The companies with high gross, net and cash margins, and how long they have had them."""
-    return fundamentals.screen_companies(Inputs(spark, data_dir)["core_financials"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return fundamentals.screen_companies(inputs["core_financials"])
 
 
-def sector_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_benchmarks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sales and margin benchmarks per sector and year, with rows for the whole market."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return fundamentals.sector_benchmarks(inputs["core_financials"], inputs["companies"])
 
 
-def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ratio_quantiles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Approximate market-wide quantiles of each ranker statistic."""
-    return fundamentals.ratio_quantiles(Inputs(spark, data_dir)["core_financials"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return fundamentals.ratio_quantiles(inputs["core_financials"])
 
 
-def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_twelve_months(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Trailing four-quarter sales, income, cash flow and EPS."""
-    return fundamentals.trailing_twelve_months(Inputs(spark, data_dir)["core_financials"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return fundamentals.trailing_twelve_months(inputs["core_financials"])
 
 
-def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_growth(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Growth of sales, net income and EPS against the same period a year earlier."""
-    return fundamentals.yearly_growth(Inputs(spark, data_dir)["core_financials"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return fundamentals.yearly_growth(inputs["core_financials"])

@@ -2,18 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.jobs.relational import current_inputs
 from ledgerloom.models import anomalies, company_sector, peer_groups, sales_forecast, statement_type
 from ledgerloom.sources.inputs import Inputs
 
 
-def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_companies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each company's five closest peers by margins."""
-    return peer_groups.similar_companies(Inputs(spark, data_dir)["core_financials"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return peer_groups.similar_companies(inputs["core_financials"])
 
 
-def cluster_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_company_profiles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Companies in six peer groups by their margins."""
-    return peer_groups.cluster_company_profiles(Inputs(spark, data_dir)["core_financials"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return peer_groups.cluster_company_profiles(inputs["core_financials"])
 
 
 def learn_statement_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,18 +28,25 @@ def learn_statement_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return statement_type.learn_statement_type(Inputs(spark, data_dir)["raw_statements"])
 
 
-def predict_company_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_company_sector(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """A likely sector for each company, learned from the figures of those that have one."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return company_sector.predict_company_sector(inputs["companies"], inputs["core_financials"])
 
 
-def forecast_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_quarterly_sales(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """One-quarter-ahead sales forecasts for the held-out year, beside actual and naive figures."""
-    return sales_forecast.forecast_quarterly_sales(Inputs(spark, data_dir)["core_financials"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return sales_forecast.forecast_quarterly_sales(inputs["core_financials"])
 
 
-def score_statement_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_statement_anomalies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """All wide statements, ranked by how unusual they are, each with the line to check first."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return anomalies.score_statement_anomalies(inputs["full_financials"], inputs["companies"])

@@ -6,53 +6,54 @@ from pyspark.sql import functions as F
 from ledgerloom import tables
 from ledgerloom.jobs import listings, statements
 from ledgerloom.jobs.common import quarantine, run_job
+from ledgerloom.jobs.relational import current_inputs
 from ledgerloom.operators import coverage, fetch_lists, pages
 from ledgerloom.operators.directory import Directory, list_entities
-from ledgerloom.scratch import checkpoint, materialize
+from ledgerloom.scratch import checkpoint
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
 
 
 def extract_sector_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parent-child links on home and sector pages, in page order."""
-    landed = Inputs(spark, data_dir).spread("landed_pages")
+    landed = Inputs(spark, data_dir)["landed_pages"]
     return pages.extract_sector_links(pages.scrape_listings(landed, ["home", "sector"]))
 
 
 def extract_sector_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's full name, from the title of its page."""
-    landed = Inputs(spark, data_dir).spread("landed_pages")
+    landed = Inputs(spark, data_dir)["landed_pages"]
     return pages.extract_sector_names(pages.scrape_listings(landed, ["sector"]))
 
 
 def extract_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies listed on sector pages and their continuation pages."""
-    landed = Inputs(spark, data_dir).spread("landed_pages")
+    landed = Inputs(spark, data_dir)["landed_pages"]
     return pages.extract_companies(pages.scrape_listings(landed, ["sector", "sector_next"]))
 
 
 def extract_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every printed value in the data tables of statement and EPS pages, with its row label."""
-    landed = Inputs(spark, data_dir).spread("landed_pages")
+    landed = Inputs(spark, data_dir)["landed_pages"]
     return pages.extract_table_rows(pages.scrape_filings(landed))
 
 
 def extract_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit in which each statement page prints its amounts."""
-    landed = Inputs(spark, data_dir).spread("landed_pages")
+    landed = Inputs(spark, data_dir)["landed_pages"]
     return pages.extract_multipliers(pages.scrape_filings(landed, ["statement"]))
 
 
 def extract_raw_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw document that each statement page gives, one row per value, without storing it."""
-    landed = Inputs(spark, data_dir).spread("landed_pages")
+    landed = Inputs(spark, data_dir)["landed_pages"]
     return _list_tokens(pages.extract_raw_statements(pages.scrape_filings(landed, ["statement"])))
 
 
 def extract_eps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The dated quarterly figures on EPS pages. Unreadable ones go to quarantine."""
-    landed = Inputs(spark, data_dir).spread("landed_pages")
-    filings = materialize(pages.scrape_filings(landed, ["eps"]))
+    landed = Inputs(spark, data_dir)["landed_pages"]
+    filings = checkpoint(pages.scrape_filings(landed, ["eps"]))
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
         quarantine(transaction, pages.eps_rejects(filings))
     return pages.extract_eps(filings).drop("page")
@@ -74,35 +75,39 @@ def load_statement_pages(
     return _list_tokens(warehouse.read(tables.PAGE_DOCUMENTS))
 
 
-def statement_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_urls(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The statement pages and first EPS pages that still have to be fetched."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return fetch_lists.statement_urls(inputs["companies"], inputs["landed_pages"])
 
 
-def price_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_urls(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The price histories that still have to be downloaded."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return fetch_lists.price_urls(inputs["companies"], inputs["price_lines"])
 
 
 def sector_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing pages that are linked but not stored."""
     inputs = Inputs(spark, data_dir)
-    scraped = pages.scrape_listings(inputs.spread("landed_pages"))
+    scraped = pages.scrape_listings(inputs["landed_pages"])
     return fetch_lists.sector_urls(scraped, inputs["landed_pages"])
 
 
 def next_eps_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next EPS page of each company whose last stored page still gave figures."""
     inputs = Inputs(spark, data_dir)
-    figures = pages.extract_eps(pages.scrape_filings(inputs.spread("landed_pages"), ["eps"]))
+    figures = pages.extract_eps(pages.scrape_filings(inputs["landed_pages"], ["eps"]))
     return fetch_lists.next_eps_urls(figures, inputs["landed_pages"])
 
 
 def trace_sector_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listing pages a crawl from the home page reaches, misses or holds unlinked."""
-    landed = Inputs(spark, data_dir).spread("landed_pages")
+    landed = Inputs(spark, data_dir)["landed_pages"]
     return fetch_lists.trace_crawl(checkpoint(pages.scrape_listings(landed)))
 
 

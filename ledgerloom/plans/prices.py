@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom import tables
 from ledgerloom.jobs.common import known_companies, quarantine
 from ledgerloom.jobs.prices import load_price_lines
-from ledgerloom.operators import market, prices, sketches
+from ledgerloom.jobs.relational import current_inputs
+from ledgerloom.operators import backtest, market, prices, sketches
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
@@ -17,7 +18,7 @@ def clean_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     inputs = Inputs(spark, data_dir)
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
         quarantine(transaction, prices.price_rejects(inputs["price_lines"]))
-    return prices.clean_prices(inputs.spread("price_lines")).drop("line").distinct()
+    return prices.clean_prices(inputs["price_lines"]).drop("line", "fetched_at").distinct()
 
 
 def load_price_history(
@@ -35,7 +36,7 @@ def load_price_history(
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading days whose values differ between or within downloads."""
-    return prices.price_revisions(Inputs(spark, data_dir).spread("price_lines"))
+    return prices.price_revisions(Inputs(spark, data_dir)["price_lines"])
 
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,44 +44,73 @@ def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_symbols(Inputs(spark, data_dir)["price_lines"])
 
 
-def approx_traded_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_traded_companies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """About how many distinct companies traded per month, per year and overall."""
-    return sketches.traded_companies(Inputs(spark, data_dir)["daily_prices"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return sketches.traded_companies(inputs["daily_prices"])
 
 
-def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_price_bars(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Daily prices rolled up into monthly bars."""
-    return market.monthly_price_bars(Inputs(spark, data_dir)["daily_prices"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return market.monthly_price_bars(inputs["daily_prices"])
 
 
-def price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_indicators(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Daily return, moving averages and drawdown along each company's history."""
-    return market.price_indicators(Inputs(spark, data_dir)["daily_prices"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return market.price_indicators(inputs["daily_prices"])
 
 
-def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_adjusted_prices(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Closes and volumes made comparable across stock splits, which are found from the prices."""
-    return market.split_adjusted_prices(Inputs(spark, data_dir)["daily_prices"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return market.split_adjusted_prices(inputs["daily_prices"])
 
 
-def sector_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_price_index(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """An equal-weighted daily price index per sector."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return market.sector_price_index(inputs["daily_prices"], inputs["companies"])
 
 
-def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_beta(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How strongly each company's daily returns follow the market's."""
-    return market.market_beta(Inputs(spark, data_dir)["daily_prices"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return market.market_beta(inputs["daily_prices"])
 
 
-def daily_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_valuation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each company valued on each trading day from the latest quarter that was public by then."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return market.daily_valuation(inputs["daily_prices"], inputs["core_financials"])
 
 
-def quarter_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarter_price_summary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each fiscal quarter's earnings beside the stock's trading during that quarter."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return market.quarter_price_summary(inputs["core_financials"], inputs["daily_prices"])
+
+
+def backtest_ranker_stats(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The monthly returns of quintile portfolios, formed on each statistic from public figures."""
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return backtest.backtest_ranker_stats(inputs["core_financials"], inputs["daily_prices"])

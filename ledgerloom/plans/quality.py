@@ -2,30 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.jobs.relational import current_inputs
 from ledgerloom.operators import coverage, feed, prices, quality, quarantine, statements, wide
+from ledgerloom.operators.constraints import find_violations
 from ledgerloom.sources.inputs import Inputs
 
 
-def check_accounting_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accounting_identities(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The wide statements whose totals disagree with their components."""
-    return quality.check_accounting_identities(Inputs(spark, data_dir)["full_financials"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return quality.check_accounting_identities(inputs["full_financials"])
 
 
-def reconcile_quarters_to_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_relational_constraints(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The rows that break the relational layout's references, natural keys or text lengths."""
+    return find_violations(current_inputs(spark, data_dir, warehouse_dir).__getitem__)
+
+
+def reconcile_quarters_to_years(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Whether each fiscal year's flows equal the sum of its four quarters."""
-    return quality.reconcile_quarters_to_years(Inputs(spark, data_dir)["core_financials"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return quality.reconcile_quarters_to_years(inputs["core_financials"])
 
 
-def compare_core_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_core_to_wide(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The figures on which the compact and the wide table disagree."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return quality.compare_core_to_wide(inputs["core_financials"], inputs["full_financials"])
 
 
-def summarize_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def summarize_rejects(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """What the document, statement, price and feed loads would quarantine, without running them."""
-    inputs = Inputs(spark, data_dir)
-    validated = statements.validate_statements(inputs.spread("raw_statements"), inputs.dictionary)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    validated = statements.validate_statements(inputs["raw_statements"], inputs.dictionary)
     resolved = wide.resolve_companies(inputs["period_statements"], inputs["companies"])
     _, unresolved = wide.split_resolved(resolved, "transfer_statements")
     return quarantine.summarize_rejects(
@@ -41,20 +60,27 @@ def detect_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.detect_restatements(Inputs(spark, data_dir)["period_statements"])
 
 
-def detect_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_unit_errors(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The statements that were probably read with the wrong multiplier."""
-    return quality.detect_unit_errors(Inputs(spark, data_dir)["core_financials"])
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    return quality.detect_unit_errors(inputs["core_financials"])
 
 
-def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_gaps(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The holes in quarterly, annual and price histories that call for another fetch."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return coverage.history_gaps(inputs["core_financials"], inputs["daily_prices"])
 
 
-def company_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_coverage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """What has been fetched and stored for each company, and how fresh it is."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     return coverage.company_coverage(
         inputs["companies"],
         pages=inputs["landed_pages"],

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from ledgerloom import tables
 from ledgerloom.functions.ratios import DERIVED_COLUMNS
 from ledgerloom.jobs import statements as jobs
-from ledgerloom.jobs.common import run_job
+from ledgerloom.jobs.common import quarantined, run_job
+from ledgerloom.jobs.financials import build_page_financials
+from ledgerloom.jobs.relational import current_inputs
+from ledgerloom.jobs.reports import with_eps_and_stats
 from ledgerloom.operators import fundamentals, labels, rekey, statements, wide
 from ledgerloom.schemas import WIDE_DATES
 from ledgerloom.sources.inputs import Inputs
@@ -58,22 +61,21 @@ def classify_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every printed value of the raw documents as a date, text or dollar amount."""
-    return statements.clean_cells(Inputs(spark, data_dir).spread("raw_statements"))
+    return statements.clean_cells(Inputs(spark, data_dir)["raw_statements"])
 
 
 def validate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One status per raw document: usable, passed on as EPS, or the reason for rejecting it."""
     inputs = Inputs(spark, data_dir)
-    validated = statements.validate_statements(inputs.spread("raw_statements"), inputs.dictionary)
+    validated = statements.validate_statements(inputs["raw_statements"], inputs.dictionary)
     return validated.select("seq", "stock_symbol", "status", "n_periods")
 
 
 def transpose_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements that processing would store, one row per amount, without storing them."""
     inputs = Inputs(spark, data_dir)
-    validated = statements.validate_statements(inputs.spread("raw_statements"), inputs.dictionary)
-    renamed = statements.rename_labels(validated, inputs.dictionary)
-    return _list_amounts(statements.transpose_statements(renamed))
+    validated = statements.validate_statements(inputs["raw_statements"], inputs.dictionary)
+    return _list_amounts(statements.to_statements(validated))
 
 
 def process_statements(
@@ -84,6 +86,33 @@ def process_statements(
     return _list_amounts(warehouse.read(tables.STATEMENTS))
 
 
+def reprocess_quarantined_documents(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Accept all label suggestions, retry the documents with unknown labels, and show the outcome.
+
+    A recovered document gives its amounts, and every other that was in quarantine only its status.
+    A warehouse that has no statement sets yet gets them first.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    with warehouse.transaction() as transaction:
+        if not transaction.has(tables.STATEMENTS):
+            jobs.process_documents(inputs, transaction)
+    with warehouse.transaction() as transaction:
+        jobs.accept_suggestions(inputs, transaction)
+        jobs.reprocess_quarantined(inputs, transaction)
+
+    snapshot = warehouse.snapshot()
+    recovered = snapshot.read(tables.RECOVERED_DOCUMENTS).withColumn("status", F.lit("ok"))
+    held = quarantined(snapshot, jobs.VALIDATE_DOCUMENTS).withColumnRenamed("reason", "status")
+    amounts = _list_amounts(snapshot.read(tables.STATEMENTS))
+    return (
+        recovered.join(amounts.drop("stock_symbol"), "seq", "left")
+        .unionByName(held.select(*recovered.columns), allowMissingColumns=True)
+        .select(*amounts.columns[:3], "status", *amounts.columns[3:])
+    )
+
+
 def rebuild_statement_sets(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -96,18 +125,19 @@ def rebuild_statement_sets(
     with warehouse.transaction() as transaction:
         if not transaction.has(tables.STATEMENTS):
             transaction.replace(tables.STATEMENTS, inputs["period_statements"])
-        processed = jobs.statement_sets(inputs, transaction)
     counts = [_count_sets(warehouse, "before")]
     for phase, rebuild in (("appended", False), ("rebuilt", True)):
         with warehouse.transaction() as transaction:
-            jobs.write_statements(transaction, processed, rebuild)
+            jobs.write_statements(inputs, transaction, rebuild)
         counts.append(_count_sets(warehouse, phase))
     return reduce(DataFrame.union, counts)
 
 
-def resolve_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_companies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each cleaned statement with the one company of its symbol, or why it has none."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     distinct = inputs["period_statements"].select("seq", "idx", "stock_symbol").distinct()
     resolved = wide.resolve_companies(distinct, inputs["companies"])
     return resolved.select(*distinct.columns, "n_matches", "status", "company_id")
@@ -118,9 +148,8 @@ def widen_statements(
 ) -> DataFrame:
     """Store each cleaned statement in the wide layout, unmerged, and list its amounts."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    distinct = inputs["period_statements"].dropDuplicates(["seq", "idx"])
     with warehouse.transaction() as transaction:
-        widened = wide.widen_statements(distinct, inputs.dictionary)
+        widened = wide.widen_statements(inputs["period_statements"], inputs.dictionary)
         transaction.replace(tables.WIDENED_STATEMENTS, widened)
     return wide.flatten_amounts(warehouse.read(tables.WIDENED_STATEMENTS))
 
@@ -137,23 +166,28 @@ def pages_to_financials(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Go from stored pages to wide rows with EPS and ranker statistics, and list their amounts."""
-    warehouse = run_job(jobs.build_page_financials, spark, data_dir, warehouse_dir)
-    return wide.flatten_amounts(warehouse.read(tables.PAGE_FINANCIALS)).select(
+    snapshot = run_job(build_page_financials, spark, data_dir, warehouse_dir).snapshot()
+    rows = with_eps_and_stats(snapshot.read(tables.FULL_FINANCIALS), snapshot)
+    return wide.flatten_amounts(rows).select(
         "stock_symbol", *WIDE_DATES, "quarter", "column_name", "amount", "eps", *DERIVED_COLUMNS
     )
 
 
-def attach_eps(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_eps(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each wide row with the figure of the latest EPS document for its quarter."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     rows = rekey.with_symbols(inputs["full_financials"], inputs["companies"])
     keys = rows.select("row_id", "company_id", "stock_symbol", *WIDE_DATES)
     return wide.attach_eps(keys, inputs["raw_statements"])
 
 
-def to_core_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def to_core_financials(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The wide table in the compact layout, with one multiplier per statement type."""
-    inputs = Inputs(spark, data_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
     rows = rekey.with_symbols(inputs["full_financials"], inputs["companies"])
     return wide.to_core_financials(rows, inputs["period_statements"])
 

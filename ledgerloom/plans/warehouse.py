@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs import feed, relational, reports
+from ledgerloom.jobs import analysis, feed, relational, reports
 from ledgerloom.jobs.common import run_job
 from ledgerloom.jobs.refresh import refresh
 from ledgerloom.operators import rekey
@@ -69,7 +69,8 @@ def publish_history_tables(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as transaction:
         feed.apply_to_all_tables(inputs, transaction)
-        relational.publish_histories(inputs, transaction)
+        histories = [tables.CORE_FINANCIALS, tables.DAILY_PRICES]
+        relational.publish_histories(inputs, transaction, histories)
     core = warehouse.read(tables.PUBLISHED_CORE_FINANCIALS).select(
         F.lit("core_financials"), "row_id", "company_id", "period_ending"
     )
@@ -86,3 +87,36 @@ def refresh_warehouse(
     warehouse = Warehouse(spark, warehouse_dir)
     refresh(Inputs(spark, data_dir), warehouse)
     return reports.company_holdings(warehouse.snapshot())
+
+
+def publish_analysis_results(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, refresh_first: bool = True
+) -> DataFrame:
+    """Refresh the warehouse, then publish each company's sector, ranks and latest price trend."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if refresh_first:
+        refresh(Inputs(spark, data_dir), warehouse)
+    with warehouse.transaction() as transaction:
+        analysis.summarize_companies(transaction)
+    return warehouse.read(tables.COMPANY_SUMMARIES)
+
+
+def plan_next_crawl(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, refresh_first: bool = True
+) -> DataFrame:
+    """Refresh the warehouse, then list every request that is still needed and who asks for it.
+
+    A symbol is new if the input table of companies lacks it.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    if refresh_first:
+        refresh(inputs, warehouse)
+    with warehouse.transaction() as transaction:
+        analysis.plan_crawl(inputs, transaction)
+    given = inputs["companies"].select("stock_symbol", F.lit(True).alias("is_given")).distinct()
+    requests = warehouse.read(tables.FETCH_LIST).join(given, "stock_symbol", "left")
+    return requests.groupBy("url", "kind").agg(
+        F.count("stock_symbol").alias("n_symbols"),
+        (F.count("stock_symbol") - F.count("is_given")).alias("n_new_symbols"),
+        F.min("stock_symbol").alias("first_symbol"),
+    )

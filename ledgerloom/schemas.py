@@ -4,6 +4,7 @@ from pyspark.sql import types as T
 
 BIGINT = T.LongType()
 INT = T.IntegerType()
+BOOLEAN = T.BooleanType()
 DOUBLE = T.DoubleType()
 STRING = T.StringType()
 DATE = T.DateType()
@@ -145,6 +146,9 @@ WIDE_DATES = ("period_ending", "quarter_ending")
 
 PRICE_FILE = record(**dict.fromkeys(("date", *PRICE_VALUES), STRING))
 
+# How the values under a label are read: as date, text or money, after dropping the first few.
+LABEL_RULE = record(label=STRING, value_kind=STRING, n_dropped=INT)
+
 INPUT_SCHEMAS = {
     "landed_pages": record(
         seq=BIGINT,

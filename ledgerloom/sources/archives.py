@@ -37,7 +37,7 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     percent-escaped the way Spark writes them, as in ``stock_symbol=XCHG%3AACME``.
     """
     folder = Folder(spark, path)
-    if folder.exists("") and not folder.has_match("[^_.]*"):
+    if folder.exists("") and not folder.matches("[^_.]*"):
         # Without a single download, Spark would look for the symbol inside the files and fail.
         lines = spark.createDataFrame([], _PRICE_FILE_LINES)
     else:

@@ -21,31 +21,35 @@ class Folder:
         """Whether the file or folder exists."""
         return self._files.exists(self._locate(name))
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether any name in the folder matches the glob pattern."""
-        return len(self._files.globStatus(self._locate(pattern)) or ()) > 0
-
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._locate(name)).getLength()
+    def matches(self, pattern: str) -> list[str]:
+        """The names within the folder that match the glob pattern."""
+        found = self._files.globStatus(self._locate(pattern)) or ()
+        depth = pattern.count("/") + 1
+        return ["/".join(one.getPath().toString().split("/")[-depth:]) for one in found]
 
     def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._files.open(self._locate(name))
+        """The text that ``create_text`` stored."""
+        stream = self._files.open(self._locate(self.matches(f"{name}/*.txt")[0]))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole or not at all. It must not exist yet."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._files.create(self._locate(draft), False)
+        """Make a small text appear whole under a new name. Of several that try, only one succeeds.
+
+        The text lies in a folder of its own, since renaming may overwrite a file but never a folder
+        that has content. This needs atomic renames of folders, as on HDFS or a POSIX file system.
+        """
+        token = uuid.uuid4().hex
+        stream = self._files.create(self._locate(f"{name}.{token}.draft/{token}.txt"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
+        self.publish(f"{name}.{token}.draft", name)
+        if not self.exists(f"{name}/{token}.txt"):
+            raise FileExistsError(f"Another writer published {self.path(name)} first.")
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must not be taken."""

@@ -1,19 +1,17 @@
 """The input tables: ``<folder>/<name>.parquet``, always read under a declared schema."""
 
+import copy
+from collections.abc import Callable, Mapping
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerloom.operators.labels import LabelDictionary
-from ledgerloom.schemas import INPUT_SCHEMAS
+from ledgerloom.operators.labels import LabelDictionary, standard_rules
+from ledgerloom.schemas import INPUT_SCHEMAS, LABEL_RULE
 from ledgerloom.sources.database import Database
 from ledgerloom.sources.filesystem import Folder
 
-# Parsing repays a task of its own for far fewer bytes than Spark puts into one split.
-_PARSING_TASK_BYTES = 96 << 10
-_SMALLEST_SPLIT_BYTES, _FULL_SPLIT_BYTES = 4 << 20, 128 << 20
-
 
 class Inputs:
     """A folder of input tables. ``inputs["companies"]`` scans one.
@@ -25,31 +23,33 @@ class Inputs:
         self.spark = spark
         self._database = database
         self._folder = Folder(spark, str(data_dir))
+        self._replaced: Mapping[str, Callable[[], DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._replaced:
+            return self._replaced[name]()
         if self._database and name in self._database.tables:
             return self._database.read_table(self.spark, name)
-        path = self._folder.path(f"{name}.parquet")
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-
-    def spread(self, name: str) -> DataFrame:
-        """A landed table for costly parsing, repartitioned only if too small to fill the cores."""
-        table = self[name]
-        cores = self.spark.sparkContext.defaultParallelism
-        size = self._folder.size(f"{name}.parquet")
-        tasks = min(cores, size // _PARSING_TASK_BYTES)
-        if tasks < 2 or size >= cores * _FULL_SPLIT_BYTES:
-            return table
-        if size >= tasks * _SMALLEST_SPLIT_BYTES / 2 and _busy_splits(table) > tasks / 2:
-            return table
-        return table.repartition(tasks)
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        """Where a table's file or folder is."""
+        return self._folder.path(f"{name}.parquet")
+
+    def replacing(self, **tables: Callable[[], DataFrame]) -> Self:
+        """The same inputs, except that the named tables come from the given functions."""
+        changed = copy.copy(self)
+        changed._replaced = {**self._replaced, **tables}
+        return changed
 
     @cached_property
+    def label_rules(self) -> DataFrame:
+        """How labels are read: the optional table ``label_rules``, or else the standard rules."""
+        if self._folder.exists("label_rules.parquet"):
+            return self.spark.read.schema(LABEL_RULE).parquet(self.path("label_rules"))
+        return standard_rules(self.spark)
+
+    @property
     def dictionary(self) -> LabelDictionary:
         """The known statement lines."""
-        return LabelDictionary.load(self["label_dictionary"])
-
-
-def _busy_splits(table: DataFrame) -> int:
-    """The splits that hold rows; a row group is never divided. This reads no column."""
-    return table.select(F.spark_partition_id()).distinct().count()
+        return LabelDictionary.load(self["label_dictionary"], self.label_rules)

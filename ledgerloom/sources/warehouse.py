@@ -1,39 +1,36 @@
-"""Parquet tables that change all at once or not at all.
+"""Partitioned Parquet tables that are published all at once or not at all.
 
-Every write goes to a new folder under ``tables/``. A transaction ends by adding a numbered file to
-``commits/``, which lists the folders that make up each table and how far each job has got. Readers
-follow the last commit, so a failed run leaves the previous tables readable. Nothing is overwritten
-or deleted. Jobs may append and upsert side by side, given a file system with atomic renames. One
-that replaces a table which another has changed meanwhile fails, and can be run again.
+A write never touches stored files: it puts the partitions that it changes into new folders. A
+transaction ends by publishing a numbered list of the folders that make up each table, together with
+how far each job has got. A read is a plain scan of the folders in the last list, so a failed run
+leaves the previous tables readable.
+
+A warehouse takes one writer at a time. Of two that overlap, the later to finish is refused.
 """
 
-import copy
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, suppress
-from dataclasses import dataclass
-from functools import reduce
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merge import MergeRule
 from ledgerloom.scratch import new_folder
 from ledgerloom.sources.filesystem import Folder
 
-# An upsert that finds this many folders merges the newer ones.
-MAX_FOLDERS = 16
-
 _CONCURRENT_WRITES = 8
-_SMALL_SHARE = 1 / 8
+_CORES_PER_BUCKET = 8
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConflictingCommit(RuntimeError):
-    """Another writer committed a change that this transaction would undo or repeat."""
+    """Another writer published first. Nothing of this transaction is visible; run it again."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,18 +38,19 @@ class Table:
     """A warehouse table. With a merge ``rule`` it takes upserts and has one row per key.
 
     ``lineage`` columns say where a row came from. Writers may leave them out, and readers get them
-    only on request.
+    only on request. ``partitions`` maps folder names to SQL over the key, which must have few and
+    plain values; ``{buckets}`` in it stands for the warehouse's number of buckets.
     """
 
     name: str
     schema: StructType
     rule: MergeRule | None = None
     lineage: StructType = StructType()
-    partition_by: tuple[str, ...] = ()
+    partitions: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def stored_schema(self) -> StructType:
-        """All columns of the files."""
+        """All columns that are stored."""
         return StructType([*self.schema, *self.lineage])
 
 
@@ -61,8 +59,9 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: Folder, state: dict) -> None:
         self.spark = spark
-        self.progress: dict[str, int] = state["progress"]
+        self.progress: dict[str, int] = dict(state["progress"])
         self._folders: dict[str, list[str]] = state["folders"]
+        self._buckets: int = state["buckets"]
         self._root = root
 
     def has(self, table: Table) -> bool:
@@ -70,136 +69,136 @@ class Snapshot:
         return table.name in self._folders
 
     def folders(self, table: Table) -> list[str]:
-        """The table's folders within the warehouse, oldest first."""
-        return list(self._folders.get(table.name, ()))
+        """The table's folders, each as ``write=<id>/<partition>``."""
+        return self._folders.get(table.name, [])
 
-    def read(self, table: Table, with_lineage: bool = False) -> DataFrame:
-        """The table's rows, with all upserts applied."""
+    def read(
+        self, table: Table, with_lineage: bool = False, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The table's rows, or those in the given ``partitions``."""
         folders = self.folders(table)
-        if table.rule and len(folders) > 1:
-            rows = self._merge(table, folders)
-        else:
-            rows = self._scan(table, folders)
-        return rows if with_lineage or not table.lineage else rows.drop(*table.lineage.names)
-
-    def _merge(self, table: Table, folders: list[str]) -> DataFrame:
-        """Where the upserts are small, only the keys that they touch are shuffled."""
-        base, upserts = self._scan(table, folders[:1]), self._scan(table, folders[1:])
-        base_size, *upsert_sizes = map(self._root.size, folders)
-        untouched, touched = base.limit(0), base
-        if sum(upsert_sizes) < _SMALL_SHARE * base_size:
-            keys = upserts.select(*table.rule.key)
-            untouched = lookup(base, keys, keys.columns, "left_anti")
-            touched = lookup(base, keys, keys.columns, "left_semi")
-        merged = table.rule.merge(touched.unionByName(upserts))
-        return untouched.unionByName(merged, allowMissingColumns=True)
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition(folder) in partitions]
+        rows = self._scan(table, folders)
+        return rows if with_lineage else rows.select(*table.schema.names)
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
+        """The partitions of the table that ``rows`` belong to."""
+        steps = (
+            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
+            for name, value in self._partition_columns(table).items()
+        )
+        return {path for (path,) in rows.select(F.concat_ws("/", *steps)).distinct().collect()}
+
+    def partitions_changed(self, table: Table, since: "Snapshot") -> set[str]:
+        """The partitions of the table whose folders differ from those in another snapshot."""
+        return set(map(_partition, set(self.folders(table)) ^ set(since.folders(table))))
+
+    def _partition_columns(self, table: Table) -> dict[str, Column]:
+        return {n: F.expr(sql.format(buckets=self._buckets)) for n, sql in table.partitions.items()}
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = table.stored_schema
-        paths = [self._root.path(folder) for folder in folders]
-        if not paths:
+        schema, base = table.stored_schema, self._root.path(f"tables/{table.name}")
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        if not table.partition_by:
-            return self.spark.read.schema(schema).parquet(*paths)
-        scans = (self.spark.read.schema(schema).parquet(path) for path in paths)
-        return reduce(DataFrame.union, scans).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
 
 
 class Transaction(Snapshot):
-    """Writes that become visible together. They run side by side; a read waits for its table's."""
+    """Writes that become visible together. They run side by side; a read waits for its table's.
 
-    def __init__(self, spark: SparkSession, root: Folder, state: dict, pool: ThreadPoolExecutor):
-        super().__init__(spark, root, copy.deepcopy(state))
-        self._start = state
-        self._pool = pool
-        self._origins: dict[str, str] = dict(state["origins"])  # folder of the last replacement
+    ``start`` is the warehouse as it was before them.
+    """
+
+    def __init__(self, spark: SparkSession, root: Folder, state: dict, cleanup: ExitStack) -> None:
+        super().__init__(spark, root, state)
+        self.start = Snapshot(spark, root, state)
+        self._kept = cleanup.enter_context(ExitStack())
+        self._pool = cleanup.enter_context(ThreadPoolExecutor(_CONCURRENT_WRITES))
         self._writes: dict[str, Future] = {}
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Cache rows that are used more than once, until the transaction ends."""
+        self._kept.callback(rows.unpersist)
+        return rows.persist()
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. A keyed table needs them one per key."""
-        self._write(table, rows, after=[])
-        self._origins[table.name] = self._folders[table.name][0]
+        self._change(table, lambda _: self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` without touching the stored ones."""
-        self._write(table, rows, after=self._folders.get(table.name, []))
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Merge ``rows``, one per key, by the table's rule. Normally nothing else is written.
-
-        When folders pile up, those that no longer outweigh all newer ones are rewritten as one. A
-        large table is thus rewritten only once its upserts have grown as large as it is.
-        """
-        folders = self._folders.get(table.name, [])
-        if len(folders) >= MAX_FOLDERS:
-            sizes = [self._root.size(folder) for folder in self.folders(table)]
-            kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -1)
-            newer = self._scan(table, folders[kept:]).unionByName(rows, allowMissingColumns=True)
-            folders, rows = folders[:kept], table.rule.merge(newer)
-        self._write(table, rows, after=folders)
-
-    def last_written(self, table: Table) -> DataFrame:
-        """The rows of the table's latest write, read back instead of computed again."""
-        return self._scan(table, self.folders(table)[-1:])
+        self._change(table, lambda folders: folders + self._write(table, rows))
+
+    def upsert(self, table: Table, updates: DataFrame) -> None:
+        """Merge ``updates`` by the table's rule. They are read twice, so ``keep`` costly ones."""
+        self.rewrite(table, updates, lambda stored: table.rule.apply(stored, updates))
+
+    def rewrite(self, table: Table, near: DataFrame, change: Callable[[DataFrame], DataFrame]):
+        """Pass the partitions that the rows ``near`` belong to through ``change``. Others stay."""
+
+        def rewritten(folders: list[str]) -> list[str]:
+            touched = self.partitions_of(table, near) if folders else set()
+            if folders and not touched:
+                return folders
+            stored = self._scan(table, [one for one in folders if _partition(one) in touched])
+            others = [one for one in folders if _partition(one) not in touched]
+            return others + self._write(table, change(stored))
+
+        self._change(table, rewritten)
+
+    def has(self, table: Table) -> bool:
+        return table.name in self._writes or super().has(table)
 
     def folders(self, table: Table) -> list[str]:
-        folders = super().folders(table)
-        for folder in self._writes.keys() & folders:
-            self._writes[folder].result()
-        return folders
+        write = self._writes.get(table.name)
+        return write.result() if write else super().folders(table)
 
-    def wait(self) -> None:
+    def final_state(self) -> dict:
         """Wait for all writes, and raise the error of the first that failed."""
-        for write in self._writes.values():
-            write.result()
-
-    def applied_to(self, latest: dict) -> dict:
-        """The ``latest`` committed state with this transaction's changes on top of it."""
-        folders, origins, progress = latest["folders"], latest["origins"], latest["progress"]
-        for name, own in self._folders.items():
-            before, now = self._start["folders"].get(name, []), folders.get(name, [])
-            origin = self._start["origins"].get(name)
-            dropped = set(before) - set(own)
-            if self._origins.get(name) != origin:
-                clashes = now != before
-                origins[name] = self._origins[name]
-            else:
-                # Merging folders changes no row, unless their table has been replaced meanwhile.
-                clashes = bool(dropped) and origins.get(name) != origin
-            if clashes:
-                raise ConflictingCommit(f"Table {name} was changed by another writer.")
-            added = [folder for folder in own if folder not in before]
-            folders[name] = [folder for folder in now if folder not in dropped] + added
-        for step, position in self.progress.items() - self._start["progress"].items():
-            if progress.get(step) != self._start["progress"].get(step):
-                raise ConflictingCommit(f"Step {step} was also run by another writer.")
-            progress[step] = position
-        return {"folders": folders, "origins": origins, "progress": progress}
-
-    def _write(self, table: Table, rows: DataFrame, after: list[str]) -> None:
+        folders = self._folders | {name: write.result() for name, write in self._writes.items()}
+        return {"buckets": self._buckets, "folders": folders, "progress": self.progress}
+
+    def _change(self, table: Table, change: Callable[[list[str]], list[str]]) -> None:
+        earlier = self._writes.get(table.name)
+
+        @inheritable_thread_target(self.spark)
+        def run() -> list[str]:
+            return change(earlier.result() if earlier else self.start.folders(table))
+
+        self._writes[table.name] = self._pool.submit(run)
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         given = set(rows.columns)
         if missing := [name for name in table.schema.names if name not in given]:
             raise ValueError(f"Rows for table {table.name} lack {', '.join(missing)}.")
-        declared = rows.to(StructType([f for f in table.stored_schema if f.name in given]))
-        save = inheritable_thread_target(rows.sparkSession)(
-            declared.write.partitionBy(*table.partition_by).parquet
-        )
-        folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        self._writes[folder] = self._pool.submit(save, self._root.path(folder))
-        self._folders[table.name] = [*after, folder]
+        rows = rows.to(StructType([f for f in table.stored_schema if f.name in given]))
+        rows = rows.withColumns(self._partition_columns(table))
+        if table.rule and table.partitions:
+            # Merged rows are spread by key, so every task would write a file to every partition.
+            rows = rows.hint("rebalance", *table.partitions)
+        base, folder = f"tables/{table.name}", f"write=w{uuid.uuid4().hex}"
+        rows.write.partitionBy(*table.partitions).parquet(self._root.path(f"{base}/{folder}"))
+        pattern = "/".join([base, folder, *(f"{name}=*" for name in table.partitions)])
+        return [found.removeprefix(f"{base}/") for found in self._root.matches(pattern)]
 
 
 class Warehouse:
-    """The tables below ``path``; without one, a new warehouse in the shared checkpoint folder."""
+    """The tables below ``path``; without one, a new warehouse in the shared checkpoint folder.
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    Large tables are split by company into ``buckets``, so that a change to a few companies rewrites
+    little. The number is fixed by the first commit, and is by default one for every eight cores.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = Folder(spark, str(path or new_folder(spark, "warehouse")))
-        self._last_commit = 0
+        self._buckets = buckets or -(-spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
 
     def snapshot(self) -> Snapshot:
         """The warehouse as of its last commit."""
-        return Snapshot(self.spark, self.root, self._load()[1])
+        return Snapshot(self.spark, self.root, self._last_commit()[1])
 
     def read(self, table: Table, with_lineage: bool = False) -> DataFrame:
         """The table as of the last commit; empty if it was never written."""
@@ -207,27 +206,31 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit the writes and the progress made in the block, unless any of it fails."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            transaction = Transaction(self.spark, self.root, self._load()[1], pool)
+        """Publish the writes and the progress made in the block, unless any of it fails."""
+        number, state = self._last_commit()
+        with ExitStack() as cleanup:
+            transaction = Transaction(self.spark, self.root, state, cleanup)
             yield transaction
-            transaction.wait()
-        while True:
-            number, latest = self._load()
-            state = json.dumps(transaction.applied_to(latest), indent=1)
-            with suppress(FileExistsError):  # another writer took the number first
-                self.root.create_text(_commit_file(number + 1), state)
-                return
-
-    def _load(self) -> tuple[int, dict]:
-        number = self._last_commit
-        while self.root.exists(_commit_file(number + 1)):
-            number += 1
-        self._last_commit = number
+            changed = transaction.final_state()
+        if changed == state:
+            return
+        try:
+            self.root.create_text(f"commits/{number + 1:010d}", json.dumps(changed, indent=1))
+        except FileExistsError as error:
+            raise ConflictingCommit("Another writer changed the warehouse meanwhile.") from error
+
+    def _last_commit(self) -> tuple[int, dict]:
+        """Commits are numbered without gaps, so the last is found by doubling and halving."""
+        number, step = 0, 1
+        while step:
+            if self.root.exists(f"commits/{number + step:010d}"):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
         if number == 0:
-            return number, {"folders": {}, "origins": {}, "progress": {}}
-        return number, json.loads(self.root.read_text(_commit_file(number)))
+            return number, {"buckets": self._buckets, "folders": {}, "progress": {}}
+        return number, json.loads(self.root.read_text(f"commits/{number:010d}"))
 
 
-def _commit_file(number: int) -> str:
-    return f"commits/{number:010d}.json"
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]

@@ -1,14 +1,13 @@
 """Live summaries, kept by Spark's streaming aggregations.
 
-Each function works on a stream and on a stored table alike. None sets a watermark: a late record
-must still count, so the state keeps every key. Use the RocksDB state store, as ``session`` does.
+None sets a watermark: a late record must still count, so the state has one row per result row. Use
+the RocksDB state store, as ``session`` does.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.functions.dates import hour_start
 from ledgerloom.operators import feed, pages
 from ledgerloom.operators.merge import ARRIVAL
 from ledgerloom.operators.statements import SLOTS
@@ -21,7 +20,7 @@ def publish(board: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamW
     """A writer that upserts the rows which each batch changed into ``table``."""
 
     def apply_batch(changed: DataFrame, batch_id: int, transaction: Transaction) -> None:
-        transaction.upsert(table, changed.withColumn("batch_id", F.lit(batch_id)))
+        transaction.upsert(table, transaction.keep(changed.withColumn("batch_id", F.lit(batch_id))))
 
     return into_warehouse(board, warehouse, table.name, apply_batch)
 
@@ -57,18 +56,6 @@ def statement_completeness(raw: DataFrame) -> DataFrame:
     )
 
 
-def feed_activity(records: DataFrame) -> DataFrame:
-    """Records per clock hour and route, rejects included. A repeated delivery counts once."""
-    routed = feed.route_items(records).select(
-        *ARRIVAL, hour_start(F.col("fetched_at")).alias("hour_start"), "route"
-    )
-    return (
-        routed.dropDuplicates(list(ARRIVAL))
-        .groupBy("hour_start", "route")
-        .agg(F.count("*").alias("n_records"), F.max("seq").alias("last_seq"))
-    )
-
-
 def latest_quotes(records: DataFrame) -> DataFrame:
     """Each symbol's newest close and newest quarterly EPS. Corrections to old dates do not show."""
 

@@ -31,6 +31,11 @@ class StreamJob:
         stream = runner.read_inbox(warehouse.spark, inbox, self.source, max_files_per_batch)
         runner.run(self.writer(stream, inputs, warehouse), every)
 
+    def follow_input(self, inputs: Inputs, warehouse: Warehouse) -> None:
+        """Work off the files of the input table itself that the stream has not had yet."""
+        # A stream takes a folder or a pattern, and the table may be a single file.
+        self.run(inputs.path(f"{{{self.source}}}"), inputs, warehouse)
+
 
 def _board(source: str, summarise: Callable[[DataFrame], DataFrame], table: Table) -> StreamJob:
     def writer(stream: DataFrame, _: Inputs, warehouse: Warehouse) -> DataStreamWriter:
@@ -41,12 +46,14 @@ def _board(source: str, summarise: Callable[[DataFrame], DataFrame], table: Tabl
 
 STREAMS = {
     "feed": StreamJob("feed_records", ingest.ingest_feed),
+    "feed_prices": StreamJob("feed_records", ingest.ingest_feed_prices),
+    "feed_statements": StreamJob("feed_records", ingest.ingest_feed_statements),
     "price_lines": StreamJob("price_lines", ingest.ingest_price_lines),
     "statements": StreamJob("period_statements", ingest.ingest_statements),
     "latest_eps": _board("landed_pages", boards.latest_eps, tables.LATEST_EPS),
     "statement_completeness": _board(
         "raw_statements", boards.statement_completeness, tables.STATEMENT_COMPLETENESS
     ),
-    "feed_activity": _board("feed_records", boards.feed_activity, tables.FEED_ACTIVITY),
+    "feed_activity": StreamJob("feed_records", ingest.count_feed_activity),
     "latest_quotes": _board("feed_records", boards.latest_quotes, tables.LATEST_QUOTES),
 }

@@ -2,16 +2,21 @@
 
 The tables themselves are the state. A row remembers which record set it, and the greater record
 wins whenever it arrives. So there is no watermark that could drop a late correction, and a batch
-costs what it holds, not what the table holds.
+rewrites only the partitions that it touches.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import imported, quarantine, upsert_records
-from ledgerloom.jobs.prices import upsert_prices
+from ledgerloom.jobs import feed as feed_jobs
+from ledgerloom.jobs import financials
+from ledgerloom.jobs.common import import_table, new_rows, quarantine
+from ledgerloom.jobs.relational import companies_with_ids
+from ledgerloom.jobs.statements import TRANSFER
 from ledgerloom.operators import feed, prices, wide
+from ledgerloom.operators.merge import missing_keys
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.runner import into_warehouse
@@ -21,50 +26,87 @@ FEED_TARGETS = (*tables.DIRECTORY, tables.CORE_FINANCIALS, tables.DAILY_PRICES)
 
 def ingest_feed(records: DataFrame, inputs: Inputs, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the directory, compact statements, prices and filed documents current from the feed."""
-    _seed_feed_targets(inputs, warehouse)
+    with warehouse.transaction() as transaction:
+        for table in FEED_TARGETS:
+            import_table(inputs, transaction, table)
 
     def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
-        upsert_prices(inputs, transaction, feed.records(batch, "price"))
-        upsert_records(transaction, tables.CORE_FINANCIALS, feed.core_updates(batch))
-        for table, updates in zip(tables.DIRECTORY, feed.directory_updates(batch)):
-            upsert_records(transaction, table, updates)
+        kept = transaction.keep(batch)
+        feed_jobs.apply_to_all_tables(inputs.replacing(feed_records=lambda: kept), transaction)
         for kind in ("statement", "eps"):
-            upsert_records(transaction, tables.FEED_RECORDS[kind], feed.records(batch, kind))
-        quarantine(transaction, feed.feed_rejects(batch))
+            transaction.upsert(tables.FEED_RECORDS[kind], feed.records(kept, kind))
+        quarantine(transaction, feed.feed_rejects(kept))
 
-    return into_warehouse(records, warehouse, "feed", apply_batch, cache=True)
+    return into_warehouse(records, warehouse, "feed", apply_batch)
+
+
+def ingest_feed_prices(
+    records: DataFrame, inputs: Inputs, warehouse: Warehouse
+) -> DataStreamWriter:
+    """Apply only the feed's price records to the price table, and create their companies."""
+
+    def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
+        kept = transaction.keep(batch)
+        feed_jobs.apply_to_prices(inputs.replacing(feed_records=lambda: kept), transaction)
+
+    only_prices = records.where(F.col("kind") == "price")
+    return into_warehouse(only_prices, warehouse, "feed_prices", apply_batch)
+
+
+def ingest_feed_statements(
+    records: DataFrame, inputs: Inputs, warehouse: Warehouse
+) -> DataStreamWriter:
+    """Merge the feed's statements and EPS into the wide table, by the directory of the moment."""
+
+    def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
+        financials.merge_feed_records(inputs, transaction, transaction.keep(batch))
+
+    filings = records.where(F.col("kind").isin("statement", "eps"))
+    return into_warehouse(filings, warehouse, "feed_statements", apply_batch)
 
 
 def ingest_price_lines(lines: DataFrame, _: Inputs, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the table of downloaded prices current, and quarantine bad lines."""
+    """Upsert downloaded lines into the price table, which may be empty, and quarantine bad ones."""
 
     def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
-        upsert_records(transaction, tables.STREAMED_PRICES, prices.accepted_prices(batch))
-        quarantine(transaction, prices.price_rejects(batch))
+        cleaned = transaction.keep(batch)
+        updates = prices.price_updates(cleaned)
+        transaction.upsert(tables.DAILY_PRICES, updates)
+        quarantine(transaction, prices.bad_lines(cleaned))
+        unknown = missing_keys(transaction.read(tables.COMPANIES), updates, "stock_symbol")
+        transaction.append(tables.COMPANIES, unknown.withColumn("is_listed", F.lit(False)))
 
-    return into_warehouse(lines, warehouse, "price_lines", apply_batch)
+    cleaned = prices.without_good_text(prices.clean_prices(lines))
+    return into_warehouse(cleaned, warehouse, "price_lines", apply_batch)
 
 
 def ingest_statements(
     statements: DataFrame, inputs: Inputs, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Merge statements into the wide table. Type outranks arrival, across batches too."""
-    dictionary = inputs.dictionary
+    """Merge statements into the wide table by company id. Type outranks arrival across batches."""
+    with warehouse.transaction() as transaction:
+        companies = companies_with_ids(inputs, transaction)
 
-    def apply_batch(resolved: DataFrame, _: int, transaction: Transaction) -> None:
-        accepted, rejects = wide.split_resolved(resolved, "transfer_statements")
+    def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
+        resolved = transaction.keep(wide.resolve_companies(batch, companies))
+        accepted, rejects = wide.split_resolved(resolved, TRANSFER)
+        updates = wide.as_updates(wide.from_source(accepted, wide.DELIVERED), inputs.dictionary)
+        transaction.upsert(tables.COMPANY_FINANCIALS, updates)
         quarantine(transaction, rejects)
-        updates = wide.as_updates(accepted, dictionary)
-        upsert_records(transaction, tables.STREAMED_FINANCIALS, updates)
 
-    resolved = wide.resolve_companies(statements, inputs["companies"])
-    return into_warehouse(resolved, warehouse, "statements", apply_batch)
+    return into_warehouse(statements, warehouse, "statements", apply_batch)
 
 
-def _seed_feed_targets(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Import those of the feed's relational tables that the warehouse does not have yet."""
-    snapshot = warehouse.snapshot()
-    if missing := [table for table in FEED_TARGETS if not snapshot.has(table)]:
-        with warehouse.transaction() as transaction:
-            for table in missing:
-                transaction.replace(table, imported(table, inputs))
+def count_feed_activity(records: DataFrame, _: Inputs, warehouse: Warehouse) -> DataStreamWriter:
+    """Add each batch's unseen records to the hourly counts.
+
+    The keys seen so far are bits in a table, of which a batch reads only its own range of ``seq``.
+    The stream itself holds no state.
+    """
+
+    def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
+        unseen = new_rows(transaction, "counted_records", transaction.keep(batch), "pos")
+        transaction.upsert(tables.FEED_ACTIVITY, transaction.keep(feed.hourly_activity(unseen)))
+
+    routed = feed.route_items(records).select("seq", "pos", "fetched_at", "route")
+    return into_warehouse(routed, warehouse, "feed_activity", apply_batch)

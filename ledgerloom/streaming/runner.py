@@ -25,14 +25,13 @@ def into_warehouse(
     warehouse: Warehouse,
     name: str,
     apply_batch: Callable[[DataFrame, int, Transaction], None],
-    cache: bool = False,
 ) -> DataStreamWriter:
     """A writer that applies each batch in one transaction; pass it to ``run``.
 
     The batch number is committed with the tables. If the job stops before Spark has noted the
     batch as done, the restart replays it, and the replay is recognised and changes nothing.
 
-    Spark reads a batch whole for every use of it, so ``cache`` one that feeds many tables.
+    Spark reads a batch whole for every use of it, so ``keep`` one that is used more than once.
     """
     step = f"streams/{name}"
 
@@ -41,12 +40,9 @@ def into_warehouse(
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        try:
-            with warehouse.transaction() as transaction:
-                apply_batch(batch.persist() if cache else batch, batch_id, transaction)
-                transaction.progress[step] = batch_id
-        finally:
-            batch.unpersist()
+        with warehouse.transaction() as transaction:
+            apply_batch(batch, batch_id, transaction)
+            transaction.progress[step] = batch_id
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
     return writer.option("checkpointLocation", warehouse.root.path(step))

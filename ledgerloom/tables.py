@@ -1,14 +1,14 @@
-"""The tables of a warehouse: their columns, their keys and how upserts merge into them."""
+"""The tables of a warehouse: their columns, keys and partitions, and how upserts merge."""
 
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import MapType, StructType
 
-from ledgerloom.functions.ratios import DERIVED_COLUMNS
-from ledgerloom.operators import directory, feed, wide
-from ledgerloom.operators.merge import ARRIVAL, LatestRow
-from ledgerloom.operators.prices import LINE_ORDER
+from ledgerloom.functions.ratios import DERIVED_COLUMNS, RANKER_STATS
+from ledgerloom.operators import directory, feed, prices, wide
+from ledgerloom.operators.merge import ARRIVAL, Combined, LatestRow
 from ledgerloom.operators.quarantine import REJECT
 from ledgerloom.schemas import (
     BIGINT,
+    BOOLEAN,
     CORE_TYPES,
     DATE,
     DOCUMENT_TYPES,
@@ -16,7 +16,7 @@ from ledgerloom.schemas import (
     EPS_TYPES,
     INPUT_SCHEMAS,
     INT,
-    PRICE_KEY,
+    LABEL_RULE,
     PRICE_TYPES,
     STRING,
     TIMESTAMP,
@@ -25,29 +25,60 @@ from ledgerloom.schemas import (
 )
 from ledgerloom.sources.warehouse import Table
 
-_FEED_STAMPS = ArrayType(record(seq=BIGINT, pos=INT))
-_STATEMENT_STAMPS = ArrayType(record(duration=INT, doc_type=INT, seq=BIGINT, idx=INT))
 _DERIVED_TYPES = dict.fromkeys(DERIVED_COLUMNS, DOUBLE)
-_STATEMENT_SETS = ("duration", "doc_type")
+_FEED_STAMPS = MapType(INT, record(seq=BIGINT, pos=INT))
+_STATEMENT_STAMPS = MapType(
+    INT, record(duration=INT, doc_type=INT, source_rank=INT, seq=BIGINT, pos=INT, idx=INT)
+)
+
+_STATEMENT_SETS = {"duration": "duration", "doc_type": "doc_type"}
+_BY_SYMBOL = {"bucket": "pmod(hash(stock_symbol), {buckets})"}
+_BY_ARRIVAL = {"seq_range": "pmod(seq div 1048576, 4096)"}
+_WIDE_YEAR = {"year": "year(coalesce(quarter_ending, period_ending))"}
+
+
+def _extended(schema: StructType, **columns) -> StructType:
+    return StructType([*schema, *record(**columns)])
+
+
+def _two_sources(values: dict, **kept) -> StructType:
+    """The lineage of a table that is merged by ``LatestOfSources``."""
+    arrival = {"seq": BIGINT, "pos": INT, "fetched_at": TIMESTAMP}
+    return record(source=STRING, **arrival, rival=record(**arrival, **values), **kept)
+
+
+def ledger(name: str) -> Table:
+    """Which rows of an input were processed: a bit each, per ``seq`` and block of 64 positions."""
+    rule = Combined(("seq", "block"), {"bits": "bit_or"})
+    schema = record(seq=BIGINT, block=INT, bits=BIGINT)
+    return Table(f"seen_{name}", schema, rule, partitions=_BY_ARRIVAL)
+
 
 # What any job set aside. A reject that is met again is kept once.
-QUARANTINE = Table("quarantine", REJECT, LatestRow(tuple(REJECT.names), order=()))
+QUARANTINE = Table(
+    "quarantine",
+    REJECT,
+    LatestRow(tuple(REJECT.names), order=()),
+    partitions={"stage": "stage", **_BY_ARRIVAL},
+)
 
 # The directory and the histories, under natural keys.
 SECTORS = Table(
     "sectors",
     record(catid=STRING, name=STRING),
     directory.MERGE_SECTORS,
-    lineage=record(stamps=_FEED_STAMPS),
+    lineage=_two_sources({"name": STRING}),
 )
 SECTOR_EDGES = Table(
     "sector_edges", record(parent_catid=STRING, child_catid=STRING), directory.MERGE_EDGES
 )
+# A company is not listed if nothing but a price download has ever mentioned it.
 COMPANIES = Table(
     "companies",
     record(stock_symbol=STRING, name=STRING, sector_catid=STRING, industry_catid=STRING),
     directory.MERGE_COMPANIES,
-    lineage=record(stamps=_FEED_STAMPS),
+    lineage=_two_sources({"name": STRING, "sector_catid": STRING}, is_listed=BOOLEAN),
+    partitions=_BY_SYMBOL,
 )
 DIRECTORY = (SECTORS, SECTOR_EDGES, COMPANIES)
 
@@ -56,40 +87,90 @@ CORE_FINANCIALS = Table(
     record(stock_symbol=STRING, period_ending=DATE, duration=INT, **CORE_TYPES),
     feed.MERGE_CORE,
     lineage=record(row_id=BIGINT, stamps=_FEED_STAMPS),
+    partitions={"year": "year(period_ending)", **_BY_SYMBOL},
 )
 FULL_FINANCIALS = Table(
-    "full_financials", record(stock_symbol=STRING, **WIDE_TYPES), lineage=record(row_id=BIGINT)
+    "full_financials",
+    record(stock_symbol=STRING, **WIDE_TYPES),
+    wide.MERGE_BY_SYMBOL,
+    lineage=record(row_id=BIGINT, stamps=_STATEMENT_STAMPS),
+    partitions={**_WIDE_YEAR, **_BY_SYMBOL},
 )
-# A seq orders rows only within one source, so the epoch comes first: it rises around each load of
-# downloaded files. Imported rows have only a row_id, and are the oldest.
 DAILY_PRICES = Table(
     "daily_prices",
     record(stock_symbol=STRING, date=DATE, **PRICE_TYPES),
-    LatestRow(PRICE_KEY, order=("epoch", *ARRIVAL, "row_id")),
-    lineage=record(epoch=INT, seq=BIGINT, pos=INT, row_id=BIGINT),
+    prices.MERGE_PRICES,
+    lineage=_two_sources(PRICE_TYPES, row_id=BIGINT),
+    partitions={"year": "year(date)", **_BY_SYMBOL},
 )
 HISTORIES = (CORE_FINANCIALS, FULL_FINANCIALS, DAILY_PRICES)
 
-# The same in the relational layout, with surrogate ids.
+# What the wide table is made from: the statements of every source, and each quarter's latest EPS.
+SOURCED_STATEMENTS = Table(
+    "sourced_statements",
+    _extended(INPUT_SCHEMAS["period_statements"], source=STRING, pos=INT),
+    partitions={"source": "source", **_STATEMENT_SETS},
+)
+QUARTERLY_EPS = Table(
+    "quarterly_eps",
+    record(stock_symbol=STRING, quarter_ending=DATE, eps=DOUBLE),
+    LatestRow(wide.EPS_KEY, wide.SOURCE_ORDER),
+    lineage=record(source_rank=INT, seq=BIGINT, pos=INT, idx=INT),
+    partitions={"year": "year(quarter_ending)", **_BY_SYMBOL},
+)
+
+# The directory and the histories in the relational layout, with surrogate ids.
 PUBLISHED_SECTORS = Table("published_sectors", INPUT_SCHEMAS["sectors"])
 PUBLISHED_SECTOR_EDGES = Table("published_sector_edges", INPUT_SCHEMAS["sector_edges"])
 PUBLISHED_COMPANIES = Table("published_companies", INPUT_SCHEMAS["companies"])
 PUBLISHED_CORE_FINANCIALS = Table("published_core_financials", INPUT_SCHEMAS["core_financials"])
+PUBLISHED_FULL_FINANCIALS = Table(
+    "published_full_financials",
+    _extended(INPUT_SCHEMAS["full_financials"], eps=DOUBLE, **_DERIVED_TYPES),
+)
 PUBLISHED_DAILY_PRICES = Table("published_daily_prices", INPUT_SCHEMAS["daily_prices"])
-PUBLISHED_HISTORIES = {
+PUBLISHED = {
+    SECTORS: PUBLISHED_SECTORS,
+    SECTOR_EDGES: PUBLISHED_SECTOR_EDGES,
+    COMPANIES: PUBLISHED_COMPANIES,
     CORE_FINANCIALS: PUBLISHED_CORE_FINANCIALS,
+    FULL_FINANCIALS: PUBLISHED_FULL_FINANCIALS,
     DAILY_PRICES: PUBLISHED_DAILY_PRICES,
 }
 
-# From the collection of raw documents to the wide table.
+# The collection of raw documents, processed.
 STOCK_SYMBOLS = Table("stock_symbols", record(stock_symbol=STRING))
-STATEMENTS = Table("statements", INPUT_SCHEMAS["period_statements"], partition_by=_STATEMENT_SETS)
-EPS_DOCUMENTS = Table("eps_documents", INPUT_SCHEMAS["raw_statements"])
+STATEMENTS = Table("statements", INPUT_SCHEMAS["period_statements"], partitions=_STATEMENT_SETS)
+EPS_DOCUMENTS = Table("eps_documents", INPUT_SCHEMAS["raw_statements"], partitions=_BY_ARRIVAL)
+RECOVERED_DOCUMENTS = Table(
+    "recovered_documents", record(seq=BIGINT, stock_symbol=STRING), partitions=_BY_ARRIVAL
+)
+LABEL_DICTIONARY = Table(
+    "label_dictionary", _extended(INPUT_SCHEMAS["label_dictionary"], is_alias=BOOLEAN)
+)
+LABEL_RULES = Table("label_rules", LABEL_RULE)
+
+# The page archive, processed.
+LATEST_PAGES = Table("latest_pages", INPUT_SCHEMAS["landed_pages"])
+PAGE_DOCUMENTS = Table(
+    "page_documents", record(seq=BIGINT, **DOCUMENT_TYPES), partitions=_BY_ARRIVAL
+)
+PAGE_EPS = Table(
+    "page_eps", record(seq=BIGINT, pos=INT, idx=INT, **EPS_TYPES), partitions=_BY_ARRIVAL
+)
+
+# Statements in other layouts. Those under company ids keep two companies with one symbol apart.
 WIDENED_STATEMENTS = Table(
     "widened_statements",
     record(seq=BIGINT, idx=INT, stock_symbol=STRING, duration=INT, doc_type=INT, **WIDE_TYPES),
 )
-COMPANY_FINANCIALS = Table("company_financials", record(company_id=BIGINT, **WIDE_TYPES))
+COMPANY_FINANCIALS = Table(
+    "company_financials",
+    record(company_id=BIGINT, **WIDE_TYPES),
+    wide.MERGE_BY_COMPANY,
+    lineage=record(stamps=_STATEMENT_STAMPS),
+    partitions={**_WIDE_YEAR, "bucket": "pmod(hash(company_id), {buckets})"},
+)
 COMPLETED_FINANCIALS = Table(
     "completed_financials",
     record(
@@ -113,47 +194,55 @@ VERTICAL_FINANCIALS = Table(
     ),
 )
 
-# From the page archive to a wide table of its own.
-LATEST_PAGES = Table("latest_pages", INPUT_SCHEMAS["landed_pages"])
-PAGE_DOCUMENTS = Table("page_documents", record(seq=BIGINT, **DOCUMENT_TYPES))
-PAGE_EPS = Table("page_eps", record(seq=BIGINT, pos=INT, idx=INT, **EPS_TYPES))
-PAGE_STATEMENTS = Table("page_statements", STATEMENTS.schema, partition_by=_STATEMENT_SETS)
-PAGE_FINANCIALS = Table(
-    "page_financials", record(stock_symbol=STRING, **WIDE_TYPES, eps=DOUBLE, **_DERIVED_TYPES)
-)
-
 # The feed's records by kind, each (seq, pos) once.
 FEED_RECORDS = {
     kind: Table(
         f"feed_{kind}",
-        record(
-            seq=BIGINT,
-            pos=INT,
-            **{f.name: f.dataType for f in INPUT_SCHEMAS["feed_records"][kind].dataType},
-        ),
+        StructType([*record(seq=BIGINT, pos=INT), *INPUT_SCHEMAS["feed_records"][kind].dataType]),
         LatestRow(ARRIVAL, order=()),
+        partitions=_BY_ARRIVAL,
     )
     for kind in feed.KEY_FIELDS
 }
 
-# Tables that one stream builds up from nothing.
-STREAMED_FINANCIALS = Table(
-    "streamed_financials",
-    COMPANY_FINANCIALS.schema,
-    wide.MERGE_BY_COMPANY,
-    lineage=record(stamps=_STATEMENT_STAMPS),
+# Results for people and for the downloader.
+RUN_LOG = Table(
+    "run_log",
+    record(
+        run=INT, target=STRING, n_rows=BIGINT, n_added=BIGINT, n_changed=BIGINT, abs_total=DOUBLE
+    ),
+)
+COMPANY_SUMMARIES = Table(
+    "company_summaries",
+    record(
+        stock_symbol=STRING,
+        name=STRING,
+        sector_name=STRING,
+        period_ending=DATE,
+        **{f"{stat}_rank": BIGINT for stat in RANKER_STATS},
+        price_date=DATE,
+        close=DOUBLE,
+        mean_200=DOUBLE,
+        drawdown=DOUBLE,
+    ),
 )
-STREAMED_PRICES = Table(
-    "streamed_prices",
-    record(stock_symbol=STRING, date=DATE, **PRICE_TYPES, seq=BIGINT, line_no=INT),
-    LatestRow(PRICE_KEY, LINE_ORDER),
+FETCH_LIST = Table(
+    "fetch_list",
+    record(url=STRING, kind=STRING, stock_symbol=STRING, duration=INT, doc_type=INT, page=INT),
+)
+
+# Live summaries.
+FEED_ACTIVITY = Table(
+    "feed_activity",
+    record(hour_start=TIMESTAMP, route=STRING, n_records=BIGINT, last_seq=BIGINT),
+    Combined(("hour_start", "route"), {"n_records": "sum", "last_seq": "max"}),
 )
 
 
 def _board(name: str, key: dict, measures: dict) -> Table:
     """The result of a streaming aggregation, where a later batch's row replaces an earlier one."""
     rule = LatestRow(tuple(key), order=("batch_id",))
-    return Table(name, record(**key, **measures), rule, lineage=record(batch_id=BIGINT))
+    return Table(name, record(**key, **measures), rule, record(batch_id=BIGINT), _BY_SYMBOL)
 
 
 LATEST_EPS = _board(
@@ -166,11 +255,6 @@ STATEMENT_COMPLETENESS = _board(
     key={"stock_symbol": STRING},
     measures={"n_documents": BIGINT, "n_slots": INT, "complete_seq": BIGINT},
 )
-FEED_ACTIVITY = _board(
-    "feed_activity",
-    key={"hour_start": TIMESTAMP, "route": STRING},
-    measures={"n_records": BIGINT, "last_seq": BIGINT},
-)
 LATEST_QUOTES = _board(
     "latest_quotes",
     key={"stock_symbol": STRING},

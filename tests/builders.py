@@ -63,3 +63,9 @@ def price_line(seq: int, line_no: int, line: str | None, stock_symbol: str | Non
 
 def feed_record(seq: int, kind: str | None, fetched_at: datetime = FETCHED_AT, **fields) -> dict:
     return {"seq": seq, "pos": 0, "fetched_at": fetched_at, "kind": kind, str(kind): fields}
+
+
+def run(job, inputs, warehouse, **options) -> None:
+    """Run a load in a transaction of its own."""
+    with warehouse.transaction() as transaction:
+        job(inputs, transaction, **options)

@@ -21,6 +21,6 @@ def test_a_plan_writes_to_the_given_warehouse_and_output(spark, small_dir, wareh
     assert rows(spark.read.parquet(output)) == rows(warehouse.read(tables.STOCK_SYMBOLS)) != []
 
 
-def test_a_warehouse_is_refused_where_none_is_written(small_dir):
+def test_a_warehouse_is_refused_where_none_is_used(small_dir):
     with pytest.raises(SystemExit, match="takes no --warehouse"):
-        main(["run", "price_urls", "--data", small_dir, "--warehouse", "anywhere"])
+        main(["run", "field_catalog", "--data", small_dir, "--warehouse", "anywhere"])

@@ -8,7 +8,7 @@ from ledgerloom import tables
 from ledgerloom.jobs import feed, refresh, relational, statements
 from ledgerloom.jobs.listings import load_listings
 from ledgerloom.jobs.prices import load_price_lines
-from tests.builders import JUNE, data_table, document, feed_record, page, price_line, statement
+from tests.builders import JUNE, data_table, document, feed_record, page, price_line, run, statement
 from tests.comparison import rows
 
 COMPANY = {"company_id": 7, "stock_symbol": "X:A", "name": "Acme", "sector_id": 1}
@@ -26,11 +26,6 @@ def income_page(seq: int, symbol: str = "X:A") -> dict:
     return page(seq, "statement", INCOME_PAGE, stock_symbol=symbol, duration=1, doc_type=1)
 
 
-def run(job, inputs, warehouse, **options) -> None:
-    with warehouse.transaction() as transaction:
-        job(inputs, transaction, **options)
-
-
 def quarantined(warehouse, *columns: str) -> list[tuple]:
     return rows(warehouse.read(tables.QUARANTINE), *columns)
 
@@ -103,19 +98,6 @@ def test_price_loads_build_on_one_another(inputs, warehouse):
     assert quarantined(warehouse, "reason", "detail") == [("bad_shape", "cut off")]
 
 
-def test_between_price_sources_the_later_load_wins_whatever_its_seq(inputs, warehouse):
-    def from_feed(seq: int) -> tuple:
-        record = feed_record(seq, "price", stock_symbol="X:A", date=JUNE, close=float(seq))
-        return feed.apply_to_prices, inputs(feed_records=[record])
-
-    def from_download(seq: int) -> tuple:
-        return load_price_lines, inputs(price_lines=[price_line(seq, 1, f"30-Jun-13,,,,{seq},")])
-
-    for source, seq in [(from_feed, 9), (from_download, 5), (from_feed, 1)]:
-        run(*source(seq), warehouse)
-        assert rows(warehouse.read(tables.DAILY_PRICES), "close") == [(seq,)]
-
-
 def test_page_collections_keep_what_they_hold(inputs, warehouse):
     earnings = page(3, "eps", data_table(["EPS", "1&nbsp;(6/30/2013)", "x&nbsp;(6/30/2013)"]))
     run(statements.load_statement_pages, inputs(landed_pages=[income_page(1), earnings]), warehouse)
@@ -149,7 +131,7 @@ def test_every_document_ends_in_one_place_and_reaches_the_wide_table(inputs, war
 def test_a_rebuild_empties_sets_that_get_no_new_row(inputs, warehouse):
     run(statements.process_documents, inputs(raw_statements=[document(1, INCOME)]), warehouse)
     other_set = inputs(raw_statements=[document(2, INCOME, doc_type=3)])
-    run(statements.process_documents, other_set, warehouse, rebuild=True)
+    run(statements.write_statements, other_set, warehouse, rebuild=True)
     assert rows(warehouse.read(tables.STATEMENTS), "seq", "doc_type") == [(2, 3)]
 
 
@@ -222,13 +204,13 @@ def test_a_refresh_resumes_after_the_last_finished_stage(inputs, warehouse, monk
     assert not warehouse.snapshot().has(tables.PAGE_DOCUMENTS)
 
     assert refresh.refresh(given, warehouse) == ["statements", "prices"]
-    assert refresh.refresh(given, warehouse) == []
+    assert refresh.refresh(given, warehouse) == list(refresh.STAGES)
     assert rows(warehouse.read(tables.PAGE_DOCUMENTS), "seq") == [(2,), (3,)]
-    assert rows(warehouse.read(tables.PAGE_FINANCIALS), "stock_symbol", "net_income") == [
+    assert rows(warehouse.read(tables.FULL_FINANCIALS), "stock_symbol", "net_income") == [
         ("X:LISTED", 2000.0),
     ]
     assert rows(warehouse.read(tables.COMPANIES), "stock_symbol") == [("X:A",), ("X:LISTED",)]
 
-    assert refresh.refresh(given, warehouse, ["prices"], run_number=2) == ["prices"]
+    assert refresh.refresh(given, warehouse, ["prices"]) == ["prices"]
     with pytest.raises(ValueError, match="Unknown stages"):
         refresh.refresh(given, warehouse, ["quotes"])

@@ -2,8 +2,11 @@
 
 import random
 
+import pytest
+
+from ledgerloom import tables
 from ledgerloom.operators import changes, feed
-from ledgerloom.operators.merge import ensure_keys
+from ledgerloom.operators.merge import missing_keys
 from ledgerloom.schemas import CORE_KEY
 from tests.builders import JUNE, feed_record
 from tests.comparison import in_order, rows
@@ -17,7 +20,22 @@ def core_record(seq: int, fields: dict | None, symbol: str = "X:A") -> dict:
     )
 
 
-def test_any_split_into_batches_merges_like_one_by_one(table):
+@pytest.fixture
+def merged(table, warehouse):
+    """The compact table after batches of records, starting from nothing."""
+
+    def apply(*batches: list[dict]):
+        stored = warehouse.read(tables.CORE_FINANCIALS, with_lineage=True)
+        for records in batches:
+            stored = feed.MERGE_CORE.apply(
+                stored, feed.core_updates(table("feed_records", records))
+            )
+        return stored
+
+    return apply
+
+
+def test_any_split_into_batches_merges_like_one_by_one(merged):
     pick = random.Random(3)
     records = [
         core_record(
@@ -33,27 +51,22 @@ def test_any_split_into_batches_merges_like_one_by_one(table):
 
     delivered = records + pick.sample(records, 50)
     pick.shuffle(delivered)
-    first, second, third = (
-        feed.MERGE_CORE.fold(feed.core_updates(table("feed_records", delivered[start::3])))
-        for start in range(3)
-    )
-    merged = feed.MERGE_CORE.merge(feed.MERGE_CORE.merge(first.union(second)).union(third))
-    assert rows(merged, "stock_symbol", *FIELDS) == in_order(
+    batches = (delivered[start::3] for start in range(3))
+    assert rows(merged(*batches), "stock_symbol", *FIELDS) == in_order(
         (symbol, *map(fields.get, FIELDS)) for symbol, fields in expected.items()
     )
 
 
-def test_null_overwrites_but_an_absent_field_does_not(table):
-    stored = _stored_core(table, {"sales": 1.0, "eps": 2.0, "net_income": 3.0})
+def test_null_overwrites_but_an_absent_field_does_not(merged):
+    stored = [core_record(0, {"sales": 1.0, "eps": 2.0, "net_income": 3.0})]
     records = [core_record(1, {"sales": None, "EPS": 9.0}), core_record(2, None, "X:NEW")]
-    merged = feed.MERGE_CORE.apply(stored, feed.core_updates(table("feed_records", records)))
-    assert rows(merged, "stock_symbol", *FIELDS) == [
+    assert rows(merged(stored, records), "stock_symbol", *FIELDS) == [
         ("X:A", None, 2.0, 3.0),
         ("X:NEW", None, None, None),
     ]
 
 
-def test_only_real_changes_are_logged(table):
+def test_only_real_changes_are_logged(table, merged):
     values = [
         {"sales": 10.0, "eps": 2.0},
         {"sales": 10.0},
@@ -62,7 +75,8 @@ def test_only_real_changes_are_logged(table):
         {"eps": None},
     ]
     records = [core_record(seq, fields) for seq, fields in enumerate(values)] * 2
-    log = changes.core_change_log(_stored_core(table, {"eps": 2.0}), table("feed_records", records))
+    stored = merged([core_record(99, {"eps": 2.0})])
+    log = changes.core_change_log(stored, table("feed_records", records))
     assert rows(log.drop("pos", *CORE_KEY)) == [
         (0, "sales", None, 10.0),
         (2, "sales", 10.0, 11.0),
@@ -73,12 +87,4 @@ def test_only_real_changes_are_logged(table):
 def test_unknown_keys_get_one_bare_row(table):
     known = table("sectors", [{"catid": "A", "name": "Energy"}])
     mentions = table("sectors", [{"catid": catid, "name": "x"} for catid in ("A", "a", "a", None)])
-    assert rows(ensure_keys(known, mentions, "catid"), "catid", "name") == [
-        ("A", "Energy"),
-        ("a", None),
-    ]
-
-
-def _stored_core(table, fields: dict):
-    updates = feed.core_updates(table("feed_records", [core_record(99, fields)]))
-    return feed.MERGE_CORE.fold(updates).drop("stamps")
+    assert rows(missing_keys(known, mentions, "catid"), "catid", "name") == [("a", None)]

@@ -6,10 +6,10 @@ import pyarrow as pa
 import pytest
 
 from ledgerloom.plans import common_sql, pages, prices_sql, statements, statements_sql, warehouse
-from ledgerloom.plans.warehouse_sql import IMPORT_DIRECTORY_TABLES
 from tests import plain_pages as plain
 from tests.builders import arrow_table
 from tests.comparison import assert_same_rows, connect, rows
+from tests.plain_warehouse import directory
 
 
 @pytest.mark.parametrize(
@@ -109,25 +109,9 @@ def test_warehouse_refresh(spark, data_dir):
 
 
 def _directory(data_dir: str) -> list[tuple]:
-    """The stored directory after applying the extracted records one by one."""
-    stored = connect(data_dir).sql(IMPORT_DIRECTORY_TABLES).fetchall()
-    sectors = {row[1]: row[3] for row in stored if row[0] == "sector"}
-    edges = {row[1:3] for row in stored if row[0] == "edge"}
-    companies = {row[1]: row[2:] for row in stored if row[0] == "company"}
-    for _, _, parent, child, _ in plain.sector_links(data_dir):
-        if child is not None:
-            edges.add((child, parent))
-            sectors = {child: None, parent: None} | sectors
-    sectors |= {catid: name for _, catid, name in plain.sector_names(data_dir)}
-    for _, _, symbol, name, sector in plain.companies(data_dir):
-        if symbol is not None:
-            companies[symbol] = (sector, name, companies.get(symbol, [None] * 3)[2])
-            sectors.setdefault(sector)
+    sectors, edges, companies = directory(data_dir)
     return [
-        *(
-            ("sector", catid, None, name, None)
-            for catid, name in sectors.items() if catid is not None
-        ),
+        *(("sector", catid, None, name, None) for catid, name in sectors.items()),
         *(("edge", *edge, None, None) for edge in edges),
         *(("company", symbol, *fields) for symbol, fields in companies.items()),
     ]

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether they hold up on a cluster."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -88,10 +89,24 @@ def test_tasks_that_die_halfway_leave_no_trace(spark, warehouse):
     assert rows(warehouse.read(table)) == [(n, n + 1) for n in range(100)]
 
 
-def test_only_inputs_that_would_leave_cores_idle_are_spread(spark, small_dir, large_dir, plan_of):
-    assert "Exchange" not in plan_of(Inputs(spark, small_dir).spread("raw_statements"))
-    spread = Inputs(spark, large_dir).spread("landed_pages")
-    assert spread.rdd.getNumPartitions() >= min(8, spark.sparkContext.defaultParallelism)
+def test_documents_are_scanned_in_full_once_and_numbered_once(spark, small_dir, plan_of):
+    plan = plan_of(statements.transpose_statements(spark, small_dir))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*data#", plan)) == 1
+    assert plan.count("Window [row_number()") == 1
+
+
+def test_a_history_is_numbered_by_its_keys_alone(spark, small_dir, plan_of):
+    given = Inputs(spark, small_dir)
+    plan = plan_of(companies.financial_history(given["companies"], given["core_financials"]))
+    checkpoints = re.findall(r"Scan ExistingRDD\[.*", plan)
+    assert checkpoints and not any("sales" in scan for scan in checkpoints)
+
+
+def test_statements_are_widened_without_printing_them(spark, small_dir, plan_of):
+    given = Inputs(spark, small_dir)
+    assert "json" not in plan_of(
+        wide.widen_statements(given["period_statements"], given.dictionary)
+    )
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

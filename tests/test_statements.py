@@ -2,9 +2,12 @@
 
 import pytest
 
+from ledgerloom import tables
+from ledgerloom.functions.literals import constant_table
 from ledgerloom.functions.ratios import DERIVED_COLUMNS
 from ledgerloom.operators import labels, statements, wide
 from ledgerloom.operators.fundamentals import add_ranker_stats
+from ledgerloom.schemas import LABEL_RULE
 from ledgerloom.sources.inputs import Inputs
 from tests.builders import JUNE, MARCH, document, statement
 from tests.comparison import rows
@@ -19,7 +22,7 @@ INCOME = {
 
 def test_a_document_becomes_one_statement_per_period(table, dictionary):
     raw = table("raw_statements", [document(1, INCOME), document(2, {"Goodwill": []})])
-    renamed = statements.rename_labels(statements.validate_statements(raw, dictionary), dictionary)
+    renamed = statements.rename_labels(statements.validate_statements(raw, dictionary))
     widened = wide.widen_statements(statements.transpose_statements(renamed), dictionary)
     columns = ["quarter_ending", "quarter", "total_revenue", "shareholder_net_income", "goodwill"]
     assert rows(widened, *columns) == [(MARCH, 1, 1e6, -5e4, None), (JUNE, 2, 2e6, 4e5, None)]
@@ -58,7 +61,7 @@ def test_untyped_documents_are_told_apart_by_position(table):
     ]
 
 
-def test_statement_type_outranks_arrival_and_absent_lines_stay(table, dictionary):
+def test_statement_type_outranks_arrival_and_absent_lines_stay(table, dictionary, warehouse):
     stored = {
         "row_id": 1,
         "company_id": 7,
@@ -82,8 +85,11 @@ def test_statement_type_outranks_arrival_and_absent_lines_stay(table, dictionary
         table("period_statements", arriving), table("companies", companies)
     )
     accepted, rejects = wide.split_resolved(resolved, "test")
-    before = wide.newest_wide_rows(table("full_financials", [stored]))
-    merged = wide.merge_statements(before, accepted, dictionary)
+    before = warehouse.read(tables.COMPANY_FINANCIALS, with_lineage=True).unionByName(
+        wide.newest_wide_rows(table("full_financials", [stored])), allowMissingColumns=True
+    )
+    updates = wide.as_updates(wide.from_source(accepted, wide.DELIVERED), dictionary)
+    merged = wide.MERGE_BY_COMPANY.apply(before, updates)
     columns = ["period_ending", "quarter", "net_income", "total_revenue", "goodwill", "inventory"]
     assert rows(merged, *columns) == [
         (None, 2, 5.0, 2.0, 9.0, None),
@@ -140,10 +146,18 @@ def test_unknown_labels_get_the_nearest_known_one(table, dictionary):
 def test_a_column_without_a_dictionary_line_stays_null(spark, small_dir, table, kept, inventory):
     partial = labels.LabelDictionary.load(Inputs(spark, small_dir)["label_dictionary"].where(kept))
     given = table("period_statements", [statement(1, 2, {"Goodwill": 1.0, "Inventory": 2.0})])
-    merged = wide.MERGE_BY_SYMBOL.fold(wide.as_updates(given, partial))
-    assert rows(merged, "goodwill", "inventory") == [(None, inventory)]
+    assert rows(
+        wide.widen_statements(given, partial), "goodwill", "inventory"
+    ) == [(None, inventory)]
 
 
-def test_a_dictionary_must_be_small_enough_to_inline(table):
-    with pytest.raises(ValueError, match="at most"):
-        labels.LabelDictionary.load(table("label_dictionary", [{}] * (labels.MAX_LABELS + 1)))
+def test_a_new_kind_of_line_needs_only_a_rule(spark, table):
+    lines = [{"label": name, "display_name": name, "column_name": name} for name in ("Filed", "By")]
+    rules = constant_table(spark, [("Filed", "date", 2), ("By", "text", 0)], LABEL_RULE)
+    raw = [
+        document(1, {"Filed": ["on", "the", "6/30/2013"], "By": ["post"]}),
+        document(2, {"Filed": ["on", "the", "$5"], "By": ["post"]}),
+    ]
+    dictionary = labels.LabelDictionary.load(table("label_dictionary", lines), rules)
+    validated = statements.validate_statements(table("raw_statements", raw), dictionary)
+    assert rows(validated, "seq", "status") == [(1, "ok"), (2, "bad_date")]

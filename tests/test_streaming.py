@@ -103,10 +103,10 @@ def test_the_feed_merges_late_repeated_and_replayed_records(deliver, crash_after
 def test_prices_are_current_after_each_batch_and_no_file_is_too_old(deliver, warehouse):
     bad = price_line(1, 9, "made-up bad line")
     deliver("price_lines", [price_line(2, 1, "8-Nov-13,,,,2,"), bad])
-    assert rows(warehouse.read(tables.STREAMED_PRICES), "close") == [(2.0,)]
+    assert rows(warehouse.read(tables.DAILY_PRICES), "close") == [(2.0,)]
     late = [price_line(1, 1, "8-Nov-13,,,,1,"), price_line(1, 2, "2-Jan-70,,,,0.5,"), bad]
     deliver("price_lines", late, age_days=30)
-    assert rows(warehouse.read(tables.STREAMED_PRICES), "date", "close", "seq") == [
+    assert rows(warehouse.read(tables.DAILY_PRICES, with_lineage=True), "date", "close", "seq") == [
         (date(1970, 1, 2), 0.5, 1),
         (date(2013, 11, 8), 2.0, 2),
     ]
@@ -117,7 +117,7 @@ def test_a_later_income_statement_never_overwrites_cash_flow(deliver, warehouse)
     income = statement(2, 1, {"Net income": 4.0, "Total revenue": 9.0}, quarter_label="2nd")
     deliver("statements", [statement(1, 3, {"Net income": 5.0})])
     deliver("statements", [income, statement(3, 1, {}, stock_symbol="X:UNKNOWN")])
-    wide = warehouse.read(tables.STREAMED_FINANCIALS)
+    wide = warehouse.read(tables.COMPANY_FINANCIALS)
     assert rows(wide, "company_id", "quarter", "net_income", "total_revenue") == [(7, 2, 5.0, 9.0)]
     assert rows(warehouse.read(tables.QUARANTINE), "seq", "reason") == [(3, "unknown_company")]
 
@@ -152,6 +152,7 @@ def test_late_records_count_once_in_their_own_hour(deliver, warehouse):
         (datetime(2013, 3, 10, 2), "unknown_kind", 2, 2),
         (new, "eps", 1, 9),
     ]
+    assert not warehouse.root.exists("streams/feed_activity/state")
 
 
 def test_a_correction_to_an_old_date_leaves_the_quote(deliver, warehouse):
