@@ -1,18 +1,25 @@
 """Intermediate results, kept in shared storage so that they survive the loss of an executor."""
 
-import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.filesystem import own_folder
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset. It then uses its own working folder, which Spark
+    removes when the session ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -20,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="ledgerloom-")
+        folder = SparkFiles.getRootDirectory()
     folder = folder.rstrip("/")
     if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
@@ -39,18 +46,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        released = rows.select("*")  # a DataFrame takes the setting when it is made
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+    with _SETTING_LOCK:
+        earlier = spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            released = rows.select("*")  # a DataFrame takes the setting when it is made
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, earlier)
     return released.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet, for several readers that each need only a part."""
+    return _written(rows, new_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for rows that are needed only within the block. Their files go with it."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with own_folder(spark, shared_folder(spark)) as folder:
+        yield _written(rows, folder.path("rows"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

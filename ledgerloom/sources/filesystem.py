@@ -1,6 +1,8 @@
 """The few file operations that Spark's Python API lacks, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,14 @@ class Folder:
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[Folder]:
+    """Make a folder with a new name below ``parent``, and remove only that one after the block."""
+    outer, name = Folder(spark, parent), f"scratch-{uuid.uuid4().hex}"
+    outer._files.mkdirs(outer._locate(name))
+    try:
+        yield Folder(spark, outer.path(name))
+    finally:
+        outer._files.delete(outer._locate(name), True)

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether they hold up on a cluster."""
 
+import os
 import re
 from types import SimpleNamespace
 
@@ -115,6 +116,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_temporary_copy_is_released_and_nothing_else(spark):
+    lasting = scratch.materialize(spark.range(3))
+    before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    with scratch.materialized(lasting) as copy:
+        assert copy.count() == 3
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
