@@ -5,6 +5,7 @@ but the last return rows with the columns of ``documents``.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ledgerloom.llm.packing import cut_pieces, pack_pieces
 from ledgerloom.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from ledgerloom.llm.repeated_passages import remove_repeats
 from ledgerloom.llm.toxicity import drop_toxic, fit_toxicity
-from ledgerloom.scratch import materialize
+from ledgerloom.scratch import materialize, materialized
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -65,8 +66,13 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    They go to the shared checkpoint folder, where only the last one stays.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last_stage) = STAGES
+    with ExitStack() as intermediate:
+        for _, stage in cleaning:
+            docs = intermediate.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last_stage(spark, docs, sf_dir))
