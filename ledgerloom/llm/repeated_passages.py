@@ -83,8 +83,9 @@ def _with_hits(docs: DataFrame, min_bytes: int, bucket_rows: int) -> DataFrame:
     """Each input ``row`` with its ``hits``: byte ranges, overlapping and in no order, to remove."""
     if min_bytes < 1 or bucket_rows < 4:
         raise ValueError("min_bytes must be 1 or more, and bucket_rows 4 or more.")
+    among_the_last = F.lit(2**63 - 2**31) + F.hash("text")
     rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
+        F.coalesce(F.col("doc_id").cast("long"), among_the_last).alias("doc"),
         F.hash("text").alias("variant"),
         F.struct("*").alias("row"),
     )

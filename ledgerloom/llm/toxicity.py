@@ -8,7 +8,7 @@
    terms that no voter knows, and it alone is needed for scoring.
 
 Copies and near copies count once in each step, or one much-copied rant would make all its words
-look toxic. Texts are only scanned, never shuffled.
+look toxic. Only the texts of the bounded samples are shuffled.
 """
 
 from dataclasses import dataclass
@@ -84,7 +84,7 @@ def fit_toxicity(
         return pa.array(label_model.posterior(voters.unpack(ballot.to_numpy())))
 
     soft = ballots.select("doc_id", F.coalesce("target", posterior("ballot")).alias("target"))
-    examples = _examples(texts, soft, max_examples)
+    examples = checkpoint(_examples(texts, soft, max_examples))
     terms = telling_terms(examples, _FEATURE_PRECISION, max_terms)
     features = arrays.block_udf(partial(_feature_lists, terms), _FEATURES)
     training = examples.select("doc_id", "target", features("text").alias("features")).toArrow()
@@ -111,9 +111,13 @@ def _sample(targets: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _examples(texts: DataFrame, targets: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` texts with their target, however often an id is repeated."""
     sample = _sample(targets.dropna(subset="doc_id"), max_rows)
-    sample = checkpoint(sample.groupBy("doc_id").agg(F.max("target").alias("target")))
-    return texts.join(F.broadcast(sample), "doc_id")
+    return (
+        texts.join(F.broadcast(sample), "doc_id")
+        .groupBy("doc_id")
+        .agg(F.max("text").alias("text"), F.max("target").alias("target"))
+    )
 
 
 def _one_per_family(rows: DataFrame) -> DataFrame:
