@@ -98,8 +98,9 @@ def _smoothed(features: dict[TagPath, _PathFeatures], blocks: list[Block]) -> di
     for place, block in enumerate(blocks[: places[-1]]):
         path = block.path
         inserted = place > places[0] and path.outer_region is best
+        around = place >= places[0] - 1 and path.region is best.outer_region
         leads_in = best.article is not None and path.article is best.article
-        if (inserted or leads_in) and path is not path.region:
+        if (inserted or leads_in or (around and path.tag != "p")) and path is not path.region:
             scores[path.region] = scores[best]
     return scores
 

@@ -38,6 +38,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile(r"[^\W_]*\d[^\W\d_][^\W_]*")
+_STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -112,7 +113,8 @@ def read_blocks(html: str) -> list[Block]:
             continue
         if is_block:
             is_layout = _lays_out(child, names)
-            path, holder = path.step(tag, names, is_layout), child if is_layout else holder
+            path = path.step(tag, names, is_layout)
+            holder = child if is_layout and _holds_blocks(child) else holder
         in_link = in_link or (tag == "a" and "href" in child.attrib)
         stack.append((child, iter(child), path, holder, in_link))
         if child.text:
@@ -121,10 +123,13 @@ def read_blocks(html: str) -> list[Block]:
 
 
 def _names(element: Element) -> tuple[str, ...]:
-    """The words of class and id. Numbers are dropped, so ``post-1`` and ``post-2`` are alike."""
+    """The words of class and id. Numbers are dropped, so ``post-1`` and ``post-2`` are alike.
+
+    A name such as ``no-ads`` tells of an element's surroundings and not what it is.
+    """
     if "class" not in element.attrib and "id" not in element.attrib:
         return ()
-    names = f"{element.get('class', '')} {element.get('id', '')}"
+    names = _STATE_NAME.sub(" ", f"{element.get('class', '')} {element.get('id', '')}")
     generated = _GENERATED_NAME.findall(names)
     words = _NAME_WORD.findall(_GENERATED_NAME.sub(" ", names))
     return (*generated, *(word.lower() for word in words))
@@ -133,10 +138,14 @@ def _names(element: Element) -> tuple[str, ...]:
 def _lays_out(element: Element, names: tuple[str, ...]) -> bool:
     """A plain section only divides running text, and a cell that holds paragraphs is a column."""
     if element.tag == "td":
-        return any(child.tag in _PROSE or child.tag in _LAYOUT for child in element)
+        return _holds_blocks(element)
     return element.tag in _LAYOUT and (element.tag != "section" or bool(names))
 
 
+def _holds_blocks(element: Element) -> bool:
+    return any(child.tag in _PROSE or child.tag in _LAYOUT for child in element)
+
+
 def _is_unseen(element: Element) -> bool:
     attributes = element.attrib
     return element.tag in _UNSEEN or bool(
@@ -162,7 +171,7 @@ def _is_furniture(element: Element, names: tuple[str, ...], path: TagPath) -> bo
 def _wrappers(root: Element) -> set[Element]:
     """Elements that hold a headline or ``main`` and most of the text, and so cannot be furniture.
 
-    Some sites put the whole page in a form, or in an element called ``with-sidebar``.
+    Some sites put the whole page in a form, or in an element called ``sidebar-layout``.
     """
     sizes: dict[Element, int] = {}
     anchored: set[Element] = set()

@@ -29,13 +29,15 @@ LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>
         <header>{TITLE}</header>{BODY}<footer>{LEGAL}</footer></article>
         <section id="comments">{COMMENTS}</section></main><aside><p>{COMMENT * 5}</aside>""",
-    "telling class names": f"""<div class="cookie-notice">{LEGAL}</div><div class="with-sidebar">
+    "telling class names": f"""<div class="cookie-notice">{LEGAL}</div><div class="sidebar-layout">
         <div class="post">{TITLE}<div class="ad">Buy one, now!</div>{BODY}</div>
         <div class="sideBar sidebar"><p>{LEGAL}</div></div>""",
     "no hint at all": f"""<div class="a">{MENU}</div><div class="b">{LEGAL}</div>
         <div class="c">{TITLE}{BODY}</div><div class="d">{COMMENTS}</div><div><p>{LEGAL}</div>""",
     "headline apart": f"""<div>{MENU}</div><div class="t">{TITLE}</div>
-        <div class="u"><div class="v">{BODY}</div><div>{COMMENTS}</div></div>""",
+        <div class="u"><div class="v no-ads">{BODY}</div><div>{COMMENTS}</div></div>""",
+    "divs for paragraphs": f"""<div>{MENU}</div><div class="c">{TITLE}{BODY.replace("p>", "div>")}
+        </div><div class="d">{COMMENTS}</div><div>{LEGAL}</div>""",
     "layout table": f"<table><tr><td>{MENU}<td class=x>{TITLE}{BODY}<tr><td>{LEGAL}</table>",
     "page in a form": f"<form><div>{MENU}</div><div class=x>{TITLE}{BODY}</div><button>Go</form>",
     "bare body": f"<title>Site</title>{TITLE}{BODY}<form><p>{LEGAL}</form><p hidden>{LEGAL}",
