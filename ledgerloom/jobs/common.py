@@ -94,10 +94,15 @@ def merge_into(inputs: Inputs, transaction: Transaction, table: Table, updates:
     """
     if is_imported(table, transaction):
         transaction.upsert(table, updates)
+        return
+    if table is tables.DAILY_PRICES:
+        # Its rule picks the newest imported row itself, which saves the largest table a shuffle.
+        history = rekey.under_symbols(inputs[table.name], inputs["companies"])
+        before = transaction.read(table, True).unionByName(history, allowMissingColumns=True)
     else:
         before = stored(table, inputs, transaction, with_lineage=True)
-        transaction.replace(table, table.rule.apply(before, updates))
-        transaction.progress[f"imports/{table.name}"] = 1
+    transaction.replace(table, table.rule.apply(before, updates))
+    transaction.progress[f"imports/{table.name}"] = 1
 
 
 def create_unknown_companies(inputs: Inputs, transaction: Transaction, rows: DataFrame) -> None:

@@ -34,7 +34,12 @@ _STATEMENT_STAMPS = MapType(
 _STATEMENT_SETS = {"duration": "duration", "doc_type": "doc_type"}
 _BY_SYMBOL = {"bucket": "pmod(hash(stock_symbol), {buckets})"}
 _BY_ARRIVAL = {"seq_range": "pmod(seq div 1048576, 4096)"}
-_WIDE_YEAR = {"year": "year(coalesce(quarter_ending, period_ending))"}
+_WIDE_DATE = "coalesce(quarter_ending, period_ending)"
+
+
+def _by_period(date: str) -> dict[str, str]:
+    """By year, but before 2010 by decade: old rows are few, and seldom change alone."""
+    return {"period": f"IF(year({date}) < 2010, year({date}) div 10 * 10, year({date}))"}
 
 
 def _extended(schema: StructType, **columns) -> StructType:
@@ -87,21 +92,21 @@ CORE_FINANCIALS = Table(
     record(stock_symbol=STRING, period_ending=DATE, duration=INT, **CORE_TYPES),
     feed.MERGE_CORE,
     lineage=record(row_id=BIGINT, stamps=_FEED_STAMPS),
-    partitions={"year": "year(period_ending)", **_BY_SYMBOL},
+    partitions={**_by_period("period_ending"), **_BY_SYMBOL},
 )
 FULL_FINANCIALS = Table(
     "full_financials",
     record(stock_symbol=STRING, **WIDE_TYPES),
     wide.MERGE_BY_SYMBOL,
     lineage=record(row_id=BIGINT, stamps=_STATEMENT_STAMPS),
-    partitions={**_WIDE_YEAR, **_BY_SYMBOL},
+    partitions={**_by_period(_WIDE_DATE), **_BY_SYMBOL},
 )
 DAILY_PRICES = Table(
     "daily_prices",
     record(stock_symbol=STRING, date=DATE, **PRICE_TYPES),
     prices.MERGE_PRICES,
     lineage=_two_sources(PRICE_TYPES, row_id=BIGINT),
-    partitions={"year": "year(date)", **_BY_SYMBOL},
+    partitions={**_by_period("date"), **_BY_SYMBOL},
 )
 HISTORIES = (CORE_FINANCIALS, FULL_FINANCIALS, DAILY_PRICES)
 
@@ -116,7 +121,7 @@ QUARTERLY_EPS = Table(
     record(stock_symbol=STRING, quarter_ending=DATE, eps=DOUBLE),
     LatestRow(wide.EPS_KEY, wide.SOURCE_ORDER),
     lineage=record(source_rank=INT, seq=BIGINT, pos=INT, idx=INT),
-    partitions={"year": "year(quarter_ending)", **_BY_SYMBOL},
+    partitions={**_by_period("quarter_ending"), **_BY_SYMBOL},
 )
 
 # The directory and the histories in the relational layout, with surrogate ids.
@@ -169,7 +174,7 @@ COMPANY_FINANCIALS = Table(
     record(company_id=BIGINT, **WIDE_TYPES),
     wide.MERGE_BY_COMPANY,
     lineage=record(stamps=_STATEMENT_STAMPS),
-    partitions={**_WIDE_YEAR, "bucket": "pmod(hash(company_id), {buckets})"},
+    partitions={**_by_period(_WIDE_DATE), "bucket": "pmod(hash(company_id), {buckets})"},
 )
 COMPLETED_FINANCIALS = Table(
     "completed_financials",
