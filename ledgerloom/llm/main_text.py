@@ -106,15 +106,21 @@ def _smoothed(features: dict[TagPath, _PathFeatures], blocks: list[Block]) -> di
 
 
 def _headline_regions(blocks: list[Block], scores: dict[TagPath, float]) -> set[TagPath]:
-    """The region of the first text of some weight after each ``h1``."""
-    regions, after_headline = set(), False
+    """The region of the first text of some weight after each ``h1``.
+
+    If that is one of several parts of the headline's own container, the others count too.
+    """
+    regions, headline = set(), None
     least = max(scores.values(), default=0) / (2 * _HEADLINE_WEIGHT)
     for block in blocks:
+        region = block.path.region
         if block.path.tag == "h1":
-            after_headline = True
-        elif after_headline and scores[block.path.region] >= least:
-            regions.add(block.path.region)
-            after_headline = False
+            headline = region
+        elif headline and scores[region] >= least:
+            if region not in regions and region.outer_region is headline and headline.outer_region:
+                regions.update(part for part in scores if part.outer_region is headline)
+            regions.add(region)
+            headline = None
     return regions
 
 

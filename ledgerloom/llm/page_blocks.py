@@ -36,8 +36,7 @@ _FURNITURE_WORDS = frozenset(
     "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile(r"[^\W_]*\d[^\W\d_][^\W_]*")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<=[A-Za-z])\d+")
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -81,7 +80,7 @@ def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, without what the page itself marks as furniture."""
     root, top = html_tree.parse(html), TagPath()
     top.region = top
-    wrappers = _wrappers(root)
+    anchored, wrappers = _around_headlines(root)
     blocks: list[Block] = []
     pending: list[tuple[str, bool]] = []
 
@@ -113,7 +112,8 @@ def read_blocks(html: str) -> list[Block]:
             continue
         if is_block:
             is_layout = _lays_out(child, names)
-            path = path.step(tag, names, is_layout)
+            # Among containers without a name, the one with the headline has a path of its own.
+            path = path.step(tag, names or ("h1",) * (child in anchored), is_layout)
             holder = child if is_layout and _holds_blocks(child) else holder
         in_link = in_link or (tag == "a" and "href" in child.attrib)
         stack.append((child, iter(child), path, holder, in_link))
@@ -123,16 +123,14 @@ def read_blocks(html: str) -> list[Block]:
 
 
 def _names(element: Element) -> tuple[str, ...]:
-    """The words of class and id. Numbers are dropped, so ``post-1`` and ``post-2`` are alike.
+    """The words of class and id. ``post-1`` and ``post-2`` are alike, but not ``c1`` and ``c2``.
 
     A name such as ``no-ads`` tells of an element's surroundings and not what it is.
     """
     if "class" not in element.attrib and "id" not in element.attrib:
         return ()
     names = _STATE_NAME.sub(" ", f"{element.get('class', '')} {element.get('id', '')}")
-    generated = _GENERATED_NAME.findall(names)
-    words = _NAME_WORD.findall(_GENERATED_NAME.sub(" ", names))
-    return (*generated, *(word.lower() for word in words))
+    return tuple(word.lower() for word in _NAME_WORD.findall(names))
 
 
 def _lays_out(element: Element, names: tuple[str, ...]) -> bool:
@@ -168,10 +166,11 @@ def _is_furniture(element: Element, names: tuple[str, ...], path: TagPath) -> bo
     )
 
 
-def _wrappers(root: Element) -> set[Element]:
-    """Elements that hold a headline or ``main`` and most of the text, and so cannot be furniture.
+def _around_headlines(root: Element) -> tuple[set[Element], set[Element]]:
+    """The elements that hold an ``h1`` or ``main``, and those of them that hold most of the text.
 
-    Some sites put the whole page in a form, or in an element called ``sidebar-layout``.
+    These wrappers are never furniture: some sites put the whole page in a form, or in an element
+    called ``sidebar-layout``.
     """
     sizes: dict[Element, int] = {}
     anchored: set[Element] = set()
@@ -185,4 +184,4 @@ def _wrappers(root: Element) -> set[Element]:
         if element.tag in ("h1", "main"):
             anchored.add(element)
     named = (one for one in anchored if one.tag not in ("aside", "footer", "header", "nav"))
-    return {element for element in named if 2 * sizes[element] > sizes[root]}
+    return anchored, {element for element in named if 2 * sizes[element] > sizes[root]}

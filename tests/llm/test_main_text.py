@@ -38,6 +38,10 @@ LAYOUTS = {
         <div class="u"><div class="v no-ads">{BODY}</div><div>{COMMENTS}</div></div>""",
     "divs for paragraphs": f"""<div>{MENU}</div><div class="c">{TITLE}{BODY.replace("p>", "div>")}
         </div><div class="d">{COMMENTS}</div><div>{LEGAL}</div>""",
+    "nameless divs": f"<div>{MENU}</div><div>{TITLE}{BODY}</div><div><p>{COMMENT}<p>{LEGAL}</div>",
+    "numbered names": f"{TITLE}<div class=c1>{BODY}</div><div class=c2><p>{LEGAL}</div>",
+    "article in two parts": f"""<div>{TITLE}<div class=a>
+        {BODY.replace("</ul>", "</ul></div><div class=b>")}</div></div><div>{COMMENTS}</div>""",
     "layout table": f"<table><tr><td>{MENU}<td class=x>{TITLE}{BODY}<tr><td>{LEGAL}</table>",
     "page in a form": f"<form><div>{MENU}</div><div class=x>{TITLE}{BODY}</div><button>Go</form>",
     "bare body": f"<title>Site</title>{TITLE}{BODY}<form><p>{LEGAL}</form><p hidden>{LEGAL}",
