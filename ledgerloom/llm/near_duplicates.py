@@ -8,6 +8,10 @@ A bucket of n near copies has n² pairs, but n links already connect it. So each
 tried as a star around its most central member. Then, wherever a bucket still spans several
 components, its members are compared across components, in tiles of bounded size. No link that could
 join two components is skipped.
+
+A passage that many documents quote also crowds buckets, but links nothing. Before any comparison,
+such buckets therefore lose the members that have too many shingles of their own to be anyone's near
+copy.
 """
 
 from collections.abc import Iterator
@@ -16,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
@@ -57,6 +61,7 @@ def near_duplicate_groups(
     crowds = members.groupBy("id").agg(F.sum("size").alias("crowd"))
     suspects = checkpoint(sets.join(crowds, "id").select("id", "crowd", "sketch"))
     suspect_texts = checkpoint(texts.join(suspects.select("id"), "id", "left_semi"))
+    members = _without_loners(members, suspect_texts, scheme, tile_rows)
 
     def joined_by(candidates: DataFrame, known: DataFrame) -> DataFrame:
         return connected_components(_confirmed(candidates, suspect_texts, scheme).union(known))
@@ -100,6 +105,40 @@ def _shared_buckets(sets: DataFrame, scheme: Scheme) -> DataFrame:
     return lookup(index, sizes, ["key"], "inner")
 
 
+def _without_loners(
+    members: DataFrame, texts: DataFrame, scheme: Scheme, tile_rows: int
+) -> DataFrame:
+    """The members, less those of crowded buckets that provably have no link within one.
+
+    The shingles that a text shares with any crowded one bound its similarity with each of them.
+    """
+    is_crowded = F.col("size") > tile_rows
+    if members.where(is_crowded).isEmpty():
+        return members
+    shingles = arrays.block_udf(scheme.shingle_lists, pa.list_(pa.int64()))
+    n_shingles, threshold = F.col("n_shingles"), scheme.threshold
+    n_shared = n_shingles - F.col("count")
+    loners = (
+        texts.join(members.where(is_crowded).select("id").distinct(), "id")
+        .select("id", shingles("text").alias("set"))
+        .select("id", F.size("set").cast("long").alias("n_shingles"), "set")
+        .select("id", "n_shingles", F.explode_outer("set").alias("shingle"))
+        .groupBy("shingle")
+        .agg(
+            F.min("id").alias("loner"),
+            F.min("n_shingles").alias("n_shingles"),
+            F.count("*").alias("n"),
+        )
+        .where(F.col("n") == 1)
+        .groupBy("loner", "n_shingles")
+        .count()
+        .where(n_shared * threshold.denominator < n_shingles * threshold.numerator)
+    )
+    return checkpoint(
+        members.join(loners, (F.col("id") == F.col("loner")) & is_crowded, "left_anti")
+    )
+
+
 def _star_pairs(members: DataFrame, suspects: DataFrame, scheme: Scheme) -> DataFrame:
     """Each member with the member of its bucket that has the most company over all buckets."""
     central = F.struct("crowd", F.bitwise_not("id"))
@@ -178,7 +217,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    ends: list[Column] = [F.least("id", "other"), F.greatest("id", "other")]
+    ends = F.least("id", "other"), F.greatest("id", "other")
     return pairs.select(*ends).toDF("id", "other").distinct()
 
 

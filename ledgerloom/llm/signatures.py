@@ -83,6 +83,10 @@ class Scheme:
             for start, end in pairwise(word_offsets.tolist())
         ]
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """``shingle_sets`` as lists of signed numbers."""
+        return pa.array([shingles.view(np.int64) for shingles in self.shingle_sets(texts)])
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Per text: ``n_shingles``, a ``digest`` of the whole set, and its ``sketch`` as bytes."""
         sets = self.shingle_sets(texts)
