@@ -27,6 +27,7 @@ from ledgerloom.llm.suffix_sort import number_windows
 from ledgerloom.operators.joins import lookup
 from ledgerloom.scratch import checkpoint
 
+_STRETCH_WINDOWS = 1 << 18
 _SCAN_BYTES = 1 << 16
 _SORT_BYTES = 1 << 18
 _MAX_SEGMENT_WINDOWS = 256
@@ -89,8 +90,7 @@ def _with_hits(docs: DataFrame, min_bytes: int, bucket_rows: int) -> DataFrame:
         F.hash("text").alias("variant"),
         F.struct("*").alias("row"),
     )
-    start = F.lit(0).cast("long").alias("start")
-    stretches = rows.select(*_DOCUMENT, start, _utf8("row.text").alias("data"))
+    stretches = _stretches(rows.select(*_DOCUMENT, _utf8("row.text").alias("data")), min_bytes)
     gram_bytes, found = max(1, min_bytes * 8 // 25), []
     while not found or not stretches.isEmpty():
         findings = checkpoint(_refine(stretches, min_bytes, gram_bytes, bucket_rows))
@@ -102,6 +102,14 @@ def _with_hits(docs: DataFrame, min_bytes: int, bucket_rows: int) -> DataFrame:
     return rows.join(per_document, _DOCUMENT, "left")
 
 
+def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The texts in overlapping parts that hold each window once. That bounds a task's memory."""
+    last_start = F.greatest(F.length("data") - min_bytes, F.lit(0)).cast("long")
+    starts = F.sequence(F.lit(0), last_start, F.lit(_STRETCH_WINDOWS))
+    part = F.substring("data", (F.col("start") + 1).cast("int"), _STRETCH_WINDOWS + min_bytes - 1)
+    return texts.withColumn("start", F.explode_outer(starts)).withColumn("data", part)
+
+
 def _refine(stretches: DataFrame, min_bytes: int, gram_bytes: int, bucket_rows: int) -> DataFrame:
     """Ranges to remove, which have no ``data``, and the stretches that are still undecided."""
     lengths = min_bytes, gram_bytes

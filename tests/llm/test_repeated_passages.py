@@ -61,7 +61,7 @@ def test_hot_passages_periodic_texts_and_boundaries(spark, length, bucket_rows):
     texts += [f"{prose(seed, 9)}{passage}{prose(-seed, 5)}" for seed in range(10, 110)]
     texts += [f"{prose(seed % 170, 12)}{line}{prose(seed % 7, 12)}" for seed in range(200, 400)]
     texts += ["".join(pick.choices("ab", k=300)) for _ in range(10)]
-    texts += [prose(4, 30_000) + prose(4, 30), *[prose(5, 30)] * 150]
+    texts += [prose(4, 34_900) + prose(4, 300), *[prose(5, 30)] * 150]
     numbered = dict(zip(pick.sample(range(-50, 5000), len(texts)), texts))
     found = find_repeats(documents(spark, numbered.items()), length, bucket_rows)
     assert rows(found) == brute_force(numbered, length)
