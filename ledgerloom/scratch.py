@@ -1,6 +1,5 @@
 """Intermediate results, kept in shared storage so that they survive the loss of an executor."""
 
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,10 +8,10 @@ from urllib.parse import urlparse
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import switched_on
 from ledgerloom.sources.filesystem import own_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SETTING_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,13 +45,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    with _SETTING_LOCK:
-        earlier = spark.conf.get(_RELEASE_SHUFFLES)
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
-            released = rows.select("*")  # a DataFrame takes the setting when it is made
-        finally:
-            spark.conf.set(_RELEASE_SHUFFLES, earlier)
+    with switched_on(spark, _RELEASE_SHUFFLES):
+        released = rows.select("*")  # a DataFrame takes the setting when it is made
     return released.checkpoint()
 
 

@@ -1,6 +1,8 @@
 """A Spark session with the settings that the library is meant to run under."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SETTING_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,3 +37,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting on for a brief block, and leave the caller's session as it was."""
+    with _SETTING_LOCK:
+        earlier = spark.conf.get(setting)
+        spark.conf.set(setting, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, earlier)

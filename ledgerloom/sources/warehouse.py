@@ -22,8 +22,10 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.operators.merge import MergeRule
 from ledgerloom.scratch import new_folder
+from ledgerloom.session import switched_on
 from ledgerloom.sources.filesystem import Folder
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _CONCURRENT_WRITES = 8
 _CORES_PER_BUCKET = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -121,7 +123,8 @@ class Transaction(Snapshot):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used more than once, until the transaction ends."""
         self._kept.callback(rows.unpersist)
-        return rows.persist()
+        with switched_on(rows.sparkSession, _COALESCE_CACHED):
+            return rows.persist()
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. A keyed table needs them one per key."""
