@@ -9,7 +9,7 @@ from ledgerloom.llm.main_text import main_text
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.packing import cut_pieces, pack_pieces
 from ledgerloom.llm.repeated_passages import find_repeats
-from ledgerloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from ledgerloom.llm.sentence_pieces import PieceModel, encode_and_verify
 from ledgerloom.llm.similar_vectors import similar_vector_groups
 from ledgerloom.llm.toxicity import TOXIC_FROM, fit_toxicity, toxicity_score
 from ledgerloom.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -53,13 +53,8 @@ def encode_documents(
     """The SentencePiece ids of every document, and whether they decode to its text again."""
     model = PieceModel.parse(read_vocabulary(PIECE_MODEL, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", "text", encode_pieces(model, F.col("text")).alias("ids"))
-    round_trip = decode_pieces(model, F.col("ids")) == F.coalesce("text", F.lit(""))
-    return encoded.select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias(
-            "round_trip"
-        )
-    )
+    encoded = docs.select("doc_id", encode_and_verify(model, F.col("text")).alias("encoded"))
+    return encoded.select("doc_id", "encoded.*").withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:

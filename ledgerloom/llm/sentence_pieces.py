@@ -1,9 +1,10 @@
 """SentencePiece encoding by a shared-prefix Viterbi search, and decoding.
 
 A text is cut into marked words: a run of word marks, which stand for spaces, and what follows it.
-The distinct words of a block are sorted, which lists the nodes of their trie depth first. The
-lattice column of a prefix depends on nothing after it, so a word keeps the columns that it shares
-with the word before it and computes only the rest.
+Punctuation and digits are cut off too, wherever no piece could span the cut. The distinct words of
+a block are sorted, which lists the nodes of their trie depth first. The lattice column of a prefix
+depends on nothing after it, so a word keeps the columns that it shares with the word before it and
+computes only the rest.
 
 For a unigram model the best path has the greatest sum of scores. The scores of a byte-pair model
 are merge ranks instead, and its segmentation is the only one in which every two neighbours would
@@ -12,6 +13,7 @@ Tokenization", 2023). The search forbids all other transitions, and so gives the
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from os.path import commonprefix
@@ -30,6 +32,7 @@ WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _UNKNOWN_PENALTY = 10.0
 _MAX_CACHED_PAIRS = 400_000
+_VERIFIED = pa.struct({"ids": TOKEN_IDS, "round_trip": pa.bool_()})
 # The best segmentation of a prefix: its score, its last piece, and the path before that piece.
 _Path = tuple[float, str, "_Path | None"]
 
@@ -85,12 +88,7 @@ def encode_pieces(model: PieceModel, text: Column) -> Column:
 
     A character outside the vocabulary becomes its bytes, or the unknown id if the model has none.
     """
-    cache = per_worker(lambda: WordCache(Lattice(model).segment))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return cache().encode(*_marked_words(texts))
-
-    return arrays.block_udf(encode, TOKEN_IDS, BLOCK_BYTES)(F.make_valid_utf8(text.cast("string")))
+    return arrays.block_udf(_encoder(model), TOKEN_IDS, BLOCK_BYTES)(_valid(text))
 
 
 def decode_pieces(model: PieceModel, ids: Column) -> Column:
@@ -98,6 +96,31 @@ def decode_pieces(model: PieceModel, ids: Column) -> Column:
 
     Decoding undoes encoding, except that a literal word mark (U+2581) comes back as a space.
     """
+    return F.arrow_udf(_decoder(model), "string")(ids.cast("array<int>"))
+
+
+def encode_and_verify(model: PieceModel, text: Column) -> Column:
+    """A struct of the text's ``ids``, and as ``round_trip`` whether they decode to it again."""
+    encode, decode = _encoder(model), _decoder(model)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        same = pc.equal(decode(ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([ids, same], _VERIFIED.names)
+
+    return arrays.block_udf(both_ways, _VERIFIED, BLOCK_BYTES)(_valid(text))
+
+
+def _valid(text: Column) -> Column:
+    return F.make_valid_utf8(text.cast("string"))
+
+
+def _encoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    cache, may_cut = per_worker(lambda: WordCache(Lattice(model).segment)), _safe_cuts(model)
+    return lambda texts: cache().encode(*_marked_words(texts, may_cut))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     mark = WORD_MARK.encode()
     surfaces = pa.array([piece.replace(mark, b" ") for piece in model.surfaces], pa.large_binary())
     is_marked = np.array([piece.startswith(mark) for piece in model.surfaces])
@@ -116,13 +139,12 @@ def decode_pieces(model: PieceModel, ids: Column) -> Column:
         bounds = zip(starts, byte_offsets[offsets[1:]])
         return pa.array([str(data[start:end], "utf-8", "replace") for start, end in bounds])
 
-    @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
         texts = [decode_block(lists[rows]) for rows in arrays.blocks(sizes, arrays.BLOCK_BYTES)]
         return pa.chunked_array(texts, pa.string()).combine_chunks()
 
-    return decode(ids.cast("array<int>"))
+    return decode
 
 
 class Lattice:
@@ -201,11 +223,24 @@ class Lattice:
         return backwards[::-1]
 
 
-def _marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _safe_cuts(model: PieceModel) -> np.ndarray:
+    """Per two bytes, whether the second is a known sign that no piece has after the first."""
+    may_cut = np.zeros((256, 256), bool)
+    pieces = [piece.replace(WORD_MARK, " ").encode() for piece in model.ids]
+    may_cut[:, [piece[0] for piece in pieces if len(piece) == 1 and not piece.isalpha()]] = True
+    for pair in {pair for piece in pieces for pair in pairwise(piece)}:
+        may_cut[pair] = False
+    return may_cut
+
+
+def _marked_words(texts: pa.Array, may_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The words with their leading spaces, after a space is put before every non-empty text."""
     data, offsets = arrays.flat_bytes(pc.replace_substring(texts, WORD_MARK, " "))
     filled = np.diff(offsets) > 0
     data = np.insert(data, offsets[:-1][filled], ord(" "))
     offsets = offsets + arrays.offsets_of(filled)
-    starts, _ = arrays.true_runs(data == ord(" "), offsets)
-    return arrays.binary_array(data, np.append(starts, len(data))), np.searchsorted(starts, offsets)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = may_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return arrays.binary_array(data, cuts), np.searchsorted(cuts, offsets)
