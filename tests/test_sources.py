@@ -6,6 +6,8 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import DataFrameReader
 
+from ledgerloom import tables
+from ledgerloom.jobs.relational import export_published
 from ledgerloom.schemas import INPUT_SCHEMAS
 from ledgerloom.sources import archives
 from ledgerloom.sources.database import Database
@@ -98,3 +100,12 @@ def test_a_database_write_never_replaces_a_table_or_shows_the_password():
     DATABASE.write_table(frame, "companies")
     assert frame.write.options.return_value.jdbc.call_args.kwargs["mode"] == "errorifexists"
     assert "made-up" not in repr(DATABASE)
+
+
+def test_only_published_tables_that_the_database_holds_are_exported(table, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.replace(tables.PUBLISHED_COMPANIES, table("companies", [{"company_id": 7}]))
+    database = MagicMock(tables={"companies": "firms", "sectors": "trades"})
+    export_published(warehouse.snapshot(), database, "_next")
+    exported = [(call.args[1], call.args[0].count()) for call in database.write_table.mock_calls]
+    assert exported == [("firms_next", 1)]
