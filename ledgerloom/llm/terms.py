@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
 
-STEM_BYTES = (5, 7)
+STEM_BYTES = range(4, 9)  # where a stem ends differs from word to word, so each end is offered
 
 # First byte and length in UTF-8 of the blocks that hold signs, quotation marks and emoji.
 _SYMBOL_BLOCKS = {0xC2: 2, 0xE2: 3, 0xF0: 4}

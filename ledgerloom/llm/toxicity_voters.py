@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from ledgerloom.llm.terms import Terms, match_terms, word_terms
 
 MAX_VOTERS = 18  # bounds the patterns of votes, whose counts are collected
+WORDS_PER_MATCH = 400  # any long text holds a listed term by chance, so rarer matches are no vote
 
 # Everyday terms of abuse, by kind.
 LEXICONS = {
@@ -33,7 +34,10 @@ PATTERNS = {
 
 @dataclass(frozen=True)
 class Voters:
-    """Named lexicons, given as terms, and named patterns. A voter fires on any match."""
+    """Named lexicons, given as terms, and named patterns.
+
+    A pattern fires on any match, and a lexicon on one match per ``WORDS_PER_MATCH`` words or more.
+    """
 
     lexicons: Mapping[str, np.ndarray]
     patterns: Mapping[str, str]
@@ -58,7 +62,8 @@ class Voters:
         row, index = match_terms(found, known)
         ballots = np.zeros(len(texts), np.int32)
         for bit, lexicon in enumerate(self.lexicons.values()):
-            ballots[row[np.isin(known, lexicon)[index]]] |= 1 << bit
+            n_matches = np.bincount(row[np.isin(known, lexicon)[index]], minlength=len(texts))
+            ballots[n_matches * WORDS_PER_MATCH >= np.maximum(found.n_words, 1)] |= 1 << bit
         for bit, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
             fires = pc.match_substring_regex(texts, pattern, ignore_case=True).fill_null(False)
             ballots[fires.to_numpy(zero_copy_only=False)] |= 1 << bit

@@ -12,7 +12,7 @@ from ledgerloom.llm.label_model import fit_label_model
 from ledgerloom.llm.queries import score_toxicity
 from ledgerloom.llm.terms import families, find_terms
 from ledgerloom.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
-from ledgerloom.llm.toxicity_voters import stock_voters
+from ledgerloom.llm.toxicity_voters import WORDS_PER_MATCH, stock_voters
 from tests.comparison import rows
 from tests.llm.corpus import documents, frame, prose, stored_rows
 
@@ -41,6 +41,12 @@ def test_voters_match_whole_words_in_any_case_and_quoting():
     assert names == [["folly"], [], ["threat"], ["masked_swearing"], []]
 
 
+def test_a_lexicon_abstains_on_a_stray_match_in_a_long_text():
+    filler = "word " * (WORDS_PER_MATCH - 1)
+    texts = pa.array([f"{filler} trash", f"{filler} more trash", f"{filler} trash, trash", ""])
+    assert (stock_voters().vote(texts, find_terms(texts)) > 0).tolist() == [1, 0, 1, 0]
+
+
 def test_a_family_does_not_depend_on_the_neighbouring_texts():
     texts = [prose(1, 200), "a", prose(1, 200) + " more", None, "a", prose(2, 200)]
     first, short, longer, _, short_again, other = families(find_terms(pa.array(texts)))
@@ -53,7 +59,7 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, large_di
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
     judged = [(truth[r.doc_id], r.predicted) for r in found if r.held_out and r.doc_id in truth]
     toxic, predicted = np.array(judged).T
-    assert toxic[predicted == 1].mean() >= 0.95 and predicted[toxic == 1].mean() >= 0.85
+    assert toxic[predicted == 1].mean() >= 0.95 and predicted[toxic == 1].mean() >= 0.9
 
 
 def test_unlisted_abuse_is_learned_from_its_company_but_not_from_copies(spark):
@@ -71,6 +77,17 @@ def test_unlisted_abuse_is_learned_from_its_company_but_not_from_copies(spark):
     assert rows(drop_toxic(docs, model)) == rows(docs.where("doc_id != 4"))
 
 
+def test_abuse_is_recognised_in_unseen_forms_of_a_short_stem(spark):
+    clean = [prose(seed, 40) for seed in range(200)]
+    endings = "abcdefghijklmnopqrstuvwx"
+    abusive = [f"{prose(200 + seed, 40)} zrux{ending}" for seed, ending in enumerate(endings)]
+    labels = frame(spark, LABELS, enumerate([0] * len(clean) + [1] * len(abusive)))
+    model = fit_toxicity(documents(spark, enumerate(clean + abusive)), labels)
+
+    docs = documents(spark, enumerate([prose(500, 40), f"{prose(500, 40)} zruxy"]))
+    assert rows(drop_toxic(docs, model), "doc_id") == [(0,)]
+
+
 def test_empty_tables_give_a_model_that_drops_nothing(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert drop_toxic(documents(spark, [(1, "anything")]), model).count() == 1
