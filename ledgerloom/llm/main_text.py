@@ -51,7 +51,8 @@ def extract_main_text(html: str, threshold: float = 0.5) -> str:
     scores = _smoothed({block.path: features[block.path] for block in blocks}, blocks)
     least = threshold * max(scores.values(), default=0)
     chosen = [place for place, block in enumerate(blocks) if scores[block.path.region] >= least]
-    return "\n".join(blocks[place].text for place in _with_headline(chosen, blocks))
+    chosen = _with_headline(_without_stray_heading(chosen, blocks), blocks)
+    return "\n".join(blocks[place].text for place in chosen)
 
 
 @dataclass(slots=True)
@@ -124,6 +125,15 @@ def _headline_regions(blocks: list[Block], scores: dict[TagPath, float]) -> set[
     return regions
 
 
+def _without_stray_heading(chosen: list[int], blocks: list[Block]) -> list[int]:
+    """A last subheading goes with the rejected text that it heads, such as the comments."""
+    if len(chosen) < 2 or chosen[-1] + 1 == len(blocks):
+        return chosen
+    last, rejected = blocks[chosen[-1]].path, blocks[chosen[-1] + 1].path
+    is_stray = last.tag in HEADINGS - {"h1"} and rejected.starts_with(last.parent)
+    return chosen[:-1] if is_stray else chosen
+
+
 def _with_headline(chosen: list[int], blocks: list[Block]) -> list[int]:
     """A headline often has a container of its own, just before the content. A logo is a link."""
     if not chosen or any(blocks[place].path.tag == "h1" for place in chosen):

@@ -32,12 +32,18 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
+    "comment commentlist comments consent cookie cookies disqus footer masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies respond share "
+    "sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words in class names by which a header says that it heads the article and not the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<=[A-Za-z])\d+")
-_STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
+_STATE_NAME = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]\S*|comments[-_](?:open|closed)(?!\S))"
+)
+_HOME_PAGE = re.compile(r"(?:(?:https?:)?//[^/]+/?|/)(?:index\.\w+)?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,6 +56,7 @@ class TagPath:
     """
 
     tag: str = ""
+    parent: "TagPath | None" = None
     region: "TagPath | None" = None
     outer_region: "TagPath | None" = None
     article: "TagPath | None" = None
@@ -59,16 +66,23 @@ class TagPath:
     def step(self, tag: str, names: tuple[str, ...], is_layout: bool) -> "TagPath":
         """The path one element longer. Equal steps give the same object."""
         if (tag, names) not in self.children:
-            path = self.children[tag, names] = TagPath(tag)
+            path = self.children[tag, names] = TagPath(tag, self)
             path.region = path if is_layout else self.region
             path.outer_region = self.region if is_layout else self.outer_region
             path.article = path if tag == "article" else self.article
             path.in_main = self.in_main or tag in ("article", "main")
         return self.children[tag, names]
 
+    def starts_with(self, other: "TagPath") -> bool:
+        """Whether this path is the other one, or leads through it."""
+        path = self
+        while path is not None and path is not other:
+            path = path.parent
+        return path is other
+
 
 class Block(NamedTuple):
-    """A run of text, how much of it is links, and the layout element that holds it."""
+    """A run of text, how much of it is links, and the container or list item that holds it."""
 
     text: str
     n_link_chars: int
@@ -80,6 +94,7 @@ def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, without what the page itself marks as furniture."""
     root, top = html_tree.parse(html), TagPath()
     top.region = top
+    _retag_by_role(root)
     anchored, wrappers = _around_headlines(root)
     blocks: list[Block] = []
     pending: list[tuple[str, bool]] = []
@@ -114,7 +129,7 @@ def read_blocks(html: str) -> list[Block]:
             is_layout = _lays_out(child, names)
             # Among containers without a name, the one with the headline has a path of its own.
             path = path.step(tag, names or ("h1",) * (child in anchored), is_layout)
-            holder = child if is_layout and _holds_blocks(child) else holder
+            holder = child if (is_layout or tag == "li") and _holds_blocks(child) else holder
         in_link = in_link or (tag == "a" and "href" in child.attrib)
         stack.append((child, iter(child), path, holder, in_link))
         if child.text:
@@ -122,10 +137,36 @@ def read_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _retag_by_role(root: Element) -> None:
+    """Make ``main`` stand for the main content and ``h1`` for the headline, whatever the page uses.
+
+    An ``h1`` that is only a link to the home page is a logo. Where no other is left, the headline
+    is the heading that the page's title starts with.
+    """
+    for element in root.iterfind(".//div[@role='main']"):
+        element.tag = "main"
+    for heading in list(root.iter("h1")):
+        home = (a for a in heading.iterfind("a") if _HOME_PAGE.fullmatch(a.get("href", "")))
+        if (link := next(home, None)) is not None and _words(link) == _words(heading):
+            heading.tag = "nav"
+    if root.find(".//h1") is None:
+        title = root.findtext(".//title", "").split()
+        for heading in (*root.iter("h2"), *root.iter("h3")):
+            if (words := _words(heading)) and words == title[: len(words)]:
+                heading.tag = "h1"
+                return
+
+
+def _words(heading: Element) -> list[str]:
+    """The words of a heading. One that was never closed holds the rest of the page, and has none."""
+    return [] if _holds_blocks(heading) else "".join(heading.itertext()).split()
+
+
 def _names(element: Element) -> tuple[str, ...]:
     """The words of class and id. ``post-1`` and ``post-2`` are alike, but not ``c1`` and ``c2``.
 
-    A name such as ``no-ads`` tells of an element's surroundings and not what it is.
+    A name such as ``no-ads`` or ``tag-social`` tells of an element's state or topic, and not what
+    it is.
     """
     if "class" not in element.attrib and "id" not in element.attrib:
         return ()
@@ -157,12 +198,17 @@ def _is_unseen(element: Element) -> bool:
 
 
 def _is_furniture(element: Element, names: tuple[str, ...], path: TagPath) -> bool:
-    """A header counts only outside the main content, where it does not hold the headline."""
+    """Whether the page marks the element as not its content. The article's own header is content.
+
+    The names of a heading tell its topic, and those within a code listing tell its syntax.
+    """
+    names_tell = element.tag not in HEADINGS and path.tag != "pre"
+    is_header = "header" in (element.tag, *names[:1])
     return (
         element.tag in _FURNITURE_TAGS
         or element.get("role") in _FURNITURE_ROLES
-        or (element.tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(names))
-        or ("header" in (element.tag, *names[:1]) and not path.in_main)
+        or (names_tell and not _FURNITURE_WORDS.isdisjoint(names))
+        or (is_header and not path.in_main and _ARTICLE_WORDS.isdisjoint(names))
     )
 
 

@@ -19,6 +19,8 @@ BODY = f"<p>{FIRST}</p><h2>Next</h2><ul><li>Cranes<li>Lights</ul><p>{SECOND}</p>
 ARTICLE = f"Harbour news\n{FIRST}\nNext\nCranes\nLights\n{SECOND}\nYes"
 
 TITLE = "<h1>Harbour news</h1>"
+SMALL_TITLE = "<h2>Harbour news</h2>"
+HEAD = "<title>Harbour news | Site</title>"
 MENU = "<ul>" + '<li><a href="/x">Another section of the site</a>' * 12 + "</ul>"
 COMMENT = "I was there on Monday, and honestly, it looked fine to me. Well done, all of you!"
 COMMENTS = f'<div class="k"><b>someone</b><p>{COMMENT}</p></div>' * 9
@@ -45,6 +47,25 @@ LAYOUTS = {
     "layout table": f"<table><tr><td>{MENU}<td class=x>{TITLE}{BODY}<tr><td>{LEGAL}</table>",
     "page in a form": f"<form><div>{MENU}</div><div class=x>{TITLE}{BODY}</div><button>Go</form>",
     "bare body": f"<title>Site</title>{TITLE}{BODY}<form><p>{LEGAL}</form><p hidden>{LEGAL}",
+    "topics as names": f"""<article class="post tag-social category-ads">{TITLE}{BODY}</article>
+        <div class=d>{COMMENTS}</div>""",
+    "state as a name": f"""<div class="post comments-open">{TITLE}{BODY}</div>
+        <div id=comments>{COMMENTS}</div>""",
+    "small headline in a form": f"{HEAD}<form>{MENU}<div class=x>{SMALL_TITLE}{BODY}</div></form>",
+    "small headline apart": f"""{HEAD}<div><h2>Sections</h2>{MENU}</div>
+        <div class=t>{SMALL_TITLE}</div><div class=u>{BODY}</div><div>{COMMENTS}</div>""",
+    "logo as h1": f"""<div id=top><h1><a href="/">Site</a></h1><p>{LEGAL}</div>
+        <div class=x>{SMALL_TITLE}{BODY}</div>""",
+    "headline links to itself": f'<div><h1><a href="/harbour">Harbour news</a></h1>{BODY}</div>',
+    "header of the article": f"""<header>Site{MENU}</header><div class=post>
+        <header class="entry-header">{TITLE}</header><div class=entry>{BODY}</div></div>""",
+    "main by role": f"<div><p>{LEGAL * 6}</div><div role=main><header>{TITLE}</header>{BODY}</div>",
+    "comments in a list": f"""<div class=a>{TITLE}{BODY}</div>
+        <div class=b><ol>{f"<li><p>{COMMENT}" * 30}</ol></div>""",
+    "comments within the article": f"""<article>{TITLE}{BODY}<section><h3>3 responses</h3>
+        {f"<article><p>{COMMENT}</article>" * 3}</section></article>""",
+    "names in one word": f"""<div>{TITLE}<div class=adsbygoogle><p>Buy one, now!</div>{BODY}
+        <ol class=commentlist><li>{COMMENT}</ol></div>""",
 }
 
 
@@ -53,6 +74,16 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract_main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_code_listing_keeps_its_comments():
+    listing = '<pre><code>x = 1 <span class="token comment"># one</span></code></pre>'
+    assert extract_main_text(f"<article>{TITLE}{BODY}{listing}") == f"{ARTICLE}\nx = 1 # one"
+
+
+def test_an_article_may_end_with_a_heading():
+    page = f"<article>{TITLE}{BODY}<h2>The end</h2></article><div><p>{LEGAL}</div>"
+    assert extract_main_text(page) == f"{ARTICLE}\nThe end"
+
+
 def test_all_pages_give_their_article(spark, small_dir):
     def article(page: str) -> str:
         blocks = re.split("</?p>|</?h1>", re.search("(?s)<article>(.*)</article>", page)[1])
