@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.models.holdout import split_name
+from ledgerloom.operators.joins import lookup
 from ledgerloom.schemas import ANNUAL
 from ledgerloom.scratch import checkpoint
 
@@ -24,8 +25,14 @@ _SCALED_LINES = (
 _PRIOR_COMPANIES = 5
 
 
-def predict_company_sector(companies: DataFrame, core: DataFrame) -> DataFrame:
-    """A ``predicted_sector_id`` for every company that has an annual statement with sales."""
+def predict_company_sector(
+    companies: DataFrame, core: DataFrame, block_sectors: int = 256
+) -> DataFrame:
+    """A ``predicted_sector_id`` for every company that has an annual statement with sales.
+
+    A company is scored against about ``block_sectors`` sectors at a time, so no row grows with the
+    number of sectors. Of tied sectors the greatest id wins.
+    """
     ratios = _ratios()
     years = core.dropna(subset="period_ending").where(
         (F.col("duration") == ANNUAL) & (F.col("sales") > 0)
@@ -46,10 +53,20 @@ def predict_company_sector(companies: DataFrame, core: DataFrame) -> DataFrame:
         total = F.aggregate(terms, F.log(sector["n_companies"]), lambda so_far, term: so_far + term)
         return F.struct(total.alias("score"), sector["sector_id"].alias("sector_id"))
 
-    model = _fit(examples.where(F.col("split") == "train"))
-    best = F.array_max(F.transform("model", score))["sector_id"].alias("predicted_sector_id")
-    with_model = examples.withColumn("model", model.scalar())
-    return with_model.select("company_id", "sector_id", "split", best)
+    training = examples.where(F.col("split") == "train")
+    n_blocks = 1 + training.select("sector_id").distinct().count() // block_sectors
+    blocks = (
+        _fit(training)
+        .groupBy(F.pmod(F.xxhash64("sector_id"), F.lit(n_blocks)).alias("block"))
+        .agg(F.collect_list(F.struct("sector_id", "n_companies", "ratios")).alias("sectors"))
+    )
+    probes = examples.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    best = F.max(F.array_max(F.transform("sectors", score)))
+    return (
+        lookup(probes, blocks, ["block"])
+        .groupBy("company_id", "sector_id", "split")
+        .agg(best["sector_id"].alias("predicted_sector_id"))
+    )
 
 
 def _ratios() -> list[Column]:
@@ -67,10 +84,7 @@ def _ratios() -> list[Column]:
 
 
 def _fit(training: DataFrame) -> DataFrame:
-    """One row that lists the sectors, each with its size and every ratio's mean and variance.
-
-    Its size depends on the number of sectors and not on the number of companies.
-    """
+    """Per sector, its size and every ratio's mean and variance."""
     moments = (
         training.select("sector_id", F.posexplode("profile").alias("ratio", "value"))
         .groupBy("sector_id", "ratio")
@@ -95,5 +109,4 @@ def _fit(training: DataFrame) -> DataFrame:
         moments.join(pooled, "ratio")
         .groupBy("sector_id", "n_companies")
         .agg(F.sort_array(F.collect_list(usual)).alias("ratios"))
-        .agg(F.collect_list(F.struct("sector_id", "n_companies", "ratios")))
     )

@@ -54,6 +54,18 @@ def test_companies_with_sales_alone_still_get_a_sector_if_any_is_known(table, kn
     assert rows(found, "predicted_sector_id") == [(known_sector,)] * 2
 
 
+@pytest.mark.parametrize("block_sectors", [1, 4, 256])
+def test_the_best_sector_is_found_in_whichever_block_it_lies(table, block_sectors):
+    training = [n for n in range(1, 25) if n % 5]
+    companies = table("companies", [{"company_id": n, "sector_id": 100 + n} for n in training])
+    year = {"duration": 2, "period_ending": JUNE, "sales": 25.0}
+    years = [{**year, "company_id": n, "net_income": float(n)} for n in training]
+    found = company_sector.predict_company_sector(
+        companies, table("core_financials", years), block_sectors
+    )
+    assert rows(found, "company_id", "predicted_sector_id") == [(n, 100 + n) for n in training]
+
+
 def test_the_sales_forecast_beats_the_naive_one(spark, large_dir):
     forecast = models.forecast_quarterly_sales(spark, large_dir)
     expected = connect(large_dir).sql(f"""
