@@ -140,12 +140,13 @@ def read_blocks(html: str) -> list[Block]:
 def _retag_by_role(root: Element) -> None:
     """Make ``main`` stand for the main content and ``h1`` for the headline, whatever the page uses.
 
-    An ``h1`` that is only a link to the home page is a logo. Where no other is left, the headline
-    is the heading that the page's title starts with.
+    Outside the article, an ``h1`` that only links to a home page is a logo. Where no other is left,
+    the headline is the heading that the page's title starts with.
     """
     for element in root.iterfind(".//div[@role='main']"):
         element.tag = "main"
-    for heading in list(root.iter("h1")):
+    article = next(root.iter("article"), Element("article"))
+    for heading in set(root.iter("h1")).difference(article.iter("h1")):
         home = (a for a in heading.iterfind("a") if _HOME_PAGE.fullmatch(a.get("href", "")))
         if (link := next(home, None)) is not None and _words(link) == _words(heading):
             heading.tag = "nav"
@@ -158,7 +159,7 @@ def _retag_by_role(root: Element) -> None:
 
 
 def _words(heading: Element) -> list[str]:
-    """The words of a heading. One that was never closed holds the rest of the page, and has none."""
+    """The words of a heading; none if it was never closed, and so holds the rest of the page."""
     return [] if _holds_blocks(heading) else "".join(heading.itertext()).split()
 
 

@@ -57,6 +57,8 @@ LAYOUTS = {
     "logo as h1": f"""<div id=top><h1><a href="/">Site</a></h1><p>{LEGAL}</div>
         <div class=x>{SMALL_TITLE}{BODY}</div>""",
     "headline links to itself": f'<div><h1><a href="/harbour">Harbour news</a></h1>{BODY}</div>',
+    "headline links to a site": f"""<article>
+        <h1><a href="https://harbour.example/">Harbour news</a></h1>{BODY}""",
     "header of the article": f"""<header>Site{MENU}</header><div class=post>
         <header class="entry-header">{TITLE}</header><div class=entry>{BODY}</div></div>""",
     "main by role": f"<div><p>{LEGAL * 6}</div><div role=main><header>{TITLE}</header>{BODY}</div>",
