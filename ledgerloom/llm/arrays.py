@@ -31,8 +31,9 @@ def block_udf(
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Slices of rows that hold about ``block_bytes`` each. No text is ever cut."""
-    return blocks(pc.binary_length(texts).fill_null(0).to_numpy() + 64, block_bytes)
+    """Slices of rows that hold about so many bytes, or list elements, each. No row is ever cut."""
+    measure = pc.list_value_length if pa.types.is_nested(texts.type) else pc.binary_length
+    return blocks(measure(texts).fill_null(0).to_numpy() + 64, block_bytes)
 
 
 def blocks(weights: np.ndarray, limit: int) -> Iterator[slice]:

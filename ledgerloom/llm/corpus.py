@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels``, ``pages`` or ``embeddings``."""
+    """Scan ``documents``, ``labels``, ``pages``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.byte_pairs import ByteVocabulary, decode_bytes, encode_texts, packed_ids
 from ledgerloom.llm.corpus import read_table, read_vocabulary
 from ledgerloom.llm.language import fit_languages, identify_language
 from ledgerloom.llm.main_text import main_text
@@ -15,6 +16,7 @@ from ledgerloom.llm.toxicity import TOXIC_FROM, fit_toxicity, toxicity_score
 from ledgerloom.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -101,5 +103,19 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def round_trip_byte_pairs(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, its number of byte-level tokens, and digests of the ids and their decoding."""
+    vocabulary = ByteVocabulary.from_ranks(read_vocabulary(BYTE_RANKS, tokenizer_dir))
+    ids = F.col("ids")
+    return encode_texts(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(packed_ids(ids), 256).alias("ids_sha256"),
+        F.sha2(decode_bytes(vocabulary, ids), 256).alias("decoded_sha256"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

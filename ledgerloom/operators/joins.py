@@ -20,6 +20,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """A left ``lookup`` that spreads a hot key itself, by a hash of the ``spread_by`` columns.
+
+    A row of the table is copied only for the salts that ask for it, so rare keys cost nothing more.
+    ``rows`` are read twice.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
+    copies = lookup(salted.select(*key, "_salt").distinct(), table, key, "inner")
+    return lookup(salted, copies, [*key, "_salt"]).drop("_salt")
+
+
 def join_date_ranges(
     days: DataFrame,
     ranges: DataFrame,

@@ -1,7 +1,7 @@
 """Intermediate results, kept in shared storage so that they survive the loss of an executor."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
@@ -58,9 +58,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for rows that are needed only within the block. Their files go with it."""
-    spark = rows.sparkSession
+    with loop_steps(rows.sparkSession) as save:
+        yield save(rows)
+
+
+@contextmanager
+def loop_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the steps of a long loop. Their files go when the block ends.
+
+    A checkpoint inherits the size estimate of its plan, which joins multiply from step to step. A
+    written table has a measured size.
+    """
     with own_folder(spark, shared_folder(spark)) as folder:
-        yield _written(rows, folder.path("rows"))
+        yield lambda rows: _written(rows, folder.path(uuid.uuid4().hex))
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
