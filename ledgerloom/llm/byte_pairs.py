@@ -12,16 +12,18 @@ stretch once. Nothing is shuffled.
 import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from ledgerloom.llm import arrays
-from ledgerloom.llm.word_cache import BLOCK_BYTES, WordCache, per_worker
+from ledgerloom.llm.word_cache import BLOCK_BYTES, TOKEN_IDS, WordCache, per_worker
 
 # Where a text is split before merging: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -33,7 +35,8 @@ _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.
 
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _MAY_START_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_ENCODED = ("ids", "starts", "ends")
+_ENCODED = dict.fromkeys(("ids", "starts", "ends"), TOKEN_IDS)
+_ROUND_TRIP = dict.fromkeys(("packed_ids", "decoded"), pa.binary())
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,10 @@ class ByteVocabulary:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: ByteVocabulary, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    vocabulary: ByteVocabulary,
+    keep: Sequence[str] = ("doc_id",),
+    round_trip: bool = False,
 ) -> DataFrame:
     """Per row, the columns in ``keep`` and the ``ids`` of its whole ``text``, however long.
 
@@ -88,9 +94,14 @@ def encode_texts(
     character all cover it. There are no special tokens. A null or empty text gives empty lists, and
     bytes that are not UTF-8 count as U+FFFD. Repeated rows are each encoded, other columns are
     ignored, and an empty table gives no rows.
+
+    ``round_trip`` adds ``packed_ids``, little-endian unsigned 32-bit integers as in training files,
+    and ``decoded``, the result of ``decode_bytes``. Done here, that needs no second Python worker.
     """
     model = docs.sparkSession.sparkContext.broadcast(vocabulary.tokenizer().to_str())
-    lengths = np.diff(arrays.flat_bytes(vocabulary.token_bytes())[1])
+    tokens = vocabulary.token_bytes()
+    lengths = np.diff(arrays.flat_bytes(tokens)[1])
+    layout = pa.schema(_ENCODED | _ROUND_TRIP if round_trip else _ENCODED)
     cache = per_worker(lambda: _stretch_cache(Tokenizer.from_str(model.value)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,26 +109,23 @@ def encode_texts(
             for rows in arrays.text_blocks(batch["text"], BLOCK_BYTES):
                 data, offsets = arrays.flat_bytes(batch["text"][rows])
                 cuts = _sure_cuts(data, offsets)
-                ids = cache().encode(arrays.binary_array(data, cuts), np.searchsorted(cuts, offsets))
-                spans = _character_spans(ids, lengths, data, offsets)
-                yield pa.record_batch([batch["kept"][rows], ids, *spans], ["kept", *_ENCODED])
+                stretches = arrays.binary_array(data, cuts)
+                ids = cache().encode(stretches, np.searchsorted(cuts, offsets))
+                columns = [ids, *_character_spans(ids, lengths, data, offsets)]
+                if round_trip:
+                    columns += [_packed(ids), _decoded(tokens, ids)]
+                encoded = pa.record_batch(columns, layout.names).cast(layout)
+                yield encoded.add_column(0, "kept", batch["kept"][rows])
 
     text = F.make_valid_utf8(F.col("text").cast("string"))
     texts = docs.select(F.struct(*keep).alias("kept"), text.alias("text"))
-    lists = (StructField(name, ArrayType(IntegerType())) for name in _ENCODED)
-    encoded = texts.mapInArrow(encode, StructType([texts.schema["kept"], *lists]))
-    return encoded.select("kept.*", *_ENCODED)
+    schema = StructType([texts.schema["kept"], *from_arrow_schema(layout)])
+    return texts.mapInArrow(encode, schema).select("kept.*", *layout.names)
 
 
 def decode_bytes(vocabulary: ByteVocabulary, ids: Column) -> Column:
     """The bytes that a list of ids stands for. Null is empty; a null or unknown id is U+FFFD."""
-    tokens = vocabulary.token_bytes()
-
-    def decode(lists: pa.Array) -> pa.Array:
-        data, token_offsets, list_offsets = _joined_bytes(tokens, lists)
-        return arrays.binary_array(data, token_offsets[list_offsets])
-
-    return arrays.block_udf(decode, pa.binary())(ids)
+    return arrays.block_udf(partial(_decoded, vocabulary.token_bytes()), pa.binary())(ids)
 
 
 def decode_text(vocabulary: ByteVocabulary, ids: Column) -> Column:
@@ -141,14 +149,14 @@ def decode_pieces(vocabulary: ByteVocabulary, ids: Column) -> Column:
     return F.transform(pieces, lambda piece: F.make_valid_utf8(piece.cast("string")))
 
 
-def packed_ids(ids: Column) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the layout of training files."""
+def _packed(lists: pa.Array) -> pa.Array:
+    ids, offsets = arrays.flat_lists(lists)
+    return arrays.binary_array(ids.to_numpy().astype("<u4").view(np.uint8), 4 * offsets)
 
-    def pack(lists: pa.Array) -> pa.Array:
-        values, offsets = arrays.flat_lists(lists)
-        return arrays.binary_array(values.to_numpy().astype("<u4").view(np.uint8), 4 * offsets)
 
-    return arrays.block_udf(pack, pa.binary())(ids)
+def _decoded(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    data, token_offsets, list_offsets = _joined_bytes(tokens, lists)
+    return arrays.binary_array(data, token_offsets[list_offsets])
 
 
 def _spelt(token: bytes) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.byte_pairs import ByteVocabulary, decode_bytes, encode_texts, packed_ids
+from ledgerloom.llm.byte_pairs import ByteVocabulary, encode_texts
 from ledgerloom.llm.corpus import read_table, read_vocabulary
 from ledgerloom.llm.language import fit_languages, identify_language
 from ledgerloom.llm.main_text import main_text
@@ -108,12 +108,12 @@ def round_trip_byte_pairs(
 ) -> DataFrame:
     """Per document, its number of byte-level tokens, and digests of the ids and their decoding."""
     vocabulary = ByteVocabulary.from_ranks(read_vocabulary(BYTE_RANKS, tokenizer_dir))
-    ids = F.col("ids")
-    return encode_texts(read_table(spark, data_dir, "documents"), vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_texts(docs, vocabulary, round_trip=True).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(decode_bytes(vocabulary, ids), 256).alias("decoded_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
