@@ -12,6 +12,7 @@ from ledgerloom.session import switched_on
 from ledgerloom.sources.filesystem import own_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_ESTIMATE_BITS = 128
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +48,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     shared_folder(spark)
     with switched_on(spark, _RELEASE_SHUFFLES):
         released = rows.select("*")  # a DataFrame takes the setting when it is made
-    return released.checkpoint()
+    return _with_bounded_estimate(released.checkpoint())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -66,13 +67,25 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 def loop_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``materialize`` for the steps of a long loop. Their files go when the block ends.
 
-    A checkpoint inherits the size estimate of its plan, which joins multiply from step to step. A
-    written table has a measured size.
+    Unlike a checkpoint, a written table has a measured size, so small steps are broadcast at once.
     """
     with own_folder(spark, shared_folder(spark)) as folder:
         yield lambda rows: _written(rows, folder.path(uuid.uuid4().hex))
 
 
+def _with_bounded_estimate(saved: DataFrame) -> DataFrame:
+    """The checkpoint, as rows of unknown size if its estimated size has become absurd.
+
+    It inherits the estimate of its plan, which joins multiply. In a loop the number of its digits
+    would double with each pass, until planning takes hours.
+    """
+    spark, execution = saved.sparkSession, saved._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes().bit_length() <= _MAX_ESTIMATE_BITS:
+        return saved
+    rows, schema = execution.toRdd(), saved._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -128,3 +128,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_loop_of_self_joins_does_not_slow_down_planning(spark):
+    step = spark.range(3, numPartitions=1)
+    for _ in range(12):
+        step = scratch.checkpoint(step.join(step, "id").join(step, "id"))
+        assert step._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**129
+    assert rows(step) == [(0,), (1,), (2,)]
