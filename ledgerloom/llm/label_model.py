@@ -2,17 +2,28 @@
 
 A voter either fires or abstains. Given the class, the voters form a tree: each depends on the class
 and on one other voter, so two voters that echo each other are not counted as independent evidence.
-Expectation-maximisation learns the class prior, the tree (Chow and Liu, 1968) and the firing rates
-from how often each pattern of votes occurs.
+Expectation-maximisation learns the class prior, the tree (Chow and Liu, 1968) and the firing rates.
+
+A step needs only how often, in each class, each two voters fire together. Spark sums that over all
+ballots, so there may be any number of voters and of patterns of votes.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.llm import arrays
+from ledgerloom.scratch import checkpoint
 
 _PSEUDO_COUNT = 0.25
 _MAX_STEPS = 200
-_TOLERANCE = 1e-5
+_TOLERANCE = 5e-4
+_PATTERNS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -47,37 +58,79 @@ class LabelModel:
         """The chance of class 1 for each row of zeros and ones."""
         voters = np.arange(1, votes.shape[1])
         parents = self.parents[voters]
-        given_parent = self.joint / self.joint.sum(axis=1, keepdims=True)
+        given_parent = np.log(self.joint / self.joint.sum(axis=1, keepdims=True))
         branches = given_parent[:, votes[:, voters], votes[:, parents], voters, parents]
-        root = self.joint.sum(axis=2)[:, votes[:, 0], 0, 0]
-        absent, present = root * branches.prod(axis=2) * [[1 - self.prior], [self.prior]]
-        return present / (absent + present)
+        root = self.joint.sum(axis=2)[:, votes[:, 0], 0, 0] * [[1 - self.prior], [self.prior]]
+        absent, present = np.log(root) + branches.sum(axis=2)
+        return np.exp(present - np.logaddexp(absent, present))
+
+
+def pack_votes(votes: np.ndarray) -> pa.Array:
+    """Rows of zeros and ones as ballots, which hold a bit per voter."""
+    packed = np.ascontiguousarray(np.packbits(votes, axis=1))
+    return arrays.binary_array(packed.ravel(), packed.shape[1] * np.arange(len(votes) + 1))
+
+
+def unpack_votes(ballots: pa.Array, n_voters: int) -> np.ndarray:
+    """Ballots as rows of zeros and ones."""
+    packed = arrays.flat_bytes(ballots)[0].reshape(len(ballots), -(-n_voters // 8))
+    return np.unpackbits(packed, axis=1, count=n_voters)
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Fit the model to patterns of ``votes`` that occur ``counts`` times each.
+def fit_label_model(ballots: DataFrame, n_voters: int) -> LabelModel:
+    """Fit the model to rows of ``ballot``, ``weight`` and ``target``: 0, 1, or null if unknown.
 
-    A label is 0, 1, or NaN where the class is unknown. None needs to be known: the search starts
-    from the guess that class 1 is the one on which several voters fire.
+    No class needs to be known: the search starts from the guess that class 1 is the one on which
+    several voters fire.
     """
-    unknown = np.isnan(labels)
-    chances = np.where(unknown, np.minimum(votes.sum(axis=1) / 2, 1), labels)
+    patterns = checkpoint(ballots.groupBy("ballot", "target").agg(F.sum("weight").alias("weight")))
+    patterns = patterns.coalesce(1 + patterns.count() // _PATTERNS_PER_TASK)
+    model = _most_likely_model(_co_firing(patterns, n_voters, _first_guess))
     for _ in range(_MAX_STEPS):
-        model = _most_likely_model(votes, counts * np.array([1 - chances, chances]))
-        earlier, chances = chances, np.where(unknown, model.posterior(votes), labels)
-        if np.abs(chances - earlier).max(initial=0) < _TOLERANCE:
+        earlier, model = model, _most_likely_model(_co_firing(patterns, n_voters, model.posterior))
+        if np.abs(model.firing_rates - earlier.firing_rates).max() < _TOLERANCE:
             break
     return model
 
 
-def _most_likely_model(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
-    says = np.array([1 - votes, votes], np.float64)
-    joint = np.array([[[(a.T * y) @ b for b in says] for a in says] for y in mass]) + _PSEUDO_COUNT
-    totals = mass.sum(axis=1) + 4 * _PSEUDO_COUNT
-    joint /= totals[:, None, None, None, None]
+def _first_guess(votes: np.ndarray) -> np.ndarray:
+    return np.minimum(votes.sum(axis=1) / 2, 1)
+
+
+def _co_firing(patterns: DataFrame, n_voters: int, posterior: Callable) -> np.ndarray:
+    """Per class, the weight on which voters i and j both fire. One more voter always does."""
+    sums = (
+        patterns.mapInArrow(partial(_sum_pairs, n_voters, posterior), "cell long, mass double")
+        .groupBy("cell")
+        .agg(F.sum("mass").alias("mass"))
+        .toArrow()
+    )
+    both = np.zeros((2, n_voters + 1, n_voters + 1))
+    both.flat[sums["cell"].to_numpy()] = sums["mass"].to_numpy()
+    return both
+
+
+def _sum_pairs(
+    n_voters: int, posterior: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    both = np.zeros((2, n_voters + 1, n_voters + 1))
+    for batch in batches:
+        votes, known = unpack_votes(batch["ballot"], n_voters), batch["target"].to_numpy(False)
+        chance = np.where(np.isnan(known), posterior(votes), known)
+        says = np.hstack([votes, np.ones((len(votes), 1))])
+        both += [(says.T * y * batch["weight"].to_numpy()) @ says for y in (1 - chance, chance)]
+    yield pa.record_batch({"cell": np.arange(both.size), "mass": both.ravel()})
+
+
+def _most_likely_model(co_firing: np.ndarray) -> LabelModel:
+    both, total = co_firing[:, :-1, :-1], co_firing[:, -1:, -1:]
+    first, second = co_firing[:, :-1, -1:] - both, co_firing[:, -1:, :-1] - both
+    counts = np.array([[total - first - second - both, second], [first, both]])
+    totals = total.ravel() + 4 * _PSEUDO_COUNT
+    joint = (np.moveaxis(counts, 2, 0) + _PSEUDO_COUNT) / totals[:, None, None, None, None]
     independent = joint.sum(axis=1, keepdims=True) * joint.sum(axis=2, keepdims=True)
     information = np.tensordot(totals, (joint * np.log(joint / independent)).sum(axis=(1, 2)), 1)
-    return LabelModel(totals[1] / totals.sum(), joint, _heaviest_tree(information))
+    return LabelModel(totals[1] / totals.sum(), joint, _heaviest_tree(information.round(9)))
 
 
 def _heaviest_tree(weights: np.ndarray) -> np.ndarray:

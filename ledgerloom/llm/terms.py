@@ -58,37 +58,25 @@ def match_terms(found: Terms, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found.row[hits], index[hits]
 
 
-def families(found: Terms) -> np.ndarray:
-    """Per text, the least hash of three words in a row. Copies and most near copies share it."""
-    n_words = found.n_words.sum()
-    row, words = found.row[:n_words], found.term[:n_words].view(np.uint64)
-    triples = words.copy()
-    for back in (1, 2):
-        triples[back:] = arrays.mix(triples[back:]) + words[:-back] * (row[back:] == row[:-back])
-    least = np.full(len(found.n_words), np.iinfo(np.int64).max)
-    np.minimum.at(least, row, arrays.mix(triples).view(np.int64))
-    return least
-
-
-def telling_terms(examples: DataFrame, min_precision: float, max_terms: int) -> np.ndarray:
-    """The terms whose presence in ``text`` best predicts a ``target`` of 1, best first.
+def telling_terms(examples: DataFrame, min_precision: float) -> np.ndarray:
+    """All terms whose presence in ``text`` predicts a ``target`` of 1 so well, the best first.
 
     A term's precision is the lower end of the 95% Wilson interval for the mean target of the texts
-    that hold it, so a rare term needs a cleaner record than a common one.
+    that hold it, each by its ``weight``. So a rare term needs a cleaner record than a common one.
     """
     n, mean = F.col("n"), F.col("mass") / F.col("n")
     spread = _Z * F.sqrt(F.abs(mean * (1 - mean)) / n + _Z**2 / (4.0 * n * n))
     precision = F.round((mean + _Z**2 / (2 * n) - spread) / (1 + _Z**2 / n), 9)
-    best = (
-        examples.select("text", "target")
-        .mapInArrow(_count_terms, "term long, n long, mass double")
+    telling = (
+        examples.select("text", "target", "weight")
+        .mapInArrow(_count_terms, "term long, n double, mass double")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("mass").alias("mass"))
-        .where(precision >= min_precision)
-        .orderBy(precision.desc(), "term")
-        .limit(max_terms)
+        .select("term", precision.alias("precision"))
+        .where(F.col("precision") >= min_precision)
     )
-    return np.array([row.term for row in best.collect()], np.int64)
+    in_order = telling.toArrow().sort_by([("precision", "descending"), ("term", "ascending")])
+    return in_order["term"].to_numpy()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,5 +86,6 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms = pa.array(found.term).dictionary_encode()
             present = arrays.distinct(found.row << 32 | terms.indices.to_numpy())
             row, index = present >> 32, present & 0xFFFFFFFF
-            mass = np.bincount(index, batch["target"][rows].to_numpy()[row]).astype(np.float64)
-            yield pa.record_batch({"term": terms.dictionary, "n": np.bincount(index), "mass": mass})
+            weight, target = (batch[name][rows].to_numpy()[row] for name in ("weight", "target"))
+            n, mass = (np.bincount(index, w).astype(np.float64) for w in (weight, weight * target))
+            yield pa.record_batch({"term": terms.dictionary, "n": n, "mass": mass})

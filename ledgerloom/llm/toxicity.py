@@ -7,8 +7,8 @@
 3. A sparse logistic regression on words and stems is trained on those labels. It also picks up
    terms that no voter knows, and it alone is needed for scoring.
 
-Copies and near copies count once in each step, or one much-copied rant would make all its words
-look toxic. Only the texts of the bounded samples are shuffled.
+Copies and confirmed near copies share one weight in each step, or a much-copied rant would make all
+its words look toxic. Only the texts of the two bounded samples of labelled rows are shuffled.
 """
 
 from dataclasses import dataclass
@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
-from ledgerloom.llm.label_model import LabelModel, fit_label_model
-from ledgerloom.llm.terms import families, find_terms, match_terms, telling_terms
+from ledgerloom.llm.families import SKETCH, sketches, with_families, with_weights
+from ledgerloom.llm.label_model import LabelModel, fit_label_model, pack_votes, unpack_votes
+from ledgerloom.llm.terms import find_terms, match_terms, telling_terms
 from ledgerloom.llm.toxicity_voters import Voters, stock_voters
 from ledgerloom.scratch import checkpoint
 
@@ -48,57 +49,65 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    voters: Voters | None = None,
-    max_examples: int = 30_000,
-    max_terms: int = 1_000,
+    docs: DataFrame, labels: DataFrame, voters: Voters | None = None, max_examples: int = 30_000
 ) -> ToxicityModel:
-    """Train on ``docs`` (doc_id, text) and hand ``labels`` (doc_id, toxic), which may be empty.
+    """Train on ``docs`` (doc_id, text) and hand ``labels`` (doc_id, toxic); either may be empty.
 
-    Lexicons are learned from at most ``max_examples`` hand-labelled documents, and the classifier
-    from at most as many with posterior labels, both picked by hash. Each uses at most ``max_terms``
-    terms. The label model sees every document.
+    The label model sees the votes on every whole text. Lexicons are learned from at most
+    ``max_examples`` hand-labelled documents, and the classifier from at most as many with hand or
+    posterior labels, both drawn by hash. Every term that tells the classes apart there is used.
 
     Null labels and labels without a document are ignored, and a document that is labelled both ways
-    is toxic. Rows without an id vote, but are not examples. Without any toxic example, all scores
-    are low.
+    is toxic. Rows without an id vote, but are not examples. Other columns are ignored. Without any
+    toxic example, all scores are low.
     """
     texts = docs.select("doc_id", _valid(F.col("text")).alias("text"))
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("target"))
     known = known.dropna()
 
-    labelled = texts.join(F.broadcast(_sample(known, max_examples)), "doc_id")
-    family = arrays.block_udf(lambda block: pa.array(families(find_terms(block))), pa.int64())
-    labelled = _one_per_family(labelled.select("doc_id", "target", family("text").alias("family")))
-    lexicon = telling_terms(_examples(texts, labelled, max_examples), _LEXICON_PRECISION, max_terms)
+    sketch = arrays.block_udf(lambda block: sketches(find_terms(block)), SKETCH)
+    labelled = texts.join(F.broadcast(_sample(known, max_examples, F.lit(1.0))), "doc_id")
+    labelled = checkpoint(labelled.select("doc_id", "target", sketch("text").alias("sketch")))
+    examples = _examples(texts, with_weights(with_families(labelled)), max_examples)
+    lexicon = telling_terms(examples, _LEXICON_PRECISION)
     voters = (voters or stock_voters()).with_lexicons(lexicon, _LEARNED_LEXICONS)
 
-    ballots = checkpoint(_one_per_family(_ballots(texts, voters).join(known, "doc_id", "left")))
-    patterns = ballots.groupBy("ballot", "target").count().toArrow()
-    ballot, target, count = (column.to_numpy() for column in patterns.columns)
-    label_model = fit_label_model(voters.unpack(ballot), count, target)
+    ballots = checkpoint(cast_ballots(texts, voters).join(known, "doc_id", "left"))
+    label_model = fit_label_model(ballots, len(voters.names))
 
     @F.arrow_udf("double")
     def posterior(ballot: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(voters.unpack(ballot.to_numpy())))
+        return pa.array(label_model.posterior(unpack_votes(ballot, len(voters.names))))
 
-    soft = ballots.select("doc_id", F.coalesce("target", posterior("ballot")).alias("target"))
+    soft = ballots.withColumn("target", F.coalesce("target", posterior("ballot"))).drop("ballot")
     examples = checkpoint(_examples(texts, soft, max_examples))
-    terms = telling_terms(examples, _FEATURE_PRECISION, max_terms)
+    terms = telling_terms(examples, _FEATURE_PRECISION)
     features = arrays.block_udf(partial(_feature_lists, terms), _FEATURES)
-    training = examples.select("doc_id", "target", features("text").alias("features")).toArrow()
+    training = examples.withColumn("features", features("text")).drop("text").toArrow()
     weights, bias = _fit_logistic(training.sort_by("doc_id"), len(terms))
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias, voters, label_model)
 
 
+def cast_ballots(docs: DataFrame, voters: Voters) -> DataFrame:
+    """What the label model sees: per row its ``doc_id``, ``ballot``, ``family`` and ``weight``."""
+
+    def vote(block: pa.Array) -> pa.Array:
+        found = find_terms(block)
+        columns = {"ballot": pack_votes(voters.vote(block, found)), "sketch": sketches(found)}
+        return pa.record_batch(columns).to_struct_array()
+
+    cast = arrays.block_udf(vote, pa.struct({"ballot": pa.binary(), "sketch": SKETCH}))
+    votes = checkpoint(docs.select("doc_id", cast("text").alias("vote")).select("doc_id", "vote.*"))
+    return with_weights(checkpoint(with_families(votes)))
+
+
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """The chance, from 0 to 1, that the whole text is toxic. Null and empty texts get the least."""
     return arrays.block_udf(partial(_score, model), pa.float64())(_valid(text))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
-    """The rows whose ``text`` scores below ``toxic_from``. Columns are unchanged."""
+    """The rows, repeated or not, whose ``text`` scores below ``toxic_from``, with all columns."""
     return docs.where(toxicity_score(model, F.col("text")) < toxic_from)
 
 
@@ -106,36 +115,20 @@ def _valid(text: Column) -> Column:
     return F.make_valid_utf8(text.cast("string"))
 
 
-def _sample(targets: DataFrame, max_rows: int) -> DataFrame:
-    return targets.orderBy(F.xxhash64("doc_id"), "doc_id", "target").limit(max_rows)
+def _sample(rows: DataFrame, max_rows: int, weight: Column) -> DataFrame:
+    """Rows drawn by their id's hash, with chances in proportion to ``weight``."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 1) / 2.0**53
+    return rows.orderBy(-F.log(uniform) / weight, "doc_id", "target").limit(max_rows)
 
 
 def _examples(texts: DataFrame, targets: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` texts with their target, however often an id is repeated."""
-    sample = _sample(targets.dropna(subset="doc_id"), max_rows)
-    return (
-        texts.join(F.broadcast(sample), "doc_id")
-        .groupBy("doc_id")
-        .agg(F.max("text").alias("text"), F.max("target").alias("target"))
+    """At most ``max_rows`` texts, with their ``target`` and their ``weight`` within the sample."""
+    sample = checkpoint(_sample(targets.dropna(subset="doc_id"), max_rows, F.col("weight")))
+    by_id = with_weights(sample).groupBy("doc_id").agg(
+        F.max("target").alias("target"), F.sum("weight").alias("weight")
     )
-
-
-def _one_per_family(rows: DataFrame) -> DataFrame:
-    """Of each ``family``, the row with the least id, and a labelled one if there is any."""
-    others = [name for name in rows.columns if name not in ("family", "doc_id")]
-    ranked = F.struct(F.col("target").isNull(), "doc_id", *others)
-    best = rows.groupBy("family").agg(F.min(ranked).alias("best"))
-    return best.select(*(f"best.{name}" for name in ("doc_id", *others)))
-
-
-def _ballots(texts: DataFrame, voters: Voters) -> DataFrame:
-    def vote(block: pa.Array) -> pa.Array:
-        found = find_terms(block)
-        columns = {"ballot": voters.vote(block, found), "family": families(found)}
-        return pa.record_batch(columns).to_struct_array()
-
-    cast = arrays.block_udf(vote, pa.struct({"ballot": pa.int32(), "family": pa.int64()}))
-    return texts.select("doc_id", cast("text").alias("vote")).select("doc_id", "vote.*")
+    examples = texts.join(F.broadcast(by_id), "doc_id")
+    return examples.groupBy(*by_id.columns).agg(F.max("text").alias("text"))
 
 
 def _features(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,15 +161,15 @@ def _fit_logistic(training: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
     row, index = arrays.owners(offsets), entries.field("index").to_numpy()
     value = entries.field("value").to_numpy().astype(np.float64)
     target = np.append(training["target"].to_numpy(), 0.01)
-    n_rows = len(target)
+    weight, n_rows = np.append(training["weight"].to_numpy(), 1), len(target)
 
     # A diagonal bound on the curvature gives each term its own step, so rare terms keep up.
-    curvature = np.bincount(index, value * np.bincount(row, value, n_rows)[row], n_terms)
-    steps = 2 / np.append(curvature + 1e-9, n_rows)
+    curvature = np.bincount(index, value * (weight * np.bincount(row, value, n_rows))[row], n_terms)
+    steps = 2 / np.append(curvature + 1e-9, weight.sum())
     best = ahead = np.zeros(n_terms + 1)
     for step in range(_STEPS):
         margins = ahead[-1] + np.bincount(row, value * ahead[index], n_rows)
-        errors = _sigmoid(margins) - target
+        errors = weight * (_sigmoid(margins) - target)
         slopes = np.bincount(index, value * errors[row], n_terms) + _L1_PENALTY
         earlier, best = best, ahead - steps * np.append(slopes, errors.sum())
         best[:-1] = best[:-1].clip(0)

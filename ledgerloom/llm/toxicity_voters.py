@@ -9,8 +9,7 @@ import pyarrow.compute as pc
 
 from ledgerloom.llm.terms import Terms, match_terms, word_terms
 
-MAX_VOTERS = 18  # bounds the patterns of votes, whose counts are collected
-WORDS_PER_MATCH = 400  # any long text holds a listed term by chance, so rarer matches are no vote
+WORDS_PER_MATCH = 400  # any long text holds a listed term by chance; denser matches say more
 
 # Everyday terms of abuse, by kind.
 LEXICONS = {
@@ -34,22 +33,19 @@ PATTERNS = {
 
 @dataclass(frozen=True)
 class Voters:
-    """Named lexicons, given as terms, and named patterns.
+    """Any number of named lexicons, given as terms, and of named patterns.
 
-    A pattern fires on any match, and a lexicon on one match per ``WORDS_PER_MATCH`` words or more.
+    A pattern fires on any match. A lexicon is two voters: one fires on any match, and a ``dense``
+    one on a match per ``WORDS_PER_MATCH`` words or more. The label model learns what each is worth.
     """
 
     lexicons: Mapping[str, np.ndarray]
     patterns: Mapping[str, str]
 
-    def __post_init__(self) -> None:
-        if not 1 <= len(self.names) <= MAX_VOTERS:
-            raise ValueError(f"There must be 1 to {MAX_VOTERS} voters, not {len(self.names)}.")
-
     @property
     def names(self) -> list[str]:
-        """The voters in the order of their bits."""
-        return [*self.lexicons, *self.patterns]
+        """The voters in the order of their votes."""
+        return [*self.lexicons, *(f"dense_{name}" for name in self.lexicons), *self.patterns]
 
     def with_lexicons(self, terms: np.ndarray, n_lexicons: int) -> "Voters":
         """These voters, and ``n_lexicons`` more among which the terms are dealt in turn."""
@@ -57,21 +53,19 @@ class Voters:
         return Voters({**self.lexicons, **dealt}, self.patterns)
 
     def vote(self, texts: pa.Array, found: Terms) -> np.ndarray:
-        """Per text, a number with one bit for each voter that fires."""
+        """Per text and voter, whether it fires."""
         known = np.concatenate([np.zeros(0, np.int64), *self.lexicons.values()])
         row, index = match_terms(found, known)
-        ballots = np.zeros(len(texts), np.int32)
-        for bit, lexicon in enumerate(self.lexicons.values()):
-            n_matches = np.bincount(row[np.isin(known, lexicon)[index]], minlength=len(texts))
-            ballots[n_matches * WORDS_PER_MATCH >= np.maximum(found.n_words, 1)] |= 1 << bit
-        for bit, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
+        n_matches = [
+            np.bincount(row[np.isin(known[index], lexicon)], minlength=len(texts))
+            for lexicon in self.lexicons.values()
+        ]
+        votes = [n > 0 for n in n_matches]
+        votes += [n * WORDS_PER_MATCH >= np.maximum(found.n_words, 1) for n in n_matches]
+        for pattern in self.patterns.values():
             fires = pc.match_substring_regex(texts, pattern, ignore_case=True).fill_null(False)
-            ballots[fires.to_numpy(zero_copy_only=False)] |= 1 << bit
-        return ballots
-
-    def unpack(self, ballots: np.ndarray) -> np.ndarray:
-        """The ballots as rows of zeros and ones."""
-        return ballots[:, None] >> np.arange(len(self.names)) & 1
+            votes.append(fires.to_numpy(zero_copy_only=False))
+        return np.column_stack(votes)
 
 
 def stock_voters() -> Voters:

@@ -3,54 +3,110 @@
 The insults and threats here are made up for the tests.
 """
 
+import math
+import re
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.label_model import fit_label_model
+from ledgerloom.llm.families import sketches
+from ledgerloom.llm.label_model import LabelModel, fit_label_model, pack_votes
 from ledgerloom.llm.queries import score_toxicity
-from ledgerloom.llm.terms import families, find_terms
-from ledgerloom.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
-from ledgerloom.llm.toxicity_voters import WORDS_PER_MATCH, stock_voters
+from ledgerloom.llm.terms import find_terms, word_terms
+from ledgerloom.llm.toxicity import cast_ballots, drop_toxic, fit_toxicity, toxicity_score
+from ledgerloom.llm.toxicity_voters import WORDS_PER_MATCH, Voters, stock_voters
 from tests.comparison import rows
-from tests.llm.corpus import documents, frame, prose, stored_rows
+from tests.llm.corpus import documents, frame, prose, stored_rows, words
 
 LABELS = {"doc_id": pa.int64(), "toxic": pa.int32()}
 
 
-def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
+def fit_without_labels(spark, votes: np.ndarray) -> LabelModel:
+    ballots = {"ballot": pack_votes(votes).cast(pa.binary()), "weight": np.ones(len(votes))}
+    unlabelled = spark.createDataFrame(pa.table(ballots)).selectExpr("*", "double(NULL) AS target")
+    return fit_label_model(unlabelled, votes.shape[1])
+
+
+def firing(voters: Voters, texts: list[str | None]) -> list[list[str]]:
+    votes = voters.vote(pa.array(texts), find_terms(pa.array(texts)))
+    return [[name for name, vote in zip(voters.names, row) if vote] for row in votes]
+
+
+def test_the_label_model_finds_accuracies_and_an_echo_without_labels(spark):
     random = np.random.default_rng(1)
     truth = random.random(50_000) < 0.15
     rates = np.where(truth[:, None], [0.8, 0.6, 0.5, 0.7, 0.6], [0.01, 0.02, 0.01, 0.03, 0.2])
     votes = (random.random(rates.shape) < rates).astype(int)[:, [0, 1, 2, 3, 4, 4]]
-    patterns, counts = np.unique(votes, axis=0, return_counts=True)
 
-    model = fit_label_model(patterns, counts, np.full(len(counts), np.nan))
+    model = fit_without_labels(spark, votes)
     assert model.prior == pytest.approx(0.15, abs=0.01)
     assert model.accuracies == pytest.approx(truth @ votes / votes.sum(axis=0), abs=0.03)
     assert model.correlations[4, 5] > 0.99 and abs(model.correlations[0, 1]) < 0.1
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1]]))[0] < 0.05
 
+    def chance(y: int, said: tuple) -> float:
+        total = [1 - model.prior, model.prior][y] * model.joint[y, said[0], :, 0, 0].sum()
+        for voter, parent in list(enumerate(model.parents))[1:]:
+            given_parent = model.joint[y, :, said[parent], voter, parent]
+            total *= given_parent[said[voter]] / given_parent.sum()
+        return total
+
+    ballots = list(product([0, 1], repeat=6))
+    by_bayes = [chance(1, said) / (chance(0, said) + chance(1, said)) for said in ballots]
+    assert model.posterior(np.array(ballots)) == pytest.approx(by_bayes)
+
+
+def test_seventy_weak_voters_add_up_to_a_strong_one(spark):
+    random = np.random.default_rng(2)
+    truth = random.random(20_000) < 0.2
+    rates = np.where(truth[:, None], random.uniform(0.1, 0.4, 70), 0.02)
+    votes = (random.random(rates.shape) < rates).astype(int)
+    model = fit_without_labels(spark, votes)
+    assert model.accuracies == pytest.approx(truth @ votes / votes.sum(axis=0), abs=0.02)
+    assert np.mean((model.posterior(votes) > 0.5) == truth) > 0.995
+
 
 def test_voters_match_whole_words_in_any_case_and_quoting():
-    texts = pa.array(["What a “MORON”.", "an oxymoron", "I will hurt you", "f**k", None])
-    voters = stock_voters()
-    fired = voters.unpack(voters.vote(texts, find_terms(texts)))
-    names = [[name for name, vote in zip(voters.names, row) if vote] for row in fired]
-    assert names == [["folly"], [], ["threat"], ["masked_swearing"], []]
+    texts = ["What a “MORON”.", "an oxymoron", "I will hurt you", "f**k", None]
+    fired = firing(stock_voters(), texts)
+    assert fired == [["folly", "dense_folly"], [], ["threat"], ["masked_swearing"], []]
 
 
-def test_a_lexicon_abstains_on_a_stray_match_in_a_long_text():
+def test_only_the_dense_voter_abstains_on_a_stray_match_in_a_long_text():
     filler = "word " * (WORDS_PER_MATCH - 1)
-    texts = pa.array([f"{filler} trash", f"{filler} more trash", f"{filler} trash, trash", ""])
-    assert (stock_voters().vote(texts, find_terms(texts)) > 0).tolist() == [1, 0, 1, 0]
+    texts = [f"{filler} trash", f"{filler} more trash", f"{filler} trash, trash", ""]
+    both = ["disgust", "dense_disgust"]
+    assert firing(stock_voters(), texts) == [both, ["disgust"], both, []]
+
+
+def test_a_sketch_does_not_depend_on_the_neighbouring_texts():
+    texts = ["a", prose(1, 200), "a", None, "b c", prose(1, 200), ""]
+    alone = [sketches(find_terms(pa.array([text], pa.string())))[0].as_py() for text in texts]
+    assert sketches(find_terms(pa.array(texts))).to_pylist() == alone
 
 
-def test_a_family_does_not_depend_on_the_neighbouring_texts():
-    texts = [prose(1, 200), "a", prose(1, 200) + " more", None, "a", prose(2, 200)]
-    first, short, longer, _, short_again, other = families(find_terms(pa.array(texts)))
-    assert first == longer != other and short == short_again
+def test_every_text_votes_and_only_confirmed_copies_share_a_weight(spark):
+    sharing_a_phrase = [f"{prose(0, 6)} {prose(seed, 40)}" for seed in range(1, 201)]
+    near_copies = [prose(300, 400)] * 5 + [f"{prose(300, 400)} {word}" for word in words(301, 5)]
+    docs = documents(spark, enumerate(sharing_a_phrase + near_copies))
+    weights = rows(cast_ballots(docs, stock_voters()), "doc_id", "weight")
+    assert weights == list(enumerate([1.0] * 200 + [0.1] * 10))
+
+
+def test_forty_lexicons_vote_and_no_telling_term_is_cut(spark):
+    insults = [f"z{word}z" for word in sorted(set(words(1, 1500)))]
+    texts = [" ".join([prose(n, 3000), *insults[n:], *insults[:n]]) for n in range(2, 8)]
+    texts += [prose(seed, 3000) for seed in range(10, 30)]
+    labels = frame(spark, LABELS, [(n, int(n < 6)) for n in range(len(texts))])
+    voters = Voters({word: word_terms(word) for word in insults[:40]}, {})
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels, voters)
+    learned = [terms for name, terms in model.voters.lexicons.items() if name.startswith("learned")]
+    assert len(model.voters.names) > 80 and len(insults) > 1000
+    assert set(word_terms(" ".join(insults))) <= set(np.concatenate(learned))
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, large_dir):
@@ -76,6 +132,14 @@ def test_unlisted_abuse_is_learned_from_its_company_but_not_from_copies(spark):
     assert scores[0] == scores[1] == scores[2] < 0.05 and scores[2] < scores[3] < scores[4]
     assert rows(drop_toxic(docs, model)) == rows(docs.where("doc_id != 4"))
 
+    weights = dict(zip(model.terms.tolist(), model.weights))
+    for text, score in zip(texts[:5], scores):
+        split = re.findall(r"[^\W_]+", text or "")
+        counts = Counter(t for word in split for t in find_terms(pa.array([word])).term.tolist())
+        shares = {term: n / (len(split) + 50) for term, n in counts.items()}
+        evidence = sum(weights.get(term, 0) * math.sqrt(share) for term, share in shares.items())
+        assert score == pytest.approx(1 / (1 + math.exp(-model.bias - evidence)))
+
 
 def test_abuse_is_recognised_in_unseen_forms_of_a_short_stem(spark):
     clean = [prose(seed, 40) for seed in range(200)]
