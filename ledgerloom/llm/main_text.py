@@ -3,8 +3,11 @@
 Content and clutter lie on different tag paths. A content path has much text, long blocks and much
 punctuation; menus and teasers have little of each. These features are summed per path, fused into
 one score, smoothed, and held against a threshold (after Wu et al., "Web News Extraction via Tag
-Path Feature Fusion", 2016). Smoothing is what keeps headings, lists and short paragraphs: paths
-that differ only in such tags share their scores.
+Path Feature Fusion", 2016). Only that threshold removes text. What the page says of an element
+merely weighs the scores of its paths.
+
+Smoothing is what keeps headings, lists and short paragraphs: paths that differ only in such tags
+share their scores, and so does whatever is set into the best of them.
 
 Each page is judged on its own, so nothing is shuffled and no site is a hot key.
 """
@@ -18,20 +21,27 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from ledgerloom.llm.arrays import block_udf, strings
-from ledgerloom.llm.page_blocks import HEADINGS, Block, TagPath, read_blocks
+from ledgerloom.llm.page_blocks import DOUBTFUL, HEADINGS, NAMED, Block, TagPath, read_blocks
 
 _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？،।]")
+_SENTENCE_END = re.compile(r"[.!?。！？।]\W*\Z")
+_REPLIES_HEADING = re.compile(r"(?i)(?:\w+ )?(?:comments?|repl(?:y|ies)|responses?)\W*\d*\W*")
 _MAIN_WEIGHT = 4.0
 _HEADLINE_WEIGHT = 3.0
+_REPLY_WEIGHT = 0.01
 _MAX_LINK_SHARE = 0.6
+_MAX_SIGNATURE_CHARS = 60
+_SENTENCE = 35.0  # the ratio of a block that holds one ordinary sentence
+_FURNITURE_HANDICAP = 10.0  # so that a page with nothing else does not yield its footer
 
 
 def main_text(html: Column, threshold: float = 0.5) -> Column:
-    """The article of a whole page: its blocks in page order, one per line.
+    """The article of a whole page, however long: its blocks in page order, one per line.
 
     Character references are decoded, and white space in a block becomes one space; ``<br>`` ends a
-    block. A path is content if its smoothed score is ``threshold`` times the page's best, or more.
-    Null, and a page that has only furniture, give an empty text. Broken markup is repaired.
+    block. A block is content if its smoothed score is ``threshold`` times the page's best, or more,
+    so paths that tie are all kept. Null, and a page that has only furniture, give an empty text.
+    Broken markup is repaired. Every row is judged alone, and an empty table stays empty.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -43,16 +53,43 @@ def main_text(html: Column, threshold: float = 0.5) -> Column:
 def extract_main_text(html: str, threshold: float = 0.5) -> str:
     """``main_text`` for one page."""
     blocks = read_blocks(html)
+    scores = score_blocks(blocks)
+    least = threshold * max(scores, default=0)
+    return "\n".join(block.text for block, score in zip(blocks, scores) if score >= least > 0)
+
+
+def score_blocks(blocks: list[Block]) -> list[float]:
+    """The fused and smoothed score of each block's path."""
+    if not blocks:
+        return []
     features: dict[TagPath, _PathFeatures] = defaultdict(_PathFeatures)
     for block in blocks:
         features[block.path].add(block)
-    blocks = [block for block in blocks if not _is_link_list(block.path, features[block.path])]
-
-    scores = _smoothed({block.path: features[block.path] for block in blocks}, blocks)
-    least = threshold * max(scores.values(), default=0)
-    chosen = [place for place, block in enumerate(blocks) if scores[block.path.region] >= least]
-    chosen = _with_headline(_without_stray_heading(chosen, blocks), blocks)
-    return "\n".join(blocks[place].text for place in chosen)
+    prose = {path: own for path, own in features.items() if not _is_link_list(path, own)}
+    replies = _reply_regions([block for block in blocks if block.path in prose])
+    regions = _region_scores(prose, blocks, replies)
+    best = max(regions, key=regions.get)
+    if regions[best] <= 0:
+        return [0.0] * len(blocks)
+
+    own = [n for n, block in enumerate(blocks) if block.path.region is best and block.path in prose]
+    usual = max(ratios.per_block() for path, ratios in prose.items() if path.region is best)
+    sources = {block.path.region: block.path.region for block in blocks}
+    for place, block in enumerate(blocks):
+        if block.path.region not in replies and _is_set_into(best, block.path, place, own):
+            sources[block.path.region] = best
+
+    likeness = _likeness_to_prose(prose, usual)
+    scores = []
+    for block in blocks:
+        path, source = block.path, sources[block.path.region]
+        share = path.weight / source.weight if path.weight < source.weight else 1.0
+        if path is path.region and source is not path:
+            share *= DOUBTFUL  # bare text in an inserted container is mostly a label or a slogan
+        share *= 1 + 2 * likeness[path.region, path.weight]
+        scores.append(regions[source] * min(1.0, share))
+    scores = _with_links_between(scores, [block.path in prose for block in blocks])
+    return _with_headings_following_text(scores, blocks)
 
 
 @dataclass(slots=True)
@@ -70,13 +107,17 @@ class _PathFeatures:
         self.n_marks += len(_PUNCTUATION.findall(block.text))
         self.holders.add(block.holder)
 
+    def per_block(self) -> float:
+        """A weighted geometric mean of the ratios of text and of punctuation to blocks."""
+        amount = (self.n_chars - self.n_link_chars + 1) ** 0.75 * (self.n_marks + 1) ** 0.25
+        return amount / self.n_blocks
+
     def fused(self) -> float:
-        """A weighted geometric mean of text and punctuation, each per container and per block.
+        """That mean, blended with the same per container.
 
         An article's paragraphs share one container, while comments and teasers each have their own.
         """
-        amount = (self.n_chars - self.n_link_chars + 1) ** 0.75 * (self.n_marks + 1) ** 0.25
-        return amount / (len(self.holders) ** 0.75 * self.n_blocks**0.25)
+        return self.per_block() * (self.n_blocks / len(self.holders)) ** 0.75
 
 
 def _is_link_list(path: TagPath, features: _PathFeatures) -> bool:
@@ -84,38 +125,35 @@ def _is_link_list(path: TagPath, features: _PathFeatures) -> bool:
     return not in_prose and features.n_link_chars > _MAX_LINK_SHARE * features.n_chars
 
 
-def _smoothed(features: dict[TagPath, _PathFeatures], blocks: list[Block]) -> dict[TagPath, float]:
-    """Per region, the sum over its paths, raised to the score of the content that it is part of."""
-    scores: dict[TagPath, float] = defaultdict(float)
+def _is_headline(block: Block) -> bool:
+    return block.path.tag == "h1" and block.path.weight >= NAMED
+
+
+def _region_scores(
+    features: dict[TagPath, _PathFeatures], blocks: list[Block], replies: set[TagPath]
+) -> dict[TagPath, float]:
+    """Per region, the weighted sum over its paths."""
+    scores = {block.path.region: 0.0 for block in blocks}
     for path, own in features.items():
-        scores[path.region] += own.fused() * (_MAIN_WEIGHT if path.in_main else 1)
+        scores[path.region] += own.fused() * path.weight * (_MAIN_WEIGHT if path.in_main else 1)
+    for region in scores:
+        scores[region] *= _REPLY_WEIGHT if region in replies else 1
+        scores[region] -= _FURNITURE_HANDICAP if region.weight <= NAMED else 0
     for region in _headline_regions(blocks, scores):
         scores[region] *= _HEADLINE_WEIGHT
-    if not scores:
-        return scores
-
-    best = max(scores, key=scores.get)
-    places = [place for place, block in enumerate(blocks) if block.path.region is best]
-    for place, block in enumerate(blocks[: places[-1]]):
-        path = block.path
-        inserted = place > places[0] and path.outer_region is best
-        around = place >= places[0] - 1 and path.region is best.outer_region
-        leads_in = best.article is not None and path.article is best.article
-        if (inserted or leads_in or (around and path.tag != "p")) and path is not path.region:
-            scores[path.region] = scores[best]
     return scores
 
 
 def _headline_regions(blocks: list[Block], scores: dict[TagPath, float]) -> set[TagPath]:
-    """The region of the first text of some weight after each ``h1``.
+    """The region of the first text of some weight after each headline.
 
     If that is one of several parts of the headline's own container, the others count too.
     """
     regions, headline = set(), None
-    least = max(scores.values(), default=0) / (2 * _HEADLINE_WEIGHT)
+    least = max(scores.values()) / (2 * _HEADLINE_WEIGHT)
     for block in blocks:
         region = block.path.region
-        if block.path.tag == "h1":
+        if _is_headline(block):
             headline = region
         elif headline and scores[region] >= least:
             if region not in regions and region.outer_region is headline and headline.outer_region:
@@ -125,19 +163,84 @@ def _headline_regions(blocks: list[Block], scores: dict[TagPath, float]) -> set[
     return regions
 
 
-def _without_stray_heading(chosen: list[int], blocks: list[Block]) -> list[int]:
-    """A last subheading goes with the rejected text that it heads, such as the comments."""
-    if len(chosen) < 2 or chosen[-1] + 1 == len(blocks):
-        return chosen
-    last, rejected = blocks[chosen[-1]].path, blocks[chosen[-1] + 1].path
-    is_stray = last.tag in HEADINGS - {"h1"} and rejected.starts_with(last.parent)
-    return chosen[:-1] if is_stray else chosen
+def _reply_regions(blocks: list[Block]) -> set[TagPath]:
+    """The regions that follow an article and open like readers' comments, however long they are.
+
+    An article is a headline and the container of the first sentence after it. Comments open with a
+    heading that says so or, in a container beside the article's, with their author's name.
+    """
+    start = next((n for n, block in enumerate(blocks) if _is_headline(block)), len(blocks))
+    sentences = (
+        block.path
+        for block in blocks[start + 1 :]
+        if block.path.weight > NAMED and _SENTENCE_END.search(block.text[-8:])
+    )
+    if (opening := next(sentences, None)) is None:
+        return set()
+    end = max(n for n, block in enumerate(blocks) if block.path is opening)
+    for place, block in enumerate(blocks[end + 1 :], end + 1):
+        if block.path.tag in HEADINGS and _REPLIES_HEADING.fullmatch(block.text):
+            earlier = {one.path.region for one in blocks[:place]}
+            return {later.path.region for later in blocks[place:]} - earlier
+    beside = [block for block in blocks[end + 1 :] if block.path.region is not opening.region]
+    if len(beside) < 2 or beside[0].path.starts_with(opening.region) or not _signs(*beside[:2]):
+        return set()
+    is_lead_in = opening.article is not None and beside[0].path.article is opening.article
+    return set() if is_lead_in else {block.path.region for block in beside}
+
+
+def _signs(first: Block, second: Block) -> bool:
+    """Whether a block looks like the name over a comment. A byline or caption does not."""
+    return (
+        first.path.tag not in HEADINGS | {"figcaption"}
+        and len(first.text) <= _MAX_SIGNATURE_CHARS
+        and not first.text.lower().startswith("by ")
+        and not _SENTENCE_END.search(first.text)
+        and first.holder is second.holder
+    )
+
+
+def _is_set_into(best: TagPath, path: TagPath, place: int, own: list[int]) -> bool:
+    """Whether a block belongs with the best region, whose blocks stand at the ``own`` places."""
+    inserted = own[0] < place < own[-1] and path.starts_with(best)
+    around = own[0] - 1 <= place < own[-1] and path.region is best.outer_region and path.tag != "p"
+    same_article = best.article is not None and path.article is best.article
+    return inserted or around or (same_article and (place < own[-1] or path.outer_region is best))
+
+
+def _likeness_to_prose(features: dict[TagPath, _PathFeatures], usual: float) -> dict[tuple, float]:
+    """Per region and weight, from 0 to 1, how near its best path comes to the article's ratio."""
+    likeness: dict[tuple, float] = defaultdict(float)
+    for path, own in features.items():
+        part = (path.region, path.weight)
+        likeness[part] = max(likeness[part], min(1.0, own.per_block() / min(usual, _SENTENCE)))
+    return likeness
+
 
+def _with_links_between(scores: list[float], is_prose: list[bool]) -> list[float]:
+    """A list of links scores no more than the text on either side of it."""
+    limited = list(scores)
+    for places in (range(len(scores)), range(len(scores) - 1, -1, -1)):
+        beside = 0.0
+        for place in places:
+            beside = scores[place] if is_prose[place] else beside
+            limited[place] = min(limited[place], beside)
+    return limited
 
-def _with_headline(chosen: list[int], blocks: list[Block]) -> list[int]:
-    """A headline often has a container of its own, just before the content. A logo is a link."""
-    if not chosen or any(blocks[place].path.tag == "h1" for place in chosen):
-        return chosen
-    before = range(max(0, chosen[0] - 3), chosen[0])
-    headlines = [p for p in before if blocks[p].path.tag == "h1" and not blocks[p].n_link_chars]
-    return headlines[-1:] + chosen
+
+def _with_headings_following_text(scores: list[float], blocks: list[Block]) -> list[float]:
+    """A headline just before the content takes its score, and a last heading that of what it heads.
+
+    So a headline is kept though it has a container of its own, and "Comments" goes with them.
+    """
+    top = max(scores)
+    content = [place for place, score in enumerate(scores) if score == top]
+    first, last = content[0], content[-1]
+    if not any(blocks[place].path.tag == "h1" for place in content):
+        before = range(first - 1, max(-1, first - 4), -1)
+        headlines = (n for n in before if _is_headline(blocks[n]) and not blocks[n].n_link_chars)
+        scores[next(headlines, first)] = top
+    if first < last < len(blocks) - 1 and blocks[last].path.tag in HEADINGS - {"h1"}:
+        if blocks[last + 1].path.starts_with(blocks[last].path.parent):
+            scores[last] = scores[last + 1]
+    return scores

@@ -1,4 +1,8 @@
-"""A web page as a list of text blocks, each with its root-to-leaf tag path."""
+"""A web page as a list of all its visible text blocks, each with its root-to-leaf tag path.
+
+What a page says about a block element, by its tag, role or names, becomes a weight of the paths
+through it. Nothing visible is left out here, and inline elements have no weight.
+"""
 
 import re
 from dataclasses import dataclass, field
@@ -37,9 +41,18 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies respond share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
-# Words in class names by which a header says that it heads the article and not the site.
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<=[A-Za-z])\d+")
+# Words by which a name marks content, and words that tell only of shape or place.
+_CONTENT_WORDS = frozenset("article blog body content entry main post story text".split())
+_SHAPE_WORDS = frozenset(
+    "area articles bar block bottom box buttons container icons inner item items left links list "
+    "outer page panel posts right section side signup site slot stories thread top unit wrap "
+    "wrapper".split()
+)
+# The weight of an element whose tag or role says that it is furniture, whose name says so
+# (``ad-slot``), and whose name has such a word but may mean something else (``share-price``).
+DECLARED, NAMED, DOUBTFUL = 0.001, 0.1, 0.3
+
+_NAME_WORD = re.compile(r"\d*[A-Z]?[a-z]+|[A-Z]+|(?<=[A-Za-z])\d+")
 _STATE_NAME = re.compile(
     r"(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]\S*|comments[-_](?:open|closed)(?!\S))"
 )
@@ -52,7 +65,8 @@ class TagPath:
     """The block elements from the root down to a text. Inline tags are left out.
 
     Its ``region`` is its longest beginning that ends in a layout element: the paragraphs, headings
-    and lists of one container have different paths, but one region.
+    and lists of one container have different paths, but one region. Its ``weight`` is the product
+    of those of its elements.
     """
 
     tag: str = ""
@@ -61,17 +75,19 @@ class TagPath:
     outer_region: "TagPath | None" = None
     article: "TagPath | None" = None
     in_main: bool = False
+    weight: float = 1.0
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
-    def step(self, tag: str, names: tuple[str, ...], is_layout: bool) -> "TagPath":
+    def step(self, tag: str, names: tuple, is_layout: bool, weight: float) -> "TagPath":
         """The path one element longer. Equal steps give the same object."""
-        if (tag, names) not in self.children:
-            path = self.children[tag, names] = TagPath(tag, self)
+        key = (tag, names, weight)
+        if key not in self.children:
+            path = self.children[key] = TagPath(tag, self, weight=self.weight * weight)
             path.region = path if is_layout else self.region
             path.outer_region = self.region if is_layout else self.outer_region
             path.article = path if tag == "article" else self.article
             path.in_main = self.in_main or tag in ("article", "main")
-        return self.children[tag, names]
+        return self.children[key]
 
     def starts_with(self, other: "TagPath") -> bool:
         """Whether this path is the other one, or leads through it."""
@@ -91,7 +107,7 @@ class Block(NamedTuple):
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, without what the page itself marks as furniture."""
+    """The visible blocks in page order."""
     root, top = html_tree.parse(html), TagPath()
     top.region = top
     _retag_by_role(root)
@@ -118,17 +134,18 @@ def read_blocks(html: str) -> list[Block]:
                 pending.append((element.tail, stack[-1][4]))
             continue
 
-        tag, names = child.tag, _names(child)
+        tag = child.tag
         is_block = tag in _PROSE or tag in _LAYOUT
         if pending and (is_block or tag == "br"):
             close_block(path, holder)
-        if _is_unseen(child) or child not in wrappers and _is_furniture(child, names, path):
+        if _is_unseen(child):
             pending.append((child.tail or "", in_link))
             continue
         if is_block:
-            is_layout = _lays_out(child, names)
+            names, is_layout = _names(child), _lays_out(child)
+            weight = 1.0 if child in wrappers else _weight(child, names, path)
             # Among containers without a name, the one with the headline has a path of its own.
-            path = path.step(tag, names or ("h1",) * (child in anchored), is_layout)
+            path = path.step(tag, names or ("h1",) * (child in anchored), is_layout, weight)
             holder = child if (is_layout or tag == "li") and _holds_blocks(child) else holder
         in_link = in_link or (tag == "a" and "href" in child.attrib)
         stack.append((child, iter(child), path, holder, in_link))
@@ -163,23 +180,23 @@ def _words(heading: Element) -> list[str]:
     return [] if _holds_blocks(heading) else "".join(heading.itertext()).split()
 
 
-def _names(element: Element) -> tuple[str, ...]:
-    """The words of class and id. ``post-1`` and ``post-2`` are alike, but not ``c1`` and ``c2``.
+def _names(element: Element) -> tuple[frozenset[str], ...]:
+    """The words of each class and the id. ``post-1`` is like ``post-2``, but ``c1`` unlike ``c2``.
 
     A name such as ``no-ads`` or ``tag-social`` tells of an element's state or topic, and not what
     it is.
     """
     if "class" not in element.attrib and "id" not in element.attrib:
         return ()
-    names = _STATE_NAME.sub(" ", f"{element.get('class', '')} {element.get('id', '')}")
-    return tuple(word.lower() for word in _NAME_WORD.findall(names))
+    names = _STATE_NAME.sub(" ", f"{element.get('class', '')} {element.get('id', '')}").split()
+    return tuple(frozenset(map(str.lower, _NAME_WORD.findall(name))) for name in names)
 
 
-def _lays_out(element: Element, names: tuple[str, ...]) -> bool:
-    """A plain section only divides running text, and a cell that holds paragraphs is a column."""
+def _lays_out(element: Element) -> bool:
+    """A section without a class only divides running text. A cell of paragraphs is a column."""
     if element.tag == "td":
         return _holds_blocks(element)
-    return element.tag in _LAYOUT and (element.tag != "section" or bool(names))
+    return element.tag in _LAYOUT and (element.tag != "section" or "class" in element.attrib)
 
 
 def _holds_blocks(element: Element) -> bool:
@@ -198,25 +215,31 @@ def _is_unseen(element: Element) -> bool:
     )
 
 
-def _is_furniture(element: Element, names: tuple[str, ...], path: TagPath) -> bool:
-    """Whether the page marks the element as not its content. The article's own header is content.
+def _weight(element: Element, names: tuple[frozenset[str], ...], path: TagPath) -> float:
+    """How likely a block element is to hold content, by what the page says of it.
 
-    The names of a heading tell its topic, and those within a code listing tell its syntax.
+    The article's own header is content. The names of a heading tell its topic, and those within a
+    code listing its syntax. A name that plainly marks content outweighs the element's other names.
     """
-    names_tell = element.tag not in HEADINGS and path.tag != "pre"
-    is_header = "header" in (element.tag, *names[:1])
-    return (
-        element.tag in _FURNITURE_TAGS
-        or element.get("role") in _FURNITURE_ROLES
-        or (names_tell and not _FURNITURE_WORDS.isdisjoint(names))
-        or (is_header and not path.in_main and _ARTICLE_WORDS.isdisjoint(names))
-    )
+    is_header = element.tag == "header" or any("header" in name for name in names[:1])
+    heads_site = is_header and not path.in_main and all(map(_CONTENT_WORDS.isdisjoint, names))
+    if element.tag in _FURNITURE_TAGS or element.get("role") in _FURNITURE_ROLES:
+        return DECLARED
+    if element.tag in HEADINGS or path.tag == "pre":
+        return 1.0
+    if heads_site:
+        return DECLARED if element.tag == "header" or names[0] == {"header"} else NAMED
+    marked = [name for name in names if not _FURNITURE_WORDS.isdisjoint(name)]
+    if not marked or any(name and name <= _CONTENT_WORDS for name in names):
+        return 1.0
+    others = (name - _FURNITURE_WORDS - _CONTENT_WORDS - _SHAPE_WORDS for name in marked)
+    return NAMED if any(all(map(str.isdigit, words)) for words in others) else DOUBTFUL
 
 
 def _around_headlines(root: Element) -> tuple[set[Element], set[Element]]:
     """The elements that hold an ``h1`` or ``main``, and those of them that hold most of the text.
 
-    These wrappers are never furniture: some sites put the whole page in a form, or in an element
+    These wrappers have full weight: some sites put the whole page in a form, or in an element
     called ``sidebar-layout``.
     """
     sizes: dict[Element, int] = {}

@@ -2,12 +2,15 @@
 
 import html
 import re
+from collections import defaultdict
+from html.parser import HTMLParser
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import page_blocks
 from ledgerloom.llm.main_text import extract_main_text, main_text
 from ledgerloom.llm.queries import extract_articles
 from tests.comparison import rows
@@ -25,6 +28,7 @@ MENU = "<ul>" + '<li><a href="/x">Another section of the site</a>' * 12 + "</ul>
 COMMENT = "I was there on Monday, and honestly, it looked fine to me. Well done, all of you!"
 COMMENTS = f'<div class="k"><b>someone</b><p>{COMMENT}</p></div>' * 9
 LEGAL = "All rights reserved. We use cookies, as everyone does."
+INLINE = ("a", "b", "br", "em", "i", "img", "input", "link", "meta", "span", "strong")
 SOUP = ["<p>", "</p>", "<div>", "</div>", "<td>", "<table>", "<h1>", "<a href>", "<br>", "x", "&"]
 
 LAYOUTS = {
@@ -68,6 +72,14 @@ LAYOUTS = {
         {f"<article><p>{COMMENT}</article>" * 3}</section></article>""",
     "names in one word": f"""<div>{TITLE}<div class=adsbygoogle><p>Buy one, now!</div>{BODY}
         <ol class=commentlist><li>{COMMENT}</ol></div>""",
+    "body that can be shared": f"""<article>{TITLE}
+        <div class="article-body share-enabled">{BODY}</div></article><div>{LEGAL}</div>""",
+    "body with only a doubtful name": f'<article>{TITLE}<div class="share-enabled">{BODY}</div>',
+    "post in a widget": f"""<div class="widget Blog">{SMALL_TITLE}{BODY}</div>
+        <div class="widget HTML"><p>{LEGAL * 3}</div>{MENU}""",
+    "adverts between paragraphs": f"""<article>{TITLE}
+        {BODY.replace("<h2>", f"<div class='ad-slot-2'><p>{COMMENT}</div><div>Advert</div><h2>")}
+        <div class=share-buttons><p>{LEGAL}</div><aside><p>{COMMENT}</aside></article>""",
 }
 
 
@@ -76,6 +88,82 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract_main_text(LAYOUTS[layout]) == ARTICLE
 
 
+INSERTIONS = {
+    "inline": (
+        '<p>It closed at <span class="share-price">$4.10</span> today.',
+        ["It closed at $4.10 today."],
+    ),
+    "topic as an id": (
+        f'<section id="social-security"><h2>Pensions</h2><p>{FIRST}</section>',
+        ["Pensions", FIRST],
+    ),
+    "topic as a class": (f'<div class="share-price"><p>{FIRST}</div>', [FIRST]),
+    "generated id": ('<p id="4ad3">Short.', ["Short."]),
+    "note in a bare div": (f'<div class="note">{SECOND}</div>', [SECOND]),
+    "list of sources": (
+        '<ul class=s><li><a href="/1">Report</a><li><a href="/2">Map</a></ul>',
+        ["Report", "Map"],
+    ),
+}
+
+
+@pytest.mark.parametrize("insertion", INSERTIONS)
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_no_name_and_no_link_removes_text_from_an_article(container, insertion):
+    markup, lines = INSERTIONS[insertion]
+    page = f"{MENU}<{container}>{TITLE}{BODY}{markup}<p>{FIRST}</{container}><footer>{LEGAL}"
+    assert extract_main_text(page) == "\n".join([ARTICLE, *lines, FIRST])
+
+
+@pytest.mark.parametrize("opening", ["<b>Kim</b>", "<div>Kim wrote:</div>", "<h3>1 comment</h3>"])
+def test_one_long_comment_does_not_displace_a_short_article(opening):
+    page = f"<div>{TITLE}<p>{FIRST}</div><div><div>{opening}<p>{COMMENT * 20}</div></div>"
+    assert extract_main_text(page) == f"Harbour news\n{FIRST}"
+
+
+class PlainRatios(HTMLParser):
+    """The method at its simplest: the container whose paths have most text and punctuation."""
+
+    def __init__(self, page: str) -> None:
+        super().__init__()
+        self.path, self.blocks = [], []
+        self.feed(page)
+
+    def handle_starttag(self, tag: str, _: list) -> None:
+        if tag not in INLINE:
+            self.handle_endtag("p")
+            self.path.append(tag)
+            self.blocks.append((tuple(self.path), []))
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag in self.path:
+            del self.path[self.path.index(tag) :]
+            self.blocks.append((tuple(self.path), []))
+
+    def handle_data(self, text: str) -> None:
+        if "body" in self.path:
+            self.blocks[-1][1].append(text)
+
+    def article(self) -> str:
+        texts = [(path, " ".join("".join(parts).split())) for path, parts in self.blocks]
+        scores = defaultdict(float)
+        for path in {path for path, text in texts if text}:
+            own = [text for other, text in texts if text and other == path]
+            n_marks = len(re.findall("[.,;:!?]", "".join(own)))
+            scores[path[:-1]] += len("".join(own)) * (n_marks + 1) / len(own)
+        best = max(scores, key=scores.get)
+        return "\n".join(text for path, text in texts if text and path[:-1] == best)
+
+
+def test_the_ratios_alone_find_every_article_of_some_length(small_dir, monkeypatch):
+    pages = {p["html"]: extract_main_text(p["html"]) for p in stored_rows(small_dir, "pages")}
+    pages = {page: text for page, text in pages.items() if len(text) > 300 and text.count(".") > 3}
+    assert len(pages) > 150
+    assert [PlainRatios(page).article() for page in pages] == list(pages.values())
+    monkeypatch.setattr(page_blocks, "_weight", lambda *_: 1.0)
+    assert list(map(extract_main_text, pages)) == list(pages.values())
+
+
 def test_a_code_listing_keeps_its_comments():
     listing = '<pre><code>x = 1 <span class="token comment"># one</span></code></pre>'
     assert extract_main_text(f"<article>{TITLE}{BODY}{listing}") == f"{ARTICLE}\nx = 1 # one"
