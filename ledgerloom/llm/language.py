@@ -37,12 +37,15 @@ class LanguageModel:
     prototypes: np.ndarray
 
 
-def fit_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, dimensions: int = 2048, max_languages: int = 2000
+) -> LanguageModel:
     """Bundle the trigrams of every ``text`` into a prototype of its ``lang``.
 
     Rows with a null in either column, or without a letter, teach nothing; repeated rows count each
     time. Tasks count trigrams before the shuffle, whose key includes the trigram, so a dominant
-    language is spread like any other. Only languages times ``dimensions`` numbers are collected.
+    language is spread like any other. Only languages times ``dimensions`` numbers are collected,
+    and more than ``max_languages`` labels are refused as a sign of the wrong column.
     """
     if dimensions < 256 or dimensions % 64:
         raise ValueError("dimensions must be a multiple of 64, and 256 or more.")
@@ -56,9 +59,12 @@ def fit_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
         .select("lang", F.posexplode("part").alias("dimension", "value"))
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))
+        .limit(max_languages * dimensions + 1)
         .toArrow()
         .sort_by([("lang", "ascending"), ("dimension", "ascending")])
     )
+    if len(sums) > max_languages * dimensions:
+        raise ValueError(f"The documents have more than {max_languages} languages.")
     prototypes = sums["value"].to_numpy().reshape(-1, dimensions)
     return LanguageModel(tuple(sums["lang"].to_pylist()[::dimensions]), _unit_rows(prototypes))
 

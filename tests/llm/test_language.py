@@ -1,11 +1,13 @@
 """Language identification: held-out accuracy, the vector algebra, and odd texts."""
 
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.arrays import mix
 from ledgerloom.llm.language import fit_languages, identify_language, keep_identified
 from ledgerloom.llm.queries import predict_languages
 from tests.comparison import rows
@@ -57,6 +59,33 @@ def test_the_score_is_the_cosine_of_the_trigram_weights(spark, model):
     assert found == [("en", pytest.approx(cosine, abs=0.07)) for cosine in exact]
 
 
+def test_every_guess_equals_binding_and_bundling_trigram_by_trigram(spark, small_dir):
+    @cache
+    def letter(character: str, place: int) -> np.ndarray:
+        bits = np.unpackbits(mix(ord(character) << 32 | np.arange(4)).view(np.uint8))
+        return np.roll(1 - 2 * bits.astype(int), 64 * (2 - place))
+
+    def profile(texts: list[str]) -> np.ndarray:
+        plain = "".join(c.lower()[0] if c.isalpha() else "\0" for c in f" {' '.join(texts)} ")
+        counts = Counter(plain[n : n + 3] for n in range(len(plain) - 2) if plain[n + 1] != "\0")
+        bound = {t: letter(t[0], 0) * letter(t[1], 1) * letter(t[2], 2) for t in counts}
+        bundle = sum(round(8 * count**0.5) * bound[trigram] for trigram, count in counts.items())
+        return bundle / np.linalg.norm(bundle)
+
+    given = [(d["doc_id"], d["text"], d["lang"]) for d in stored_rows(small_dir, "documents")[:150]]
+    languages = sorted({lang for *_, lang in given})
+    prototypes = np.array([profile([t for _, t, own in given if own == one]) for one in languages])
+    cosines = [prototypes @ profile([text]) for _, text, _ in given]
+    fitted = fit_languages(documents(spark, given), dimensions=256)
+    found = guesses(spark, fitted, [text for _, text, _ in given])
+    assert found == [(languages[c.argmax()], pytest.approx(max(c.max(), 0))) for c in cosines]
+
+
+def test_too_many_languages_are_refused_before_they_are_collected(spark):
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_languages(documents(spark, [(1, ENGLISH, name) for name in "abc"]), max_languages=2)
+
+
 def test_a_long_text_is_read_to_its_end(spark, model):
     text = f"{ENGLISH} " * 10_000 + f"{RUSSIAN} " * 30_000
     assert [lang for lang, _ in guesses(spark, model, [text, ENGLISH])] == ["ru", "en"]
