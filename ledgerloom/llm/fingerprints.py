@@ -30,6 +30,7 @@ def fingerprint(text: Column, tuple_size: int = 2) -> Column:
 
     Null is the empty text. A text shorter than a k-mer is its own only k-mer, and one with fewer
     k-mers than ``tuple_size`` has all of them in every tuple. Of equal hashes the earlier is less.
+    Each row is taken alone, however long its text, so an empty table stays empty.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:

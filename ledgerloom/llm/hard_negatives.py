@@ -71,7 +71,8 @@ def mine_hard_negatives(
             .agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
         )
         search = partial(_find_negatives, n_negatives, shares)
-        found = tiling.search(checkpoint(anchors.join(positives, "id")), candidates, search, _NEGATIVE)
+        with_windows = checkpoint(anchors.join(positives, "id"))
+        found = tiling.search(with_windows, candidates, search, _NEGATIVE)
         triples = _merged_heaps(found, ["anchor_id", "positive_id"], "negative", n_negatives)
         return checkpoint(triples).select(
             "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"

@@ -34,8 +34,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit numbers). All pieces but a document's last are full. A
-    null or empty text is just ``end_id``. Every row is cut, whatever its id; other columns are
-    ignored.
+    null or empty text is just ``end_id``. Every row is cut, whatever its id or length; other
+    columns are ignored, and an empty table gives no pieces.
     """
     encoder = per_worker(lambda: TokenEncoder(tokenizer_json))
 
@@ -69,7 +69,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns
     are carried along, except that the two new ones replace any of their names. Among pieces of one
     length, the order of ``doc_id`` and ``piece`` decides; repeated rows each get a place of their
-    own.
+    own. No pieces give no rows.
     """
     columns = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     stored = materialize(

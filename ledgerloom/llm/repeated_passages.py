@@ -50,7 +50,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_rows: int = 4096)
 
     A null text is empty, and a null id comes last. Rows that repeat id and text are one document
     and get the same result; different texts under one id are ordered by hash. Other columns are
-    ignored.
+    ignored. Texts of any length are searched whole, and an empty table gives no rows.
     """
     result = pa.struct({"spans": _SPANS, "kept": pa.binary()})
     cut = arrays.block_udf(_cut_bytes, result)(_utf8("row.text"), "hits")

@@ -87,6 +87,7 @@ def encode_pieces(model: PieceModel, text: Column) -> Column:
     """The ids of the whole text, without start or end ids. Null and empty texts have none.
 
     A character outside the vocabulary becomes its bytes, or the unknown id if the model has none.
+    Texts of any length are encoded whole, each row alone, so an empty table stays empty.
     """
     return arrays.block_udf(_encoder(model), TOKEN_IDS, BLOCK_BYTES)(_valid(text))
 

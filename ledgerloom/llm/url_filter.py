@@ -37,7 +37,8 @@ def judge_urls(
     a tie goes to the longer host, then to ``block``. With no fitting rule, ``rule`` is null and the
     verdict is ``default``. A rule without a host or verdict is ignored; its null path is empty.
 
-    Repeated rows and null ids are kept as they are, and other columns are ignored.
+    Repeated rows and null ids are kept as they are, and other columns are ignored. Addresses of any
+    length are judged whole. An empty table of pages gives no rows.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     located = pages.select(

@@ -64,7 +64,7 @@ def test_every_character_is_split_as_by_the_library(spark, vocabulary, library):
     texts = ["".join(f"a{c}'s  {c}1" for c in some) for some in batched(characters, 500)]
     encoded = encode_texts(documents(spark, enumerate(texts)), vocabulary).select("doc_id", "ids")
     found = encoded.toArrow().sort_by("doc_id")["ids"].to_pylist()
-    assert [text[1] for text, ids in zip(texts, found) if ids != library.encode_ordinary(text)] == []
+    assert [t[1] for t, ids in zip(texts, found) if ids != library.encode_ordinary(t)] == []
 
 
 def test_split_characters_and_unknown_ids_are_decoded(spark, vocabulary, library):

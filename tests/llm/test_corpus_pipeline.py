@@ -12,7 +12,7 @@ LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
 
 def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
-    clean = {n: prose(n, 150) for n in range(100)}
+    clean = {n: prose(n, 150) for n in range(99)} | {99: prose(99, 150_000)}
     toxic = {n: f"{prose(n, 150)} stupid idiot scum" for n in range(100, 120)}
     unreadable = {200: None, 201: "", 202: "12 34 56", 203: "γειά σου κόσμε"}
     copies = {300: clean[1], 301: f"{clean[2]} and more"}
@@ -36,7 +36,9 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     expected = clean | {400: f"{prose(400, 150)} []"}
     assert rows(docs, "doc_id", "text", "n_chars") == [(n, t, len(t)) for n, t in expected.items()]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
-    assert rows(packed.where("length(ids) = 4 * length"), "doc_id") == [(n,) for n in expected]
+    pieces = rows(packed.where("length(ids) = 4 * length"), "doc_id", "piece")
+    assert [doc_id for doc_id, piece in pieces if piece == 0] == list(expected)
+    assert {doc_id for doc_id, piece in pieces if piece} == {99} and len(pieces) == packed.count()
 
 
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import fingerprints
+from ledgerloom.llm import arrays, fingerprints
 from ledgerloom.llm.fingerprints import fingerprint, likeness
 from tests.comparison import rows
 from tests.llm.corpus import documents, prose
@@ -34,6 +34,29 @@ def test_each_tuple_holds_the_least_kmers_of_its_function_in_text_order():
         assert places == sorted(np.argsort(hashes)[:3])
 
 
+def test_whole_fingerprints_equal_the_definition(spark):
+    def mix(number: int) -> int:
+        return int(arrays.mix(np.array([number % 2**64], np.uint64))[0])
+
+    def by_definition(text: str) -> str:
+        data = text.encode()
+        kmers = [mix(int.from_bytes(data[n : n + 8], "little")) for n in range(len(data) - 7)]
+        earlier = (kmers[:place].count(kmer) for place, kmer in enumerate(kmers))
+        numbered = [mix(kmer + n) if n else kmer for kmer, n in zip(kmers, earlier)]
+        digits = ""
+        for rotation in range(0, 2**32, 2**32 // fingerprints.N_TUPLES):
+            ranked = sorted((((k >> 32) - rotation) % 2**32, n) for n, k in enumerate(numbered))
+            hashed = 0
+            for place in sorted(place for _, place in ranked[:2]):
+                hashed = (hashed ^ numbered[place]) * int(arrays.ODD_MULTIPLIER) % 2**64
+            digits += f"{hashed >> 48:04x}"
+        return digits
+
+    texts = ["12345678", "ab" * 40, "é😀語" * 9, prose(1, 200), prose(2, 30) * 3]
+    found = documents(spark, enumerate(texts)).select("doc_id", fingerprint(F.col("text")))
+    assert rows(found) == list(enumerate(map(by_definition, texts)))
+
+
 def test_likeness_falls_with_the_edit_distance(spark):
     one, two, three, four = (prose(seed, 30_000) for seed in range(4))
     variants = [one + two, one + two + "!", two + one, one + three, three + four, (one + two) * 2]

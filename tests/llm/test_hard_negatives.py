@@ -23,10 +23,12 @@ def brute_force(vectors: list[tuple], every: int) -> list[tuple]:
     whole = [(n, [math.floor(256 * x) for x in vector], label) for n, vector, label in vectors]
     triples = []
     for anchor, own, own_label in (row for row in whole if row[0] % every == 0):
-        scored = [(sum(starmap(mul, zip(own, v))), n, label) for n, v, label in whole if n != anchor]
+        others = (row for row in whole if row[0] != anchor)
+        scored = [(sum(starmap(mul, zip(own, v))), n, label) for n, v, label in others]
         scored.sort(key=lambda row: (-row[0], row[1]))
         for best, positive, _ in [row for row in scored if row[2] == own_label][:5]:
-            inside = [r for r in scored if r[2] != own_label and 30 * best <= 100 * r[0] <= 90 * best]
+            unlike = (r for r in scored if r[2] != own_label)
+            inside = [r for r in unlike if 30 * best <= 100 * r[0] <= 90 * best]
             for rank, (score, negative, _) in enumerate(inside[:10], 1):
                 triples.append((anchor, positive, rank, negative, best, score))
     return sorted(triples)
@@ -52,7 +54,7 @@ def test_sums_that_wrap_around_on_the_way_do_no_harm():
 
 def test_each_level_takes_seven_products_even_for_one_row(monkeypatch):
     levels, multiply = [], strassen._multiply
-    monkeypatch.setattr(strassen, "_multiply", lambda a, b, n: levels.append(n) or multiply(a, b, n))
+    monkeypatch.setattr(strassen, "_multiply", lambda *a: levels.append(a[2]) or multiply(*a))
     strassen.inner_products(np.ones((1, 64), np.int64), np.ones((1, 64), np.int64))
     assert [levels.count(level) for level in (2, 1, 0)] == [1, 7, 49]
 
@@ -90,7 +92,8 @@ def test_odd_rows(spark):
         (9, [5e6 + 0.01, 3.0], 4),
     ]
     faulty = [None, [0.5, None], [0.5, np.nan], [np.inf, 0.5], [1e300, 0.5]]
-    unusable = [*((20 + n, v, 1) for n, v in enumerate(faulty)), (30, [0.5], None), (None, [0.5], 1)]
+    unusable = [(20 + n, vector, 1) for n, vector in enumerate(faulty)]
+    unusable += [(30, [0.5], None), (None, [0.5], 1)]
     assert mined(spark, [*usable, *usable[:6], *unusable], 1) == brute_force(usable, 1) != []
 
 
