@@ -23,7 +23,10 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the toxic documents. Null and empty texts stay."""
+    """Drop the toxic documents, judging each by its whole text, however long.
+
+    Null and empty texts stay, repeated rows share their fate, and an empty table stays empty.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -31,26 +34,36 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents that resemble none of the corpus's languages, and those without a letter.
 
     Languages are learned from the rows that have a ``lang``. If none has, nothing can be judged and
-    all rows stay.
+    all rows stay, so an empty table stays empty. Null and empty texts have no letter, long ones are
+    read whole, and repeated rows share their fate.
     """
     model = fit_languages(docs)
     return keep_identified(docs, model) if model.languages else docs
 
 
 def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that shares 80% of its five-word shingles, once."""
+    """Keep the least id of each group that shares 80% of its five-word shingles, once.
+
+    Null and blank texts, and rows without an id, are nobody's copies and stay. Long texts are
+    compared whole, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes that occurred earlier, and recount ``n_chars``. All rows stay."""
+    """Cut passages of 100 bytes that occurred earlier, and recount ``n_chars``. All rows stay.
+
+    A null text stays null, as does its count. Long texts are searched whole, repeated rows are one
+    document, and an empty table stays empty.
+    """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 4096.
 
-    A null or empty text is just the end-of-document id.
+    A null or empty text is just the end-of-document id, and a long one is cut into several pieces.
+    Repeated rows are each packed, and an empty table gives no rows.
     """
     tokenizer = read_vocabulary(PACKING_TOKENIZER).decode()
     return pack_pieces(cut_pieces(docs, tokenizer, END_OF_DOCUMENT))
