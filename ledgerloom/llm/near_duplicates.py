@@ -9,9 +9,9 @@ tried as a star around its most central member. Then, wherever a bucket still sp
 components, its members are compared across components, in tiles of bounded size. No link that could
 join two components is skipped.
 
-A passage that many documents quote also crowds buckets, but links nothing. Before any comparison,
-such buckets therefore lose the members that have too many shingles of their own to be anyone's near
-copy.
+A template or a much-quoted passage also fills buckets, but links nothing. Documents that look like
+this have their own shingles counted: those that no document of another component has. Two texts
+differ in at least the own shingles of both, which proves most of them apart without pairing them.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
+from ledgerloom.llm.pair_checks import checked_pairs
 from ledgerloom.llm.signatures import SKETCHED, Scheme
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.joins import lookup
@@ -41,8 +42,8 @@ def near_duplicate_groups(
     links reach, and that document is kept.
 
     A null or blank text has no shingle and no link. A row without an id has no link, a null
-    component, and is kept. Rows that share an id each get a row, and are linked. Other columns are
-    ignored.
+    component, and is kept. Rows that share an id each get a row, and are linked. Texts of any
+    length count whole, other columns are ignored, and an empty table gives no rows.
     """
     scheme = Scheme(shingle_words, Fraction(str(threshold)))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
@@ -61,14 +62,22 @@ def near_duplicate_groups(
     crowds = members.groupBy("id").agg(F.sum("size").alias("crowd"))
     suspects = checkpoint(sets.join(crowds, "id").select("id", "crowd", "sketch"))
     suspect_texts = checkpoint(texts.join(suspects.select("id"), "id", "left_semi"))
-    members = _without_loners(members, suspect_texts, scheme, tile_rows)
 
-    def joined_by(candidates: DataFrame, known: DataFrame) -> DataFrame:
-        return connected_components(_confirmed(candidates, suspect_texts, scheme).union(known))
+    def checked(candidates: DataFrame) -> DataFrame:
+        return checkpoint(checked_pairs(checkpoint(candidates), suspect_texts, scheme, tile_rows))
 
-    components = joined_by(_star_pairs(members, suspects, scheme), copies)
-    across = _pairs_across(members, components, suspects, scheme, tile_rows)
-    components = joined_by(across, components)
+    def joined_by(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        return connected_components(pairs.where("similar").drop("similar").union(known))
+
+    stars = checked(_star_pairs(members, suspects, scheme))
+    components = joined_by(stars, copies)
+    unsettled = checkpoint(_unsettled(members, components))
+    measured = checkpoint(_lookalikes(unsettled, stars, tile_rows))
+    if not measured.isEmpty():
+        counts = checkpoint(_own_shingles(measured, suspect_texts, scheme))
+        unsettled = checkpoint(_without_loners(unsettled, counts, scheme))
+    across = _pairs_across(unsettled, suspects, scheme, tile_rows)
+    components = joined_by(checked(across), components)
 
     component = F.coalesce("component", "id")
     return sketched.join(components, F.col("id") == F.col("node"), "left").select(
@@ -84,7 +93,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with its columns unchanged.
 
-    Of rows that repeat both id and text one stays, also if the id is null.
+    Of rows that repeat both id and text one stays, also if the id is null. Null and blank texts
+    stay, and so an empty table stays empty.
     """
     dropped = near_duplicate_groups(docs, shingle_words, threshold).where(~F.col("kept"))
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
@@ -105,40 +115,72 @@ def _shared_buckets(sets: DataFrame, scheme: Scheme) -> DataFrame:
     return lookup(index, sizes, ["key"], "inner")
 
 
-def _without_loners(
-    members: DataFrame, texts: DataFrame, scheme: Scheme, tile_rows: int
-) -> DataFrame:
-    """The members, less those of crowded buckets that provably have no link within one.
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components, each with its ``component``.
 
-    The shingles that a text shares with any crowded one bound its similarity with each of them.
+    ``n_apart`` of a bucket's members lie outside its largest component.
     """
-    is_crowded = F.col("size") > tile_rows
-    if members.where(is_crowded).isEmpty():
-        return members
-    shingles = arrays.block_udf(scheme.shingle_lists, pa.list_(pa.int64()))
-    n_shingles, threshold = F.col("n_shingles"), scheme.threshold
-    n_shared = n_shingles - F.col("count")
-    loners = (
-        texts.join(members.where(is_crowded).select("id").distinct(), "id")
-        .select("id", shingles("text").alias("set"))
-        .select("id", F.size("set").cast("long").alias("n_shingles"), "set")
-        .select("id", "n_shingles", F.explode_outer("set").alias("shingle"))
-        .groupBy("shingle")
-        .agg(
-            F.min("id").alias("loner"),
-            F.min("n_shingles").alias("n_shingles"),
-            F.count("*").alias("n"),
-        )
-        .where(F.col("n") == 1)
-        .groupBy("loner", "n_shingles")
+    placed = members.join(components, F.col("id") == F.col("node"), "left")
+    placed = placed.select("key", "id", F.coalesce("component", "id").alias("component"))
+    buckets = (
+        placed.groupBy("key", "component")
         .count()
-        .where(n_shared * threshold.denominator < n_shingles * threshold.numerator)
+        .groupBy("key")
+        .agg((F.sum("count") - F.max("count")).alias("n_apart"))
+    )
+    return lookup(placed, buckets.where(F.col("n_apart") > 0), ["key"], "inner")
+
+
+def _lookalikes(unsettled: DataFrame, stars: DataFrame, tile_rows: int) -> DataFrame:
+    """The members whose sketches promised a link in vain, or whose bucket would take many tiles."""
+    refuted = stars.where(~F.col("similar")).select(F.explode(F.array("id", "other")).alias("id"))
+    crowded = unsettled.where(F.col("n_apart") > tile_rows)
+    documents = unsettled.select("id", "component").distinct()
+    return documents.join(refuted.union(crowded.select("id")).distinct(), "id")
+
+
+def _own_shingles(documents: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """Per document, how many of its shingles others of these have in another component, and not.
+
+    Of several texts under one id, each count is the one that makes a link likelier.
+    """
+    shingles = arrays.block_udf(scheme.shingle_lists, pa.list_(pa.int64()))
+    held = (
+        texts.join(documents, "id")
+        .withColumn("version", F.xxhash64("text"))
+        .dropDuplicates(["id", "version"])
+        .select("id", "version", "component", shingles("text").alias("set"))
+        .withColumn("shingle", F.explode_outer("set"))
+    )
+    shared = (
+        held.groupBy("shingle")
+        .agg((F.min("component") != F.max("component")).alias("is_shared"))
+        .where("is_shared")
     )
-    return checkpoint(
-        members.join(loners, (F.col("id") == F.col("loner")) & is_crowded, "left_anti")
+    return (
+        lookup(held.select("id", "version", "shingle"), shared, ["shingle"])
+        .groupBy("id", "version")
+        .agg(F.count("is_shared").alias("n"), F.count_if(F.isnull("is_shared")).alias("own"))
+        .groupBy("id")
+        .agg(F.max("n").alias("n_shared"), F.min("own").alias("n_own"))
     )
 
 
+def _without_loners(members: DataFrame, counts: DataFrame, scheme: Scheme) -> DataFrame:
+    """The members, less those that provably have no link across components within their bucket.
+
+    The proof needs the counts of all members of the bucket.
+    """
+    counted = members.join(counts, "id", "left")
+    least_own = F.when(F.count("n_own") == F.count("*"), F.min("n_own")).alias("least_own")
+    least_union = F.col("n_shared") + F.col("n_own") + F.col("least_own")
+    numerator, denominator = scheme.threshold.as_integer_ratio()
+    is_loner = F.col("n_shared") * denominator < least_union * numerator
+    buckets = counted.groupBy("key").agg(least_own).dropna()
+    may_link = lookup(counted, buckets, ["key"]).where(~is_loner.eqNullSafe(True))
+    return may_link.select(members.columns)
+
+
 def _star_pairs(members: DataFrame, suspects: DataFrame, scheme: Scheme) -> DataFrame:
     """Each member with the member of its bucket that has the most company over all buckets."""
     central = F.struct("crowd", F.bitwise_not("id"))
@@ -149,20 +191,25 @@ def _star_pairs(members: DataFrame, suspects: DataFrame, scheme: Scheme) -> Data
     )
     pairs = lookup(members, hubs, ["key"], "inner").where(F.col("id") != F.col("other"))
     may_link = arrays.block_udf(scheme.may_link, pa.bool_())
-    pairs = _with_both(_distinct_pairs(pairs), suspects.select("id", "sketch"))
-    return pairs.where(may_link("left", "right")).select("id", "other")
+    sketches = suspects.select("id", "sketch")
+    return (
+        pairs.select("id", "other")
+        .distinct()
+        .join(sketches.toDF("id", "left"), "id")
+        .join(sketches.toDF("other", "right"), "other")
+        .where(may_link("left", "right"))
+        .select("id", "other")
+    )
 
 
 def _pairs_across(
-    members: DataFrame, components: DataFrame, suspects: DataFrame, scheme: Scheme, tile_rows: int
+    placed: DataFrame, suspects: DataFrame, scheme: Scheme, tile_rows: int
 ) -> DataFrame:
     """The close pairs of every bucket whose two sides lie in different components.
 
     A bucket's members are dealt into slots of about ``tile_rows``. The last slots hold its largest
     component, and need not meet each other. Every other two slots meet in one tile.
     """
-    placed = members.join(components, F.col("id") == F.col("node"), "left")
-    placed = placed.select("key", "id", F.coalesce("component", "id").alias("component"))
     buckets = (
         placed.groupBy("key", "component")
         .count()
@@ -208,19 +255,4 @@ def _compare_tiles(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterato
             close = scheme.are_close(sketches[left], sketches[right])
             if close.any():
                 low, high = np.sort([ids[left[close]], ids[right[close]]], axis=0)
-                yield pa.record_batch({"id": low, "other": high})
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
-    are_similar = arrays.block_udf(scheme.are_similar, pa.bool_())
-    return _with_both(pairs, texts).where(are_similar("left", "right")).select("id", "other")
-
-
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    ends = F.least("id", "other"), F.greatest("id", "other")
-    return pairs.select(*ends).toDF("id", "other").distinct()
-
-
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """The pairs with the value of ``id`` as ``left``, and that of ``other`` as ``right``."""
-    return pairs.join(values.toDF("id", "left"), "id").join(values.toDF("other", "right"), "other")
+                yield pa.record_batch({"id": high, "other": low})

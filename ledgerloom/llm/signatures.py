@@ -137,12 +137,11 @@ class Scheme:
         """``are_close`` for stored sketches."""
         return pa.array(self.are_close(self.unpack(left), self.unpack(right)))
 
-    def are_similar(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        """Whether the full shingle sets of pairs of texts reach the threshold."""
-        pairs = [np.concatenate(sets) for sets in zip(*map(self.shingle_sets, (left, right)))]
-        total = np.array([len(both) for both in pairs])
-        union = np.array([len(arrays.distinct(both)) for both in pairs])
-        return pa.array((total > 0) & self._reaches(total, 2 * union - total))
+    def are_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """Whether two full shingle sets reach the threshold."""
+        both = np.sort(np.concatenate([left, right]), kind="stable")  # merges the two sorted runs
+        n_shared = np.count_nonzero(both[1:] == both[:-1])
+        return bool(n_shared and self._reaches(len(both), len(both) - 2 * n_shared))
 
     def _reaches(self, total: np.ndarray, unshared: np.ndarray) -> np.ndarray:
         """From the summed sizes and the size of the symmetric difference, in whole numbers."""

@@ -6,7 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from ledgerloom.llm import pair_checks
 from ledgerloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from ledgerloom.llm.queries import group_near_duplicates
 from ledgerloom.llm.signatures import Scheme
@@ -52,6 +54,38 @@ def test_thresholds_chains_hot_groups_and_odd_texts(spark):
     assert rows(found) == brute_force(numbered, 5)
 
 
+@pytest.fixture
+def texts_sent(monkeypatch) -> list[int]:
+    """How many texts each check of candidate pairs shuffles."""
+    counts, tile_texts = [], pair_checks.tile_texts
+
+    def counted(*arguments):
+        counts.append((sent := tile_texts(*arguments)).count())
+        return sent
+
+    monkeypatch.setattr(pair_checks, "tile_texts", counted)
+    return counts
+
+
+def test_twins_on_one_template_are_proven_apart_without_pairing_them(spark, texts_sent):
+    pages = [f"{prose(0, 2500)} {prose(seed, 500)}" for seed in range(1, 151)]
+    docs = documents(spark, enumerate(text for page in pages for text in (page, f"{page} again")))
+    found = rows(near_duplicate_groups(docs, tile_rows=8), "doc_id", "component_id")
+    assert found == [(n, n - n % 2) for n in range(300)]
+    in_stars, across = texts_sent
+    assert in_stars < 4 * 300 and across < 300
+
+
+def test_pairs_that_no_count_refutes_send_a_text_once_per_tile(spark, texts_sent):
+    # Every passage is in several pages, so that none has shingles of its own.
+    passages = [prose(seed, 300) for seed in range(1, 12)]
+    pages = [" ".join([prose(0, 1200), *two]) for two in combinations(passages, 2)]
+    numbered = dict(enumerate([*pages, f"{pages[3]} {passages[1]}"]))
+    found = near_duplicate_groups(documents(spark, numbered.items()))
+    assert rows(found) == brute_force(numbered, 5)
+    assert 0 < texts_sent[1] < 4 * len(numbered)
+
+
 def test_signatures_within_the_radius_always_share_a_key():
     scheme, random = Scheme(5, Fraction(4, 5)), np.random.default_rng(3)
     evenly = np.argsort(np.arange(scheme.n_hashes) % scheme.chunk_size, kind="stable")
