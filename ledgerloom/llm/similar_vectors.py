@@ -1,25 +1,24 @@
 """Near-duplicate embeddings, found with one small-world graph per shard.
 
-Equal vectors are reduced to one. The rest of each label are dealt into shards of bounded size, each
-shard is indexed once, and its vectors query every shard of the label; two shards meet in one task.
-Before a graph is used, an audit compares its answers with a full scan, and widens the search beam
-until enough are found. Every pair is then verified in double precision.
+Equal vectors are reduced to one. The rest of each label are dealt into shards of bounded size, and
+each shard is indexed once. Before its graph is used, an audit compares its answers with a full
+scan, and widens the search beam until enough are found. Then the bare vectors of the label query
+the graphs, so that every two shards meet once, and every pair is verified in double precision.
 
 A task passes on only link counts and a spanning forest, so a cluster of n near copies costs n rows
-and not n². A label of s shards takes s(s+1)/2 tasks, so labels should be as fine as the use allows.
+and not n². A vector meets half the shards of its label, so labels should be as fine as possible.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
-from ledgerloom.llm.small_world import SmallWorld
+from ledgerloom.llm.small_world import SmallWorld, pair_products
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.joins import lookup
 from ledgerloom.scratch import checkpoint
@@ -27,6 +26,8 @@ from ledgerloom.scratch import checkpoint
 _FIRST_BEAM = 32
 _AUDIT_PROBES = 512
 _QUERIES_AT_ONCE = 256
+_SHARDS_PER_TILE = 4  # so many shards' vectors share one copy of the graph that they query
+_USUAL_WIDTH = 128
 _ROUNDING = 1e-4  # the search works in single precision, and so must reach a little further
 _SHARDS = (
     "space binary, shard long, n_shards long, beam int,"
@@ -36,7 +37,7 @@ _LINKS = pa.schema({"id": pa.int64(), "n_links": pa.int64(), "root": pa.int64()}
 
 
 def similar_vector_groups(
-    vectors: DataFrame, threshold: float = 0.98, shard_rows: int = 8192, min_recall: float = 0.995
+    vectors: DataFrame, threshold: float = 0.98, shard_rows: int = 32768, min_recall: float = 0.995
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -46,7 +47,9 @@ def similar_vector_groups(
 
     A row has no link if its id, label or vector is null, or if the vector is empty, zero, or holds
     a null or a value that is not finite. Vectors of different lengths are not compared. A repeated
-    row is a copy like any other. Other columns are ignored.
+    row is a copy like any other. Other columns are ignored, and an empty table gives no rows.
+
+    A shard holds about ``shard_rows`` vectors of up to 128 components, or fewer wider ones.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1.")
@@ -73,14 +76,11 @@ def similar_vector_groups(
             F.first("vector").alias("vector"),
         )
     )
-    shards = checkpoint(_indexed_shards(originals, threshold, shard_rows, min_recall))
-    met = shards.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-    tiles = met.withColumns({"low": F.least("shard", "met"), "high": F.greatest("shard", "met")})
-    links = checkpoint(
-        _spread(tiles, "space", "low", "high").applyInArrow(
-            lambda pair: _link_shards(threshold, pair), "id long, n_links long, root long"
-        )
+    points = _in_shards(originals.select("digest.space", "id", "copies", "vector"), shard_rows)
+    graphs = _spread(points, "space", "shard").applyInArrow(
+        lambda shard: _index_shard(threshold, min_recall, shard), _SHARDS
     )
+    links = checkpoint(_links(points, checkpoint(graphs), threshold))
 
     components = connected_components(links.select("id", "root")).toDF("id", "component")
     groups = (
@@ -101,16 +101,28 @@ def similar_vector_groups(
     )
 
 
-def _indexed_shards(
-    originals: DataFrame, threshold: float, shard_rows: int, min_recall: float
-) -> DataFrame:
-    """One row per shard, with its vectors, its graph and the beam that passed the audit."""
-    points = originals.select("digest.space", "id", "copies", "vector")
-    sizes = points.groupBy("space").agg(F.ceil(F.count("*") / shard_rows).alias("n_shards"))
+def _in_shards(points: DataFrame, shard_rows: int) -> DataFrame:
+    load = F.sum(F.greatest(F.size("vector"), F.lit(_USUAL_WIDTH))) / _USUAL_WIDTH
+    sizes = points.groupBy("space").agg(F.ceil(load / shard_rows).alias("n_shards"))
     dealt = lookup(points, sizes, ["space"], "inner")
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("id"), F.col("n_shards")))
-    index = partial(_index_shard, threshold, min_recall)
-    return _spread(dealt, "space", "shard").applyInArrow(lambda points: index(points), _SHARDS)
+    return dealt.withColumn("shard", F.pmod(F.xxhash64("id"), F.col("n_shards")))
+
+
+def _links(points: DataFrame, graphs: DataFrame, threshold: float) -> DataFrame:
+    """What the vectors find in the graph of their own shard, and in those of all earlier ones."""
+
+    def turn(shard: str) -> Column:
+        return F.expr(f"({shard}) div {_SHARDS_PER_TILE}")
+
+    tile = ("space", "met", "turn")
+    hosts = graphs.withColumnRenamed("shard", "met").withColumn(
+        "turn", F.explode(F.sequence(turn("met"), turn("n_shards - 1")))
+    )
+    met = F.explode(F.sequence(F.lit(0), "shard")).alias("met")
+    queries = points.select("*", met, turn("shard").alias("turn")).drop("n_shards")
+    return _spread(hosts, *tile).cogroup(_spread(queries, *tile)).applyInArrow(
+        lambda graph, asked: _link_tile(threshold, graph, asked), "id long, n_links long, root long"
+    )
 
 
 def _spread(rows: DataFrame, *key: str):
@@ -119,77 +131,87 @@ def _spread(rows: DataFrame, *key: str):
     return rows.repartition(n_partitions, *key).groupBy(*key)
 
 
-class _Shard(NamedTuple):
-    ids: np.ndarray
-    copies: np.ndarray
+class AuditedIndex(NamedTuple):
+    """Unit ``vectors`` in double precision, their graph, and the ``beam`` to search it with."""
+
     vectors: np.ndarray
     graph: SmallWorld
     beam: int
 
     @classmethod
-    def restore(cls, row: dict) -> "_Shard":
-        ids, copies = (np.frombuffer(row[name], np.int64) for name in ("ids", "copies"))
-        vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
-        graph = SmallWorld.restore(
-            vectors.astype(np.float32), np.frombuffer(row["links"], np.int32)
-        )
-        return cls(ids, copies, vectors, graph, row["beam"])
+    def build(cls, vectors: np.ndarray, threshold: float, min_recall: float) -> "AuditedIndex":
+        """Index vectors that are in random order, and double the beam until the audit passes."""
+        index = cls(vectors, SmallWorld.build(vectors.astype(np.float32)), _FIRST_BEAM)
+        while index.beam < len(vectors) and index.recall(threshold) < min_recall:
+            index = index._replace(beam=2 * index.beam)
+        return index
 
     def matches(self, queries: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-        """Blocks of verified pairs of query and node. The widest beam is a full scan."""
+        """Blocks of verified pairs of query and node."""
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             block = queries[first : first + _QUERIES_AT_ONCE]
-            if self.beam >= len(self.ids):
-                query, node = np.nonzero(block @ self.vectors.T >= threshold - _ROUNDING)
-            else:
-                rounded = block.astype(np.float32)
-                query, node = self.graph.within(rounded, threshold - _ROUNDING, self.beam)
-            nodes, column = np.unique(node, return_inverse=True)
-            linked = (block @ self.vectors[nodes].T)[query, column] >= threshold
+            rounded = block.astype(np.float32)
+            query, node = self.graph.within(rounded, threshold - _ROUNDING, self.beam)
+            linked = pair_products(block, self.vectors, query, node) >= threshold
             yield first + query[linked], node[linked]
 
-
-def _index_shard(threshold: float, min_recall: float, points: pa.Table) -> pa.Table:
-    points = points.take(np.argsort(arrays.mix(points["id"].to_numpy())))
-    ids, copies = points["id"].to_numpy(), points["copies"].to_numpy()
-    vectors = points["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    def recall(self, threshold: float) -> float:
+        """The mean share of its true matches that a probe finds.
+
+        Real matches may be too rare to measure, so a probe is an indexed vector, turned in a random
+        direction until it only just matches.
+        """
+        random = np.random.default_rng(self.beam)
+        sources = self.vectors[random.permutation(len(self.vectors))[:_AUDIT_PROBES]]
+        noise = random.normal(size=sources.shape)
+        aside = _unit(noise - sources * (noise * sources).sum(axis=1, keepdims=True))
+        angle = 0.99 * np.arccos(threshold)
+        probes = _unit(np.cos(angle) * sources + np.sin(angle) * aside)
+        found = np.concatenate([query for query, _ in self.matches(probes, threshold)])
+        scans = (some @ self.vectors.T >= threshold for some in np.array_split(probes, 16))
+        exact = np.concatenate([scan.sum(axis=1) for scan in scans])
+        return float(np.mean(np.bincount(found, minlength=len(probes)) / np.maximum(exact, 1)))
+
+
+def _read_points(points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, numbers of copies and unit vectors."""
+    vectors = points["vector"].combine_chunks().flatten().to_numpy().reshape(len(points), -1)
     vectors = _unit(vectors / np.abs(vectors).max(axis=1, keepdims=True))
-    shard = _Shard(ids, copies, vectors, SmallWorld.build(vectors.astype(np.float32)), _FIRST_BEAM)
-    while shard.beam < len(ids) and _audited_recall(shard, threshold) < min_recall:
-        shard = shard._replace(beam=2 * shard.beam)
+    return points["id"].to_numpy(), points["copies"].to_numpy(), vectors
 
-    stored = {"ids": ids, "copies": copies, "vectors": vectors, "links": shard.graph.links}
+
+def _index_shard(threshold: float, min_recall: float, points: pa.Table) -> pa.Table:
+    """The shard as one row, with its graph and the beam that passed the audit."""
+    shuffled = points.take(np.argsort(arrays.mix(points["id"].to_numpy())))
+    ids, copies, vectors = _read_points(shuffled)
+    index = AuditedIndex.build(vectors, threshold, min_recall)
+    stored = {"ids": ids, "copies": copies, "vectors": vectors, "links": index.graph.links}
     return pa.table(
         {name: points[name][:1] for name in ("space", "shard", "n_shards")}
-        | {"beam": pa.array([shard.beam], pa.int32())}
+        | {"beam": pa.array([index.beam], pa.int32())}
         | {name: [values.tobytes()] for name, values in stored.items()}
     )
 
 
-def _audited_recall(shard: _Shard, threshold: float) -> float:
-    """The mean share of its true matches that a probe finds.
+def _link_tile(threshold: float, graph: pa.Table, queries: pa.Table) -> pa.Table:
+    """Per linked node and query: how many rows it links to here, and its tree's ``root``.
 
-    Real matches may be too rare to measure, so a probe is a vector of the shard, turned in a random
-    direction until it only just matches.
+    Two vectors of one shard both query it, so only what the later one finds counts.
     """
-    random = np.random.default_rng(shard.beam)
-    sources = shard.vectors[random.permutation(len(shard.ids))[:_AUDIT_PROBES]]
-    noise = random.normal(size=sources.shape)
-    aside = _unit(noise - sources * (noise * sources).sum(axis=1, keepdims=True))
-    angle = 0.99 * np.arccos(threshold)
-    probes = _unit(np.cos(angle) * sources + np.sin(angle) * aside)
-    found = np.concatenate([query for query, _ in shard.matches(probes, threshold)])
-    exact = (probes @ shard.vectors.T >= threshold).sum(axis=1)
-    return float(np.mean(np.bincount(found, minlength=len(probes)) / np.maximum(exact, 1)))
-
-
-def _link_shards(threshold: float, pair: pa.Table) -> pa.Table:
-    """Per linked vector of one shard or two: how many rows it links to, and its tree's ``root``."""
-    shards = [_Shard.restore(row) for row in pair.sort_by("shard").to_pylist()]
-    ids = np.concatenate([shard.ids for shard in shards])
-    copies = np.concatenate([shard.copies for shard in shards])
-    n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for one, other in _distinct_matches(shards, threshold):
+    if not len(graph) or not len(queries):
+        return _LINKS.empty_table()
+    (shard,) = graph.to_pylist()
+    node_ids, node_copies = (np.frombuffer(shard[name], np.int64) for name in ("ids", "copies"))
+    vectors = np.frombuffer(shard["vectors"]).reshape(len(node_ids), -1)
+    world = SmallWorld.restore(vectors.astype(np.float32), np.frombuffer(shard["links"], np.int32))
+    query_ids, query_copies, asked = _read_points(queries)
+    is_foreign = queries["shard"].to_numpy() != shard["met"]
+
+    ids, copies = np.append(node_ids, query_ids), np.append(node_copies, query_copies)
+    n_links, roots, order = np.zeros(len(ids), np.int64), np.arange(len(ids)), arrays.mix(ids)
+    for query, node in AuditedIndex(vectors, world, shard["beam"]).matches(asked, threshold):
+        counts = is_foreign[query] | (order[len(node_ids) + query] > order[node])
+        one, other = len(node_ids) + query[counts], node[counts]
         np.add.at(n_links, one, copies[other])
         np.add.at(n_links, other, copies[one])
         roots = _united(roots, one, other)
@@ -197,24 +219,6 @@ def _link_shards(threshold: float, pair: pa.Table) -> pa.Table:
     return pa.table([ids[linked], n_links[linked], ids[roots[linked]]], schema=_LINKS)
 
 
-def _distinct_matches(shards: list[_Shard], threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each linked pair once, as places in the shards' vectors laid end to end."""
-    indexed, size = shards[0], len(shards[0].ids)
-    matches = indexed.matches(shards[-1].vectors, threshold)
-    if len(shards) == 2:
-        yield from ((size + query, node) for query, node in matches)
-        return
-    # Within a shard either end may find a link, so they are gathered as one bit per pair.
-    bits = np.zeros((size, -(-size // 8)), np.uint8)
-    for query, node in matches:
-        low, high = np.sort([query[query != node], node[query != node]], axis=0)
-        np.bitwise_or.at(bits.ravel(), high * bits.shape[1] + low // 8, np.uint8(128 >> low % 8))
-    linked = np.flatnonzero(bits.any(axis=1))
-    for rows in np.array_split(linked, 1 + len(linked) // _QUERIES_AT_ONCE):
-        row, low = np.nonzero(np.unpackbits(bits[rows], axis=1))
-        yield rows[row], low
-
-
 def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Each node's least relative, once the trees of all pairs are joined."""
     while (apart := roots[one] != roots[other]).any():

@@ -58,33 +58,35 @@ class SmallWorld:
 
         From the matches in the beam, the search spreads along links in both directions for as long
         as it meets further matches. The beam thus limits the effort, but not the number of results.
+        It starts filled with the first nodes, so one as wide as the graph cannot miss any.
         """
+        size = len(self.vectors)
         nodes = np.zeros((len(queries), 1), np.int32)
         for layer in self.layers[:0:-1]:
             nodes, _ = self._search(layer, queries, nodes, _EXPANDED_AT_ONCE)
-        nodes, cosines = self._search(self.layers[0], queries, nodes, beam)
+        first_nodes = np.tile(np.arange(min(beam, size), dtype=np.int32), (len(queries), 1))
+        entries = np.hstack([first_nodes, np.where(nodes < beam, NO_NODE, nodes)])
+        nodes, cosines = self._search(self.layers[0], queries, entries, beam)
 
         # A match may be linked only to nodes just out of reach, so those are crossed too.
         passable = 1 - 2 * (1 - cosine)
         offsets, neighbours = self._both_ways
         query, place = np.nonzero(cosines >= passable)
-        node = nodes[query, place]
-        found = np.full((len(queries), len(self.vectors)), np.nan, np.float32)
-        found[query, node] = cosines[query, place]
-        while len(query):
-            active, query = np.unique(query, return_inverse=True)
-            reached = np.zeros((len(active), len(self.vectors)), bool)
-            degrees = offsets[node + 1] - offsets[node]
-            for part in arrays.blocks(degrees, 1 << 20):
+        cells, cosines = query * size + nodes[query, place], cosines[query, place]
+        seen, matches = np.zeros(len(queries) * size, bool), [cells[cosines >= cosine]]
+        seen[cells] = True
+        while len(cells := cells[cosines >= passable]):
+            query, node = np.divmod(cells, size)
+            degrees, reached = offsets[node + 1] - offsets[node], []
+            for part in arrays.blocks(degrees, 1 << 16):
                 onward = neighbours[arrays.ranges(offsets[node[part]], degrees[part])]
-                reached[np.repeat(query[part], degrees[part]), onward] = True
-            reached &= np.isnan(found[active])
-            met = np.flatnonzero(reached.any(axis=0))
-            row, column = np.nonzero(reached[:, met])
-            query, node = active[row], met[column]
-            found[query, node] = new = (queries[active] @ self.vectors[met].T)[row, column]
-            query, node = query[new >= passable], node[new >= passable]
-        return np.nonzero(found >= cosine)
+                onward += np.repeat(query[part] * size, degrees[part])
+                reached.append(arrays.distinct(onward[~seen[onward]]))
+                seen[reached[-1]] = True
+            cells = np.concatenate(reached)
+            cosines = pair_products(queries, self.vectors, *np.divmod(cells, size))
+            matches.append(cells[cosines >= cosine])
+        return np.divmod(np.concatenate(matches), size)
 
     @cached_property
     def _both_ways(self) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +101,8 @@ class SmallWorld:
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the ``beam`` nearest nodes that a best-first walk meets, and their cosines."""
-        entries = entries[:, :beam]
-        nodes = np.pad(entries, ((0, 0), (0, beam - entries.shape[1])), constant_values=NO_NODE)
+        n_unfilled = max(0, beam - entries.shape[1])
+        nodes = np.pad(entries, ((0, 0), (0, n_unfilled)), constant_values=NO_NODE)
         nodes, cosines = _best(beam, nodes, self._cosines(queries, nodes))
         waiting = nodes != NO_NODE
         seen = np.zeros((len(queries), len(layer) + 1), bool)
@@ -171,14 +173,22 @@ class SmallWorld:
 
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         row, place = np.nonzero(nodes != NO_NODE)
-        node, cosines = nodes[row, place], np.full(nodes.shape, -np.inf, np.float32)
-        step = max(1, (1 << 16) // self.vectors.shape[1])
-        for part in (slice(first, first + step) for first in range(0, len(row), step)):
-            pairs = queries.take(row[part], axis=0), self.vectors.take(node[part], axis=0)
-            cosines[row[part], place[part]] = np.einsum("ij,ij->i", *pairs)
+        cosines = np.full(nodes.shape, -np.inf, np.float32)
+        cosines[row, place] = pair_products(queries, self.vectors, row, nodes[row, place])
         return cosines
 
 
+def pair_products(
+    left: np.ndarray, right: np.ndarray, one: np.ndarray, other: np.ndarray
+) -> np.ndarray:
+    """The inner products of the rows ``one`` of ``left`` with the rows ``other`` of ``right``."""
+    products, step = np.empty(len(one), left.dtype), max(1, (1 << 16) // left.shape[1])
+    for part in (slice(first, first + step) for first in range(0, len(one), step)):
+        pairs = left.take(one[part], axis=0), right.take(other[part], axis=0)
+        products[part] = np.einsum("ij,ij->i", *pairs)
+    return products
+
+
 def _layer_sizes(size: int) -> list[int]:
     return [size, *_layer_sizes(size // _NEW_LINKS)] if size >= 2 * _NEW_LINKS else [size]
 

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ledgerloom.llm.queries import group_similar_embeddings
-from ledgerloom.llm.similar_vectors import similar_vector_groups
+from ledgerloom.llm.similar_vectors import AuditedIndex, similar_vector_groups
 from ledgerloom.llm.small_world import SmallWorld
 from tests.comparison import rows
 from tests.llm.corpus import frame, stored_rows
@@ -42,12 +43,29 @@ def test_the_graph_alone_finds_nearly_all_pairs_with_a_narrow_beam():
     assert len({query for query, _ in found}) >= 0.99 * len({query for query, _ in exact})
 
 
-def test_links_across_shards_copies_and_labels(spark):
+def test_the_audit_widens_a_beam_that_misses_matches():
+    # In many dimensions and at a wide angle, nothing leads a narrow search towards a match.
+    vectors = unit(np.random.default_rng(5).normal(size=(6000, 128)))
+    narrow, audited = (AuditedIndex.build(vectors, 0.7, least) for least in (0.0, 0.995))
+    assert narrow.recall(0.7) < 0.995 <= audited.recall(0.7)
+    assert narrow.beam < audited.beam < len(vectors)
+
+
+@pytest.mark.parametrize("size", [1, 2, 31, 33, 70])
+def test_a_graph_of_any_size_is_exact_with_a_beam_as_wide(size):
+    vectors = clustered(140)[:size].astype(np.float32)
+    found = SmallWorld.build(vectors).within(vectors, 0.9, beam=size)
+    assert sorted(zip(*found)) == list(zip(*np.nonzero(vectors @ vectors.T >= 0.9)))
+
+
+@pytest.mark.parametrize("shard_rows", [300, 70])
+def test_links_across_shards_copies_and_labels(spark, shard_rows):
     vectors = clustered(900)
     vectors = np.vstack([vectors, vectors[:50], 3 * vectors[:20]])
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
     given = frame(spark, VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    assert rows(similar_vector_groups(given, shard_rows=300)) == brute_force(vectors, labels)
+    found = similar_vector_groups(given, shard_rows=shard_rows)
+    assert rows(found) == brute_force(vectors, labels)
 
 
 def test_all_embeddings_are_grouped_as_by_brute_force(spark, small_dir):
