@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.urls import fill_template, ticker
-from ledgerloom.operators.graph import shortest_hops
+from ledgerloom.operators.graph import shortest_hops, strong_components
 from ledgerloom.schemas import DOC_TYPES, DURATIONS
 
 
@@ -28,6 +28,9 @@ class SiteAddresses:
 
 DEFAULT_SITE = SiteAddresses()
 
+# The kind of a request for a price history. Those for pages have the kind of their page.
+PRICES = "price"
+
 
 def statement_urls(
     companies: DataFrame, pages: DataFrame, site: SiteAddresses = DEFAULT_SITE
@@ -104,6 +107,31 @@ def trace_crawl(listings: DataFrame, site: SiteAddresses = DEFAULT_SITE) -> Data
     return addresses.join(hops.toDF("url", "hops"), "url", "left").select("url", "hops", "landed")
 
 
+def link_cycles(
+    sector_edges: DataFrame, listings: DataFrame, site: SiteAddresses = DEFAULT_SITE
+) -> DataFrame:
+    """The sectors, and the listing addresses, in groups that lead back to one another.
+
+    Such loops would trap a crawl and count a company twice in a roll-up. Both graphs are searched
+    in the same passes. Nodes are text, and a ``component`` is named after its first.
+    """
+
+    def nodes(rows: DataFrame, graph: str, *columns: str) -> DataFrame:
+        named = (F.when(F.isnotnull(name), F.struct(F.lit(graph), name)) for name in columns)
+        return rows.select(*(node.cast("struct<graph: string, name: string>") for node in named))
+
+    edges = nodes(sector_edges, "sectors", "parent_id", "child_id").union(
+        nodes(page_links(listings, site), "pages", "source_url", "url")
+    )
+    return strong_components(edges, nodes(listings, "pages", "url")).select(
+        "node.graph",
+        F.col("node.name").alias("node"),
+        F.col("component.name").alias("component"),
+        "component_size",
+        "on_cycle",
+    )
+
+
 def _request(
     kind: str, duration: int | None = None, doc_type: int | None = None, page: int | None = None
 ) -> Column:

@@ -90,6 +90,94 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
+def strong_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """Per ``node``: the least node of its ``component``, ``component_size`` and ``on_cycle``.
+
+    Two nodes share a component if each can be reached from the other. The nodes are the non-null
+    ends of the edges, and any further ``nodes``. No pair of nodes that is not an edge is ever made.
+
+    Nodes are numbered at random, and each learns the least number that reaches it and the least
+    that it reaches. Where the two are equal, they name its component. An edge between nodes that
+    differ in either lies on no cycle, so the rest falls into parts, which are treated alike.
+    """
+    edges = checkpoint(edges.toDF("source", "target").distinct())
+    is_loop = F.col("source").eqNullSafe(F.col("target")).alias("has_loop")
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), is_loop)
+    if nodes is not None:
+        ends = ends.union(nodes.withColumn("has_loop", F.lit(False)))
+    numbered = checkpoint(
+        ends.dropna()
+        .groupBy("node")
+        .agg(F.bool_or("has_loop").alias("has_loop"))
+        .sortWithinPartitions(F.xxhash64("node"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    open_edges = _between(edges, numbered.select("node", "id")).select("from", "to")
+    open_edges = checkpoint(open_edges.where(F.col("from") != F.col("to")).toDF("source", "target"))
+    settled = numbered.select("id", F.col("id").alias("group")).limit(0)
+    while not open_edges.isEmpty():
+        labels = checkpoint(_least_both_ways(open_edges))
+        is_settled = F.col("above") == F.col("below")
+        settled = settled.union(labels.where(is_settled).select("id", "above"))
+        parts = labels.where(~is_settled).select("id", F.struct("above", "below"))
+        inside = _between(open_edges, parts).where(F.col("from") == F.col("to"))
+        open_edges = checkpoint(inside.select("source", "target"))
+
+    grouped = numbered.join(settled, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    components = grouped.groupBy("group").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
+    on_cycle = (F.col("has_loop") | (F.col("component_size") > 1)).alias("on_cycle")
+    return lookup(grouped, components, ["group"]).select(
+        "node", "component", "component_size", on_cycle
+    )
+
+
+def _between(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """The edges whose two ends have a value, with those as ``from`` and ``to``."""
+    with_source = lookup(edges, values.toDF("source", "from"), ["source"], "inner")
+    return lookup(with_source, values.toDF("target", "to"), ["target"], "inner")
+
+
+def _least_both_ways(edges: DataFrame) -> DataFrame:
+    """Per ``id``, the least node ``above`` and ``below`` it, itself included.
+
+    Labels flow along the edges and, in the same passes, against them. As in ``shortest_hops``, a
+    way skips a source that has only one way in, and it ends at a source that has none. A node that
+    loses all its ways in one direction lies on no cycle, and is left out.
+    """
+    ways = edges.selectExpr(
+        """stack(6,
+            true, source, target, source,   false, target, source, target,
+            true, NULL, source, source,     false, NULL, source, source,
+            true, NULL, target, target,     false, NULL, target, target
+        ) AS (forward, source, target, label)"""
+    )
+    own_label = F.when(F.col("source").isNull(), F.col("label").cast("decimal(38, 0)"))
+    progress = None
+    while True:
+        repeats = ways.groupBy("forward", "source", "target")
+        ways = checkpoint(repeats.agg(F.min("label").alias("label")))
+        nodes = ways.groupBy("forward", F.col("target").alias("id")).agg(
+            F.min("label").alias("least"),
+            F.count("source").alias("n_ways"),
+            F.min("source").alias("only"),
+        )
+        earlier, progress = progress, ways.agg(F.count("source"), F.sum(own_label)).first()
+        if progress == earlier or progress[0] == 0:
+            break
+        onward = F.when(F.col("n_ways") > 1, F.col("source")).otherwise(F.col("only"))
+        sources = nodes.withColumnRenamed("id", "source")
+        offers = lookup(ways.dropna(), sources, ["forward", "source"], "inner").select(
+            "forward", F.explode(F.array(onward, F.lit(None))), "target", "least"
+        )
+        ways = ways.where(F.col("source").isNull()).union(offers)
+
+    sides = {"above": F.col("forward"), "below": ~F.col("forward")}
+    labels = (F.min(F.when(side, F.col("least"))).alias(name) for name, side in sides.items())
+    return nodes.where(F.col("n_ways") > 0).groupBy("id").agg(*labels).dropna()
+
+
 def _unit_paths(edges: DataFrame) -> DataFrame:
     return edges.toDF("source", "target").dropna().withColumn("length", F.lit(1))
 
