@@ -50,6 +50,12 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
     return as_rejects(unroutable, "route_items", F.col("route"), detail=F.col("kind"))
 
 
+def mentioned_symbols(feed: DataFrame) -> DataFrame:
+    """The ``stock_symbol`` of every storable record that is about a company."""
+    about_companies = route_items(feed).where(F.col("route") != "sector")
+    return about_companies.select(F.col("entity_key").alias("stock_symbol")).dropna()
+
+
 def hourly_activity(routed: DataFrame) -> DataFrame:
     """Routed records per clock hour and route, rejects included. A repeated one counts once."""
     return (
