@@ -130,8 +130,9 @@ class _OpenElements:
                 stack[row:] = [SubElement(stack[row - 1], "tr")]
         else:
             del stack[tables[-1] + 1 :]
-        if tag not in _SECTIONS:
-            stack.append(SubElement(stack[-1], tag, attributes))
+        element = SubElement(stack[-1], tag, attributes)
+        if tag not in _SECTIONS:  # an empty element marks where a row group starts or ends
+            stack.append(element)
 
     def end(self, tag: str) -> None:
         if tag == "table":
@@ -139,8 +140,10 @@ class _OpenElements:
                 del self.stack[self.tables.pop() :]
         elif tag == self.stack[-1].tag and tag not in _IGNORED:
             self.stack.pop()
+        elif tag in _SECTIONS:
+            self.start_table_part(tag, {})
         elif tag in _TABLE_PARTS:
-            self._close("tr" if tag in _SECTIONS else tag, {"table"})
+            self._close(tag, {"table"})
         elif not self._close(tag, _TABLE_PARTS) and tag in ("br", "p"):
             self.add(Element(tag))
 

@@ -6,6 +6,7 @@ native expressions.
 
 import sys
 from collections.abc import Callable
+from functools import partial
 from typing import Any, NamedTuple
 from xml.etree.ElementTree import Element
 
@@ -15,10 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ledgerloom.functions import html_tree
+from ledgerloom.functions import html_tree, table_grid
 
 # The code travels with the UDF, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(html_tree)
+cloudpickle.register_pickle_by_value(table_grid)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TEXTS = pa.list_(pa.string())
@@ -47,6 +49,16 @@ def inner_tokens(path: str) -> Selector:
     return Selector(path, _inner_tokens, _TEXTS)
 
 
+def grids(path: str) -> Selector:
+    """Once per page, the tables at ``path`` as a browser lays them out.
+
+    A row has its ``row_no`` among the rows of all these tables, the first token of the cell that
+    covers each column as ``texts``, and as ``first_width`` how many columns the first cell covers.
+    """
+    row = pa.struct({"row_no": pa.int32(), "first_width": pa.int32(), "texts": _TEXTS})
+    return Selector(".", partial(_grids, path), pa.list_(pa.list_(row)))
+
+
 def scrape(html: Column, **selectors: Selector) -> Column:
     """A struct with one array per selector, in document order. Each page is parsed once."""
     result_type = pa.struct({name: pa.list_(s.value_type) for name, s in selectors.items()})
@@ -75,3 +87,22 @@ def _link(element: Element) -> dict[str, str | None]:
 
 def _inner_tokens(element: Element) -> list[str]:
     return [token for child in element for text in child.itertext() if (token := text.strip())]
+
+
+def _grids(path: str, tree: Element) -> list[list[tuple]]:
+    tables = tree.findall(path)
+    own_rows = {row for table in tables for row in table}
+    numbers = {row: n for n, row in enumerate(filter(own_rows.__contains__, tree.iter("tr")))}
+    return [
+        [
+            (numbers[row], cells.count(cells[0]), list(map(_first_token, cells)))
+            for row, cells in table_grid.lay_out(table)
+            if cells
+        ]
+        for table in tables
+    ]
+
+
+def _first_token(cell: Element | None) -> str | None:
+    texts = () if cell is None else cell.itertext()
+    return next(filter(None, map(str.strip, texts)), None)

@@ -32,6 +32,7 @@ class SiteLayout:
     company_links: str = ".//table[@id='main']//td[@align='right']/a[@href]"
     next_page_links: str = ".//td[@class='nav_b']//a[@href]"
     unit_notes: str = ".//td[@class='bubblemiddle']"
+    data_tables: str = ".//table[@class='ipos']"
     data_rows: str = ".//table[@class='ipos']//tr"
 
 

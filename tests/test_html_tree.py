@@ -24,7 +24,8 @@ def repaired(page: str) -> str:
         ("<table><td>a", "<table><tr><td>a</td></tr></table>"),
         (
             "<table><thead><tr><td>a</thead><tbody><td>b",
-            "<table><tr><td>a</td></tr><tr><td>b</td></tr></table>",
+            "<table><thead></thead><tr><td>a</td></tr><thead></thead>"
+            "<tbody></tbody><tr><td>b</td></tr></table>",
         ),
         ("<table><tr><td><b>a<td>b", "<table><tr><td><b>a</b></td><td>b</td></tr></table>"),
         ("<ul><li>a<li>b</ul>", "<ul><li>a</li><li>b</li></ul>"),
