@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.literals import constant_table
@@ -58,6 +58,11 @@ class LabelDictionary:
 
         return type(self)(combined(self.lines, other.lines), combined(self.rules, other.rules))
 
+    def checksum(self) -> Column:
+        """A number that changes with any line or rule."""
+        hashes = self.lines.select(F.xxhash64("*")).union(self.rules.select(F.xxhash64("*")))
+        return hashes.toDF("hash").agg(F.zeroifnull(F.bit_xor("hash"))).scalar()
+
 
 def standard_rules(spark: SparkSession) -> DataFrame:
     """``STANDARD_RULES`` as a table."""

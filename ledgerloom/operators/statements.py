@@ -36,26 +36,32 @@ def filter_statements(raw: DataFrame, selections: Mapping[str, Column]) -> DataF
     return raw.select(F.explode(matched).alias("selection"), "*").dropna(subset="selection")
 
 
+def document_shape() -> Column:
+    """A document with data is a ``statement``, one with a date or figure ``eps``, else ``bare``."""
+    has_eps = F.col("period_ending").isNotNull() | F.col("eps").isNotNull()
+    return F.when(F.col("data").isNotNull(), "statement").when(has_eps, "eps").otherwise("bare")
+
+
 def describe_documents(raw: DataFrame) -> DataFrame:
     """Replace ``data`` by the document's ``shape`` and its counts of labels and values."""
-    has_eps = F.col("period_ending").isNotNull() | F.col("eps").isNotNull()
-    shape = F.when(F.col("data").isNotNull(), "statement").when(has_eps, "eps").otherwise("bare")
     lists = F.map_values("data")
     counts = {
         "n_labels": F.array_size(lists),
         "n_tokens": F.array_size(F.flatten(F.array_compact(lists))),
     }
-    return raw.withColumns({"shape": shape, **counts}).drop("data")
+    return raw.withColumns({"shape": document_shape(), **counts}).drop("data")
 
 
-def with_roles(raw: DataFrame) -> DataFrame:
+def with_roles(raw: DataFrame, collection: DataFrame | None = None) -> DataFrame:
     """Add each document's ``role``, and give untyped statements their duration and type.
 
     Early crawls stored no type: a symbol's first six documents are its statements, in ``SLOTS``
     order, and the rest are EPS figures. Only those six are looked up, and they join back on the
-    unique ``seq``, so a symbol with very many documents is no hot key.
+    unique ``seq``, so a symbol with very many documents is no hot key. If ``raw`` is a part of a
+    ``collection``, positions count over all of that.
     """
-    leading = first_rows(_untyped_keys(raw), ["stock_symbol"], ["seq"], len(SLOTS), "position")
+    untyped = _untyped_keys(raw if collection is None else collection)
+    leading = first_rows(untyped, ["stock_symbol"], ["seq"], len(SLOTS), "position")
     is_complete = F.count("*").over(Window.partitionBy("stock_symbol")) == len(SLOTS)
     slots = leading.select("seq", "position", is_complete.alias("_complete"))
     return _with_role(raw.join(slots, "seq", "left")).drop("position")
@@ -70,14 +76,8 @@ def classify_by_position(raw: DataFrame) -> DataFrame:
     documents = others.unionByName(
         lookup(numbered, symbols, ["stock_symbol"]), allowMissingColumns=True
     )
-    is_statement = F.col("role") == "statement"
     return _with_role(documents.withColumn("position", F.col("position").cast("int"))).select(
-        "seq",
-        "stock_symbol",
-        "position",
-        "role",
-        F.when(is_statement, F.col("duration")).alias("duration"),
-        F.when(is_statement, F.col("doc_type")).alias("doc_type"),
+        "seq", "stock_symbol", "position", "role", *_slot(F.col("role"))
     )
 
 
@@ -219,6 +219,31 @@ def eps_documents(raw: DataFrame, validated: DataFrame) -> DataFrame:
     return raw.where(is_untyped()).join(passed_on, "seq", "left_semi")
 
 
+def movable_documents(raw: DataFrame, validated: DataFrame) -> DataFrame:
+    """The judged documents that a late one could give another type. An EPS figure stays one."""
+    placed = validated.where(F.col("status") != "eps").select("seq")
+    return raw.where(is_untyped()).join(placed, "seq", "left_semi")
+
+
+def verdicts(validated: DataFrame, dictionary: LabelDictionary) -> DataFrame:
+    """Each document's ``status``, with the type and the dictionary that it was judged under."""
+    version = dictionary.checksum().alias("dictionary")
+    return validated.select("seq", "stock_symbol", "status", *_slot(_role_of("status")), version)
+
+
+def due_documents(documents: DataFrame, earlier: DataFrame, dictionary: LabelDictionary):
+    """Of ``documents`` with roles, those without a verdict that still holds, with any ``earlier``.
+
+    Only keys and types are read, and no document's data.
+    """
+    was, role = _role_of("status"), F.col("role")
+    now = documents.select("seq", F.struct(role, *_slot(role)).alias("now"))
+    has_moved = F.col("now") != F.struct(was.alias("role"), "duration", "doc_type")
+    may_pass = (was == "statement") & (F.col("status") != "ok")
+    is_due = has_moved | (may_pass & (F.col("dictionary") != dictionary.checksum()))
+    return now.join(earlier, "seq", "left").where(F.col("status").isNull() | is_due).drop("now")
+
+
 def statement_rejects(validated: DataFrame, stage: str) -> DataFrame:
     """The documents that are neither usable nor EPS figures. The detail names unknown labels."""
     rejected = validated.where(~F.col("status").isin("ok", "eps"))
@@ -231,6 +256,16 @@ def is_untyped() -> Column:
     return F.col("stock_symbol").isNotNull() & F.col("doc_type").isNull()
 
 
+def _role_of(status: str) -> Column:
+    is_role = F.col(status).isin("no_symbol", "too_few_documents", "eps")
+    return F.when(is_role, F.col(status)).otherwise("statement")
+
+
+def _slot(role: Column) -> list[Column]:
+    """Duration and type, which only a statement has."""
+    return [F.when(role == "statement", F.col(n)).alias(n) for n in ("duration", "doc_type")]
+
+
 def _untyped_keys(raw: DataFrame) -> DataFrame:
     return raw.where(is_untyped()).select("seq", "stock_symbol")
 
