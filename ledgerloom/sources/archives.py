@@ -30,6 +30,12 @@ def read_raw_statements(spark: SparkSession, path: str, file_format: str = "json
     return _read_archive(spark, path, file_format, INPUT_SCHEMAS["raw_statements"])
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of a dump that may be damaged, as it is, with the address of its ``file``."""
+    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
+    return lines.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+
+
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     """The six-field lines of price files kept as ``stock_symbol=<symbol>/seq=<download>/*``.
 
