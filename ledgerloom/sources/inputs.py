@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.labels import LabelDictionary, standard_rules
 from ledgerloom.schemas import INPUT_SCHEMAS, LABEL_RULE
+from ledgerloom.sources import warc
 from ledgerloom.sources.database import Database
 from ledgerloom.sources.filesystem import Folder
 
@@ -16,7 +17,8 @@ from ledgerloom.sources.filesystem import Folder
 class Inputs:
     """A folder of input tables. ``inputs["companies"]`` scans one.
 
-    Tables that a given ``database`` holds are read from there instead.
+    Tables that a given ``database`` holds are read from there instead. The pages may also be a
+    crawl archive or a folder of them, ``landed_pages.warc``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, database: Database | None = None):
@@ -30,6 +32,8 @@ class Inputs:
             return self._replaced[name]()
         if self._database and name in self._database.tables:
             return self._database.read_table(self.spark, name)
+        if name == "landed_pages" and self._folder.exists(f"{name}.warc"):
+            return warc.read_pages(self.spark, self._folder.path(f"{name}.warc"))
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     def path(self, name: str) -> str:
