@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.jobs.arrivals import load_delivery
+from ledgerloom.jobs.dumps import load_dump
 from ledgerloom.jobs.refresh import STAGES, refresh
 from ledgerloom.plans import (
     companies,
@@ -61,11 +62,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("plan", choices=PLANS, metavar="PLAN")
     run.add_argument("--output", help="new folder for the result; without it, some rows are shown")
     run.add_argument("--no-refresh", action="store_true", help="use the warehouse as it is")
+    run.add_argument("--where", action="append", help="SQL condition on the documents to process")
+    run.add_argument("--budget", type=int, help="seconds of refetching per host")
 
     load = add_command("refresh", _refresh, needs_warehouse=True)
     load.add_argument("--stage", action="append", choices=STAGES, help="default: all stages")
     add_command("deliver", _deliver, needs_warehouse=True)
 
+    dump = commands.add_parser("load-dump", help=_load_dump.__doc__)
+    dump.set_defaults(command=_load_dump)
+    dump.add_argument("dump", help="file or folder of JSON lines")
+    dump.add_argument("--warehouse", required=True, help="warehouse folder")
+
     stream = add_command("stream", _follow_stream, needs_warehouse=True)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files land")
@@ -87,6 +95,11 @@ def _run_plan(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.plan} reads only its input, so it takes no --warehouse.")
     given = {"warehouse_dir": options.warehouse, "refresh_first": not options.no_refresh}
     settings = {name: value for name, value in given.items() if name in parameters}
+    for option, name in (("where", "conditions"), ("budget", "budget_seconds")):
+        if (value := getattr(options, option)) is not None:
+            if name not in parameters:
+                raise SystemExit(f"{options.plan} takes no --{option}.")
+            settings[name] = value
     result = plan(build_session(), options.data, **settings)
     if options.output:
         result.write.parquet(options.output)
@@ -107,6 +120,12 @@ def _deliver(options: argparse.Namespace) -> None:
     load_delivery(Inputs(spark, options.data), Warehouse(spark, options.warehouse))
 
 
+def _load_dump(options: argparse.Namespace) -> None:
+    """add a dump's documents to the collection, and quarantine its damaged lines"""
+    with Warehouse(build_session(), options.warehouse).transaction() as transaction:
+        load_dump(options.dump, transaction)
+
+
 def _follow_stream(options: argparse.Namespace) -> None:
     """apply the files that land in a folder to the warehouse"""
     spark = build_session()

@@ -28,3 +28,8 @@ def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: StructTyp
     return spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(F.lit(text), ArrayType(schema)))
     )
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows. The planner knows that, and removes the joins and unions that read them."""
+    return spark.range(0).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)

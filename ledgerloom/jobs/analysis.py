@@ -1,5 +1,6 @@
-"""What is made from a refreshed warehouse: a summary per company, and the next crawl's requests."""
+"""What is made for people and for the downloader: summaries, audits and the next requests."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.functions.ratios import RANKER_STATS
+from ledgerloom.jobs.relational import current_table
 from ledgerloom.jobs.reports import with_eps_and_stats
-from ledgerloom.operators import fetch_lists, fundamentals, market, pages
+from ledgerloom.operators import fetch_lists, fundamentals, market, pages, quality, refetch, wide
+from ledgerloom.operators.fetch_lists import PRICES
 from ledgerloom.operators.merge import latest
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Transaction
@@ -49,9 +52,28 @@ def plan_crawl(inputs: Inputs, transaction: Transaction) -> None:
     figures = pages.extract_eps(pages.scrape_filings(landed, ["eps"]))
     requests = [
         fetch_lists.statement_urls(companies, landed),
-        fetch_lists.price_urls(companies, inputs["price_lines"]).withColumn("kind", F.lit("price")),
+        fetch_lists.price_urls(companies, inputs["price_lines"]).withColumn("kind", F.lit(PRICES)),
         fetch_lists.sector_urls(pages.scrape_listings(landed), landed),
         fetch_lists.next_eps_urls(figures, landed).withColumn("kind", F.lit("eps")),
     ]
     combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), requests)
     transaction.replace(tables.FETCH_LIST, combined.distinct())
+
+
+def plan_refetches(
+    inputs: Inputs, transaction: Transaction, budget_seconds: int | Mapping[str, int] | None = None
+) -> None:
+    """Write when each stored page and price history is to be fetched again, with its request."""
+    history = refetch.fetch_history(inputs["landed_pages"], inputs["price_lines"])
+    gains = refetch.expected_gains(history)
+    transaction.replace(tables.REFETCH_SCHEDULE, refetch.schedule_refetches(gains, budget_seconds))
+
+
+def audit_wide_table(inputs: Inputs, transaction: Transaction) -> None:
+    """Write how each row that the reports now read differs from the relational input."""
+    companies, rows = (
+        current_table(table, inputs, transaction)
+        for table in (tables.COMPANIES, tables.FULL_FINANCIALS)
+    )
+    audit = quality.compare_wide_rows(wide.newest_wide_rows(inputs["full_financials"]), rows)
+    transaction.replace(tables.TRANSFER_AUDIT, audit.join(companies, "company_id", "left"))

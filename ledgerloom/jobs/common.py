@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.operators import rekey, wide
+from ledgerloom.operators import rekey
 from ledgerloom.operators.directory import Directory
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.labels import LabelDictionary
@@ -36,8 +36,6 @@ def imported(table: Table, inputs: Inputs) -> DataFrame:
         case tables.COMPANIES:
             companies = rekey.natural_companies(inputs["companies"], inputs["sectors"])
             return companies.withColumn("is_listed", F.lit(True))
-        case tables.COMPANY_FINANCIALS:
-            return wide.newest_wide_rows(inputs["full_financials"])
     return rekey.natural_history(inputs[table.name], inputs["companies"], table.rule.key)
 
 
@@ -46,6 +44,13 @@ def is_imported(table: Table, snapshot: Snapshot) -> bool:
     return f"imports/{table.name}" in snapshot.progress
 
 
+def last_given_id(table: Table, inputs: Inputs, snapshot: Snapshot) -> int:
+    """The greatest id of the relational input, as of its import. New rows count on from it."""
+    if (noted := snapshot.progress.get(f"imports/{table.name}")) is not None:
+        return noted
+    return inputs[table.name].agg(F.max(table.id_column)).first()[0] or 0
+
+
 def stored(table: Table, inputs: Inputs, snapshot: Snapshot, with_lineage=False) -> DataFrame:
     """The state that a load starts from: the imported rows, with all that was loaded on top."""
     rows = snapshot.read(table, with_lineage=True)
@@ -75,6 +80,8 @@ def known_companies(inputs: Inputs, snapshot: Snapshot, only_listed: bool = Fals
 
 def current_dictionary(inputs: Inputs, snapshot: Snapshot) -> LabelDictionary:
     """The input dictionary, and the aliases that were accepted into the warehouse."""
+    if not snapshot.has(tables.LABEL_DICTIONARY):
+        return inputs.dictionary
     lines, rules = snapshot.read(tables.LABEL_DICTIONARY), snapshot.read(tables.LABEL_RULES)
     return inputs.dictionary.extended(LabelDictionary(lines.where("is_alias"), rules))
 
@@ -82,8 +89,7 @@ def current_dictionary(inputs: Inputs, snapshot: Snapshot) -> LabelDictionary:
 def import_table(inputs: Inputs, transaction: Transaction, table: Table) -> None:
     """Put the relational input beneath whatever the table holds. Only the first call does work."""
     if not is_imported(table, transaction):
-        transaction.replace(table, stored(table, inputs, transaction, with_lineage=True))
-        transaction.progress[f"imports/{table.name}"] = 1
+        _write_import(inputs, transaction, table, stored(table, inputs, transaction, True))
 
 
 def merge_into(inputs: Inputs, transaction: Transaction, table: Table, updates: DataFrame) -> None:
@@ -101,8 +107,7 @@ def merge_into(inputs: Inputs, transaction: Transaction, table: Table, updates:
         before = transaction.read(table, True).unionByName(history, allowMissingColumns=True)
     else:
         before = stored(table, inputs, transaction, with_lineage=True)
-    transaction.replace(table, table.rule.apply(before, updates))
-    transaction.progress[f"imports/{table.name}"] = 1
+    _write_import(inputs, transaction, table, table.rule.apply(before, updates))
 
 
 def create_unknown_companies(inputs: Inputs, transaction: Transaction, rows: DataFrame) -> None:
@@ -155,8 +160,10 @@ def quarantined(snapshot: Snapshot, stage: str | Column) -> DataFrame:
 def release(transaction: Transaction, rejects: DataFrame) -> None:
     """Take rejects out of quarantine."""
     key = ["stage", "seq", "pos", "idx"]
-    transaction.rewrite(
-        tables.QUARANTINE, rejects, lambda held: lookup(
-            held, rejects.select(*key), key, "left_anti"
-        )
-    )
+    places = rejects.select(*key)
+    transaction.rewrite(tables.QUARANTINE, places, lambda held: lookup(held, places, key, "anti"))
+
+
+def _write_import(inputs: Inputs, transaction: Transaction, table: Table, rows: DataFrame) -> None:
+    transaction.replace(table, rows)
+    transaction.note(f"imports/{table.name}", lambda: last_given_id(table, inputs, transaction))

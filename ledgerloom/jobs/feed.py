@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import merge_into, quarantine
+from ledgerloom.jobs.common import merge_into, new_rows, quarantine
 from ledgerloom.operators import feed
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Transaction
@@ -44,14 +44,14 @@ def apply_to_directory(inputs: Inputs, transaction: Transaction) -> None:
 
 def apply_to_core_financials(inputs: Inputs, transaction: Transaction) -> None:
     """Merge partial compact statements field by field, and create their unknown companies."""
-    records = inputs["feed_records"]
+    records = _unmerged(inputs, transaction, "core")
     merge_into(inputs, transaction, tables.CORE_FINANCIALS, feed.core_updates(records))
     _list_companies(inputs, transaction, feed.records(records, "core"))
 
 
 def apply_to_prices(inputs: Inputs, transaction: Transaction) -> None:
     """Replace or add trading days, and create their unknown companies."""
-    updates = feed.price_updates(inputs["feed_records"])
+    updates = feed.price_updates(_unmerged(inputs, transaction, "price"))
     merge_into(inputs, transaction, tables.DAILY_PRICES, updates)
     _list_companies(inputs, transaction, updates)
 
@@ -64,6 +64,12 @@ def apply_to_all_tables(inputs: Inputs, transaction: Transaction) -> None:
     apply_to_directory(inputs, transaction)
 
 
+def _unmerged(inputs: Inputs, transaction: Transaction, kind: str) -> DataFrame:
+    """The records of a kind that no run has merged yet, so an unchanged feed writes nothing."""
+    records = inputs["feed_records"].where(F.col("kind") == kind)
+    return new_rows(transaction, f"merged_{kind}_records", records, "pos")
+
+
 def _list_companies(inputs: Inputs, transaction: Transaction, records: DataFrame) -> None:
     """Make sure that each symbol has a company, and that it counts as listed."""
     listed = transaction.read(tables.COMPANIES, with_lineage=True).where("is_listed")

@@ -1,7 +1,8 @@
 """The loads that merge the statements and EPS figures of every source into the one wide table.
 
-Each takes only what it has not taken before, and they may run in any order. A statement whose
-symbol has no company waits in quarantine until ``merge_waiting`` finds one.
+Each takes only what it has not taken before, and they may run in any order. Every statement is
+stored once. One whose symbol has no company waits until ``merge_waiting`` finds one, and is listed
+in quarantine meanwhile.
 """
 
 from pyspark.sql import DataFrame
@@ -13,34 +14,59 @@ from ledgerloom.jobs.common import (
     imported,
     is_imported,
     known_companies,
+    merge_into,
     new_rows,
     quarantine,
     quarantined,
     release,
 )
-from ledgerloom.jobs.statements import load_statement_pages, process_documents
-from ledgerloom.operators import feed, statements, wide
+from ledgerloom.jobs.statements import (
+    LAST_RUN,
+    document_collection,
+    load_statement_pages,
+    process_documents,
+)
+from ledgerloom.operators import feed, rekey, statements, wide
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.merge import SERIAL
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.warehouse import Transaction
+from ledgerloom.sources.warehouse import Snapshot, Transaction
 
 _VALIDATE_PAGES = "validate_page_documents"
 _RESOLVE = "resolve_"
+_LAST_MERGED_RUN = "documents/merged"
+_STATEMENT_KEY = ["source", "seq", "pos", "idx"]
+
+
+def transfer_statements(inputs: Inputs, transaction: Transaction) -> None:
+    """Merge the statement sets, delivered or processed here, on top of the relational wide table.
+
+    A statement whose symbol has no company, or several, is quarantined and tried again in the next
+    run; no company is created. Statements that were merged before are left out.
+    """
+    table = tables.FULL_FINANCIALS
+    if not transaction.has(tables.DISPLACED_FINANCIALS):
+        displaced = rekey.displaced_rows(inputs[table.name], inputs["companies"], table.rule.key)
+        transaction.replace(tables.DISPLACED_FINANCIALS, displaced)
+    merge_waiting(inputs, transaction)
+    companies = known_companies(inputs, transaction)
+    fresh = _delivered(inputs, transaction).unionByName(_processed(inputs, transaction, companies))
+    merge_into(inputs, transaction, table, _offered(inputs, transaction, fresh, companies))
 
 
 def merge_delivered(inputs: Inputs, transaction: Transaction) -> None:
     """Merge the statements that were delivered already cleaned."""
-    fresh = new_rows(transaction, "merged_delivered", inputs["period_statements"], "idx")
-    _offer(inputs, transaction, fresh, wide.DELIVERED, known_companies(inputs, transaction))
+    fresh = _delivered(inputs, transaction)
+    _merge(inputs, transaction, fresh, known_companies(inputs, transaction))
 
 
 def merge_documents(inputs: Inputs, transaction: Transaction) -> None:
     """Process the collection of raw documents, and merge its statements and EPS figures."""
+    figures = document_collection(inputs, transaction).where(F.col("period_ending").isNotNull())
     process_documents(inputs, transaction)
-    figures = inputs["raw_statements"].where(F.col("period_ending").isNotNull())
     _record_eps(transaction, new_rows(transaction, "merged_eps", figures), wide.DOCUMENTS)
-    fresh = new_rows(transaction, "merged_documents", transaction.read(tables.STATEMENTS))
-    _offer(inputs, transaction, fresh, wide.DOCUMENTS, known_companies(inputs, transaction))
+    companies = known_companies(inputs, transaction)
+    _merge(inputs, transaction, _processed(inputs, transaction, companies), companies)
 
 
 def merge_pages(inputs: Inputs, transaction: Transaction, only_listed: bool = False) -> None:
@@ -48,19 +74,21 @@ def merge_pages(inputs: Inputs, transaction: Transaction, only_listed: bool = Fa
     load_statement_pages(inputs, transaction)
     companies = known_companies(inputs, transaction, only_listed)
     fresh = new_rows(transaction, "merged_pages", transaction.read(tables.PAGE_DOCUMENTS))
-    if transaction.start.has(tables.ledger("merged_pages")):
-        # An untyped page is told by its position, so a new one can shift the earlier ones.
-        grown = fresh.where(statements.is_untyped()).select("stock_symbol").distinct()
-        if not grown.isEmpty():
-            untyped = transaction.read(tables.PAGE_DOCUMENTS).where(statements.is_untyped())
-            untyped = untyped.join(grown, "stock_symbol")
-            _withdraw_pages(inputs, transaction, untyped.select("seq"), companies)
-            fresh = fresh.where(~statements.is_untyped()).unionByName(untyped)
+    # An untyped page is told by its position, so a new one can shift the earlier ones.
+    grown, shifted = fresh.where(statements.is_untyped()).select("stock_symbol").distinct(), None
+    if transaction.start.has(tables.ledger("merged_pages")) and not grown.isEmpty():
+        untyped = transaction.read(tables.PAGE_DOCUMENTS).where(statements.is_untyped())
+        shifted = untyped.join(grown, "stock_symbol")
+        release(transaction, quarantined(transaction, _VALIDATE_PAGES).join(shifted, "seq", "semi"))
+        fresh = fresh.where(~statements.is_untyped()).unionByName(shifted)
 
     dictionary = current_dictionary(inputs, transaction)
     validated = transaction.keep(statements.validate_statements(fresh, dictionary))
     quarantine(transaction, statements.statement_rejects(validated, _VALIDATE_PAGES))
-    _offer(inputs, transaction, statements.to_statements(validated), wide.PAGES, companies)
+    found = wide.from_source(statements.to_statements(validated), wide.PAGES)
+    if shifted is not None:
+        _supersede(inputs, transaction, wide.PAGES, shifted.select("seq"), found, companies)
+    _merge(inputs, transaction, found, companies)
     figures = new_rows(transaction, "merged_page_eps", transaction.read(tables.PAGE_EPS))
     _record_eps(transaction, figures, wide.PAGES)
 
@@ -73,8 +101,8 @@ def merge_feed_records(inputs: Inputs, transaction: Transaction, records: DataFr
     )
     validated = transaction.keep(validated)
     quarantine(transaction, statements.statement_rejects(validated, "validate_feed_statements"))
-    companies = known_companies(inputs, transaction)
-    _offer(inputs, transaction, statements.to_statements(validated), wide.FEED, companies)
+    found = wide.from_source(statements.to_statements(validated), wide.FEED)
+    _merge(inputs, transaction, found, known_companies(inputs, transaction))
     _record_eps(transaction, feed.records(records, "eps"), wide.FEED)
 
 
@@ -82,15 +110,13 @@ def merge_waiting(inputs: Inputs, transaction: Transaction, only_listed: bool =
     """Merge and release the statements that earlier runs set aside, if they now have a company."""
     if not transaction.start.has(tables.SOURCED_STATEMENTS):
         return
-    held = quarantined(transaction.start, F.col("stage").startswith(_RESOLVE))
-    resolved = wide.resolve_companies(held, known_companies(inputs, transaction, only_listed))
+    companies = known_companies(inputs, transaction, only_listed).select("stock_symbol")
+    resolved = wide.resolve_companies(_held(transaction.start), companies)
     ready = transaction.keep(resolved.where(F.col("status") == "ok"))
     if ready.isEmpty():
         return
-    key = ["source", "seq", "pos", "idx"]
-    places = ready.withColumn("source", F.replace("stage", F.lit(_RESOLVE))).select(*key)
-    waiting = lookup(transaction.read(tables.SOURCED_STATEMENTS), places, key, "left_semi")
-    updates = wide.as_updates(transaction.keep(waiting), current_dictionary(inputs, transaction))
+    released = transaction.keep(_stored_statements(transaction, ready))
+    updates = wide.as_updates(released, current_dictionary(inputs, transaction))
     transaction.upsert(tables.FULL_FINANCIALS, updates)
     release(transaction, ready)
 
@@ -105,52 +131,122 @@ def build_page_financials(inputs: Inputs, transaction: Transaction) -> None:
     merge_pages(inputs, transaction, only_listed=True)
 
 
-def _offer(
-    inputs: Inputs, transaction: Transaction, rows: DataFrame, source: str, companies: DataFrame
-) -> None:
-    """Store a source's new statements, merge those that find their company, quarantine the rest."""
-    sourced = wide.from_source(rows, source)
-    transaction.append(tables.SOURCED_STATEMENTS, sourced)
-    resolved = wide.resolve_companies(sourced, companies.select("stock_symbol"))
-    accepted, rejects = wide.split_resolved(resolved, _RESOLVE + source)
-    updates = wide.as_updates(accepted, current_dictionary(inputs, transaction))
-    transaction.upsert(tables.FULL_FINANCIALS, updates)
+def waiting_statements(snapshot: Snapshot) -> DataFrame:
+    """The stored statements that will be merged once their symbol has one company."""
+    return _stored_statements(snapshot, _held(snapshot))
+
+
+def merged_and_waiting(inputs: Inputs, snapshot: Snapshot) -> DataFrame:
+    """The wide rows, and an empty one for each period that still waits, with ``n_statements``.
+
+    The ``status`` is ``known`` if the input table has the company, ``discovered`` if only a load
+    has brought it, or ``waiting``.
+    """
+    key = tables.FULL_FINANCIALS.rule.key
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.count("*").alias("n_statements"))
+
+    given = inputs["companies"].select("stock_symbol", F.lit("known").alias("status")).distinct()
+    counts = counted(snapshot.read(tables.SOURCED_STATEMENTS))
+    merged = (
+        lookup(snapshot.read(tables.FULL_FINANCIALS), counts, key)
+        .join(given, "stock_symbol", "left")
+        .fillna({"status": "discovered", "n_statements": 0})
+    )
+    waiting = counted(waiting_statements(snapshot))
+    waiting = waiting.select(*key, F.lit("waiting").alias("status"), "n_statements")
+    return waiting.unionByName(merged, allowMissingColumns=True)
+
+
+def _held(snapshot: Snapshot) -> DataFrame:
+    unresolved = quarantined(snapshot, F.col("stage").startswith(_RESOLVE))
+    return unresolved.dropna(subset="stock_symbol")
+
+
+def _stored_statements(snapshot: Snapshot, held: DataFrame) -> DataFrame:
+    places = held.withColumn("source", F.replace("stage", F.lit(_RESOLVE))).select(_STATEMENT_KEY)
+    return lookup(snapshot.read(tables.SOURCED_STATEMENTS), places, _STATEMENT_KEY, "left_semi")
+
+
+def _delivered(inputs: Inputs, transaction: Transaction) -> DataFrame:
+    fresh = new_rows(transaction, "merged_delivered", inputs["period_statements"], "idx")
+    return wide.from_source(transaction.keep(fresh.dropDuplicates(["seq", "idx"])), wide.DELIVERED)
+
+
+def _processed(inputs: Inputs, transaction: Transaction, companies: DataFrame) -> DataFrame:
+    """The statements of the documents judged since the last merge, in place of any earlier ones."""
+    rows = wide.from_source(transaction.read(tables.STATEMENTS), wide.DOCUMENTS)
+    merged, last = (transaction.progress.get(step, 0) for step in (_LAST_MERGED_RUN, LAST_RUN))
+    if merged == last:
+        return rows.limit(0)
+    transaction.progress[_LAST_MERGED_RUN] = last
+    if not merged:
+        return rows
+    judged = transaction.read(tables.VERDICTS).where(F.col("run") > merged).select("seq")
+    rows = rows.join(judged, "seq", "left_semi")
+    _supersede(inputs, transaction, wide.DOCUMENTS, judged, rows, companies)
+    return rows
+
+
+def _merge(inputs: Inputs, transaction: Transaction, rows: DataFrame, companies: DataFrame) -> None:
+    transaction.upsert(tables.FULL_FINANCIALS, _offered(inputs, transaction, rows, companies))
+
+
+def _offered(
+    inputs: Inputs, transaction: Transaction, rows: DataFrame, companies: DataFrame
+) -> DataFrame:
+    """Store new statements, set aside those without a company, and give the others as updates."""
+    transaction.append(tables.SOURCED_STATEMENTS, rows)
+    resolved = wide.resolve_companies(rows, companies.select("stock_symbol"))
+    accepted, rejects = wide.split_resolved(resolved, F.concat(F.lit(_RESOLVE), "source"))
     quarantine(transaction, rejects)
+    return wide.as_updates(accepted, current_dictionary(inputs, transaction))
 
 
 def _record_eps(transaction: Transaction, figures: DataFrame, source: str) -> None:
     transaction.upsert(tables.QUARTERLY_EPS, wide.eps_updates(wide.from_source(figures, source)))
 
 
-def _withdraw_pages(
-    inputs: Inputs, transaction: Transaction, seqs: DataFrame, companies: DataFrame
+def _supersede(
+    inputs: Inputs,
+    transaction: Transaction,
+    source: str,
+    seqs: DataFrame,
+    successors: DataFrame,
+    companies: DataFrame,
 ) -> None:
-    """Forget what was made of some pages, and merge their periods anew from what else is known."""
-    is_of_pages = F.col("stage").isin(_VALIDATE_PAGES, _RESOLVE + wide.PAGES)
-    release(transaction, quarantined(transaction, is_of_pages).join(seqs, "seq", "left_semi"))
-    pages, page_key = seqs.withColumn("source", F.lit(wide.PAGES)), ["source", "seq"]
-    withdrawn = transaction.keep(transaction.read(tables.SOURCED_STATEMENTS).join(pages, page_key))
+    """Forget what was stored of some documents, and merge its periods anew, keeping their ids.
+
+    The documents' new statements, their ``successors``, count already but are not stored here.
+    """
+    gone, document_key = seqs.withColumn("source", F.lit(source)), ["source", "seq"]
+    stored = transaction.read(tables.SOURCED_STATEMENTS)
+    withdrawn = transaction.keep(stored.drop("amounts").join(gone, document_key))
     if withdrawn.isEmpty():
         return
+    release(transaction, quarantined(transaction, _RESOLVE + source).join(seqs, "seq"))
     transaction.rewrite(
-        tables.SOURCED_STATEMENTS, withdrawn, lambda rows: rows.join(pages, page_key, "left_anti")
+        tables.SOURCED_STATEMENTS, withdrawn, lambda rows: rows.join(gone, document_key, "anti")
     )
 
-    table = tables.FULL_FINANCIALS
-    periods = withdrawn.select(*table.rule.key).distinct()
+    table, key = tables.FULL_FINANCIALS, tables.FULL_FINANCIALS.rule.key
+    periods = withdrawn.select(*key).distinct()
 
     def in_periods(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup(rows, periods, table.rule.key, how)
+        return lookup(rows, periods, key, how)
 
     start = transaction.start.read(table, with_lineage=True).limit(0)
     if is_imported(table, transaction):
         start = start.unionByName(in_periods(imported(table, inputs)), allowMissingColumns=True)
-    remaining = in_periods(transaction.read(tables.SOURCED_STATEMENTS))
+    remaining = in_periods(transaction.read(tables.SOURCED_STATEMENTS).unionByName(successors))
     resolved = wide.resolve_companies(remaining, companies.select("stock_symbol"))
     accepted, _ = wide.split_resolved(resolved, _RESOLVE)
-    anew = table.rule.apply(
-        start, wide.as_updates(accepted, current_dictionary(inputs, transaction))
-    )
-    transaction.rewrite(
-        table, periods, lambda rows: in_periods(rows, "left_anti").unionByName(anew)
-    )
+    updates = wide.as_updates(accepted, current_dictionary(inputs, transaction))
+    anew = table.rule.apply(start, updates)
+
+    def replaced(rows: DataFrame) -> DataFrame:
+        with_same_ids = lookup(anew.drop(SERIAL), rows.select(*key, SERIAL), key)
+        return in_periods(rows, "left_anti").unionByName(with_same_ids)
+
+    transaction.rewrite(table, periods, replaced)

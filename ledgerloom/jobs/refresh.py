@@ -23,9 +23,9 @@ STAGES: dict[str, Job] = {
 def refresh(inputs: Inputs, warehouse: Warehouse, stages: Iterable[str] = STAGES) -> list[str]:
     """Run the named stages in their proper order, and return those that ran.
 
-    A stage commits its tables together with the number of its run. If the last run stopped before
-    all these stages were finished, it is resumed from the first that was not. Otherwise the next
-    run starts, and picks up whatever has arrived since.
+    A stage commits its tables together with the number of its run, and the stages that the run is
+    to do. If the last run stopped before it had done one of the named stages that it was asked for,
+    it is resumed. Otherwise the next run starts, and picks up whatever has arrived since.
     """
     named = set(stages)
     if unknown := named - STAGES.keys():
@@ -33,12 +33,14 @@ def refresh(inputs: Inputs, warehouse: Warehouse, stages: Iterable[str] = STAGES
     progress = warehouse.snapshot().progress
     finished = {name: progress.get(f"refresh/{name}", 0) for name in STAGES}
     wanted, run = [name for name in STAGES if name in named], max(finished.values())
-    pending = list(dropwhile(lambda name: finished[name] == run, wanted))
-    if not pending:
+    if any(finished[name] < run == progress.get(f"refresh/{name}/asked") for name in wanted):
+        pending = list(dropwhile(lambda name: finished[name] == run, wanted))
+    else:
         pending, run = wanted, run + 1
     for name in pending:
         with warehouse.transaction() as transaction:
             STAGES[name](inputs, transaction)
             transaction.progress[f"refresh/{name}"] = run
+            transaction.progress |= {f"refresh/{asked}/asked": run for asked in pending}
         logger.info("Finished stage %s of run %d.", name, run)
     return pending

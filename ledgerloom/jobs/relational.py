@@ -1,39 +1,61 @@
 """Moves between the relational layout and the warehouse."""
 
-from collections.abc import Callable, Sequence
-from functools import cache, partial
+import zlib
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import import_table, is_imported, quarantine, stored, stored_directory
+from ledgerloom.jobs.common import import_table, last_given_id, quarantine, stored, stored_directory
 from ledgerloom.jobs.reports import with_eps_and_stats
 from ledgerloom.operators import rekey
 from ledgerloom.operators.directory import EDGE_KEY
+from ledgerloom.operators.merge import SERIAL
 from ledgerloom.operators.quarantine import as_rejects
 from ledgerloom.schemas import INPUT_SCHEMAS
 from ledgerloom.sources.database import Database
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
+# The tables whose ids each table holds, directly or not.
+_REFERRED = {
+    tables.SECTORS: (),
+    **dict.fromkeys((tables.SECTOR_EDGES, tables.COMPANIES), (tables.SECTORS,)),
+    **dict.fromkeys(tables.HISTORIES, (tables.COMPANIES, tables.SECTORS)),
+}
 
-def current_inputs(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Inputs:
-    """The input tables; with a warehouse, the six relational ones as the loads have left them.
 
-    A row keeps the id that it was imported or last published with. Others get the ids that
-    publishing would give them now.
-    """
+def current_inputs(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Inputs:
+    """The input tables; with a warehouse, the six relational ones as the loads have left them."""
     inputs = Inputs(spark, data_dir)
     if warehouse_dir is None:
         return inputs
     snapshot = Warehouse(spark, warehouse_dir).snapshot()
+    current = {one.name: partial(current_table, one, inputs, snapshot) for one in tables.PUBLISHED}
+    return inputs.replacing(**current)
 
-    @cache
-    def current(table: Table) -> DataFrame:
-        return _with_ids(table, inputs, snapshot, snapshot, current).to(INPUT_SCHEMAS[table.name])
 
-    return inputs.replacing(**{table.name: partial(current, table) for table in tables.PUBLISHED})
+def current_table(table: Table, inputs: Inputs, snapshot: Snapshot) -> DataFrame:
+    """A warehouse table in the relational layout. Its ids were given when its rows were written.
+
+    A published copy that is up to date is read instead, since it joins on ``company_id`` without a
+    shuffle. So is the input table, if no load has touched it or what it refers to.
+    """
+    layout = INPUT_SCHEMAS[table.name]
+    if snapshot.progress.get(f"published/{table.name}") == _version(table, snapshot):
+        rows = snapshot.read(tables.PUBLISHED[table])
+    elif _is_untouched(table, snapshot):
+        rows = inputs[table.name]
+    elif table is tables.FULL_FINANCIALS and _is_untouched(tables.COMPANIES, snapshot):
+        # Companies that share a symbol are still apart, so imported rows stay with their own.
+        rows = _with_ids(table, inputs, snapshot)
+        rows = rows.withColumn("company_id", F.coalesce("imported_company_id", "company_id"))
+        rows = rows.to(layout).union(snapshot.read(tables.DISPLACED_FINANCIALS))
+    else:
+        rows = _with_ids(table, inputs, snapshot)
+    return rows.to(layout)
 
 
 def import_directory(inputs: Inputs, transaction: Transaction) -> None:
@@ -61,6 +83,8 @@ def import_histories(inputs: Inputs, transaction: Transaction) -> None:
 
 def publish_directory(inputs: Inputs, transaction: Transaction) -> None:
     """Write the directory in the relational layout. Ids that were given out before never change."""
+    for table in tables.DIRECTORY:
+        import_table(inputs, transaction, table)
     _require_known_sectors(*stored_directory(inputs, transaction))
     for table in tables.DIRECTORY:
         _publish(table, inputs, transaction)
@@ -72,7 +96,8 @@ def publish_histories(
     """Write statements and prices in the relational layout, with the directory that they refer to.
 
     A period or day that was stored before keeps its ``row_id``. The wide table also gets EPS and
-    the ranker statistics. If any row finds no company, nothing is published.
+    the ranker statistics. If any row finds no company, nothing is published. Companies and
+    histories are bucketed and sorted by ``company_id``, and reports read them until the next load.
     """
     publish_directory(inputs, transaction)
     for table in histories:
@@ -84,15 +109,6 @@ def publish_histories(
             raise ValueError(f"Table {table.name} has rows whose company the directory lacks.")
 
 
-def companies_with_ids(inputs: Inputs, transaction: Transaction) -> DataFrame:
-    """The input companies or, once the warehouse has a directory, that one with lasting ids."""
-    if not is_imported(tables.COMPANIES, transaction):
-        return inputs["companies"]
-    for table in tables.DIRECTORY:
-        _publish(table, inputs, transaction)
-    return transaction.read(tables.PUBLISHED_COMPANIES)
-
-
 def export_published(snapshot: Snapshot, database: Database, suffix: str) -> None:
     """Copy each published table that the database holds to a new one, named with ``suffix``."""
     for table, published in tables.PUBLISHED.items():
@@ -101,41 +117,41 @@ def export_published(snapshot: Snapshot, database: Database, suffix: str) -> Non
 
 
 def _publish(table: Table, inputs: Inputs, transaction: Transaction) -> None:
-    def published(other: Table) -> DataFrame:
-        return transaction.read(tables.PUBLISHED[other])
-
-    rows = _with_ids(table, inputs, transaction, transaction.start, published)
+    rows = _with_ids(table, inputs, transaction)
+    if table is tables.FULL_FINANCIALS:
+        rows = with_eps_and_stats(rows, transaction)
     transaction.replace(tables.PUBLISHED[table], rows)
+    transaction.progress[f"published/{table.name}"] = _version(table, transaction)
+
 
+def _version(table: Table, snapshot: Snapshot) -> int:
+    """A number that changes with the table or those it refers to, as no folder is ever reused."""
+    folders = [snapshot.folders(one) for one in (table, *_REFERRED[table])]
+    return zlib.crc32(repr(folders).encode())
 
-def _with_ids(
-    table: Table,
-    inputs: Inputs,
-    now: Snapshot,
-    earlier: Snapshot,
-    referred: Callable[[Table], DataFrame],
-) -> DataFrame:
-    """The table as of ``now`` with the ids in use ``earlier`` and those of ``referred`` ones."""
 
-    def in_use(one: Table) -> DataFrame:
-        published = earlier.read(tables.PUBLISHED[one])
-        return inputs[one.name].unionByName(published, allowMissingColumns=True)
+def _is_untouched(table: Table, snapshot: Snapshot) -> bool:
+    return not any(map(snapshot.has, (table, *_REFERRED[table])))
 
-    rows, old = stored(table, inputs, now), in_use(table)
+
+def _with_ids(table: Table, inputs: Inputs, snapshot: Snapshot) -> DataFrame:
+    """The table with its own ids, and those of the rows that it refers to."""
+
+    def numbered(one: Table) -> DataFrame:
+        new_id = F.col(SERIAL) + last_given_id(one, inputs, snapshot)
+        rows = stored(one, inputs, snapshot, with_lineage=True)
+        return rows.withColumn(one.id_column, F.coalesce(one.id_column, new_id))
+
+    rows = numbered(table)
     if table is tables.SECTOR_EDGES:
-        catids = in_use(tables.SECTORS).select("sector_id", "catid").distinct()
-        old = rekey.with_catids(old, catids, "parent", "child")
-        rows = rekey.with_sector_ids(rows, referred(tables.SECTORS), "parent", "child")
-    elif table is tables.COMPANIES:
-        rows = rekey.with_sector_ids(rows, referred(tables.SECTORS), "sector", "industry")
-    elif table in tables.HISTORIES:
-        symbols = in_use(tables.COMPANIES).select("company_id", "stock_symbol").distinct()
-        old = rekey.with_symbols(old, symbols)
-        owners = referred(tables.COMPANIES).select("stock_symbol", "company_id")
-        rows = rows.join(owners, "stock_symbol", "left")
-    if table is tables.FULL_FINANCIALS:
-        rows = with_eps_and_stats(rows, now)
-    return rekey.assign_ids(rows, old, table.rule.key, INPUT_SCHEMAS[table.name].names[0])
+        return rekey.with_sector_ids(rows, numbered(tables.SECTORS), "parent", "child")
+    if table is tables.COMPANIES:
+        return rekey.with_sector_ids(rows, numbered(tables.SECTORS), "sector", "industry")
+    if table in tables.HISTORIES:
+        owners = numbered(tables.COMPANIES).select("stock_symbol", "company_id")
+        rows = rows.withColumnRenamed("company_id", "imported_company_id")
+        return rows.join(owners, "stock_symbol", "left")
+    return rows
 
 
 def _keyless(rows: DataFrame, source: str, id_column: str, key: str) -> DataFrame:

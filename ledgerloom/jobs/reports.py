@@ -23,6 +23,13 @@ _FEED_TOTALS = {
     "eps": (tables.FEED_RECORDS["eps"], "stock_symbol", "eps"),
 }
 
+# Per published history: the name of its count, and the column that is totalled.
+_PUBLISHED_TOTALS = {
+    tables.PUBLISHED_CORE_FINANCIALS: ("n_core_rows", "sales"),
+    tables.PUBLISHED_FULL_FINANCIALS: ("n_wide_rows", "total_revenue"),
+    tables.PUBLISHED_DAILY_PRICES: ("n_prices", "close"),
+}
+
 
 def with_eps_and_stats(wide: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Wide rows with their quarter's latest EPS, the share count and the ranker statistics."""
@@ -64,3 +71,13 @@ def feed_totals(snapshot: Snapshot) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.sum("amount").alias("total"))
         .select("target", "entity_key", "n_rows", "name", "total")
     )
+
+
+def published_totals(snapshot: Snapshot) -> DataFrame:
+    """Per published company and history: its rows, and the sum of one column's absolute values."""
+    report = snapshot.read(tables.PUBLISHED_COMPANIES).select("company_id", "stock_symbol")
+    for table, (count, measure) in _PUBLISHED_TOTALS.items():
+        measures = F.count("*").alias(count), F.sum(F.abs(measure)).alias(measure)
+        totals = snapshot.read(table).groupBy("company_id").agg(*measures)
+        report = report.join(totals, "company_id", "left").fillna({count: 0})
+    return report

@@ -1,25 +1,17 @@
 """The loads from statement pages to raw documents, and from raw documents to statement sets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import (
-    current_dictionary,
-    merge_into,
-    new_rows,
-    quarantine,
-    quarantined,
-    release,
-)
-from ledgerloom.jobs.relational import companies_with_ids
-from ledgerloom.operators import labels, pages, statements, wide
+from ledgerloom.jobs.common import current_dictionary, new_rows, quarantine, quarantined, release
+from ledgerloom.operators import labels, pages, statements
 from ledgerloom.operators.labels import LabelDictionary
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.warehouse import Transaction
+from ledgerloom.sources.warehouse import Snapshot, Transaction
 
 VALIDATE_DOCUMENTS = "validate_raw_statements"
-TRANSFER = "transfer_statements"
+LAST_RUN = "documents/run"
 
 
 def load_statement_pages(inputs: Inputs, transaction: Transaction) -> None:
@@ -34,23 +26,55 @@ def load_statement_pages(inputs: Inputs, transaction: Transaction) -> None:
     quarantine(transaction, pages.eps_rejects(filings))
 
 
-def process_documents(inputs: Inputs, transaction: Transaction) -> None:
-    """Store each raw document that is not stored yet as statements, as EPS or in quarantine.
+def document_collection(inputs: Inputs, snapshot: Snapshot) -> DataFrame:
+    """The input's raw documents, and those with another ``seq`` that the warehouse holds."""
+    raw = inputs["raw_statements"]
+    for table in filter(snapshot.has, (tables.DUMPED_DOCUMENTS, tables.UNTYPED_DOCUMENTS)):
+        others = snapshot.read(table).dropna(subset="seq").join(raw, "seq", "left_anti")
+        raw = raw.unionByName(others.dropDuplicates(["seq"]))
+    return raw
+
+
+def process_documents(
+    inputs: Inputs, transaction: Transaction, condition: Column | str = "true"
+) -> None:
+    """Store the raw documents that meet ``condition`` as statements, as EPS or in quarantine.
 
-    A quarantined document is judged again, since the dictionary or its symbol may have grown.
+    Positions count over the whole collection, so a selection never changes a document's type. One
+    that was processed before is taken again only if its verdict may be out of date: a late document
+    has shifted its position, or it was rejected under another dictionary.
     """
-    raw = inputs["raw_statements"]
-    done = transaction.read(tables.STATEMENTS).select("seq")
-    done = done.union(transaction.read(tables.EPS_DOCUMENTS).select("seq")).distinct()
-    pending = statements.with_roles(raw).join(done, "seq", "left_anti")
-    validated = _judge(transaction, pending, current_dictionary(inputs, transaction))
+    raw = document_collection(inputs, transaction)
+    dictionary = current_dictionary(inputs, transaction)
+    due = selected = statements.with_roles(raw.where(condition), raw)
+    if transaction.has(tables.VERDICTS):
+        seqs = transaction.keep(
+            statements.due_documents(selected, transaction.read(tables.VERDICTS, True), dictionary)
+        )
+        first, last = seqs.agg(F.min("seq"), F.max("seq")).first()
+        if first is None:
+            _start_run(transaction)
+            return
+        due = selected.where(F.col("seq").between(first, last)).join(seqs, "seq", "left_semi")
+        retyped = seqs.where(F.col("status") == "ok")
+        transaction.rewrite(
+            tables.STATEMENTS, retyped, lambda stored: stored.join(retyped, "seq", "left_anti")
+        )
+
+    validated = _judge(transaction, due, dictionary)
     transaction.append(tables.STATEMENTS, statements.to_statements(validated))
     transaction.append(tables.EPS_DOCUMENTS, statements.eps_documents(raw, validated))
+    held = transaction.read(tables.UNTYPED_DOCUMENTS)
+    movable = statements.movable_documents(raw, validated).join(held, "seq", "left_anti")
+    transaction.append(tables.UNTYPED_DOCUMENTS, movable)
 
 
 def write_statements(inputs: Inputs, transaction: Transaction, rebuild: bool = False) -> None:
     """Process all documents, stored or not, and append to the seven sets or ``rebuild`` them."""
-    raw, dictionary = inputs["raw_statements"], current_dictionary(inputs, transaction)
+    raw = document_collection(inputs, transaction)
+    dictionary = current_dictionary(inputs, transaction)
+    if rebuild:
+        transaction.replace(tables.VERDICTS, transaction.read(tables.VERDICTS).limit(0))
     validated = _judge(transaction, statements.with_roles(raw), dictionary)
     write = transaction.replace if rebuild else transaction.append
     write(tables.STATEMENTS, statements.to_statements(validated))
@@ -65,7 +89,8 @@ def accept_suggestions(
     By default every suggestion for the raw documents is accepted.
     """
     if accepted is None:
-        accepted = labels.suggest_label_mappings(inputs["raw_statements"], inputs.dictionary)
+        raw = document_collection(inputs, transaction)
+        accepted = labels.suggest_label_mappings(raw, inputs.dictionary)
     extended = current_dictionary(inputs, transaction).with_aliases(transaction.keep(accepted))
     transaction.replace(tables.LABEL_DICTIONARY, extended.lines)
     transaction.replace(tables.LABEL_RULES, extended.rules)
@@ -74,42 +99,27 @@ def accept_suggestions(
 def reprocess_quarantined(inputs: Inputs, transaction: Transaction) -> None:
     """Judge again only the documents that were rejected for unknown labels, and store the good."""
     held = quarantined(transaction, VALIDATE_DOCUMENTS).where(F.col("reason") == "unknown_label")
-    retried = statements.with_roles(inputs["raw_statements"]).join(held, "seq", "left_semi")
+    raw = document_collection(inputs, transaction)
+    retried = statements.with_roles(raw.join(held, "seq", "left_semi"), raw)
     validated = _judge(transaction, retried, current_dictionary(inputs, transaction))
     transaction.append(tables.STATEMENTS, statements.to_statements(validated))
+    transaction.append(tables.EPS_DOCUMENTS, statements.eps_documents(raw, validated))
     transaction.append(tables.RECOVERED_DOCUMENTS, validated.where(F.col("status") == "ok"))
 
 
-def transfer_statements(inputs: Inputs, transaction: Transaction) -> None:
-    """Merge the statement sets, delivered or processed here, into the wide table by company id.
-
-    A statement whose symbol has no company, or several, is quarantined and tried again in the next
-    run; no company is created. Statements that were merged before are left out.
-    """
-    sets = {
-        wide.DELIVERED: inputs["period_statements"],
-        wide.DOCUMENTS: transaction.read(tables.STATEMENTS),
-    }
-    companies, accepted, rejects = companies_with_ids(inputs, transaction), [], []
-    for source, rows in sets.items():
-        found, lost = wide.split_resolved(wide.resolve_companies(rows, companies), TRANSFER)
-        unmerged = new_rows(transaction, f"transferred_{source}", found, "idx")
-        accepted.append(wide.from_source(unmerged, source))
-        rejects.append(lost)
-    merged = DataFrame.unionByName(*accepted)
-    updates = wide.as_updates(merged, current_dictionary(inputs, transaction))
-    merge_into(inputs, transaction, tables.COMPANY_FINANCIALS, updates)
-    if transaction.has(tables.QUARANTINE):
-        held = wide.resolve_companies(quarantined(transaction, TRANSFER), companies)
-        release(transaction, held.where(F.col("status") == "ok"))
-    quarantine(transaction, *rejects)
-
-
 def _judge(transaction: Transaction, documents: DataFrame, dictionary: LabelDictionary):
-    """Validate documents, and let their verdicts replace any earlier ones in quarantine."""
+    """Validate documents in a new run, whose verdicts replace any earlier ones."""
     validated = transaction.keep(statements.validate_documents(documents, dictionary))
+    verdicts = statements.verdicts(validated, dictionary)
+    transaction.upsert(tables.VERDICTS, verdicts.withColumn("run", F.lit(_start_run(transaction))))
     if transaction.has(tables.QUARANTINE):
         earlier = quarantined(transaction, VALIDATE_DOCUMENTS)
         release(transaction, earlier.join(validated.select("seq"), "seq", "left_semi"))
     quarantine(transaction, statements.statement_rejects(validated, VALIDATE_DOCUMENTS))
     return validated
+
+
+def _start_run(transaction: Transaction) -> int:
+    """Every run has a number, even one that finds nothing to do."""
+    transaction.progress[LAST_RUN] = transaction.progress.get(LAST_RUN, 0) + 1
+    return transaction.progress[LAST_RUN]

@@ -2,60 +2,135 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.literals import text_array
 from ledgerloom.operators import feed
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.merge import ARRIVAL
+from ledgerloom.operators.merge import ARRIVAL, latest
 from ledgerloom.operators.ordering import with_previous
-from ledgerloom.schemas import CORE_KEY, CORE_VALUES
+from ledgerloom.schemas import CORE_KEY, CORE_VALUES, DOUBLE, STRING, record
+from ledgerloom.scratch import checkpoint
 
+LOGGED_KINDS = ("core", "sector", "company")
+ENTRY_KEY = (*ARRIVAL, "field")
 
-def change_log(stored: DataFrame, assignments: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``assignments`` (``field``, ``new_value``) that differ from the value just before.
+# In the log of all kinds: what a field belongs to, and its value unless that is null.
+SUBJECT = ("entity", "entity_key", "period_ending", "duration")
+VALUE = record(number=DOUBLE, text=STRING)
+
+_ENTITY = SUBJECT[:2]
+
+
+def change_log(stored: DataFrame, assigned: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``assigned`` values (``field``, ``new_value``) that differ from the value just before.
 
     ``stored`` has one row per key with the starting values in a map, ``fields``. Null equals null.
     """
-    boxed = F.struct(F.col("new_value").alias("value"))
-    steps = with_previous(assignments.distinct(), [*key, "field"], ARRIVAL, boxed, "_before")
-    old_value = F.when(F.col("_before").isNull(), F.col("fields")[F.col("field")]).otherwise(
-        F.col("_before.value")
-    )
-    return (
-        lookup(steps, stored, key)
-        .select(*ARRIVAL, "field", *key, old_value.alias("old_value"), "new_value")
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-    )
+    return _real_changes(_with_old_values(stored, assigned.distinct(), key))
 
 
 def core_change_log(core: DataFrame, records: DataFrame) -> DataFrame:
     """The changes that feed ``records`` make to compact statements."""
-    assignments = (
+    return change_log(_pack(core, CORE_KEY, CORE_VALUES), _core_assignments(records), CORE_KEY)
+
+
+def directory_change_log(sectors: DataFrame, companies: DataFrame, records: DataFrame) -> DataFrame:
+    """The renames of sectors and companies, and the moves of companies, that ``records`` make."""
+    return change_log(_as_entities(sectors, companies), _directory_assignments(records), _ENTITY)
+
+
+def starting_values(core: DataFrame, sectors: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per ``SUBJECT`` of any logged kind, its ``fields`` before the first record."""
+    statements = _as_subjects(_pack(core, CORE_KEY, CORE_VALUES)).withColumn(
+        "fields", F.transform_values("fields", lambda _, value: _boxed(number=value))
+    )
+    entities = _as_entities(sectors, companies).withColumn(
+        "fields", F.transform_values("fields", lambda _, value: _boxed(text=value))
+    )
+    return statements.unionByName(entities, allowMissingColumns=True)
+
+
+def assignments(records: DataFrame) -> DataFrame:
+    """Each ``field`` that a record of any logged kind sets, once, with its subject and value."""
+    value = F.col("new_value")
+    numbers = _as_subjects(_core_assignments(records)).withColumn("new_value", _boxed(number=value))
+    texts = _directory_assignments(records).withColumn("new_value", _boxed(text=value))
+    return numbers.unionByName(texts, allowMissingColumns=True).distinct()
+
+
+def replay(start: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The assignments that just ``arrived``, and the ``earlier`` ones that they came too late for.
+
+    Each has its ``old_value``. Of what precedes a field's first new record, only the last counts,
+    and that is picked before the shuffle.
+    """
+    series, place = [*SUBJECT, "field"], F.struct(*ARRIVAL)
+    firsts = arrived.groupBy(*series).agg(F.min(place).alias("since"))
+    touched = lookup(earlier, firsts, series, "inner")
+    touched = touched.withColumn("stands", place < F.col("since")).drop("since")
+    steps = (
+        arrived.withColumn("stands", F.lit(False))
+        .unionByName(touched.where(~F.col("stands")))
+        .unionByName(latest(touched.where("stands"), series, ARRIVAL))
+    )
+    replayed = _with_old_values(start, checkpoint(steps), SUBJECT)
+    return replayed.where(~F.col("stands")).drop("stands")
+
+
+def as_entries(replayed: DataFrame) -> DataFrame:
+    """The replayed assignments that change their field, with numbers and texts in own columns."""
+    return _real_changes(replayed).select(
+        *ENTRY_KEY,
+        *SUBJECT,
+        *(F.col(f"{age}_value.number").alias(f"{age}_value") for age in ("old", "new")),
+        *(F.col(f"{age}_value.text").alias(f"{age}_text") for age in ("old", "new")),
+    )
+
+
+def _with_old_values(stored: DataFrame, assigned: DataFrame, key: Sequence[str]) -> DataFrame:
+    boxed = F.struct(F.col("new_value").alias("value"))
+    steps = with_previous(assigned, [*key, "field"], ARRIVAL, boxed, "_before")
+    old_value = F.nvl2("_before", "_before.value", F.col("fields")[F.col("field")])
+    others = [name for name in assigned.columns if name not in (*ENTRY_KEY, *key)]
+    started = lookup(steps, stored, key)
+    return started.select(*ENTRY_KEY, *key, old_value.alias("old_value"), *others)
+
+
+def _real_changes(steps: DataFrame) -> DataFrame:
+    return steps.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def _core_assignments(records: DataFrame) -> DataFrame:
+    return (
         feed.records(records, "core")
         .select(*ARRIVAL, *CORE_KEY, F.explode("fields").alias("field", "new_value"))
         .where(F.col("field").isin(*CORE_VALUES))
     )
-    return change_log(_pack(core, CORE_KEY, CORE_VALUES), assignments, CORE_KEY)
 
 
-def directory_change_log(sectors: DataFrame, companies: DataFrame, records: DataFrame) -> DataFrame:
-    """The renames of sectors and companies, and the moves of companies, that ``records`` make."""
-    key = ["entity", "entity_key"]
-
-    def as_entities(sector_rows: DataFrame, company_rows: DataFrame, *kept: str) -> DataFrame:
-        sector_rows = sector_rows.selectExpr("*", "'sector' AS entity", "catid AS entity_key")
-        company_rows = company_rows.selectExpr(
-            "*", "'company' AS entity", "stock_symbol AS entity_key"
-        )
-        return _pack(sector_rows, [*kept, *key], ["name"]).unionByName(
-            _pack(company_rows, [*kept, *key], ["name", "sector_catid"])
-        )
-
-    updates = as_entities(feed.sector_names(records), feed.records(records, "company"), *ARRIVAL)
-    assignments = updates.select(*ARRIVAL, *key, F.explode("fields").alias("field", "new_value"))
-    return change_log(as_entities(sectors, companies), assignments, key)
+def _directory_assignments(records: DataFrame) -> DataFrame:
+    updates = _as_entities(feed.sector_names(records), feed.records(records, "company"), *ARRIVAL)
+    return updates.select(*ARRIVAL, *_ENTITY, F.explode("fields").alias("field", "new_value"))
+
+
+def _as_entities(sectors: DataFrame, companies: DataFrame, *kept: str) -> DataFrame:
+    sectors = sectors.selectExpr("*", "'sector' AS entity", "catid AS entity_key")
+    companies = companies.selectExpr("*", "'company' AS entity", "stock_symbol AS entity_key")
+    return _pack(sectors, [*kept, *_ENTITY], ["name"]).unionByName(
+        _pack(companies, [*kept, *_ENTITY], ["name", "sector_catid"])
+    )
+
+
+def _as_subjects(core: DataFrame) -> DataFrame:
+    return core.withColumn("entity", F.lit("core")).withColumnRenamed("stock_symbol", "entity_key")
+
+
+def _boxed(**given: Column) -> Column:
+    (value,) = given.values()
+    parts = (F.lit(given.get(name)) for name in VALUE.names)
+    return F.when(value.isNotNull(), F.struct(*parts).cast(VALUE))
 
 
 def _pack(rows: DataFrame, kept: Sequence[str], fields: Sequence[str]) -> DataFrame:

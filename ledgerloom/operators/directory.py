@@ -7,16 +7,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.merge import ARRIVAL, LatestOfSources, LatestRow
+from ledgerloom.operators.merge import ARRIVAL, SERIAL, Combined, LatestOfSources
 
 EDGE_KEY = ("parent_catid", "child_catid")
 
 LISTING, FEED = SOURCES = ("listing", "feed")
 
-MERGE_SECTORS = LatestOfSources(("catid",), ("name",), SOURCES)
-MERGE_EDGES = LatestRow(EDGE_KEY, order=())
+MERGE_SECTORS = LatestOfSources(("catid",), ("name",), SOURCES, kept=("sector_id", SERIAL))
+MERGE_EDGES = Combined(EDGE_KEY, {"edge_id": "max", SERIAL: "max"})
 MERGE_COMPANIES = LatestOfSources(
-    ("stock_symbol",), ("name", "sector_catid"), SOURCES, kept=("industry_catid", "is_listed")
+    ("stock_symbol",),
+    ("name", "sector_catid"),
+    SOURCES,
+    kept=("company_id", SERIAL, "industry_catid", "is_listed"),
 )
 
 

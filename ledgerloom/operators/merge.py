@@ -17,6 +17,9 @@ from ledgerloom.operators.projection import with_computed
 
 ARRIVAL = ("seq", "pos")
 
+# The number that a new row gets when it is first written. Merging keeps it.
+SERIAL = "serial"
+
 
 def first_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, name: str
@@ -72,7 +75,8 @@ class Combined:
 
     def apply(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         combined = (F.expr(f"{function}({n}) AS {n}") for n, function in self.measures.items())
-        return stored.unionByName(updates).groupBy(*self.key).agg(*combined)
+        rows = stored.unionByName(updates, allowMissingColumns=True)
+        return rows.groupBy(*self.key).agg(*combined)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import trading_day
 from ledgerloom.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, is_finite
 from ledgerloom.operators.directory import FEED
-from ledgerloom.operators.merge import LatestOfSources
+from ledgerloom.operators.merge import SERIAL, LatestOfSources
 from ledgerloom.operators.projection import with_computed
 from ledgerloom.operators.quarantine import as_rejects
 from ledgerloom.schemas import PRICE_FILE, PRICE_KEY, PRICE_TYPES, PRICE_VALUES
@@ -14,7 +14,7 @@ from ledgerloom.schemas import PRICE_FILE, PRICE_KEY, PRICE_TYPES, PRICE_VALUES
 LINE_ORDER = ("seq", "line_no")
 
 DOWNLOAD = "download"
-MERGE_PRICES = LatestOfSources(PRICE_KEY, PRICE_VALUES, (DOWNLOAD, FEED), kept=("row_id",))
+MERGE_PRICES = LatestOfSources(PRICE_KEY, PRICE_VALUES, (DOWNLOAD, FEED), kept=("row_id", SERIAL))
 
 # After the date: four prices and a volume, any of which may be "-" or empty.
 _WELL_WRITTEN_VALUES = rf"\A[^,]*+(?:,(?:{DECIMAL_PATTERN}|-?)){{4}},(?:{INTEGER_PATTERN}|-?)\z"

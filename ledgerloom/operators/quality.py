@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.fundamentals import PERIOD_KEY, periods
 from ledgerloom.operators.joins import join_date_ranges, lookup
 from ledgerloom.operators.ordering import medians
-from ledgerloom.operators.wide import as_compact
-from ledgerloom.schemas import ANNUAL, CORE_VALUES, DURATIONS, QUARTERLY
+from ledgerloom.operators.wide import COMPANY_PERIOD, as_compact
+from ledgerloom.schemas import AMOUNT_COLUMNS, ANNUAL, CORE_VALUES, DURATIONS, QUARTERLY
 from ledgerloom.scratch import checkpoint
 
 # Reported total -> SQL expression of the lines that it must equal.
@@ -48,6 +48,42 @@ def check_accounting_identities(
     )
 
 
+def compare_wide_rows(
+    before: DataFrame,
+    after: DataFrame,
+    identities: Mapping[str, str] = IDENTITIES,
+    tolerance: float = 1.0,
+) -> DataFrame:
+    """Per row ``after`` a load: whether it is new, and how its amounts and identities changed.
+
+    An amount is filled, erased or restated. ``n_violations`` identities fail now; ``n_broken`` of
+    them did not fail ``before``, and ``n_mended`` others did. A skipped identity does not fail.
+    """
+    gaps = (f"abs({total} - ({parts}))" for total, parts in identities.items())
+    fails = (f"({gap} > {tolerance}) IS TRUE" for gap in gaps)
+    version = f"struct(array({', '.join(AMOUNT_COLUMNS)}) amounts, array({', '.join(fails)}) fails)"
+    old, new = (
+        rows.selectExpr(*COMPANY_PERIOD, f"{version} AS {name}")
+        for rows, name in ((before, "old"), (after, "new"))
+    )
+
+    def count(part: str, condition: str) -> Column:
+        earlier = f"coalesce(old.{part}, array())"
+        matches = f"zip_with({earlier}, new.{part}, (was, now) -> IF({condition}, true, NULL))"
+        return F.size(F.array_compact(F.expr(matches)))
+
+    return lookup(new, old, COMPANY_PERIOD).select(
+        *COMPANY_PERIOD,
+        F.col("old").isNull().alias("is_new"),
+        count("amounts", "was IS NULL AND now IS NOT NULL").alias("n_filled"),
+        count("amounts", "was IS NOT NULL AND now IS NULL").alias("n_erased"),
+        count("amounts", "was != now").alias("n_restated"),
+        count("fails", "now").alias("n_violations"),
+        count("fails", "now AND was IS NOT TRUE").alias("n_broken"),
+        count("fails", "was AND NOT now").alias("n_mended"),
+    )
+
+
 def reconcile_quarters_to_years(core: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Compare each fiscal year's flows with the sum of its four quarters."""
     key = ["company_id", "period_ending"]

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.directory import EDGE_KEY
-from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.merge import latest
-from ledgerloom.operators.ordering import with_row_number
+from ledgerloom.operators.merge import SERIAL, latest
+
+_SERIALS_PER_TASK = 1 << 31  # more rows than Spark can sort in one task
+_ROW_BITS = (1 << 33) - 1  # the part of Spark's increasing id that counts a task's rows
 
 
 def with_catids(rows: DataFrame, sectors: DataFrame, *roles: str) -> DataFrame:
@@ -23,10 +24,10 @@ def with_catids(rows: DataFrame, sectors: DataFrame, *roles: str) -> DataFrame:
 
 
 def with_sector_ids(rows: DataFrame, sectors: DataFrame, *roles: str) -> DataFrame:
-    """Add ``<role>_id`` for each ``<role>_catid``, given one sector per catid."""
+    """Add ``<role>_id`` for each ``<role>_catid``. Spark drops the join if the id is not used."""
+    ids = sectors.groupBy("catid").agg(F.max("sector_id"))
     for role in roles:
-        ids = sectors.select("sector_id", "catid").toDF(f"{role}_id", f"{role}_catid")
-        rows = rows.join(ids, f"{role}_catid", "left")
+        rows = rows.join(ids.toDF(f"{role}_catid", f"{role}_id"), f"{role}_catid", "left")
     return rows
 
 
@@ -37,26 +38,26 @@ def with_symbols(rows: DataFrame, companies: DataFrame) -> DataFrame:
 
 def natural_sectors(sectors: DataFrame) -> DataFrame:
     """One row per catid."""
-    return latest(sectors.dropna(subset="catid"), ["catid"], ["sector_id"]).select("catid", "name")
+    return latest(sectors.dropna(subset="catid"), ["catid"], ["sector_id"])
 
 
 def natural_edges(edges: DataFrame, sectors: DataFrame) -> DataFrame:
     """Distinct catid pairs. A parent without a catid means top level; a child needs one."""
-    pairs = with_catids(edges, sectors, "parent", "child").select(*EDGE_KEY)
-    return pairs.dropna(subset="child_catid").distinct()
+    pairs = with_catids(edges, sectors, "parent", "child").dropna(subset="child_catid")
+    return pairs.groupBy(*EDGE_KEY).agg(F.max("edge_id").alias("edge_id"))
 
 
 def natural_companies(companies: DataFrame, sectors: DataFrame) -> DataFrame:
     """One row per symbol."""
     newest = latest(companies.dropna(subset="stock_symbol"), ["stock_symbol"], ["company_id"])
     return with_catids(newest, sectors, "sector", "industry").select(
-        "stock_symbol", "name", "sector_catid", "industry_catid"
+        "stock_symbol", "name", "sector_catid", "industry_catid", "company_id"
     )
 
 
 def under_symbols(rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """The rows whose company has a symbol, with that symbol in place of ``company_id``."""
-    return with_symbols(rows, companies).where(F.col("stock_symbol").isNotNull()).drop("company_id")
+    """The rows whose company has a symbol, with that symbol."""
+    return with_symbols(rows, companies).where(F.col("stock_symbol").isNotNull())
 
 
 def natural_history(rows: DataFrame, companies: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -64,13 +65,22 @@ def natural_history(rows: DataFrame, companies: DataFrame, key: Sequence[str]) -
     return latest(under_symbols(rows, companies), key, ["row_id"])
 
 
-def assign_ids(rows: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
-    """Add ``id_column``: a stored key keeps its greatest id, and new keys count on from the last.
+def displaced_rows(rows: DataFrame, companies: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The newest rows of a company id that ``natural_history`` has no place for.
+
+    Their company has no symbol, or shares it with one that has a newer row for the same period.
+    """
+    by_id = [name if name != "stock_symbol" else "company_id" for name in key]
+    newest = rows.groupBy(*by_id).agg(F.max("row_id").alias("row_id"))
+    placed = under_symbols(newest, companies).groupBy(*key).agg(F.max("row_id").alias("row_id"))
+    return rows.join(newest.join(placed, "row_id", "left_anti"), "row_id", "left_semi")
+
+
+def with_serials(rows: DataFrame, id_column: str, last: int) -> DataFrame:
+    """Give each row that has neither an id nor a ``serial`` a unique serial above ``last``.
 
-    New ids follow the order of the keys, so a repeated run assigns the same ones.
+    Every task counts within a range of its own, so this takes no shuffle but may leave gaps.
     """
-    kept = stored.groupBy(*key).agg(F.max(id_column).alias(id_column))
-    last_id = stored.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
-    numbered = with_row_number(lookup(rows, kept, key, "left_anti"), [], key, id_column)
-    fresh = numbered.withColumn(id_column, F.col(id_column) + last_id)
-    return lookup(rows, kept, key, "inner").unionByName(fresh)
+    count = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS) + 1
+    fresh = last + F.spark_partition_id().cast("long") * _SERIALS_PER_TASK + count
+    return rows.withColumn(SERIAL, F.coalesce(SERIAL, F.when(F.col(id_column).isNull(), fresh)))

@@ -31,9 +31,9 @@ SOURCE_ORDER = ("source_rank", "seq", "pos", "idx")
 PRECEDENCE = ("duration", "doc_type", *SOURCE_ORDER)
 
 EPS_KEY = ("stock_symbol", "quarter_ending")
+COMPANY_PERIOD = ("company_id", *WIDE_DATES)
 
 _MERGED_FIELDS = ("quarter", *AMOUNT_COLUMNS)
-MERGE_BY_COMPANY = LatestFields(("company_id", *WIDE_DATES), _MERGED_FIELDS, PRECEDENCE)
 MERGE_BY_SYMBOL = LatestFields(("stock_symbol", *WIDE_DATES), _MERGED_FIELDS, PRECEDENCE)
 
 # Columns of the compact table that go by another name in the wide one.
@@ -107,7 +107,7 @@ def eps_updates(figures: DataFrame) -> DataFrame:
 
 def newest_wide_rows(full_financials: DataFrame) -> DataFrame:
     """The newest relational row of each company and period."""
-    return latest(full_financials, MERGE_BY_COMPANY.key, ["row_id"]).drop("row_id")
+    return latest(full_financials, COMPANY_PERIOD, ["row_id"]).drop("row_id")
 
 
 def flatten_amounts(wide: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.relational import current_inputs
-from ledgerloom.operators import companies, sectors
+from ledgerloom.operators import companies, feed, sectors, symbols
 from ledgerloom.operators.fundamentals import latest_years
 from ledgerloom.operators.wide import flatten_amounts
 
@@ -64,6 +64,16 @@ def link_duplicate_companies(
     return companies.link_duplicate_companies(inputs["companies"])
 
 
+def suggest_symbol_repairs(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Each landed symbol that no company has, with the nearest stored ones and how many tie."""
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    landed = ("landed_pages", "raw_statements", "period_statements", "price_lines")
+    sources = [*(inputs[name] for name in landed), feed.mentioned_symbols(inputs["feed_records"])]
+    return symbols.suggest_symbol_repairs(inputs["companies"], *sources)
+
+
 def sector_relatives(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,13 +1,16 @@
 """Plans over the page archive: what the pages say, and which pages are still missing."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs import listings, statements
+from ledgerloom.jobs import analysis, listings, statements
 from ledgerloom.jobs.common import quarantine, run_job
 from ledgerloom.jobs.relational import current_inputs
-from ledgerloom.operators import coverage, fetch_lists, pages
+from ledgerloom.operators import coverage, fetch_lists, grids, pages
 from ledgerloom.operators.directory import Directory, list_entities
 from ledgerloom.scratch import checkpoint
 from ledgerloom.sources.inputs import Inputs
@@ -38,6 +41,11 @@ def extract_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract_table_rows(pages.scrape_filings(landed))
 
 
+def extract_statement_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount on the statement pages under its own date, despite blank or spanning cells."""
+    return grids.extract_statement_grid(Inputs(spark, data_dir)["landed_pages"])
+
+
 def extract_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit in which each statement page prints its amounts."""
     landed = Inputs(spark, data_dir)["landed_pages"]
@@ -111,6 +119,27 @@ def trace_sector_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_lists.trace_crawl(checkpoint(pages.scrape_listings(landed)))
 
 
+def find_link_cycles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The groups of sectors, and of listing pages, that lead back to one another."""
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    scraped = pages.scrape_listings(inputs["landed_pages"]).drop("title", "company_links")
+    return fetch_lists.link_cycles(inputs["sector_edges"], checkpoint(scraped))
+
+
+def plan_refetches(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    budget_seconds: int | Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Store a schedule per host for fetching pages and prices again, likeliest changes first."""
+    job = partial(analysis.plan_refetches, budget_seconds=budget_seconds)
+    schedule = run_job(job, spark, data_dir, warehouse_dir).read(tables.REFETCH_SCHEDULE)
+    return schedule.drop("kind", "stock_symbol", "duration", "doc_type", "page")
+
+
 def page_refetch_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

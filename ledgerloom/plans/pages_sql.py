@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of ``plans.pages`` that need no HTML parsing."""
 
+from ledgerloom.plans.prices_sql import CLEAN_PRICES
+
 STATEMENT_URLS = """
 WITH symbols AS (
     SELECT DISTINCT stock_symbol, string_split(stock_symbol, ':')[-1] AS ticker
@@ -37,3 +39,32 @@ SELECT p.url, count(*) AS n_fetches, count(DISTINCT u.html) AS n_versions,
 FROM landed_pages p LEFT JOIN usable u ON u.seq = p.seq
 GROUP BY p.url
 """
+
+PLAN_REFETCHES = f"""
+WITH fetches AS (
+    SELECT url, 'page' AS source, seq, fetched_at, nullif(html, '') AS version FROM landed_pages
+    UNION ALL
+    SELECT 'https://market.example/finance/historical?q=' || l.stock_symbol
+               || '&startdate=Jan+1%2C+1970&output=csv',
+           'price', seq, max(fetched_at), max(date)::TEXT
+    FROM price_lines l JOIN ({CLEAN_PRICES}) USING (seq, line_no) GROUP BY l.stock_symbol, seq
+), watched AS (
+    SELECT url, source, count(*) FILTER (version <> previous) AS n_changes,
+           min(fetched_at) FILTER (version NOTNULL) AS first_fetched,
+           max(fetched_at) FILTER (version NOTNULL) AS last_fetched
+    FROM (
+        SELECT *, lag(version IGNORE NULLS) OVER (PARTITION BY url, source ORDER BY seq) AS previous
+        FROM fetches WHERE url NOTNULL
+    ) GROUP BY ALL
+), gains AS (
+    SELECT url, source, split_part(url, '/', 3) AS host, n_changes, last_fetched,
+           (n_changes + 1)
+               * ((epoch_us((SELECT max(fetched_at) FROM fetches)) - epoch_us(last_fetched))
+                   // 1000000)
+               / ((epoch_us(last_fetched) - epoch_us(first_fetched)) // 1000000 + 604800) AS gain
+    FROM watched
+)
+SELECT *, row_number() OVER (PARTITION BY host ORDER BY gain DESC NULLS FIRST, url, source) - 1
+    AS start_second
+FROM gains
+"""

@@ -1,33 +1,32 @@
 """Plans from raw statement documents to the wide financial tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.functions.ratios import DERIVED_COLUMNS
+from ledgerloom.jobs import analysis, financials
 from ledgerloom.jobs import statements as jobs
 from ledgerloom.jobs.common import quarantined, run_job
-from ledgerloom.jobs.financials import build_page_financials
-from ledgerloom.jobs.relational import current_inputs
+from ledgerloom.jobs.relational import current_inputs, current_table
 from ledgerloom.jobs.reports import with_eps_and_stats
-from ledgerloom.operators import fundamentals, labels, rekey, statements, wide
+from ledgerloom.operators import alignment, fundamentals, labels, rekey, statements, wide
 from ledgerloom.schemas import WIDE_DATES
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
 
+DEFAULT_SYMBOL, DEFAULT_PATTERN = "ALDX:ZORBIQ", "X:[A-M]"
+
 
 def filter_statements(
-    spark: SparkSession, data_dir: str, symbol: str = "ALDX:ZORBIQ", pattern: str = "X:[A-M]"
+    spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL, pattern: str = DEFAULT_PATTERN
 ) -> DataFrame:
     """Raw documents selected three ways: by symbol, by symbol pattern and by having data."""
-    selections = {
-        "symbol": F.col("stock_symbol") == symbol,
-        "pattern": F.col("stock_symbol").rlike(pattern),
-        "has_data": F.col("data").isNotNull(),
-    }
-    selected = statements.filter_statements(Inputs(spark, data_dir)["raw_statements"], selections)
+    raw = Inputs(spark, data_dir)["raw_statements"]
+    selected = statements.filter_statements(raw, _selections(symbol, pattern))
     n_labels = F.array_size(F.map_keys("data")).alias("n_labels")
     return selected.select("selection", "seq", "stock_symbol", "duration", "doc_type", n_labels)
 
@@ -59,9 +58,15 @@ def classify_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.classify_by_position(Inputs(spark, data_dir)["raw_statements"])
 
 
+def align_statement_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's crawl, duration and type, found despite missing pages and restarts."""
+    return alignment.align_crawls(Inputs(spark, data_dir)["raw_statements"])
+
+
 def clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every printed value of the raw documents as a date, text or dollar amount."""
-    return statements.clean_cells(Inputs(spark, data_dir)["raw_statements"])
+    inputs = Inputs(spark, data_dir)
+    return statements.clean_cells(inputs["raw_statements"], inputs.label_rules)
 
 
 def validate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +91,32 @@ def process_statements(
     return _list_amounts(warehouse.read(tables.STATEMENTS))
 
 
+def process_selected_documents(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    conditions: Sequence[Column | str] | None = None,
+) -> DataFrame:
+    """Process the documents that meet each condition in turn, and show what is stored for each.
+
+    By default the runs take the three selections of ``filter_statements``, and then all the rest.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    for condition in conditions or [*_selections(DEFAULT_SYMBOL, DEFAULT_PATTERN).values(), "true"]:
+        with warehouse.transaction() as transaction:
+            jobs.process_documents(inputs, transaction, condition)
+    totals = (
+        warehouse.read(tables.STATEMENTS)
+        .select("seq", F.posexplode_outer(F.map_values("amounts")).alias("place", "amount"))
+        .groupBy("seq")
+        .agg(
+            F.count_if(F.zeroifnull("place") == 0).alias("n_statements"),
+            F.sum(F.abs("amount")).alias("abs_total"),
+        )
+    )
+    return warehouse.read(tables.VERDICTS).join(totals, "seq", "left").fillna({"n_statements": 0})
+
+
 def reprocess_quarantined_documents(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -158,15 +189,26 @@ def transfer_statements(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the three statement types into the stored wide table, and list its amounts."""
-    warehouse = run_job(jobs.transfer_statements, spark, data_dir, warehouse_dir)
-    return wide.flatten_amounts(warehouse.read(tables.COMPANY_FINANCIALS))
+    snapshot = run_job(financials.transfer_statements, spark, data_dir, warehouse_dir).snapshot()
+    rows = current_table(tables.FULL_FINANCIALS, Inputs(spark, data_dir), snapshot)
+    return wide.flatten_amounts(rows.drop("row_id"))
+
+
+def audit_statement_transfer(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Transfer the statements, then store which periods, figures and identities that changed."""
+    warehouse = run_job(financials.transfer_statements, spark, data_dir, warehouse_dir)
+    with warehouse.transaction() as transaction:
+        analysis.audit_wide_table(Inputs(spark, data_dir), transaction)
+    return warehouse.read(tables.TRANSFER_AUDIT)
 
 
 def pages_to_financials(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Go from stored pages to wide rows with EPS and ranker statistics, and list their amounts."""
-    snapshot = run_job(build_page_financials, spark, data_dir, warehouse_dir).snapshot()
+    snapshot = run_job(financials.build_page_financials, spark, data_dir, warehouse_dir).snapshot()
     rows = with_eps_and_stats(snapshot.read(tables.FULL_FINANCIALS), snapshot)
     return wide.flatten_amounts(rows).select(
         "stock_symbol", *WIDE_DATES, "quarter", "column_name", "amount", "eps", *DERIVED_COLUMNS
@@ -196,7 +238,8 @@ def complete_core_financials(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Fill the compact table's gaps from wide rows and EPS, and store it with its statistics."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     rows = rekey.with_symbols(inputs["full_financials"], inputs["companies"])
     with_eps = wide.attach_eps(rows, inputs["raw_statements"])
     compact = wide.to_core_financials(with_eps, inputs["period_statements"])
@@ -210,13 +253,22 @@ def vertical_financials(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store and return the wide table with one row per company, period and line item."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     newest = wide.newest_wide_rows(inputs["full_financials"])
     with warehouse.transaction() as transaction:
         transaction.replace(tables.VERTICAL_FINANCIALS, wide.to_vertical(newest, inputs.dictionary))
     return warehouse.read(tables.VERTICAL_FINANCIALS)
 
 
+def _selections(symbol: str, pattern: str) -> dict[str, Column]:
+    return {
+        "symbol": F.col("stock_symbol") == symbol,
+        "pattern": F.col("stock_symbol").rlike(pattern),
+        "has_data": F.col("data").isNotNull(),
+    }
+
+
 def _list_amounts(period_statements: DataFrame) -> DataFrame:
     lines = period_statements.select("*", F.explode("amounts").alias("display_name", "amount"))
     header = ["stock_symbol", "duration", "doc_type", "mult", *WIDE_DATES, "quarter_label"]

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of ``plans.statements``."""
 
 from ledgerloom.plans.common_sql import PERIODS, RATIOS, WIDE_AMOUNTS, newest, plain_decimal
-from ledgerloom.schemas import CORE_VALUES
+from ledgerloom.schemas import AMOUNT_COLUMNS, CORE_VALUES
 
 _LINES = """(
     SELECT seq, stock_symbol, mult, unnest(map_keys(data)) AS label,
@@ -119,6 +119,19 @@ JOIN ({CLASSIFY_BY_POSITION}) USING (seq) JOIN (SELECT seq, mult FROM raw_statem
 WHERE value_kind = 'money' AND seq IN (SELECT seq FROM ({VALIDATE_STATEMENTS}) WHERE status = 'ok')
 """
 
+PROCESS_SELECTED_DOCUMENTS = f"""
+SELECT seq, v.stock_symbol, coalesce(run, 4)::INT AS run, status, duration, doc_type,
+       coalesce(n_periods, 0)::BIGINT AS n_statements, abs_total
+FROM ({VALIDATE_STATEMENTS}) v JOIN ({CLASSIFY_BY_POSITION}) USING (seq)
+LEFT JOIN (
+    SELECT seq, min(list_position(['symbol', 'pattern', 'has_data'], selection)) AS run
+    FROM ({FILTER_STATEMENTS}) GROUP BY seq
+) USING (seq)
+LEFT JOIN (
+    SELECT seq, sum(abs(amount)) AS abs_total FROM ({PROCESS_STATEMENTS}) GROUP BY seq
+) USING (seq)
+"""
+
 REBUILD_STATEMENT_SETS = f"""
 WITH delivered AS (
     SELECT duration, doc_type, stock_symbol FROM period_statements
@@ -163,13 +176,13 @@ SELECT * FROM (
 """
 
 
-def merged_statements(stored_rows: str) -> str:
-    """The amounts after merging all statements into ``stored_rows`` of the wide table."""
+def merged_statements(stored_rows: str, companies: str = "companies") -> str:
+    """The amounts after merging the statements of ``companies`` into wide ``stored_rows``."""
     order = "is_update DESC, duration DESC, doc_type DESC, seq DESC, idx DESC"
     return f"""
     WITH owners AS (
         SELECT stock_symbol, max(company_id) AS company_id
-        FROM companies GROUP BY stock_symbol HAVING count(*) = 1
+        FROM {companies} GROUP BY stock_symbol HAVING count(*) = 1
     ), cells AS (
         SELECT {_WIDE_KEY}, false AS is_update, column_name, amount
         FROM {stored_rows} JOIN {WIDE_AMOUNTS} USING (row_id)
@@ -199,6 +212,37 @@ def merged_statements(stored_rows: str) -> str:
 
 TRANSFER_STATEMENTS = merged_statements(newest("full_financials", _WIDE_KEY))
 
+_FAILED_RULES = """[
+    abs(gross_profit - (total_revenue - cost_of_revenue)),
+    abs(earnings_before_tax - (earnings_before_interest_and_tax - interest_expense)),
+    abs(total_assets - (total_liabilities + total_equity)),
+    abs(net_cash_flow - (net_operating_cash_flow + net_cash_flow_from_investing
+        + net_cash_flow_from_financing + coalesce(effect_of_exchange_rate, 0)))
+].apply(lambda gap, rule: IF(gap > 1, rule, NULL)).list_distinct()"""
+_VERSION = f"{_WIDE_KEY}, [{', '.join(AMOUNT_COLUMNS)}] AS amounts, {_FAILED_RULES} AS failed"
+_PIVOTED = ", ".join(f"max(amount) FILTER (column_name = '{n}') AS {n}" for n in AMOUNT_COLUMNS)
+
+AUDIT_STATEMENT_TRANSFER = f"""
+SELECT company_id, period_ending, quarter_ending, stock_symbol, name, is_new,
+       len([1 FOR p IN pairs IF p[1] ISNULL AND p[2] NOTNULL])::INT AS n_filled,
+       len([1 FOR p IN pairs IF p[1] NOTNULL AND p[2] ISNULL])::INT AS n_erased,
+       len([1 FOR p IN pairs IF p[1] <> p[2]])::INT AS n_restated,
+       len(fails)::INT AS n_violations,
+       (len(fails) - len(list_intersect(fails, failed)))::INT AS n_broken,
+       (len(failed) - len(list_intersect(fails, failed)))::INT AS n_mended
+FROM (
+    SELECT n.company_id, n.period_ending, n.quarter_ending, o.amounts ISNULL AS is_new,
+           list_zip(coalesce(o.amounts, []), n.amounts) AS pairs,
+           n.failed AS fails, coalesce(o.failed, []) AS failed
+    FROM (
+        SELECT {_VERSION}
+        FROM (SELECT {_WIDE_KEY}, {_PIVOTED} FROM ({TRANSFER_STATEMENTS}) GROUP BY ALL)
+    ) n LEFT JOIN (SELECT {_VERSION} FROM {newest("full_financials", _WIDE_KEY)}) o
+        ON n.company_id = o.company_id AND n.period_ending IS NOT DISTINCT FROM o.period_ending
+        AND n.quarter_ending IS NOT DISTINCT FROM o.quarter_ending
+) LEFT JOIN companies USING (company_id)
+"""
+
 ATTACH_EPS = f"""
 SELECT row_id, company_id, c.stock_symbol, f.period_ending, quarter_ending, eps, seq AS eps_seq
 FROM full_financials f LEFT JOIN companies c USING (company_id)

@@ -12,7 +12,7 @@ from ledgerloom.jobs.refresh import refresh
 from ledgerloom.operators import rekey
 from ledgerloom.operators.directory import Directory, list_entities
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import Table, Warehouse
 
 
 def import_directory_tables(
@@ -65,19 +65,40 @@ def publish_directory_tables(
 def publish_history_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Apply the feed, save compact statements and prices with surrogate ids, and list the ids."""
+    """Apply the feed, save compact statements and prices with surrogate ids, and list the ids.
+
+    ``kept_row_id`` repeats a row's id if the input table already had it.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    key_dates = {tables.CORE_FINANCIALS: "period_ending", tables.DAILY_PRICES: "date"}
     with warehouse.transaction() as transaction:
         feed.apply_to_all_tables(inputs, transaction)
-        histories = [tables.CORE_FINANCIALS, tables.DAILY_PRICES]
-        relational.publish_histories(inputs, transaction, histories)
-    core = warehouse.read(tables.PUBLISHED_CORE_FINANCIALS).select(
-        F.lit("core_financials"), "row_id", "company_id", "period_ending"
-    )
-    prices = warehouse.read(tables.PUBLISHED_DAILY_PRICES).select(
-        F.lit("daily_prices"), "row_id", "company_id", "date"
-    )
-    return core.union(prices).toDF("target_table", "row_id", "company_id", "key_date")
+        relational.publish_histories(inputs, transaction, list(key_dates))
+
+    def listed(table: Table) -> DataFrame:
+        last_given = inputs[table.name].agg(F.max("row_id")).scalar()
+        return warehouse.read(tables.PUBLISHED[table]).select(
+            F.lit(table.name).alias("target_table"),
+            "row_id",
+            "company_id",
+            F.col(key_dates[table]).alias("key_date"),
+            F.when(F.col("row_id") <= last_given, F.col("row_id")).alias("kept_row_id"),
+        )
+
+    rows = reduce(DataFrame.union, map(listed, key_dates))
+    with_symbols = rekey.with_symbols(rows, warehouse.read(tables.PUBLISHED_COMPANIES))
+    return with_symbols.select(*rows.columns, "stock_symbol")
+
+
+def publish_bucketed_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Publish all tables in buckets of ``company_id``, and give control totals per company.
+
+    Like the reports that read these tables, the totals take no shuffle.
+    """
+    snapshot = run_job(relational.publish_histories, spark, data_dir, warehouse_dir).snapshot()
+    return reports.published_totals(snapshot)
 
 
 def refresh_warehouse(

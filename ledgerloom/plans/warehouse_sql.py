@@ -27,6 +27,7 @@ FROM {by_symbol("full_financials", "period_ending, quarter_ending")}
 UNION ALL SELECT 'daily_prices', row_id, stock_symbol, date FROM {STORED_PRICES}
 """
 
+# New ids have no gaps as long as one task writes the whole directory.
 PUBLISH_DIRECTORY_TABLES = f"""
 SELECT stock_symbol,
        coalesce(kept_id, (SELECT coalesce(max(company_id), 0) FROM companies)
@@ -40,19 +41,35 @@ LEFT JOIN (SELECT stock_symbol, max(company_id) AS kept_id FROM companies GROUP
 
 def _published_history(table: str, merged: str, stored: str, key: tuple[str, ...]) -> str:
     same_key = " AND ".join(f"n.{column} IS NOT DISTINCT FROM s.{column}" for column in key)
-    key_order = ", ".join(f"n.{column} NULLS FIRST" for column in key)
     return f"""
-    SELECT '{table}' AS target_table,
-           coalesce(s.row_id, (SELECT coalesce(max(row_id), 0) FROM {table})
-               + row_number() OVER (PARTITION BY s.row_id ORDER BY {key_order})) AS row_id,
-           c.company_id, n.{key[1]} AS key_date
+    SELECT '{table}' AS target_table, c.company_id, n.{key[1]} AS key_date,
+           s.row_id AS kept_row_id, n.stock_symbol
     FROM ({merged}) n LEFT JOIN {stored} s ON {same_key}
     LEFT JOIN ({PUBLISH_DIRECTORY_TABLES}) c ON c.stock_symbol = n.stock_symbol
     """
 
 
-PUBLISH_HISTORY_TABLES = f"""
+# All that ``publish_history_tables`` lists, but for the ids of new rows.
+PUBLISHED_HISTORY_KEYS = f"""
 {_published_history("core_financials", UPSERT_CORE_FINANCIALS, STORED_CORE, CORE_KEY)}
 UNION ALL
 {_published_history("daily_prices", UPSERT_PRICES, STORED_PRICES, PRICE_KEY)}
 """
+
+PUBLISH_BUCKETED_TABLES = f"""
+SELECT company_id, stock_symbol, coalesce(n_core, 0) AS n_core_rows, sales,
+       coalesce(n_wide, 0) AS n_wide_rows, total_revenue, coalesce(n_days, 0) AS n_prices, close
+FROM (
+    SELECT stock_symbol, max(company_id) AS company_id
+    FROM companies WHERE stock_symbol NOTNULL GROUP BY ALL
+) LEFT JOIN (
+    SELECT stock_symbol, count(*) AS n_core, sum(abs(sales)) AS sales
+    FROM {STORED_CORE} GROUP BY ALL
+) USING (stock_symbol) LEFT JOIN (
+    SELECT stock_symbol, count(*) AS n_wide, sum(abs(total_revenue)) AS total_revenue
+    FROM {by_symbol("full_financials", "period_ending, quarter_ending")} GROUP BY ALL
+) USING (stock_symbol) LEFT JOIN (
+    SELECT stock_symbol, count(*) AS n_days, sum(abs(close)) AS close
+    FROM {STORED_PRICES} GROUP BY ALL
+) USING (stock_symbol)
+"""

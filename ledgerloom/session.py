@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split the partitions of a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small merge still writes many files, which one task would do one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Rows are cached only for the length of a transaction, which does not repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # The wide tables generate much code: keep it compiled, and never in methods too long to JIT.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -19,6 +23,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing the partitions of one table takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Published buckets are sorted, which spares their joins the sort as well as the shuffle.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Stream state grows with the number of keys, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

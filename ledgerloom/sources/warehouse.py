@@ -16,18 +16,22 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.merge import MergeRule
+from ledgerloom.functions.literals import empty_table
+from ledgerloom.operators.merge import SERIAL, MergeRule
+from ledgerloom.operators.rekey import with_serials
 from ledgerloom.scratch import new_folder
 from ledgerloom.session import switched_on
+from ledgerloom.sources.buckets import read_buckets, write_buckets
 from ledgerloom.sources.filesystem import Folder
 
+DEFAULT_BUCKETS = 16
+
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _CONCURRENT_WRITES = 8
-_CORES_PER_BUCKET = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -42,6 +46,9 @@ class Table:
     ``lineage`` columns say where a row came from. Writers may leave them out, and readers get them
     only on request. ``partitions`` maps folder names to SQL over the key, which must have few and
     plain values; ``{buckets}`` in it stands for the warehouse's number of buckets.
+
+    With an ``id_column``, a row that was not imported with an id gets a lasting ``serial`` when it
+    is first written. A table that is ``bucketed_by`` a column can only be replaced whole.
     """
 
     name: str
@@ -49,6 +56,8 @@ class Table:
     rule: MergeRule | None = None
     lineage: StructType = StructType()
     partitions: Mapping[str, str] = field(default_factory=dict)
+    id_column: str | None = None
+    bucketed_by: str | None = None
 
     @property
     def stored_schema(self) -> StructType:
@@ -61,7 +70,7 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: Folder, state: dict) -> None:
         self.spark = spark
-        self.progress: dict[str, int] = dict(state["progress"])
+        self.progress: dict[str, int | None] = dict(state["progress"])
         self._folders: dict[str, list[str]] = state["folders"]
         self._buckets: int = state["buckets"]
         self._root = root
@@ -82,7 +91,7 @@ class Snapshot:
         if partitions is not None:
             folders = [folder for folder in folders if _partition(folder) in partitions]
         rows = self._scan(table, folders)
-        return rows if with_lineage else rows.select(*table.schema.names)
+        return rows if with_lineage else rows.drop(*table.lineage.names)
 
     def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
         """The partitions of the table that ``rows`` belong to."""
@@ -102,9 +111,14 @@ class Snapshot:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         schema, base = table.stored_schema, self._root.path(f"tables/{table.name}")
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+            return empty_table(self.spark, schema)
+        if table.bucketed_by:
+            (path,) = (f"{base}/{folder}" for folder in folders)
+            return read_buckets(self.spark, path, schema, table.bucketed_by, self._buckets)
+        reader, paths = self.spark.read.schema(schema), [f"{base}/{one}" for one in folders]
+        if table.partitions.keys().isdisjoint(schema.names):
+            return reader.parquet(*paths, recursiveFileLookup=True)  # no folder name is parsed
+        return reader.option("basePath", base).parquet(*paths).select(schema.names)
 
 
 class Transaction(Snapshot):
@@ -119,6 +133,7 @@ class Transaction(Snapshot):
         self._kept = cleanup.enter_context(ExitStack())
         self._pool = cleanup.enter_context(ThreadPoolExecutor(_CONCURRENT_WRITES))
         self._writes: dict[str, Future] = {}
+        self._notes: dict[str, Future] = {}
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used more than once, until the transaction ends."""
@@ -126,6 +141,11 @@ class Transaction(Snapshot):
         with switched_on(rows.sparkSession, _COALESCE_CACHED):
             return rows.persist()
 
+    def note(self, step: str, measure: Callable[[], int]) -> None:
+        """Record progress that takes a query to measure. Until the commit, it reads as None."""
+        self.progress[step] = None
+        self._notes[step] = self._pool.submit(inheritable_thread_target(self.spark)(measure))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. A keyed table needs them one per key."""
         self._change(table, lambda _: self._write(table, rows))
@@ -140,10 +160,11 @@ class Transaction(Snapshot):
 
     def rewrite(self, table: Table, near: DataFrame, change: Callable[[DataFrame], DataFrame]):
         """Pass the partitions that the rows ``near`` belong to through ``change``. Others stay."""
+        exists = self.has(table)
 
         def rewritten(folders: list[str]) -> list[str]:
-            touched = self.partitions_of(table, near) if folders else set()
-            if folders and not touched:
+            touched = self.partitions_of(table, near) if exists else set()
+            if exists and not touched:
                 return folders
             stored = self._scan(table, [one for one in folders if _partition(one) in touched])
             others = [one for one in folders if _partition(one) not in touched]
@@ -161,7 +182,8 @@ class Transaction(Snapshot):
     def final_state(self) -> dict:
         """Wait for all writes, and raise the error of the first that failed."""
         folders = self._folders | {name: write.result() for name, write in self._writes.items()}
-        return {"buckets": self._buckets, "folders": folders, "progress": self.progress}
+        progress = self.progress | {step: note.result() for step, note in self._notes.items()}
+        return {"buckets": self._buckets, "folders": folders, "progress": progress}
 
     def _change(self, table: Table, change: Callable[[list[str]], list[str]]) -> None:
         earlier = self._writes.get(table.name)
@@ -176,28 +198,45 @@ class Transaction(Snapshot):
         given = set(rows.columns)
         if missing := [name for name in table.schema.names if name not in given]:
             raise ValueError(f"Rows for table {table.name} lack {', '.join(missing)}.")
-        rows = rows.to(StructType([f for f in table.stored_schema if f.name in given]))
-        rows = rows.withColumns(self._partition_columns(table))
+        rows = rows.to(table.stored_schema).withColumns(self._partition_columns(table))
         if table.rule and table.partitions:
             # Merged rows are spread by key, so every task would write a file to every partition.
             rows = rows.hint("rebalance", *table.partitions)
         base, folder = f"tables/{table.name}", f"write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*table.partitions).parquet(self._root.path(f"{base}/{folder}"))
+        path = self._root.path(f"{base}/{folder}")
+        if table.bucketed_by:
+            write_buckets(rows, path, table.bucketed_by, self._buckets)
+        elif table.id_column:
+            self._write_numbered(table, rows, path)
+        else:
+            rows.write.partitionBy(*table.partitions).parquet(path)
         pattern = "/".join([base, folder, *(f"{name}=*" for name in table.partitions)])
         return [found.removeprefix(f"{base}/") for found in self._root.matches(pattern)]
 
+    def _write_numbered(self, table: Table, rows: DataFrame, path: str) -> None:
+        counter, written = f"serials/{table.name}", Observation()
+        last = self.progress.get(counter, 0)
+        in_order = rows.sortWithinPartitions(*table.partitions, *table.rule.key)
+        numbered = with_serials(in_order, table.id_column, last)
+        observed = numbered.observe(written, F.max(SERIAL).alias("last"))
+        observed.write.partitionBy(*table.partitions).parquet(path)
+        self.progress[counter] = max(last, written.get["last"] or 0)
+
 
 class Warehouse:
     """The tables below ``path``; without one, a new warehouse in the shared checkpoint folder.
 
     Large tables are split by company into ``buckets``, so that a change to a few companies rewrites
-    little. The number is fixed by the first commit, and is by default one for every eight cores.
+    little and published tables join without a shuffle. The number is fixed by the first commit.
+    Choose about one for each gigabyte of prices that the warehouse is to hold.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, buckets: int = DEFAULT_BUCKETS
+    ) -> None:
         self.spark = spark
         self.root = Folder(spark, str(path or new_folder(spark, "warehouse")))
-        self._buckets = buckets or -(-spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+        self._buckets = buckets
 
     def snapshot(self) -> Snapshot:
         """The warehouse as of its last commit."""

@@ -9,14 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom import tables
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Table, Warehouse
-from ledgerloom.streaming import boards, ingest, runner
+from ledgerloom.streaming import boards, changes, ingest, runner
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that follows files with the layout of input table ``source``."""
+    """A job that follows files with the layout of input table ``source``.
 
-    source: str
+    The inbox of a job with several sources has a folder for each, named after its table.
+    """
+
+    source: str | tuple[str, ...]
     writer: Callable[[DataFrame, Inputs, Warehouse], DataStreamWriter]
 
     def run(
@@ -28,11 +31,12 @@ class StreamJob:
         max_files_per_batch: int | None = None,
     ) -> None:
         """Resume from the saved progress. Without ``every``, stop once ``inbox`` is worked off."""
-        stream = runner.read_inbox(warehouse.spark, inbox, self.source, max_files_per_batch)
+        read = runner.read_inbox if isinstance(self.source, str) else runner.read_inboxes
+        stream = read(warehouse.spark, inbox, self.source, max_files_per_batch)
         runner.run(self.writer(stream, inputs, warehouse), every)
 
     def follow_input(self, inputs: Inputs, warehouse: Warehouse) -> None:
-        """Work off the files of the input table itself that the stream has not had yet."""
+        """Work off the files of the one input table itself that the stream has not had yet."""
         # A stream takes a folder or a pattern, and the table may be a single file.
         self.run(inputs.path(f"{{{self.source}}}"), inputs, warehouse)
 
@@ -50,6 +54,10 @@ STREAMS = {
     "feed_statements": StreamJob("feed_records", ingest.ingest_feed_statements),
     "price_lines": StreamJob("price_lines", ingest.ingest_price_lines),
     "statements": StreamJob("period_statements", ingest.ingest_statements),
+    "waiting_statements": StreamJob(
+        ("period_statements", "feed_records"), ingest.ingest_statements_and_companies
+    ),
+    "change_log": StreamJob("feed_records", changes.log_changes),
     "latest_eps": _board("landed_pages", boards.latest_eps, tables.LATEST_EPS),
     "statement_completeness": _board(
         "raw_statements", boards.statement_completeness, tables.STATEMENT_COMPLETENESS

@@ -13,9 +13,7 @@ from ledgerloom import tables
 from ledgerloom.jobs import feed as feed_jobs
 from ledgerloom.jobs import financials
 from ledgerloom.jobs.common import import_table, new_rows, quarantine
-from ledgerloom.jobs.relational import companies_with_ids
-from ledgerloom.jobs.statements import TRANSFER
-from ledgerloom.operators import feed, prices, wide
+from ledgerloom.operators import feed, prices
 from ledgerloom.operators.merge import missing_keys
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Transaction, Warehouse
@@ -31,11 +29,11 @@ def ingest_feed(records: DataFrame, inputs: Inputs, warehouse: Warehouse) -> Dat
             import_table(inputs, transaction, table)
 
     def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
-        kept = transaction.keep(batch)
-        feed_jobs.apply_to_all_tables(inputs.replacing(feed_records=lambda: kept), transaction)
+        unseen = new_rows(transaction, "ingested_records", transaction.keep(batch), "pos")
+        feed_jobs.apply_to_all_tables(inputs.replacing(feed_records=lambda: unseen), transaction)
         for kind in ("statement", "eps"):
-            transaction.upsert(tables.FEED_RECORDS[kind], feed.records(kept, kind))
-        quarantine(transaction, feed.feed_rejects(kept))
+            transaction.upsert(tables.FEED_RECORDS[kind], feed.records(unseen, kind))
+        quarantine(transaction, feed.feed_rejects(unseen))
 
     return into_warehouse(records, warehouse, "feed", apply_batch)
 
@@ -83,20 +81,39 @@ def ingest_price_lines(lines: DataFrame, _: Inputs, warehouse: Warehouse) -> Dat
 def ingest_statements(
     statements: DataFrame, inputs: Inputs, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Merge statements into the wide table by company id. Type outranks arrival across batches."""
-    with warehouse.transaction() as transaction:
-        companies = companies_with_ids(inputs, transaction)
+    """Merge statements into the wide table. Type outranks arrival across batches.
+
+    Each batch sees the directory of the moment, and tries the statements that are waiting again.
+    """
 
     def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
-        resolved = transaction.keep(wide.resolve_companies(batch, companies))
-        accepted, rejects = wide.split_resolved(resolved, TRANSFER)
-        updates = wide.as_updates(wide.from_source(accepted, wide.DELIVERED), inputs.dictionary)
-        transaction.upsert(tables.COMPANY_FINANCIALS, updates)
-        quarantine(transaction, rejects)
+        _merge_statements(inputs, transaction, transaction.keep(batch))
 
     return into_warehouse(statements, warehouse, "statements", apply_batch)
 
 
+def ingest_statements_and_companies(
+    arrivals: DataFrame, inputs: Inputs, warehouse: Warehouse
+) -> DataStreamWriter:
+    """Merge statements while the feed adds to the directory. A statement waits for its company.
+
+    Each row of ``arrivals`` holds a struct ``period_statements`` or ``feed_records``. As both come
+    in one stream, a new company and the statements that it releases appear in the same commit, even
+    if no statement arrives with it. Nothing expires, and a statement creates no company.
+    """
+
+    def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
+        kept = transaction.keep(batch)
+        records, statements = (
+            kept.dropna(subset=name).select(f"{name}.*")
+            for name in ("feed_records", "period_statements")
+        )
+        feed_jobs.apply_to_directory(inputs.replacing(feed_records=lambda: records), transaction)
+        _merge_statements(inputs, transaction, statements)
+
+    return into_warehouse(arrivals, warehouse, "waiting_statements", apply_batch)
+
+
 def count_feed_activity(records: DataFrame, _: Inputs, warehouse: Warehouse) -> DataStreamWriter:
     """Add each batch's unseen records to the hourly counts.
 
@@ -110,3 +127,8 @@ def count_feed_activity(records: DataFrame, _: Inputs, warehouse: Warehouse) ->
 
     routed = feed.route_items(records).select("seq", "pos", "fetched_at", "route")
     return into_warehouse(routed, warehouse, "feed_activity", apply_batch)
+
+
+def _merge_statements(inputs: Inputs, transaction: Transaction, statements: DataFrame) -> None:
+    financials.merge_waiting(inputs, transaction)
+    financials.merge_delivered(inputs.replacing(period_statements=lambda: statements), transaction)

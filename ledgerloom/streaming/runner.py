@@ -1,8 +1,10 @@
 """File streams in, warehouse transactions out, with each batch applied exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.schemas import INPUT_SCHEMAS
@@ -20,6 +22,22 @@ def read_inbox(
     return reader.option("maxFileAge", "36500d").parquet(str(path))
 
 
+def read_inboxes(
+    spark: SparkSession, path: str, tables: Sequence[str], max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The files below ``<path>/<table>`` as one stream, each row in a struct named for its table.
+
+    A folder need not exist before its first file lands.
+    """
+    streams = (
+        read_inbox(spark, f"{path}/{{{table}}}", table, max_files_per_batch).select(
+            F.struct("*").alias(table)
+        )
+        for table in tables
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+
+
 def into_warehouse(
     stream: DataFrame,
     warehouse: Warehouse,

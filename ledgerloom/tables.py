@@ -3,7 +3,7 @@
 from pyspark.sql.types import MapType, StructType
 
 from ledgerloom.functions.ratios import DERIVED_COLUMNS, RANKER_STATS
-from ledgerloom.operators import directory, feed, prices, wide
+from ledgerloom.operators import changes, directory, feed, prices, wide
 from ledgerloom.operators.merge import ARRIVAL, Combined, LatestRow
 from ledgerloom.operators.quarantine import REJECT
 from ledgerloom.schemas import (
@@ -31,12 +31,16 @@ _STATEMENT_STAMPS = MapType(
     INT, record(duration=INT, doc_type=INT, source_rank=INT, seq=BIGINT, pos=INT, idx=INT)
 )
 
-_STATEMENT_SETS = {"duration": "duration", "doc_type": "doc_type"}
-_BY_SYMBOL = {"bucket": "pmod(hash(stock_symbol), {buckets})"}
 _BY_ARRIVAL = {"seq_range": "pmod(seq div 1048576, 4096)"}
+_STATEMENT_SETS = {"duration": "duration", "doc_type": "doc_type", **_BY_ARRIVAL}
 _WIDE_DATE = "coalesce(quarter_ending, period_ending)"
 
 
+def _by_symbol(n_together: int = 16) -> dict[str, str]:
+    """By the symbol's bucket. Tables that are smaller than the prices keep several together."""
+    return {"bucket": f"pmod(hash(stock_symbol), {{buckets}}) div {n_together}"}
+
+
 def _by_period(date: str) -> dict[str, str]:
     """By year, but before 2010 by decade: old rows are few, and seldom change alone."""
     return {"period": f"IF(year({date}) < 2010, year({date}) div 10 * 10, year({date}))"}
@@ -49,7 +53,18 @@ def _extended(schema: StructType, **columns) -> StructType:
 def _two_sources(values: dict, **kept) -> StructType:
     """The lineage of a table that is merged by ``LatestOfSources``."""
     arrival = {"seq": BIGINT, "pos": INT, "fetched_at": TIMESTAMP}
-    return record(source=STRING, **arrival, rival=record(**arrival, **values), **kept)
+    rival = record(**arrival, **values)
+    return record(source=STRING, **arrival, rival=rival, **kept, serial=BIGINT)
+
+
+def _by_company(name: str, **added) -> Table:
+    """The published form of an input table. All of these have the same buckets."""
+    schema = _extended(INPUT_SCHEMAS[name], **added)
+    return Table(f"published_{name}", schema, bucketed_by="company_id")
+
+
+def _documents(name: str) -> Table:
+    return Table(name, INPUT_SCHEMAS["raw_statements"], partitions=_BY_ARRIVAL)
 
 
 def ledger(name: str) -> Table:
@@ -72,18 +87,26 @@ SECTORS = Table(
     "sectors",
     record(catid=STRING, name=STRING),
     directory.MERGE_SECTORS,
-    lineage=_two_sources({"name": STRING}),
+    lineage=_two_sources({"name": STRING}, sector_id=BIGINT),
+    id_column="sector_id",
 )
 SECTOR_EDGES = Table(
-    "sector_edges", record(parent_catid=STRING, child_catid=STRING), directory.MERGE_EDGES
+    "sector_edges",
+    record(parent_catid=STRING, child_catid=STRING),
+    directory.MERGE_EDGES,
+    lineage=record(edge_id=BIGINT, serial=BIGINT),
+    id_column="edge_id",
 )
 # A company is not listed if nothing but a price download has ever mentioned it.
 COMPANIES = Table(
     "companies",
     record(stock_symbol=STRING, name=STRING, sector_catid=STRING, industry_catid=STRING),
     directory.MERGE_COMPANIES,
-    lineage=_two_sources({"name": STRING, "sector_catid": STRING}, is_listed=BOOLEAN),
-    partitions=_BY_SYMBOL,
+    lineage=_two_sources(
+        {"name": STRING, "sector_catid": STRING}, is_listed=BOOLEAN, company_id=BIGINT
+    ),
+    partitions=_by_symbol(),
+    id_column="company_id",
 )
 DIRECTORY = (SECTORS, SECTOR_EDGES, COMPANIES)
 
@@ -91,25 +114,31 @@ CORE_FINANCIALS = Table(
     "core_financials",
     record(stock_symbol=STRING, period_ending=DATE, duration=INT, **CORE_TYPES),
     feed.MERGE_CORE,
-    lineage=record(row_id=BIGINT, stamps=_FEED_STAMPS),
-    partitions={**_by_period("period_ending"), **_BY_SYMBOL},
+    lineage=record(row_id=BIGINT, serial=BIGINT, stamps=_FEED_STAMPS),
+    partitions={**_by_period("period_ending"), **_by_symbol(4)},
+    id_column="row_id",
 )
 FULL_FINANCIALS = Table(
     "full_financials",
     record(stock_symbol=STRING, **WIDE_TYPES),
     wide.MERGE_BY_SYMBOL,
-    lineage=record(row_id=BIGINT, stamps=_STATEMENT_STAMPS),
-    partitions={**_by_period(_WIDE_DATE), **_BY_SYMBOL},
+    lineage=record(row_id=BIGINT, company_id=BIGINT, serial=BIGINT, stamps=_STATEMENT_STAMPS),
+    partitions={**_by_period(_WIDE_DATE), **_by_symbol()},
+    id_column="row_id",
 )
 DAILY_PRICES = Table(
     "daily_prices",
     record(stock_symbol=STRING, date=DATE, **PRICE_TYPES),
     prices.MERGE_PRICES,
     lineage=_two_sources(PRICE_TYPES, row_id=BIGINT),
-    partitions={**_by_period("date"), **_BY_SYMBOL},
+    partitions={**_by_period("date"), **_by_symbol(1)},
+    id_column="row_id",
 )
 HISTORIES = (CORE_FINANCIALS, FULL_FINANCIALS, DAILY_PRICES)
 
+# Relational wide rows that have no place under a symbol. No statement can change them.
+DISPLACED_FINANCIALS = Table("displaced_financials", INPUT_SCHEMAS["full_financials"])
+
 # What the wide table is made from: the statements of every source, and each quarter's latest EPS.
 SOURCED_STATEMENTS = Table(
     "sourced_statements",
@@ -121,19 +150,16 @@ QUARTERLY_EPS = Table(
     record(stock_symbol=STRING, quarter_ending=DATE, eps=DOUBLE),
     LatestRow(wide.EPS_KEY, wide.SOURCE_ORDER),
     lineage=record(source_rank=INT, seq=BIGINT, pos=INT, idx=INT),
-    partitions={**_by_period("quarter_ending"), **_BY_SYMBOL},
+    partitions={**_by_period("quarter_ending"), **_by_symbol()},
 )
 
 # The directory and the histories in the relational layout, with surrogate ids.
 PUBLISHED_SECTORS = Table("published_sectors", INPUT_SCHEMAS["sectors"])
 PUBLISHED_SECTOR_EDGES = Table("published_sector_edges", INPUT_SCHEMAS["sector_edges"])
-PUBLISHED_COMPANIES = Table("published_companies", INPUT_SCHEMAS["companies"])
-PUBLISHED_CORE_FINANCIALS = Table("published_core_financials", INPUT_SCHEMAS["core_financials"])
-PUBLISHED_FULL_FINANCIALS = Table(
-    "published_full_financials",
-    _extended(INPUT_SCHEMAS["full_financials"], eps=DOUBLE, **_DERIVED_TYPES),
-)
-PUBLISHED_DAILY_PRICES = Table("published_daily_prices", INPUT_SCHEMAS["daily_prices"])
+PUBLISHED_COMPANIES = _by_company("companies")
+PUBLISHED_CORE_FINANCIALS = _by_company("core_financials")
+PUBLISHED_FULL_FINANCIALS = _by_company("full_financials", eps=DOUBLE, **_DERIVED_TYPES)
+PUBLISHED_DAILY_PRICES = _by_company("daily_prices")
 PUBLISHED = {
     SECTORS: PUBLISHED_SECTORS,
     SECTOR_EDGES: PUBLISHED_SECTOR_EDGES,
@@ -146,7 +172,17 @@ PUBLISHED = {
 # The collection of raw documents, processed.
 STOCK_SYMBOLS = Table("stock_symbols", record(stock_symbol=STRING))
 STATEMENTS = Table("statements", INPUT_SCHEMAS["period_statements"], partitions=_STATEMENT_SETS)
-EPS_DOCUMENTS = Table("eps_documents", INPUT_SCHEMAS["raw_statements"], partitions=_BY_ARRIVAL)
+EPS_DOCUMENTS = _documents("eps_documents")
+# The run that last judged each document, and a checksum of the dictionary that it used.
+VERDICTS = Table(
+    "verdicts",
+    record(seq=BIGINT, stock_symbol=STRING, run=INT, status=STRING, duration=INT, doc_type=INT),
+    LatestRow(("seq",), order=("run",)),
+    lineage=record(dictionary=BIGINT),
+    partitions=_BY_ARRIVAL,
+)
+# Documents that were typed by position, kept because a late one may shift them.
+UNTYPED_DOCUMENTS = _documents("untyped_documents")
 RECOVERED_DOCUMENTS = Table(
     "recovered_documents", record(seq=BIGINT, stock_symbol=STRING), partitions=_BY_ARRIVAL
 )
@@ -155,6 +191,15 @@ LABEL_DICTIONARY = Table(
 )
 LABEL_RULES = Table("label_rules", LABEL_RULE)
 
+# Document dumps, loaded.
+DUMPED_DOCUMENTS = _documents("dumped_documents")
+DUMP_FILES = Table("dump_files", record(file=STRING, n_lines=BIGINT, n_bad_lines=BIGINT))
+UNKNOWN_FIELDS = Table(
+    "unknown_fields",
+    record(field=STRING, n_documents=BIGINT, first_seq=BIGINT),
+    Combined(("field",), {"n_documents": "sum", "first_seq": "min"}),
+)
+
 # The page archive, processed.
 LATEST_PAGES = Table("latest_pages", INPUT_SCHEMAS["landed_pages"])
 PAGE_DOCUMENTS = Table(
@@ -164,18 +209,11 @@ PAGE_EPS = Table(
     "page_eps", record(seq=BIGINT, pos=INT, idx=INT, **EPS_TYPES), partitions=_BY_ARRIVAL
 )
 
-# Statements in other layouts. Those under company ids keep two companies with one symbol apart.
+# Statements in other layouts.
 WIDENED_STATEMENTS = Table(
     "widened_statements",
     record(seq=BIGINT, idx=INT, stock_symbol=STRING, duration=INT, doc_type=INT, **WIDE_TYPES),
 )
-COMPANY_FINANCIALS = Table(
-    "company_financials",
-    record(company_id=BIGINT, **WIDE_TYPES),
-    wide.MERGE_BY_COMPANY,
-    lineage=record(stamps=_STATEMENT_STAMPS),
-    partitions={**_by_period(_WIDE_DATE), "bucket": "pmod(hash(company_id), {buckets})"},
-)
 COMPLETED_FINANCIALS = Table(
     "completed_financials",
     record(
@@ -210,7 +248,37 @@ FEED_RECORDS = {
     for kind in feed.KEY_FIELDS
 }
 
+# The streamed change log, and the state that it is corrected from.
+_SUBJECT = {"entity": STRING, "entity_key": STRING, "period_ending": DATE, "duration": INT}
+_ENTRY = {"seq": BIGINT, "pos": INT, "field": STRING, **_SUBJECT}
+_BY_ENTITY = {"bucket": "pmod(hash(entity_key), {buckets}) div 4"}
+STARTING_VALUES = Table(
+    "starting_values",
+    record(**_SUBJECT, fields=MapType(STRING, changes.VALUE)),
+    partitions=_BY_ENTITY,
+)
+ASSIGNMENTS = Table("assignments", record(**_ENTRY, new_value=changes.VALUE), partitions=_BY_ENTITY)
+CHANGE_LOG = Table(
+    "change_log",
+    record(**_ENTRY, old_value=DOUBLE, new_value=DOUBLE, old_text=STRING, new_text=STRING),
+    LatestRow(changes.ENTRY_KEY, order=()),
+    partitions=_BY_ARRIVAL,
+)
+
 # Results for people and for the downloader.
+TRANSFER_AUDIT = Table(
+    "transfer_audit",
+    record(
+        company_id=BIGINT,
+        period_ending=DATE,
+        quarter_ending=DATE,
+        stock_symbol=STRING,
+        name=STRING,
+        is_new=BOOLEAN,
+        **dict.fromkeys(("n_filled", "n_erased", "n_restated"), INT),
+        **dict.fromkeys(("n_violations", "n_broken", "n_mended"), INT),
+    ),
+)
 RUN_LOG = Table(
     "run_log",
     record(
@@ -235,6 +303,18 @@ FETCH_LIST = Table(
     "fetch_list",
     record(url=STRING, kind=STRING, stock_symbol=STRING, duration=INT, doc_type=INT, page=INT),
 )
+REFETCH_SCHEDULE = Table(
+    "refetch_schedule",
+    _extended(
+        FETCH_LIST.schema,
+        source=STRING,
+        host=STRING,
+        n_changes=BIGINT,
+        last_fetched=TIMESTAMP,
+        gain=DOUBLE,
+        start_second=BIGINT,
+    ),
+)
 
 # Live summaries.
 FEED_ACTIVITY = Table(
@@ -247,7 +327,7 @@ FEED_ACTIVITY = Table(
 def _board(name: str, key: dict, measures: dict) -> Table:
     """The result of a streaming aggregation, where a later batch's row replaces an earlier one."""
     rule = LatestRow(tuple(key), order=("batch_id",))
-    return Table(name, record(**key, **measures), rule, record(batch_id=BIGINT), _BY_SYMBOL)
+    return Table(name, record(**key, **measures), rule, record(batch_id=BIGINT), _by_symbol())
 
 
 LATEST_EPS = _board(

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ledgerloom import tables
+from ledgerloom.jobs.relational import current_table
 from ledgerloom.schemas import INPUT_SCHEMAS
 
 FETCHED_AT = datetime(2013, 11, 8, 9, 30)
@@ -65,6 +67,11 @@ def feed_record(seq: int, kind: str | None, fetched_at: datetime = FETCHED_AT, *
     return {"seq": seq, "pos": 0, "fetched_at": fetched_at, "kind": kind, str(kind): fields}
 
 
+def wide_by_company(inputs, warehouse):
+    """The wide table as reports read it."""
+    return current_table(tables.FULL_FINANCIALS, inputs, warehouse.snapshot())
+
+
 def run(job, inputs, warehouse, **options) -> None:
     """Run a load in a transaction of its own."""
     with warehouse.transaction() as transaction:

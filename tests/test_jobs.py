@@ -5,10 +5,20 @@ from datetime import date
 import pytest
 
 from ledgerloom import tables
-from ledgerloom.jobs import feed, refresh, relational, statements
+from ledgerloom.jobs import feed, financials, refresh, relational, statements
 from ledgerloom.jobs.listings import load_listings
 from ledgerloom.jobs.prices import load_price_lines
-from tests.builders import JUNE, data_table, document, feed_record, page, price_line, run, statement
+from tests.builders import (
+    JUNE,
+    data_table,
+    document,
+    feed_record,
+    page,
+    price_line,
+    run,
+    statement,
+    wide_by_company,
+)
 from tests.comparison import rows
 
 COMPANY = {"company_id": 7, "stock_symbol": "X:A", "name": "Acme", "sector_id": 1}
@@ -115,7 +125,7 @@ def test_every_document_ends_in_one_place_and_reaches_the_wide_table(inputs, war
     waiting = [statement(0, 2, {"Goodwill": 5.0}), statement(9, 1, {}, stock_symbol="X:UNKNOWN")]
     given = inputs(raw_statements=raw, period_statements=waiting, companies=[COMPANY])
     run(statements.process_documents, given, warehouse)
-    run(statements.transfer_statements, given, warehouse)
+    run(financials.transfer_statements, given, warehouse)
     assert rows(warehouse.read(tables.STATEMENTS), "seq", "duration", "doc_type") == [(1, 1, 1)]
     assert rows(warehouse.read(tables.EPS_DOCUMENTS)) == rows(
         given["raw_statements"].where("seq = 7")
@@ -124,7 +134,7 @@ def test_every_document_ends_in_one_place_and_reaches_the_wide_table(inputs, war
         *((seq, "no_data") for seq in range(2, 7)),
         (9, "unknown_company"),
     ]
-    wide = warehouse.read(tables.COMPANY_FINANCIALS)
+    wide = wide_by_company(given, warehouse)
     assert rows(wide, "company_id", "net_income", "goodwill") == [(7, 2000.0, 5.0)]
 
 
@@ -214,3 +224,10 @@ def test_a_refresh_resumes_after_the_last_finished_stage(inputs, warehouse, monk
     assert refresh.refresh(given, warehouse, ["prices"]) == ["prices"]
     with pytest.raises(ValueError, match="Unknown stages"):
         refresh.refresh(given, warehouse, ["quotes"])
+
+
+def test_a_stage_that_ran_by_name_is_not_skipped_by_the_next_refresh(inputs, warehouse):
+    assert refresh.refresh(inputs(), warehouse, ["directory"]) == ["directory"]
+    given = inputs(landed_pages=[page(1, "sector", LISTING)])
+    assert refresh.refresh(given, warehouse) == list(refresh.STAGES)
+    assert rows(warehouse.read(tables.COMPANIES), "stock_symbol") == [("X:LISTED",)]

@@ -23,6 +23,7 @@ from tests.builders import (
     price_line,
     run,
     statement,
+    wide_by_company,
     write_inputs,
 )
 from tests.comparison import rows
@@ -120,9 +121,9 @@ def test_a_transfer_finds_a_company_that_was_listed_meanwhile(inputs, warehouse)
     given = inputs(
         companies=[COMPANY], period_statements=waiting, landed_pages=[listing(1, "B", "X:B")]
     )
-    for job in (statements.transfer_statements, load_listings, statements.transfer_statements):
+    for job in (financials.transfer_statements, load_listings, financials.transfer_statements):
         run(job, given, warehouse)
-    assert rows(warehouse.read(tables.COMPANY_FINANCIALS), "company_id", "net_income") == [(8, 5.0)]
+    assert rows(wide_by_company(given, warehouse), "company_id", "net_income") == [(8, 5.0)]
     assert rows(warehouse.read(tables.QUARANTINE)) == []
 
 

@@ -7,6 +7,7 @@ from ledgerloom.functions.literals import constant_table
 from ledgerloom.functions.ratios import DERIVED_COLUMNS
 from ledgerloom.operators import labels, statements, wide
 from ledgerloom.operators.fundamentals import add_ranker_stats
+from ledgerloom.operators.rekey import under_symbols
 from ledgerloom.schemas import LABEL_RULE
 from ledgerloom.sources.inputs import Inputs
 from tests.builders import JUNE, MARCH, document, statement
@@ -85,11 +86,12 @@ def test_statement_type_outranks_arrival_and_absent_lines_stay(table, dictionary
         table("period_statements", arriving), table("companies", companies)
     )
     accepted, rejects = wide.split_resolved(resolved, "test")
-    before = warehouse.read(tables.COMPANY_FINANCIALS, with_lineage=True).unionByName(
-        wide.newest_wide_rows(table("full_financials", [stored])), allowMissingColumns=True
+    imported = under_symbols(table("full_financials", [stored]), table("companies", companies))
+    before = warehouse.read(tables.FULL_FINANCIALS, with_lineage=True).unionByName(
+        imported, allowMissingColumns=True
     )
     updates = wide.as_updates(wide.from_source(accepted, wide.DELIVERED), dictionary)
-    merged = wide.MERGE_BY_COMPANY.apply(before, updates)
+    merged = wide.MERGE_BY_SYMBOL.apply(before, updates)
     columns = ["period_ending", "quarter", "net_income", "total_revenue", "goodwill", "inventory"]
     assert rows(merged, *columns) == [
         (None, 2, 5.0, 2.0, 9.0, None),

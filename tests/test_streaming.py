@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom import tables
+from ledgerloom.jobs.feed import apply_to_companies
+from ledgerloom.jobs.financials import merged_and_waiting, waiting_statements
 from ledgerloom.sources.filesystem import Folder
 from ledgerloom.streaming.catalog import STREAMS
 from tests.builders import (
@@ -20,7 +22,9 @@ from tests.builders import (
     feed_record,
     page,
     price_line,
+    run,
     statement,
+    wide_by_company,
 )
 from tests.comparison import rows
 
@@ -58,12 +62,12 @@ def crash_after_commit(deliver, monkeypatch):
         create_text(folder, name, text)
         raise InterruptedError("made-up crash")
 
-    def run(stream: str, records: list[dict]) -> None:
+    def deliver_and_crash(stream: str, records: list[dict]) -> None:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Folder, "create_text", commit_then_crash)
             deliver(stream, records)
 
-    return run
+    return deliver_and_crash
 
 
 def test_the_feed_merges_late_repeated_and_replayed_records(deliver, crash_after_commit, warehouse):
@@ -113,11 +117,11 @@ def test_prices_are_current_after_each_batch_and_no_file_is_too_old(deliver, war
     assert rows(warehouse.read(tables.QUARANTINE), "detail") == [("made-up bad line",)]
 
 
-def test_a_later_income_statement_never_overwrites_cash_flow(deliver, warehouse):
+def test_a_later_income_statement_never_overwrites_cash_flow(deliver, inputs, warehouse):
     income = statement(2, 1, {"Net income": 4.0, "Total revenue": 9.0}, quarter_label="2nd")
     deliver("statements", [statement(1, 3, {"Net income": 5.0})])
     deliver("statements", [income, statement(3, 1, {}, stock_symbol="X:UNKNOWN")])
-    wide = warehouse.read(tables.COMPANY_FINANCIALS)
+    wide = wide_by_company(inputs(companies=[COMPANY]), warehouse)
     assert rows(wide, "company_id", "quarter", "net_income", "total_revenue") == [(7, 2, 5.0, 9.0)]
     assert rows(warehouse.read(tables.QUARANTINE), "seq", "reason") == [(3, "unknown_company")]
 
@@ -163,3 +167,67 @@ def test_a_correction_to_an_old_date_leaves_the_quote(deliver, warehouse):
     ]
     deliver("latest_quotes", later)
     assert rows(warehouse.read(tables.LATEST_QUOTES)) == [("X:A", JUNE, None, MARCH, 0.5)]
+
+
+def test_a_repeated_feed_file_rewrites_nothing(deliver, warehouse):
+    records = [feed_record(1, "price", stock_symbol="X:A", date=JUNE), feed_record(2, "headline")]
+    deliver("feed", records)
+    written = warehouse.root.matches("tables/*/*")
+    deliver("feed", records)
+    assert warehouse.root.matches("tables/*/*") == written
+
+
+def test_a_late_record_adds_alters_and_withdraws_entries(deliver, crash_after_commit, warehouse):
+    def setting(seq: int, **fields: float | None) -> dict:
+        period = {"stock_symbol": "X:A", "duration": 1, "period_ending": JUNE}
+        return feed_record(seq, "core", **period, fields=fields)
+
+    def logged() -> list[tuple]:
+        core = warehouse.read(tables.CHANGE_LOG).where("entity = 'core'")
+        return rows(core, "seq", "old_value", "new_value")
+
+    deliver("change_log", [setting(20, net_income=3.0), setting(40, net_income=5.0, unknown=1.0)])
+    assert logged() == [(40, 3.0, 5.0)]
+    crash_after_commit("change_log", [setting(10, net_income=None), setting(40, net_income=5.0)])
+    assert logged() == [(10, 3.0, None), (20, None, 3.0), (40, 3.0, 5.0)]
+    deliver("change_log", [setting(30, net_income=4.0)] * 2)
+    assert logged()[2:] == [(30, 3.0, 4.0), (40, 4.0, 5.0)]
+
+    renamings = [feed_record(n, "company", stock_symbol="X:A", name="New") for n in (2**21, 50)]
+    deliver("change_log", [setting(35, net_income=5.0, eps=None), renamings[0]], renamings[1:])
+    assert logged() == [(10, 3.0, None), (20, None, 3.0), (30, 3.0, 4.0), (35, 4.0, 5.0)]
+    assert rows(warehouse.read(tables.CHANGE_LOG).where("entity != 'core'")) == [
+        (50, 0, "name", "company", "X:A", None, None, None, None, "Stored", "New")
+    ]
+
+
+def test_a_statement_waits_until_the_feed_alone_releases_it(inputs, warehouse, tmp_path):
+    given, numbers = inputs(companies=[COMPANY, COMPANY | {"company_id": 8}]), count()
+
+    def land(table: str, records: list[dict]) -> list[tuple]:
+        (tmp_path / "inbox" / table).mkdir(parents=True, exist_ok=True)
+        path = tmp_path / "inbox" / table / f"{next(numbers)}.parquet"
+        pq.write_table(arrow_table(table, records), path)
+        STREAMS["waiting_statements"].run(tmp_path / "inbox", given, warehouse)
+        progress = merged_and_waiting(given, warehouse.snapshot())
+        return rows(progress, "stock_symbol", "status", "n_statements", "net_income")
+
+    early = statement(1, 3, {"Net income": 5.0}, stock_symbol="X:NEW")
+    others = [statement(2, 1, {"Net income": 2.0}), statement(3, 1, {}, stock_symbol=None)]
+    known = ("X:A", "known", 1, 2.0)
+    waiting = ("X:NEW", "waiting", 1, None)
+    assert land("period_statements", [early, early, *others]) == [known, waiting]
+    land("period_statements", [early, statement(4, 1, {"Net income": 4.0}, stock_symbol="X:NEW")])
+    assert rows(waiting_statements(warehouse.snapshot()), "seq") == [(1,), (4,)]
+
+    arrival = feed_record(1, "price", stock_symbol="X:NEW", date=JUNE)
+    assert land("feed_records", [arrival]) == [known, ("X:NEW", "discovered", 2, 5.0)]
+    assert rows(warehouse.read(tables.QUARANTINE), "seq", "stock_symbol") == [(3, None)]
+
+
+def test_the_statement_stream_sees_a_company_that_a_load_added(deliver, inputs, warehouse):
+    deliver("statements", [statement(1, 1, {"Net income": 1.0}, stock_symbol="X:NEW")])
+    listing = feed_record(1, "company", stock_symbol="X:NEW")
+    run(apply_to_companies, inputs(feed_records=[listing]), warehouse)
+    deliver("statements", [statement(2, 2, {"Goodwill": 2.0}, stock_symbol="X:NEW")])
+    assert rows(warehouse.read(tables.FULL_FINANCIALS), "net_income", "goodwill") == [(1.0, 2.0)]
