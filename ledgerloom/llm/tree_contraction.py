@@ -4,8 +4,9 @@ Each round rakes all leaves into their parents, then compresses chains: of the n
 child, some that are not neighbours are spliced out. Together the two steps remove a fixed share of
 any tree, so the number of rounds grows with the logarithm of its size and not with its depth.
 
-A raked node already holds its total. A spliced node lacks only the total of its one child, which
-leaves in a later round, so the rounds are then undone from last to first.
+A raked node already holds its total. A spliced node also notes what was spliced out between it and
+its one child. It then lacks only the total of that child, which leaves in a later round, so the
+rounds are undone from last to first.
 """
 
 from collections.abc import Sequence
@@ -59,6 +60,7 @@ def _raked(live: DataFrame, numbers: range, turn: int) -> DataFrame:
         F.max(F.when(~is_leaf, F.col("node"))).alias("child"),
         F.max(F.when(~is_leaf, F.col("depth"))).alias("child_depth"),
         *(F.sum(F.when(is_leaf, _passed_up(n))).alias(f"raked_{n}") for n in numbers),
+        *(F.sum(F.when(~is_leaf, F.col(f"above_{n}"))).alias(f"between_{n}") for n in numbers),
     )
     own, parent, child = (_precedence(d, turn) for d in ("depth", "parent_depth", "child_depth"))
     is_spliced = (F.col("n_left") == 1) & (own < parent) & (own < child)
@@ -69,7 +71,7 @@ def _raked(live: DataFrame, numbers: range, turn: int) -> DataFrame:
         "parent_depth",
         F.zeroifnull("n_left").alias("n_children"),
         *((F.col(f"own_{n}") + F.zeroifnull(f"raked_{n}")).alias(f"own_{n}") for n in numbers),
-        *(f"above_{n}" for n in numbers),
+        *(f"{part}_{n}" for part in ("above", "between") for n in numbers),
         F.when(is_spliced, F.col("child")).alias("child"),
         F.when(is_leaf, _RAKED).when(is_spliced, _SPLICED).otherwise(_LIVE).alias("fate"),
     )
@@ -96,7 +98,8 @@ def _compressed(raked: DataFrame, numbers: range) -> DataFrame:
     gone = F.col("gone")
     moved = {n: F.nvl2(gone, gone[n], F.col(n)) for n in ("parent", "parent_depth")}
     sums = {f"above_{n}": F.col(f"above_{n}") + F.zeroifnull(gone[f"sum_{n}"]) for n in numbers}
-    staying = raked.where(F.col("fate") == _LIVE).drop("child", "fate")
+    noted = ["child", "fate", *(f"between_{n}" for n in numbers)]
+    staying = raked.where(F.col("fate") == _LIVE).drop(*noted)
     return staying.join(spliced, "node", "left").withColumns(moved | sums).drop("gone")
 
 
@@ -105,9 +108,8 @@ def _expanded(raked: DataFrame, totals: DataFrame, numbers: range) -> DataFrame:
     below = totals.toDF("child", *(f"below_{n}" for n in numbers))
     spliced = raked.where(F.col("fate") == _SPLICED).join(below, "child")
     leaves = raked.where(F.col("fate") == _RAKED).select(*totals.columns)
-    return leaves.union(
-        spliced.select("node", *(F.col(f"own_{n}") + F.col(f"below_{n}") for n in numbers))
-    )
+    sums = (f"own_{n} + between_{n} + below_{n}" for n in numbers)
+    return leaves.union(spliced.selectExpr("node", *sums))
 
 
 def _passed_up(number: int) -> Column:
