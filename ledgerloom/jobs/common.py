@@ -59,7 +59,7 @@ def stored(table: Table, inputs: Inputs, snapshot: Snapshot, with_lineage=False)
         if not snapshot.has(table):
             rows = rows.unionByName(history, allowMissingColumns=True)
         elif isinstance(table.rule, LatestFields):
-            rows = table.rule.apply(rows, table.rule.as_oldest_updates(history))
+            rows = table.rule.on_top_of(rows, history)
         else:
             rows = table.rule.apply(rows, history)
     return rows if with_lineage else rows.select(*table.schema.names)

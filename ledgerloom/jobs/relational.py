@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import import_table, last_given_id, quarantine, stored, stored_directory
+from ledgerloom.jobs.common import (
+    import_table,
+    imported,
+    last_given_id,
+    quarantine,
+    stored,
+    stored_directory,
+)
 from ledgerloom.jobs.reports import with_eps_and_stats
 from ledgerloom.operators import rekey
 from ledgerloom.operators.directory import EDGE_KEY
@@ -138,6 +145,8 @@ def _with_ids(table: Table, inputs: Inputs, snapshot: Snapshot) -> DataFrame:
     """The table with its own ids, and those of the rows that it refers to."""
 
     def numbered(one: Table) -> DataFrame:
+        if not snapshot.has(one):
+            return imported(one, inputs)
         new_id = F.col(SERIAL) + last_given_id(one, inputs, snapshot)
         rows = stored(one, inputs, snapshot, with_lineage=True)
         return rows.withColumn(one.id_column, F.coalesce(one.id_column, new_id))

@@ -141,12 +141,14 @@ class LatestFields:
         """The number of the field with that name, or null if there is none."""
         return F.nullif(F.array_position(text_array(self.fields), name), F.lit(0)).cast("int")
 
-    def as_oldest_updates(self, rows: DataFrame) -> DataFrame:
-        """Plain rows as updates that any other beats."""
-        values = F.array(*(F.col(name).cast("double") for name in self.fields))
-        cells = rows.select(*self.key, F.posexplode(values).alias("field", "value"))
-        unordered = dict.fromkeys(self.order, F.lit(None).cast("int"))
-        return cells.withColumns({"field": F.col("field") + 1, **unordered})
+    def on_top_of(self, merged: DataFrame, older: DataFrame) -> DataFrame:
+        """``merged`` rows as if their updates had been applied to ``older`` ones, one per key."""
+        same_key = [F.col(name).eqNullSafe(F.col(f"_older.{name}")) for name in self.key]
+        both = merged.join(older.select(F.struct("*").alias("_older")), same_key, "full")
+        values = {name: f"coalesce({name}, _older.{name})" for name in older.columns}
+        for number, name in enumerate(self.fields, 1):
+            values[name] = f"IF(map_contains_key(stamps, {number}), {name}, _older.{name})"
+        return both.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in merged.columns))
 
     def apply(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         types = dict(stored.dtypes)

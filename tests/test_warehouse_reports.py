@@ -6,13 +6,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom import tables
-from ledgerloom.jobs import feed, relational
+from ledgerloom.jobs import feed, financials, relational
 from ledgerloom.jobs.prices import load_price_lines
 from ledgerloom.plans import companies, statements, warehouse_sql
 from ledgerloom.plans.warehouse import publish_bucketed_tables, publish_history_tables
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
-from tests.builders import JUNE, MARCH, feed_record, price_line, run, statement, write_inputs
+from tests.builders import (
+    JUNE,
+    MARCH,
+    feed_record,
+    price_line,
+    run,
+    statement,
+    wide_by_company,
+    write_inputs,
+)
 from tests.comparison import assert_matches_sql, rows
 from tests.settings import changed_settings
 
@@ -58,6 +67,28 @@ def test_transferred_statements_reach_the_reports_and_the_audit(spark, tmp_path,
     assert rows(completed, "company_id", "period_ending", "net_income") == incomes
 
 
+def test_input_rows_keep_their_ids_beneath_statements_that_came_first(inputs, warehouse):
+    given = inputs(
+        companies=[{"company_id": 1, "stock_symbol": "X:A"}],
+        full_financials=[
+            wide_row(10, 1, goodwill=1.0, inventory=2.0, net_income=3.0),
+            wide_row(11, 1, goodwill=4.0) | {"quarter_ending": None},
+        ],
+        period_statements=[
+            statement(1, 2, {"Goodwill": None, "Inventory": 5.0}),
+            statement(2, 2, {"Goodwill": 6.0}, quarter_ending=MARCH),
+        ],
+    )
+    for job in (financials.merge_delivered, relational.import_histories):
+        run(job, given, warehouse)
+        found = wide_by_company(given, warehouse)
+        assert rows(found, "row_id", "company_id", "goodwill", "inventory", "net_income") == [
+            (10, 1, None, 5.0, 3.0),
+            (11, 1, 4.0, None, None),
+            (12, 1, 6.0, None, None),
+        ]
+
+
 def test_published_rows_keep_their_ids_or_get_new_unique_ones(spark, data_dir):
     listed = publish_history_tables(spark, data_dir).toArrow()
     assert_matches_sql(listed.drop(["row_id"]), data_dir, warehouse_sql.PUBLISHED_HISTORY_KEYS)
