@@ -1,26 +1,27 @@
 """The few file operations that Spark's Python API lacks, on any Hadoop file system."""
 
-import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 
-def absolute(path: str) -> str:
-    """The path in full. A catalog or another process would resolve a relative one elsewhere."""
-    return str(path) if urlparse(str(path)).scheme else os.path.abspath(path)
-
-
 class Folder:
     """A folder on the file system that its path names: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._root = absolute(path).rstrip("/")
+        root = self._hadoop_path(path)
+        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        # A catalog would resolve a relative path elsewhere than a reader does.
+        in_full = path if root.isAbsolute() else self._files.makeQualified(root).toString()
+        self._root = in_full.rstrip("/")
+
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, for programs that lack Hadoop's defaults."""
+        return self._files.makeQualified(self._locate("")).toUri().toASCIIString()
 
     def path(self, name: str) -> str:
         """The full path of a file or folder inside this one."""

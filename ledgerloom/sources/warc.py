@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.schemas import INPUT_SCHEMAS
 from ledgerloom.scratch import checkpoint
 from ledgerloom.sources import warc_records
-from ledgerloom.sources.filesystem import absolute
+from ledgerloom.sources.filesystem import Folder
 
 # The code travels with its tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(warc_records)
@@ -54,7 +54,8 @@ def append_pages(pages: DataFrame, path: str) -> None:
     """Add a file per partition of ``pages`` to a folder. None shows before all are written."""
     register(pages.sparkSession)
     in_bytes = pages.select(*_PAGES.names).withColumn("html", F.col("html").cast("binary"))
-    in_bytes.write.format(WarcSource.name()).mode("append").save(absolute(path))
+    writer = in_bytes.write.format(WarcSource.name()).mode("append")
+    writer.save(Folder(pages.sparkSession, str(path)).uri)
 
 
 def read_pages(
@@ -69,7 +70,7 @@ def read_pages(
     no pushed filters, since Spark 4.1 would apply those of one scan to all scans of the DataFrame.
     """
     register(spark)
-    path = absolute(path)
+    path = Folder(spark, str(path)).uri
     options = {"parts": _aligned_parts(spark, path, part_bytes), "kinds": kinds}
     reader = spark.read.format(WarcSource.name()).schema(_PAGES)
     return reader.load(path, **{name: json.dumps(value) for name, value in options.items()})
@@ -209,10 +210,7 @@ def _walk(path: str, name: str, start: int, stop: int, first: int | None) -> dic
     with _opened(path, name) as stream, suppress(warc_records.DamagedArchive):
         first = warc_records.find_boundary(stream, start, stop) if first is None else first
         if first is not None:
-            stream.seek(first)
-            for _ in warc_records.read_records(stream, stop):
-                continue
-            return {"first": first, "next": stream.tell()}
+            return {"first": first, "next": warc_records.skip_records(stream, first, stop)}
     return {"first": first, "next": None}
 
 

@@ -68,20 +68,24 @@ def read_records(stream: BinaryIO, stop: int | None = None) -> Iterator[Record]:
 
     A block is taken by its stated length and never searched, so it may hold anything.
     """
-    while stop is None or stream.tell() < stop:
-        start, version = stream.tell(), stream.readline(len(_VERSIONS[0]))
-        if not version:
-            return
-        fields = _read_fields(stream) if version in _VERSIONS else {}
-        length = fields.get("content-length", "")
-        if not re.fullmatch("[0-9]{1,10}", length):
-            raise DamagedArchive(f"No record starts at byte {start}.")
-        block = stream.read(int(length))
-        if stream.read(len(_END)) != _END:
-            raise DamagedArchive(f"The record at byte {start} does not end where it says.")
+    while (stop is None or stream.tell() < stop) and stream.peek(1):
+        fields = _start_record(stream)
+        block = stream.read(int(fields["content-length"]))
+        _end_record(stream)
         yield Record(fields, block)
 
 
+def skip_records(stream: BinaryIO, first: int, stop: int) -> int:
+    """Hop from header to header, from ``first`` to where a record starts at ``stop`` or beyond."""
+    size = stream.seek(0, io.SEEK_END)
+    stream.seek(first)
+    while stream.tell() < stop:
+        length = int(_start_record(stream)["content-length"])
+        stream.seek(min(stream.tell() + length, size))
+        _end_record(stream)
+    return stream.tell()
+
+
 def find_boundary(stream: BinaryIO, start: int, stop: int) -> int | None:
     """The first place in a range that looks like the start of a record. It may lie inside one."""
     overlap = len(_END) + len(_VERSIONS[0])
@@ -148,6 +152,19 @@ def _header(first_line: str, fields: Mapping) -> bytes:
     return "\r\n".join(lines).encode() + _END
 
 
+def _start_record(stream: BinaryIO) -> dict[str, str]:
+    start, version = stream.tell(), stream.read(len(_VERSIONS[0]))
+    fields = _read_fields(stream) if version in _VERSIONS else {}
+    if not re.fullmatch("[0-9]{1,15}", fields.get("content-length", "")):
+        raise DamagedArchive(f"No record starts at byte {start}.")
+    return fields
+
+
+def _end_record(stream: BinaryIO) -> None:
+    if stream.read(len(_END)) != _END:
+        raise DamagedArchive(f"A record does not end where it says, before byte {stream.tell()}.")
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     """Header lines up to the first empty one. An indented line continues the one before it."""
     fields, name = {}, ""

@@ -37,6 +37,7 @@ PAGES = [
     page(4, "sector", QUOTING, fetched_at=datetime(2013, 3, 10, 2, 30, 0, 1)),
     page(5, "sector", QUOTING[:-4]),
     page(6, "statement", "x" * 5000, doc_type=3),
+    page(7, "home", "\r\n\r\nWARC/1.1\r\nContent-Length: 99999999999\r\n\r\n" * 20),
 ]
 
 
