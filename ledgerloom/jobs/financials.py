@@ -32,7 +32,8 @@ from ledgerloom.operators.merge import SERIAL
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Snapshot, Transaction
 
-_VALIDATE_PAGES = "validate_page_documents"
+VALIDATE_PAGES = "validate_page_documents"
+
 _RESOLVE = "resolve_"
 _LAST_MERGED_RUN = "documents/merged"
 _STATEMENT_KEY = ["source", "seq", "pos", "idx"]
@@ -79,12 +80,12 @@ def merge_pages(inputs: Inputs, transaction: Transaction, only_listed: bool = Fa
     if transaction.start.has(tables.ledger("merged_pages")) and not grown.isEmpty():
         untyped = transaction.read(tables.PAGE_DOCUMENTS).where(statements.is_untyped())
         shifted = untyped.join(grown, "stock_symbol")
-        release(transaction, quarantined(transaction, _VALIDATE_PAGES).join(shifted, "seq", "semi"))
+        release(transaction, quarantined(transaction, VALIDATE_PAGES).join(shifted, "seq", "semi"))
         fresh = fresh.where(~statements.is_untyped()).unionByName(shifted)
 
     dictionary = current_dictionary(inputs, transaction)
     validated = transaction.keep(statements.validate_statements(fresh, dictionary))
-    quarantine(transaction, statements.statement_rejects(validated, _VALIDATE_PAGES))
+    quarantine(transaction, statements.statement_rejects(validated, VALIDATE_PAGES))
     found = wide.from_source(statements.to_statements(validated), wide.PAGES)
     if shifted is not None:
         _supersede(inputs, transaction, wide.PAGES, shifted.select("seq"), found, companies)
@@ -121,6 +122,16 @@ def merge_waiting(inputs: Inputs, transaction: Transaction, only_listed: bool =
     release(transaction, ready)
 
 
+def merge_repaired(inputs: Inputs, transaction: Transaction, repaired: DataFrame) -> None:
+    """Merge statements that were rejected or have waited. They replace their waiting versions."""
+    keys = repaired.select(_STATEMENT_KEY)
+    release(transaction, keys.withColumn("stage", F.concat(F.lit(_RESOLVE), "source")))
+    transaction.rewrite(
+        tables.SOURCED_STATEMENTS, repaired, lambda rows: lookup(rows, keys, _STATEMENT_KEY, "anti")
+    )
+    _merge(inputs, transaction, repaired, known_companies(inputs, transaction))
+
+
 def build_page_financials(inputs: Inputs, transaction: Transaction) -> None:
     """Merge new pages, and waiting statements, for the listed companies.
 
@@ -181,7 +192,7 @@ def _processed(inputs: Inputs, transaction: Transaction, companies: DataFrame) -
     if merged == last:
         return rows.limit(0)
     transaction.progress[_LAST_MERGED_RUN] = last
-    if not merged:
+    if not transaction.start.has(tables.SOURCED_STATEMENTS) and not merged:
         return rows
     judged = transaction.read(tables.VERDICTS).where(F.col("run") > merged).select("seq")
     rows = rows.join(judged, "seq", "left_semi")

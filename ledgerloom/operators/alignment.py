@@ -64,6 +64,17 @@ def align_crawls(raw: DataFrame, block_size: int = 128) -> DataFrame:
     )
 
 
+def with_aligned_types(documents: DataFrame, collection: DataFrame) -> DataFrame:
+    """Those ``documents`` that have a telling label, as statements of their aligned slots.
+
+    The ``collection`` must hold all documents of their symbols.
+    """
+    slots = align_crawls(collection).select("seq", "aligned_duration", "aligned_type")
+    told = documents.where(_told_type().isNotNull()).drop("duration", "doc_type")
+    typed = told.join(slots.toDF("seq", "duration", "doc_type"), "seq")
+    return typed.withColumn("role", F.lit("statement"))
+
+
 def _told_type() -> Column:
     """The type whose telling label the document has; null if it has none, or several."""
     told = (F.when(F.map_contains_key("data", label), n) for n, label in TELLING_LABELS.items())

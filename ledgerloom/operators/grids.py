@@ -1,18 +1,19 @@
 """Statement tables read by cell position, so that every amount stays under its own date.
 
 ``pages.extract_raw_statements`` reads a row as a list of texts. There a blank or spanning cell
-shifts the later amounts, and the document is rejected as ragged. Nothing here needs a shuffle.
+shifts the later amounts, and the document is rejected as ragged. The grid needs no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import markup
 from ledgerloom.functions.dates import us_date
 from ledgerloom.functions.numbers import dollars, unit_multiplier
+from ledgerloom.operators.labels import LabelDictionary
 from ledgerloom.operators.pages import DEFAULT_LAYOUT, SiteLayout
 from ledgerloom.operators.projection import with_computed
-from ledgerloom.schemas import PERIOD_ENDING_LABEL, QUARTER_ENDING_LABEL, QUARTER_LABEL
+from ledgerloom.schemas import PERIOD_ENDING_LABEL, QUARTER_ENDING_LABEL, QUARTER_LABEL, QUARTERLY
 
 _DATE_LABELS = (QUARTER_ENDING_LABEL, PERIOD_ENDING_LABEL)
 
@@ -55,5 +56,40 @@ def extract_statement_grid(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
     )
 
 
+def to_statements(grid: DataFrame, documents: DataFrame, dictionary: LabelDictionary) -> DataFrame:
+    """A statement per dated column that has amounts, with the type and unit of its page's document.
+
+    Its ``idx`` is the column's place among the dated ones. The last of a repeated line counts, and
+    a blank cell is a line that the period does not print. A line that is empty in its last column
+    is left out whole: a missing cell may have shifted the others.
+    """
+    line = Window.partitionBy("seq", "display_name").orderBy(F.desc("row_no"), F.desc("col_no"))
+    page = Window.partitionBy("seq").orderBy("col_no", F.desc("period_end"))
+    places = {
+        "idx": F.dense_rank().over(page) - 1,
+        "last": F.first(F.struct("row_no", "token")).over(line),
+    }
+    counts = (F.col("row_no") == F.col("last.row_no")) & F.col("last.token").isNotNull()
+    amounts = F.map_from_entries(F.collect_list(F.struct("display_name", "amount")))
+    periods = (
+        grid.join(dictionary.lines, "label")
+        .withColumns(places)
+        .where(counts & F.col("amount").isNotNull())
+        .groupBy("seq", "idx", "period_end")
+        .agg(amounts.alias("amounts"))
+    )
+    header = ["stock_symbol", "duration", "doc_type", "mult"]
+    is_quarter = F.col("duration") == QUARTERLY
+    return periods.join(documents.select("seq", *header), "seq").select(
+        "seq",
+        "idx",
+        *header,
+        F.when(~is_quarter, F.col("period_end")).alias("period_ending"),
+        F.when(is_quarter, F.col("period_end")).alias("quarter_ending"),
+        F.lit(None).cast("string").alias("quarter_label"),
+        "amounts",
+    )
+
+
 def _label(texts: Column) -> Column:
     return F.replace(F.get(texts, 0), F.lit("."))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.functions.ratios import DERIVED_COLUMNS
-from ledgerloom.jobs import feed, financials, relational
+from ledgerloom.jobs import feed, financials, recovery, relational
 from ledgerloom.jobs.common import import_table
 from ledgerloom.jobs.listings import load_listings
 from ledgerloom.jobs.prices import backfill_price_lines
@@ -13,7 +13,7 @@ from ledgerloom.operators import rekey
 from ledgerloom.operators.wide import flatten_amounts
 from ledgerloom.schemas import AMOUNT_COLUMNS, WIDE_DATES
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.catalog import STREAMS
 
 
@@ -59,6 +59,20 @@ def publish_full_financials(
     )
 
 
+def recover_rejected_statements(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load what is new, repair and merge rejected statements, and list all recovered so far."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    with warehouse.transaction() as transaction:
+        _merge_batches(inputs, transaction)
+    with warehouse.transaction() as transaction:
+        recovery.recover_statements(inputs, transaction)
+    recovered = warehouse.read(tables.RECOVERED_STATEMENTS)
+    header = ["repair", "source", "seq", "pos", "idx", "stock_symbol", "duration", "doc_type"]
+    return recovered.select(*header, *WIDE_DATES, F.size("amounts").alias("n_amounts"))
+
+
 def consolidate_prices(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
@@ -76,8 +90,12 @@ def _merge_all_sources(inputs: Inputs, warehouse: Warehouse) -> None:
         import_table(inputs, transaction, tables.FULL_FINANCIALS)
         load_listings(inputs, transaction)
         feed.apply_to_directory(inputs, transaction)
-        financials.merge_waiting(inputs, transaction)
-        financials.merge_documents(inputs, transaction)
-        financials.merge_delivered(inputs, transaction)
-        financials.merge_pages(inputs, transaction)
+        _merge_batches(inputs, transaction)
     STREAMS["feed_statements"].follow_input(inputs, warehouse)
+
+
+def _merge_batches(inputs: Inputs, transaction: Transaction) -> None:
+    financials.merge_waiting(inputs, transaction)
+    financials.merge_documents(inputs, transaction)
+    financials.merge_delivered(inputs, transaction)
+    financials.merge_pages(inputs, transaction)

@@ -145,6 +145,9 @@ SOURCED_STATEMENTS = Table(
     _extended(INPUT_SCHEMAS["period_statements"], source=STRING, pos=INT),
     partitions={"source": "source", **_STATEMENT_SETS},
 )
+RECOVERED_STATEMENTS = Table(
+    "recovered_statements", _extended(SOURCED_STATEMENTS.schema, repair=STRING)
+)
 QUARTERLY_EPS = Table(
     "quarterly_eps",
     record(stock_symbol=STRING, quarter_ending=DATE, eps=DOUBLE),
