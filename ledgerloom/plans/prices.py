@@ -7,7 +7,7 @@ from ledgerloom import tables
 from ledgerloom.jobs.common import known_companies, quarantine
 from ledgerloom.jobs.prices import load_price_lines
 from ledgerloom.jobs.relational import current_inputs
-from ledgerloom.operators import backtest, market, prices, sketches
+from ledgerloom.operators import actions, backtest, market, prices, sketches
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
@@ -76,6 +76,15 @@ def split_adjusted_prices(
     return market.split_adjusted_prices(inputs["daily_prices"])
 
 
+def reconcile_split_notices(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The splits found in the prices beside the announced ones, and where the two disagree."""
+    inputs = current_inputs(spark, data_dir, warehouse_dir)
+    found = market.split_adjusted_prices(inputs["daily_prices"])
+    return actions.reconcile_split_notices(found, inputs["corporate_actions"], inputs["companies"])
+
+
 def sector_price_index(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -108,6 +108,33 @@ FROM (
 ) LEFT JOIN splits USING (company_id, date)
 """
 
+_FIRM = "coalesce('symbol ' || stock_symbol, 'id ' || company_id) AS firm"
+
+RECONCILE_SPLIT_NOTICES = f"""
+WITH notices AS (
+    SELECT {_FIRM}, effective_date,
+           IF(new_shares > 0 AND old_shares > 0, new_shares / old_shares, NULL) AS announced_ratio,
+           min(notice_id) AS notice_id, arg_min(company_id, notice_id) AS announcer
+    FROM corporate_actions LEFT JOIN companies USING (company_id)
+    WHERE lower(trim(kind)) = 'split' GROUP BY ALL
+), best AS (
+    SELECT company_id, date, split_ratio, split_status, notice_id
+    FROM (
+        SELECT *, {_FIRM} FROM ({SPLIT_ADJUSTED_PRICES}) LEFT JOIN companies USING (company_id)
+        WHERE split_status NOTNULL
+    ) s LEFT JOIN notices n ON n.firm = s.firm AND abs(effective_date - date) <= 30
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY company_id, date
+        ORDER BY announced_ratio IS DISTINCT FROM split_ratio, abs(effective_date - date), notice_id
+    )
+)
+SELECT IF(date ISNULL, announcer, company_id) AS company_id, date, split_ratio, split_status,
+       notice_id, effective_date, announced_ratio, (effective_date - date)::INT AS days_off,
+       CASE WHEN date ISNULL THEN 'not_in_prices' WHEN notice_id ISNULL THEN 'unannounced'
+            WHEN announced_ratio = split_ratio THEN 'announced' ELSE 'terms_differ' END AS outcome
+FROM best FULL JOIN notices USING (notice_id)
+"""
+
 SECTOR_PRICE_INDEX = f"""
 SELECT sector_id, date, count(*) AS n_companies, count(*) FILTER (change > 0) AS n_advancing,
        1 + avg(change) AS growth_factor,

@@ -199,6 +199,15 @@ INPUT_SCHEMAS = {
     ),
     "full_financials": record(row_id=BIGINT, company_id=BIGINT, **WIDE_TYPES),
     "daily_prices": record(row_id=BIGINT, company_id=BIGINT, date=DATE, **PRICE_TYPES),
+    "corporate_actions": record(
+        notice_id=BIGINT,
+        company_id=BIGINT,
+        kind=STRING,
+        effective_date=DATE,
+        new_shares=INT,
+        old_shares=INT,
+        cash_per_share=DOUBLE,
+    ),
     "sectors": record(sector_id=BIGINT, catid=STRING, name=STRING),
     "sector_edges": record(edge_id=BIGINT, parent_id=BIGINT, child_id=BIGINT),
     "label_dictionary": record(label=STRING, display_name=STRING, column_name=STRING),

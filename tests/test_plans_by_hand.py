@@ -259,3 +259,32 @@ def test_a_revision_differs_in_value_and_not_in_spelling(plan):
     ]
     found = plan("price_revisions", price_lines=lines)
     assert rows(found) == [("X:A", JUNE, 3, 2, 1.5, 7, None, 8)]
+
+
+def test_a_split_takes_the_notice_with_its_terms_before_a_nearer_one(plan):
+    days = [date(2013, 7, day) for day in (1, 2, 3, 4)]
+    halving = [(firm, day, close) for firm in (1, 3, 4) for day, close in zip(days, (8, 8, 4, 4))]
+    notices = listed(
+        "notice_id company_id kind effective_date new_shares old_shares",
+        (1, 1, "split", days[2], 3, 1),
+        (2, 2, "SPLIT ", date(2013, 8, 2), 200, 100),
+        (3, 1, "split", date(2013, 8, 2), 2, 1),
+        (4, 3, "split", JUNE, 2, 0),
+        (5, 4, "split", date(2013, 8, 3), 2, 1),
+        (6, 4, "rights", days[2], 2, 1),
+        (7, None, "split", None, 2, 1),
+    )
+    found = plan(
+        "reconcile_split_notices",
+        companies=companies("X:A", "X:A", None, None),
+        daily_prices=listed("company_id date close", *halving),
+        corporate_actions=notices,
+    )
+    assert rows(found, "company_id", "notice_id", "days_off", "outcome") == [
+        (None, 7, None, "not_in_prices"),
+        (1, 1, None, "not_in_prices"),
+        (1, 2, 30, "announced"),
+        (3, 4, -3, "terms_differ"),
+        (4, None, None, "unannounced"),
+        (4, 5, None, "not_in_prices"),
+    ]
