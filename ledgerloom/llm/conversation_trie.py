@@ -56,7 +56,7 @@ def number_turns(conversations: DataFrame) -> DataFrame:
             )
         )
     numbered = with_row_number(digested, ["conv_id"], ["turn", "tie", "copy"], "depth")
-    return numbered.select("conv_id", "depth", "digest", "n_bytes")
+    return checkpoint(numbered.select("conv_id", "depth", "digest", "n_bytes"))
 
 
 def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> PrefixTrie:
@@ -73,12 +73,13 @@ def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> PrefixTri
 
     Without any conversation there is no node, not even a root.
     """
+    turns = checkpoint(turns.select("conv_id", "depth", "n_bytes", _step().alias("step")))
     everyone = turns.select("conv_id")
     if conv_ids is not None:
         everyone = everyone.union(conv_ids.select(F.col("conv_id").cast("long")).dropna())
     at_root = everyone.distinct().select("conv_id", F.lit(0), F.lit(0), F.lit(0))
-    steps = turns.select("conv_id", "depth", "n_bytes", _step().alias("step")).union(at_root)
-    walks = with_running_total(checkpoint(steps), ["conv_id"], ["depth"], F.col("step"), "node")
+    walks = with_running_total(turns, ["conv_id"], ["depth"], F.col("step"), "node")
+    walks = checkpoint(walks.union(at_root.withColumn("node", F.lit(0))))
 
     parent = F.when(F.col("depth") > 0, F.col("node") - F.col("step"))
     members = checkpoint(

@@ -10,7 +10,6 @@ rounds are undone from last to first.
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +33,16 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         "depth",
         (F.col("depth") - 1).alias("parent_depth"),
         "n_children",
+        # As a column and not a constant, the round lets Spark reuse its compiled code.
+        F.lit(0).alias("round"),
         # What a node has gathered, and what the nodes spliced out just above it had gathered.
         *(F.zeroifnull(measures[n]).cast("long").alias(f"own_{n}") for n in numbers),
         *(F.lit(0).cast("long").alias(f"above_{n}") for n in numbers),
     )
     with loop_steps(nodes.sparkSession) as save:
         rounds = []
-        for turn in count():
-            rounds.append(save(_raked(live, numbers, turn)))
+        while True:
+            rounds.append(save(_raked(live, numbers)))
             if rounds[-1].where(F.col("fate") == _LIVE).isEmpty():
                 break
             live = _compressed(rounds[-1], numbers)
@@ -52,7 +53,7 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         return checkpoint(totals.toDF("node", *measures))
 
 
-def _raked(live: DataFrame, numbers: range, turn: int) -> DataFrame:
+def _raked(live: DataFrame, numbers: range) -> DataFrame:
     """The nodes after they took in their leaves, each with its ``fate`` in this round."""
     is_leaf = F.col("n_children") == 0
     families = live.groupBy(F.col("parent").alias("node")).agg(
@@ -62,7 +63,7 @@ def _raked(live: DataFrame, numbers: range, turn: int) -> DataFrame:
         *(F.sum(F.when(is_leaf, _passed_up(n))).alias(f"raked_{n}") for n in numbers),
         *(F.sum(F.when(~is_leaf, F.col(f"above_{n}"))).alias(f"between_{n}") for n in numbers),
     )
-    own, parent, child = (_precedence(d, turn) for d in ("depth", "parent_depth", "child_depth"))
+    own, parent, child = map(_precedence, ("depth", "parent_depth", "child_depth"))
     is_spliced = (F.col("n_left") == 1) & (own < parent) & (own < child)
     return live.join(families, "node", "left").select(
         "node",
@@ -70,6 +71,7 @@ def _raked(live: DataFrame, numbers: range, turn: int) -> DataFrame:
         "depth",
         "parent_depth",
         F.zeroifnull("n_left").alias("n_children"),
+        (F.col("round") + 1).alias("round"),
         *((F.col(f"own_{n}") + F.zeroifnull(f"raked_{n}")).alias(f"own_{n}") for n in numbers),
         *(f"{part}_{n}" for part in ("above", "between") for n in numbers),
         F.when(is_spliced, F.col("child")).alias("child"),
@@ -77,14 +79,14 @@ def _raked(live: DataFrame, numbers: range, turn: int) -> DataFrame:
     )
 
 
-def _precedence(depth: str, turn: int) -> Column:
+def _precedence(depth: str) -> Column:
     """Of two neighbours, only the lesser may be spliced out.
 
     Odd depths come first, then twice those and so on, which halves an undisturbed chain exactly. A
-    hash settles the rest, anew in each round.
+    hash settles the rest, anew in each round. A root comes last, or it would hold up its child.
     """
-    lowest_bit = F.col(depth).bitwiseAND(-F.col(depth))
-    return F.struct(lowest_bit.alias("bit"), F.xxhash64(depth, F.lit(turn)).alias("lot"))
+    lowest_bit = F.expr(f"IF({depth} = 0, {2**62}, {depth} & -{depth})")
+    return F.struct(lowest_bit.alias("bit"), F.xxhash64(depth, "round").alias("lot"))
 
 
 def _compressed(raked: DataFrame, numbers: range) -> DataFrame:
