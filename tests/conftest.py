@@ -80,3 +80,14 @@ def inputs(spark, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """Give the physical plan of a DataFrame as text."""
+
+    def explain(frame) -> str:
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explain

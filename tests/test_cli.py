@@ -1,9 +1,12 @@
 """The command line, run within the tests' own session."""
 
+import json
+
 import pytest
 
 from ledgerloom import tables
 from ledgerloom.cli import PLANS, main
+from tests.builders import document, write_inputs
 from tests.comparison import rows
 
 
@@ -24,3 +27,15 @@ def test_a_plan_writes_to_the_given_warehouse_and_output(spark, small_dir, wareh
 def test_a_warehouse_is_refused_where_none_is_used(small_dir):
     with pytest.raises(SystemExit, match="takes no --warehouse"):
         main(["run", "field_catalog", "--data", small_dir, "--warehouse", "anywhere"])
+    with pytest.raises(SystemExit, match="takes no --budget"):
+        main(["run", "field_catalog", "--data", small_dir, "--budget", "60"])
+
+
+def test_a_dump_is_loaded_and_one_symbol_of_it_processed(spark, warehouse, tmp_path):
+    lines = (json.dumps(document(n, {"Goodwill": ["$1"]}, stock_symbol=f"X:{n}")) for n in (1, 2))
+    (tmp_path / "dump.json").write_text("\n".join(lines))
+    target = ["--warehouse", warehouse.root.path("")]
+    main(["load-dump", str(tmp_path / "dump.json"), *target])
+    selection = ["--data", write_inputs(tmp_path), "--where", "stock_symbol = 'X:2'"]
+    main(["run", "process_selected_documents", *selection, *target])
+    assert rows(warehouse.read(tables.STATEMENTS), "seq") == [(2,)]

@@ -292,7 +292,11 @@ def test_published_days_keep_their_ids_and_new_ones_count_on(report):
     found = report(
         "publish_history_tables", companies=[COMPANY], daily_prices=stored, feed_records=records
     )
-    assert rows(found.drop("target_table")) == [(2, 1, JUNE), (4, 1, MARCH), (5, 2, JUNE)]
+    assert rows(found.drop("target_table")) == [
+        (2, 1, JUNE, 2, "X:A"),
+        (4, 1, MARCH, None, "X:A"),
+        (5, 2, JUNE, None, "X:B"),
+    ]
 
 
 def test_rejects_are_counted_once_per_stage_and_reason(report):

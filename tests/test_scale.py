@@ -27,15 +27,6 @@ NO_BROADCAST_AND_TINY_PARTITIONS = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame: DataFrame) -> str:
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize(
     "join",
     [

@@ -3,7 +3,6 @@
 import re
 
 import pyarrow.parquet as pq
-import pytest
 
 from ledgerloom import tables
 from ledgerloom.jobs import feed, financials, relational
@@ -99,15 +98,6 @@ def test_published_rows_keep_their_ids_or_get_new_unique_ones(spark, data_dir):
         assert all(row["row_id"] == row["kept_row_id"] or row["row_id"] > last for row in own)
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame) -> str:
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_prices_are_read_by_a_scan_and_once_published_without_a_shuffle(
     spark, small_dir, tmp_path, table, plan_of
 ):
