@@ -1,32 +1,33 @@
 """The trie of conversation prefixes, and how much a cache of shared prefixes would save.
 
-Turns are reduced to digests as they are read. A node is named by the sum of one 92-bit hash per
-turn of its prefix, each salted with the turn's depth. Unlike a chained hash, such a running total
-can be computed in slices, so even one enormous conversation is spread over many tasks.
+Turns are reduced to digests as they are read. A prefix is named by the exclusive or of one 128-bit
+hash per turn, each salted with the turn's depth (Zobrist hashing). Unlike a chained hash, that can
+be computed in blocks, so even one enormous conversation is spread over many tasks.
 """
 
 import hashlib
-from collections.abc import Iterator
-from decimal import Decimal
+from collections.abc import Callable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tree_contraction import subtree_totals
 from ledgerloom.operators.joins import lookup, salted_lookup
-from ledgerloom.operators.ordering import with_row_number, with_running_total
-from ledgerloom.scratch import checkpoint, materialized
+from ledgerloom.operators.ordering import with_row_number
+from ledgerloom.scratch import checkpoint, loop_steps, materialized
 
+_TURNS_PER_BLOCK = 65_536
 _IDS_PER_RUN_BITS = 14
-_DIGESTS = pa.schema({"node": pa.decimal128(38, 0), "ends_sha256": pa.string()})
+_HALVES = ("high", "low")
+_DIGESTS = pa.schema({"prefix": pa.binary(), "ends_sha256": pa.string()})
 
 
 class PrefixTrie(NamedTuple):
-    """The ``nodes``, and for each ``conv_id`` the ``node`` at which it ``ends``."""
+    """The ``nodes``, and for each ``conv_id`` the ``prefix`` of the node at which it ``ends``."""
 
     nodes: DataFrame
     ends: DataFrame
@@ -65,6 +66,7 @@ def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> PrefixTri
     Each distinct sequence of first d turns is a ``node`` of ``depth`` d, and the conversations that
     start with it are its members. The root has depth 0, no text and a null ``parent``. Per node:
 
+    - ``prefix``: 16 bytes that name its turns. Unlike its number, they are the same in every run.
     - ``conv_id`` and ``parent_conv_id``: its least member, and its parent's. That member's turn at
       this depth is the node's text.
     - ``n_convs``, ``n_children`` and ``n_leaves``: members, children, and the childless nodes in
@@ -73,32 +75,25 @@ def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> PrefixTri
 
     Without any conversation there is no node, not even a root.
     """
-    turns = checkpoint(turns.select("conv_id", "depth", "n_bytes", _step().alias("step")))
-    everyone = turns.select("conv_id")
-    if conv_ids is not None:
-        everyone = everyone.union(conv_ids.select(F.col("conv_id").cast("long")).dropna())
-    at_root = everyone.distinct().select("conv_id", F.lit(0), F.lit(0), F.lit(0))
-    walks = with_running_total(turns, ["conv_id"], ["depth"], F.col("step"), "node")
-    walks = checkpoint(walks.union(at_root.withColumn("node", F.lit(0))))
-
-    parent = F.when(F.col("depth") > 0, F.col("node") - F.col("step"))
-    members = checkpoint(
-        walks.groupBy("node", parent.alias("parent"), "depth", "n_bytes").agg(
-            F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
+    with loop_steps(turns.sparkSession) as save:
+        walks = _walks(turns, save)
+        stops = walks if conv_ids is None else walks.unionByName(_at_root(conv_ids))
+        last = _named(*(F.max_by(half, "depth") for half in _HALVES))
+        ends = checkpoint(stops.groupBy("conv_id").agg(last.alias("prefix")))
+
+        members = save(_members(walks.unionByName(_at_root(ends))))
+        parents = members.selectExpr(
+            "prefix AS parent_prefix", "node AS parent", "conv_id AS parent_conv_id"
         )
-    )
-    families = members.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    nodes = checkpoint(members.join(families, "node", "left").fillna({"n_children": 0}))
+        families = members.groupBy("parent_prefix").count().toDF("prefix", "n_children")
+        placed = salted_lookup(members, parents, ["parent_prefix"], ["node"]).drop("parent_prefix")
+        nodes = checkpoint(placed.join(families, "prefix", "left").fillna({"n_children": 0}))
     own = {
         "n_leaves": (F.col("n_children") == 0).cast("long"),
         "saved_bytes": (F.col("n_convs") - 1) * F.col("n_bytes"),
     }
     totals = subtree_totals(nodes.withColumns(own), list(own))
-    parents = nodes.select("node", "conv_id").toDF("parent", "parent_conv_id")
-    return PrefixTrie(
-        nodes=salted_lookup(nodes, parents, ["parent"], ["node"]).join(totals, "node"),
-        ends=walks.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node")),
-    )
+    return PrefixTrie(nodes.join(totals, "node"), ends)
 
 
 def describe_nodes(trie: PrefixTrie) -> DataFrame:
@@ -110,24 +105,74 @@ def describe_nodes(trie: PrefixTrie) -> DataFrame:
     """
     in_order = F.sort_array(F.collect_list("conv_id")).cast("array<string>")
     digests = (
-        trie.ends.groupBy("node", F.shiftright("conv_id", _IDS_PER_RUN_BITS).alias("run"))
+        trie.ends.groupBy("prefix", F.shiftright("conv_id", _IDS_PER_RUN_BITS).alias("run"))
         .agg(F.array_join(in_order, ",").cast("binary").alias("ids"))
-        .repartition("node")
-        .sortWithinPartitions("node", "run")
-        .mapInArrow(_digest_runs, "node decimal(38, 0), ends_sha256 string")
+        .repartition("prefix")
+        .sortWithinPartitions("prefix", "run")
+        .mapInArrow(_digest_runs, "prefix binary, ends_sha256 string")
     )
-    return trie.nodes.join(digests, "node", "left").fillna(
+    return trie.nodes.join(digests, "prefix", "left").fillna(
         {"ends_sha256": hashlib.sha256().hexdigest()}
     )
 
 
-def _step() -> Column:
-    """What a turn adds to the name of its node. Ten billion steps still sum to under 38 digits."""
-    high, low = (
-        F.shiftrightunsigned(F.xxhash64(F.lit(half), F.col("depth").cast("long"), "digest"), 18)
-        for half in ("high", "low")
+def _walks(turns: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per turn, the halves of its own hash (``step_high``, ``step_low``) and of its prefix's.
+
+    The hash runs within each block of a conversation. The last turn of a full block then holds all
+    of that block, so those few rows give what later blocks carry over.
+    """
+    depth = F.col("depth").cast("long")
+    steps = turns.select(
+        "conv_id",
+        depth,
+        "n_bytes",
+        F.expr(f"(depth - 1) div {_TURNS_PER_BLOCK}").alias("block"),
+        *(F.xxhash64(F.lit(half), depth, "digest").alias(f"step_{half}") for half in _HALVES),
+    )
+
+    def so_far(column: str, *group: str) -> Column:
+        in_order = Window.partitionBy(*group).orderBy("depth")
+        return F.bit_xor(column).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    within = save(steps.withColumns({h: so_far(f"step_{h}", "conv_id", "block") for h in _HALVES}))
+    block_ends = within.where((depth >= _TURNS_PER_BLOCK) & (depth % _TURNS_PER_BLOCK == 0))
+    carries = block_ends.select(
+        "conv_id",
+        (F.col("block") + 1).alias("block"),
+        F.struct(*(so_far(half, "conv_id").alias(half) for half in _HALVES)).alias("carry"),
     )
-    return (high * F.lit(Decimal(2**46)) + low).cast("decimal(28, 0)")
+    whole = {half: F.col(half).bitwiseXOR(F.zeroifnull(f"carry.{half}")) for half in _HALVES}
+    carried = within.join(save(carries), ["conv_id", "block"], "left")
+    return carried.withColumns(whole).drop("block", "carry")
+
+
+def _at_root(conversations: DataFrame) -> DataFrame:
+    """A row of ``_walks`` at depth 0 for each row that has a ``conv_id``."""
+    zeros = ("depth", "n_bytes", *_HALVES, *(f"step_{half}" for half in _HALVES))
+    ids = conversations.select(F.col("conv_id").cast("long")).dropna()
+    return ids.withColumns(dict.fromkeys(zeros, F.lit(0)))
+
+
+def _members(walks: DataFrame) -> DataFrame:
+    """One row per distinct prefix. Its ``node`` number holds only once the rows are saved."""
+    before = _named(*(F.col(half).bitwiseXOR(F.col(f"step_{half}")) for half in _HALVES))
+    counted = walks.groupBy(*(name for name in walks.columns if name != "conv_id")).agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
+    )
+    return counted.select(
+        F.monotonically_increasing_id().alias("node"),
+        _named(*map(F.col, _HALVES)).alias("prefix"),
+        F.when(F.col("depth") > 0, before).alias("parent_prefix"),
+        "depth",
+        "n_bytes",
+        "conv_id",
+        "n_convs",
+    )
+
+
+def _named(*halves: Column) -> Column:
+    return F.concat(*(F.unhex(F.lpad(F.hex(half), 16, "0")) for half in halves))
 
 
 def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +182,7 @@ def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             state.update(b"," + ids)
         return state.hexdigest()
 
-    runs = (run for b in batches for run in zip(b["node"].to_pylist(), b["ids"].to_pylist()))
-    digests = ((node, digest(own)) for node, own in groupby(runs, itemgetter(0)))
+    runs = (run for b in batches for run in zip(b["prefix"].to_pylist(), b["ids"].to_pylist()))
+    digests = ((prefix, digest(own)) for prefix, own in groupby(runs, itemgetter(0)))
     for finished in batched(digests, 10_000):
         yield pa.record_batch(list(zip(*finished)), schema=_DIGESTS)

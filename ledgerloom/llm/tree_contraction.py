@@ -11,7 +11,7 @@ rounds are undone from last to first.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.scratch import checkpoint, loop_steps
@@ -42,14 +42,17 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     with loop_steps(nodes.sparkSession) as save:
         rounds = []
         while True:
-            rounds.append(save(_raked(live, numbers)))
-            if rounds[-1].where(F.col("fate") == _LIVE).isEmpty():
+            left = Observation()
+            rounds.append(save(_raked(live, numbers).observe(left, F.sum("n_children").alias("n"))))
+            if not left.get["n"]:
                 break
             live = _compressed(rounds[-1], numbers)
 
+        # No edge is left, so every node of the last round has gathered its whole subtree.
         totals = rounds.pop().select("node", *(f"own_{n}" for n in numbers))
-        for earlier in reversed(rounds):
-            totals = save(totals.union(_expanded(earlier, totals, numbers)))
+        while rounds:
+            totals = totals.union(_expanded(rounds.pop(), totals, numbers))
+            totals = save(totals) if rounds else totals
         return checkpoint(totals.toDF("node", *measures))
 
 
