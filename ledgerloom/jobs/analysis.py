@@ -1,6 +1,5 @@
 """What is made for people and for the downloader: summaries, audits and the next requests."""
 
-from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from ledgerloom import tables
 from ledgerloom.functions.ratios import RANKER_STATS
 from ledgerloom.jobs.relational import current_table
 from ledgerloom.jobs.reports import with_eps_and_stats
-from ledgerloom.operators import fetch_lists, fundamentals, market, pages, quality, refetch, wide
+from ledgerloom.operators import fetch_lists, fundamentals, market, pages, quality, wide
 from ledgerloom.operators.fetch_lists import PRICES
 from ledgerloom.operators.merge import latest
 from ledgerloom.sources.inputs import Inputs
@@ -60,15 +59,6 @@ def plan_crawl(inputs: Inputs, transaction: Transaction) -> None:
     transaction.replace(tables.FETCH_LIST, combined.distinct())
 
 
-def plan_refetches(
-    inputs: Inputs, transaction: Transaction, budget_seconds: int | Mapping[str, int] | None = None
-) -> None:
-    """Write when each stored page and price history is to be fetched again, with its request."""
-    history = refetch.fetch_history(inputs["landed_pages"], inputs["price_lines"])
-    gains = refetch.expected_gains(history)
-    transaction.replace(tables.REFETCH_SCHEDULE, refetch.schedule_refetches(gains, budget_seconds))
-
-
 def audit_wide_table(inputs: Inputs, transaction: Transaction) -> None:
     """Write how each row that the reports now read differs from the relational input."""
     companies, rows = (

@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.literals import text_map
 from ledgerloom.functions.urls import fill_template
 from ledgerloom.operators.fetch_lists import DEFAULT_SITE, PRICES, SiteAddresses
+from ledgerloom.operators.merge import Combined
 from ledgerloom.operators.ordering import with_previous, with_row_number
 from ledgerloom.operators.prices import clean_prices
 from ledgerloom.scratch import checkpoint
 
 PRIOR_SECONDS = 7 * 24 * 60 * 60
 
-_ADDRESS = ("url", "source")
+ADDRESS = ("url", "source")
 _REQUEST = ("kind", "stock_symbol", "duration", "doc_type", "page")
 
+# The parts of one download add up to its last time and its latest trading day.
+MERGE_FETCHES = Combined((*ADDRESS, "seq", *_REQUEST), {"fetched_at": "max", "version": "max"})
+
+# Seconds of fetching: for every host, or for the hosts that are named.
+Budget = int | Mapping[str, int] | None
+
 
 def fetch_history(
     pages: DataFrame, price_lines: DataFrame, site: SiteAddresses = DEFAULT_SITE
@@ -49,58 +56,67 @@ def fetch_history(
     return landed.unionByName(downloads.withColumns(described), allowMissingColumns=True)
 
 
+def latest_requests(fetches: DataFrame) -> DataFrame:
+    """Per address, what its latest fetch asked for."""
+    request = F.max_by(F.struct(*_REQUEST), "seq").alias("request")
+    addresses = fetches.dropna(subset="url").groupBy(*ADDRESS).agg(request)
+    return addresses.select(*ADDRESS, "request.*")
+
+
 def expected_gains(fetches: DataFrame, prior_seconds: int = PRIOR_SECONDS) -> DataFrame:
     """Per address: its latest request, ``n_changes``, ``last_fetched`` and the ``gain`` of a fetch.
 
     Failed fetches are passed over, and an address that has no other gets a null time and gain. Ages
     run up to the latest fetch of any address, so the result does not depend on the clock.
+    ``fetches`` are read several times, so give stored ones.
     """
-    fetches = checkpoint(fetches)
     usable = fetches.dropna(subset="version").drop(*_REQUEST)
     watched = (
-        with_previous(usable, _ADDRESS, ["seq"], F.col("version"), "previous")
-        .groupBy(*_ADDRESS)
+        with_previous(usable, ADDRESS, ["seq"], F.col("version"), "previous")
+        .groupBy(*ADDRESS)
         .agg(
             F.count_if(F.col("version") != F.col("previous")).alias("n_changes"),
             F.min("fetched_at").alias("first_fetched"),
             F.max("fetched_at").alias("last_fetched"),
         )
     )
-    requests = (
-        fetches.dropna(subset="url")
-        .groupBy(*_ADDRESS)
-        .agg(F.max_by(F.struct(*_REQUEST), "seq").alias("request"))
-    )
-    age = _seconds(F.col("last_fetched"), fetches.agg(F.max("fetched_at")).scalar())
-    span = _seconds(F.col("first_fetched"), F.col("last_fetched"))
-    return requests.join(watched, list(_ADDRESS), "left").select(
-        *_ADDRESS,
-        "request.*",
+    age = seconds_between(F.col("last_fetched"), fetches.agg(F.max("fetched_at")).scalar())
+    span = seconds_between(F.col("first_fetched"), F.col("last_fetched"))
+    return latest_requests(fetches).join(watched, list(ADDRESS), "left").select(
+        *ADDRESS,
+        *_REQUEST,
         F.zeroifnull("n_changes").alias("n_changes"),
         "last_fetched",
         ((F.col("n_changes") + 1) * age / (span + prior_seconds)).alias("gain"),
     )
 
 
-def schedule_refetches(
-    gains: DataFrame, budget_seconds: int | Mapping[str, int] | None = None
-) -> DataFrame:
+def schedule_refetches(gains: DataFrame, budget_seconds: Budget = None) -> DataFrame:
     """Add each address's ``host`` and ``start_second``, at one request a second per host.
 
     Addresses that never gave anything come first, and then the greatest gains. ``budget_seconds``
     ends every host's schedule, or those of the hosts that it names, after so many seconds.
     """
-    host = F.coalesce(F.get(F.split("url", "/"), 2), F.lit(""))
-    queued = checkpoint(gains.withColumns({"host": host, "loss": -F.col("gain")}))
-    numbered = with_row_number(queued, ["host"], ["loss", *_ADDRESS], "place")
+    queued = checkpoint(with_host(gains).withColumn("loss", -F.col("gain")))
+    numbered = with_row_number(queued, ["host"], ["loss", *ADDRESS], "place")
     schedule = numbered.select(*gains.columns, "host", (F.col("place") - 1).alias("start_second"))
+    limit = host_budget(budget_seconds)
+    return schedule.where(limit.isNull() | (F.col("start_second") < limit))
+
+
+def with_host(addresses: DataFrame) -> DataFrame:
+    """Add the ``host`` of each ``url``; empty if it names none."""
+    return addresses.withColumn("host", F.coalesce(F.get(F.split("url", "/"), 2), F.lit("")))
+
+
+def host_budget(budget_seconds: Budget) -> Column:
+    """The seconds granted to a row's ``host``; null if it has no limit."""
     if isinstance(budget_seconds, Mapping):
-        limit = text_map({name: str(n) for name, n in budget_seconds.items()})[F.col("host")]
-    else:
-        limit = F.lit(budget_seconds)
-    return schedule.where(limit.isNull() | (F.col("start_second") < limit.cast("long")))
+        limits = text_map({name: str(n) for name, n in budget_seconds.items()})
+        return limits[F.col("host")].cast("long")
+    return F.lit(budget_seconds).cast("long")
 
 
-def _seconds(earlier: Column, later: Column) -> Column:
+def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds between two ``timestamp_ntz``. ``timestamp_diff`` would use a time zone."""
     return (later - earlier).cast("long")

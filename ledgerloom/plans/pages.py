@@ -1,17 +1,17 @@
 """Plans over the page archive: what the pages say, and which pages are still missing."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs import analysis, listings, statements
+from ledgerloom.jobs import listings, refetches, statements
 from ledgerloom.jobs.common import quarantine, run_job
 from ledgerloom.jobs.relational import current_inputs
 from ledgerloom.operators import coverage, fetch_lists, grids, pages
 from ledgerloom.operators.directory import Directory, list_entities
+from ledgerloom.operators.refetch import Budget
 from ledgerloom.scratch import checkpoint
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
@@ -132,14 +132,26 @@ def plan_refetches(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    budget_seconds: int | Mapping[str, int] | None = None,
+    budget_seconds: Budget = None,
 ) -> DataFrame:
     """Store a schedule per host for fetching pages and prices again, likeliest changes first."""
-    job = partial(analysis.plan_refetches, budget_seconds=budget_seconds)
+    job = partial(refetches.plan_refetches, budget_seconds=budget_seconds)
     schedule = run_job(job, spark, data_dir, warehouse_dir).read(tables.REFETCH_SCHEDULE)
     return schedule.drop("kind", "stock_symbol", "duration", "doc_type", "page")
 
 
+def allocate_crawl_budget(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    budget_seconds: Budget = None,
+) -> DataFrame:
+    """Learn how often each address changes, and share out each host's daily requests by that."""
+    job = partial(refetches.share_budget, budget_seconds=budget_seconds)
+    rates = run_job(job, spark, data_dir, warehouse_dir).read(tables.FETCH_RATES)
+    return rates.drop("stock_symbol", "duration", "doc_type", "page")
+
+
 def page_refetch_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,9 +1,9 @@
 """The tables of a warehouse: their columns, keys and partitions, and how upserts merge."""
 
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import BinaryType, MapType, StructType
 
 from ledgerloom.functions.ratios import DERIVED_COLUMNS, RANKER_STATS
-from ledgerloom.operators import changes, directory, feed, prices, wide
+from ledgerloom.operators import changes, directory, feed, prices, refetch, wide
 from ledgerloom.operators.merge import ARRIVAL, Combined, LatestRow
 from ledgerloom.operators.quarantine import REJECT
 from ledgerloom.schemas import (
@@ -306,6 +306,25 @@ FETCH_LIST = Table(
     "fetch_list",
     record(url=STRING, kind=STRING, stock_symbol=STRING, duration=INT, doc_type=INT, page=INT),
 )
+FETCH_LOG = Table(
+    "fetch_log",
+    _extended(
+        FETCH_LIST.schema, source=STRING, seq=BIGINT, fetched_at=TIMESTAMP, version=BinaryType()
+    ),
+    refetch.MERGE_FETCHES,
+    partitions={"source": "source", **_BY_ARRIVAL},
+)
+FETCH_RATES = Table(
+    "fetch_rates",
+    _extended(
+        FETCH_LIST.schema,
+        source=STRING,
+        host=STRING,
+        n_refetches=BIGINT,
+        n_changes=BIGINT,
+        **dict.fromkeys(("changes_per_day", "fetches_per_day", "freshness"), DOUBLE),
+    ),
+)
 REFETCH_SCHEDULE = Table(
     "refetch_schedule",
     _extended(

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from ledgerloom import tables
-from ledgerloom.jobs import analysis
+from ledgerloom.jobs import refetches
 from ledgerloom.operators import refetch
 from ledgerloom.operators.fetch_lists import DEFAULT_SITE
 from tests.builders import page, price_line, run
@@ -48,7 +48,7 @@ def gains(table):
 
 
 def test_the_schedule_puts_failures_first_and_then_the_greatest_gains(inputs, warehouse):
-    run(analysis.plan_refetches, inputs(landed_pages=PAGES, price_lines=LINES), warehouse)
+    run(refetches.plan_refetches, inputs(landed_pages=PAGES, price_lines=LINES), warehouse)
     schedule = warehouse.read(tables.REFETCH_SCHEDULE)
     assert rows(schedule, "host", "start_second", "url", "n_changes", "last_fetched", "gain") == [
         ("", 0, "no host", 0, *on(14).values(), 1 * 7 / 7),
@@ -73,6 +73,18 @@ def test_a_budget_ends_a_hosts_schedule(gains, budget, left_out):
     assert scheduled == {BUSY, CALM, BROKEN, PRICES, "no host"} - left_out
 
 
+def test_deliveries_in_any_order_add_up_to_one_log(inputs, warehouse, table):
+    # The first download is split, and the second delivery repeats a page of the first.
+    for pages, lines in ((PAGES[3:], LINES[1:]), (PAGES[:4], LINES[:1])):
+        run(refetches.log_fetches, inputs(landed_pages=pages, price_lines=lines), warehouse)
+    whole = refetch.fetch_history(table("landed_pages", PAGES), table("price_lines", LINES))
+    assert rows(warehouse.read(tables.FETCH_LOG), *whole.columns) == rows(whole)
+
+    written = warehouse.root.matches("*/*/*")
+    run(refetches.log_fetches, inputs(landed_pages=PAGES, price_lines=LINES), warehouse)
+    assert warehouse.root.matches("*/*/*") == written
+
+
 def test_nothing_stored_needs_no_refetch(inputs, warehouse):
-    run(analysis.plan_refetches, inputs(), warehouse)
+    run(refetches.plan_refetches, inputs(), warehouse)
     assert rows(warehouse.read(tables.REFETCH_SCHEDULE)) == []
