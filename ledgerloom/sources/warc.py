@@ -50,11 +50,14 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def append_pages(pages: DataFrame, path: str) -> None:
-    """Add a file per partition of ``pages`` to a folder. None shows before all are written."""
+def append_pages(pages: DataFrame, path: str, compress: bool = False) -> None:
+    """Add a file per partition of ``pages`` to a folder. None shows before all are written.
+
+    ``compress`` writes ``.warc.gz`` files with a gzip member per record, which stay divisible.
+    """
     register(pages.sparkSession)
     in_bytes = pages.select(*_PAGES.names).withColumn("html", F.col("html").cast("binary"))
-    writer = in_bytes.write.format(WarcSource.name()).mode("append")
+    writer = in_bytes.write.format(WarcSource.name()).mode("append").option("compress", compress)
     writer.save(Folder(pages.sparkSession, str(path)).uri)
 
 
@@ -63,8 +66,9 @@ def read_pages(
 ) -> DataFrame:
     """Every HTTP response in a file, or in the ``.warc`` and ``.warc.gz`` files below a folder.
 
-    A task reads about ``part_bytes`` of a plain file, or a compressed file whole. Other types of
-    record are skipped, and a damaged file fails the read.
+    A task reads about ``part_bytes`` of a file. A compressed file is divided only between members,
+    and inflated once more to find them, so raise ``part_bytes`` if there are files enough for all
+    cores. Other types of record are skipped, and a damaged file fails the read.
 
     Given ``kinds``, other pages are passed over before their bodies are decoded. The source takes
     no pushed filters, since Spark 4.1 would apply those of one scan to all scans of the DataFrame.
@@ -95,7 +99,7 @@ class WarcSource(ds.DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> ds.DataSourceArrowWriter:
         if overwrite:
             raise ValueError("Archives are only ever added to; write in append mode.")
-        return _Writer(self.options["path"])
+        return _Writer(self.options["path"], self.options.get("compress") == "true")
 
 
 @dataclass
@@ -113,8 +117,9 @@ class _Reader(ds.DataSourceReader):
             return
         name, start, stop = partition.value
         pages, n_bytes = [], 0
-        with _opened(self.path, name) as stream:
-            stream.seek(start)
+        with _opened(self.path, name) as file:
+            file.seek(start)
+            stream = warc_records.Inflated(file, start) if name.endswith(".gz") else file
             for record in filter(warc_records.is_page, warc_records.read_records(stream, stop)):
                 page = warc_records.request_of(record)
                 if self.kinds is None or page["kind"] in self.kinds:
@@ -146,16 +151,18 @@ class _Writer(ds.DataSourceArrowWriter):
     """Tasks write drafts that readers pass over, so a task that runs twice leaves no page twice."""
 
     path: str
+    compress: bool
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> _Written:
         files, folder = fs.FileSystem.from_uri(self.path)
-        name = f"pages-{uuid.uuid4().hex}.warc"
+        suffix, pack = (".gz", gzip.compress) if self.compress else ("", bytes)
+        name = f"pages-{uuid.uuid4().hex}.warc{suffix}"
         files.create_dir(folder)
         with files.open_output_stream(f"{folder}/{name}.open", buffer_size=_BUFFER_BYTES) as stream:
-            stream.write(warc_records.info_record(name))
+            stream.write(pack(warc_records.info_record(name)))
             for batch in batches:
                 for page in batch.to_struct_array():
-                    stream.write(warc_records.response_record(page.as_py()))
+                    stream.write(pack(warc_records.response_record(page.as_py())))
         return _Written(f"{folder}/{name}")
 
     def commit(self, messages: list[_Written]) -> None:
@@ -169,7 +176,7 @@ def _aligned_parts(spark: SparkSession, path: str, part_bytes: int) -> list[tupl
     """File, start and stop of every part: a row per task, like Spark's own list of splits."""
     whole, ranges = [], []
     for name, size in _archives(path).items():
-        if size <= part_bytes or name.endswith(".gz"):
+        if size <= part_bytes:
             whole.append((name, 0, None))
         else:
             ranges += [(name, at, min(at + part_bytes, size)) for at in range(0, size, part_bytes)]
@@ -185,7 +192,9 @@ def _aligned_parts(spark: SparkSession, path: str, part_bytes: int) -> list[tupl
         return parts.repartition(n_parts).select("name", "start", "stop", found)
 
     # A record that is longer than a part leads past it, to the part in which that record ends.
-    led_to = F.lag("found.next", default=0).over(Window.partitionBy("name").orderBy("start"))
+    earlier = Window.partitionBy("name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.zeroifnull(F.last("found.next", ignorenulls=True).over(earlier))
+    led_to = F.when(reached >= F.col("start"), reached)
     is_wrong = F.col("led_to").isNotNull() & ~F.col("found.first").eqNullSafe(F.col("led_to"))
     listed = spark.createDataFrame(pa.table(list(zip(*ranges)), ["name", "start", "stop"]))
     parts = walked(listed.withColumn("led_to", F.when(F.col("start") == 0, 0)), len(ranges))
@@ -207,10 +216,13 @@ def _walk(path: str, name: str, start: int, stop: int, first: int | None) -> dic
 
     That is null if the walk meets anything but records.
     """
+    compressed = name.endswith(".gz")
+    skip = warc_records.skip_compressed if compressed else warc_records.skip_records
     with _opened(path, name) as stream, suppress(warc_records.DamagedArchive):
-        first = warc_records.find_boundary(stream, start, stop) if first is None else first
+        if first is None:
+            first = warc_records.find_boundary(stream, start, stop, compressed)
         if first is not None:
-            return {"first": first, "next": warc_records.skip_records(stream, first, stop)}
+            return {"first": first, "next": skip(stream, first, stop)}
     return {"first": first, "next": None}
 
 
@@ -228,7 +240,7 @@ def _opened(path: str, name: str) -> Iterator[BinaryIO]:
     files, _ = fs.FileSystem.from_uri(path)
     with io.BufferedReader(files.open_input_file(name), _BUFFER_BYTES) as stream:
         try:
-            yield gzip.GzipFile(fileobj=stream, mode="rb") if name.endswith(".gz") else stream
+            yield stream
         except warc_records.DamagedArchive as error:
             error.add_note(f"The file is {name}.")
             raise

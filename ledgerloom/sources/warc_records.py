@@ -22,7 +22,8 @@ _NO_BODY = "Page-Has-No-Body"
 
 _END = b"\r\n\r\n"
 _VERSIONS = (b"WARC/1.1\r\n", b"WARC/1.0\r\n")
-_BOUNDARY = re.compile(re.escape(_END) + rb"WARC/1\.[01]\r\n")
+_BOUNDARY = re.compile(rb"(?<=\r\n\r\n)WARC/1\.[01]\r\n")
+_GZIP_MEMBER = re.compile(rb"\x1f\x8b\x08")
 _CHARSET = re.compile(r"charset\s*=\s*\"?([\w.:-]+)", re.IGNORECASE)
 _URI_SIGNS = "!#$&'()*+,/:;=?@"
 _MAX_LINE_BYTES = 1 << 24
@@ -40,6 +41,68 @@ class Record(NamedTuple):
     block: bytes
 
 
+class Inflated(io.BufferedReader):
+    """The content of a gzip file from the member at ``start`` on.
+
+    Crawlers compress each record as a member of its own, but a file may be cut into members in any
+    way. A reader can only start where both begin, so ``tell`` gives a place in the compressed file,
+    and moves on only when it is asked exactly between two members.
+    """
+
+    def __init__(self, file: BinaryIO, start: int) -> None:
+        file.seek(start)
+        super().__init__(_Members(file), _SEARCH_BYTES)
+        self._place = start
+
+    def tell(self) -> int:
+        self.peek(1)  # steps to the member that holds the next byte
+        if super().tell() == self.raw.n_before_member:
+            self._place = self.raw.member_place
+        return self._place
+
+
+class _Members(io.RawIOBase):
+    """Inflates gzip members in turn. One read never spans two of them."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file, self._n_inflated = file, 0
+        self._start_member(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._n_inflated
+
+    def readinto(self, target: memoryview) -> int:
+        data = b""
+        while self._member and not data:
+            if self._member.eof:
+                self._start_member(self._member.unused_data)
+            else:
+                data = self._inflate(len(target))
+        target[: len(data)] = data
+        self._n_inflated += len(data)
+        return len(data)
+
+    def _start_member(self, unread: bytes) -> None:
+        self._unread = unread.lstrip(b"\0")  # a file may be padded with zeros
+        while not self._unread and (more := self._file.read(_SEARCH_BYTES)):
+            self._unread = more.lstrip(b"\0")
+        self._member = zlib.decompressobj(zlib.MAX_WBITS | 16) if self._unread else None
+        self.member_place = self._file.tell() - len(self._unread)
+        self.n_before_member = self._n_inflated
+
+    def _inflate(self, limit: int) -> bytes:
+        packed = self._unread or self._file.read(_SEARCH_BYTES)
+        with suppress(zlib.error):
+            data = self._member.decompress(packed, limit)
+            self._unread = self._member.unconsumed_tail
+            if data or packed:
+                return data
+        raise DamagedArchive(f"No whole gzip member starts at byte {self.member_place}.")
+
+
 def info_record(file_name: str) -> bytes:
     """The record that opens a file."""
     fields = {"WARC-Filename": file_name, "Content-Type": "application/warc-fields"}
@@ -86,13 +149,24 @@ def skip_records(stream: BinaryIO, first: int, stop: int) -> int:
     return stream.tell()
 
 
-def find_boundary(stream: BinaryIO, start: int, stop: int) -> int | None:
+def skip_compressed(file: BinaryIO, first: int, stop: int) -> int:
+    """``skip_records`` for a gzip file, whose members must be inflated to find their ends."""
+    stream = Inflated(file, first)
+    while stream.tell() < stop:
+        left = int(_start_record(stream)["content-length"])
+        while skipped := len(stream.read(min(left, _SEARCH_BYTES))):
+            left -= skipped
+        _end_record(stream)
+    return stream.tell()
+
+
+def find_boundary(stream: BinaryIO, start: int, stop: int, compressed: bool) -> int | None:
     """The first place in a range that looks like the start of a record. It may lie inside one."""
-    overlap = len(_END) + len(_VERSIONS[0])
-    for at in range(max(start - len(_END), 0), stop, _SEARCH_BYTES):
+    pattern, lead = (_GZIP_MEMBER, 0) if compressed else (_BOUNDARY, len(_END))
+    for at in range(max(start - lead, 0), stop, _SEARCH_BYTES):
         stream.seek(at)
-        if found := _BOUNDARY.search(stream.read(_SEARCH_BYTES + overlap)):
-            place = at + found.start() + len(_END)
+        if found := pattern.search(stream.read(_SEARCH_BYTES + lead + len(_VERSIONS[0]))):
+            place = at + found.start()
             return place if place < stop else None
     return None
 

@@ -53,6 +53,37 @@ def test_pages_come_back_once_however_the_files_are_divided(spark, table, tmp_pa
     assert (len({row[-1] for row in found}) >= 3) == (part_bytes < warc.PART_BYTES)
 
 
+def test_a_compressed_file_is_read_by_several_tasks(spark, table, tmp_path):
+    landed = table("landed_pages", PAGES)
+    warc.append_pages(landed.coalesce(1), tmp_path, compress=True)
+    (archive,) = tmp_path.glob("*.warc.gz")
+    assert gzip.decompress(archive.read_bytes()).startswith(b"WARC/1.1\r\n")
+    found = rows(warc.read_pages(spark, tmp_path, 600).withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == rows(landed) and len({row[-1] for row in found}) >= 3
+
+
+def test_pages_come_back_once_however_they_are_cut_into_members(spark, tmp_path):
+    # At level 0 the members that the pages quote stand in the file as they are.
+    quoted = gzip.compress(stored(99, b"not a page of this archive")) * 6
+    records = [stored(seq, quoted) for seq in range(4)]
+    whole = b"".join(records)
+    layouts = [records, [whole], [whole[at : at + 777] for at in range(0, len(whole), 777)]]
+    for number, members in enumerate(layouts):
+        packed = b"".join(gzip.compress(member, 0) for member in [*members, b""])
+        (tmp_path / f"{number}.warc.gz").write_bytes(packed + bytes(9))
+    found = rows(warc.read_pages(spark, tmp_path, 1500).select("seq", F.octet_length("html")))
+    assert found == [(seq, len(quoted)) for seq in range(4) for _ in layouts]
+
+
+def test_a_long_member_is_read_whole_and_a_cut_one_fails_the_read(spark, tmp_path):
+    packed = gzip.compress(stored(1, b"long " * 100_000)) * 2
+    (tmp_path / "whole.warc.gz").write_bytes(packed)
+    assert rows(warc.read_pages(spark, tmp_path, 900).select(F.length("html"))) == [(500_000,)] * 2
+    (tmp_path / "cut.warc.gz").write_bytes(packed[:-3])
+    with pytest.raises(warc_records.DamagedArchive, match="cut.warc.gz"):
+        warc.read_pages(spark, tmp_path, 900)
+
+
 def test_a_task_that_runs_twice_leaves_no_page_twice(spark, table, tmp_path):
     def die_on_first_attempt(batches):
         yield from batches
