@@ -19,7 +19,7 @@ def load_dump(path: str, transaction: Transaction) -> None:
     if transaction.has(tables.DUMP_FILES):
         lines = lines.join(transaction.read(tables.DUMP_FILES), "file", "left_anti")
     bad_text = F.when(F.col("status") != "ok", F.col("line"))
-    judged = transaction.keep(dumps.judge_lines(lines).withColumn("line", bad_text))
+    judged = transaction.share(dumps.judge_lines(lines).withColumn("line", bad_text))
     if judged.isEmpty():
         return
     transaction.append(tables.DUMPED_DOCUMENTS, judged.where(F.col("status") == "ok"))

@@ -84,7 +84,7 @@ def merge_pages(inputs: Inputs, transaction: Transaction, only_listed: bool = Fa
         fresh = fresh.where(~statements.is_untyped()).unionByName(shifted)
 
     dictionary = current_dictionary(inputs, transaction)
-    validated = transaction.keep(statements.validate_statements(fresh, dictionary))
+    validated = transaction.share(statements.validate_statements(fresh, dictionary))
     quarantine(transaction, statements.statement_rejects(validated, VALIDATE_PAGES))
     found = wide.from_source(statements.to_statements(validated), wide.PAGES)
     if shifted is not None:
@@ -100,7 +100,7 @@ def merge_feed_records(inputs: Inputs, transaction: Transaction, records: DataFr
     validated = statements.validate_documents(
         documents.withColumn("role", F.lit("statement")), current_dictionary(inputs, transaction)
     )
-    validated = transaction.keep(validated)
+    validated = transaction.share(validated)
     quarantine(transaction, statements.statement_rejects(validated, "validate_feed_statements"))
     found = wide.from_source(statements.to_statements(validated), wide.FEED)
     _merge(inputs, transaction, found, known_companies(inputs, transaction))
@@ -182,7 +182,7 @@ def _stored_statements(snapshot: Snapshot, held: DataFrame) -> DataFrame:
 
 def _delivered(inputs: Inputs, transaction: Transaction) -> DataFrame:
     fresh = new_rows(transaction, "merged_delivered", inputs["period_statements"], "idx")
-    return wide.from_source(transaction.keep(fresh.dropDuplicates(["seq", "idx"])), wide.DELIVERED)
+    return wide.from_source(transaction.share(fresh.dropDuplicates(["seq", "idx"])), wide.DELIVERED)
 
 
 def _processed(inputs: Inputs, transaction: Transaction, companies: DataFrame) -> DataFrame:

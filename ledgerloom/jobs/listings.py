@@ -17,7 +17,7 @@ def load_listings(inputs: Inputs, transaction: Transaction) -> None:
     A page that was loaded before is not parsed again, and a late one never overwrites a newer.
     """
     landed = inputs["landed_pages"].where(F.col("kind").isin(*pages.LISTING_KINDS))
-    scraped = transaction.keep(pages.scrape_listings(new_rows(transaction, "listings", landed)))
+    scraped = transaction.share(pages.scrape_listings(new_rows(transaction, "listings", landed)))
     links = pages.extract_sector_links(scraped)
     names = pages.extract_sector_names(scraped, "fetched_at").withColumn("pos", F.lit(0))
     companies = pages.extract_companies(scraped, "fetched_at")

@@ -15,7 +15,7 @@ def load_price_lines(inputs: Inputs, transaction: Transaction) -> None:
     A line that was loaded before is not parsed again, and every other is parsed once.
     """
     lines = new_rows(transaction, "price_lines", inputs["price_lines"], "line_no")
-    cleaned = transaction.keep(prices.without_good_text(prices.clean_prices(lines)))
+    cleaned = transaction.share(prices.without_good_text(prices.clean_prices(lines)))
     updates = prices.price_updates(cleaned)
     merge_into(inputs, transaction, tables.DAILY_PRICES, updates)
     quarantine(transaction, prices.bad_lines(cleaned))

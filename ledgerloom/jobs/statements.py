@@ -20,7 +20,7 @@ def load_statement_pages(inputs: Inputs, transaction: Transaction) -> None:
     A page that was loaded before is not parsed again, even if it gave nothing.
     """
     landed = inputs["landed_pages"].where(F.col("kind").isin(*pages.FILING_KINDS))
-    filings = transaction.keep(pages.scrape_filings(new_rows(transaction, "filings", landed)))
+    filings = transaction.share(pages.scrape_filings(new_rows(transaction, "filings", landed)))
     transaction.append(tables.PAGE_DOCUMENTS, pages.extract_raw_statements(filings))
     transaction.append(tables.PAGE_EPS, pages.extract_eps(filings))
     quarantine(transaction, pages.eps_rejects(filings))
@@ -109,7 +109,7 @@ def reprocess_quarantined(inputs: Inputs, transaction: Transaction) -> None:
 
 def _judge(transaction: Transaction, documents: DataFrame, dictionary: LabelDictionary):
     """Validate documents in a new run, whose verdicts replace any earlier ones."""
-    validated = transaction.keep(statements.validate_documents(documents, dictionary))
+    validated = transaction.share(statements.validate_documents(documents, dictionary))
     verdicts = statements.verdicts(validated, dictionary)
     transaction.upsert(tables.VERDICTS, verdicts.withColumn("run", F.lit(_start_run(transaction))))
     if transaction.has(tables.QUARANTINE):

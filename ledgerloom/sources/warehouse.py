@@ -131,9 +131,11 @@ class Transaction(Snapshot):
         super().__init__(spark, root, state)
         self.start = Snapshot(spark, root, state)
         self._kept = cleanup.enter_context(ExitStack())
+        self._filler = cleanup.enter_context(ThreadPoolExecutor(1))
         self._pool = cleanup.enter_context(ThreadPoolExecutor(_CONCURRENT_WRITES))
         self._writes: dict[str, Future] = {}
         self._notes: dict[str, Future] = {}
+        self._fills: list[Future] = []
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used more than once, until the transaction ends."""
@@ -141,6 +143,16 @@ class Transaction(Snapshot):
         with switched_on(rows.sparkSession, _COALESCE_CACHED):
             return rows.persist()
 
+    def share(self, rows: DataFrame) -> DataFrame:
+        """``keep`` costly rows that several writes read, and start to compute them at once.
+
+        Writes wait for that. Started side by side on an empty cache, each would compute the rows
+        itself, on whichever executors are free.
+        """
+        kept = self.keep(rows)
+        self._fills.append(self._filler.submit(inheritable_thread_target(self.spark)(kept.count)))
+        return kept
+
     def note(self, step: str, measure: Callable[[], int]) -> None:
         """Record progress that takes a query to measure. Until the commit, it reads as None."""
         self.progress[step] = None
@@ -179,12 +191,20 @@ class Transaction(Snapshot):
         write = self._writes.get(table.name)
         return write.result() if write else super().folders(table)
 
+    def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
+        self._await_shared()
+        return super().partitions_of(table, rows)
+
     def final_state(self) -> dict:
         """Wait for all writes, and raise the error of the first that failed."""
         folders = self._folders | {name: write.result() for name, write in self._writes.items()}
         progress = self.progress | {step: note.result() for step, note in self._notes.items()}
         return {"buckets": self._buckets, "folders": folders, "progress": progress}
 
+    def _await_shared(self) -> None:
+        for fill in tuple(self._fills):
+            fill.result()
+
     def _change(self, table: Table, change: Callable[[list[str]], list[str]]) -> None:
         earlier = self._writes.get(table.name)
 
@@ -204,6 +224,7 @@ class Transaction(Snapshot):
             rows = rows.hint("rebalance", *table.partitions)
         base, folder = f"tables/{table.name}", f"write=w{uuid.uuid4().hex}"
         path = self._root.path(f"{base}/{folder}")
+        self._await_shared()
         if table.bucketed_by:
             write_buckets(rows, path, table.bucketed_by, self._buckets)
         elif table.id_column:
