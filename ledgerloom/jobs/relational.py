@@ -11,6 +11,7 @@ from ledgerloom import tables
 from ledgerloom.jobs.common import (
     import_table,
     imported,
+    is_imported,
     last_given_id,
     quarantine,
     stored,
@@ -51,7 +52,7 @@ def current_table(table: Table, inputs: Inputs, snapshot: Snapshot) -> DataFrame
     shuffle. So is the input table, if no load has touched it or what it refers to.
     """
     layout = INPUT_SCHEMAS[table.name]
-    if snapshot.progress.get(f"published/{table.name}") == _version(table, snapshot):
+    if _is_published(table, snapshot):
         rows = snapshot.read(tables.PUBLISHED[table])
     elif _is_untouched(table, snapshot):
         rows = inputs[table.name]
@@ -104,7 +105,8 @@ def publish_histories(
 
     A period or day that was stored before keeps its ``row_id``. The wide table also gets EPS and
     the ranker statistics. If any row finds no company, nothing is published. Companies and
-    histories are bucketed and sorted by ``company_id``, and reports read them until the next load.
+    histories are bucketed and sorted by ``company_id``, and reports read each copy until a load
+    changes its table. A table that no load has changed is not written again.
     """
     publish_directory(inputs, transaction)
     for table in histories:
@@ -124,6 +126,9 @@ def export_published(snapshot: Snapshot, database: Database, suffix: str) -> Non
 
 
 def _publish(table: Table, inputs: Inputs, transaction: Transaction) -> None:
+    # Until a table is imported, its rows also depend on the input, which may have changed.
+    if is_imported(table, transaction) and _is_published(table, transaction):
+        return
     rows = _with_ids(table, inputs, transaction)
     if table is tables.FULL_FINANCIALS:
         rows = with_eps_and_stats(rows, transaction)
@@ -131,9 +136,18 @@ def _publish(table: Table, inputs: Inputs, transaction: Transaction) -> None:
     transaction.progress[f"published/{table.name}"] = _version(table, transaction)
 
 
+def _is_published(table: Table, snapshot: Snapshot) -> bool:
+    return snapshot.progress.get(f"published/{table.name}") == _version(table, snapshot)
+
+
 def _version(table: Table, snapshot: Snapshot) -> int:
-    """A number that changes with the table or those it refers to, as no folder is ever reused."""
-    folders = [snapshot.folders(one) for one in (table, *_REFERRED[table])]
+    """A number that changes with the table's content, as no folder is ever reused.
+
+    The tables that it refers to do not count: publishing found an id for every reference, and those
+    ids last. Renaming or adding a company thus leaves the published histories in use.
+    """
+    parts = (table, tables.QUARTERLY_EPS) if table is tables.FULL_FINANCIALS else (table,)
+    folders = [snapshot.folders(one) for one in parts]
     return zlib.crc32(repr(folders).encode())
 
 
