@@ -110,6 +110,23 @@ def merge_into(inputs: Inputs, transaction: Transaction, table: Table, updates:
     _write_import(inputs, transaction, table, table.rule.apply(before, updates))
 
 
+def merge_changes(
+    inputs: Inputs, transaction: Transaction, table: Table, updates: DataFrame
+) -> None:
+    """``merge_into`` for updates that mostly repeat what is stored, or only mention known keys.
+
+    They are first tried on the rows of their own keys. Only keys whose values or lineage change
+    have their partitions rewritten.
+    """
+    if is_imported(table, transaction):
+        key, updates = table.rule.key, transaction.keep(updates)
+        near = transaction.read(table, True, transaction.partitions_of(table, updates))
+        before = lookup(near, updates.select(*key).distinct(), key, "left_semi")
+        changed = table.rule.apply(before, updates).select(before.columns).subtract(before)
+        updates = transaction.keep(lookup(updates, changed.select(*key), key, "left_semi"))
+    merge_into(inputs, transaction, table, updates)
+
+
 def create_unknown_companies(inputs: Inputs, transaction: Transaction, rows: DataFrame) -> None:
     """Add a key-only company, which is not listed, for each symbol that the directory lacks."""
     unknown = missing_keys(transaction.read(tables.COMPANIES), rows, "stock_symbol")

@@ -1,10 +1,14 @@
-"""Batch loads of the mixed record feed. ``streaming.ingest`` does the same as records arrive."""
+"""Batch loads of the mixed record feed. ``streaming.ingest`` does the same as records arrive.
+
+Figures and filed records are taken once, by their key, and the directory is written only where it
+changes. An unchanged feed thus writes nothing.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.jobs.common import merge_into, new_rows, quarantine
+from ledgerloom.jobs.common import merge_changes, merge_into, new_rows, quarantine
 from ledgerloom.operators import feed
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Transaction
@@ -12,7 +16,7 @@ from ledgerloom.sources.warehouse import Transaction
 
 def file_records(inputs: Inputs, transaction: Transaction) -> None:
     """Write each record kind to a table of its own, and quarantine what cannot be stored."""
-    records = inputs["feed_records"]
+    records = new_rows(transaction, "filed_records", inputs["feed_records"], "pos")
     for kind, table in tables.FEED_RECORDS.items():
         transaction.upsert(table, feed.records(records, kind))
     quarantine(transaction, feed.feed_rejects(records))
@@ -21,25 +25,24 @@ def file_records(inputs: Inputs, transaction: Transaction) -> None:
 def apply_to_sectors(inputs: Inputs, transaction: Transaction) -> None:
     """Rename sectors, and create those that records mention."""
     updates = feed.directory_updates(inputs["feed_records"])
-    merge_into(inputs, transaction, tables.SECTORS, updates.sectors)
+    merge_changes(inputs, transaction, tables.SECTORS, updates.sectors)
 
 
 def apply_to_edges(inputs: Inputs, transaction: Transaction) -> None:
     """Add the parent-child edges that the sector graph lacks."""
     updates = feed.directory_updates(inputs["feed_records"])
-    merge_into(inputs, transaction, tables.SECTOR_EDGES, updates.edges)
+    merge_changes(inputs, transaction, tables.SECTOR_EDGES, updates.edges)
 
 
 def apply_to_companies(inputs: Inputs, transaction: Transaction) -> None:
     """Rename and move companies, and create those that records mention."""
     updates = feed.directory_updates(inputs["feed_records"])
-    merge_into(inputs, transaction, tables.COMPANIES, updates.companies)
+    merge_changes(inputs, transaction, tables.COMPANIES, updates.companies)
 
 
 def apply_to_directory(inputs: Inputs, transaction: Transaction) -> None:
     """Update sectors, edges and companies together."""
-    for table, updates in zip(tables.DIRECTORY, feed.directory_updates(inputs["feed_records"])):
-        merge_into(inputs, transaction, table, updates)
+    _merge_directory(inputs, transaction, inputs["feed_records"])
 
 
 def apply_to_core_financials(inputs: Inputs, transaction: Transaction) -> None:
@@ -58,14 +61,24 @@ def apply_to_prices(inputs: Inputs, transaction: Transaction) -> None:
 
 def apply_to_all_tables(inputs: Inputs, transaction: Transaction) -> None:
     """Update the directory, the compact statements and the prices together."""
-    records = inputs["feed_records"]
+    records = new_rows(transaction, "applied_records", inputs["feed_records"], "pos")
+    merge_records(inputs, transaction, records)
+
+
+def merge_records(inputs: Inputs, transaction: Transaction, records: DataFrame) -> None:
+    """Merge the given records into all tables, whether or not they were taken before."""
     merge_into(inputs, transaction, tables.DAILY_PRICES, feed.price_updates(records))
     merge_into(inputs, transaction, tables.CORE_FINANCIALS, feed.core_updates(records))
-    apply_to_directory(inputs, transaction)
+    _merge_directory(inputs, transaction, records)
+
+
+def _merge_directory(inputs: Inputs, transaction: Transaction, records: DataFrame) -> None:
+    for table, updates in zip(tables.DIRECTORY, feed.directory_updates(records)):
+        merge_changes(inputs, transaction, table, updates)
 
 
 def _unmerged(inputs: Inputs, transaction: Transaction, kind: str) -> DataFrame:
-    """The records of a kind that no run has merged yet, so an unchanged feed writes nothing."""
+    """The records of one kind that no run has merged yet."""
     records = inputs["feed_records"].where(F.col("kind") == kind)
     return new_rows(transaction, f"merged_{kind}_records", records, "pos")
 

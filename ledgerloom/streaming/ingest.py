@@ -30,7 +30,7 @@ def ingest_feed(records: DataFrame, inputs: Inputs, warehouse: Warehouse) -> Dat
 
     def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
         unseen = new_rows(transaction, "ingested_records", transaction.keep(batch), "pos")
-        feed_jobs.apply_to_all_tables(inputs.replacing(feed_records=lambda: unseen), transaction)
+        feed_jobs.merge_records(inputs, transaction, unseen)
         for kind in ("statement", "eps"):
             transaction.upsert(tables.FEED_RECORDS[kind], feed.records(unseen, kind))
         quarantine(transaction, feed.feed_rejects(unseen))
@@ -67,7 +67,7 @@ def ingest_price_lines(lines: DataFrame, _: Inputs, warehouse: Warehouse) -> Dat
     """Upsert downloaded lines into the price table, which may be empty, and quarantine bad ones."""
 
     def apply_batch(batch: DataFrame, _: int, transaction: Transaction) -> None:
-        cleaned = transaction.keep(batch)
+        cleaned = transaction.share(batch)
         updates = prices.price_updates(cleaned)
         transaction.upsert(tables.DAILY_PRICES, updates)
         quarantine(transaction, prices.bad_lines(cleaned))

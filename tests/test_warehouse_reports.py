@@ -3,6 +3,7 @@
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerloom import tables
 from ledgerloom.jobs import feed, financials, relational
@@ -140,6 +141,72 @@ def test_an_unchanged_feed_writes_no_file(inputs, warehouse):
     assert written[0] == written[1]
 
 
+@pytest.mark.parametrize(
+    ("job", "target"),
+    [
+        (feed.file_records, tables.FEED_RECORDS["company"]),
+        (feed.apply_to_sectors, tables.SECTORS),
+        (feed.apply_to_edges, tables.SECTOR_EDGES),
+        (feed.apply_to_companies, tables.COMPANIES),
+        (feed.apply_to_directory, tables.COMPANIES),
+        (feed.apply_to_all_tables, tables.DAILY_PRICES),
+    ],
+)
+def test_a_feed_load_takes_late_records_but_none_twice(inputs, warehouse, job, target):
+    def about(name: str, seq: int) -> list[dict]:
+        return [
+            feed_record(seq, "sector", catid=name, fields={"parent_catid": None}),
+            feed_record(seq + 1, "company", stock_symbol=f"X:{name}"),
+            feed_record(seq + 2, "price", stock_symbol=f"X:{name}", date=JUNE),
+        ]
+
+    run(job, inputs(feed_records=about("B", 10)), warehouse)
+    grown = inputs(feed_records=about("A", 1) + about("B", 10))
+    run(job, grown, warehouse)
+    written = warehouse.root.matches("*/*/*")
+    run(job, grown, warehouse)
+    assert warehouse.root.matches("*/*/*") == written
+    assert warehouse.read(target).count() == 2
+
+
+def test_a_new_price_of_a_known_company_leaves_the_directory_alone(inputs, warehouse):
+    written = []
+    for seq, day in enumerate((MARCH, JUNE)):
+        record = feed_record(seq, "price", stock_symbol="X:A", date=day)
+        run(feed.apply_to_all_tables, inputs(feed_records=[record]), warehouse)
+        written.append([warehouse.snapshot().folders(table) for table in tables.DIRECTORY])
+    assert written[0] == written[1]
+    assert rows(warehouse.read(tables.DAILY_PRICES), "date") == [(MARCH,), (JUNE,)]
+
+
+def test_published_prices_outlast_a_change_of_the_directory(spark, tmp_path, warehouse, plan_of):
+    data_dir = write_inputs(
+        tmp_path,
+        companies=[{"company_id": 7, "stock_symbol": "X:A", "name": "Old"}],
+        price_lines=[price_line(1, 1, "2-Dec-13,,,,5,"), price_line(2, 1, "2-Dec-13,,,,6,", "X:C")],
+        feed_records=[
+            feed_record(seq, "company", stock_symbol=f"X:{letter}", name="New")
+            for seq, letter in enumerate("ABC")
+        ],
+    )
+    given, only_prices = Inputs(spark, data_dir), [tables.DAILY_PRICES]
+    run(load_price_lines, given, warehouse)
+    run(relational.publish_histories, given, warehouse, histories=only_prices)
+    folders = warehouse.snapshot().folders(tables.PUBLISHED_DAILY_PRICES)
+    run(feed.apply_to_companies, given, warehouse)
+
+    with changed_settings(spark, NO_BROADCASTS):
+        report = companies.company_prices(spark, data_dir, warehouse.root.path(""))
+        plan = plan_of(report)
+        # Each join shuffles only one side, the companies, and reads the prices in their buckets.
+        n_joins = plan.count("SortMergeJoin")
+        assert plan.count("Bucketed: true") == plan.count("Exchange") == n_joins > 0
+        assert rows(report, "stock_symbol", "close") == [("X:A", 5.0), ("X:B", None), ("X:C", 6.0)]
+    run(relational.publish_histories, given, warehouse, histories=only_prices)
+    assert warehouse.snapshot().folders(tables.PUBLISHED_DAILY_PRICES) == folders
+    assert rows(warehouse.read(tables.PUBLISHED_COMPANIES), "name") == [("New",)] * 3
+
+
 def test_an_imported_id_replaces_the_one_that_a_row_was_given_before(spark, inputs, warehouse):
     with warehouse.transaction() as transaction:
         symbols = spark.sql("SELECT explode(array('X:A', 'X:B')) AS stock_symbol")
