@@ -126,8 +126,10 @@ def merge_repaired(inputs: Inputs, transaction: Transaction, repaired: DataFrame
     """Merge statements that were rejected or have waited. They replace their waiting versions."""
     keys = repaired.select(_STATEMENT_KEY)
     release(transaction, keys.withColumn("stage", F.concat(F.lit(_RESOLVE), "source")))
+    # Rejected statements were never stored, so their partitions can stay as they are.
+    waited = lookup(transaction.read(tables.SOURCED_STATEMENTS), keys, _STATEMENT_KEY, "left_semi")
     transaction.rewrite(
-        tables.SOURCED_STATEMENTS, repaired, lambda rows: lookup(rows, keys, _STATEMENT_KEY, "anti")
+        tables.SOURCED_STATEMENTS, waited, lambda rows: lookup(rows, keys, _STATEMENT_KEY, "anti")
     )
     _merge(inputs, transaction, repaired, known_companies(inputs, transaction))
 

@@ -95,7 +95,8 @@ def _merge_all_sources(inputs: Inputs, warehouse: Warehouse) -> None:
 
 
 def _merge_batches(inputs: Inputs, transaction: Transaction) -> None:
-    financials.merge_waiting(inputs, transaction)
-    financials.merge_documents(inputs, transaction)
-    financials.merge_delivered(inputs, transaction)
-    financials.merge_pages(inputs, transaction)
+    with transaction.gathering(tables.FULL_FINANCIALS):
+        financials.merge_waiting(inputs, transaction)
+        financials.merge_documents(inputs, transaction)
+        financials.merge_delivered(inputs, transaction)
+        financials.merge_pages(inputs, transaction)

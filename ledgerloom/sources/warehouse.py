@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -136,6 +137,7 @@ class Transaction(Snapshot):
         self._writes: dict[str, Future] = {}
         self._notes: dict[str, Future] = {}
         self._fills: list[Future] = []
+        self._gathered: dict[str, list[DataFrame]] = {}
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used more than once, until the transaction ends."""
@@ -168,7 +170,26 @@ class Transaction(Snapshot):
 
     def upsert(self, table: Table, updates: DataFrame) -> None:
         """Merge ``updates`` by the table's rule. They are read twice, so ``keep`` costly ones."""
-        self.rewrite(table, updates, lambda stored: table.rule.apply(stored, updates))
+        if table.name in self._gathered:
+            self._gathered[table.name].append(updates)
+        else:
+            self._merge(table, updates)
+
+    @contextmanager
+    def gathering(self, table: Table) -> Iterator[None]:
+        """Merge the block's upserts to the table together, so that it is rewritten only once.
+
+        Any other use of the table first merges what has been gathered so far.
+        """
+        if table.name in self._gathered:
+            yield
+            return
+        self._gathered[table.name] = []
+        try:
+            yield
+            self._merge_gathered(table)
+        finally:
+            del self._gathered[table.name]
 
     def rewrite(self, table: Table, near: DataFrame, change: Callable[[DataFrame], DataFrame]):
         """Pass the partitions that the rows ``near`` belong to through ``change``. Others stay."""
@@ -185,9 +206,11 @@ class Transaction(Snapshot):
         self._change(table, rewritten)
 
     def has(self, table: Table) -> bool:
+        self._merge_gathered(table)
         return table.name in self._writes or super().has(table)
 
     def folders(self, table: Table) -> list[str]:
+        self._merge_gathered(table)
         write = self._writes.get(table.name)
         return write.result() if write else super().folders(table)
 
@@ -201,11 +224,21 @@ class Transaction(Snapshot):
         progress = self.progress | {step: note.result() for step, note in self._notes.items()}
         return {"buckets": self._buckets, "folders": folders, "progress": progress}
 
+    def _merge(self, table: Table, updates: DataFrame) -> None:
+        self.rewrite(table, updates, lambda stored: table.rule.apply(stored, updates))
+
+    def _merge_gathered(self, table: Table) -> None:
+        if gathered := self._gathered.get(table.name):
+            self._gathered[table.name] = []
+            union = partial(DataFrame.unionByName, allowMissingColumns=True)
+            self._merge(table, reduce(union, gathered))
+
     def _await_shared(self) -> None:
         for fill in tuple(self._fills):
             fill.result()
 
     def _change(self, table: Table, change: Callable[[list[str]], list[str]]) -> None:
+        self._merge_gathered(table)
         earlier = self._writes.get(table.name)
 
         @inheritable_thread_target(self.spark)
