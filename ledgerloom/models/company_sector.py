@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.models.holdout import split_name
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.schemas import ANNUAL
 from ledgerloom.scratch import checkpoint
 
@@ -61,11 +61,13 @@ def predict_company_sector(
         .agg(F.collect_list(F.struct("sector_id", "n_companies", "ratios")).alias("sectors"))
     )
     probes = examples.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    best = F.max(F.array_max(F.transform("sectors", score)))
+    # Scored before the grouping, whose sort would otherwise hold a copy of the block in every row.
+    best = F.array_max(F.transform("sectors", score)).alias("best")
     return (
-        lookup(probes, blocks, ["block"])
+        salted_lookup(probes, blocks, ["block"], ["company_id"])
+        .select("company_id", "sector_id", "split", best)
         .groupBy("company_id", "sector_id", "split")
-        .agg(best["sector_id"].alias("predicted_sector_id"))
+        .agg(F.max("best")["sector_id"].alias("predicted_sector_id"))
     )
 
 

@@ -163,3 +163,12 @@ def test_planted_faults_lead_the_anomaly_ranking(table):
     assert worst[20] == "statement_size"
     assert worst[10] in ("total_assets", "total_equity", "total_liabilities")
     assert ranking[-1] == (600, 30, None)
+
+
+def test_companies_are_scored_in_many_tasks_and_sorted_without_the_model(table, plan_of):
+    companies = table("companies", [{"company_id": 1, "sector_id": 7}])
+    year = {"company_id": 1, "duration": 2, "period_ending": JUNE, "sales": 25.0}
+    found = company_sector.predict_company_sector(companies, table("core_financials", [year]))
+    plan = plan_of(found)
+    assert "partial_max(best#" in plan and "_salt#" in plan
+    assert rows(found, "predicted_sector_id") == [(7,)]
