@@ -86,9 +86,13 @@ def directory_updates(feed: DataFrame) -> Directory:
 
 def core_updates(feed: DataFrame) -> DataFrame:
     """Partial compact statements as updates for ``MERGE_CORE``. Unknown field names are ignored."""
-    entries = F.explode_outer("fields").alias("field", "value")
-    cells = records(feed, "core").select(*CORE_KEY, *ARRIVAL, entries)
-    return cells.withColumn("field", MERGE_CORE.number(F.col("field")))
+
+    def cell(entry: Column) -> Column:
+        field = MERGE_CORE.number(entry["key"])
+        return F.struct(field.alias("field"), entry["value"].alias("value"))
+
+    cells = F.transform(F.coalesce(F.map_entries("fields"), F.array()), cell)
+    return records(feed, "core").select(*CORE_KEY, *ARRIVAL, cells.alias("cells"))
 
 
 def price_updates(feed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ rules reduce on the map side before they shuffle, and a merged row remembers wha
 and the way rows are split into batches therefore never change a result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.literals import text_array
-from ledgerloom.operators.projection import with_computed
 
 ARRIVAL = ("seq", "pos")
 
 # The number that a new row gets when it is first written. Merging keeps it.
 SERIAL = "serial"
 
+# A set of fields is two words of 64 bits. Fields are numbered from 1.
+_WORDS = ("low", "high")
+_MAX_FIELDS = 127
+
 
 def first_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, name: str
@@ -128,15 +131,21 @@ class LatestOfSources:
 class LatestFields:
     """Each field of a key comes from the latest update that carries it, even if its value is null.
 
-    An update has one row per ``field``, given by its ``number``, with its numeric ``value``. A row
-    with a null field only makes sure that the key exists. Merged rows have ``stamps``: for each
-    field, the order of the update that set it. A late update can thus be merged on its own.
+    An update is one row. Each of its ``cells`` has a ``field``, given by its ``number``, and a
+    numeric ``value``. Cells with a null field are ignored, so an update may only make sure that the
+    key exists. Merged rows have ``setters``: the ``stamp`` of each update that still counts, and a
+    bit for each field that it set. A late update can thus be merged on its own. Rows that were
+    stored with ``stamps``, one per field, get their setters when they are next merged.
     """
 
     key: tuple[str, ...]
     fields: tuple[str, ...]
     order: tuple[str, ...] = ARRIVAL
 
+    def __post_init__(self) -> None:
+        if len(self.fields) > _MAX_FIELDS:
+            raise ValueError(f"At most {_MAX_FIELDS} fields can be merged one by one.")
+
     def number(self, name: Column) -> Column:
         """The number of the field with that name, or null if there is none."""
         return F.nullif(F.array_position(text_array(self.fields), name), F.lit(0)).cast("int")
@@ -147,31 +156,96 @@ class LatestFields:
         both = merged.join(older.select(F.struct("*").alias("_older")), same_key, "full")
         values = {name: f"coalesce({name}, _older.{name})" for name in older.columns}
         for number, name in enumerate(self.fields, 1):
-            values[name] = f"IF(map_contains_key(stamps, {number}), {name}, _older.{name})"
-        return both.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in merged.columns))
+            values[name] = f"IF({_is_marked(number)}, {name}, _older.{name})"
+        marked = both.withColumns(_marks_of(_STORED_SETTERS))
+        return marked.selectExpr(*(f"{values.get(n, n)} AS {n}" for n in merged.columns))
 
     def apply(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         types = dict(stored.dtypes)
         stamp = F.struct(*self.order).cast(stored.schema["stamps"].dataType.valueType)
-        cell = F.when(F.col("field").isNotNull(), F.struct("field", stamp.alias("stamp"), "value"))
-        arriving = (
-            latest(updates, [*self.key, "field"], self.order)
-            .groupBy(*(F.col(name).alias(f"_{name}") for name in self.key))
-            .agg(F.collect_list(cell).alias("_cells"))
-        )
         same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
-        newer = F.expr("filter(_cells, cell -> (cell.stamp < stamps[cell.field]) IS NOT TRUE)")
-        merged = with_computed(stored.join(arriving, same_key, "full"), _newer=newer)
-        merged = with_computed(merged, _set=F.col("_newer.field"), _to=F.col("_newer.value"))
+
+        def overtaken(word: str) -> str:
+            return f"aggregate(_old, 0L, (b, old) -> IF(old.stamp > one.stamp, b | old.{word}, b))"
+
+        merged = (
+            stored.join(self._winning_cells(updates, stamp), same_key, "full")
+            .withColumn("_old", F.expr(_STORED_SETTERS))
+            .withColumn("_new", F.expr(_without("coalesce(_arriving, array())", overtaken)))
+            .withColumns(_marks_of("_new"))
+        )
 
         # The SQL is built as text because a table has up to 73 fields.
         changed = {name: f"coalesce({name}, _{name})" for name in self.key}
         for number, name in enumerate(self.fields, 1):
             value = f"CAST(get(_to, int(array_position(_set, {number})) - 1) AS {types[name]})"
-            changed[name] = f"IF(array_contains(_set, {number}), {value}, {name})"
-        changed["stamps"] = """coalesce(
-            map_zip_with(map_from_arrays(_set, _newer.stamp), stamps, (_, a, b) -> coalesce(a, b)),
-            map_from_arrays(_set, _newer.stamp),
-            stamps
-        )"""
+            changed[name] = f"IF({_is_marked(number)}, {value}, {name})"
+        setters = f"concat(_new, {_without('_old', lambda word: f'_{word}')})"
+        changed["setters"] = f"filter({setters}, one -> (one.low | one.high) != 0)"
+        changed["stamps"] = f"CAST(NULL AS {types['stamps']})"
         return merged.selectExpr(*(f"{changed.get(name, name)} AS {name}" for name in types))
+
+    def _winning_cells(self, updates: DataFrame, stamp: Column) -> DataFrame:
+        """Per key, the fields ``_set`` and their values, and the ``_arriving`` setters of those.
+
+        Of the updates that carry the same fields, a task sends on only the latest of each key.
+        """
+        marks = (
+            F.expr(f"aggregate(cells, 0L, (b, cell) -> b | {_bit('cell.field', word)}) AS {word}")
+            for word in _WORDS
+        )
+        marked = updates.select(*self.key, stamp.alias("stamp"), "cells", *marks)
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("stamp"))
+        later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+        own = {
+            word: F.col(word).bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or(word).over(later))))
+            for word in _WORDS
+        }
+        wins = "(IF(cell.field < 64, low, high) & shiftleft(1L, cell.field)) != 0"
+        counts = F.expr("(low | high) != 0")
+        cells = F.when(counts, F.expr(f"filter(cells, cell -> {wins})"))
+        return (
+            latest(marked, [*self.key, *_WORDS], ["stamp"])
+            .withColumns(own)
+            .select(*self.key, cells.alias("cells"), F.struct("stamp", *_WORDS).alias("setter"))
+            .groupBy(*self.key)
+            .agg(
+                F.flatten(F.collect_list("cells")).alias("_cells"),
+                F.collect_list(F.when(F.col("cells").isNotNull(), F.col("setter"))).alias("_all"),
+            )
+            .select(
+                *(F.col(name).alias(f"_{name}") for name in self.key),
+                F.col("_cells.field").alias("_set"),
+                F.col("_cells.value").alias("_to"),
+                F.col("_all").alias("_arriving"),
+            )
+        )
+
+
+def _bit(number: str, word: str) -> str:
+    """SQL for the bit of a field within one of the two words, or 0 if it lies in the other."""
+    return f"IF({number} div 64 = {_WORDS.index(word)}, shiftleft(1L, {number}), 0L)"
+
+
+def _marks_of(setters: str) -> dict[str, Column]:
+    """The columns ``_low`` and ``_high``, which mark the fields of all the setters."""
+    return {f"_{w}": F.expr(f"aggregate({setters}, 0L, (b, one) -> b | one.{w})") for w in _WORDS}
+
+
+def _is_marked(number: int) -> str:
+    return f"(_{_WORDS[number // 64]} & shiftleft(1L, {number})) != 0"
+
+
+def _without(setters: str, lost: Callable[[str], str]) -> str:
+    """SQL for the setters, each ``one`` without the bits that ``lost`` gives for a word."""
+    words = ", ".join(f"one.{word} & ~{lost(word)} AS {word}" for word in _WORDS)
+    return f"transform({setters}, one -> struct(one.stamp AS stamp, {words}))"
+
+
+_STORED_SETTERS = f"""coalesce(
+    setters,
+    transform(map_entries(stamps), entry -> struct(
+        entry.value AS stamp, {_bit("entry.key", "low")} AS low, {_bit("entry.key", "high")} AS high
+    )),
+    array()
+)"""

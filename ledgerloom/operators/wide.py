@@ -1,5 +1,7 @@
 """The wide financial table: one row per company and period, one column per line item."""
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -95,8 +97,28 @@ def widen_statements(statements: DataFrame, dictionary: LabelDictionary) -> Data
 
 
 def as_updates(statements: DataFrame, dictionary: LabelDictionary) -> DataFrame:
-    """Statements that have a source, as updates of a wide table: a row per line that they print."""
-    return _cells(_with_source_rank(statements), dictionary)
+    """Statements that have a source, as updates of a wide table, with a cell per printed line.
+
+    The names of the table's own columns become a constant, so statements are never taken apart.
+    """
+    numbers = defaultdict(list)
+    for display_name, field in _amount_fields(dictionary).dropna().collect():
+        numbers[display_name].append(field)
+    fields = F.from_json(F.lit(json.dumps(numbers)), "map<string, array<int>>")
+
+    def cell(field: Column, value: Column) -> Column:
+        return F.struct(field.alias("field"), value.alias("value"))
+
+    def cells_of(entry: Column) -> Column:
+        own = F.coalesce(F.try_element_at(fields, entry["key"]), F.array())
+        return F.transform(own, lambda field: cell(field, entry["value"]))
+
+    label = F.col("quarter_label")
+    quarter_field = F.when(label.isNotNull(), MERGE_BY_SYMBOL.number(F.lit("quarter")))
+    quarter = cell(quarter_field, quarter_number(label).cast("double"))
+    amounts = F.flatten(F.transform(F.map_entries("amounts"), cells_of))
+    cells = F.concat(F.array(quarter), F.coalesce(amounts, F.array()))
+    return _with_source_rank(statements).withColumn("cells", cells).drop("amounts")
 
 
 def eps_updates(figures: DataFrame) -> DataFrame:
@@ -163,16 +185,20 @@ def _with_source_rank(rows: DataFrame) -> DataFrame:
     return rows.withColumn("source_rank", rank.cast("int"))
 
 
+def _amount_fields(dictionary: LabelDictionary) -> DataFrame:
+    """The display name of each of the table's amounts as ``key``, with its ``field`` number."""
+    is_amount = F.col("column_name").isin(*AMOUNT_COLUMNS) & ~F.col("is_alias")
+    return dictionary.lines.where(is_amount).select(
+        F.col("display_name").alias("key"),
+        MERGE_BY_SYMBOL.number(F.col("column_name")).alias("field"),
+    )
+
+
 def _cells(statements: DataFrame, dictionary: LabelDictionary) -> DataFrame:
     """``field`` and ``value`` for each statement's quarter, and for each of its known amounts.
 
     The quarter's row has a null field if none is printed, so that no statement is without a row.
     """
-    is_amount = F.col("column_name").isin(*AMOUNT_COLUMNS) & ~F.col("is_alias")
-    fields = dictionary.lines.where(is_amount).select(
-        F.col("display_name").alias("key"),
-        MERGE_BY_SYMBOL.number(F.col("column_name")).alias("field"),
-    )
     label, is_quarter = F.col("quarter_label"), F.col("key").isNull()
     quarter = F.struct(
         F.lit(None).cast("string").alias("key"), quarter_number(label).cast("double").alias("value")
@@ -181,7 +207,7 @@ def _cells(statements: DataFrame, dictionary: LabelDictionary) -> DataFrame:
     entries = F.concat(F.array(quarter), F.coalesce(F.map_entries("amounts"), F.array()))
     return (
         statements.select("*", F.inline_outer(entries))
-        .join(fields, "key", "left")
+        .join(_amount_fields(dictionary), "key", "left")
         .where(is_quarter | F.col("field").isNotNull())
         .withColumn("field", F.coalesce("field", quarter_field))
         .drop("key", "amounts")

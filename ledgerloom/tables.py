@@ -1,6 +1,6 @@
 """The tables of a warehouse: their columns, keys and partitions, and how upserts merge."""
 
-from pyspark.sql.types import BinaryType, MapType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType
 
 from ledgerloom.functions.ratios import DERIVED_COLUMNS, RANKER_STATS
 from ledgerloom.operators import changes, directory, feed, prices, refetch, wide
@@ -26,10 +26,8 @@ from ledgerloom.schemas import (
 from ledgerloom.sources.warehouse import Table
 
 _DERIVED_TYPES = dict.fromkeys(DERIVED_COLUMNS, DOUBLE)
-_FEED_STAMPS = MapType(INT, record(seq=BIGINT, pos=INT))
-_STATEMENT_STAMPS = MapType(
-    INT, record(duration=INT, doc_type=INT, source_rank=INT, seq=BIGINT, pos=INT, idx=INT)
-)
+_FEED_STAMP = record(seq=BIGINT, pos=INT)
+_STATEMENT_STAMP = record(duration=INT, doc_type=INT, source_rank=INT, seq=BIGINT, pos=INT, idx=INT)
 
 _BY_ARRIVAL = {"seq_range": "pmod(seq div 1048576, 4096)"}
 _STATEMENT_SETS = {"duration": "duration", "doc_type": "doc_type", **_BY_ARRIVAL}
@@ -57,6 +55,12 @@ def _two_sources(values: dict, **kept) -> StructType:
     return record(source=STRING, **arrival, rival=rival, **kept, serial=BIGINT)
 
 
+def _field_by_field(stamp: StructType, **kept) -> StructType:
+    """The lineage of a table that is merged by ``LatestFields``."""
+    setters = ArrayType(record(stamp=stamp, low=BIGINT, high=BIGINT))
+    return record(**kept, serial=BIGINT, setters=setters, stamps=MapType(INT, stamp))
+
+
 def _by_company(name: str, **added) -> Table:
     """The published form of an input table. All of these have the same buckets."""
     schema = _extended(INPUT_SCHEMAS[name], **added)
@@ -114,7 +118,7 @@ CORE_FINANCIALS = Table(
     "core_financials",
     record(stock_symbol=STRING, period_ending=DATE, duration=INT, **CORE_TYPES),
     feed.MERGE_CORE,
-    lineage=record(row_id=BIGINT, serial=BIGINT, stamps=_FEED_STAMPS),
+    lineage=_field_by_field(_FEED_STAMP, row_id=BIGINT),
     partitions={**_by_period("period_ending"), **_by_symbol(4)},
     id_column="row_id",
 )
@@ -122,7 +126,7 @@ FULL_FINANCIALS = Table(
     "full_financials",
     record(stock_symbol=STRING, **WIDE_TYPES),
     wide.MERGE_BY_SYMBOL,
-    lineage=record(row_id=BIGINT, company_id=BIGINT, serial=BIGINT, stamps=_STATEMENT_STAMPS),
+    lineage=_field_by_field(_STATEMENT_STAMP, row_id=BIGINT, company_id=BIGINT),
     partitions={**_by_period(_WIDE_DATE), **_by_symbol()},
     id_column="row_id",
 )
