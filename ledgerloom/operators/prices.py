@@ -42,7 +42,7 @@ def clean_prices(lines: DataFrame) -> DataFrame:
     typed = with_computed(
         with_computed(unmarked, _fields=F.split(bare, ",")),
         date=trading_day(text["date"]),
-        **{name: text[name].try_cast(kind) for name, kind in PRICE_TYPES.items()},
+        **{name: _if_printed(text[name]).try_cast(kind) for name, kind in PRICE_TYPES.items()},
     )
     largest_price = F.greatest(*(F.abs(name) for name in PRICE_VALUES if name != "volume"))
     out_of_range = ~is_finite(largest_price) | (
@@ -116,3 +116,8 @@ def price_revisions(lines: DataFrame) -> DataFrame:
         F.max_by("volume", "last").alias("last_volume"),
     )
     return days.where(F.col("n_versions") > 1)
+
+
+def _if_printed(text: Column) -> Column:
+    """Null in place of a blank. A cast that fails costs as much as many lines that are fine."""
+    return F.when(~text.isin("-", ""), text)

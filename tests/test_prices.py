@@ -100,3 +100,11 @@ def _history(closes: list[float]) -> list[dict]:
         {"row_id": n, "company_id": 1, "date": date(2012, 1, 1) + timedelta(n), "close": close}
         for n, close in enumerate(closes)
     ]
+
+
+def test_blank_values_are_null_without_a_cast_that_fails(table, plan_of):
+    cleaned = prices.clean_prices(table("price_lines", [price_line(1, 1, "8-Nov-13,-,,1.5,2,-")]))
+    assert rows(cleaned, "status", "open", "high", "low", "volume") == [
+        ("ok", None, None, 1.5, None)
+    ]
+    assert "IN (-,) THEN try_cast(" in plan_of(cleaned)
