@@ -86,7 +86,7 @@ def merge_pages(inputs: Inputs, transaction: Transaction, only_listed: bool = Fa
     dictionary = current_dictionary(inputs, transaction)
     validated = transaction.share(statements.validate_statements(fresh, dictionary))
     quarantine(transaction, statements.statement_rejects(validated, VALIDATE_PAGES))
-    found = wide.from_source(statements.to_statements(validated), wide.PAGES)
+    found = transaction.share(wide.from_source(statements.to_statements(validated), wide.PAGES))
     if shifted is not None:
         _supersede(inputs, transaction, wide.PAGES, shifted.select("seq"), found, companies)
     _merge(inputs, transaction, found, companies)
@@ -102,7 +102,7 @@ def merge_feed_records(inputs: Inputs, transaction: Transaction, records: DataFr
     )
     validated = transaction.share(validated)
     quarantine(transaction, statements.statement_rejects(validated, "validate_feed_statements"))
-    found = wide.from_source(statements.to_statements(validated), wide.FEED)
+    found = transaction.share(wide.from_source(statements.to_statements(validated), wide.FEED))
     _merge(inputs, transaction, found, known_companies(inputs, transaction))
     _record_eps(transaction, feed.records(records, "eps"), wide.FEED)
 
