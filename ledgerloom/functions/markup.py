@@ -7,6 +7,7 @@ native expressions.
 import sys
 from collections.abc import Callable
 from functools import partial
+from itertools import batched
 from typing import Any, NamedTuple
 from xml.etree.ElementTree import Element
 
@@ -24,6 +25,7 @@ cloudpickle.register_pickle_by_value(table_grid)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TEXTS = pa.list_(pa.string())
+_PAGES_AT_ONCE = 32
 
 
 class Selector(NamedTuple):
@@ -64,14 +66,22 @@ def scrape(html: Column, **selectors: Selector) -> Column:
     result_type = pa.struct({name: pa.list_(s.value_type) for name, s in selectors.items()})
 
     def scrape_pages(pages: pa.Array) -> pa.Array:
-        trees = (html_tree.parse(page.as_py() or "") for page in pages)
-        found = [{name: _select(tree, s) for name, s in selectors.items()} for tree in trees]
-        return pa.array(found, result_type)
+        return _scrape_batch(pages, selectors, result_type)
 
     # Marked non-deterministic only so that Catalyst never copies the call into a filter.
     return F.arrow_udf(scrape_pages, from_arrow_type(result_type)).asNondeterministic()(html)
 
 
+def _scrape_batch(pages: pa.Array, selectors: dict[str, Selector], kind: pa.DataType) -> pa.Array:
+    """Texts take several times the room as Python objects, so only a few pages are held as such."""
+    parts = [pa.array([], kind)]
+    for some in batched(pages, _PAGES_AT_ONCE):
+        trees = (html_tree.parse(page.as_py() or "") for page in some)
+        found = [{name: _select(tree, s) for name, s in selectors.items()} for tree in trees]
+        parts.append(pa.array(found, kind))
+    return pa.concat_arrays(parts)
+
+
 def _select(tree: Element, selector: Selector) -> list:
     matches = set(tree.iterfind(selector.path))
     return [selector.read(element) for element in tree.iter() if element in matches]
