@@ -9,6 +9,7 @@ from ledgerloom import tables
 from ledgerloom.functions.ratios import RANKER_STATS
 from ledgerloom.jobs.relational import current_table
 from ledgerloom.jobs.reports import with_eps_and_stats
+from ledgerloom.jobs.statements import eps_figures
 from ledgerloom.operators import fetch_lists, fundamentals, market, pages, quality, wide
 from ledgerloom.operators.fetch_lists import PRICES
 from ledgerloom.operators.merge import latest
@@ -48,7 +49,7 @@ def summarize_companies(transaction: Transaction) -> None:
 def plan_crawl(inputs: Inputs, transaction: Transaction) -> None:
     """Write every request that is still needed, once for each company that asks for it."""
     companies, landed = transaction.read(tables.COMPANIES), inputs["landed_pages"]
-    figures = pages.extract_eps(pages.scrape_filings(landed, ["eps"]))
+    figures = eps_figures(inputs, transaction)
     requests = [
         fetch_lists.statement_urls(companies, landed),
         fetch_lists.price_urls(companies, inputs["price_lines"]).withColumn("kind", F.lit(PRICES)),

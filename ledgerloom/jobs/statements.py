@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom import tables
 from ledgerloom.jobs.common import current_dictionary, new_rows, quarantine, quarantined, release
 from ledgerloom.operators import labels, pages, statements
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.labels import LabelDictionary
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Snapshot, Transaction
@@ -13,6 +14,8 @@ from ledgerloom.sources.warehouse import Snapshot, Transaction
 VALIDATE_DOCUMENTS = "validate_raw_statements"
 LAST_RUN = "documents/run"
 
+_FILINGS = "filings"
+
 
 def load_statement_pages(inputs: Inputs, transaction: Transaction) -> None:
     """Append a raw document per statement page, and the figures on EPS pages, to their collections.
@@ -20,12 +23,24 @@ def load_statement_pages(inputs: Inputs, transaction: Transaction) -> None:
     A page that was loaded before is not parsed again, even if it gave nothing.
     """
     landed = inputs["landed_pages"].where(F.col("kind").isin(*pages.FILING_KINDS))
-    filings = transaction.share(pages.scrape_filings(new_rows(transaction, "filings", landed)))
+    filings = transaction.share(pages.scrape_filings(new_rows(transaction, _FILINGS, landed)))
     transaction.append(tables.PAGE_DOCUMENTS, pages.extract_raw_statements(filings))
     transaction.append(tables.PAGE_EPS, pages.extract_eps(filings))
     quarantine(transaction, pages.eps_rejects(filings))
 
 
+def eps_figures(inputs: Inputs, transaction: Transaction) -> DataFrame:
+    """The figures on the input's EPS pages. Only pages that no load has taken are parsed."""
+    landed = inputs["landed_pages"].where(F.col("kind") == "eps")
+    requests, loaded = landed.select("seq", "page"), transaction.read(tables.ledger(_FILINGS))
+    stored = transaction.read(tables.PAGE_EPS).join(requests.distinct(), "seq")
+    unloaded = transaction.keep(requests.select("seq").join(loaded, "seq", "left_anti"))
+    if unloaded.isEmpty():
+        return stored
+    filings = pages.scrape_filings(lookup(landed, unloaded, ["seq"], "left_semi"))
+    return stored.unionByName(pages.extract_eps(filings))
+
+
 def document_collection(inputs: Inputs, snapshot: Snapshot) -> DataFrame:
     """The input's raw documents, and those with another ``seq`` that the warehouse holds."""
     raw = inputs["raw_statements"]
