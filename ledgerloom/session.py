@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,12 +47,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+def switched_on(spark: SparkSession, setting: str) -> AbstractContextManager[None]:
     """Turn a setting on for a brief block, and leave the caller's session as it was."""
+    return set_to(spark, setting, "true")
+
+
+@contextmanager
+def set_to(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a brief block, and leave the caller's session as it was."""
     with _SETTING_LOCK:
         earlier = spark.conf.get(setting)
-        spark.conf.set(setting, "true")
+        spark.conf.set(setting, value)
         try:
             yield
         finally:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.operators.prices import without_byte_order_marks
 from ledgerloom.schemas import BIGINT, INPUT_SCHEMAS, PRICE_FILE, STRING, record
+from ledgerloom.session import set_to
 from ledgerloom.sources.filesystem import Folder
 
 # Spark's own JSON format would cut timestamps to milliseconds.
@@ -13,6 +14,9 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _PRICE_FILE_LINES = record(value=STRING, stock_symbol=STRING, seq=BIGINT)
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTINGS_PER_CORE = 4
+
 
 def append_documents(documents: DataFrame, path: str, file_format: str = "json") -> None:
     """Add pages or documents to an archive, without de-duplicating. JSON omits null fields."""
@@ -43,11 +47,14 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     percent-escaped the way Spark writes them, as in ``stock_symbol=XCHG%3AACME``.
     """
     folder = Folder(spark, path)
-    if folder.exists("") and not folder.matches("[^_.]*"):
+    if folder.exists("") and not folder.has_match("[^_.]*"):
         # Without a single download, Spark would look for the symbol inside the files and fail.
         lines = spark.createDataFrame([], _PRICE_FILE_LINES)
     else:
-        lines = spark.read.schema(_PRICE_FILE_LINES).text(path)
+        # Spark would start a task for each symbol, which takes far longer than listing its folder.
+        n_tasks = _LISTINGS_PER_CORE * spark.sparkContext.defaultParallelism
+        with set_to(spark, _LISTING_TASKS, str(min(n_tasks, int(spark.conf.get(_LISTING_TASKS))))):
+            lines = spark.read.schema(_PRICE_FILE_LINES).text(path)
     # Spark's CSV source checks a line's field count only if all fields are selected, and fails
     # the job on a line with very many commas. So the commas are counted before parsing.
     line = without_byte_order_marks(F.col("value"))

@@ -37,6 +37,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(one.getPath().toString().split("/")[-depth:]) for one in found]
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any name matches the glob pattern. Unlike ``matches``, it fetches no names."""
+        return len(self._files.globStatus(self._locate(pattern)) or ()) > 0
+
     def read_text(self, name: str) -> str:
         """The text that ``create_text`` stored."""
         stream = self._files.open(self._locate(self.matches(f"{name}/*.txt")[0]))
