@@ -130,5 +130,7 @@ def count_feed_activity(records: DataFrame, _: Inputs, warehouse: Warehouse) ->
 
 
 def _merge_statements(inputs: Inputs, transaction: Transaction, statements: DataFrame) -> None:
-    financials.merge_waiting(inputs, transaction)
-    financials.merge_delivered(inputs.replacing(period_statements=lambda: statements), transaction)
+    delivery = inputs.replacing(period_statements=lambda: statements)
+    with transaction.gathering(tables.FULL_FINANCIALS):
+        financials.merge_waiting(inputs, transaction)
+        financials.merge_delivered(delivery, transaction)
