@@ -34,6 +34,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+PYTHON_BATCH_BYTES = 2 * 1024 * 1024
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SETTING_LOCK = threading.Lock()
 
 
@@ -62,3 +65,19 @@ def set_to(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
             yield
         finally:
             spark.conf.set(setting, earlier)
+
+
+@contextmanager
+def small_python_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the block's jobs hand Python workers about ``PYTHON_BATCH_BYTES`` at a time.
+
+    The limit is a property of this thread's jobs, so a long block holds up no other user of the
+    session. A size that is set on the session itself takes precedence.
+    """
+    context = spark.sparkContext
+    earlier = context.getLocalProperty(_ARROW_BATCH_BYTES)
+    context.setLocalProperty(_ARROW_BATCH_BYTES, str(PYTHON_BATCH_BYTES))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_ARROW_BATCH_BYTES, earlier)

@@ -25,7 +25,7 @@ from ledgerloom.functions.literals import empty_table
 from ledgerloom.operators.merge import SERIAL, MergeRule
 from ledgerloom.operators.rekey import with_serials
 from ledgerloom.scratch import new_folder
-from ledgerloom.session import switched_on
+from ledgerloom.session import small_python_batches, switched_on
 from ledgerloom.sources.buckets import read_buckets, write_buckets
 from ledgerloom.sources.filesystem import Folder
 
@@ -302,9 +302,12 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish the writes and the progress made in the block, unless any of it fails."""
+        """Publish the writes and the progress made in the block, unless any of it fails.
+
+        Loads parse whole pages, of which a batch of Spark's usual size would hold thousands.
+        """
         number, state = self._last_commit()
-        with ExitStack() as cleanup:
+        with small_python_batches(self.spark), ExitStack() as cleanup:
             transaction = Transaction(self.spark, self.root, state, cleanup)
             yield transaction
             changed = transaction.final_state()
