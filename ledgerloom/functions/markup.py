@@ -5,7 +5,7 @@ native expressions.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 from typing import Any, NamedTuple
@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TEXTS = pa.list_(pa.string())
 _PAGES_AT_ONCE = 32
+_PAGES_PER_RESULT = 256
 
 
 class Selector(NamedTuple):
@@ -65,8 +66,11 @@ def scrape(html: Column, **selectors: Selector) -> Column:
     """A struct with one array per selector, in document order. Each page is parsed once."""
     result_type = pa.struct({name: pa.list_(s.value_type) for name, s in selectors.items()})
 
-    def scrape_pages(pages: pa.Array) -> pa.Array:
-        return _scrape_batch(pages, selectors, result_type)
+    def scrape_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Results leave in slices, so a worker never holds those of a whole batch.
+        for pages in batches:
+            for start in range(0, len(pages), _PAGES_PER_RESULT):
+                yield _scrape_batch(pages.slice(start, _PAGES_PER_RESULT), selectors, result_type)
 
     # Marked non-deterministic only so that Catalyst never copies the call into a filter.
     return F.arrow_udf(scrape_pages, from_arrow_type(result_type)).asNondeterministic()(html)
